@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartulary.codes import LEGAL_FILINGS
-from cartulary.functions.columns import filled, one_of, record
+from cartulary.functions.columns import one_of, record
 from cartulary.functions.names import country_code
 from cartulary.functions.strict_json import DATE, FILLED, FLAG, INTEGER, NUMBER, TEXT, Keyed, read_json
 
@@ -59,23 +59,28 @@ COOPERATIVE_FILES = dict.fromkeys(("rulesFileKey", "rulesFileName", "memorandumF
 CORRECTION = {"correctedFilingId": INTEGER}
 
 
-def mentioning(filings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Skip, without parsing them, the documents whose text cannot hold any of the keys.
+def may_hold(keys: Sequence[str]) -> Column:
+    """Of a filing row: false only if its document certainly has none of the keys, judged without parsing.
 
-    A key may be spelled with escapes, so a text that has any is always kept.
+    A key may be spelled with escapes, so a text that has any always passes.
     """
-    needles = [*(f'"{key}"' for key in keys), r"\u00"]
-    return filings.where(" OR ".join(f"contains(filing_json, r'{needle}')" for needle in needles))
+    needles = [*(f'{key}"' for key in keys), r"\u00"]
+    return F.expr(" OR ".join(f"contains(filing_json, r'{needle}')" for needle in needles))
+
+
+def mentioning(filings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The filings whose documents are worth parsing for any of the keys."""
+    return filings.where(may_hold(keys))
 
 
 def with_document(filings: DataFrame, shape: dict) -> DataFrame:
     """Add ``doc``, the document in the given shape; null if it is unreadable."""
-    return read_json(filings, "filing_json", ".filing", doc=shape)
+    return read_json(filings, "filing_json", "filing", doc=shape)
 
 
 def with_bodies(filings: DataFrame, body: dict, doc: dict | None = None) -> DataFrame:
     """Add ``bodies``, a map from each document key to its object, and ``doc`` if a shape is given."""
-    return read_json(filings, "filing_json", ".filing", bodies=Keyed(body), **({"doc": doc} if doc else {}))
+    return read_json(filings, "filing_json", "filing", bodies=Keyed(body), **({"doc": doc} if doc else {}))
 
 
 def with_main_body(filings: DataFrame, body: dict, doc: dict | None = None) -> DataFrame:
@@ -120,8 +125,3 @@ def stored_address(address: str) -> Column:
     fields = {name: f"{address}.{key}" for name, key in ADDRESS_FIELDS.items()}
     fields["country"] = country_code(fields["country"])
     return F.when(F.expr(f"{address} IS NOT NULL"), record(**fields))
-
-
-def document_address() -> Column:
-    """Of a stored address row: the address as documents write it."""
-    return record(**{key: filled(name) for name, key in ADDRESS_FIELDS.items()})

@@ -1,8 +1,8 @@
-"""Typed reading of untrusted JSON with Spark's variant functions.
+"""Typed reading of untrusted JSON.
 
-``from_json`` turns numbers and objects into text when it is asked for a string, and ignores
-whatever follows the first value. Here a value of the wrong JSON type is null, its neighbours are
-unaffected, and text that is not exactly one JSON value has no fields at all.
+By itself, ``from_json`` turns numbers and objects into text when it is asked for a string, and
+ignores whatever follows the first value. Here a value of the wrong JSON type is null, its
+neighbours are unaffected, and text that is not exactly one JSON value has no fields at all.
 
 A *shape* declares what to read: one of the scalars below, a dict for an object, a list of one
 shape for an array, ``Keyed`` for an object whose keys are data, or ``Readings`` for a value that
@@ -10,6 +10,7 @@ is needed in more than one shape.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,17 +60,16 @@ ANY = Scalar("variant", "true")
 WRITTEN_TIME = Readings({"text": FILLED, "time": TIME})
 
 
-def read_json(rows: DataFrame, source: str, path: str = "", **shapes: Shape) -> DataFrame:
-    """Add one column per keyword, each the JSON in ``source`` (below ``path``) read in that shape.
+def read_json(rows: DataFrame, source: str, below: str | None = None, **shapes: Shape) -> DataFrame:
+    """Add one column per keyword: the JSON in ``source``, or its member ``below``, read in that shape.
 
     The columns come out of a generator. Catalyst does not copy a generator into later filters and
     projections, so each text is parsed once however often its fields are used.
     """
-    # Only exactly one JSON value leaves the marker as the second and last element of the array.
-    parsed = f"""try_parse_json(concat('[', {source}, ',"end"]'))"""
-    is_whole = "try_variant_get(root, '$[1]', 'string') = 'end' AND try_variant_get(root, '$[2]') IS NULL"
-    values = _read_each(shapes, "root", f"$[0]{path}")
-    return rows.selectExpr("*", f"inline(transform(array({parsed}), root -> IF({is_whole}, {values}, NULL)))")
+    shape = Readings(shapes)
+    outline = _outline(shape)
+    found = f"{_parsed(source, {below: outline})}.{below}" if below else _parsed(source, outline)
+    return rows.selectExpr("*", f"inline(transform(array({found}), found -> {_checked(shape, outline, 'found')}))")
 
 
 def members(value: Expr) -> Column:
@@ -85,36 +85,92 @@ def with_members(value: Expr, **changes: Expr) -> Column:
     return F.to_variant_object(F.map_concat(kept, F.map_filter(given, lambda _, new: new.isNotNull())))
 
 
-def _read_each(shapes: dict[str, Shape], variant: str, path: str) -> str:
-    """SQL for a struct that has the value at a path of a variant in each of the shapes."""
-    fields = ", ".join(
-        f"'{name}', transform(array(try_variant_get({variant}, '{path}', '{_outline(shape)}')), "
-        f"found -> {_checked(shape, 'found')})[0]"
-        for name, shape in shapes.items()
-    )
-    return f"named_struct({fields})"
-
-
-def _outline(shape: Shape) -> str:
-    """The Spark type of a shape with every scalar still a variant."""
-    if isinstance(shape, dict):
-        return "struct<" + ",".join(f"`{key}`:{_outline(inner)}" for key, inner in shape.items()) + ">"
-    if isinstance(shape, list):
-        return f"array<{_outline(shape[0])}>"
-    if isinstance(shape, Keyed):
-        return f"map<string,{_outline(shape.values)}>"
+def _parsed(source: str, outline: Shape) -> str:
+    """SQL that parses a text into an outline.
+
+    ``from_json`` is fast because it skips what is not asked for, but only its flawless results can
+    be trusted. The rare other texts are parsed again as variants. Both parsers get the text
+    followed by a marker, which is where it should be only if the text is exactly one value.
+    """
+    spark_type = _spark_type(outline)
+    quick = f"""from_json(concat('{{"values":[', {source}, '],"marker":true}}'),
+        'values array<{spark_type}>, marker boolean, _corrupt_record string',
+        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
+    thorough = f"""transform(array(try_parse_json(concat('[', {source}, ',"marker"]'))), whole ->
+        IF(try_variant_get(whole, '$[1]', 'string') = 'marker' AND try_variant_get(whole, '$[2]') IS NULL,
+           try_variant_get(whole, '$[0]', '{spark_type}'), NULL))[0]"""
+    is_flawless = "quick._corrupt_record IS NULL AND quick.marker AND size(quick.values) = 1"
+    return f"transform(array({quick}), quick -> IF({is_flawless}, get(quick.values, 0), {thorough}))[0]"
+
+
+def _outline(shape: Shape) -> Shape:
+    """The nesting that a shape needs, with every scalar left as a variant."""
+    match shape:
+        case dict():
+            return {key: _outline(inner) for key, inner in shape.items()}
+        case [element]:
+            return [_outline(element)]
+        case Keyed(values):
+            return Keyed(_outline(values))
+        case Readings(shapes):
+            return reduce(_combined, map(_outline, shapes.values()))
+    return ANY
+
+
+def _combined(left: Shape, right: Shape) -> Shape:
+    """One outline that serves two. Where they disagree about a value, it stays a variant."""
+    match left, right:
+        case dict(), dict():
+            return left | {key: _combined(left[key], inner) if key in left else inner for key, inner in right.items()}
+        case [one], [other]:
+            return [_combined(one, other)]
+        case Keyed(one), Keyed(other):
+            return Keyed(_combined(one, other))
+        case (Keyed(values), dict() as fields) | (dict() as fields, Keyed(values)):
+            return Keyed(reduce(_combined, fields.values(), values))
+    return ANY
+
+
+def _spark_type(outline: Shape) -> str:
+    match outline:
+        case dict():
+            return "struct<" + ",".join(f"`{key}`:{_spark_type(inner)}" for key, inner in outline.items()) + ">"
+        case [element]:
+            return f"array<{_spark_type(element)}>"
+        case Keyed(values):
+            return f"map<string,{_spark_type(values)}>"
     return "variant"
 
 
-def _checked(shape: Shape, value: str) -> str:
-    """SQL that converts the scalars of an outlined value, leaving null where their test fails."""
-    if isinstance(shape, dict):
-        fields = ", ".join(f"'{key}', {_checked(inner, f'{value}.`{key}`')}" for key, inner in shape.items())
-        return f"IF({value} IS NULL, NULL, named_struct({fields}))"
-    if isinstance(shape, list):
-        return f"transform({value}, item -> {_checked(shape[0], 'item')})"
-    if isinstance(shape, Keyed):
-        return f"transform_values({value}, (key, item) -> {_checked(shape.values, 'item')})"
-    if isinstance(shape, Readings):
-        return _read_each(shape.shapes, value, "$")
-    return f"IF({shape.test.replace('@', value)}, try_cast({value} AS {shape.spark_type}), NULL)"
+def _checked(shape: Shape, outline: Shape, value: str) -> str:
+    """SQL that turns an outlined value into a shape, leaving null where a scalar fails its test."""
+    match shape:
+        case Scalar(spark_type, test):
+            return f"IF({test.replace('@', value)}, try_cast({value} AS {spark_type}), NULL)"
+        case Readings(shapes):
+            return _struct({name: _checked(inner, outline, value) for name, inner in shapes.items()})
+        case _ if outline is ANY:
+            own = _outline(shape)
+            cast = f"try_variant_get({value}, '$', '{_spark_type(own)}')"
+            return f"transform(array({cast}), found -> {_checked(shape, own, 'found')})[0]"
+        case [element]:
+            return f"transform({value}, item -> {_checked(element, outline[0], 'item')})"
+        case Keyed(values):
+            return f"transform_values({_last_per_key(value)}, (key, item) -> {_checked(values, outline.values, 'item')})"
+    fields = {
+        key: _checked(inner, outline.values if isinstance(outline, Keyed) else outline[key], f"{value}.`{key}`")
+        for key, inner in shape.items()
+    }
+    return f"IF({value} IS NULL, NULL, {_struct(fields)})"
+
+
+def _struct(fields: dict[str, str]) -> str:
+    return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in fields.items()) + ")"
+
+
+def _last_per_key(entries: str) -> str:
+    """SQL for a map without the earlier values of repeated keys, which ``from_json`` keeps."""
+    keys = f"map_keys({entries})"
+    is_last = f"NOT array_contains(slice({keys}, place + 2, size({keys})), entry.key)"
+    thinned = f"map_from_entries(filter(map_entries({entries}), (entry, place) -> {is_last}))"
+    return f"IF(size(array_distinct({keys})) < size({keys}), {thinned}, {entries})"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartulary.codes import FIRMS
 from cartulary.functions.columns import filled, first_that_holds, named, one_of, or_empty, sorted_set
-from cartulary.functions.documents import NAME_REQUEST, with_document, with_main_body
+from cartulary.functions.documents import NAME_REQUEST, may_hold, with_document, with_main_body
 from cartulary.functions.names import corporation_number, numbered_name
 from cartulary.functions.strict_json import ANY, DATE, FILLED, INTEGER, TEXT, read_json, with_members
 from cartulary.operators.primitives.frames import extend, last_row, union
@@ -100,8 +100,8 @@ def stale_alteration_metadata(filings: DataFrame) -> DataFrame:
 
 def provenance(filings: DataFrame) -> DataFrame:
     """Per filing: the legacy ``event_ids`` that it names anywhere, and the ``new_source`` they imply."""
-    may_list_ids = r"""contains(filing_json, '"legacyIds"') OR contains(filing_json, r'\u00')"""
-    read = with_document(extend(filings, filing_json=f"IF({may_list_ids}, filing_json, NULL)"), {"header": {"legacyIds": [INTEGER]}})
+    worth_parsing = extend(filings, filing_json=F.when(may_hold(["legacyIds"]), F.col("filing_json")))
+    read = with_document(worth_parsing, {"header": {"legacyIds": [INTEGER]}})
     linked = extend(read, event_ids=sorted_set(F.array_append(or_empty("doc.header.legacyIds"), F.col("legacy_event_id"))))
     return linked.selectExpr(
         "id AS filing_id",

@@ -82,11 +82,11 @@ def correction_chains(filings: DataFrame) -> DataFrame:
 def _document_pairs(filings: DataFrame, shape: Shape) -> DataFrame:
     """Per correction, its own document as ``new`` and the corrected one as ``old``, in the given shape."""
     corrections = filings.where("filing_type = 'correction'")
-    corrections = read_json(corrections, "filing_json", ".filing", new=shape, link={"correction": CORRECTION})
+    corrections = read_json(corrections, "filing_json", "filing", new=shape, link={"correction": CORRECTION})
     originals = corrections.selectExpr("id AS filing_id", "link.correction.correctedFilingId AS id", "new").join(
         filings.select("id", "filing_json"), "id"
     )
-    return read_json(originals, "filing_json", ".filing", old=shape).select("filing_id", "old", "new")
+    return read_json(originals, "filing_json", "filing", old=shape).select("filing_id", "old", "new")
 
 
 def _items(body: str) -> str:

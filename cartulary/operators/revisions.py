@@ -43,7 +43,7 @@ def filing_revisions(registry: Registry) -> DataFrame:
     )
     businesses = materialize(businesses.where("version IS NOT NULL").selectExpr("filing_id AS id", "version"))
     known = rebuildable.join(businesses, "id").join(offices, "id", "left").join(parties, "id", "left")
-    rebuilt = extend(read_json(known, "filing_json", ".filing", filed=ANY), origin="'history'", document=_rebuilt_document())
+    rebuilt = extend(read_json(known, "filing_json", "filing", filed=ANY), origin="'history'", document=_rebuilt_document())
 
     is_repaired = "status IN ('PAID', 'PENDING') AND tech_correction_json != ''"
     others = extend(

@@ -15,6 +15,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A key repeated in a JSON object keeps its last value instead of voiding the document.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # The JVM's own Unicode case mapping spares every executor several seconds of building ICU tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # The join partition of a very busy business is split even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
