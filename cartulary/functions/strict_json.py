@@ -77,12 +77,19 @@ def members(value: Expr) -> Column:
     return F.try_variant_get(column(value), "$", "map<string,variant>")
 
 
-def with_members(value: Expr, **changes: Expr) -> Column:
-    """A variant object with members set, or removed where the new value is null. Others are kept."""
-    stored = F.coalesce(members(value), F.expr("CAST(map() AS map<string,variant>)"))
-    kept = F.map_filter(stored, lambda key, _: ~key.isin(*changes))
-    given = F.create_map(*(part for key, new in changes.items() for part in (F.lit(key), column(new).cast("variant"))))
-    return F.to_variant_object(F.map_concat(kept, F.map_filter(given, lambda _, new: new.isNotNull())))
+def as_json(scalar: Expr) -> Column:
+    """A number, text or flag as JSON text; null for null."""
+    return F.to_json(column(scalar).cast("variant"))
+
+
+def json_object(stored: Expr, **changes: Expr) -> Column:
+    """The text of an object with the ``stored`` members, some replaced by JSON text or removed by null."""
+    kept = F.transform(
+        F.map_entries(column(stored)),
+        lambda member: F.when(~member.key.isin(*changes), F.concat(as_json(member.key), F.lit(":"), F.to_json(member.value))),
+    )
+    given = (F.concat(F.lit(f'"{key}":'), column(text)) for key, text in changes.items())
+    return F.concat(F.lit("{"), F.concat_ws(",", kept, *given), F.lit("}"))
 
 
 def _parsed(source: str, outline: Shape) -> str:

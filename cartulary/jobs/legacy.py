@@ -46,7 +46,8 @@ def migrate_firms(store: Store, now: datetime) -> DataFrame:
     registry = store.registry()
     firms = materialize(migration.extract_firms(registry).drop("parties", "office"))
     outcomes = migration.migration_outcomes(firms)
-    unregistered = firms.where("reason IS NULL").join(registry.businesses, F.expr("corp_num = identifier"), "left_anti")
+    registered = registry.businesses.selectExpr("identifier AS corp_num").distinct()
+    unregistered = firms.where("reason IS NULL").join(registered, "corp_num", "left_anti")
     founded = extend(
         numbered(unregistered, "number", ["event_id"]),
         business_id=f"number + {last_business_id(registry)}",

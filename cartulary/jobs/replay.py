@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from cartulary.codes import FILING_ROLES, FOUNDING_FILINGS, INSERT, OWNER_ROLES
 from cartulary.functions.columns import named, one_of
-from cartulary.operators.history import VERSION_TABLES
+from cartulary.operators.history import MOMENT, VERSION_TABLES
 from cartulary.operators.industries import industries
 from cartulary.operators.ledger import due
-from cartulary.operators.primitives.frames import extend, last_row, shaped_like, union, updated
+from cartulary.operators.primitives.frames import among, extend, last_row, shaped_like, union, updated
 from cartulary.operators.primitives.versions import VERSION_KEY, new_versions
 from cartulary.operators.replay import annotations, directors, offices, parties, records, structures
 from cartulary.operators.replay.businesses import (
@@ -199,7 +199,7 @@ def load_founded(store: Store, founded: DataFrame, filings: DataFrame, now: date
 def apply_to_registry(store: Store, effects: DataFrame, now: datetime) -> Applied:
     """Apply filings to every table. Those without a business, and corrections of nothing, are left out."""
     registry = store.registry()
-    batch = materialize(registry.filings.join(effects.selectExpr("filing_id AS id"), "id"))
+    batch = materialize(among(registry.filings, effects.selectExpr("filing_id AS id")))
     titles = industries(registry.industry_codes).selectExpr("code AS naics_code", "class_title")
     founded, links, after = concurrently(
         store.spark,
@@ -219,16 +219,20 @@ def apply_to_registry(store: Store, effects: DataFrame, now: datetime) -> Applie
     applied = materialize(updated(batch, ledger_columns.join(orders, "id", "left")))
 
     filings = applied.drop("new_id")
-    ledger = upserted(registry.filings, filings, ["id"])
-    of_touched = ledger.join(filings.select("business_id").distinct(), "business_id")
+    # Both views of the ledger are narrowed before the applied rows are merged in, so it is never shuffled.
+    of_businesses = among(registry.filings, filings.select("business_id"))
+    documents = ["id", *MOMENT, "filing_type", "filing_json"]
+    histories = union(of_businesses.dropna(subset="transaction_id").select(documents), filings.select(documents))
+    linked = among(registry.filings, links.selectExpr("explode(array(filing_id, original_id)) AS id"))
+    corrected = annotations.corrected_filings(upserted(linked, filings, ["id"]), links, now)
     parts = concurrently(
         store.spark,
+        lambda: {"filings": Upsert(upserted(filings, materialize(corrected), ["id"])), **_number_marks(founded)},
         lambda: _business_tables(registry, states, "new_id IS NOT NULL"),
         lambda: _party_and_address_tables(registry, applied, now),
-        lambda: _structure_tables(materialize(of_touched)),
+        lambda: _structure_tables(materialize(structures.with_bearing(histories))),
     )
-    changes = {"filings": Upsert(upserted(filings, annotations.corrected_filings(ledger, links, now), ["id"]))}
-    return Applied(filings, changes | {name: change for part in parts for name, change in part.items()} | _number_marks(founded))
+    return Applied(filings, {name: change for part in parts for name, change in part.items()})
 
 
 def _business_tables(registry: Registry, states: DataFrame, is_new: str = "false") -> dict[str, Change]:

@@ -5,7 +5,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
 
 from cartulary.functions.columns import named
 from cartulary.functions.dates import from_local_time
@@ -33,32 +32,38 @@ LOADED_TABLES = (
 
 # Tables that are stored in a folder per month, with the time that decides the month.
 MONTHLY_TABLES = {"filings": "filing_date", "legacy_events": "event_timestmp"}
+ROWS_PER_FILE = 250_000
 
 # The two files in which an edition of the industry taxonomy is published.
 STRUCTURE_SCHEMA = "code_level int, code string, class_title string, class_definition string"
 ELEMENT_SCHEMA = "code string, position int, label string, description string"
 
 
-def load_registry(store: Store, source: str, file_format: str = "parquet") -> DataFrame:
-    """Copy an extract into the store with legacy times in UTC, and account for its rows as read back.
+def load_registry(store: Store, source: str, source_format: str = "parquet") -> DataFrame:
+    """Copy an extract or a database into the store, and account for its rows as read back.
 
-    Every table is checked against its declared schema before anything is written.
+    Every table is checked against its declared schema before anything is written. Tables with
+    wall-clock times are converted to UTC and stored as ``<table>_utc``, so that no job mistakes
+    them for the legacy system's own.
     """
-    tables = concurrently(store.spark, *(partial(read_extract, store.spark, source, name, file_format) for name in LOADED_TABLES))
-    changes = {}
+    tables = concurrently(store.spark, *(partial(read_extract, store.spark, source, name, source_format) for name in LOADED_TABLES))
+    stored_as, changes = {}, {}
     for name, rows in zip(LOADED_TABLES, tables):
-        rows = rows.withColumns({field.name: from_local_time(field.name) for field in rows.schema if field.dataType == TimestampNTZType()})
-        changes[name] = _by_month(rows, MONTHLY_TABLES[name]) if name in MONTHLY_TABLES else Replace(rows)
+        in_utc = {column: from_local_time(column) for column, kind in rows.dtypes if kind == "timestamp_ntz"}
+        stored_as[name], rows = f"{name}_utc" if in_utc else name, rows.withColumns(in_utc)
+        changes[stored_as[name]] = _by_month(rows, MONTHLY_TABLES[name]) if name in MONTHLY_TABLES else Replace(rows)
     store.commit(changes)
 
-    def accounted(name: str) -> DataFrame:
-        rows = store.read(name)
+    def keys(name: str) -> DataFrame:
+        rows = store.read(stored_as[name])
         period, time = ("period", MONTHLY_TABLES[name]) if name in MONTHLY_TABLES else ("'all'", "timestamp(NULL)")
-        return rows.groupBy(*named(table_name=F.lit(name), period=period)).agg(
-            *named(row_count="count(*)", key_count=f"count(DISTINCT {rows.columns[0]})", first_time=f"min({time})", last_time=f"max({time})")
-        )
+        return rows.select(*named(table_name=F.lit(name), period=period, key=f"string({rows.columns[0]})", time=time))
 
-    return union(*concurrently(store.spark, *(partial(accounted, name) for name in LOADED_TABLES)))
+    return (
+        union(*concurrently(store.spark, *(partial(keys, name) for name in LOADED_TABLES)))
+        .groupBy("table_name", "period")
+        .agg(*named(row_count="count(*)", key_count="count(DISTINCT key)", first_time="min(time)", last_time="max(time)"))
+    )
 
 
 def export_bundle(store: Store, businesses: DataFrame, folder: str) -> DataFrame:
@@ -157,6 +162,10 @@ def compact_tables(store: Store, tables: Sequence[str]) -> None:
 
 
 def _by_month(rows: DataFrame, time: str) -> Replace:
-    """One folder per month. Rebalancing splits a very busy month and merges the quiet ones."""
+    """One folder per month, each written in as many files as its rows need, however busy the month."""
     monthly = extend(rows, period=f"coalesce(date_format({time}, 'yyyy-MM'), 'none')")
-    return Replace(monthly.hint("rebalance", "period"), partition_by=["period"])
+    # The calendar bounds this table.
+    files = F.broadcast(monthly.groupBy("period").agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("files")))
+    writers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = monthly.join(files, "period").repartition(writers, "period", F.pmod(F.xxhash64(rows.columns[0]), "files"))
+    return Replace(spread.select(*monthly.columns), partition_by=["period"])

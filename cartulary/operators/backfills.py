@@ -7,7 +7,7 @@ from cartulary.codes import FIRMS
 from cartulary.functions.columns import filled, first_that_holds, named, one_of, or_empty, sorted_set
 from cartulary.functions.documents import NAME_REQUEST, may_hold, with_document, with_main_body
 from cartulary.functions.names import corporation_number, numbered_name
-from cartulary.functions.strict_json import ANY, DATE, FILLED, INTEGER, TEXT, read_json, with_members
+from cartulary.functions.strict_json import ANY, DATE, FILLED, INTEGER, TEXT, Keyed, as_json, json_object, members, read_json
 from cartulary.operators.primitives.frames import extend, last_row, union
 from cartulary.sources.registry import Registry
 
@@ -59,7 +59,7 @@ def missing_report_years(registry: Registry) -> DataFrame:
     """Annual reports whose metadata lacks the year, with that year (null if unknown) and the patched JSON."""
     reports = registry.filings.where("filing_type = 'annualReport' AND meta_data IS NOT NULL")
     shape = {"annualReport": {"annualReportDate": DATE, "annualReportFilingYear": ANY}}
-    lacking = read_json(reports, "meta_data", meta=shape, whole=ANY).where(
+    lacking = read_json(reports, "meta_data", meta=shape, whole=Keyed(ANY)).where(
         "meta.annualReport IS NOT NULL AND meta.annualReport.annualReportFilingYear IS NULL"
     )
     versions = registry.businesses_version.selectExpr("id AS business_id", "transaction_id", "last_ar_year")
@@ -68,8 +68,8 @@ def missing_report_years(registry: Registry) -> DataFrame:
         report_year="""CASE source WHEN 'LEGACY' THEN year(meta.annualReport.annualReportDate)
                                    WHEN 'NATIVE' THEN last_ar_year END""",
     )
-    report = with_members("variant_get(whole, '$.annualReport')", annualReportFilingYear="report_year")
-    patched = F.to_json(with_members("whole", annualReport=report))
+    report = json_object(members("whole.annualReport"), annualReportFilingYear=as_json("report_year"))
+    patched = json_object("whole", annualReport=report)
     return dated.select(F.col("id").alias("filing_id"), "source", "report_year", patched.alias("meta_data"))
 
 
@@ -81,7 +81,7 @@ def stale_alteration_metadata(filings: DataFrame) -> DataFrame:
         "alteration": {"business": {"legalType": FILLED}, "nameRequest": NAME_REQUEST},
     }
     noted = {"alteration": dict.fromkeys(ALTERATION_KEYS.values(), TEXT)}
-    read = read_json(with_document(alterations, shape), "meta_data", meta=noted, whole=ANY)
+    read = read_json(with_document(alterations, shape), "meta_data", meta=noted, whole=Keyed(ANY))
     requested = F.coalesce("doc.alteration.nameRequest.legalName", numbered_name("doc.business.identifier"))
     retyped = "doc.business.legalType IS NOT NULL AND doc.alteration.business.legalType IS NOT NULL"
     renamed = "doc.alteration.nameRequest IS NOT NULL AND doc.business.legalName != requested"
@@ -93,8 +93,8 @@ def stale_alteration_metadata(filings: DataFrame) -> DataFrame:
         to_legal_name=f"IF({renamed}, requested, NULL)",
     )
     stale = rebuilt.where(" OR ".join(f"NOT {name} <=> meta.alteration.{key}" for name, key in ALTERATION_KEYS.items()))
-    alteration = with_members("try_variant_get(whole, '$.alteration')", **{key: name for name, key in ALTERATION_KEYS.items()})
-    patched = F.to_json(with_members("whole", alteration=alteration))
+    alteration = json_object(members("whole.alteration"), **{key: as_json(name) for name, key in ALTERATION_KEYS.items()})
+    patched = json_object("whole", alteration=alteration)
     return stale.select(F.col("id").alias("filing_id"), *ALTERATION_KEYS, patched.alias("meta_data"))
 
 

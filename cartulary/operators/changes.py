@@ -87,7 +87,7 @@ def registration_changes(registry: Registry) -> DataFrame:
     """What each change of registration altered, against the firm at its previous completed filing."""
     filings = registry.filings
     changes = filings.where("status = 'COMPLETED' AND filing_type = 'changeOfRegistration'")
-    of_those_firms = filings.join(changes.select("business_id"), "business_id", "left_semi")
+    of_those_firms = filings.join(changes.select("business_id").distinct(), "business_id")
     previous = previous_completed_filing(changes, of_those_firms).drop("previous_effective_date")
     shape = {
         "nameRequest": NAME_REQUEST,

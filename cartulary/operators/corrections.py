@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from cartulary.functions.columns import named
-from cartulary.functions.documents import ADDRESS_KEYS, CORRECTION, mentioning
+from cartulary.functions.documents import ADDRESS_KEYS, CORRECTION, mentioning, with_document
 from cartulary.functions.strict_json import ANY, TEXT, TOKEN, Keyed, Readings, Shape, members, read_json
-from cartulary.operators.primitives.frames import extend, union
+from cartulary.operators.primitives.frames import among, extend, union
 from cartulary.operators.primitives.graph import follow_to_end
 from cartulary.operators.primitives.json_tree import differences, leaves
 from cartulary.session import materialize
@@ -81,12 +81,13 @@ def correction_chains(filings: DataFrame) -> DataFrame:
 
 def _document_pairs(filings: DataFrame, shape: Shape) -> DataFrame:
     """Per correction, its own document as ``new`` and the corrected one as ``old``, in the given shape."""
-    corrections = filings.where("filing_type = 'correction'")
-    corrections = read_json(corrections, "filing_json", "filing", new=shape, link={"correction": CORRECTION})
-    originals = corrections.selectExpr("id AS filing_id", "link.correction.correctedFilingId AS id", "new").join(
-        filings.select("id", "filing_json"), "id"
+    corrections = with_document(filings.where("filing_type = 'correction'"), {"correction": CORRECTION})
+    corrections = materialize(
+        corrections.selectExpr("id AS filing_id", "doc.correction.correctedFilingId AS id", "filing_json AS new_json")
     )
-    return read_json(originals, "filing_json", "filing", old=shape).select("filing_id", "old", "new")
+    pairs = corrections.join(among(filings.select("id", "filing_json"), corrections.select("id")), "id")
+    both_read = read_json(read_json(pairs, "new_json", "filing", new=shape), "filing_json", "filing", old=shape)
+    return both_read.select("filing_id", "old", "new")
 
 
 def _items(body: str) -> str:

@@ -209,7 +209,7 @@ def legacy_reconciliation(registry: Registry, legal_types: Sequence[str] = (*COO
     issues = f"""IF(theirs IS NULL,
         array(('missing_in_legacy' AS issue, string(NULL) AS registry_value, string(NULL) AS legacy_value)),
         filter(array({compared}), pair -> NOT pair.registry_value <=> pair.legacy_value))"""
-    unregistered = registry.legacy_corporations.where(one_of("corp_type_cd", legal_types)).join(businesses, "corp_num", "left_anti")
+    unregistered = registry.legacy_corporations.where(one_of("corp_type_cd", legal_types)).join(businesses.select("corp_num").distinct(), "corp_num", "left_anti")
     return union(
         ours.join(theirs, "corp_num", "left").selectExpr("business_id", "IF(theirs IS NULL, NULL, corp_num) AS corp_num", f"inline({issues})"),
         unregistered.selectExpr("corp_num", "'missing_in_registry' AS issue"),

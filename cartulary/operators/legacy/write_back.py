@@ -32,7 +32,7 @@ from cartulary.functions.names import (
 from cartulary.functions.strict_json import DATE, FILLED
 from cartulary.operators.legacy.codes import OFFICE_TYPES, PARTY_ROLES
 from cartulary.operators.legacy.records import open_standing
-from cartulary.operators.primitives.frames import extend, highest, shaped_like, union
+from cartulary.operators.primitives.frames import among, extend, highest, shaped_like, union
 from cartulary.operators.primitives.ordered import Ordering, following, numbered, preceding, scan
 from cartulary.session import materialize
 from cartulary.sources.registry import Registry
@@ -58,8 +58,9 @@ _BODY = {
 
 def sent_bodies(sent: DataFrame, filings: DataFrame) -> DataFrame:
     """The ``body`` of each sent legal filing. A correction also gets a row with the original's."""
-    sources = "inline(IF(filing_type = 'correction', array((filing_id AS id, false AS is_original), (original_id AS id, true AS is_original)), array((filing_id AS id, false AS is_original))))"
-    documents = sent.drop("body").selectExpr("*", sources).join(filings.select("id", "filing_json"), "id")
+    sides = extend(sent.drop("body"), is_original="explode(array_distinct(array(false, filing_type <=> 'correction')))")
+    sources = extend(sides, id="IF(is_original, original_id, filing_id)")
+    documents = sources.join(among(filings.select("id", "filing_json"), sources.select("id")), "id")
     return with_bodies(documents, _BODY).selectExpr(*_EVENT, "legal_filing", "filing_type", "legal_type", "effective_date", "bodies[legal_filing] AS body")
 
 
@@ -77,7 +78,7 @@ def written_records(bodies: DataFrame, stored: DataFrame, today: date) -> tuple[
     replacements = openings.where("type_cd NOT IN ('RCC', 'LIQ') OR kind != 'party'").select("corp_num", "event_id", "slot").distinct()
     closings = extend(union(replacements, departures), closing="struct(event_id, cessation_dt)")
     opened = extend(union(openings.where("position IS NOT NULL"), _with_slot(appointments)), start_event_id="event_id")
-    open_now = _with_slot(stored.where("end_event_id IS NULL")).join(bodies, "corp_num", "left_semi")
+    open_now = _with_slot(stored.where("end_event_id IS NULL")).join(bodies.select("corp_num").distinct(), "corp_num")
     marks = materialize(union(extend(union(open_now, opened), member=legacy_name_key()), closings))
 
     # Within an event, closings sort before the records that it starts. Stored records precede all events.

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from cartulary.functions.columns import Expr, column
 
+# Room for about two million filing ids.
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 
 def union(*frames: DataFrame) -> DataFrame:
     """All rows of the frames, matched by column name; absent columns are null."""
@@ -34,10 +37,22 @@ def highest(*single_columns: DataFrame) -> int:
     return values.agg(F.max("value")).first()[0] or 0
 
 
+def among(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose value is (or, with ``left_anti``, is not) in the one-column frame ``keys``.
+
+    Spark cannot tell how few rows a filter leaves, and would shuffle the whole ledger to find a
+    small batch in it. So the keys are measured first, and broadcast if they are small.
+    """
+    [key] = keys.columns
+    size = keys.selectExpr(f"coalesce(sum(16 + octet_length(string({key}))), 0)").first()[0]
+    return rows.join(F.broadcast(keys.dropna()) if size <= MAX_BROADCAST_BYTES else keys.distinct(), key, how).select(*rows.columns)
+
+
 def updated(stored: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
     """The stored rows that have a row in ``changes``, with that row's columns replacing or joining theirs."""
     replaced = [name for name in changes.columns if name != key]
-    return stored.drop(*replaced).join(changes, key).select(*dict.fromkeys([*stored.columns, *replaced]))
+    touched = among(stored, changes.select(key)).drop(*replaced)
+    return touched.join(changes, key).select(*dict.fromkeys([*stored.columns, *replaced]))
 
 
 def shaped_like(table: DataFrame, rows: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartulary.functions.columns import named
-from cartulary.operators.primitives.frames import extend, highest, union
-from cartulary.operators.primitives.ordered import latest, running_count, running_min, scan
+from cartulary.operators.primitives.frames import among, extend, highest, union
+from cartulary.operators.primitives.ordered import Ordering, latest, running_count, running_min, scan
 from cartulary.session import materialize
 
 # Up to this many spans per key, testing each is cheaper than the shuffles that would avoid it.
@@ -18,38 +18,21 @@ BLOCK_SIZE = 64
 def join_within(points: DataFrame, spans: DataFrame, key: str, at: str) -> DataFrame:
     """Pair each point with the spans of its key for which ``valid_from <= at < valid_to``.
 
-    When some key has many spans, the points of each key are counted off into blocks, and a span
-    is joined only to the blocks that it reaches.
+    Most keys have few spans and simply test them all. Keys with many are joined block by block.
     """
     points = points.dropna(subset=[key, at])
     spans = materialize(spans.where(f"{key} IS NOT NULL AND valid_from < valid_to"))
-    inside = f"valid_from <= {at} AND {at} < valid_to"
     most = int(points.sparkSession.conf.get(SPANS_PER_KEY_SETTING, str(DEFAULT_SPANS_PER_KEY)))
-    if highest(spans.groupBy(key).count().select("count")) <= most:
-        return points.join(spans, key).where(inside).drop("valid_from", "valid_to")
-
-    marks = union(
-        points.selectExpr(key, f"{at} AS _at", "true AS _is_point").distinct(),
-        spans.selectExpr(key, "explode(array(valid_from, valid_to)) AS _at", "valid_from", "valid_to"),
-    )
-    order = ["_at", "_is_point", "valid_from", "valid_to"]
-    ranked = materialize(scan(marks, [key], order, _rank=running_count("_is_point")))
-    point_blocks = ranked.where("_is_point").selectExpr(key, f"_at AS {at}", f"_rank DIV {BLOCK_SIZE} AS _block")
-    reach = (
-        ranked.where("_is_point IS NULL")
-        .groupBy(key, "valid_from", "valid_to")
-        .agg(*named(_first="min(_rank) + 1", _last="max(_rank)"))
-        .where("_first <= _last")
-    )
-    span_blocks = spans.join(reach, [key, "valid_from", "valid_to"]).withColumn(
-        "_block", F.expr(f"explode(sequence(_first DIV {BLOCK_SIZE}, _last DIV {BLOCK_SIZE}))")
-    )
-    return (
-        points.join(point_blocks, [key, at])
-        .join(span_blocks, [key, "_block"])
-        .where(inside)
-        .drop("valid_from", "valid_to", "_block", "_first", "_last")
-    )
+    crowded = spans.groupBy(key).count().where(f"count > {most}").select(key)
+    if crowded.isEmpty():
+        pairs = points.join(spans, key)
+    else:
+        crowded = materialize(crowded)
+        pairs = union(
+            among(points, crowded, "left_anti").join(among(spans, crowded, "left_anti"), key),
+            _join_by_block(among(points, crowded), among(spans, crowded), key, at),
+        )
+    return pairs.where(f"valid_from <= {at} AND {at} < valid_to").drop("valid_from", "valid_to")
 
 
 def nearest_below(probes: DataFrame, candidates: DataFrame, key: str, time: str, value: str) -> DataFrame:
@@ -80,6 +63,26 @@ def nearest_below(probes: DataFrame, candidates: DataFrame, key: str, time: str,
     return union(*(part.selectExpr(key, f"value AS {value}", "found") for part in (settled, searched)))
 
 
+def _join_by_block(points: DataFrame, spans: DataFrame, key: str, at: str) -> DataFrame:
+    """Count the points of each key off into blocks, and pair each span with only the blocks it reaches."""
+    marks = union(
+        points.selectExpr(key, f"{at} AS _at", "true AS _is_point"),
+        spans.selectExpr(key, "explode(array(valid_from, valid_to)) AS _at", "valid_from", "valid_to"),
+    )
+    ordering = Ordering(marks, [key], ["_at", "_is_point", "valid_from", "valid_to"])
+    ranked = materialize(ordering.scan(marks.distinct(), _rank=running_count("_is_point")))
+    point_blocks = ranked.where("_is_point").selectExpr(key, f"_at AS {at}", f"_rank DIV {BLOCK_SIZE} AS _block")
+    span_blocks = (
+        ranked.where("_is_point IS NULL")
+        .groupBy(key, "valid_from", "valid_to")
+        .agg(*named(first="min(_rank) + 1", last="max(_rank)"))
+        .where("first <= last")
+        .withColumn("_block", F.expr(f"explode(sequence(first DIV {BLOCK_SIZE}, last DIV {BLOCK_SIZE}))"))
+        .drop("first", "last")
+    )
+    return points.join(point_blocks, [key, at]).join(spans.join(span_blocks, [key, "valid_from", "valid_to"]), [key, "_block"])
+
+
 def _search_tree(probes: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
     """Find the last candidate at or before each probe's position that has a smaller value.
 

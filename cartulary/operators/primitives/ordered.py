@@ -157,13 +157,15 @@ def numbered(rows: DataFrame, name: str, order: Sequence[Expr], above: int = 0)
 def _draw_cuts(places: DataFrame) -> list[tuple[int, str]]:
     """At most ``MAX_CUTS`` ascending cut points, each as its group's hash and its place in JSON."""
     slice_rows = int(places.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    draws = min(DRAWS_PER_SLICE, slice_rows)
+    drawn = places.selectExpr("place", "rand(0) AS draw").where(f"draw < {draws / slice_rows}D")
+    if len(drawn.select("draw").take(draws)) < draws:
+        return []
     cuts = (
-        places.selectExpr("place", "rand(0) AS draw")
-        .where(f"draw < {DRAWS_PER_SLICE / slice_rows}")
-        .orderBy("draw")
-        .limit(MAX_CUTS * DRAWS_PER_SLICE)
+        drawn.orderBy("draw")
+        .limit(MAX_CUTS * draws)
         .selectExpr("place", "row_number() OVER (PARTITION BY place.k0 ORDER BY place) AS number")
-        .where(f"number % {min(DRAWS_PER_SLICE, slice_rows)} = 0")
+        .where(f"number % {draws} = 0")
         .selectExpr("place.k0", "number", "to_json(place)")
     )
     return [(group, place) for group, _, place in sorted(cuts.collect())]

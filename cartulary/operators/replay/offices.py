@@ -61,7 +61,7 @@ def final_offices(stored: DataFrame, filed: DataFrame) -> DataFrame:
 def office_changes(stored: DataFrame, filed: DataFrame) -> DataFrame:
     """What each transaction leaves of each address: slot, ``address_id`` if stored, and ``address`` or null."""
     holders = stored.groupBy(SLOT).agg(F.max("address_id").alias("address_id"))
-    touched = stored.join(filed.where("replaces"), "business_id", "left_semi")
+    touched = stored.join(filed.where("replaces").select("business_id").distinct(), "business_id")
     written = filed.join(holders, SLOT, "left")
 
     # A replacement sorts just before the addresses that it writes, so that it removes only earlier ones.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartulary.codes import DELETE, FILING_ROLES, INSERT, UPDATE
 from cartulary.functions.columns import named, one_of
 from cartulary.operators.primitives.frames import extend, highest, last_row, shaped_like, union
-from cartulary.operators.primitives.ordered import Ordering, latest, numbered, running_count, running_min, scan
+from cartulary.operators.primitives.ordered import Ordering, latest, numbered, running_min
 from cartulary.operators.primitives.versions import current
 from cartulary.operators.replay.offices import SLOT
 from cartulary.session import materialize
@@ -59,7 +59,7 @@ def draft_roles(changes: DataFrame, registry: Registry) -> DataFrame:
 
 def role_rows(drafts: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per role and transaction. A role keeps the identity of its first row, and unchanged details."""
-    touched = extend(current(stored), origin="concat('role:', id)").join(drafts, "origin", "left_semi")
+    touched = extend(current(stored), origin="concat('role:', id)").join(drafts.select("origin").distinct(), "origin")
     lives = Ordering(drafts, ["origin"], ["id"]).scan(
         union(touched, extend(drafts, is_draft="true")),
         first=running_min(f"struct({', '.join(_IDENTITY)}, transaction_id)"),

@@ -24,6 +24,11 @@ STRUCTURE_FILINGS = ("incorporationApplication", "transition", "conversion", "al
 LEDGER_ORDER = ("transaction_id", "id")
 
 
+def with_bearing(filings: DataFrame) -> DataFrame:
+    """The filings that may matter to any of the tables in this module."""
+    return mentioning(filings, ["shareStructure", "nameTranslations", "specialResolution", "FileKey"])
+
+
 def with_structure(filings: DataFrame, share_class: dict) -> DataFrame:
     """Add the lists ``share_classes`` and ``translations``, each null if the filing leaves it alone.
 

@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartulary.functions.columns import filled, named, one_of, record
+from cartulary.functions.columns import Expr, filled, named, one_of, record
 from cartulary.functions.dates import iso_time
 from cartulary.functions.documents import ADDRESS_FIELDS, ADDRESS_KEYS
 from cartulary.functions.names import role_label
-from cartulary.functions.strict_json import ANY, members, read_json, with_members
+from cartulary.functions.strict_json import ANY, Keyed, as_json, json_object, members, read_json
 from cartulary.operators.history import MOMENT, offices_as_of, roles_as_of, with_party_addresses
 from cartulary.operators.ledger import applied
 from cartulary.operators.parties import merge_roles
@@ -43,7 +43,7 @@ def filing_revisions(registry: Registry) -> DataFrame:
     )
     businesses = materialize(businesses.where("version IS NOT NULL").selectExpr("filing_id AS id", "version"))
     known = rebuildable.join(businesses, "id").join(offices, "id", "left").join(parties, "id", "left")
-    rebuilt = extend(read_json(known, "filing_json", "filing", filed=ANY), origin="'history'", document=_rebuilt_document())
+    rebuilt = extend(read_json(known, "filing_json", "filing", filed=Keyed(ANY)), origin="'history'", document=_rebuilt_document())
 
     is_repaired = "status IN ('PAID', 'PENDING') AND tech_correction_json != ''"
     others = extend(
@@ -101,19 +101,20 @@ def _parties(probes: DataFrame, registry: Registry) -> DataFrame:
 
 
 def _rebuilt_document() -> Column:
-    def part(key: str, **values) -> Column:
-        return with_members(f"try_variant_get(filed, '$.{key}')", **values)
+    def envelope(key: str, **values: Expr) -> Column:
+        return json_object(members(f"filed.{key}"), **{name: as_json(value) for name, value in values.items()})
 
-    def body(key: str, **values) -> Column:
-        is_carried = F.expr(f"filing_type = '{key}'") | members(f"try_variant_get(filed, '$.{key}')").isNotNull()
-        return F.when(is_carried, part(key, **values))
+    def body(key: str, **texts: Expr) -> Column:
+        is_carried = F.expr(f"filing_type = '{key}' OR NOT is_variant_null(filed.{key}) AND filed.{key} IS NOT NULL")
+        return F.when(is_carried, json_object(members(f"filed.{key}"), **texts))
 
-    offices, parties = "parse_json(coalesce(offices, '{}'))", "parse_json(coalesce(parties, '[]'))"
-    reported = "coalesce(try_variant_get(filed, '$.annualReport.annualReportDate', 'string'), string(date(version.last_ar_date)))"
-    filing = with_members(
+    offices, parties = "coalesce(offices, '{}')", "coalesce(parties, '[]')"
+    filed_date = "try_variant_get(filed.annualReport, '$.annualReportDate', 'string')"
+    reported = as_json(f"coalesce({filed_date}, string(date(version.last_ar_date)))")
+    filing = json_object(
         "filed",
-        header=part("header", name="filing_type", filingId="id", status="status", effectiveDate=iso_time("effective_date")),
-        business=part(
+        header=envelope("header", name="filing_type", filingId="id", status="status", effectiveDate=iso_time("effective_date")),
+        business=envelope(
             "business",
             identifier="version.identifier",
             legalName="version.legal_name",
@@ -128,4 +129,4 @@ def _rebuilt_document() -> Column:
         changeOfAddress=body("changeOfAddress", offices=offices),
         changeOfDirectors=body("changeOfDirectors", directors=parties),
     )
-    return F.to_json(record(filing=filing))
+    return F.concat(F.lit('{"filing":'), filing, F.lit("}"))

@@ -9,8 +9,9 @@ from cartulary.functions.documents import BOTH_ADDRESSES, CORRECTION, NAME_REQUE
 from cartulary.functions.names import country_code
 from cartulary.functions.strict_json import FILLED, FLAG, TEXT, TIME
 from cartulary.operators.ledger import with_parent
-from cartulary.operators.primitives.frames import extend
+from cartulary.operators.primitives.frames import among, extend
 from cartulary.operators.validation.rules import violations, with_request
+from cartulary.session import materialize
 from cartulary.sources.registry import Registry
 
 # Name-request types that an alteration may use, and legal types that may alter without a request.
@@ -90,8 +91,9 @@ def check_corrections(submissions: DataFrame, registry: Registry) -> DataFrame:
         "doc.header.effectiveDate AS effective",
         "doc.incorporationApplication AS application",
     )
-    filings = registry.filings
-    targets = with_parent(filings, filings).selectExpr(
+    corrections = materialize(corrections)
+    filings = among(registry.filings, corrections.selectExpr("target_id AS id"))
+    targets = with_parent(filings, registry.filings).selectExpr(
         "id AS target_id",
         "status = 'COMPLETED' AND NOT parent.status <=> 'COMPLETED' AS correctable",
         "struct(business_id, effective_date) AS target",

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from cartulary.functions.documents import legal_filing_keys, with_bodies
 from cartulary.functions.strict_json import FILLED, TEXT
 from cartulary.operators.primitives.frames import extend, union
 from cartulary.operators.validation import amendments, formation, maintenance
-from cartulary.session import materialize
+from cartulary.session import concurrently, materialize
 from cartulary.sources.registry import Registry
 
 Check = Callable[[DataFrame], DataFrame]
@@ -21,25 +22,35 @@ Check = Callable[[DataFrame], DataFrame]
 def all_violations(submissions: DataFrame, registry: Registry, now: datetime) -> DataFrame:
     """Every rule that any rule set finds broken, as ``filing_id``, ``legal_filing`` and ``rule``."""
     businesses, today = registry.businesses, now.date()
-    of_one_type = {
-        "alteration": amendments.check_alterations(submissions, registry.name_requests),
-        "annualReport": maintenance.check_annual_reports(submissions, businesses, today),
-        "changeOfDirectors": maintenance.check_director_changes(submissions, registry, now),
-        "changeOfName": maintenance.check_name_changes(submissions),
-        "correction": amendments.check_corrections(submissions, registry),
-        "dissolution": amendments.check_dissolutions(submissions),
-        "incorporationApplication": formation.check_incorporations(submissions, now),
-        "specialResolution": maintenance.check_resolutions(submissions, businesses, today),
-    }
-    main_bodies = submissions.selectExpr("id AS filing_id", "filing_type AS legal_filing")
-    found = (
-        *(broken.withColumn("legal_filing", F.lit(legal_filing)) for legal_filing, broken in of_one_type.items()),
-        formation.check_registrations(submissions, registry, today).join(main_bodies, "filing_id"),
-        formation.check_share_structures(submissions),
-        maintenance.check_offices(submissions),
-        maintenance.check_orders(submissions, now),
+
+    def about(legal_filing: str, check: Callable, *arguments) -> Callable[[], DataFrame]:
+        return lambda: check(*arguments).withColumn("legal_filing", F.lit(legal_filing))
+
+    def firm_rules(filing_type: str) -> Callable[[], DataFrame]:
+        of_type = submissions.where(F.col("filing_type") == filing_type)
+        return about(filing_type, formation.check_registrations, of_type, registry, today)
+
+    rule_sets = (
+        about("alteration", amendments.check_alterations, submissions, registry.name_requests),
+        about("annualReport", maintenance.check_annual_reports, submissions, businesses, today),
+        about("changeOfDirectors", maintenance.check_director_changes, submissions, registry, now),
+        about("changeOfName", maintenance.check_name_changes, submissions),
+        about("correction", amendments.check_corrections, submissions, registry),
+        about("dissolution", amendments.check_dissolutions, submissions),
+        about("incorporationApplication", formation.check_incorporations, submissions, now),
+        about("specialResolution", maintenance.check_resolutions, submissions, businesses, today),
+        firm_rules("registration"),
+        firm_rules("changeOfRegistration"),
+        partial(formation.check_share_structures, submissions),
+        partial(maintenance.check_offices, submissions),
+        partial(maintenance.check_orders, submissions, now),
     )
-    return union(*(broken.select("filing_id", "legal_filing", "rule") for broken in found))
+
+    # Run as separate jobs, because Spark would plan one union of them all again after each of its stages.
+    def run(rule_set: Callable[[], DataFrame]) -> DataFrame:
+        return materialize(rule_set().select("filing_id", "legal_filing", "rule"))
+
+    return union(*concurrently(registry.spark, *(partial(run, rule_set) for rule_set in rule_sets)))
 
 
 def validate_filings(
@@ -52,7 +63,7 @@ def validate_filings(
     first and, for a cooperative, together with its resolution. Each extra check takes the
     submissions and returns rows like those of ``all_violations``.
     """
-    submissions = materialize(submissions.select("id", "business_id", "filing_type", "filing_json"))
+    submissions = materialize(submissions.select("id", "business_id", "filing_type", "filing_json").hint("rebalance"))
     envelope = {"header": {"name": FILLED}, "business": {"legalType": TEXT}}
     known = registry.businesses.selectExpr("id AS business_id", "true AS has_business")
     read = with_bodies(submissions, {"dissolutionType": TEXT}, envelope)

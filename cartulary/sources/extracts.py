@@ -1,10 +1,14 @@
 """Reading tables that come from outside, with their schemas checked first."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from cartulary.sources.schemas import SCHEMAS
 
+# How many connections a table is read through at most.
+DATABASE_CONNECTIONS = 32
+
 
 class SchemaError(ValueError):
     """An input table lacks a declared column or has it in another type."""
@@ -24,8 +28,24 @@ def checked(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(*declared)
 
 
-def read_extract(spark: SparkSession, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
-    """Read ``<name>.parquet`` or ``<name>.orc`` with its declared schema, after checking the file's own."""
-    path = f"{folder.rstrip('/')}/{name}.{file_format}"
-    checked(spark.read.load(path, file_format), name)
-    return spark.read.load(path, file_format, SCHEMAS[name])
+def read_extract(spark: SparkSession, source: str, name: str, source_format: str = "parquet") -> DataFrame:
+    """Read a table from a folder of ``parquet`` or ``orc`` files, or from the database at a ``jdbc`` URL."""
+    if source_format == "jdbc":
+        return checked(_read_database(spark, source, name), name)
+    path = f"{source.rstrip('/')}/{name}.{source_format}"
+    checked(spark.read.load(path, source_format), name)
+    return spark.read.load(path, source_format, SCHEMAS[name])
+
+
+def _read_database(spark: SparkSession, url: str, name: str) -> DataFrame:
+    """Read a table, in parallel ranges if its key is a number. Nested columns arrive as JSON text."""
+    declared = StructType.fromDDL(SCHEMAS[name])
+    key, options = declared[0], {"url": url, "preferTimestampNTZ": "timestamp_ntz" in SCHEMAS[name]}
+    if key.dataType == LongType():
+        bounds = f"SELECT min({key.name}) AS low, max({key.name}) AS high FROM {name}"
+        low, high = spark.read.load(format="jdbc", query=bounds, **options).first()
+        options.update(partitionColumn=key.name, lowerBound=low or 0, upperBound=high or 0, numPartitions=DATABASE_CONNECTIONS)
+    rows = spark.read.load(format="jdbc", dbtable=name, **options)
+    rows = rows.toDF(*map(str.lower, rows.columns))
+    nested = (field for field in declared if isinstance(field.dataType, (ArrayType, StructType)))
+    return rows.withColumns({field.name: F.from_json(field.name, field.dataType) for field in nested if field.name in rows.columns})

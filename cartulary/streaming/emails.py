@@ -7,8 +7,7 @@ from cartulary.functions.columns import named, one_of, sorted_set
 from cartulary.functions.documents import ROLE_TYPES, with_bodies
 from cartulary.functions.messages import AFFILIATION_EVENT, NAME_REQUEST_EVENT
 from cartulary.functions.strict_json import FILLED
-from cartulary.operators.primitives.frames import extend
-from cartulary.session import materialize
+from cartulary.operators.primitives.frames import among, extend
 from cartulary.sources.registry import Registry
 from cartulary.sources.store import Append, Change, Store, Upsert
 from cartulary.streaming.runner import Feed, consume, quarantine, with_stored
@@ -77,7 +76,7 @@ def build_notices(store: Store, feed: Feed = Feed()) -> DataFrame:
 def with_recipients(notices: DataFrame, registry: Registry) -> DataFrame:
     """The notices of known filings, with the addresses in the document that each goes to."""
     submitters = registry.registry_users.where("email != ''").selectExpr("id AS submitter_id", "email")
-    filings = registry.filings.selectExpr("id AS filing_id", "submitter_id", "submitter_roles", "filing_json")
+    filings = among(registry.filings, notices.selectExpr("filing_id AS id")).selectExpr("id AS filing_id", "submitter_id", "submitter_roles", "filing_json")
     shape = {"contactPoint": {"email": FILLED}, "parties": [{"officer": {"email": FILLED}, "roles": ROLE_TYPES}]}
     addressed = extend(
         with_bodies(notices.join(filings, "filing_id"), shape),

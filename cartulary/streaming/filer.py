@@ -17,7 +17,7 @@ from cartulary.functions.messages import (
 )
 from cartulary.jobs.replay import apply_to_businesses, apply_to_registry
 from cartulary.operators.ledger import due
-from cartulary.operators.primitives.frames import extend
+from cartulary.operators.primitives.frames import among, extend
 from cartulary.operators.replay.businesses import read_effects
 from cartulary.session import materialize
 from cartulary.sources.store import Append, Change, Store, Upsert, upserted
@@ -36,7 +36,7 @@ def apply_announced_filings(store: Store, now: datetime, all_tables: bool = Fals
         registry = store.registry()
         announcements = extend(deliveries.where("verdict = 'ok'"), **SUBJECT_COLUMNS["filer"])
         counts = announcements.groupBy("filing_id").agg(*named(deliveries="count(*)"))
-        named_filings = registry.filings.join(counts.selectExpr("filing_id AS id"), "id")
+        named_filings = among(registry.filings, announcements.selectExpr("filing_id AS id"))
         effects = materialize(read_effects(named_filings.where("transaction_id IS NULL")))
         outcome = apply(store, effects.where("size(legal_filings) > 0"), now)
         applied = materialize(outcome.filings.drop("filing_json", "tech_correction_json", "meta_data", "comments"))
