@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from cartulary.codes import FILING_ROLES, FOUNDING_FILINGS, INSERT, OWNER_ROLES
 from cartulary.functions.columns import named, one_of
 from cartulary.operators.history import MOMENT, VERSION_TABLES
-from cartulary.operators.industries import industries
+from cartulary.operators.industries import lookup_industries
 from cartulary.operators.ledger import due
-from cartulary.operators.primitives.frames import among, extend, last_row, shaped_like, union, updated
+from cartulary.operators.primitives.frames import among, extend, highest, last_row, shaped_like, union, updated
 from cartulary.operators.primitives.versions import VERSION_KEY, new_versions
 from cartulary.operators.replay import annotations, directors, offices, parties, records, structures
 from cartulary.operators.replay.businesses import (
@@ -26,7 +26,7 @@ from cartulary.operators.replay.businesses import (
     read_effects,
     with_transactions,
 )
-from cartulary.operators.replay.founding import FIRST_NUMBERS, new_businesses
+from cartulary.operators.replay.founding import FIRST_NUMBERS, converted_businesses, last_business_id, new_businesses
 from cartulary.session import concurrently, materialize
 from cartulary.sources.registry import Registry
 from cartulary.sources.store import Append, Change, Mark, Replace, Store, Upsert, upserted
@@ -200,14 +200,13 @@ def apply_to_registry(store: Store, effects: DataFrame, now: datetime) -> Applie
     """Apply filings to every table. Those without a business, and corrections of nothing, are left out."""
     registry = store.registry()
     batch = materialize(among(registry.filings, effects.selectExpr("filing_id AS id")))
-    titles = industries(registry.industry_codes).selectExpr("code AS naics_code", "class_title")
     founded, links, after = concurrently(
         store.spark,
-        lambda: materialize(new_businesses(batch, registry, _issued_numbers(store)).join(titles, "naics_code", "left")),
+        lambda: _founded_or_converted(store, batch),
         lambda: materialize(annotations.correction_links(batch, registry.filings)),
         lambda: _last_transaction_anywhere(registry),
     )
-    new_rows = shaped_like(registry.businesses, extend(founded, id="business_id", naics_description="coalesce(naics_description, class_title)"))
+    new_rows = shaped_like(registry.businesses, extend(founded, id="business_id"))
     businesses = union(registry.businesses, new_rows)
 
     placed = effects.join(founded.selectExpr("filing_id", "business_id AS new_id"), "filing_id", "left")
@@ -235,6 +234,15 @@ def apply_to_registry(store: Store, effects: DataFrame, now: datetime) -> Applie
     return Applied(filings, {name: change for part in parts for name, change in part.items()})
 
 
+def _founded_or_converted(store: Store, batch: DataFrame) -> DataFrame:
+    """The new businesses of a batch. One that does not describe its industry gets the taxonomy's title."""
+    registry = store.registry()
+    founded = materialize(new_businesses(batch, registry, _issued_numbers(store)))
+    converted = converted_businesses(batch, registry.businesses, highest(founded.select("business_id")) or last_business_id(registry))
+    titled = lookup_industries(founded, registry.industry_codes)
+    return materialize(union(extend(titled, naics_description="coalesce(naics_description, class_title)"), converted))
+
+
 def _business_tables(registry: Registry, states: DataFrame, is_new: str = "false") -> dict[str, Change]:
     versions = as_versions(states, registry.businesses_version.columns, is_new)
     final = last_row(versions, ["id"], ["transaction_id"]).join(registry.businesses.select("id", "comments"), "id", "left")
@@ -304,7 +312,7 @@ def _issued_numbers(store: Store) -> dict[str, int]:
 
 
 def _number_marks(founded: DataFrame) -> dict[str, Change]:
-    return {f"last_{prefix}_number": Mark(number) for prefix, number in founded.groupBy("prefix").max("number").collect()}
+    return {f"last_{prefix}_number": Mark(number) for prefix, number in founded.dropna(subset="prefix").groupBy("prefix").max("number").collect()}
 
 
 def _replace(store: Store, name: str, rows: DataFrame) -> DataFrame:

@@ -2,18 +2,35 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartulary.codes import CORPORATIONS, FIRMS, OPEN_STATUSES, ORDERS
 from cartulary.functions import dates
-from cartulary.functions.columns import all_that_hold, first_that_holds, holds, named, one_of
-from cartulary.operators.industries import industries
+from cartulary.functions.columns import all_that_hold, first_that_holds, holds, lookup, named, one_of
+from cartulary.operators.compliance import firm_compliance
+from cartulary.operators.industries import lookup_industries
 from cartulary.operators.parties import serving
 from cartulary.operators.primitives.frames import extend, last_row, union
 from cartulary.operators.primitives.versions import current
+from cartulary.operators.standing import business_standing
 from cartulary.sources.registry import Registry
 
+# What each legal type is called, and the acts that govern those that are not companies.
+TYPE_DESCRIPTIONS = {
+    "BC": "BC Limited Company",
+    "BEN": "BC Benefit Company",
+    "CC": "BC Community Contribution Company",
+    "CP": "BC Cooperative Association",
+    "GP": "General Partnership",
+    "LLC": "Limited Liability Company",
+    "SP": "Sole Proprietorship",
+    "ULC": "BC Unlimited Liability Company",
+    "XCP": "Extraprovincial Cooperative Association",
+}
+GOVERNING_ACTS = {"CP": "Cooperative Association Act", "GP": "Partnership Act", "SP": "Partnership Act"}
+DEFAULT_ACT = "Business Corporations Act"
+
 # Who may file what: filing types with the legal types that they are open to.
 ACTIVE_FILINGS = {
     "alteration": ("BC", "BEN", "ULC"),
@@ -76,18 +93,23 @@ def business_lookup(registry: Registry) -> DataFrame:
 
 def allowed_filings(businesses: DataFrame) -> DataFrame:
     """The filing types open to users and to staff for each business. A freeze blocks them all."""
+    return extend(businesses, actor="explode(array('user', 'staff'))").select(
+        *named(business_id="id", actor="actor", filing_type=F.explode(permitted_filings()), blocked="admin_freeze IS TRUE")
+    )
 
-    def permitted(rules: dict[str, tuple[str, ...]]):
+
+def permitted_filings() -> Column:
+    """Of a business row with an ``actor``: the filing types that its state and legal type leave open."""
+
+    def permitted(rules: dict[str, tuple[str, ...]]) -> Column:
         return all_that_hold({filing_type: one_of("legal_type", types) for filing_type, types in rules.items()})
 
     for_anyone = permitted(ACTIVE_FILINGS)
-    filing_types = (
+    return (
         F.when(F.expr("state = 'ACTIVE' AND actor = 'user'"), for_anyone)
         .when(F.expr("state = 'ACTIVE'"), F.concat(for_anyone, permitted(ACTIVE_STAFF_FILINGS)))
         .when(F.expr("state = 'HISTORICAL' AND actor = 'staff'"), permitted(HISTORICAL_STAFF_FILINGS))
-    )
-    return extend(businesses, actor="explode(array('user', 'staff'))").select(
-        *named(business_id="id", actor="actor", filing_type=F.explode(filing_types), blocked="admin_freeze IS TRUE")
+        .otherwise(F.array())
     )
 
 
@@ -154,10 +176,8 @@ def business_profile(registry: Registry, now: datetime) -> DataFrame:
     )
     open_work = filings.where(one_of("status", OPEN_STATUSES)).groupBy("business_id").agg(*named(open="count(*)"))
     boards = serving(registry, "director").groupBy("business_id").agg(*named(directors="count(*)"))
-    described = industries(registry.industry_codes).where("size(examples) > 0")
     profiles = (
-        registry.businesses.withColumnRenamed("id", "business_id")
-        .join(described.selectExpr("code AS naics_code", "class_title", "examples"), "naics_code", "left")
+        lookup_industries(registry.businesses.withColumnRenamed("id", "business_id"), registry.industry_codes)
         .join(last_filings, "business_id", "left")
         .join(open_work, "business_id", "left")
         .join(boards, "business_id", "left")
@@ -180,3 +200,19 @@ def business_profile(registry: Registry, now: datetime) -> DataFrame:
             can_file="state <=> 'ACTIVE' AND admin_freeze IS NOT TRUE",
         ),
     )
+
+
+def business_obligations(registry: Registry, now: datetime) -> DataFrame:
+    """Per business: the act it is under, its standing, its compliance warnings and what its users may file."""
+    warnings = firm_compliance(registry).groupBy("business_id").agg(*named(warnings="sort_array(collect_set(warning))"))
+    described = extend(registry.businesses, actor="'user'").select(
+        *named(
+            business_id="id",
+            type_description=lookup(TYPE_DESCRIPTIONS, "legal_type"),
+            governing_act=F.coalesce(lookup(GOVERNING_ACTS, "legal_type"), F.lit(DEFAULT_ACT)),
+            may_file=F.when(F.col("admin_freeze"), F.array()).otherwise(permitted_filings()),
+        )
+    )
+    standing = business_standing(registry.businesses, now).select("business_id", "good_standing", "window_start", "window_end")
+    joined = described.join(standing, "business_id").join(warnings, "business_id", "left")
+    return extend(joined, warnings="coalesce(warnings, array())")

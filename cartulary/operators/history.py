@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cartulary.codes import DELETE
 from cartulary.functions.columns import first_that_holds, named, sorted_set
+from cartulary.functions.dates import LARGEST_LONG
 from cartulary.functions.documents import mentioning
 from cartulary.functions.names import role_name_key
 from cartulary.functions.strict_json import TEXT
@@ -17,7 +18,7 @@ from cartulary.operators.primitives.frames import extend, union
 from cartulary.operators.primitives.intervals import join_within
 from cartulary.operators.primitives.ordered import Ordering, following, latest, preceding, running_count, scan
 from cartulary.operators.primitives.versions import as_of, history_ordering, spans
-from cartulary.operators.replay.structures import with_structure
+from cartulary.operators.replay.structures import resolution_register, share_structure_history, translation_history, with_structure
 from cartulary.session import concurrently, materialize
 from cartulary.sources.registry import Registry
 
@@ -31,6 +32,11 @@ def filing_moments(filings: DataFrame) -> DataFrame:
     return applied(filings).selectExpr("id AS filing_id", *MOMENT)
 
 
+def latest_moments(filings: DataFrame) -> DataFrame:
+    """Each business's last applied transaction as a probe."""
+    return applied(filings).groupBy("business_id").agg(F.max("transaction_id").alias("transaction_id"))
+
+
 def offices_as_of(probes: DataFrame, registry: Registry, columns: Sequence[str]) -> DataFrame:
     """One row per probe and office address that its business had at its transaction."""
     held = spans(registry.addresses_version, ["business_id", "office_type", "address_type", *columns])
@@ -115,6 +121,38 @@ def parties_as_of_filing(registry: Registry) -> DataFrame:
     )
 
 
+def shares_as_of(probes: DataFrame, filings: DataFrame) -> DataFrame:
+    """One row per probe and share class that its business had at its transaction, with the series nested."""
+    own = "name, max_shares, special_rights"
+    classes = (
+        _with_span(share_structure_history(filings))
+        .groupBy("business_id", "valid_from", "valid_to", F.col("filing_id").alias("listed_in"), "class_position")
+        .agg(
+            *named(
+                share_class=f"first(struct({own}, par_value, currency)) FILTER (WHERE series_position < 0)",
+                series=f"sort_array(collect_list(struct(series_position, {own})) FILTER (WHERE series_position >= 0))",
+            )
+        )
+    )
+    return join_within(probes, classes, *MOMENT).select(*probes.columns, "class_position", "share_class.*", "series")
+
+
+def names_and_resolutions_as_of(probes: DataFrame, filings: DataFrame) -> DataFrame:
+    """One row per probe and ``translation``, ``former_translation`` or ``resolution`` up to its transaction."""
+    translations = extend(translation_history(filings), value="alias")
+    resolutions = extend(resolution_register(filings), value="string(resolution_date)", is_resolution="true")
+    records = union(translations, resolutions).select(
+        "business_id",
+        "value",
+        "is_resolution",
+        "end_transaction_id",
+        *named(recorded_by="filing_id", valid_from="transaction_id", valid_to=F.lit(LARGEST_LONG)),
+    )
+    kinds = {"resolution": "is_resolution", "former_translation": "end_transaction_id <= transaction_id"}
+    kind = first_that_holds(kinds, "translation").alias("kind")
+    return join_within(probes, records, *MOMENT).select(*probes.columns, kind, "value", "recorded_by")
+
+
 def company_snapshot(registry: Registry) -> DataFrame:
     """The whole company at each applied filing as one nested row.
 
@@ -185,6 +223,10 @@ def version_integrity_audit(registry: Registry) -> DataFrame:
     return linked.withColumn("problem", first_that_holds(problems)).dropna(subset="problem")
 
 
+def _with_span(history: DataFrame) -> DataFrame:
+    return extend(history, valid_from="transaction_id", valid_to=f"coalesce(end_transaction_id, {LARGEST_LONG})")
+
+
 def _listed(*fields: str) -> Column:
     """The rows of a group as a list of structs, in id order."""
     return F.sort_array(F.collect_list(F.struct("id", F.struct(*fields).alias("item")))).getField("item")

@@ -46,6 +46,12 @@ def industries(industry_codes: DataFrame) -> DataFrame:
     )
 
 
+def lookup_industries(rows: DataFrame, industry_codes: DataFrame) -> DataFrame:
+    """Add the ``class_title`` and ``examples`` of each row's ``naics_code``; null if it has no examples."""
+    described = industries(industry_codes).where("size(examples) > 0").withColumnRenamed("code", "naics_code")
+    return rows.join(described, "naics_code", "left")
+
+
 def keyed_edition(structure: DataFrame, elements: DataFrame, year: int, version: int) -> tuple[DataFrame, DataFrame]:
     """The structure and element tables of an edition, linked by a key that is the same on every load."""
     key = F.md5(F.concat(F.lit(f"{year}/{version}/"), "code"))

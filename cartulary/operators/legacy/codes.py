@@ -40,6 +40,13 @@ OUTBOUND_CODES = {
 REPORT_CODES = tuple(code for code in FILING_TYPES if FILING_TYPES[code] == "annualReport")
 INCORPORATION_CODES = tuple(code for code in FILING_TYPES if FILING_TYPES[code] == "incorporationApplication")
 
+# Incorporations and alterations that belong to one legal type, and so make the corporation that type.
+TYPE_SETTING_CODES = {
+    code: kinds[0]
+    for code, (filing_type, kinds) in FILING_CODES.items()
+    if filing_type in ("incorporationApplication", "alteration") and len(kinds) == 1
+}
+
 # Firms are migrated once instead of being synchronised, so their codes are kept apart.
 FIRM_FILING_TYPES = {"FRREG": "registration", "FRCHG": "changeOfRegistration"}
 

@@ -8,10 +8,11 @@ from cartulary.functions.columns import filled, first_that_holds, lookup, named,
 from cartulary.functions.dates import from_local_time, iso_time
 from cartulary.functions.documents import ADDRESS_FIELDS
 from cartulary.functions.names import legacy_name_key
-from cartulary.operators.legacy.codes import FILING_TYPES, FIRM_FILING_TYPES, OFFICE_TYPES, OWNER_LABELS, PARTY_ROLES
+from cartulary.operators.legacy.codes import FILING_TYPES, FIRM_FILING_TYPES, OFFICE_TYPES, OWNER_LABELS, PARTY_ROLES, TYPE_SETTING_CODES
 from cartulary.operators.legacy.records import cleaned_address, party_spans, record_spans, report_sources
 from cartulary.operators.primitives.frames import extend, union
 from cartulary.operators.primitives.intervals import join_within
+from cartulary.operators.primitives.ordered import latest, scan
 from cartulary.sources.registry import Registry
 
 UNKNOWN_TYPE = "legacyFiling"
@@ -54,7 +55,8 @@ def legacy_filing_documents(events: DataFrame, registry: Registry) -> DataFrame:
     """A complete ``document`` for each filing event. An unknown code keeps a body that names the code."""
     typed = extend(events, filing_type=lookup({**FILING_TYPES, **FIRM_FILING_TYPES}, "filing_type_cd"))
     corporations = registry.legacy_corporations.select("corp_num", "corp_type_cd", "recognition_dts")
-    rows = typed.join(_contents(typed, registry), "event_id", "left").join(corporations, "corp_num", "left")
+    rows = typed.join(corporations, "corp_num", "left").join(_contents(typed, registry), "event_id", "left")
+    rows = extend(rows.join(_legal_types(registry.legacy_events), "event_id", "left"), corp_type_cd="coalesce(type_then, corp_type_cd)")
 
     def only_for(types: tuple[str, ...], value: str) -> Column:
         return F.when(one_of("filing_type", types), F.expr(value))
@@ -89,6 +91,13 @@ def legacy_filing_documents(events: DataFrame, registry: Registry) -> DataFrame:
     return rows.select("event_id", "corp_num", "filing_type", document.alias("document"))
 
 
+def _legal_types(legacy_events: DataFrame) -> DataFrame:
+    """Per incorporation and alteration, ``type_then``: what the latest type-setting event so far made it."""
+    events = legacy_events.where(one_of("filing_type_cd", (*TYPE_SETTING_CODES, "NOALA"))).dropna(subset="corp_num")
+    type_then = latest(lookup(TYPE_SETTING_CODES, "filing_type_cd"))
+    return scan(events, ["corp_num"], ["event_id"], type_then=type_then).select("event_id", "type_then")
+
+
 def _held_records(events: DataFrame, registry: Registry) -> DataFrame:
     """One row per event and record that its document shows, with the ``section`` it belongs to."""
     kinds = {"name": "name", "translations": "name", "offices": "office", "shares": "share_class", "industry": "description"}

@@ -15,7 +15,7 @@ from cartulary.functions.strict_json import DATE, FILLED
 from cartulary.operators.legacy import codes
 from cartulary.operators.legacy.documents import legacy_filing_documents
 from cartulary.operators.legacy.records import filing_events
-from cartulary.operators.primitives.frames import extend, highest, shaped_like, union
+from cartulary.operators.primitives.frames import among, extend, highest, shaped_like, union
 from cartulary.operators.primitives.ordered import numbered
 from cartulary.session import materialize
 from cartulary.sources.registry import Registry
@@ -50,7 +50,9 @@ def next_mark(inbound: DataFrame) -> int | None:
 
 def inbound_filings(loaded: DataFrame, registry: Registry) -> DataFrame:
     """Ledger rows for loaded events. Legacy filings need no payment, so they arrive as paid."""
-    documents = legacy_filing_documents(loaded, registry).selectExpr("event_id", "document AS filing_json")
+    corporations = loaded.select("corp_num")
+    theirs = registry.replacing(**{name: among(registry.table(name), corporations) for name in ("legacy_events", "legacy_records")})
+    documents = legacy_filing_documents(loaded, theirs).selectExpr("event_id", "document AS filing_json")
     rows = extend(
         numbered(loaded, "id", ["event_id"], highest(registry.filings.select("id"))).join(documents, "event_id"),
         status="'PAID'",

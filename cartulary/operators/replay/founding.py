@@ -5,13 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartulary.codes import FIRMS, FOUNDING_FILINGS
+from cartulary.codes import CORPORATIONS, FIRMS, FOUNDING_FILINGS
 from cartulary.functions.columns import first_that_holds, lookup, named, one_of
 from cartulary.functions.documents import INDUSTRY, NAME_REQUEST, with_main_body
 from cartulary.functions.names import numbered_name
-from cartulary.functions.strict_json import DATE
-from cartulary.operators.primitives.frames import extend, highest
-from cartulary.operators.primitives.ordered import running_count, scan
+from cartulary.functions.strict_json import DATE, FILLED
+from cartulary.operators.primitives.frames import extend, highest, last_row
+from cartulary.operators.primitives.ordered import numbered, running_count, scan
 from cartulary.operators.replay.businesses import DUE_ORDER
 from cartulary.session import materialize
 from cartulary.sources.registry import Registry
@@ -64,3 +64,21 @@ def new_businesses(batch: DataFrame, registry: Registry, issued: Mapping[str, in
     )
     identified = extend(counted.drop(*counters), identifier=F.format_string(f"%s%0{DIGITS}d", "prefix", "number"))
     return extend(identified, legal_name=F.coalesce("legal_name", numbered_name("identifier")))
+
+
+def converted_businesses(batch: DataFrame, businesses: DataFrame, last_id: int) -> DataFrame:
+    """A business for each corporation that a conversion brings in. It keeps its identifier, once."""
+    conversions = batch.where("business_id IS NULL AND filing_type = 'conversion'")
+    described = with_main_body(conversions, {"nameRequest": NAME_REQUEST}, {"business": {"identifier": FILLED}}).select(
+        *named(
+            filing_id="id",
+            identifier="doc.business.identifier",
+            legal_name=F.coalesce("body.nameRequest.legalName", numbered_name("doc.business.identifier")),
+            legal_type="body.nameRequest.legalType",
+            state="'ACTIVE'",
+            founding_date="effective_date",
+        )
+    )
+    corporations = described.dropna(subset="identifier").where(one_of("legal_type", CORPORATIONS))
+    unregistered = corporations.join(businesses.select("identifier").distinct(), "identifier", "left_anti")
+    return numbered(materialize(last_row(unregistered, ["identifier"], ["-filing_id"])), "business_id", ["filing_id"], last_id)

@@ -9,6 +9,7 @@ from cartulary.functions.dates import from_local_time, local_date
 from cartulary.functions.documents import legal_filing_keys, with_bodies, with_document
 from cartulary.functions.names import submitted_by_staff
 from cartulary.functions.strict_json import DATE, FILLED, FLAG, TEXT, TIME
+from cartulary.operators.businesses import permitted_filings
 from cartulary.operators.primitives.frames import extend
 from cartulary.sources.registry import Registry
 
@@ -71,6 +72,19 @@ def route_submissions(submissions: DataFrame, registry: Registry) -> DataFrame:
     )
 
 
+def forbidden_submissions(submissions: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Submissions that their submitter may not make for that business: it is ``frozen``, or the type ``not_allowed``."""
+    restorations = extend(submissions, filing_json="IF(filing_type = 'restoration', filing_json, NULL)")
+    judged = extend(
+        with_document(restorations, {"restoration": {"type": FILLED}}),
+        actor=first_that_holds({"staff": submitted_by_staff()}, "user"),
+        asked="coalesce(doc.restoration.type, filing_type)",
+    ).join(businesses.selectExpr("id AS business_id", "state", "legal_type", "admin_freeze"), "business_id")
+    reasons = {"frozen": "admin_freeze", "not_allowed": ~holds(F.array_contains(permitted_filings(), F.col("asked")))}
+    found = judged.select(*named(filing_id="id", business_id="business_id", actor="actor", filing_type="asked", reason=first_that_holds(reasons)))
+    return found.dropna(subset="reason")
+
+
 def effective_dates(submissions: DataFrame, businesses: DataFrame) -> DataFrame:
     """When each submission asks to take effect, and when it will: never before it is paid.
 

@@ -3,3 +3,24 @@
 They use the standard parameters of ``defaults``. A query that writes does so to a fresh store in
 the shared folder, and never to the extract. For other parameters, call the operator or job itself.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = ("filing", "validation", "replay", "history", "businesses", "reporting", "legacy", "maintenance", "queues")
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalogue() -> dict[str, Query]:
+    """All ready-to-run queries by name."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__
+    }

@@ -72,3 +72,8 @@ def industry_search(spark: SparkSession, folder: str) -> DataFrame:
     return industries.search_industries(
         industries.uncoded_descriptions(registry.legacy_records), registry.industry_codes
     )
+
+
+def business_obligations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every business's governing act, standing, warnings and permitted filings."""
+    return businesses.business_obligations(Registry.open(spark, folder), NOW)

@@ -96,3 +96,9 @@ def name_request_status(spark: SparkSession, folder: str) -> DataFrame:
 def consumed_name_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The name requests that applied filings used up."""
     return name_requests.consumed_name_requests(Registry.open(spark, folder))
+
+
+def forbidden_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Submissions that their submitter may not make for that business."""
+    registry = Registry.open(spark, folder)
+    return submissions.forbidden_submissions(ledger.unapplied(registry.filings), registry.businesses)

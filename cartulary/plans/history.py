@@ -64,3 +64,15 @@ def business_timeline(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Stored values that the ledger does not explain."""
     return changes.ledger_reconciliation(Registry.open(spark, folder))
+
+
+def shares_as_of_filing(spark: SparkSession, folder: str) -> DataFrame:
+    """The share classes and series at each applied filing."""
+    filings = Registry.open(spark, folder).filings
+    return history.shares_as_of(history.filing_moments(filings), filings)
+
+
+def names_and_resolutions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every business's present and former translated names, and its resolutions."""
+    filings = Registry.open(spark, folder).filings
+    return history.names_and_resolutions_as_of(history.latest_moments(filings), filings)

@@ -1,5 +1,6 @@
 """Workers that keep the tax service informed about proprietorships and partnerships."""
 
+from collections.abc import Iterable
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -17,7 +18,7 @@ from cartulary.operators.primitives.frames import extend, union
 from cartulary.operators.primitives.ordered import Ordering, preceding
 from cartulary.session import materialize
 from cartulary.sources.registry import Registry
-from cartulary.sources.store import Append, Change, Store, Upsert
+from cartulary.sources.store import Append, Change, Replace, Store, Upsert
 from cartulary.streaming.runner import Feed, consume, with_stored
 
 # The one request that each of these filing types leads to. A change of registration leads to several.
@@ -32,16 +33,18 @@ REQUEST_KEY = ["filing_id", "request_type"]
 def request_tax_changes(store: Store, feed: Feed = Feed()) -> DataFrame:
     """Turn firms' events into ``tax_requests``. Returns those and the ``waiting_tax_requests``.
 
-    A change can only be reported under a full 15-character tax number, and waits until there is one.
+    A change can only be reported under a full 15-character tax number. It waits until there is
+    one, and is released by the first batch after that.
     """
 
     def handle(deliveries: DataFrame) -> dict[str, Change]:
         registry = store.registry()
         announced = _events(deliveries, (*SINGLE_REQUESTS, "changeOfRegistration")).select("filing_id").distinct()
-        for table in ("tax_requests", "waiting_tax_requests"):
-            announced = store.unseen(table, announced, ["filing_id"])
-        requests = materialize(tax_requests(announced, registry))
-        return {"tax_requests": Append(requests.where("ready")), "waiting_tax_requests": Append(requests.where("NOT ready"))}
+        wanted = store.unseen("tax_requests", tax_requests(announced, registry), REQUEST_KEY)
+        if store.has("waiting_tax_requests"):
+            wanted = union(wanted, store.read("waiting_tax_requests").select(*wanted.columns)).distinct()
+        requests = materialize(_with_account(wanted, registry.businesses))
+        return {"tax_requests": Append(requests.where("ready")), "waiting_tax_requests": Replace(requests.where("NOT ready"))}
 
     consume(store, feed, "tax_changes", ["event"], handle)
     return union(store.read("tax_requests"), store.read("waiting_tax_requests"))
@@ -69,34 +72,39 @@ def track_tax_requests(store: Store, feed: Feed = Feed()) -> DataFrame:
 
 
 def tax_requests(announced: DataFrame, registry: Registry) -> DataFrame:
-    """The requests that each announced ``filing_id`` of a firm calls for, with its tax number in parts."""
+    """The requests that each announced ``filing_id`` of a firm calls for."""
     filings = with_metadata(announced.join(_firm_filings(registry), "filing_id"), {"changeOfRegistration": {"toLegalName": FILLED}})
     renames = {"CHANGE_NAME": "filing_type = 'changeOfRegistration' AND meta.changeOfRegistration.toLegalName IS NOT NULL"}
     own_request = F.coalesce(lookup(SINGLE_REQUESTS, "filing_type"), first_that_holds(renames))
-    filings = materialize(filings.select("filing_id", "filing_type", *MOMENT, *named(account="IF(length(tax_id) = 15, tax_id, NULL)", request_type=own_request)))
+    filings = materialize(filings.select("filing_id", "filing_type", *MOMENT, own_request.alias("request_type")))
 
     changes = filings.where("filing_type = 'changeOfRegistration'").drop("request_type")
     moves = registry.addresses_version.where(f"office_type = 'businessOffice' AND operation_type != {DELETE}").select(
         "business_id", *named(transaction_id="end_transaction_id", request_type=lookup(ADDRESS_REQUESTS, "address_type"))
     )
     from_history = changes.join(union(moves, _owner_changes(registry.party_roles_version, changes)).distinct(), MOMENT)
-    return union(filings, from_history).dropna(subset="request_type").selectExpr(
-        *REQUEST_KEY,
-        "business_id",
-        "request_type = 'INFORM_CRA' OR account IS NOT NULL AS ready",
-        "substr(account, 1, 9) AS business_no",
-        "substr(account, 10, 2) AS program_id",
-        "substr(account, 12, 4) AS reference_no",
+    return union(filings, from_history).dropna(subset="request_type").select(*REQUEST_KEY, "business_id")
+
+
+def _with_account(requests: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Add whether each request is ``ready`` to send, and the three parts of its firm's tax number."""
+    accounts = businesses.where("length(tax_id) = 15").selectExpr("id AS business_id", "tax_id")
+    return requests.join(accounts, "business_id", "left").selectExpr(
+        *requests.columns,
+        "request_type = 'INFORM_CRA' OR tax_id IS NOT NULL AS ready",
+        "substr(tax_id, 1, 9) AS business_no",
+        "substr(tax_id, 10, 2) AS program_id",
+        "substr(tax_id, 12, 4) AS reference_no",
     )
 
 
-def _events(deliveries: DataFrame, filing_types) -> DataFrame:
+def _events(deliveries: DataFrame, filing_types: Iterable[str]) -> DataFrame:
     events = extend(deliveries.where("verdict = 'ok'"), **SUBJECT_COLUMNS["event"])
     return events.where(one_of("event_type", (BUSINESS_EVENT + filing_type for filing_type in filing_types)))
 
 
 def _firm_filings(registry: Registry) -> DataFrame:
-    firms = registry.businesses.where(one_of("legal_type", FIRMS)).selectExpr("id AS business_id", "tax_id")
+    firms = registry.businesses.where(one_of("legal_type", FIRMS)).selectExpr("id AS business_id")
     return registry.filings.withColumnRenamed("id", "filing_id").join(firms, "business_id")
 
 
