@@ -16,8 +16,8 @@ from cartulary.streaming.runner import Feed
 
 
 def save_query(store: Store, name: str) -> None:
-    """Run a ready-to-run query on the input and keep its result as a table of that name."""
-    store.commit({name: Replace(plans.catalogue()[name](store.spark, store.source))})
+    """Run a ready-to-run query on the store and keep its result as a table of that name."""
+    store.commit({name: Replace(plans.catalogue()[name](store.spark, store.root if store.has_commits else store.source))})
 
 
 COMMANDS = (

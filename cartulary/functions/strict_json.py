@@ -20,10 +20,11 @@ from cartulary.functions.columns import Expr, column
 
 @dataclass(frozen=True)
 class Scalar:
-    """A Spark type, and the SQL test that a variant (written ``@``) must pass to be read as it."""
+    """A Spark type, and the SQL test that a variant (written ``@``) must pass for ``value`` to be cast to it."""
 
     spark_type: str
     test: str
+    value: str = "@"
 
 
 @dataclass(frozen=True)
@@ -43,8 +44,9 @@ class Readings:
 Shape = Scalar | Keyed | Readings | dict | list
 
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?"
+_CLOCK = "[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?"
 _OFFSET = "(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
+_WITH_SECONDS = "regexp_replace(@::string, '(?<=T..:..)(?!:)', ':00')"
 
 TEXT = Scalar("string", "schema_of_variant(@) = 'STRING'")
 FILLED = Scalar("string", "schema_of_variant(@) = 'STRING' AND @::string != ''")
@@ -53,7 +55,7 @@ INTEGER = Scalar("bigint", "schema_of_variant(@) = 'BIGINT'")
 NUMBER = Scalar("double", "schema_of_variant(@) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'")
 FLAG = Scalar("boolean", "schema_of_variant(@) = 'BOOLEAN'")
 DATE = Scalar("date", rf"@::string RLIKE r'^{_DAY}\z'")
-TIME = Scalar("timestamp", rf"@::string RLIKE r'^{_DAY}T{_CLOCK}{_OFFSET}\z'")
+TIME = Scalar("timestamp", rf"@::string RLIKE r'^{_DAY}T{_CLOCK}{_OFFSET}\z'", _WITH_SECONDS)
 ANY = Scalar("variant", "true")
 
 # For rules that tell a malformed time from an absent one.
@@ -152,8 +154,8 @@ def _spark_type(outline: Shape) -> str:
 def _checked(shape: Shape, outline: Shape, value: str) -> str:
     """SQL that turns an outlined value into a shape, leaving null where a scalar fails its test."""
     match shape:
-        case Scalar(spark_type, test):
-            return f"IF({test.replace('@', value)}, try_cast({value} AS {spark_type}), NULL)"
+        case Scalar(spark_type, test, read):
+            return f"IF({test}, try_cast({read} AS {spark_type}), NULL)".replace("@", value)
         case Readings(shapes):
             return _struct({name: _checked(inner, outline, value) for name, inner in shapes.items()})
         case _ if outline is ANY:

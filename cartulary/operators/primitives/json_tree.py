@@ -17,8 +17,8 @@ def differences(pairs: DataFrame, skipped_keys: Sequence[str] = ()) -> DataFrame
     """One row per difference between the variants ``old`` and ``new``, found below ``path``.
 
     ``change`` is added, removed or changed, and the three input columns describe the place. An
-    added or removed subtree is one row. Array elements pair up by their ``id``, and an empty old
-    array always counts as added. Skipped keys are reported only when they are removed.
+    added or removed subtree is one row. Array elements pair up by their ``id``; a new one without an
+    id, and an empty old array, always count as added. Skipped keys are reported only when they are removed.
     """
     start = extend(pairs, change="CAST(NULL AS string)")
     return _walk(start, partial(_compare_level, skipped_keys=skipped_keys), "change IS NOT NULL")
@@ -70,7 +70,8 @@ def _compare_level(pairs: DataFrame, skipped_keys: Sequence[str]) -> DataFrame:
     """Replace each undecided pair by its verdict or by the pairs of its children."""
     others = [name for name in pairs.columns if name not in ("path", "old", "new", "change")]
     skipped = "array(" + ", ".join(f"'{key}'" for key in skipped_keys) + ")::array<string>"
-    may_differ = "change IS NOT NULL OR NOT to_json(old) <=> to_json(new) OR contains(to_json(old), '[]')"
+    # Equal values are dropped early, unless they hold an array: its elements may have no id to pair up by.
+    may_differ = "change IS NOT NULL OR exists(array(to_json(new)), text -> contains(text, '[') OR NOT text <=> to_json(old))"
     opened = extend(
         pairs.where(may_differ),
         old_members=members("old"),

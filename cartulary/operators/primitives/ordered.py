@@ -109,7 +109,7 @@ class Ordering:
         if not self._cuts:
             return rows.withColumns({name: output.over(by, order) for name, output in outputs.items()})
 
-        sliced, cell = rows.withColumn("_slice", self._slice_number()), [*by, "_slice"]
+        sliced, cell = rows.withColumn("_slice", self.slice_number()), [*by, "_slice"]
         carried = {name: f"_carried_{name}" for name in outputs}
         totals = (
             sliced.where("_slice IS NOT NULL")
@@ -132,7 +132,7 @@ class Ordering:
             .drop("_slice", "_cell", *carried.values())
         )
 
-    def _slice_number(self) -> Column:
+    def slice_number(self) -> Column:
         """How many cuts lie at or before a row, by binary search; null outside the large groups."""
         listed = "[" + ",".join(place for _, place in self._cuts) + "]"
         cuts = F.from_json(F.lit(listed), ArrayType(self._place_type))

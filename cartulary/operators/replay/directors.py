@@ -96,7 +96,7 @@ def _entries(listed: DataFrame, **columns) -> DataFrame:
         "business_id",
         "effective_date",
         "position",
-        *named(filing_id="id", key_length="length(legal_filing)", name=officer_name_key("entry.officer"), party=stored_party("entry"), **columns),
+        *named(filing_id="id", key_length="length(legal_filing)", role="'director'", name=officer_name_key("entry.officer"), party=stored_party("entry"), **columns),
     )
 
 

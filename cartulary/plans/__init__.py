@@ -1,7 +1,7 @@
-"""Ready-to-run queries. Each takes a session and the folder of an extract, and returns a DataFrame.
+"""Ready-to-run queries. Each takes a session and the folder of an extract or a store, and returns a DataFrame.
 
 They use the standard parameters of ``defaults``. A query that writes does so to a fresh store in
-the shared folder, and never to the extract. For other parameters, call the operator or job itself.
+the shared folder, and never to its input. For other parameters, call the operator or job itself.
 """
 
 import inspect

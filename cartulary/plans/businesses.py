@@ -5,70 +5,69 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cartulary.operators import businesses, compliance, industries, parties, standing
-from cartulary.plans.defaults import NOW, TODAY
-from cartulary.sources.registry import Registry
+from cartulary.plans.defaults import NOW, TODAY, registry_in
 
 ROSTER_DAYS = (date(TODAY.year - 2, 12, 31), date(TODAY.year - 1, 12, 31), TODAY)
 
 
 def business_standing(spark: SparkSession, folder: str) -> DataFrame:
     """Every business's good standing and next report window."""
-    return standing.business_standing(Registry.open(spark, folder).businesses, NOW)
+    return standing.business_standing(registry_in(spark, folder).businesses, NOW)
 
 
 def todo_list(spark: SparkSession, folder: str) -> DataFrame:
     """What every business has to do today."""
-    return standing.todo_list(Registry.open(spark, folder), TODAY)
+    return standing.todo_list(registry_in(spark, folder), TODAY)
 
 
 def business_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One summary row per business."""
-    return businesses.business_profile(Registry.open(spark, folder), NOW)
+    return businesses.business_profile(registry_in(spark, folder), NOW)
 
 
 def business_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Every business's mailing and delivery address."""
-    return businesses.business_addresses(Registry.open(spark, folder))
+    return businesses.business_addresses(registry_in(spark, folder))
 
 
 def business_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The businesses behind the organizations that hold roles."""
-    return businesses.business_lookup(Registry.open(spark, folder))
+    return businesses.business_lookup(registry_in(spark, folder))
 
 
 def allowed_filings(spark: SparkSession, folder: str) -> DataFrame:
     """What users and staff may file for each business."""
-    return businesses.allowed_filings(Registry.open(spark, folder).businesses)
+    return businesses.allowed_filings(registry_in(spark, folder).businesses)
 
 
 def identifier_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every identifier in use, classified and counted."""
-    return businesses.identifier_audit(Registry.open(spark, folder))
+    return businesses.identifier_audit(registry_in(spark, folder))
 
 
 def firm_compliance(spark: SparkSession, folder: str) -> DataFrame:
     """Firms whose stored records are incomplete."""
-    return compliance.firm_compliance(Registry.open(spark, folder))
+    return compliance.firm_compliance(registry_in(spark, folder))
 
 
 def party_roster(spark: SparkSession, folder: str) -> DataFrame:
     """Who served each business today and at the last two year ends."""
-    return parties.party_roster(Registry.open(spark, folder), ROSTER_DAYS)
+    return parties.party_roster(registry_in(spark, folder), ROSTER_DAYS)
 
 
 def firm_ownership_chains(spark: SparkSession, folder: str) -> DataFrame:
     """The direct and indirect owners of each firm."""
-    return parties.firm_ownership_chains(Registry.open(spark, folder))
+    return parties.firm_ownership_chains(registry_in(spark, folder))
 
 
 def shared_director_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Businesses connected by shared directors."""
-    return parties.shared_director_groups(Registry.open(spark, folder))
+    return parties.shared_director_groups(registry_in(spark, folder))
 
 
 def industry_search(spark: SparkSession, folder: str) -> DataFrame:
     """The industries that match each uncoded trade description."""
-    registry = Registry.open(spark, folder)
+    registry = registry_in(spark, folder)
     return industries.search_industries(
         industries.uncoded_descriptions(registry.legacy_records), registry.industry_codes
     )
@@ -76,4 +75,4 @@ def industry_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def business_obligations(spark: SparkSession, folder: str) -> DataFrame:
     """Every business's governing act, standing, warnings and permitted filings."""
-    return businesses.business_obligations(Registry.open(spark, folder), NOW)
+    return businesses.business_obligations(registry_in(spark, folder), NOW)

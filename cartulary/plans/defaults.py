@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from cartulary.session import work_folder
+from cartulary.sources.registry import Registry
 from cartulary.sources.store import Store
 
 # The moment at which an extract is taken to stand. No operator reads the clock.
@@ -12,6 +13,11 @@ NOW = datetime(2022, 7, 2, 19, tzinfo=UTC)
 TODAY = NOW.date()
 
 
+def registry_in(spark: SparkSession, folder: str) -> Registry:
+    """The tables of an extract or of a store."""
+    return Store(spark, folder, folder).registry()
+
+
 def fresh_store(spark: SparkSession, source: str | None = None) -> Store:
-    """An empty store in the shared folder, on top of an extract."""
+    """An empty store in the shared folder, on top of an extract or another store."""
     return Store(spark, work_folder(spark), source)

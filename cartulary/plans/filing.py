@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartulary.jobs import intake
 from cartulary.operators import ledger, name_requests, outputs, submissions
-from cartulary.plans.defaults import NOW, TODAY, fresh_store
-from cartulary.sources.registry import Registry
+from cartulary.plans.defaults import NOW, TODAY, fresh_store, registry_in
 
 
 def filing_intake(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,83 +21,83 @@ def release_due_filings(spark: SparkSession, folder: str) -> DataFrame:
 
 def effective_dates(spark: SparkSession, folder: str) -> DataFrame:
     """When each submission takes legal effect."""
-    registry = Registry.open(spark, folder)
+    registry = registry_in(spark, folder)
     return submissions.effective_dates(ledger.unapplied(registry.filings), registry.businesses)
 
 
 def fee_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The fee codes to invoice for each submission."""
-    registry = Registry.open(spark, folder)
+    registry = registry_in(spark, folder)
     return submissions.fee_lines(ledger.unapplied(registry.filings), registry.businesses)
 
 
 def stuck_filings(spark: SparkSession, folder: str) -> DataFrame:
     """Filings paid over an hour ago and still not applied."""
-    return ledger.stuck_filings(Registry.open(spark, folder), NOW)
+    return ledger.stuck_filings(registry_in(spark, folder), NOW)
 
 
 def filing_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Every business's public filing history."""
-    return ledger.filing_ledger(Registry.open(spark, folder))
+    return ledger.filing_ledger(registry_in(spark, folder))
 
 
 def filing_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Every filing's derived status, flags and lists."""
-    return ledger.filing_headers(Registry.open(spark, folder).filings)
+    return ledger.filing_headers(registry_in(spark, folder).filings)
 
 
 def legal_filing_index(spark: SparkSession, folder: str) -> DataFrame:
     """Every legal filing that the ledger's documents carry."""
-    return ledger.legal_filing_index(Registry.open(spark, folder).filings)
+    return ledger.legal_filing_index(registry_in(spark, folder).filings)
 
 
 def latest_filings(spark: SparkSession, folder: str) -> DataFrame:
     """The latest and the unfinished filings per business and type."""
-    return ledger.latest_filings(Registry.open(spark, folder).filings, TODAY)
+    return ledger.latest_filings(registry_in(spark, folder).filings, TODAY)
 
 
 def previous_completed_filing(spark: SparkSession, folder: str) -> DataFrame:
     """The completed filing that precedes each filing."""
-    registry = Registry.open(spark, folder)
+    registry = registry_in(spark, folder)
     return ledger.previous_completed_filing(registry.filings, registry.filings)
 
 
 def comment_feed(spark: SparkSession, folder: str) -> DataFrame:
     """All comments as one feed per business."""
-    return ledger.comment_feed(Registry.open(spark, folder))
+    return ledger.comment_feed(registry_in(spark, folder))
 
 
 def filing_display_names(spark: SparkSession, folder: str) -> DataFrame:
     """The name to show for each filing."""
-    return outputs.filing_display_names(Registry.open(spark, folder))
+    return outputs.filing_display_names(registry_in(spark, folder))
 
 
 def filing_outputs(spark: SparkSession, folder: str) -> DataFrame:
     """The documents owed for each filing."""
-    return outputs.filing_outputs(Registry.open(spark, folder))
+    return outputs.filing_outputs(registry_in(spark, folder))
 
 
 def filing_document_titles(spark: SparkSession, folder: str) -> DataFrame:
     """The titles and file names of each filing's documents."""
-    return outputs.filing_document_titles(Registry.open(spark, folder), NOW)
+    return outputs.filing_document_titles(registry_in(spark, folder), NOW)
 
 
 def registrar_at_filing(spark: SparkSession, folder: str) -> DataFrame:
     """Which registrar signs each completed filing."""
-    return outputs.registrar_at_filing(Registry.open(spark, folder).filings)
+    return outputs.registrar_at_filing(registry_in(spark, folder).filings)
 
 
 def name_request_status(spark: SparkSession, folder: str) -> DataFrame:
     """What each name request is for, and until when it can be used."""
-    return name_requests.name_request_status(Registry.open(spark, folder))
+    return name_requests.name_request_status(registry_in(spark, folder))
 
 
 def consumed_name_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The name requests that applied filings used up."""
-    return name_requests.consumed_name_requests(Registry.open(spark, folder))
+    return name_requests.consumed_name_requests(registry_in(spark, folder))
 
 
 def forbidden_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """Submissions that their submitter may not make for that business."""
-    registry = Registry.open(spark, folder)
+    registry = registry_in(spark, folder)
     return submissions.forbidden_submissions(ledger.unapplied(registry.filings), registry.businesses)

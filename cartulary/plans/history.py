@@ -3,76 +3,76 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartulary.operators import changes, corrections, history, revisions
-from cartulary.sources.registry import Registry
+from cartulary.plans.defaults import registry_in
 
 
 def business_as_of_filing(spark: SparkSession, folder: str) -> DataFrame:
     """The business at each applied filing."""
-    return history.business_as_of_filing(Registry.open(spark, folder))
+    return history.business_as_of_filing(registry_in(spark, folder))
 
 
 def offices_as_of_filing(spark: SparkSession, folder: str) -> DataFrame:
     """The office addresses at each applied filing."""
-    return history.offices_as_of_filing(Registry.open(spark, folder))
+    return history.offices_as_of_filing(registry_in(spark, folder))
 
 
 def parties_as_of_filing(spark: SparkSession, folder: str) -> DataFrame:
     """The serving parties at each applied filing."""
-    return history.parties_as_of_filing(Registry.open(spark, folder))
+    return history.parties_as_of_filing(registry_in(spark, folder))
 
 
 def company_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The whole company at each applied filing."""
-    return history.company_snapshot(Registry.open(spark, folder))
+    return history.company_snapshot(registry_in(spark, folder))
 
 
 def version_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps, overlaps and rows left open in the version tables."""
-    return history.version_integrity_audit(Registry.open(spark, folder))
+    return history.version_integrity_audit(registry_in(spark, folder))
 
 
 def filing_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """The document to show for each filing."""
-    return revisions.filing_revisions(Registry.open(spark, folder))
+    return revisions.filing_revisions(registry_in(spark, folder))
 
 
 def correction_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Every difference between a correction and its original."""
-    return corrections.correction_diff(Registry.open(spark, folder).filings)
+    return corrections.correction_diff(registry_in(spark, folder).filings)
 
 
 def correction_marks(spark: SparkSession, folder: str) -> DataFrame:
     """What each corrected incorporation changed or removed."""
-    return corrections.correction_marks(Registry.open(spark, folder).filings)
+    return corrections.correction_marks(registry_in(spark, folder).filings)
 
 
 def correction_chains(spark: SparkSession, folder: str) -> DataFrame:
     """The filing that finally stands for each corrected one."""
-    return corrections.correction_chains(Registry.open(spark, folder).filings)
+    return corrections.correction_chains(registry_in(spark, folder).filings)
 
 
 def registration_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What each change of registration altered."""
-    return changes.registration_changes(Registry.open(spark, folder))
+    return changes.registration_changes(registry_in(spark, folder))
 
 
 def business_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """The main events in each business's life."""
-    return changes.business_timeline(Registry.open(spark, folder))
+    return changes.business_timeline(registry_in(spark, folder))
 
 
 def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Stored values that the ledger does not explain."""
-    return changes.ledger_reconciliation(Registry.open(spark, folder))
+    return changes.ledger_reconciliation(registry_in(spark, folder))
 
 
 def shares_as_of_filing(spark: SparkSession, folder: str) -> DataFrame:
     """The share classes and series at each applied filing."""
-    filings = Registry.open(spark, folder).filings
+    filings = registry_in(spark, folder).filings
     return history.shares_as_of(history.filing_moments(filings), filings)
 
 
 def names_and_resolutions(spark: SparkSession, folder: str) -> DataFrame:
     """Every business's present and former translated names, and its resolutions."""
-    filings = Registry.open(spark, folder).filings
+    filings = registry_in(spark, folder).filings
     return history.names_and_resolutions_as_of(history.latest_moments(filings), filings)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartulary.jobs import legacy
 from cartulary.operators.legacy import documents, records
-from cartulary.plans.defaults import NOW, TODAY, fresh_store
-from cartulary.sources.registry import Registry
+from cartulary.plans.defaults import NOW, TODAY, fresh_store, registry_in
 
 AUDIT_START = date(2000, 1, 1)
 ROLLBACK_START = date(2022, 4, 1)
@@ -15,37 +14,37 @@ ROLLBACK_START = date(2022, 4, 1)
 
 def legacy_businesses(spark: SparkSession, folder: str) -> DataFrame:
     """The present record of every legacy corporation."""
-    return records.legacy_businesses(Registry.open(spark, folder))
+    return records.legacy_businesses(registry_in(spark, folder))
 
 
 def legacy_parties_at_event(spark: SparkSession, folder: str) -> DataFrame:
     """The parties at each legacy filing event."""
-    return records.legacy_parties_at_event(Registry.open(spark, folder))
+    return records.legacy_parties_at_event(registry_in(spark, folder))
 
 
 def legacy_components(spark: SparkSession, folder: str) -> DataFrame:
     """The offices, names and share classes that legacy events started."""
-    return records.legacy_components(Registry.open(spark, folder).legacy_records)
+    return records.legacy_components(registry_in(spark, folder).legacy_records)
 
 
 def legacy_annual_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Legacy annual reports with their offices and directors."""
-    return records.legacy_annual_reports(Registry.open(spark, folder))
+    return records.legacy_annual_reports(registry_in(spark, folder))
 
 
 def legacy_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every legacy corporation's historic filings."""
-    return records.legacy_history(Registry.open(spark, folder))
+    return records.legacy_history(registry_in(spark, folder))
 
 
 def legacy_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Every disagreement between the registry and the legacy system."""
-    return records.legacy_reconciliation(Registry.open(spark, folder))
+    return records.legacy_reconciliation(registry_in(spark, folder))
 
 
 def legacy_filing_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A registry document for every legacy filing event."""
-    registry = Registry.open(spark, folder)
+    registry = registry_in(spark, folder)
     return documents.legacy_filing_documents(records.filing_events(registry.legacy_events), registry)
 
 

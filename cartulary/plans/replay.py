@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartulary.jobs import replay
 from cartulary.operators.ledger import due
 from cartulary.operators.replay import parties
-from cartulary.plans.defaults import NOW, fresh_store
-from cartulary.sources.registry import Registry
+from cartulary.plans.defaults import NOW, fresh_store, registry_in
 
 
 def apply_filings(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +55,7 @@ def apply_court_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_filed_parties(spark: SparkSession, folder: str) -> DataFrame:
     """The parties in due filings, matched to stored ones."""
-    registry = Registry.open(spark, folder)
+    registry = registry_in(spark, folder)
     return parties.resolve_filed_parties(due(registry.filings, NOW), registry.party_roles_version)
 
 

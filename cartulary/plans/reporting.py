@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartulary.jobs import publishing
 from cartulary.operators import predictions, reports, standing
-from cartulary.plans.defaults import TODAY, fresh_store
-from cartulary.sources.registry import Registry
+from cartulary.plans.defaults import TODAY, fresh_store, registry_in
 
 REPORT_FEE = "45.00"
 FIRST_FULL_MONTH = date(2019, 4, 1)
@@ -41,24 +40,24 @@ def annual_report_reminders(spark: SparkSession, folder: str) -> DataFrame:
 
 def standing_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """The size and standing of the register at each month start."""
-    return standing.standing_by_month(Registry.open(spark, folder), FIRST_FULL_MONTH, TODAY.replace(day=1))
+    return standing.standing_by_month(registry_in(spark, folder), FIRST_FULL_MONTH, TODAY.replace(day=1))
 
 
 def processing_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """How long filings wait to be applied."""
-    return reports.processing_time_percentiles(Registry.open(spark, folder).filings)
+    return reports.processing_time_percentiles(registry_in(spark, folder).filings)
 
 
 def monthly_distinct_filers(spark: SparkSession, folder: str) -> DataFrame:
     """How many businesses and submitters file."""
-    return reports.monthly_distinct_filers(Registry.open(spark, folder).filings)
+    return reports.monthly_distinct_filers(registry_in(spark, folder).filings)
 
 
 def industry_code_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """Likely industry codes for legacy trade descriptions."""
-    return predictions.industry_code_suggestions(Registry.open(spark, folder))
+    return predictions.industry_code_suggestions(registry_in(spark, folder))
 
 
 def missed_report_risk(spark: SparkSession, folder: str) -> DataFrame:
     """The risk of a missed report as it looked a year ago, beside what happened."""
-    return predictions.missed_report_risk(Registry.open(spark, folder), TWO_YEARS_AGO, ONE_YEAR_AGO)
+    return predictions.missed_report_risk(registry_in(spark, folder), TWO_YEARS_AGO, ONE_YEAR_AGO)

@@ -64,7 +64,7 @@ CREATE OR REPLACE TEMP MACRO type_of_code(c) AS CASE
 
 CREATE OR REPLACE TEMP VIEW filed AS
     SELECT *, obj(parsed(filing_json), '.filing') AS d, obj(parsed(meta_data), '') AS meta,
-           obj(d, '."' || filing_type || '"') AS main,
+           obj(d, '."' || nullif(filing_type, '') || '"') AS main,
            yes(transaction_id IS NULL AND status = 'PAID' AND effective_date <= clock()) AS is_due
     FROM filings;
 CREATE OR REPLACE TEMP VIEW legal AS

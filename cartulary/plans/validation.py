@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartulary.jobs import intake
 from cartulary.operators.ledger import unapplied
 from cartulary.operators.validation import amendments, formation, maintenance
-from cartulary.plans.defaults import NOW, TODAY, fresh_store
-from cartulary.sources.registry import Registry
+from cartulary.plans.defaults import NOW, TODAY, fresh_store, registry_in
 
 
 def validate_filings(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,60 +15,60 @@ def validate_filings(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_annual_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Annual reports outside their window."""
-    registry = Registry.open(spark, folder)
+    registry = registry_in(spark, folder)
     return maintenance.check_annual_reports(unapplied(registry.filings), registry.businesses, TODAY)
 
 
 def check_offices(spark: SparkSession, folder: str) -> DataFrame:
     """Office addresses outside the province or country."""
-    return maintenance.check_offices(unapplied(Registry.open(spark, folder).filings))
+    return maintenance.check_offices(unapplied(registry_in(spark, folder).filings))
 
 
 def check_director_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Director changes with unknown countries or impossible dates."""
-    registry = Registry.open(spark, folder)
+    registry = registry_in(spark, folder)
     return maintenance.check_director_changes(unapplied(registry.filings), registry, NOW)
 
 
 def check_resolutions(spark: SparkSession, folder: str) -> DataFrame:
     """Incomplete or misdated special resolutions."""
-    registry = Registry.open(spark, folder)
+    registry = registry_in(spark, folder)
     return maintenance.check_resolutions(unapplied(registry.filings), registry.businesses, TODAY)
 
 
 def check_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Faulty court orders, registrar's orders and notations."""
-    return maintenance.check_orders(unapplied(Registry.open(spark, folder).filings), NOW)
+    return maintenance.check_orders(unapplied(registry_in(spark, folder).filings), NOW)
 
 
 def check_incorporations(spark: SparkSession, folder: str) -> DataFrame:
     """Incorporations with the wrong parties, documents or times."""
-    return formation.check_incorporations(unapplied(Registry.open(spark, folder).filings), NOW)
+    return formation.check_incorporations(unapplied(registry_in(spark, folder).filings), NOW)
 
 
 def check_share_structures(spark: SparkSession, folder: str) -> DataFrame:
     """Share classes and series with repeated names or faulty amounts."""
-    return formation.check_share_structures(unapplied(Registry.open(spark, folder).filings))
+    return formation.check_share_structures(unapplied(registry_in(spark, folder).filings))
 
 
 def check_registrations(spark: SparkSession, folder: str) -> DataFrame:
     """Faulty firm registrations and changes of registration."""
-    registry = Registry.open(spark, folder)
+    registry = registry_in(spark, folder)
     return formation.check_registrations(unapplied(registry.filings), registry, TODAY)
 
 
 def check_alterations(spark: SparkSession, folder: str) -> DataFrame:
     """Alterations with a faulty name, legal type or resolution date."""
-    registry = Registry.open(spark, folder)
+    registry = registry_in(spark, folder)
     return amendments.check_alterations(unapplied(registry.filings), registry.name_requests)
 
 
 def check_dissolutions(spark: SparkSession, folder: str) -> DataFrame:
     """Dissolutions with the wrong type, statements or custodians."""
-    return amendments.check_dissolutions(unapplied(Registry.open(spark, folder).filings))
+    return amendments.check_dissolutions(unapplied(registry_in(spark, folder).filings))
 
 
 def check_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Corrections that may not be made."""
-    registry = Registry.open(spark, folder)
+    registry = registry_in(spark, folder)
     return amendments.check_corrections(unapplied(registry.filings), registry)

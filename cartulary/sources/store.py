@@ -67,21 +67,32 @@ def upserted(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> Data
 
 
 class Store:
-    """The tables under ``root``, on top of the extract in ``source``. One job writes at a time."""
+    """The tables under ``root``. One job writes at a time.
+
+    A new store starts out as its ``source``: an extract, or another store as it is at that moment.
+    """
 
     def __init__(self, spark: SparkSession, root: str, source: str | None = None):
         self.spark = configure(spark)
         self._files = Files(spark, root)
         self.root = self._files.absolute(root)
         self._version = 0
-        self._manifest = {"source": source and Files(spark, source).absolute(source), "tables": {}, "marks": {}}
+        self._manifest = {"source": None, "tables": {}, "marks": {}}
         self.refresh()
+        if source and not self.has_commits:
+            base = Store(spark, source)
+            self._manifest = base._manifest if base.has_commits else {**self._manifest, "source": base.root}
 
     @property
     def source(self) -> str | None:
         """The extract that the store started from."""
         return self._manifest["source"]
 
+    @property
+    def has_commits(self) -> bool:
+        """Whether anything has been committed under the root."""
+        return self._version > 0
+
     def refresh(self) -> None:
         """Move on to the latest commit, in growing strides so that a long history is not listed."""
         latest, stride = self._version, 1

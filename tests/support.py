@@ -3,16 +3,23 @@
 import json
 import os
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cartulary import Store
+from cartulary.sources.files import Files
 from cartulary.sources.schemas import SCHEMAS
 
 
@@ -41,6 +48,27 @@ def filing(number: int, business: int | None = 1, parts: dict | None = None, **c
     return {"id": number, "business_id": business, "filing_json": text, "gazette_queued": False, **defaults, **columns}
 
 
+def completed(number: int, business: int | None = 1, parts: dict | None = None, **columns) -> dict:
+    """An applied ledger row, whose transaction is its own number unless the columns say otherwise."""
+    return filing(number, business, parts, **{"status": "COMPLETED", "transaction_id": number, **columns})
+
+
+def address(street: str = "1 Test Way", **fields) -> dict:
+    """An address in a document."""
+    place = {"addressCity": "Testville", "addressRegion": "BC", "addressCountry": "CA", "postalCode": "W0W 0W0"}
+    return {"streetAddress": street, **place, **fields}
+
+
+def office(street: str = "1 Test Way", **fields) -> dict:
+    """An office in a document, with the same mailing and delivery address."""
+    return {"mailingAddress": address(street, **fields), "deliveryAddress": address(street, **fields)}
+
+
+def party(name: str, *roles: str, **officer) -> dict:
+    """A person in a document."""
+    return {"officer": {"lastName": name, **officer}, "roles": [{"roleType": role} for role in roles], **office()}
+
+
 def version(number: int, start: int, end: int | None = None, operation: int = 0, **columns) -> dict:
     """A row of a version table."""
     return {"id": number, "transaction_id": start, "end_transaction_id": end, "operation_type": operation, **columns}
@@ -89,6 +117,31 @@ def sql_rows(folder: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def lines(store: Store, name: str) -> list[str]:
+    """The lines of a report, feed or queue, read from its files in name order."""
+    parts = (part for folder in store.folders(name) for part in sorted(Path(urlparse(folder).path).glob("part-*")))
+    return [line for part in parts for line in part.read_text("utf-8").splitlines()]
+
+
+def messages(store: Store, queue: str) -> list[dict]:
+    """The messages on an outgoing queue."""
+    return [json.loads(line) for line in lines(store, queue)]
+
+
+@contextmanager
+def stopped_at_commit(number: int = 1):
+    """Expect the enclosed job to die just before its n-th commit becomes visible."""
+    create, commits = Files.create, count(1)
+
+    def failing_create(files: Files, path: str, text: str) -> None:
+        if next(commits) == number:
+            raise OSError("stopped on purpose")
+        create(files, path, text)
+
+    with patch.object(Files, "create", failing_create), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
 def _nulls_first(row: tuple) -> list:
     return [(value is not None, value) for value in row]
 
