@@ -17,7 +17,9 @@ from cartulary.streaming.runner import Feed
 
 def save_query(store: Store, name: str) -> None:
     """Run a ready-to-run query on the store and keep its result as a table of that name."""
-    store.commit({name: Replace(plans.catalogue()[name](store.spark, store.root if store.has_commits else store.source))})
+    store.commit(
+        {name: Replace(plans.catalogue()[name](store.spark, store.root if store.has_commits else store.source))}
+    )
 
 
 COMMANDS = (
@@ -90,7 +92,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for job in COMMANDS:
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
+        )
         command.add_argument("--input", help="the folder of the extract; a store remembers it after its first job")
         command.add_argument("--output", required=True, help="the folder of the store")
         command.set_defaults(job=job)

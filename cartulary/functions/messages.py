@@ -19,7 +19,14 @@ DELIVERY = ("subject", "seq", "received_at")
 _PAYLOAD = {
     "paymentToken": {"id": TOKEN, "statusCode": FILLED},
     "filing": {"id": INTEGER},
-    "email": {"type": FILLED, "option": FILLED, "identifier": FILLED, "filingId": INTEGER, "businessId": INTEGER, "arYear": TOKEN},
+    "email": {
+        "type": FILLED,
+        "option": FILLED,
+        "identifier": FILLED,
+        "filingId": INTEGER,
+        "businessId": INTEGER,
+        "arYear": TOKEN,
+    },
     "data": {"filing": {"header": {"filingId": INTEGER}}},
     **dict.fromkeys(("type", "source", "id", "identifier"), FILLED),
 }
@@ -28,7 +35,11 @@ _PAYLOAD = {
 SUBJECT_COLUMNS = {
     "payment": {"payment_id": "message.paymentToken.id", "status_code": "message.paymentToken.statusCode"},
     "filer": {"filing_id": "message.filing.id"},
-    "event": {"filing_id": "message.data.filing.header.filingId", "event_type": "message.type", "identifier": "message.identifier"},
+    "event": {
+        "filing_id": "message.data.filing.header.filingId",
+        "event_type": "message.type",
+        "identifier": "message.identifier",
+    },
     "email": {
         "notice_type": "coalesce(message.type, message.email.type)",
         "stage": "message.email.option",
@@ -40,13 +51,17 @@ SUBJECT_COLUMNS = {
 
 def decode(deliveries: DataFrame) -> DataFrame:
     """Add the typed ``message``, a ``verdict`` on it and, if that is ok, the ``reference`` it is about."""
-    required = " ".join(f"WHEN '{subject}' THEN string({next(iter(columns.values()))})" for subject, columns in SUBJECT_COLUMNS.items())
+    required = " ".join(
+        f"WHEN '{subject}' THEN string({next(iter(columns.values()))})" for subject, columns in SUBJECT_COLUMNS.items()
+    )
     verdicts = {
         "unknown_subject": ~F.col("subject").isin(*SUBJECT_COLUMNS),
         "not_json": "message IS NULL",
         "incomplete": "reference IS NULL",
     }
-    decoded = read_json(deliveries, "payload", message=_PAYLOAD).selectExpr("*", f"CASE subject {required} END AS reference")
+    decoded = read_json(deliveries, "payload", message=_PAYLOAD).selectExpr(
+        "*", f"CASE subject {required} END AS reference"
+    )
     return decoded.withColumn("verdict", first_that_holds(verdicts, "ok"))
 
 
@@ -84,4 +99,12 @@ def event_messages(events: DataFrame) -> DataFrame:
         business=record(identifier="identifier"),
         legalFilings="legal_filings",
     )
-    return encode(events, type="event_type", source="event_source", id="event_id", identifier="identifier", tempidentifier="temp_identifier", data=record(filing=filing))
+    return encode(
+        events,
+        type="event_type",
+        source="event_source",
+        id="event_id",
+        identifier="identifier",
+        tempidentifier="temp_identifier",
+        data=record(filing=filing),
+    )

@@ -88,7 +88,9 @@ def json_object(stored: Expr, **changes: Expr) -> Column:
     """The text of an object with the ``stored`` members, some replaced by JSON text or removed by null."""
     kept = F.transform(
         F.map_entries(column(stored)),
-        lambda member: F.when(~member.key.isin(*changes), F.concat(as_json(member.key), F.lit(":"), F.to_json(member.value))),
+        lambda member: F.when(
+            ~member.key.isin(*changes), F.concat(as_json(member.key), F.lit(":"), F.to_json(member.value))
+        ),
     )
     given = (F.concat(F.lit(f'"{key}":'), column(text)) for key, text in changes.items())
     return F.concat(F.lit("{"), F.concat_ws(",", kept, *given), F.lit("}"))
@@ -165,7 +167,9 @@ def _checked(shape: Shape, outline: Shape, value: str) -> str:
         case [element]:
             return f"transform({value}, item -> {_checked(element, outline[0], 'item')})"
         case Keyed(values):
-            return f"transform_values({_last_per_key(value)}, (key, item) -> {_checked(values, outline.values, 'item')})"
+            return (
+                f"transform_values({_last_per_key(value)}, (key, item) -> {_checked(values, outline.values, 'item')})"
+            )
     fields = {
         key: _checked(inner, outline.values if isinstance(outline, Keyed) else outline[key], f"{value}.`{key}`")
         for key, inner in shape.items()

@@ -15,7 +15,13 @@ def backfill_tax_ids(store: Store) -> DataFrame:
     """Fill missing tax numbers from the legacy system, announcing each with an email and an event."""
     found = materialize(backfills.missing_tax_ids(store.registry()))
     emails = encode(found, email=record(identifier="identifier", type="'businessNumber'", option="'bn'"))
-    events = encode(found, type=F.lit(f"{BUSINESS_EVENT}bn"), source="'/business/' || identifier", id="'tax-id-' || business_id", identifier="identifier")
+    events = encode(
+        found,
+        type=F.lit(f"{BUSINESS_EVENT}bn"),
+        source="'/business/' || identifier",
+        id="'tax-id-' || business_id",
+        identifier="identifier",
+    )
     store.commit(
         {
             "businesses": _patch(store, "businesses", found.selectExpr("business_id AS id", "tax_id")),
@@ -60,7 +66,12 @@ def backfill_provenance(store: Store) -> DataFrame:
     traced = materialize(backfills.provenance(store.read("filings")).where("source IS NULL OR size(event_ids) > 0"))
     links = traced.selectExpr("filing_id", "explode(event_ids) AS event_id")
     sources = traced.where("source IS NULL").selectExpr("filing_id AS id", "new_source AS source")
-    store.commit({"legacy_links": Append(store.unseen("legacy_links", links, links.columns)), "filings": _patch(store, "filings", sources)})
+    store.commit(
+        {
+            "legacy_links": Append(store.unseen("legacy_links", links, links.columns)),
+            "filings": _patch(store, "filings", sources),
+        }
+    )
     return backfills.missing_sources(traced, store.read("legacy_events"))
 
 

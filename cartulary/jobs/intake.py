@@ -22,7 +22,9 @@ def take_in_filings(store: Store) -> DataFrame:
     A stored submission is not taken in again. A rejected one is judged afresh on every run.
     """
     registry = store.registry()
-    routed = materialize(route_submissions(store.unseen("intake_ledger", unapplied(registry.filings), ["id"]), registry))
+    routed = materialize(
+        route_submissions(store.unseen("intake_ledger", unapplied(registry.filings), ["id"]), registry)
+    )
     rejected = one_of("outcome", REJECTIONS)
     quarantine = routed.where(rejected).select("id", "business_id", "submitted_type", "outcome", "filing_json")
     store.commit({"intake_ledger": Append(routed.where(~rejected)), "intake_quarantine": Replace(quarantine)})
@@ -34,8 +36,12 @@ def validate_submissions(store: Store, now: datetime) -> DataFrame:
     registry = store.registry()
     submissions = unapplied(registry.filings)
     verdicts = materialize(validate_filings(submissions, registry, now))
-    invalid = verdicts.where("outcome = 'quarantined'").join(submissions.selectExpr("id AS filing_id", "filing_json"), "filing_id")
-    store.commit({"accepted_filings": Replace(verdicts.where("outcome = 'accepted'")), "invalid_filings": Replace(invalid)})
+    invalid = verdicts.where("outcome = 'quarantined'").join(
+        submissions.selectExpr("id AS filing_id", "filing_json"), "filing_id"
+    )
+    store.commit(
+        {"accepted_filings": Replace(verdicts.where("outcome = 'accepted'")), "invalid_filings": Replace(invalid)}
+    )
     return verdicts
 
 

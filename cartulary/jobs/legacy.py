@@ -69,7 +69,9 @@ def migrate_firms(store: Store, now: datetime) -> DataFrame:
         gazette_queued="false",
     )
     loaded = load_founded(store, founded, shaped_like(registry.filings, registrations), now)
-    statuses = updated(registry.legacy_corporations, outcomes.selectExpr("corp_num", "status AS processed_status"), "corp_num")
+    statuses = updated(
+        registry.legacy_corporations, outcomes.selectExpr("corp_num", "status AS processed_status"), "corp_num"
+    )
     store.commit(
         {
             **loaded.changes,
@@ -103,7 +105,9 @@ def push_filings(store: Store) -> DataFrame:
     registry = store.registry()
     outbound = materialize(sync.outbound_filings(registry))
     store.commit(_event_changes(registry, outbound))
-    return outbound.select("filing_id", "legal_filing", "business_id", "corp_num", "code", "user_id", "outcome", "event_id")
+    return outbound.select(
+        "filing_id", "legal_filing", "business_id", "corp_num", "code", "user_id", "outcome", "event_id"
+    )
 
 
 def push_filings_with_records(store: Store, today: date) -> DataFrame:
@@ -121,20 +125,28 @@ def push_filings_with_records(store: Store, today: date) -> DataFrame:
         {
             **_event_changes(registry, outbound),
             "legacy_records": Upsert(records, ["record_id"]),
-            "legacy_corporations": Upsert(write_back.written_corporations(bodies, registry.legacy_corporations), ["corp_num"]),
-            "manual_corrections": Append(log.where("action = 'set_aside'").select("filing_id", "event_id", "corp_num", "slot")),
+            "legacy_corporations": Upsert(
+                write_back.written_corporations(bodies, registry.legacy_corporations), ["corp_num"]
+            ),
+            "manual_corrections": Append(
+                log.where("action = 'set_aside'").select("filing_id", "event_id", "corp_num", "slot")
+            ),
         }
     )
     return log
 
 
-def roll_back_events(store: Store, start: date, end: date, corporations: Sequence[str] = (), codes: Sequence[str] = ()) -> DataFrame:
+def roll_back_events(
+    store: Store, start: date, end: date, corporations: Sequence[str] = (), codes: Sequence[str] = ()
+) -> DataFrame:
     """Undo the registry's own legacy events between two midnights, as a new snapshot of the legacy tables."""
     registry = store.registry()
     rollback = sync.Rollback(registry, sync.own_events(registry.legacy_events, start, end, corporations, codes))
     summary = materialize(rollback.summary())
     store.commit({name: Replace(rows) for name, rows in rollback.tables(summary).items()})
-    return summary.select("corp_num", "dropped", "events_deleted", "records_deleted", "records_reopened", "last_ar_date")
+    return summary.select(
+        "corp_num", "dropped", "events_deleted", "records_deleted", "records_reopened", "last_ar_date"
+    )
 
 
 def _event_changes(registry: Registry, outbound: DataFrame) -> dict[str, Change]:
@@ -144,5 +156,7 @@ def _event_changes(registry: Registry, outbound: DataFrame) -> dict[str, Change]
         "legacy_events": Append(sync.outbound_events(sent, registry.legacy_events)),
         "legacy_links": Append(sent.select("filing_id", "event_id")),
         "filings": Upsert(updated(registry.filings, first_events)),
-        "outbound_rejects": Replace(outbound.where("outcome != 'sent'").select("filing_id", "legal_filing", "code", "outcome")),
+        "outbound_rejects": Replace(
+            outbound.where("outcome != 'sent'").select("filing_id", "legal_filing", "code", "outcome")
+        ),
     }

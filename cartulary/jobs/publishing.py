@@ -29,12 +29,22 @@ def publish_gazette(store: Store, today: date) -> DataFrame:
 
     lines = materialize(gazette.notice_lines(notices, registry.businesses_version))
     feeds = {
-        feed_name(kind, today): Append(lines.where(F.col("kind") == kind).orderBy("line_no").selectExpr("line AS value"), "text")
+        feed_name(kind, today): Append(
+            lines.where(F.col("kind") == kind).orderBy("line_no").selectExpr("line AS value"), "text"
+        )
         for kind in gazette.LAYOUTS
     }
     stamps = lines.select("filing_id", F.lit(today).cast("timestamp").alias("sent_to_gazette_date"))
-    sent_filings = updated(registry.filings, stamps.selectExpr("filing_id AS id", "true AS gazette_queued", "sent_to_gazette_date"))
-    store.commit({**feeds, "gazette_outbox": Upsert(updated(queued, stamps, "filing_id"), ["filing_id"]), "filings": Upsert(sent_filings)})
+    sent_filings = updated(
+        registry.filings, stamps.selectExpr("filing_id AS id", "true AS gazette_queued", "sent_to_gazette_date")
+    )
+    store.commit(
+        {
+            **feeds,
+            "gazette_outbox": Upsert(updated(queued, stamps, "filing_id"), ["filing_id"]),
+            "filings": Upsert(sent_filings),
+        }
+    )
     return lines
 
 
@@ -83,8 +93,12 @@ def write_statistics_report(store: Store, today: date, legal_types: Sequence[str
 def queue_reminders(store: Store, today: date, fee: str, kinds: Sequence[str] = ("due", "overdue")) -> DataFrame:
     """Queue an annual-report reminder per benefit company and kind, at most once a day."""
     reminders = report_reminders(store.read("businesses"), today).where(one_of("kind", kinds))
-    fresh = store.unseen("sent_reminders", reminders.withColumn("sent_on", F.lit(today)), ["sent_on", "business_id", "kind"])
-    email = record(businessId="business_id", type="'annualReport'", option="'reminder'", arFee=F.lit(fee), arYear="ar_year")
+    fresh = store.unseen(
+        "sent_reminders", reminders.withColumn("sent_on", F.lit(today)), ["sent_on", "business_id", "kind"]
+    )
+    email = record(
+        businessId="business_id", type="'annualReport'", option="'reminder'", arFee=F.lit(fee), arYear="ar_year"
+    )
     store.commit({"sent_reminders": Append(fresh), EMAIL_QUEUE: Append(encode(fresh, email=email), "text")})
     return reminders
 

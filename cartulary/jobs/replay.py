@@ -52,7 +52,9 @@ def apply_filings(store: Store, now: datetime) -> DataFrame:
     of_stored = effects.join(registry.businesses.selectExpr("id AS business_id"), "business_id")
     applicable = of_stored.where("size(legal_filings) > 0")
     outcome = apply_to_businesses(store, applicable, now)
-    store.commit({**outcome.changes, "set_aside_filings": Replace(_set_aside(effects.where("size(legal_filings) = 0")))})
+    store.commit(
+        {**outcome.changes, "set_aside_filings": Replace(_set_aside(effects.where("size(legal_filings) = 0")))}
+    )
     counts = applicable.groupBy("business_id").count()
     return store.read("businesses").join(counts, F.expr("id = business_id"), "left").selectExpr(
         "id AS business_id",
@@ -75,8 +77,17 @@ def create_businesses(store: Store, now: datetime) -> DataFrame:
     founded = materialize(new_businesses(due(registry.filings, now), registry, _issued_numbers(store)))
     linked = updated(due(registry.filings, now), founded.selectExpr("filing_id AS id", "business_id"))
     outcome = load_founded(store, founded, linked, now)
-    store.commit({**outcome.changes, "filings": Upsert(outcome.filings), **_structure_tables(outcome.filings), **_number_marks(founded)})
-    return founded.select("filing_id", "business_id", "identifier", "legal_name", "legal_type", "state", "founding_date", "naics_code")
+    store.commit(
+        {
+            **outcome.changes,
+            "filings": Upsert(outcome.filings),
+            **_structure_tables(outcome.filings),
+            **_number_marks(founded),
+        }
+    )
+    return founded.select(
+        "filing_id", "business_id", "identifier", "legal_name", "legal_type", "state", "founding_date", "naics_code"
+    )
 
 
 def replay_ledger(store: Store, now: datetime) -> DataFrame:
@@ -90,9 +101,17 @@ def replay_ledger(store: Store, now: datetime) -> DataFrame:
     set_aside = _set_aside(effects.join(done, "filing_id", "left_anti"))
     store.commit({**outcome.changes, "set_aside_filings": Replace(set_aside)})
 
-    tables = [name for name, change in outcome.changes.items() if isinstance(change, Upsert) and name not in ("businesses", "filings")]
+    tables = [
+        name
+        for name, change in outcome.changes.items()
+        if isinstance(change, Upsert) and name not in ("businesses", "filings")
+    ]
     written = union(*(store.read(name).select("transaction_id", F.lit(name).alias("table")) for name in tables))
-    counts = written.join(done, "transaction_id", "left_semi").groupBy("transaction_id").agg(*named(**{name: f"count_if(table = '{name}')" for name in tables}))
+    counts = (
+        written.join(done, "transaction_id", "left_semi")
+        .groupBy("transaction_id")
+        .agg(*named(**{name: f"count_if(table = '{name}')" for name in tables}))
+    )
     everything = union(done.join(counts, "transaction_id", "left"), set_aside.withColumnRenamed("reason", "outcome"))
     return everything.select(*done.columns, *tables).fillna(0, tables)
 
@@ -108,17 +127,29 @@ def extend_business_history(store: Store, now: datetime) -> DataFrame:
     effects = materialize(read_effects(batch))
     earlier = [store.read("versioned_filings")] if store.has("versioned_filings") else []
     fresh = store.unseen("versioned_filings", effects.select("filing_id", "effective_date"), ["filing_id"])
-    transactions = with_transactions(fresh, last_transaction(registry.filings, versions, *earlier)).drop("effective_date")
+    transactions = with_transactions(fresh, last_transaction(registry.filings, versions, *earlier)).drop(
+        "effective_date"
+    )
     changed = business_states(effects, registry.businesses).where("before != struct(legal_name, legal_type, state)")
     changes = materialize(as_versions(changed.join(transactions, "filing_id"), versions.columns))
-    store.commit({"businesses_version": Upsert(new_versions(versions, changes), VERSION_KEY), "versioned_filings": Append(transactions)})
-    return store.read("businesses_version").select(*VERSION_KEY, "end_transaction_id", "operation_type", "legal_name", "legal_type", "state")
+    store.commit(
+        {
+            "businesses_version": Upsert(new_versions(versions, changes), VERSION_KEY),
+            "versioned_filings": Append(transactions),
+        }
+    )
+    return store.read("businesses_version").select(
+        *VERSION_KEY, "end_transaction_id", "operation_type", "legal_name", "legal_type", "state"
+    )
 
 
 def apply_office_changes(store: Store, now: datetime) -> DataFrame:
     """Write ``office_addresses``: the stored office addresses with the due filings merged in."""
     registry = store.registry()
-    merged = offices.final_offices(offices.stored_offices(registry.addresses_version), materialize(offices.filed_offices(due(registry.filings, now))))
+    merged = offices.final_offices(
+        offices.stored_offices(registry.addresses_version),
+        materialize(offices.filed_offices(due(registry.filings, now))),
+    )
     written = _replace(store, "office_addresses", merged)
     return written.select(*offices.SLOT, "street", "city", "region", "postal_code", "country", "filing_id")
 
@@ -182,10 +213,20 @@ def load_founded(store: Store, founded: DataFrame, filings: DataFrame, now: date
     registry = store.registry()
     filings = materialize(filings)
     effects = materialize(with_transactions(read_effects(filings), _last_transaction_anywhere(registry)))
-    states = extend(founded.join(effects.select("filing_id", "transaction_id"), "filing_id"), before="struct(legal_name, legal_type, state)", last_ar_year="int(NULL)")
+    states = extend(
+        founded.join(effects.select("filing_id", "transaction_id"), "filing_id"),
+        before="struct(legal_name, legal_type, state)",
+        last_ar_year="int(NULL)",
+    )
     filings = materialize(updated(filings, completions(effects, states, now)))
-    drafts = records.draft_roles(parties.listed_roles(filings).join(effects.select("filing_id", "transaction_id"), "filing_id"), registry)
-    opened = extend(offices.filed_offices(filings, FOUNDING_FILINGS), transaction_id="step.transaction_id", address_id="bigint(NULL)")
+    drafts = records.draft_roles(
+        parties.listed_roles(filings).join(effects.select("filing_id", "transaction_id"), "filing_id"), registry
+    )
+    opened = extend(
+        offices.filed_offices(filings, FOUNDING_FILINGS),
+        transaction_id="step.transaction_id",
+        address_id="bigint(NULL)",
+    )
     inserts = extend(states, id="business_id", operation_type=F.lit(INSERT))
     rows = {
         "businesses": inserts,
@@ -210,10 +251,18 @@ def apply_to_registry(store: Store, effects: DataFrame, now: datetime) -> Applie
     businesses = union(registry.businesses, new_rows)
 
     placed = effects.join(founded.selectExpr("filing_id", "business_id AS new_id"), "filing_id", "left")
-    placed = extend(placed, business_id="coalesce(business_id, new_id)").join(businesses.selectExpr("id AS business_id"), "business_id")
-    effects = materialize(with_transactions(materialize(placed.join(links.where("new_status = 'ERROR'"), "filing_id", "left_anti")), after))
+    placed = extend(placed, business_id="coalesce(business_id, new_id)").join(
+        businesses.selectExpr("id AS business_id"), "business_id"
+    )
+    effects = materialize(
+        with_transactions(
+            materialize(placed.join(links.where("new_status = 'ERROR'"), "filing_id", "left_anti")), after
+        )
+    )
     states = materialize(business_states(effects, businesses))
-    ledger_columns = completions(effects, states, now).join(effects.selectExpr("filing_id AS id", "business_id", "new_id"), "id")
+    ledger_columns = completions(effects, states, now).join(
+        effects.selectExpr("filing_id AS id", "business_id", "new_id"), "id"
+    )
     orders = annotations.court_orders(batch).selectExpr("filing_id AS id", *ORDER_COLUMNS)
     applied = materialize(updated(batch, ledger_columns.join(orders, "id", "left")))
 
@@ -238,14 +287,18 @@ def _founded_or_converted(store: Store, batch: DataFrame) -> DataFrame:
     """The new businesses of a batch. One that does not describe its industry gets the taxonomy's title."""
     registry = store.registry()
     founded = materialize(new_businesses(batch, registry, _issued_numbers(store)))
-    converted = converted_businesses(batch, registry.businesses, highest(founded.select("business_id")) or last_business_id(registry))
+    converted = converted_businesses(
+        batch, registry.businesses, highest(founded.select("business_id")) or last_business_id(registry)
+    )
     titled = lookup_industries(founded, registry.industry_codes)
     return materialize(union(extend(titled, naics_description="coalesce(naics_description, class_title)"), converted))
 
 
 def _business_tables(registry: Registry, states: DataFrame, is_new: str = "false") -> dict[str, Change]:
     versions = as_versions(states, registry.businesses_version.columns, is_new)
-    final = last_row(versions, ["id"], ["transaction_id"]).join(registry.businesses.select("id", "comments"), "id", "left")
+    final = last_row(versions, ["id"], ["transaction_id"]).join(
+        registry.businesses.select("id", "comments"), "id", "left"
+    )
     return {
         "businesses": Upsert(final.select(*registry.businesses.columns)),
         "businesses_version": Upsert(new_versions(registry.businesses_version, versions), VERSION_KEY),
@@ -260,16 +313,24 @@ def _party_and_address_tables(registry: Registry, applied: DataFrame, now: datet
         registry.spark,
         lambda: directors.director_changes(entries, boards, now.date()).withColumn("position", F.col("step")),
         lambda: parties.owner_changes(amending, parties.starting_roles(registry, *OWNER_ROLES)),
-        lambda: materialize(offices.filed_offices(applied, (*offices.AMENDING_FILINGS, *offices.REPLACING_FILINGS, *FOUNDING_FILINGS))),
+        lambda: materialize(
+            offices.filed_offices(applied, (*offices.AMENDING_FILINGS, *offices.REPLACING_FILINGS, *FOUNDING_FILINGS))
+        ),
     )
     appended = parties.listed_roles(amending).where(one_of("role", (*FILING_ROLES, "custodian", "liquidator")))
     changes = union(board_changes, owner_changes, appended, parties.listed_roles(applied.where("new_id IS NOT NULL")))
-    drafts = records.draft_roles(changes.join(applied.selectExpr("id AS filing_id", "transaction_id"), "filing_id"), registry)
+    drafts = records.draft_roles(
+        changes.join(applied.selectExpr("id AS filing_id", "transaction_id"), "filing_id"), registry
+    )
     office_changes = offices.office_changes(offices.stored_offices(registry.addresses_version), filed)
     roles, addresses = concurrently(
         registry.spark,
-        lambda: new_versions(registry.party_roles_version, materialize(records.role_rows(drafts, registry.party_roles_version))),
-        lambda: new_versions(registry.addresses_version, materialize(records.address_rows(drafts, office_changes, registry))),
+        lambda: new_versions(
+            registry.party_roles_version, materialize(records.role_rows(drafts, registry.party_roles_version))
+        ),
+        lambda: new_versions(
+            registry.addresses_version, materialize(records.address_rows(drafts, office_changes, registry))
+        ),
     )
     return {"party_roles_version": Upsert(roles, VERSION_KEY), "addresses_version": Upsert(addresses, VERSION_KEY)}
 
@@ -312,7 +373,10 @@ def _issued_numbers(store: Store) -> dict[str, int]:
 
 
 def _number_marks(founded: DataFrame) -> dict[str, Change]:
-    return {f"last_{prefix}_number": Mark(number) for prefix, number in founded.dropna(subset="prefix").groupBy("prefix").max("number").collect()}
+    return {
+        f"last_{prefix}_number": Mark(number)
+        for prefix, number in founded.dropna(subset="prefix").groupBy("prefix").max("number").collect()
+    }
 
 
 def _replace(store: Store, name: str, rows: DataFrame) -> DataFrame:

@@ -46,7 +46,9 @@ def load_registry(store: Store, source: str, source_format: str = "parquet") ->
     wall-clock times are converted to UTC and stored as ``<table>_utc``, so that no job mistakes
     them for the legacy system's own.
     """
-    tables = concurrently(store.spark, *(partial(read_extract, store.spark, source, name, source_format) for name in LOADED_TABLES))
+    tables = concurrently(
+        store.spark, *(partial(read_extract, store.spark, source, name, source_format) for name in LOADED_TABLES)
+    )
     stored_as, changes = {}, {}
     for name, rows in zip(LOADED_TABLES, tables):
         in_utc = {column: from_local_time(column) for column, kind in rows.dtypes if kind == "timestamp_ntz"}
@@ -62,7 +64,9 @@ def load_registry(store: Store, source: str, source_format: str = "parquet") ->
     return (
         union(*concurrently(store.spark, *(partial(keys, name) for name in LOADED_TABLES)))
         .groupBy("table_name", "period")
-        .agg(*named(row_count="count(*)", key_count="count(DISTINCT key)", first_time="min(time)", last_time="max(time)"))
+        .agg(
+            *named(row_count="count(*)", key_count="count(DISTINCT key)", first_time="min(time)", last_time="max(time)")
+        )
     )
 
 
@@ -75,7 +79,9 @@ def export_bundle(store: Store, businesses: DataFrame, folder: str) -> DataFrame
     ids = belonging_to(registry, businesses)
     ids["registry_users"] = registry.filings.join(ids["filings"], "id").selectExpr("submitter_id AS id").distinct()
     bundle = Store(store.spark, folder)
-    bundle.commit({name: Replace(flattened(registry.table(name).join(chosen, "id")), "csv") for name, chosen in ids.items()})
+    bundle.commit(
+        {name: Replace(flattened(registry.table(name).join(chosen, "id")), "csv") for name, chosen in ids.items()}
+    )
 
     main_texts = {
         "businesses": "legal_name",
@@ -85,8 +91,16 @@ def export_bundle(store: Store, businesses: DataFrame, folder: str) -> DataFrame
         "addresses_version": "delivery_instructions",
         "registry_users": "username",
     }
-    read_back = (extend(bundle.read(name), table_name=F.lit(name), text_length=F.length(text)) for name, text in main_texts.items())
-    return union(*read_back).selectExpr("table_name", "id", "coalesce(IF(endswith(table_name, '_version'), transaction_id, NULL), 0) AS transaction_id", "text_length")
+    read_back = (
+        extend(bundle.read(name), table_name=F.lit(name), text_length=F.length(text))
+        for name, text in main_texts.items()
+    )
+    return union(*read_back).selectExpr(
+        "table_name",
+        "id",
+        "coalesce(IF(endswith(table_name, '_version'), transaction_id, NULL), 0) AS transaction_id",
+        "text_length",
+    )
 
 
 def import_bundle(store: Store, folder: str) -> DataFrame:
@@ -106,13 +120,19 @@ def import_bundle(store: Store, folder: str) -> DataFrame:
         raise FileNotFoundError(f"{folder} holds no CSV files of any registry table.")
 
     def parse(name: str) -> DataFrame:
-        return materialize(read_by_header(store.spark, paths[name], SCHEMAS[name]).withColumn("table_name", F.lit(name)))
+        return materialize(
+            read_by_header(store.spark, paths[name], SCHEMAS[name]).withColumn("table_name", F.lit(name))
+        )
 
     parsed = dict(zip(names, concurrently(store.spark, *(partial(parse, name) for name in names))))
     records = union(*(rows.select("table_name", "id", "problem", "raw_record") for rows in parsed.values()))
     is_sound = "problem IS NULL AND id IS NOT NULL"
-    changes = {name: Upsert(rows.where(is_sound).drop("table_name", "problem", "raw_record")) for name, rows in parsed.items()}
-    store.commit({**changes, "import_quarantine": Replace(records.where(f"NOT ({is_sound})").fillna("missing_id", "problem"))})
+    changes = {
+        name: Upsert(rows.where(is_sound).drop("table_name", "problem", "raw_record")) for name, rows in parsed.items()
+    }
+    store.commit(
+        {**changes, "import_quarantine": Replace(records.where(f"NOT ({is_sound})").fillna("missing_id", "problem"))}
+    )
     return records.where(is_sound).select("table_name", "id").distinct()
 
 
@@ -121,11 +141,16 @@ def purge_businesses(store: Store, businesses: DataFrame) -> DataFrame:
     registry = store.registry()
     ids = belonging_to(registry, businesses)
     store.commit({name: Replace(registry.table(name).join(purged, "id", "left_anti")) for name, purged in ids.items()})
-    deleted = (registry.table(name).join(purged, "id").select(F.lit(name).alias("table_name"), "id") for name, purged in ids.items())
+    deleted = (
+        registry.table(name).join(purged, "id").select(F.lit(name).alias("table_name"), "id")
+        for name, purged in ids.items()
+    )
     return union(*deleted).groupBy("table_name", "id").agg(*named(rows_deleted="count(*)"))
 
 
-def load_industry_codes(store: Store, structure_csv: str, elements_csv: str, year: int, version: int, encoding: str = "UTF-8") -> DataFrame:
+def load_industry_codes(
+    store: Store, structure_csv: str, elements_csv: str, year: int, version: int, encoding: str = "UTF-8"
+) -> DataFrame:
     """Load one edition into ``industry_structures`` and ``industry_elements``, leaving other editions alone.
 
     Records that do not parse go to ``industry_quarantine``. Returns one row per element or bare code.

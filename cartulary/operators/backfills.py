@@ -7,7 +7,18 @@ from cartulary.codes import FIRMS
 from cartulary.functions.columns import filled, first_that_holds, named, one_of, or_empty, sorted_set
 from cartulary.functions.documents import NAME_REQUEST, may_hold, with_document, with_main_body
 from cartulary.functions.names import corporation_number, numbered_name
-from cartulary.functions.strict_json import ANY, DATE, FILLED, INTEGER, TEXT, Keyed, as_json, json_object, members, read_json
+from cartulary.functions.strict_json import (
+    ANY,
+    DATE,
+    FILLED,
+    INTEGER,
+    TEXT,
+    Keyed,
+    as_json,
+    json_object,
+    members,
+    read_json,
+)
 from cartulary.operators.primitives.frames import extend, last_row, union
 from cartulary.sources.registry import Registry
 
@@ -47,7 +58,9 @@ def missing_states(registry: Registry) -> DataFrame:
     dissolutions = with_main_body(filings.where("filing_type = 'dissolution'"), {"dissolutionType": TEXT})
     explaining = union(
         filings.where("filing_type = 'voluntaryDissolution'").select("business_id"),
-        dissolutions.where("body IS NULL OR body.dissolutionType IN ('voluntary', 'administrative')").select("business_id"),
+        dissolutions.where("body IS NULL OR body.dissolutionType IN ('voluntary', 'administrative')").select(
+            "business_id"
+        ),
     )
     explained = explaining.distinct().selectExpr("business_id AS id", "true AS explained")
     new_state = first_that_holds({"ACTIVE": "dissolution_date IS NULL", "HISTORICAL": "explained"})
@@ -93,7 +106,9 @@ def stale_alteration_metadata(filings: DataFrame) -> DataFrame:
         to_legal_name=f"IF({renamed}, requested, NULL)",
     )
     stale = rebuilt.where(" OR ".join(f"NOT {name} <=> meta.alteration.{key}" for name, key in ALTERATION_KEYS.items()))
-    alteration = json_object(members("whole.alteration"), **{key: as_json(name) for name, key in ALTERATION_KEYS.items()})
+    alteration = json_object(
+        members("whole.alteration"), **{key: as_json(name) for name, key in ALTERATION_KEYS.items()}
+    )
     patched = json_object("whole", alteration=alteration)
     return stale.select(F.col("id").alias("filing_id"), *ALTERATION_KEYS, patched.alias("meta_data"))
 
@@ -102,7 +117,9 @@ def provenance(filings: DataFrame) -> DataFrame:
     """Per filing: the legacy ``event_ids`` that it names anywhere, and the ``new_source`` they imply."""
     worth_parsing = extend(filings, filing_json=F.when(may_hold(["legacyIds"]), F.col("filing_json")))
     read = with_document(worth_parsing, {"header": {"legacyIds": [INTEGER]}})
-    linked = extend(read, event_ids=sorted_set(F.array_append(or_empty("doc.header.legacyIds"), F.col("legacy_event_id"))))
+    linked = extend(
+        read, event_ids=sorted_set(F.array_append(or_empty("doc.header.legacyIds"), F.col("legacy_event_id")))
+    )
     return linked.selectExpr(
         "id AS filing_id",
         "source",

@@ -94,7 +94,9 @@ def business_lookup(registry: Registry) -> DataFrame:
 def allowed_filings(businesses: DataFrame) -> DataFrame:
     """The filing types open to users and to staff for each business. A freeze blocks them all."""
     return extend(businesses, actor="explode(array('user', 'staff'))").select(
-        *named(business_id="id", actor="actor", filing_type=F.explode(permitted_filings()), blocked="admin_freeze IS TRUE")
+        *named(
+            business_id="id", actor="actor", filing_type=F.explode(permitted_filings()), blocked="admin_freeze IS TRUE"
+        )
     )
 
 
@@ -213,6 +215,8 @@ def business_obligations(registry: Registry, now: datetime) -> DataFrame:
             may_file=F.when(F.col("admin_freeze"), F.array()).otherwise(permitted_filings()),
         )
     )
-    standing = business_standing(registry.businesses, now).select("business_id", "good_standing", "window_start", "window_end")
+    standing = business_standing(registry.businesses, now).select(
+        "business_id", "good_standing", "window_start", "window_end"
+    )
     joined = described.join(standing, "business_id").join(warnings, "business_id", "left")
     return extend(joined, warnings="coalesce(warnings, array())")

@@ -95,7 +95,9 @@ def registration_changes(registry: Registry) -> DataFrame:
         "offices": {"businessOffice": BOTH_ADDRESSES},
         "parties": [{"officer": OFFICER, "roles": ROLE_TYPES}],
     }
-    probes = materialize(previous.join(filings.selectExpr("id AS previous_filing_id", "transaction_id"), "previous_filing_id"))
+    probes = materialize(
+        previous.join(filings.selectExpr("id AS previous_filing_id", "transaction_id"), "previous_filing_id")
+    )
     bodies, firms, offices, roles = concurrently(
         registry.spark,
         partial(materialize, with_main_body(changes, shape).selectExpr("id AS filing_id", "body")),
@@ -131,15 +133,23 @@ def registration_changes(registry: Registry) -> DataFrame:
 
 def ledger_reconciliation(registry: Registry) -> DataFrame:
     """Stored names, legal types and dissolutions that replaying the applied ledger does not produce."""
-    read = with_bodies(applied(registry.filings), {"nameRequest": NAME_REQUEST, "legalName": FILLED, "business": {"legalType": FILLED}})
+    read = with_bodies(
+        applied(registry.filings), {"nameRequest": NAME_REQUEST, "legalName": FILLED, "business": {"legalType": FILLED}}
+    )
     steps = extend(extend(read, legal_filing=F.explode_outer(legal_filing_keys())), body="bodies[legal_filing]")
     founds = F.expr("legal_filing = filing_type") & one_of("filing_type", FOUNDING_FILINGS)
-    may_be_numbered = "legal_filing = 'alteration' OR (legal_filing = filing_type AND filing_type = 'incorporationApplication')"
+    may_be_numbered = (
+        "legal_filing = 'alteration' OR (legal_filing = filing_type AND filing_type = 'incorporationApplication')"
+    )
     steps = extend(
         steps,
         name="coalesce(body.nameRequest.legalName, body.legalName)",
-        type=F.when(F.expr("legal_filing = 'alteration'"), F.col("body.business.legalType")).when(founds, F.col("body.nameRequest.legalType")),
-        dissolved=F.when(one_of("filing_type", DISSOLVING_FILINGS), "true").when(F.expr("filing_type = 'restoration'"), "false"),
+        type=F.when(F.expr("legal_filing = 'alteration'"), F.col("body.business.legalType")).when(
+            founds, F.col("body.nameRequest.legalType")
+        ),
+        dissolved=F.when(one_of("filing_type", DISSOLVING_FILINGS), "true").when(
+            F.expr("filing_type = 'restoration'"), "false"
+        ),
     )
 
     def last_setting(value: str, is_set: str) -> str:
@@ -180,7 +190,8 @@ def ledger_reconciliation(registry: Registry) -> DataFrame:
 def _address_changed(kind: str) -> str:
     filed = f"body.offices.businessOffice.{kind}Address"
     any_field = " OR ".join(
-        f"coalesce({filed}.{ADDRESS_FIELDS[field]}, '') != coalesce({kind}.{field}, '')" for field in COMPARED_ADDRESS_FIELDS
+        f"coalesce({filed}.{ADDRESS_FIELDS[field]}, '') != coalesce({kind}.{field}, '')"
+        for field in COMPARED_ADDRESS_FIELDS
     )
     return f"{filed} IS NOT NULL AND ({kind} IS NULL OR {any_field})"
 
@@ -196,5 +207,11 @@ def _owner_changes(bodies: DataFrame, roles: DataFrame) -> DataFrame:
     return (
         listed.join(owners, ["filing_id", "party_id"], "full")
         .groupBy("filing_id")
-        .agg(*named(new="count_if(name IS NULL)", renamed="count_if(name != listed_name)", unlisted="count_if(listed_name IS NULL)"))
+        .agg(
+            *named(
+                new="count_if(name IS NULL)",
+                renamed="count_if(name != listed_name)",
+                unlisted="count_if(listed_name IS NULL)",
+            )
+        )
     )

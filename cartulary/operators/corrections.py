@@ -13,7 +13,9 @@ from cartulary.session import materialize
 # Keys that describe the submission rather than what was filed.
 ENVELOPE_KEYS = ("header", "business", "correction")
 
-_SERIES = Readings({"known": {"id": TOKEN}, "value": {"name": ANY, "maxNumberOfShares": ANY, "hasRightsOrRestrictions": ANY}})
+_SERIES = Readings(
+    {"known": {"id": TOKEN}, "value": {"name": ANY, "maxNumberOfShares": ANY, "hasRightsOrRestrictions": ANY}}
+)
 _INCORPORATION = {
     "offices": Keyed(dict.fromkeys(ADDRESS_KEYS.values(), Keyed(ANY))),
     "parties": [Readings({"known": {"id": TOKEN}, "value": Keyed(ANY)})],
@@ -42,7 +44,9 @@ def correction_marks(filings: DataFrame) -> DataFrame:
 
     Absent, null, empty and false all mean the same, and the order within lists is ignored.
     """
-    pairs = _document_pairs(mentioning(filings, ["incorporationApplication"]), {"incorporationApplication": _INCORPORATION})
+    pairs = _document_pairs(
+        mentioning(filings, ["incorporationApplication"]), {"incorporationApplication": _INCORPORATION}
+    )
     bodies = extend(pairs, old="old.incorporationApplication", new="new.incorporationApplication").dropna()
     sides = extend(bodies, old=_items("old"), new=_items("new"))
     items = sides.selectExpr("filing_id", "new AS others", "inline(old)")
@@ -75,7 +79,11 @@ def correction_chains(filings: DataFrame) -> DataFrame:
     ends = follow_to_end(links)
     settled = ends.join(targets, "target")
     return union(settled, ends.where("target IS NULL")).selectExpr(
-        "node AS filing_id", "target AS final_filing_id", "status AS final_status", "depth", "target IS NULL AS in_cycle"
+        "node AS filing_id",
+        "target AS final_filing_id",
+        "status AS final_status",
+        "depth",
+        "target IS NULL AS in_cycle",
     )
 
 
@@ -104,7 +112,9 @@ def _items(body: str) -> str:
     def without(key: str, fields: str) -> str:
         return f"map_filter({fields}, (name, field) -> name != '{key}')"
 
-    addresses = ", ".join(item("address", f"concat(office.key, '/{key}')", f"office.value.{key}") for key in ADDRESS_KEYS.values())
+    addresses = ", ".join(
+        item("address", f"concat(office.key, '/{key}')", f"office.value.{key}") for key in ADDRESS_KEYS.values()
+    )
     party = item("party", "party.known.id", without("roles", "party.value"))
     share_class = item("share_class", "class.known.id", without("series", "class.value"))
     series = item("series", "concat(class.known.id, '/', series.known.id)", "series.value", "class.known.id")

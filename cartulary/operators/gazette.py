@@ -54,13 +54,17 @@ def notice_lines(notices: DataFrame, businesses_version: DataFrame) -> DataFrame
     moment = ["business_id", "transaction_id"]
     opened = businesses_version.selectExpr("id AS business_id", "transaction_id", "legal_name AS new_name")
     closed = (
-        businesses_version.selectExpr("id AS business_id", "end_transaction_id AS transaction_id", "transaction_id AS begun", "legal_name")
+        businesses_version.selectExpr(
+            "id AS business_id", "end_transaction_id AS transaction_id", "transaction_id AS begun", "legal_name"
+        )
         .join(notices.where("kind = 'CHANGEOFNAME'"), moment, "left_semi")
         .groupBy(moment)
         .agg(F.max_by("legal_name", "begun").alias("old_name"))
     )
     renamings = closed.join(opened, moment).where("old_name != new_name")
-    dated = extend(notices.join(renamings, moment, "left"), dated="IF(kind = 'INCORPORATION', founding_date, effective_date)")
+    dated = extend(
+        notices.join(renamings, moment, "left"), dated="IF(kind = 'INCORPORATION', founding_date, effective_date)"
+    )
     parts = extend(
         dated,
         long_date="upper(date_format(dated, 'MMM dd, yyyy'))",

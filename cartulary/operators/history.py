@@ -18,7 +18,12 @@ from cartulary.operators.primitives.frames import extend, union
 from cartulary.operators.primitives.intervals import join_within
 from cartulary.operators.primitives.ordered import Ordering, following, latest, preceding, running_count, scan
 from cartulary.operators.primitives.versions import as_of, history_ordering, spans
-from cartulary.operators.replay.structures import resolution_register, share_structure_history, translation_history, with_structure
+from cartulary.operators.replay.structures import (
+    resolution_register,
+    share_structure_history,
+    translation_history,
+    with_structure,
+)
 from cartulary.session import concurrently, materialize
 from cartulary.sources.registry import Registry
 
@@ -45,7 +50,9 @@ def offices_as_of(probes: DataFrame, registry: Registry, columns: Sequence[str])
 
 def roles_as_of(probes: DataFrame, registry: Registry, columns: Sequence[str] = ()) -> DataFrame:
     """One row per probe and unceased role, with its ``name`` key, at the probe's transaction."""
-    held = spans(registry.party_roles_version, ["business_id", "party_id", "role", "cessation_date", *NAME_COLUMNS, *columns])
+    held = spans(
+        registry.party_roles_version, ["business_id", "party_id", "role", "cessation_date", *NAME_COLUMNS, *columns]
+    )
     unceased = held.where("cessation_date IS NULL").withColumn("name", role_name_key())
     return join_within(probes, unceased, *MOMENT)
 
@@ -58,7 +65,10 @@ def with_party_addresses(parties: DataFrame, address_spans: DataFrame) -> DataFr
     parties = materialize(parties)
     for kind in ("delivery", "mailing"):
         key = f"{kind}_address_id"
-        places = union(parties.select(key, "transaction_id"), address_spans.selectExpr(f"id AS {key}", "valid_from AS transaction_id"))
+        places = union(
+            parties.select(key, "transaction_id"),
+            address_spans.selectExpr(f"id AS {key}", "valid_from AS transaction_id"),
+        )
         parties = as_of(parties, address_spans, key, kind, Ordering(places, [key], ["transaction_id"]))
     usable = extend(parties, delivery="IF(delivery.postal_code != '', delivery, NULL)")
     return extend(usable, mailing="coalesce(mailing, delivery)")
@@ -68,12 +78,17 @@ def business_as_of_filing(registry: Registry) -> DataFrame:
     """The business at each applied filing, and its nearest versions before and after."""
     versions = registry.businesses_version
     ordering = history_ordering(registry.filings, versions)
-    held = spans(extend(versions, begun="transaction_id"), ["begun", "legal_name", "legal_type", "state", "last_ar_year"])
+    held = spans(
+        extend(versions, begun="transaction_id"), ["begun", "legal_name", "legal_type", "state", "last_ar_year"]
+    )
     probes = as_of(filing_moments(registry.filings), held, "business_id", "version", ordering)
 
     # Each version is placed on both sides of the filings at its own transaction, facing away from them.
     neighbours = versions.where(f"operation_type != {DELETE}").selectExpr(
-        "id AS business_id", "transaction_id", "struct(transaction_id, legal_name) AS neighbour", "explode(array(-1, 1)) AS side"
+        "id AS business_id",
+        "transaction_id",
+        "struct(transaction_id, legal_name) AS neighbour",
+        "explode(array(-1, 1)) AS side",
     )
     merged = ordering.scan(
         union(extend(probes, side="0"), neighbours),
@@ -117,7 +132,11 @@ def parties_as_of_filing(registry: Registry) -> DataFrame:
         "party_id",
         "name",
         "roles",
-        *(f"{kind}.{field} AS {kind}_{field}" for kind in ("delivery", "mailing") for field in ("street", "postal_code")),
+        *(
+            f"{kind}.{field} AS {kind}_{field}"
+            for kind in ("delivery", "mailing")
+            for field in ("street", "postal_code")
+        ),
     )
 
 
@@ -187,7 +206,11 @@ def company_snapshot(registry: Registry) -> DataFrame:
     ).where("is_probe")
     snapshots = (
         as_of(probes, business, "business_id", "version", ordering)
-        .join(offices.groupBy(MOMENT).agg(_listed("office_type", "address_type", "street", "city").alias("offices")), MOMENT, "left")
+        .join(
+            offices.groupBy(MOMENT).agg(_listed("office_type", "address_type", "street", "city").alias("offices")),
+            MOMENT,
+            "left",
+        )
         .join(roles.groupBy(MOMENT).agg(_listed("role", "name").alias("parties")), MOMENT, "left")
     )
     return snapshots.select(

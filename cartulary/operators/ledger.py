@@ -63,12 +63,20 @@ def legal_filing_index(filings: DataFrame) -> DataFrame:
     """One row per legal filing in the ledger, numbered in the order it applies within its filing."""
     listed = with_bodies(filings, {}).select("*", F.posexplode(legal_filing_keys()).alias("position", "legal_filing"))
     return listed.selectExpr(
-        "id AS filing_id", "position", "legal_filing", "legal_filing <=> filing_type AS is_main", "business_id", "status"
+        "id AS filing_id",
+        "position",
+        "legal_filing",
+        "legal_filing <=> filing_type AS is_main",
+        "business_id",
+        "status",
     )
 
 
 def filing_ledger(
-    registry: Registry, statuses: Sequence[str] = ("COMPLETED", "PAID"), for_staff: bool = False, page_size: int = PAGE_SIZE
+    registry: Registry,
+    statuses: Sequence[str] = ("COMPLETED", "PAID"),
+    for_staff: bool = False,
+    page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Every business's filing history, newest first and paged. Only staff see which staff filed."""
     listed = registry.filings.where(one_of("status", statuses)).dropna(subset="business_id")

@@ -8,7 +8,14 @@ from cartulary.functions.columns import filled, first_that_holds, lookup, named,
 from cartulary.functions.dates import from_local_time, iso_time
 from cartulary.functions.documents import ADDRESS_FIELDS
 from cartulary.functions.names import legacy_name_key
-from cartulary.operators.legacy.codes import FILING_TYPES, FIRM_FILING_TYPES, OFFICE_TYPES, OWNER_LABELS, PARTY_ROLES, TYPE_SETTING_CODES
+from cartulary.operators.legacy.codes import (
+    FILING_TYPES,
+    FIRM_FILING_TYPES,
+    OFFICE_TYPES,
+    OWNER_LABELS,
+    PARTY_ROLES,
+    TYPE_SETTING_CODES,
+)
 from cartulary.operators.legacy.records import cleaned_address, party_spans, record_spans, report_sources
 from cartulary.operators.primitives.frames import extend, union
 from cartulary.operators.primitives.intervals import join_within
@@ -36,19 +43,35 @@ SECTIONS = {
 
 def document_address(address: str) -> Column:
     """A legacy address as documents write it; null if there is none."""
-    parts = {**cleaned_address(address), "region": f"trim({address}.province)", "postal_code": f"trim({address}.postal_cd)"}
-    return F.when(F.expr(f"{address} IS NOT NULL"), record(**{ADDRESS_FIELDS[name]: filled(part) for name, part in parts.items()}))
+    parts = {
+        **cleaned_address(address),
+        "region": f"trim({address}.province)",
+        "postal_code": f"trim({address}.postal_cd)",
+    }
+    return F.when(
+        F.expr(f"{address} IS NOT NULL"), record(**{ADDRESS_FIELDS[name]: filled(part) for name, part in parts.items()})
+    )
 
 
 def document_officer() -> Column:
     """Of a party record: its officer as documents write it."""
-    names = {"firstName": "first_name", "middleName": "middle_name", "lastName": "last_name", "organizationName": "text_value"}
-    return record(partyType="IF(text_value != '', 'organization', 'person')", **{key: filled(F.trim(name)) for key, name in names.items()})
+    names = {
+        "firstName": "first_name",
+        "middleName": "middle_name",
+        "lastName": "last_name",
+        "organizationName": "text_value",
+    }
+    return record(
+        partyType="IF(text_value != '', 'organization', 'person')",
+        **{key: filled(F.trim(name)) for key, name in names.items()},
+    )
 
 
 def party_role_label() -> Column:
     """Of a party record with its corporation's ``corp_type_cd``: its role as documents write it."""
-    return F.when(F.expr("type_cd IN ('FIO', 'FBO')"), lookup(OWNER_LABELS, "corp_type_cd")).otherwise(lookup(PARTY_ROLES, "type_cd"))
+    return F.when(F.expr("type_cd IN ('FIO', 'FBO')"), lookup(OWNER_LABELS, "corp_type_cd")).otherwise(
+        lookup(PARTY_ROLES, "type_cd")
+    )
 
 
 def legacy_filing_documents(events: DataFrame, registry: Registry) -> DataFrame:
@@ -56,7 +79,10 @@ def legacy_filing_documents(events: DataFrame, registry: Registry) -> DataFrame:
     typed = extend(events, filing_type=lookup({**FILING_TYPES, **FIRM_FILING_TYPES}, "filing_type_cd"))
     corporations = registry.legacy_corporations.select("corp_num", "corp_type_cd", "recognition_dts")
     rows = typed.join(corporations, "corp_num", "left").join(_contents(typed, registry), "event_id", "left")
-    rows = extend(rows.join(_legal_types(registry.legacy_events), "event_id", "left"), corp_type_cd="coalesce(type_then, corp_type_cd)")
+    rows = extend(
+        rows.join(_legal_types(registry.legacy_events), "event_id", "left"),
+        corp_type_cd="coalesce(type_then, corp_type_cd)",
+    )
 
     def only_for(types: tuple[str, ...], value: str) -> Column:
         return F.when(one_of("filing_type", types), F.expr(value))
@@ -87,7 +113,9 @@ def legacy_filing_documents(events: DataFrame, registry: Registry) -> DataFrame:
         nameTranslations=only_for(tuple(name for name in SECTIONS if "translations" in SECTIONS[name]), "translations"),
     )
     business = record(identifier=identifier, legalType="corp_type_cd", legalName="name.text_value")
-    document = F.format_string('{"filing":{"header":%s,"business":%s,"%s":%s}}', F.to_json(header), F.to_json(business), key, F.to_json(body))
+    document = F.format_string(
+        '{"filing":{"header":%s,"business":%s,"%s":%s}}', F.to_json(header), F.to_json(business), key, F.to_json(body)
+    )
     return rows.select("event_id", "corp_num", "filing_type", document.alias("document"))
 
 
@@ -100,10 +128,17 @@ def _legal_types(legacy_events: DataFrame) -> DataFrame:
 
 def _held_records(events: DataFrame, registry: Registry) -> DataFrame:
     """One row per event and record that its document shows, with the ``section`` it belongs to."""
-    kinds = {"name": "name", "translations": "name", "offices": "office", "shares": "share_class", "industry": "description"}
+    kinds = {
+        "name": "name",
+        "translations": "name",
+        "offices": "office",
+        "shares": "share_class",
+        "industry": "description",
+    }
     sources = report_sources(registry.legacy_events).select("event_id", "office_event_id", "director_event_id")
     probes = extend(
-        events.join(sources, "event_id", "left"), section=F.explode(F.array_prepend(or_empty(lookup(SECTIONS, "filing_type")), "name"))
+        events.join(sources, "event_id", "left"),
+        section=F.explode(F.array_prepend(or_empty(lookup(SECTIONS, "filing_type")), "name")),
     ).select(
         "event_id",
         "filing_type",
@@ -114,7 +149,9 @@ def _held_records(events: DataFrame, registry: Registry) -> DataFrame:
         ),
     )
     records = registry.legacy_records
-    parties = party_spans(records.where("kind = 'party'")).join(registry.legacy_corporations.select("corp_num", "corp_type_cd"), "corp_num", "left")
+    parties = party_spans(records.where("kind = 'party'")).join(
+        registry.legacy_corporations.select("corp_num", "corp_type_cd"), "corp_num", "left"
+    )
     parties = extend(parties, party_name=legacy_name_key(), officer=document_officer(), role=party_role_label())
     spans = extend(
         union(record_spans(records.where("kind NOT IN ('party', 'state')")), parties),
@@ -148,7 +185,8 @@ def _contents(events: DataFrame, registry: Registry) -> DataFrame:
         shares.max_share_ind <=> 'N' AS hasMaximumShares, shares.share_quantity AS maxNumberOfShares,
         shares.par_value_ind <=> 'Y' AS hasParValue, shares.par_value_amt AS parValue)"""
     offices = ", ".join(
-        f"'{office}', " + newest(f"struct({addresses})", f"section = 'offices' AND type_cd = '{code}'") for code, office in OFFICE_TYPES.items()
+        f"'{office}', " + newest(f"struct({addresses})", f"section = 'offices' AND type_cd = '{code}'")
+        for code, office in OFFICE_TYPES.items()
     )
     contents = _held_records(events, registry).groupBy("event_id").agg(
         *named(
@@ -156,12 +194,19 @@ def _contents(events: DataFrame, registry: Registry) -> DataFrame:
             naics=newest("struct(naics_code AS naicsCode, text_value AS naicsDescription)", "section = 'industry'"),
             offices=f"map({offices})",
             directors=listed(director, "'directors'"),
-            roles=listed(f"struct(party_name, officer, {addresses}, (role AS roleType, appointment_dt AS appointmentDate) AS role)", "'parties', 'keepers'"),
+            roles=listed(
+                f"struct(party_name, officer, {addresses}, (role AS roleType, appointment_dt AS appointmentDate) AS role)",
+                "'parties', 'keepers'",
+            ),
             classes=listed(share_class, "'shares'"),
             translations=listed("struct(string(record_id) AS id, text_value AS name)", "'translations'"),
         )
     )
-    first_of_each_name = "filter(roles, (entry, place) -> array_position(roles.party_name, entry.party_name) = place + 1)"
+    first_of_each_name = (
+        "filter(roles, (entry, place) -> array_position(roles.party_name, entry.party_name) = place + 1)"
+    )
     parties = f"""transform({first_of_each_name}, entry -> struct(entry.officer, entry.mailingAddress, entry.deliveryAddress,
                       filter(roles, other -> other.party_name = entry.party_name).role AS roles))"""
-    return extend(contents, offices="map_filter(offices, (office, addresses) -> addresses IS NOT NULL)", parties=parties)
+    return extend(
+        contents, offices="map_filter(offices, (office, addresses) -> addresses IS NOT NULL)", parties=parties
+    )

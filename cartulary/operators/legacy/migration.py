@@ -32,7 +32,9 @@ def awaiting_migration(registry: Registry) -> DataFrame:
 def extract_firms(registry: Registry) -> DataFrame:
     """Each awaiting firm as registered: cleaned values, its ``document``, and any ``reason`` to refuse it."""
     firms = awaiting_migration(registry)
-    started = registry.legacy_records.join(firms.selectExpr("event_id AS start_event_id", "corp_type_cd"), "start_event_id")
+    started = registry.legacy_records.join(
+        firms.selectExpr("event_id AS start_event_id", "corp_type_cd"), "start_event_id"
+    )
 
     def first(value: str, condition: str) -> str:
         return f"min_by({value}, record_id) FILTER (WHERE {condition})"
@@ -124,9 +126,15 @@ def data_problems(firms: DataFrame, records: DataFrame) -> DataFrame:
         "description_long": f"length(text_value) > {DESCRIPTION_LENGTH}",
         "description_tagged": F.col("text_value").rlike(r"(?i)\[NAICS-[0-9]{6}\]"),
     }
-    rule = F.when(F.expr("kind = 'office'"), first_that_holds(office_rules)).otherwise(first_that_holds(description_rules))
+    rule = F.when(F.expr("kind = 'office'"), first_that_holds(office_rules)).otherwise(
+        first_that_holds(description_rules)
+    )
     checked = records.where("kind = 'description' OR (kind = 'office' AND mailing_addr IS NOT NULL)")
-    return checked.join(firms, "corp_num", "left_semi").select("record_id", "corp_num", rule.alias("rule")).dropna(subset="rule")
+    return (
+        checked.join(firms, "corp_num", "left_semi")
+        .select("record_id", "corp_num", rule.alias("rule"))
+        .dropna(subset="rule")
+    )
 
 
 def _cleaned(records: DataFrame) -> DataFrame:
@@ -135,12 +143,17 @@ def _cleaned(records: DataFrame) -> DataFrame:
     def unknown_format(address: str) -> Column:
         return F.col(address).isNotNull() & ~holds(one_of(f"{address}.address_format_type", ADDRESS_FORMATS))
 
-    flagged = extend(records, is_person=holds("first_name != '' OR middle_name != '' OR last_name != ''"), is_organization=holds("text_value != ''"))
+    flagged = extend(
+        records,
+        is_person=holds("first_name != '' OR middle_name != '' OR last_name != ''"),
+        is_organization=holds("text_value != ''"),
+    )
     faults = {
         "party_type": F.expr("kind = 'party'") & is_missing("type_cd"),
         "party_name": """kind = 'party' AND NOT CASE type_cd WHEN 'FIO' THEN is_person WHEN 'FBO' THEN is_organization
                                                              WHEN 'FCP' THEN is_person OR is_organization END""",
-        "address_format": F.expr("kind IN ('party', 'office')") & (unknown_format("mailing_addr") | unknown_format("delivery_addr")),
+        "address_format": F.expr("kind IN ('party', 'office')")
+        & (unknown_format("mailing_addr") | unknown_format("delivery_addr")),
     }
     blanked = extend(
         flagged,
@@ -176,7 +189,13 @@ def _registration_document() -> Column:
     parties = """transform(parties, party -> struct(party.officer, party.mailingAddress, party.deliveryAddress,
         array(struct(party.role AS roleType, coalesce(party.appointment_dt, start_date) AS appointmentDate)) AS roles))"""
     filing = record(
-        header=record(name="'registration'", date="date(event_timestmp)", effectiveDate=iso_time("effective_date"), source="'LEGACY'", legacyIds="array(event_id)"),
+        header=record(
+            name="'registration'",
+            date="date(event_timestmp)",
+            effectiveDate=iso_time("effective_date"),
+            source="'LEGACY'",
+            legacyIds="array(event_id)",
+        ),
         business=record(identifier="corp_num", legalType="corp_type_cd", legalName="legal_name", taxId="tax_id"),
         registration=record(
             nameRequest=record(legalName="legal_name", legalType="corp_type_cd"),

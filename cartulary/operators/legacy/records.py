@@ -37,8 +37,14 @@ def party_spans(records: DataFrame) -> DataFrame:
 
 def cleaned_address(address: str) -> dict[str, Column]:
     """The trimmed parts of a legacy address, with later lines moved up into empty ones."""
-    first, second, third, city = (filled(f"{address}.{part}") for part in ("addr_line_1", "addr_line_2", "addr_line_3", "city"))
-    lines = {"street": F.coalesce(first, second), "street_additional": F.coalesce(F.when(first.isNotNull(), second), third), "city": city}
+    first, second, third, city = (
+        filled(f"{address}.{part}") for part in ("addr_line_1", "addr_line_2", "addr_line_3", "city")
+    )
+    lines = {
+        "street": F.coalesce(first, second),
+        "street_additional": F.coalesce(F.when(first.isNotNull(), second), third),
+        "city": city,
+    }
     trimmed = {name: F.trim(F.coalesce(line, F.lit(""))) for name, line in lines.items()}
     return {**trimmed, "country": country_code(f"{address}.country_typ_cd")}
 
@@ -85,13 +91,24 @@ def legacy_parties_at_event(registry: Registry) -> DataFrame:
     founded = registry.legacy_corporations.selectExpr("corp_num", "date(recognition_dts) AS founded")
     parties = party_spans(registry.legacy_records.where("kind = 'party'")).join(founded, "corp_num", "left")
     parties = parties.select(
-        "corp_num", "valid_from", "valid_to", "type_cd", "end_event_id", *named(name=legacy_name_key(), appointed="coalesce(appointment_dt, founded)")
+        "corp_num",
+        "valid_from",
+        "valid_to",
+        "type_cd",
+        "end_event_id",
+        *named(name=legacy_name_key(), appointed="coalesce(appointment_dt, founded)"),
     )
     events = filing_events(registry.legacy_events).select("event_id", "corp_num")
     return (
         join_within(events, parties, "corp_num", "event_id")
         .groupBy("event_id", "name", "corp_num")
-        .agg(*named(roles="sort_array(collect_set(type_cd))", appointment_date="min(appointed)", ceased="bool_and(end_event_id <=> event_id)"))
+        .agg(
+            *named(
+                roles="sort_array(collect_set(type_cd))",
+                appointment_date="min(appointed)",
+                ceased="bool_and(end_event_id <=> event_id)",
+            )
+        )
     )
 
 
@@ -132,7 +149,11 @@ def report_sources(legacy_events: DataFrame) -> DataFrame:
     }
     reports = scan(events, ["corp_num"], ["event_timestmp", is_report, "event_id"], **changes).where(is_report)
     return reports.selectExpr(
-        "event_id", "corp_num", "event_timestmp", "year(period_end_dt) AS report_year", *(f"coalesce({name}, event_id) AS {name}" for name in changes)
+        "event_id",
+        "corp_num",
+        "event_timestmp",
+        "year(period_end_dt) AS report_year",
+        *(f"coalesce({name}, event_id) AS {name}" for name in changes),
     )
 
 
@@ -179,7 +200,12 @@ def legacy_history(registry: Registry) -> DataFrame:
         "event_id",
         "corp_num",
         "entry_no",
-        *named(filing_type=lookup(FILING_TYPES, "filing_type_cd"), filed_on="date(event_timestmp)", effective_on="date(effective_dt)", report_date="period_end_dt"),
+        *named(
+            filing_type=lookup(FILING_TYPES, "filing_type_cd"),
+            filed_on="date(event_timestmp)",
+            effective_on="date(effective_dt)",
+            report_date="period_end_dt",
+        ),
         "agm_date",
     )
 
@@ -191,13 +217,17 @@ def legacy_reconciliation(registry: Registry, legal_types: Sequence[str] = (*COO
         return directors.groupBy(key).agg(F.array_join(F.sort_array(F.collect_set(name)), "; ").alias("board"))
 
     def facts(legal_type: str, name: str, dissolved: str) -> Column:
-        return record(type=legal_type, name=tidy(name), dissolved=f"string({dissolved})", directors="coalesce(board, '')")
+        return record(
+            type=legal_type, name=tidy(name), dissolved=f"string({dissolved})", directors="coalesce(board, '')"
+        )
 
     businesses = extend(registry.businesses, business_id="id", corp_num=corporation_number("identifier"))
     ours = (
         businesses.where(one_of("legal_type", legal_types))
         .join(boards(serving(registry, "director"), "business_id", role_name_key()), "business_id", "left")
-        .select("business_id", "corp_num", facts("legal_type", "legal_name", "dissolution_date IS NOT NULL").alias("ours"))
+        .select(
+            "business_id", "corp_num", facts("legal_type", "legal_name", "dissolution_date IS NOT NULL").alias("ours")
+        )
     )
     open_directors = registry.legacy_records.where("kind = 'party' AND type_cd = 'DIR' AND end_event_id IS NULL")
     theirs = (
@@ -205,12 +235,19 @@ def legacy_reconciliation(registry: Registry, legal_types: Sequence[str] = (*COO
         .join(boards(open_directors, "corp_num", legacy_name_key()), "corp_num", "left")
         .select("corp_num", facts("corp_type_cd", "corporate.text_value", "state.type_cd <=> 'HDV'").alias("theirs"))
     )
-    compared = ", ".join(f"('{issue}' AS issue, ours.{issue} AS registry_value, theirs.{issue} AS legacy_value)" for issue in ("type", "name", "dissolved", "directors"))
+    compared = ", ".join(
+        f"('{issue}' AS issue, ours.{issue} AS registry_value, theirs.{issue} AS legacy_value)"
+        for issue in ("type", "name", "dissolved", "directors")
+    )
     issues = f"""IF(theirs IS NULL,
         array(('missing_in_legacy' AS issue, string(NULL) AS registry_value, string(NULL) AS legacy_value)),
         filter(array({compared}), pair -> NOT pair.registry_value <=> pair.legacy_value))"""
-    unregistered = registry.legacy_corporations.where(one_of("corp_type_cd", legal_types)).join(businesses.select("corp_num").distinct(), "corp_num", "left_anti")
+    unregistered = registry.legacy_corporations.where(one_of("corp_type_cd", legal_types)).join(
+        businesses.select("corp_num").distinct(), "corp_num", "left_anti"
+    )
     return union(
-        ours.join(theirs, "corp_num", "left").selectExpr("business_id", "IF(theirs IS NULL, NULL, corp_num) AS corp_num", f"inline({issues})"),
+        ours.join(theirs, "corp_num", "left").selectExpr(
+            "business_id", "IF(theirs IS NULL, NULL, corp_num) AS corp_num", f"inline({issues})"
+        ),
         unregistered.selectExpr("corp_num", "'missing_in_registry' AS issue"),
     )

@@ -51,7 +51,9 @@ def next_mark(inbound: DataFrame) -> int | None:
 def inbound_filings(loaded: DataFrame, registry: Registry) -> DataFrame:
     """Ledger rows for loaded events. Legacy filings need no payment, so they arrive as paid."""
     corporations = loaded.select("corp_num")
-    theirs = registry.replacing(**{name: among(registry.table(name), corporations) for name in ("legacy_events", "legacy_records")})
+    theirs = registry.replacing(
+        **{name: among(registry.table(name), corporations) for name in ("legacy_events", "legacy_records")}
+    )
     documents = legacy_filing_documents(loaded, theirs).selectExpr("event_id", "document AS filing_json")
     rows = extend(
         numbered(loaded, "id", ["event_id"], highest(registry.filings.select("id"))).join(documents, "event_id"),
@@ -73,7 +75,9 @@ def outbound_filings(registry: Registry) -> DataFrame:
     correction waits until its original has been sent; those of cooperatives are never sent.
     """
     filings = registry.filings
-    unsent = filings.where("status = 'COMPLETED' AND effective_date IS NOT NULL AND legacy_event_id IS NULL AND NOT filing_type <=> 'epoch'")
+    unsent = filings.where(
+        "status = 'COMPLETED' AND effective_date IS NOT NULL AND legacy_event_id IS NULL AND NOT filing_type <=> 'epoch'"
+    )
     body = {"annualReportDate": DATE, "annualGeneralMeetingDate": DATE, "orderDetails": FILLED, "resolution": FILLED}
     rows = legal_filings(unsent, body, doc={"correction": CORRECTION}).selectExpr(
         "id AS filing_id",
@@ -86,7 +90,9 @@ def outbound_filings(registry: Registry) -> DataFrame:
         "coalesce(doc.correction.correctedFilingId, id) AS original_id",
     )
     originals = filings.selectExpr("id AS original_id", "legacy_event_id AS original_event_id").dropna()
-    businesses = registry.businesses.select(*named(business_id="id", legal_type="legal_type", corp_num=corporation_number("identifier")))
+    businesses = registry.businesses.select(
+        *named(business_id="id", legal_type="legal_type", corp_num=corporation_number("identifier"))
+    )
     ready = (
         rows.join(businesses, "business_id")
         .join(originals, "original_id", "left")
@@ -97,10 +103,16 @@ def outbound_filings(registry: Registry) -> DataFrame:
         code=lookup(codes.OUTBOUND_CODES, "concat(legal_filing, '/', legal_type)"),
         user_id=f"IF(legal_type = 'CP', '{codes.COOPERATIVE_USER}', '{codes.COMPANY_USER}')",
     )
-    judged = materialize(_stopping_at_failure(materialize(coded), "business_id", "struct(filing_date, filing_id)", "code IS NULL", "sent"))
+    judged = materialize(
+        _stopping_at_failure(
+            materialize(coded), "business_id", "struct(filing_date, filing_id)", "code IS NULL", "sent"
+        )
+    )
     last_event = highest(registry.legacy_events.select("event_id"), filings.select("legacy_event_id"))
     order = ["filing_date", "filing_id", "length(legal_filing)", "legal_filing"]
-    return union(numbered(judged.where("outcome = 'sent'"), "event_id", order, last_event), judged.where("outcome != 'sent'"))
+    return union(
+        numbered(judged.where("outcome = 'sent'"), "event_id", order, last_event), judged.where("outcome != 'sent'")
+    )
 
 
 def outbound_events(sent: DataFrame, legacy_events: DataFrame) -> DataFrame:
@@ -123,7 +135,8 @@ def own_events(
 ) -> DataFrame:
     """The filing events that the registry wrote between two midnights, optionally narrowed."""
     events = filing_events(legacy_events).where(
-        one_of("user_id", (codes.COOPERATIVE_USER, codes.COMPANY_USER)) & F.col("event_timestmp").between(wall_clock(start), wall_clock(end))
+        one_of("user_id", (codes.COOPERATIVE_USER, codes.COMPANY_USER))
+        & F.col("event_timestmp").between(wall_clock(start), wall_clock(end))
     )
     if corporations:
         events = events.where(one_of("corp_num", corporations))
@@ -149,7 +162,9 @@ class Rollback:
         # Open records have no end event, so they are matched by their own id to keep the nulls apart.
         ended = registry.legacy_records.join(undone.selectExpr("event_id AS end_event_id"), "end_event_id")
         records = (
-            registry.legacy_records.join(undone.selectExpr("event_id AS start_event_id", "true AS undone"), "start_event_id", "left")
+            registry.legacy_records.join(
+                undone.selectExpr("event_id AS start_event_id", "true AS undone"), "start_event_id", "left"
+            )
             .join(ended.selectExpr("record_id", "true AS reopened"), "record_id", "left")
             .join(self._affected, "corp_num", "left")
         )
@@ -180,7 +195,9 @@ class Rollback:
         remaining = {
             "legacy_corporations": extend(corporations, last_agm_date="IF(lost_report, last_meeting, last_agm_date)"),
             "legacy_events": self._events.where("NOT deleted"),
-            "legacy_records": extend(self._records.where("NOT deleted"), end_event_id="IF(reopened, NULL, end_event_id)"),
+            "legacy_records": extend(
+                self._records.where("NOT deleted"), end_event_id="IF(reopened, NULL, end_event_id)"
+            ),
         }
         return {name: rows.select(*self._registry.table(name).columns) for name, rows in remaining.items()}
 

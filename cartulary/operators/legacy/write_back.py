@@ -61,7 +61,9 @@ def sent_bodies(sent: DataFrame, filings: DataFrame) -> DataFrame:
     sides = extend(sent.drop("body"), is_original="explode(array_distinct(array(false, filing_type <=> 'correction')))")
     sources = extend(sides, id="IF(is_original, original_id, filing_id)")
     documents = sources.join(among(filings.select("id", "filing_json"), sources.select("id")), "id")
-    return with_bodies(documents, _BODY).selectExpr(*_EVENT, "legal_filing", "filing_type", "legal_type", "effective_date", "bodies[legal_filing] AS body")
+    return with_bodies(documents, _BODY).selectExpr(
+        *_EVENT, "legal_filing", "filing_type", "legal_type", "effective_date", "bodies[legal_filing] AS body"
+    )
 
 
 def written_records(bodies: DataFrame, stored: DataFrame, today: date) -> tuple[DataFrame, DataFrame]:
@@ -70,12 +72,27 @@ def written_records(bodies: DataFrame, stored: DataFrame, today: date) -> tuple[
     A correction writes only the slots in which it differs from its original. If a later event has
     already ended what the original put there, staff have to decide what should stand.
     """
-    openings = materialize(_with_slot(union(_names(bodies), _translations(bodies), _offices(bodies), _share_classes(bodies), _parties(bodies), _states(bodies, stored, today))))
+    openings = materialize(
+        _with_slot(
+            union(
+                _names(bodies),
+                _translations(bodies),
+                _offices(bodies),
+                _share_classes(bodies),
+                _parties(bodies),
+                _states(bodies, stored, today),
+            )
+        )
+    )
     untouched, set_aside = _correction_limits(openings, stored)
     openings = openings.where("NOT is_original").join(union(untouched, set_aside), ["event_id", "slot"], "left_anti")
 
     appointments, departures = _director_changes(bodies.where("NOT is_original"))
-    replacements = openings.where("type_cd NOT IN ('RCC', 'LIQ') OR kind != 'party'").select("corp_num", "event_id", "slot").distinct()
+    replacements = (
+        openings.where("type_cd NOT IN ('RCC', 'LIQ') OR kind != 'party'")
+        .select("corp_num", "event_id", "slot")
+        .distinct()
+    )
     closings = extend(union(replacements, departures), closing="struct(event_id, cessation_dt)")
     opened = extend(union(openings.where("position IS NOT NULL"), _with_slot(appointments)), start_event_id="event_id")
     open_now = _with_slot(stored.where("end_event_id IS NULL")).join(bodies.select("corp_num").distinct(), "corp_num")
@@ -83,11 +100,22 @@ def written_records(bodies: DataFrame, stored: DataFrame, today: date) -> tuple[
 
     # Within an event, closings sort before the records that it starts. Stored records precede all events.
     order = ["event_id", "closing IS NULL"]
-    ended = Ordering(marks, ["corp_num", "slot"], order).scan(marks, replaced=following("IF(member IS NULL, closing, NULL)"))
+    ended = Ordering(marks, ["corp_num", "slot"], order).scan(
+        marks, replaced=following("IF(member IS NULL, closing, NULL)")
+    )
     ended = Ordering(marks, ["corp_num", "slot", "member"], order).scan(ended, departed=following("closing"))
-    records = extend(extend(ended.where("closing IS NULL"), ending="least(replaced, departed)"), end_event_id="ending.event_id", cessation_dt="coalesce(ending.cessation_dt, cessation_dt)")
+    records = extend(
+        extend(ended.where("closing IS NULL"), ending="least(replaced, departed)"),
+        end_event_id="ending.event_id",
+        cessation_dt="coalesce(ending.cessation_dt, cessation_dt)",
+    )
     records = materialize(records.where("record_id IS NULL OR end_event_id IS NOT NULL"))
-    new = numbered(records.where("record_id IS NULL"), "record_id", ["event_id", "slot", "position"], highest(stored.select("record_id")))
+    new = numbered(
+        records.where("record_id IS NULL"),
+        "record_id",
+        ["event_id", "slot", "position"],
+        highest(stored.select("record_id")),
+    )
     return shaped_like(stored, union(records.where("record_id IS NOT NULL"), new)), set_aside
 
 
@@ -99,7 +127,9 @@ def written_corporations(bodies: DataFrame, corporations: DataFrame) -> DataFram
         .where("legal_filing IN ('incorporationApplication', 'alteration', 'annualReport')")
         .groupBy("corp_num")
         .agg(
-            F.min(F.when(F.expr("filing_type = 'incorporationApplication'"), local_time("effective_date"))).alias("founded"),
+            F.min(F.when(F.expr("filing_type = 'incorporationApplication'"), local_time("effective_date"))).alias(
+                "founded"
+            ),
             *named(
                 legal_type="max(legal_type)",
                 altered_type=f"max_by({altered_type}, event_id) FILTER (WHERE {altered_type} IS NOT NULL)",
@@ -110,7 +140,9 @@ def written_corporations(bodies: DataFrame, corporations: DataFrame) -> DataFram
     )
     if "corp_frozen_type_cd" not in corporations.columns:
         corporations = extend(corporations, corp_frozen_type_cd="string(NULL)")
-    merged = changes.join(extend(corporations, is_stored="true"), "corp_num", "left").where("is_stored OR founded IS NOT NULL")
+    merged = changes.join(extend(corporations, is_stored="true"), "corp_num", "left").where(
+        "is_stored OR founded IS NOT NULL"
+    )
     return extend(
         merged,
         corp_type_cd="coalesce(altered_type, corp_type_cd, legal_type)",
@@ -126,7 +158,9 @@ def write_back_log(sent: DataFrame, records: DataFrame, set_aside: DataFrame) ->
         "record_id", "slot", "name", "stack(2, 'opened', start_event_id, 'closed', end_event_id) AS (action, event_id)"
     )
     logged = union(actions, set_aside.selectExpr("event_id", "slot", "'set_aside' AS action"))
-    return logged.join(sent, "event_id").select("filing_id", "event_id", "corp_num", "action", "slot", "record_id", "name")
+    return logged.join(sent, "event_id").select(
+        "filing_id", "event_id", "corp_num", "action", "slot", "record_id", "name"
+    )
 
 
 def _with_slot(records: DataFrame) -> DataFrame:
@@ -144,8 +178,13 @@ def _correction_limits(openings: DataFrame, stored: DataFrame) -> tuple[DataFram
         .groupBy("corp_num", "event_id", "filing_id", "original_event_id", "slot")
         .agg(F.bool_and("in_both").alias("unchanged"))
     )
-    ended = _with_slot(stored.where("end_event_id IS NOT NULL")).selectExpr("start_event_id AS original_event_id", "slot")
-    return slots.where("unchanged"), slots.where("NOT unchanged").join(ended, ended.columns, "left_semi").drop("unchanged")
+    ended = _with_slot(stored.where("end_event_id IS NOT NULL")).selectExpr(
+        "start_event_id AS original_event_id", "slot"
+    )
+    return (
+        slots.where("unchanged"),
+        slots.where("NOT unchanged").join(ended, ended.columns, "left_semi").drop("unchanged"),
+    )
 
 
 def _records(rows: DataFrame, kind: str, **columns) -> DataFrame:
@@ -157,19 +196,31 @@ def _names(bodies: DataFrame) -> DataFrame:
     chosen = "coalesce(body.nameRequest.legalName, body.legalName)"
     may_be_numbered = "body.nameRequest IS NOT NULL AND legal_filing IN ('alteration', 'incorporationApplication')"
     naming = bodies.where(f"{chosen} IS NOT NULL OR ({may_be_numbered})")
-    return _records(naming, "name", position="0", type_cd=f"IF({chosen} IS NULL, 'NB', 'CO')", text_value=f"coalesce({chosen}, corp_num || '{NUMBERED_NAME_SUFFIX}')")
+    return _records(
+        naming,
+        "name",
+        position="0",
+        type_cd=f"IF({chosen} IS NULL, 'NB', 'CO')",
+        text_value=f"coalesce({chosen}, corp_num || '{NUMBERED_NAME_SUFFIX}')",
+    )
 
 
 def _translations(bodies: DataFrame) -> DataFrame:
-    listed = bodies.where("body.nameTranslations IS NOT NULL").selectExpr("*", "posexplode_outer(array_compact(body.nameTranslations.name)) AS (position, name)")
+    listed = bodies.where("body.nameTranslations IS NOT NULL").selectExpr(
+        "*", "posexplode_outer(array_compact(body.nameTranslations.name)) AS (position, name)"
+    )
     return _records(listed, "name", type_cd="'TR'", text_value="upper(name)")
 
 
 def _offices(bodies: DataFrame) -> DataFrame:
     # An annual report only repeats the offices.
-    listed = bodies.where("legal_filing != 'annualReport'").selectExpr("*", "posexplode(body.offices) AS (position, office_type, entry)")
+    listed = bodies.where("legal_filing != 'annualReport'").selectExpr(
+        "*", "posexplode(body.offices) AS (position, office_type, entry)"
+    )
     office_codes = {office_type: code for code, office_type in OFFICE_TYPES.items()}
-    return _records(listed, "office", type_cd=lookup(office_codes, "office_type"), **_addresses()).dropna(subset="type_cd")
+    return _records(listed, "office", type_cd=lookup(office_codes, "office_type"), **_addresses()).dropna(
+        subset="type_cd"
+    )
 
 
 def _share_classes(bodies: DataFrame) -> DataFrame:
@@ -188,7 +239,9 @@ def _parties(bodies: DataFrame) -> DataFrame:
     roles = extend(listed, label="explode(array_distinct(entry.roles.roleType))")
     party_codes = {PARTY_ROLES[code]: code for code in ("DIR", "RCC", "LIQ")}
     appointed = "get(filter(entry.roles, role -> role.roleType = label), 0).appointmentDate"
-    return _records(roles, "party", type_cd=lookup(party_codes, "label"), appointment_dt=appointed, **_party()).dropna(subset="type_cd")
+    return _records(roles, "party", type_cd=lookup(party_codes, "label"), appointment_dt=appointed, **_party()).dropna(
+        subset="type_cd"
+    )
 
 
 def _states(bodies: DataFrame, stored: DataFrame, today: date) -> DataFrame:
@@ -207,11 +260,19 @@ def _states(bodies: DataFrame, stored: DataFrame, today: date) -> DataFrame:
 
 def _director_changes(bodies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The records of appointed and changed directors, and the names (``member``) whose records end."""
-    entries = bodies.where("legal_filing = 'changeOfDirectors'").selectExpr("*", "posexplode(body.directors) AS (position, entry)")
+    entries = bodies.where("legal_filing = 'changeOfDirectors'").selectExpr(
+        "*", "posexplode(body.directors) AS (position, entry)"
+    )
     staying = entries.where("array_size(entry.actions) > 0 AND array_contains(entry.actions, 'ceased') IS NOT TRUE")
     known_as = F.when(F.expr("array_contains(entry.actions, 'nameChanged')"), previous_name_key("entry.officer"))
     departures = entries.where("exists(entry.actions, action -> action != 'appointed')").select(
-        "corp_num", "event_id", *named(slot="'party/DIR'", member=known_as.otherwise(officer_name_key("entry.officer")), cessation_dt="entry.cessationDate")
+        "corp_num",
+        "event_id",
+        *named(
+            slot="'party/DIR'",
+            member=known_as.otherwise(officer_name_key("entry.officer")),
+            cessation_dt="entry.cessationDate",
+        ),
     )
     return _records(staying, "party", type_cd="'DIR'", appointment_dt="entry.appointmentDate", **_party()), departures
 
@@ -240,4 +301,7 @@ def _addresses() -> dict[str, Column]:
         )
         return F.when(F.expr(f"{address} IS NOT NULL"), lines)
 
-    return {"mailing_addr": legacy_address("entry.mailingAddress"), "delivery_addr": legacy_address("entry.deliveryAddress")}
+    return {
+        "mailing_addr": legacy_address("entry.mailingAddress"),
+        "delivery_addr": legacy_address("entry.deliveryAddress"),
+    }

@@ -41,14 +41,18 @@ def with_approval(name_requests: DataFrame) -> DataFrame:
     name_state = "CASE state WHEN 'APPROVED' THEN 'APPROVED' WHEN 'CONDITIONAL' THEN 'CONDITION' END"
     return extend(
         name_requests,
-        consumable=holds("state = 'APPROVED' OR (state = 'CONDITIONAL' AND coalesce(consent_flag, '') IN ('R', 'N', ''))"),
+        consumable=holds(
+            "state = 'APPROVED' OR (state = 'CONDITIONAL' AND coalesce(consent_flag, '') IN ('R', 'N', ''))"
+        ),
         approved_name=f"get(filter(names, choice -> choice.state = {name_state}), 0).name",
     )
 
 
 def name_request_status(registry: Registry) -> DataFrame:
     """Each request's use and expiry. One that would lapse before its filing takes effect is extended."""
-    citing = mentioning(registry.filings, ["nrNumber"]).where("transaction_id IS NULL OR status IN ('PAID', 'COMPLETED')")
+    citing = mentioning(registry.filings, ["nrNumber"]).where(
+        "transaction_id IS NULL OR status IN ('PAID', 'COMPLETED')"
+    )
     citations = (
         with_main_body(citing, _CITATION)
         .groupBy(F.col("body.nameRequest.nrNumber").alias("nr_number"))
@@ -91,5 +95,10 @@ def consumed_name_requests(registry: Registry) -> DataFrame:
     )
     requests = registry.name_requests.selectExpr("nr_number", "state", "NOT state <=> 'CONSUMED' AS stale")
     return consumed.join(requests, "nr_number", "left").selectExpr(
-        "filing_id", "legal_filing", "nr_number", "business_id", "state AS request_state", "stale IS TRUE AS needs_update"
+        "filing_id",
+        "legal_filing",
+        "nr_number",
+        "business_id",
+        "state AS request_state",
+        "stale IS TRUE AS needs_update",
     )

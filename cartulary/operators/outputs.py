@@ -75,7 +75,9 @@ REGISTRAR_TERMS = (date(1970, 1, 1), date(2012, 6, 1), date(2012, 7, 13), date(2
 def filing_display_names(registry: Registry) -> DataFrame:
     """The name to show for each filing, with its report year and what it corrects or is corrected by."""
     listed = registry.filings.dropna(subset=["business_id", "filing_type"])
-    listed = extend(listed, has_metadata="meta_data != ''", meta_data="IF(filing_type = 'annualReport', meta_data, NULL)")
+    listed = extend(
+        listed, has_metadata="meta_data != ''", meta_data="IF(filing_type = 'annualReport', meta_data, NULL)"
+    )
     read = with_metadata(listed, {"annualReport": {"annualReportFilingYear": INTEGER}})
     base = F.coalesce(
         lookup(DISPLAY_NAMES, "concat(filing_type, '/', legal_type)"),
@@ -84,7 +86,9 @@ def filing_display_names(registry: Registry) -> DataFrame:
     )
     year = F.expr("concat('(', meta.annualReport.annualReportFilingYear, ')')")
     names = extend(_with_type_at_filing(read, registry), name=F.concat_ws(" ", base, year))
-    names = materialize(names.select("id", "parent_filing_id", "filing_type", "status", "has_metadata", "legal_type", "name"))
+    names = materialize(
+        names.select("id", "parent_filing_id", "filing_type", "status", "has_metadata", "legal_type", "name")
+    )
     originals = (
         names.dropna(subset="parent_filing_id")
         .groupBy(F.col("parent_filing_id").alias("id"))
@@ -111,7 +115,9 @@ def filing_outputs(registry: Registry) -> DataFrame:
     filings = extend(filings, typed_entries="transform(entries, entry -> concat(entry, '/', legal_type))")
 
     extras = {
-        document: F.arrays_overlap("typed_entries", F.lit([f"{entry}/{kind}" for entry in rule for kind in rule[entry]]))
+        document: F.arrays_overlap(
+            "typed_entries", F.lit([f"{entry}/{kind}" for entry in rule for kind in rule[entry]])
+        )
         for document, rule in EXTRA_OUTPUTS.items()
     }
     extras["certificate"] &= F.expr("NOT filing_type <=> 'correction' OR meta.correction.toLegalName IS NOT NULL")
@@ -233,7 +239,9 @@ def _catalogue_facts(registry: Registry) -> DataFrame:
         .join(renamed, "id", "left")
     )
     identifier = F.coalesce(filled("identifier"), filled("temp_reg"))
-    return extend(issued, identifier=identifier, legal_type="coalesce(legal_type, requested_type)").dropna(subset="identifier")
+    return extend(issued, identifier=identifier, legal_type="coalesce(legal_type, requested_type)").dropna(
+        subset="identifier"
+    )
 
 
 def _renames() -> Column:

@@ -43,7 +43,9 @@ def party_roster(registry: Registry, days: Sequence[date]) -> DataFrame:
     parties = merge_roles(roles, ["on_date", "business_id"], ["name", "delivery_address_id", "mailing_address_id"])
     roster = parties.join(registry.businesses.selectExpr("id AS business_id", "legal_type"), "business_id")
     for kind in ("delivery", "mailing"):
-        addresses = current(registry.addresses_version).selectExpr(f"id AS {kind}_address_id", f"struct(street) AS {kind}")
+        addresses = current(registry.addresses_version).selectExpr(
+            f"id AS {kind}_address_id", f"struct(street) AS {kind}"
+        )
         roster = roster.join(addresses, f"{kind}_address_id", "left")
     withheld = "legal_type = 'CP' AND array_contains(roles, 'director')"
     return roster.selectExpr(
@@ -93,7 +95,9 @@ def shared_director_groups(registry: Registry) -> DataFrame:
     seats = materialize(directors.select("business_id", role_name_key().alias("name"), "postal_code"))
     people = seats.where("name != '' AND postal_code != ''")
     first_boards = people.groupBy("name", "postal_code").agg(F.min("business_id").alias("b"))
-    components = connected_components(people.join(first_boards, ["name", "postal_code"]).selectExpr("business_id AS a", "b"))
+    components = connected_components(
+        people.join(first_boards, ["name", "postal_code"]).selectExpr("business_id AS a", "b")
+    )
     sizes = components.groupBy(F.col("component").alias("group_id")).agg(*named(others="count(*)"))
     return (
         seats.select("business_id")

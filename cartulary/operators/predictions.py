@@ -33,8 +33,12 @@ def industry_code_suggestions(registry: Registry) -> DataFrame:
     descriptions = materialize(extend(descriptions, split=split))
     definitions = taxonomy.select("code", _words(F.concat_ws(" ", "class_title", "examples")).alias("words"))
     questions = descriptions.where("split IS NOT NULL")
-    answers = _naive_bayes(union(descriptions.where("split IS NULL"), definitions), questions.select("words").distinct())
-    return questions.join(answers, "words").selectExpr("record_id", "split", "code AS true_code", "suggested_code", "confidence")
+    answers = _naive_bayes(
+        union(descriptions.where("split IS NULL"), definitions), questions.select("words").distinct()
+    )
+    return questions.join(answers, "words").selectExpr(
+        "record_id", "split", "code AS true_code", "suggested_code", "confidence"
+    )
 
 
 def missed_report_risk(registry: Registry, learn_at: date, predict_at: date) -> DataFrame:
@@ -79,10 +83,14 @@ def _naive_bayes(examples: DataFrame, questions: DataFrame) -> DataFrame:
         # Rounded so that the order in which a sum was taken cannot break a tie.
         score=f"round(ln(texts) + lift - size(words) * ln(length + {SMOOTHING * vocabulary}D), 8)",
     )
-    ranked = scored.groupBy("words").agg(*named(best="max(struct(lift > 0 AS informed, score, code, texts))", scores="collect_list(score)"))
+    ranked = scored.groupBy("words").agg(
+        *named(best="max(struct(lift > 0 AS informed, score, code, texts))", scores="collect_list(score)")
+    )
     share = "1 / aggregate(sort_array(scores), 0D, (total, score) -> total + exp(score - best.score))"
     return ranked.selectExpr(
-        "words", "best.code AS suggested_code", f"IF(best.informed, {share}, best.texts / {all_texts or 1}) AS confidence"
+        "words",
+        "best.code AS suggested_code",
+        f"IF(best.informed, {share}, best.texts / {all_texts or 1}) AS confidence",
     )
 
 
@@ -106,7 +114,9 @@ def _filing_habits(registry: Registry, cut: date) -> DataFrame:
         f"legal_type IN ('CP', 'BEN') AND founding_date < {at} AND (dissolution_date < {at}) IS NOT TRUE"
     )
     habits = extend(
-        obliged.withColumnRenamed("id", "business_id").join(reports, "business_id", "left").fillna(0, ["reports", "recent"]),
+        obliged.withColumnRenamed("id", "business_id")
+        .join(reports, "business_id", "left")
+        .fillna(0, ["reports", "recent"]),
         silent_days=f"datediff({at}, coalesce(last_report, founding_date))",
         age_years=f"datediff({at}, founding_date) / 365.25D",
         missed="reported IS NOT TRUE",

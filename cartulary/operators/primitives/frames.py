@@ -45,7 +45,9 @@ def among(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame
     """
     [key] = keys.columns
     size = keys.selectExpr(f"coalesce(sum(16 + octet_length(string({key}))), 0)").first()[0]
-    return rows.join(F.broadcast(keys.dropna()) if size <= MAX_BROADCAST_BYTES else keys.distinct(), key, how).select(*rows.columns)
+    return rows.join(F.broadcast(keys.dropna()) if size <= MAX_BROADCAST_BYTES else keys.distinct(), key, how).select(
+        *rows.columns
+    )
 
 
 def updated(stored: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
@@ -59,5 +61,8 @@ def shaped_like(table: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows with exactly the table's columns; those that they lack are null."""
     present = set(rows.columns)
     return rows.selectExpr(
-        *(f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema)
+        *(
+            f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in table.schema
+        )
     )

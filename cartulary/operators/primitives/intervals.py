@@ -80,7 +80,9 @@ def _join_by_block(points: DataFrame, spans: DataFrame, key: str, at: str) -> Da
         .withColumn("_block", F.expr(f"explode(sequence(first DIV {BLOCK_SIZE}, last DIV {BLOCK_SIZE}))"))
         .drop("first", "last")
     )
-    return points.join(point_blocks, [key, at]).join(spans.join(span_blocks, [key, "valid_from", "valid_to"]), [key, "_block"])
+    return points.join(point_blocks, [key, at]).join(
+        spans.join(span_blocks, [key, "valid_from", "valid_to"]), [key, "_block"]
+    )
 
 
 def _search_tree(probes: DataFrame, candidates: DataFrame, key: str) -> DataFrame:

@@ -71,7 +71,9 @@ def _compare_level(pairs: DataFrame, skipped_keys: Sequence[str]) -> DataFrame:
     others = [name for name in pairs.columns if name not in ("path", "old", "new", "change")]
     skipped = "array(" + ", ".join(f"'{key}'" for key in skipped_keys) + ")::array<string>"
     # Equal values are dropped early, unless they hold an array: its elements may have no id to pair up by.
-    may_differ = "change IS NOT NULL OR exists(array(to_json(new)), text -> contains(text, '[') OR NOT text <=> to_json(old))"
+    may_differ = (
+        "change IS NOT NULL OR exists(array(to_json(new)), text -> contains(text, '[') OR NOT text <=> to_json(old))"
+    )
     opened = extend(
         pairs.where(may_differ),
         old_members=members("old"),

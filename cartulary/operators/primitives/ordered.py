@@ -114,7 +114,9 @@ class Ordering:
         totals = (
             sliced.where("_slice IS NOT NULL")
             .groupBy(*cell)
-            .agg(*(output.total(output.value, F.struct(*order)).alias(carried[name]) for name, output in outputs.items()))
+            .agg(
+                *(output.total(output.value, F.struct(*order)).alias(carried[name]) for name, output in outputs.items())
+            )
         )
         inherited = totals.select(
             F.struct(*cell).alias("_cell"),

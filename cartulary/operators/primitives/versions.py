@@ -63,7 +63,9 @@ def as_of(probes: DataFrame, held: DataFrame, key: str, name: str, ordering: Ord
     return merged.select(*probes.columns, F.expr("IF(transaction_id < _span.valid_to, _span.values, NULL)").alias(name))
 
 
-def with_business_as_of(filings: DataFrame, ledger: DataFrame, versions: DataFrame, columns: Sequence[str]) -> DataFrame:
+def with_business_as_of(
+    filings: DataFrame, ledger: DataFrame, versions: DataFrame, columns: Sequence[str]
+) -> DataFrame:
     """Add struct ``version``: the business at the transaction of each filing, taken from ``ledger``."""
     return as_of(filings, spans(versions, columns), "business_id", "version", history_ordering(ledger, versions))
 

@@ -54,16 +54,26 @@ def corrected_filings(filings: DataFrame, links: DataFrame, now: datetime) -> Da
     """The ledger rows that the links change: statuses, parents, and a comment on both filings."""
 
     def remark(text: str):
-        return F.when(F.expr("new_status != 'ERROR'"), record(staff_id="submitter_id", comment=text, created_at=F.lit(now)))
+        return F.when(
+            F.expr("new_status != 'ERROR'"), record(staff_id="submitter_id", comment=text, created_at=F.lit(now))
+        )
 
     on_corrections = links.select("new_status", *named(id="filing_id", remark=remark("comment")))
     on_originals = links.where("new_status != 'ERROR'").select(
-        *named(id="original_id", new_parent="IF(is_parent, filing_id, NULL)", remark=remark("concat_ws(' ', 'Corrected by filing', filing_id, 'on ' || corrected_on)"))
+        *named(
+            id="original_id",
+            new_parent="IF(is_parent, filing_id, NULL)",
+            remark=remark("concat_ws(' ', 'Corrected by filing', filing_id, 'on ' || corrected_on)"),
+        )
     )
     edits = (
         union(on_corrections, on_originals)
         .groupBy("id")
-        .agg(*named(new_status="max(new_status)", new_parent="max(new_parent)", remarks="sort_array(collect_list(remark))"))
+        .agg(
+            *named(
+                new_status="max(new_status)", new_parent="max(new_parent)", remarks="sort_array(collect_list(remark))"
+            )
+        )
     )
     return extend(
         filings.join(edits, "id"),

@@ -89,11 +89,20 @@ def completions(effects: DataFrame, states: DataFrame, now: datetime) -> DataFra
 
     A correction is held for staff unless it carries the corrected incorporation.
     """
-    outcomes = effects.join(states.select("filing_id", "before", "legal_name", "legal_type", "last_ar_year"), "filing_id", "left")
+    outcomes = effects.join(
+        states.select("filing_id", "before", "legal_name", "legal_type", "last_ar_year"), "filing_id", "left"
+    )
     renamed, retyped = "NOT before.legal_name <=> legal_name", "bodies['alteration'].business.legalType IS NOT NULL"
-    names = {"fromLegalName": f"IF({renamed}, before.legal_name, NULL)", "toLegalName": f"IF({renamed}, legal_name, NULL)"}
+    names = {
+        "fromLegalName": f"IF({renamed}, before.legal_name, NULL)",
+        "toLegalName": f"IF({renamed}, legal_name, NULL)",
+    }
     notes = {
-        "alteration": {**names, "fromLegalType": f"IF({retyped}, before.legal_type, NULL)", "toLegalType": f"IF({retyped}, legal_type, NULL)"},
+        "alteration": {
+            **names,
+            "fromLegalType": f"IF({retyped}, before.legal_type, NULL)",
+            "toLegalType": f"IF({retyped}, legal_type, NULL)",
+        },
         "annualReport": {
             "annualReportDate": "bodies['annualReport'].annualReportDate",
             "annualGeneralMeetingDate": "bodies['annualReport'].annualGeneralMeetingDate",
@@ -107,7 +116,9 @@ def completions(effects: DataFrame, states: DataFrame, now: datetime) -> DataFra
         legalFilings="legal_filings",
         **{key: F.when(F.array_contains("legal_filings", key), record(**note)) for key, note in notes.items()},
     )
-    held = "array_contains(legal_filings, 'correction') AND NOT array_contains(legal_filings, 'incorporationApplication')"
+    held = (
+        "array_contains(legal_filings, 'correction') AND NOT array_contains(legal_filings, 'incorporationApplication')"
+    )
     return outcomes.select(
         *named(
             id="filing_id",
@@ -125,12 +136,18 @@ def _setting(condition: str, value: Expr) -> Column:
 
 def _settings() -> dict[str, Column]:
     """What one filing sets each business column to."""
-    requested = ", ".join(f"bodies['{key}'].nameRequest.legalName, bodies['{key}'].legalName" for key in RENAMING_FILINGS)
-    name = F.coalesce(F.expr(f"coalesce({requested}, bodies['alteration'].nameRequest.legalName)"), numbered_name("identifier"))
+    requested = ", ".join(
+        f"bodies['{key}'].nameRequest.legalName, bodies['{key}'].legalName" for key in RENAMING_FILINGS
+    )
+    name = F.coalesce(
+        F.expr(f"coalesce({requested}, bodies['alteration'].nameRequest.legalName)"), numbered_name("identifier")
+    )
     naics = "coalesce(bodies['changeOfRegistration'].business.naics, bodies['conversion'].business.naics)"
     report_date = "coalesce(IF(legal_type = 'CP', report.annualGeneralMeetingDate, NULL), report.annualReportDate)"
     return {
-        "legal_name": _setting(f"coalesce({requested}) IS NOT NULL OR bodies['alteration'].nameRequest IS NOT NULL", name),
+        "legal_name": _setting(
+            f"coalesce({requested}) IS NOT NULL OR bodies['alteration'].nameRequest IS NOT NULL", name
+        ),
         "state": _setting("bodies['dissolution'] IS NOT NULL", "'HISTORICAL'"),
         "dissolution_date": _setting("bodies['dissolution'] IS NOT NULL", "effective_date"),
         "last_ar_date": _setting("report.annualReportDate IS NOT NULL", f"timestamp({report_date})"),

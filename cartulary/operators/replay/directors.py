@@ -33,7 +33,9 @@ ROWS_PER_BATCH = 10_000
 def director_entries(batch: DataFrame) -> DataFrame:
     """The entries of director changes. A legacy filing has no actions: it is a roster of the whole board."""
     changes = legal_filings(batch.dropna(subset="business_id"), {"directors": [DIRECTOR]}, ["changeOfDirectors"])
-    entries = changes.selectExpr("*", "legacy_event_id IS NOT NULL AS in_roster", "posexplode(body.directors) AS (position, entry)")
+    entries = changes.selectExpr(
+        "*", "legacy_event_id IS NOT NULL AS in_roster", "posexplode(body.directors) AS (position, entry)"
+    )
     renames = F.expr("NOT in_roster AND array_contains(entry.actions, 'nameChanged')")
     return _entries(
         entries,
@@ -49,7 +51,9 @@ def director_entries(batch: DataFrame) -> DataFrame:
 
 def restated_boards(batch: DataFrame) -> DataFrame:
     """The directors in transitions and corrected incorporations, as roster entries."""
-    bodies = legal_filings(batch.dropna(subset="business_id"), {"parties": [PARTY]}, ["transition", "incorporationApplication"])
+    bodies = legal_filings(
+        batch.dropna(subset="business_id"), {"parties": [PARTY]}, ["transition", "incorporationApplication"]
+    )
     directors = "filter(body.parties, party -> array_contains(party.roles.roleType, 'Director'))"
     return _entries(
         bodies.selectExpr("*", f"posexplode({directors}) AS (position, entry)"),
@@ -73,7 +77,9 @@ def director_changes(entries: DataFrame, directors: DataFrame, today: date) -> D
 
     touched = materialize(_fold(_with_name_groups(events, ordering)))
     listed = events.drop("origin").join(touched.drop("omitted_from"), ["business_id", "step"])
-    rosters = events.where(opens_roster).selectExpr("business_id", "rosters AS omitted_from", "step", "effective_date", "filing_id")
+    rosters = events.where(opens_roster).selectExpr(
+        "business_id", "rosters AS omitted_from", "step", "effective_date", "filing_id"
+    )
     omitted = touched.drop("step").join(rosters, ["business_id", "omitted_from"])
     return union(listed, extend(omitted, cessation_date=F.lit(today).cast("timestamp")))
 
@@ -86,7 +92,12 @@ def final_directors(batch: DataFrame, registry: Registry, today: date) -> DataFr
     changes = director_changes(entries, directors.select("id", "origin", "business_id", "name", "city"), today)
     return (
         changes.groupBy("origin", "business_id")
-        .agg(*named(last="max_by(struct(name, city), step) FILTER (WHERE name IS NOT NULL)", cessation_date="date(max(cessation_date))"))
+        .agg(
+            *named(
+                last="max_by(struct(name, city), step) FILTER (WHERE name IS NOT NULL)",
+                cessation_date="date(max(cessation_date))",
+            )
+        )
         .select("origin", "business_id", "last.*", "cessation_date")
     )
 
@@ -96,7 +107,14 @@ def _entries(listed: DataFrame, **columns) -> DataFrame:
         "business_id",
         "effective_date",
         "position",
-        *named(filing_id="id", key_length="length(legal_filing)", role="'director'", name=officer_name_key("entry.officer"), party=stored_party("entry"), **columns),
+        *named(
+            filing_id="id",
+            key_length="length(legal_filing)",
+            role="'director'",
+            name=officer_name_key("entry.officer"),
+            party=stored_party("entry"),
+            **columns,
+        ),
     )
 
 
@@ -105,7 +123,9 @@ def _with_name_groups(events: DataFrame, ordering: Ordering) -> DataFrame:
     if not ordering.has_large_groups:
         return extend(events, name_group="0L")
     renames = events.where(ordering.in_large_group() & F.col("known_as").isNotNull())
-    groups = connected_components(renames.selectExpr("xxhash64(business_id, name) AS a", "xxhash64(business_id, known_as) AS b"))
+    groups = connected_components(
+        renames.selectExpr("xxhash64(business_id, name) AS a", "xxhash64(business_id, known_as) AS b")
+    )
     labelled = extend(events, node="xxhash64(business_id, name)").join(groups, "node", "left")
     return extend(labelled, name_group=F.when(ordering.in_large_group(), F.coalesce("component", "node")).otherwise(0))
 
@@ -119,7 +139,9 @@ def _fold(events: DataFrame) -> DataFrame:
 
     The functions are nested so that they are sent to the workers by value.
     """
-    schema = pa.schema({"business_id": pa.int64(), "origin": pa.string(), "step": pa.int64(), "omitted_from": pa.int64()})
+    schema = pa.schema(
+        {"business_id": pa.int64(), "origin": pa.string(), "step": pa.int64(), "omitted_from": pa.int64()}
+    )
 
     def fold_group(group: Iterator[dict]) -> Iterator[tuple]:
         seats: dict[str, list] = {}
@@ -150,7 +172,9 @@ def _fold(events: DataFrame) -> DataFrame:
             yield from vacate(name)
 
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = groupby((event for batch in batches for event in batch.to_pylist()), itemgetter("business_id", "name_group"))
+        groups = groupby(
+            (event for batch in batches for event in batch.to_pylist()), itemgetter("business_id", "name_group")
+        )
         touches = ((business_id, *touch) for (business_id, _), group in groups for touch in fold_group(group))
         for rows in batched(touches, ROWS_PER_BATCH):
             yield pa.record_batch([list(values) for values in zip(*rows)], schema=schema)

@@ -23,14 +23,22 @@ DIGITS = 7
 
 def last_business_id(registry: Registry) -> int:
     """The highest business id that is stored or referred to."""
-    return highest(registry.businesses.select("id"), registry.businesses_version.select("id"), registry.filings.select("business_id"))
+    return highest(
+        registry.businesses.select("id"),
+        registry.businesses_version.select("id"),
+        registry.filings.select("business_id"),
+    )
 
 
 def last_numbers(businesses: DataFrame, issued: Mapping[str, int]) -> dict[str, int]:
     """Per prefix, the number after which new identifiers continue."""
     wellformed = businesses.where(F.col("identifier").rlike(rf"^({'|'.join(FIRST_NUMBERS)})[0-9]{{{DIGITS}}}\z"))
-    stored = dict(wellformed.groupBy(F.substring("identifier", 1, 2)).agg(F.expr("max(bigint(substr(identifier, 3)))")).collect())
-    return {prefix: max(first - 1, stored.get(prefix, 0), issued.get(prefix, 0)) for prefix, first in FIRST_NUMBERS.items()}
+    stored = dict(
+        wellformed.groupBy(F.substring("identifier", 1, 2)).agg(F.expr("max(bigint(substr(identifier, 3)))")).collect()
+    )
+    return {
+        prefix: max(first - 1, stored.get(prefix, 0), issued.get(prefix, 0)) for prefix, first in FIRST_NUMBERS.items()
+    }
 
 
 def new_businesses(batch: DataFrame, registry: Registry, issued: Mapping[str, int] | None = None) -> DataFrame:
@@ -81,4 +89,6 @@ def converted_businesses(batch: DataFrame, businesses: DataFrame, last_id: int)
     )
     corporations = described.dropna(subset="identifier").where(one_of("legal_type", CORPORATIONS))
     unregistered = corporations.join(businesses.select("identifier").distinct(), "identifier", "left_anti")
-    return numbered(materialize(last_row(unregistered, ["identifier"], ["-filing_id"])), "business_id", ["filing_id"], last_id)
+    return numbered(
+        materialize(last_row(unregistered, ["identifier"], ["-filing_id"])), "business_id", ["filing_id"], last_id
+    )

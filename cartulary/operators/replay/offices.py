@@ -34,7 +34,9 @@ def filed_offices(batch: DataFrame, types: Sequence[str] = (*AMENDING_FILINGS, *
 
     A legal filing that replaces removes all other addresses of the business first.
     """
-    bodies = legal_filings(batch.dropna(subset="business_id"), {"offices": OFFICES, "custodialOffice": BOTH_ADDRESSES}, types)
+    bodies = legal_filings(
+        batch.dropna(subset="business_id"), {"offices": OFFICES, "custodialOffice": BOTH_ADDRESSES}, types
+    )
     written = "IF(legal_filing = 'dissolution', map('custodialOffice', body.custodialOffice), body.offices)"
     offices = bodies.select(
         "business_id",
@@ -44,7 +46,9 @@ def filed_offices(batch: DataFrame, types: Sequence[str] = (*AMENDING_FILINGS, *
             replaces=~one_of("legal_filing", AMENDING_FILINGS),
         ),
     )
-    return offices.select("*", each_address("office")).select(*SLOT, "step", "replaces", stored_address("address").alias("address"))
+    return offices.select("*", each_address("office")).select(
+        *SLOT, "step", "replaces", stored_address("address").alias("address")
+    )
 
 
 def final_offices(stored: DataFrame, filed: DataFrame) -> DataFrame:
@@ -69,6 +73,10 @@ def office_changes(stored: DataFrame, filed: DataFrame) -> DataFrame:
     lives = Ordering(filed, ["business_id"], ["step"]).scan(
         union(touched, written, replacements), "replacement IS NULL", removed_at=following("replacement")
     )
-    removed = lives.where("replacement IS NULL AND removed_at IS NOT NULL").selectExpr(*SLOT, "address_id", "removed_at AS step")
+    removed = lives.where("replacement IS NULL AND removed_at IS NOT NULL").selectExpr(
+        *SLOT, "address_id", "removed_at AS step"
+    )
     changes = extend(union(written, removed), transaction_id="step.transaction_id")
-    return last_row(changes, [*SLOT, "address_id", "transaction_id"], ["step", "address IS NOT NULL"]).drop("step", "replaces")
+    return last_row(changes, [*SLOT, "address_id", "transaction_id"], ["step", "address IS NOT NULL"]).drop(
+        "step", "replaces"
+    )

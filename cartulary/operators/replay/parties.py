@@ -42,7 +42,11 @@ def stored_party(entry: str) -> Column:
         identifier=f"{officer}.identifier",
         email=f"{officer}.email",
     )
-    return record(officer=stored_officer, delivery=stored_address(f"{entry}.deliveryAddress"), mailing=stored_address(f"{entry}.mailingAddress"))
+    return record(
+        officer=stored_officer,
+        delivery=stored_address(f"{entry}.deliveryAddress"),
+        mailing=stored_address(f"{entry}.mailingAddress"),
+    )
 
 
 def starting_roles(registry: Registry, *roles: str) -> DataFrame:
@@ -57,7 +61,10 @@ def resolve_filed_parties(batch: DataFrame, party_roles_version: DataFrame) -> D
         read.selectExpr("id AS filing_id", "business_id", "posexplode(body.parties) AS (party_position, party)"),
         name=officer_name_key("party.officer"),
         is_organization=joined_words("party.officer.organizationName") != "",
-        is_person=joined_words("party.officer.firstName", officer_middle_name("party.officer"), "party.officer.lastName") != "",
+        is_person=joined_words(
+            "party.officer.firstName", officer_middle_name("party.officer"), "party.officer.lastName"
+        )
+        != "",
     )
     stored = (
         current(party_roles_version)
@@ -65,7 +72,9 @@ def resolve_filed_parties(batch: DataFrame, party_roles_version: DataFrame) -> D
         .agg(F.min_by("party_id", "id").alias("party_id"))
         .where("name != ''")
     )
-    roles = parties.join(stored, ["business_id", "name"], "left").selectExpr("*", "posexplode(party.roles) AS (role_position, listed)")
+    roles = parties.join(stored, ["business_id", "name"], "left").selectExpr(
+        "*", "posexplode(party.roles) AS (role_position, listed)"
+    )
     return extend(roles, role=role_code("listed.roleType")).select(
         "filing_id",
         "party_position",
@@ -84,7 +93,13 @@ def resolve_filed_parties(batch: DataFrame, party_roles_version: DataFrame) -> D
 def listed_roles(batch: DataFrame) -> DataFrame:
     """A role change that appoints each party of each main body to each of its known roles."""
     read = with_main_body(mentioning(batch, ["parties"]), {"parties": [PARTY]})
-    parties = read.selectExpr("id AS filing_id", "filing_type", "business_id", "effective_date", "posexplode(body.parties) AS (position, entry)")
+    parties = read.selectExpr(
+        "id AS filing_id",
+        "filing_type",
+        "business_id",
+        "effective_date",
+        "posexplode(body.parties) AS (position, entry)",
+    )
     roles = parties.selectExpr("*", "posexplode(entry.roles) AS (role_position, listed)")
     return extend(
         roles,
@@ -114,7 +129,9 @@ def owner_changes(batch: DataFrame, owners: DataFrame, last_name_only: bool = Fa
     )
     party = ["business_id", "party_id"]
     mentions = entries.where("party_id IS NOT NULL")
-    restated = (last_row(mentions, party, CHANGE_ORDER) if last_name_only else mentions).join(owners.select(*party, "origin"), party)
+    restated = (last_row(mentions, party, CHANGE_ORDER) if last_name_only else mentions).join(
+        owners.select(*party, "origin"), party
+    )
 
     owner_role = "get(filter(entry.roles, role -> role.roleType IN ('Proprietor', 'Partner')), 0)"
     added = extend(
@@ -124,16 +141,24 @@ def owner_changes(batch: DataFrame, owners: DataFrame, last_name_only: bool = Fa
         appointment_date=f"coalesce(timestamp({owner_role}.appointmentDate), effective_date)",
     )
     last_lists = union(
-        owners.join(_first_omissions(mentions), party, "left").selectExpr("business_id", "origin", "coalesce(omitted_from, 1) AS list_no"),
+        owners.join(_first_omissions(mentions), party, "left").selectExpr(
+            "business_id", "origin", "coalesce(omitted_from, 1) AS list_no"
+        ),
         added.selectExpr("business_id", "origin", "list_no + 1 AS list_no"),
     )
-    ceased = extend(last_lists.join(lists.drop("parties"), ["business_id", "list_no"]), cessation_date="effective_date", ceased_by="filing_id")
+    ceased = extend(
+        last_lists.join(lists.drop("parties"), ["business_id", "list_no"]),
+        cessation_date="effective_date",
+        ceased_by="filing_id",
+    )
     return union(restated, added, ceased).drop("entry", "list_no", "party_id")
 
 
 def final_owners(batch: DataFrame, registry: Registry) -> DataFrame:
     """Every starting or added proprietor and partner after the filings, and the filing that ceased it."""
-    owners = materialize(starting_roles(registry, *OWNER_ROLES).select("origin", "business_id", "party_id", "role", "name"))
+    owners = materialize(
+        starting_roles(registry, *OWNER_ROLES).select("origin", "business_id", "party_id", "role", "name")
+    )
     last_name = f"max_by(name, struct({', '.join(CHANGE_ORDER)})) FILTER (WHERE name IS NOT NULL)"
     return (
         union(owners, owner_changes(batch, owners, last_name_only=True))
@@ -145,7 +170,9 @@ def final_owners(batch: DataFrame, registry: Registry) -> DataFrame:
 def _first_omissions(mentions: DataFrame) -> DataFrame:
     """Per mentioned party, the first list without it: list 1, or one that directly follows a mention."""
     return (
-        mentions.selectExpr("business_id", "party_id", "stack(3, list_no, true, list_no + 1, false, 1L, false) AS (list, listed)")
+        mentions.selectExpr(
+            "business_id", "party_id", "stack(3, list_no, true, list_no + 1, false, 1L, false) AS (list, listed)"
+        )
         .groupBy("business_id", "party_id", "list")
         .agg(F.bool_or("listed").alias("listed"))
         .where("NOT listed")

@@ -12,7 +12,15 @@ from cartulary.operators.replay.offices import SLOT
 from cartulary.session import materialize
 from cartulary.sources.registry import Registry
 
-OFFICER_COLUMNS = ("party_type", "first_name", "middle_initial", "last_name", "organization_name", "identifier", "email")
+OFFICER_COLUMNS = (
+    "party_type",
+    "first_name",
+    "middle_initial",
+    "last_name",
+    "organization_name",
+    "identifier",
+    "email",
+)
 _DETAILS = (*OFFICER_COLUMNS, "delivery_address_id", "mailing_address_id")
 _IDENTITY = ("id", "business_id", "filing_id", "party_id", "role", "appointment_date")
 
@@ -25,7 +33,9 @@ def draft_roles(changes: DataFrame, registry: Registry) -> DataFrame:
     """
     roles = registry.party_roles_version
     last_role, last_party, last_reference = roles.selectExpr(
-        "coalesce(max(id), 0)", "coalesce(max(party_id), 0)", "coalesce(max(greatest(delivery_address_id, mailing_address_id)), 0)"
+        "coalesce(max(id), 0)",
+        "coalesce(max(party_id), 0)",
+        "coalesce(max(greatest(delivery_address_id, mailing_address_id)), 0)",
     ).first()
     last_address = max(last_reference, highest(registry.addresses_version.select("id")))
 
@@ -79,7 +89,10 @@ def address_rows(drafts: DataFrame, offices: DataFrame, registry: Registry) -> D
     """One row per address and transaction: the drafted roles' addresses, and the office changes."""
     both = "stack(2, delivery_address_id, 'delivery', delivery, mailing_address_id, 'mailing', mailing)"
     homes = drafts.selectExpr("transaction_id", "operation_type", f"{both} AS (id, address_type, address)")
-    references = (roles.selectExpr("greatest(delivery_address_id, mailing_address_id)") for roles in (drafts, registry.party_roles_version))
+    references = (
+        roles.selectExpr("greatest(delivery_address_id, mailing_address_id)")
+        for roles in (drafts, registry.party_roles_version)
+    )
     last_address = highest(registry.addresses_version.select("id"), *references)
 
     offices = materialize(offices)

@@ -45,11 +45,15 @@ def with_structure(filings: DataFrame, share_class: dict) -> DataFrame:
 
 def share_structure_history(filings: DataFrame) -> DataFrame:
     """Every share class (``series_position`` -1) and series, valid until the next list replaces them."""
-    lists = with_structure(mentioning(applied(filings), ["shareClasses"]), SHARE_CLASS).where("share_classes IS NOT NULL")
+    lists = with_structure(mentioning(applied(filings), ["shareClasses"]), SHARE_CLASS).where(
+        "share_classes IS NOT NULL"
+    )
     lists = _in_ledger_order(filings).scan(lists, end_transaction_id=following("transaction_id"))
     classes = lists.selectExpr("*", "posexplode(share_classes) AS (class_position, class)")
     rows = extend(classes, series_position="explode(sequence(-1, coalesce(array_size(class.series), 0) - 1))")
-    own = F.when(F.expr("series_position < 0"), F.col("class").dropFields("hasParValue", "parValue", "currency", "series"))
+    own = F.when(
+        F.expr("series_position < 0"), F.col("class").dropFields("hasParValue", "parValue", "currency", "series")
+    )
     rows = extend(rows, own=own.otherwise(F.expr("get(class.series, series_position)")))
     return rows.selectExpr(
         "id AS filing_id",
@@ -71,7 +75,9 @@ def translation_history(filings: DataFrame) -> DataFrame:
     read = with_structure(mentioning(applied(filings), ["nameTranslations"]), {}).where("translations IS NOT NULL")
     entries = "transform(filter(translations, entry -> entry.name IS NOT NULL), entry -> (entry.id, upper(entry.name) AS name))"
     lists = _in_ledger_order(filings).scan(
-        extend(read, entries=entries), before=preceding("entries.name"), after=following("struct(transaction_id, entries)")
+        extend(read, entries=entries),
+        before=preceding("entries.name"),
+        after=following("struct(transaction_id, entries)"),
     )
     kept_id = "arrays_overlap(filter(entries, entry -> entry.name = alias).id, after.entries.id)"
     edges = extend(lists, alias="explode(array_distinct(entries.name))").selectExpr(
@@ -86,19 +92,28 @@ def translation_history(filings: DataFrame) -> DataFrame:
     )
     edges = materialize(edges.where("begins OR ending IS NOT NULL"))
     runs = scan(edges, ["business_id", "alias"], LEDGER_ORDER, later=following("ending")).where("begins")
-    return extend(runs, ending="coalesce(ending, later)").selectExpr("id AS filing_id", "alias", "business_id", "transaction_id", "ending.*")
+    return extend(runs, ending="coalesce(ending, later)").selectExpr(
+        "id AS filing_id", "alias", "business_id", "transaction_id", "ending.*"
+    )
 
 
 def resolution_register(filings: DataFrame) -> DataFrame:
     """Special resolutions (``position`` -1) and the resolutions behind share changes, numbered per business."""
     shape = {
-        "specialResolution": {"resolution": TEXT, "resolutionDate": DATE, "signingDate": DATE, "signatory": {"givenName": TEXT, "familyName": TEXT}},
+        "specialResolution": {
+            "resolution": TEXT,
+            "resolutionDate": DATE,
+            "signingDate": DATE,
+            "signatory": {"givenName": TEXT, "familyName": TEXT},
+        },
         "alteration": {"shareStructure": {"resolutionDates": [DATE]}},
     }
     read = with_document(mentioning(applied(filings), ["specialResolution", "resolutionDates"]), shape)
     read = extend(read, dates="doc.alteration.shareStructure.resolutionDates")
     rows = extend(read, position="explode(sequence(-1, coalesce(array_size(dates), 0) - 1))")
-    rows = extend(rows, special="IF(position < 0, doc.specialResolution, NULL)").where("position >= 0 OR special IS NOT NULL")
+    rows = extend(rows, special="IF(position < 0, doc.specialResolution, NULL)").where(
+        "position >= 0 OR special IS NOT NULL"
+    )
     details = {
         "resolution_date": "coalesce(special.resolutionDate, get(dates, position))",
         "signing_date": "special.signingDate",
@@ -106,18 +121,25 @@ def resolution_register(filings: DataFrame) -> DataFrame:
         "text_length": "length(special.resolution)",
     }
     numbered = _in_ledger_order(filings).scan(extend(rows, **details), "position", resolution_no=running_count())
-    return numbered.selectExpr("id AS filing_id", "position", "business_id", "transaction_id", "resolution_no", *details)
+    return numbered.selectExpr(
+        "id AS filing_id", "position", "business_id", "transaction_id", "resolution_no", *details
+    )
 
 
 def attached_files(filings: DataFrame) -> DataFrame:
     """The rules, memoranda and dissolution affidavits that cooperatives have filed."""
-    shape = {"incorporationApplication": {"cooperative": COOPERATIVE_FILES}, "dissolution": {"affidavitFileKey": FILLED, "affidavitFileName": FILLED}}
+    shape = {
+        "incorporationApplication": {"cooperative": COOPERATIVE_FILES},
+        "dissolution": {"affidavitFileKey": FILLED, "affidavitFileName": FILLED},
+    }
     carrying = applied(filings).where("filing_type IN ('incorporationApplication', 'dissolution')")
     read = extend(with_document(carrying, shape), founding="doc.incorporationApplication.cooperative")
     files = """stack(3, 'coop_rules', founding.rulesFileKey, founding.rulesFileName,
                         'coop_memorandum', founding.memorandumFileKey, founding.memorandumFileName,
                         'affidavit', doc.dissolution.affidavitFileKey, doc.dissolution.affidavitFileName)"""
-    listed = read.selectExpr("id AS filing_id", "business_id", "transaction_id", f"{files} AS (type, file_key, file_name)")
+    listed = read.selectExpr(
+        "id AS filing_id", "business_id", "transaction_id", f"{files} AS (type, file_key, file_name)"
+    )
     return listed.dropna(subset="file_key").select("*", *named(content_type="substring_index(file_name, '.', -1)"))
 
 

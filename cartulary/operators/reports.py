@@ -33,7 +33,9 @@ def daily_filings(registry: Registry, today: date) -> DataFrame:
     filed = (
         registry.filings.where(_on_local_days("filing_date", F.lit(today - timedelta(days=1)), F.lit(today)))
         .where("filing_type IN ('incorporationApplication', 'alteration')")
-        .join(registry.businesses.selectExpr("id AS business_id", "identifier", "legal_name", "legal_type"), "business_id")
+        .join(
+            registry.businesses.selectExpr("id AS business_id", "identifier", "legal_name", "legal_type"), "business_id"
+        )
         .join(registry.registry_users.selectExpr("id AS submitter_id", "username"), "submitter_id")
         .select(
             *named(section=first_that_holds(sections), filing_id="id"),
@@ -55,7 +57,9 @@ def daily_filings(registry: Registry, today: date) -> DataFrame:
 def monthly_coop_filings(registry: Registry, today: date) -> DataFrame:
     """Filings completed per cooperative in the month that ended yesterday, and their total."""
     first_day = F.date_add(F.add_months(F.lit(today - timedelta(days=1)), -1), 1)
-    cooperatives = registry.businesses.where("legal_type = 'CP'").selectExpr("id AS business_id", "identifier", "legal_name")
+    cooperatives = registry.businesses.where("legal_type = 'CP'").selectExpr(
+        "id AS business_id", "identifier", "legal_name"
+    )
     completed = (
         registry.filings.where("status = 'COMPLETED'")
         .where(_on_local_days("completion_date", first_day, F.lit(today)))
@@ -76,7 +80,9 @@ def registry_statistics(registry: Registry, today: date, legal_types: Sequence[s
         businesses = businesses.where(one_of("legal_type", legal_types))
         directors = directors.join(businesses.selectExpr("id AS business_id"), "business_id", "left_semi")
 
-    milestones = businesses.selectExpr("stack(2, 'formed', founding_date, 'dissolved', dissolution_date) AS (section, moment)")
+    milestones = businesses.selectExpr(
+        "stack(2, 'formed', founding_date, 'dissolved', dissolution_date) AS (section, moment)"
+    )
     by_year = (
         milestones.where(local_date("moment") > F.add_months(F.lit(today), -12 * STATISTICS_YEARS))
         .groupBy("section", F.year(local_date("moment")).cast("string").alias("label"))
@@ -102,7 +108,9 @@ def registry_statistics(registry: Registry, today: date, legal_types: Sequence[s
 
 def processing_time_percentiles(filings: DataFrame) -> DataFrame:
     """Seconds from being paid and effective to being applied, by filing type and year, from a mergeable sketch."""
-    timed = filings.where("status = 'COMPLETED'").dropna(subset=["filing_type", "payment_completion_date", "completion_date"])
+    timed = filings.where("status = 'COMPLETED'").dropna(
+        subset=["filing_type", "payment_completion_date", "completion_date"]
+    )
     wait = "(unix_micros(completion_date) - unix_micros(greatest(payment_completion_date, effective_date))) / 1e6"
     return (
         extend(timed, wait=wait)

@@ -21,7 +21,16 @@ from cartulary.sources.registry import Registry
 WITH_OFFICES = ("incorporationApplication", "annualReport", "changeOfAddress")
 WITH_PARTIES = ("incorporationApplication", "annualReport", "changeOfDirectors")
 
-_BUSINESS_COLUMNS = ("identifier", "legal_name", "legal_type", "state", "tax_id", "founding_date", "last_ar_date", "restriction_ind")
+_BUSINESS_COLUMNS = (
+    "identifier",
+    "legal_name",
+    "legal_type",
+    "state",
+    "tax_id",
+    "founding_date",
+    "last_ar_date",
+    "restriction_ind",
+)
 
 
 def filing_revisions(registry: Registry) -> DataFrame:
@@ -33,7 +42,9 @@ def filing_revisions(registry: Registry) -> DataFrame:
     ``repaired`` document if staff made one. All others show the ``stored`` one.
     """
     filings = registry.filings
-    rebuildable = applied(filings).where(F.expr("status = 'COMPLETED'") & one_of("filing_type", {*WITH_OFFICES, *WITH_PARTIES}))
+    rebuildable = applied(filings).where(
+        F.expr("status = 'COMPLETED'") & one_of("filing_type", {*WITH_OFFICES, *WITH_PARTIES})
+    )
     probes = rebuildable.selectExpr("id AS filing_id", "filing_type", *MOMENT)
     businesses, offices, parties = concurrently(
         registry.spark,
@@ -43,7 +54,9 @@ def filing_revisions(registry: Registry) -> DataFrame:
     )
     businesses = materialize(businesses.where("version IS NOT NULL").selectExpr("filing_id AS id", "version"))
     known = rebuildable.join(businesses, "id").join(offices, "id", "left").join(parties, "id", "left")
-    rebuilt = extend(read_json(known, "filing_json", "filing", filed=Keyed(ANY)), origin="'history'", document=_rebuilt_document())
+    rebuilt = extend(
+        read_json(known, "filing_json", "filing", filed=Keyed(ANY)), origin="'history'", document=_rebuilt_document()
+    )
 
     is_repaired = "status IN ('PAID', 'PENDING') AND tech_correction_json != ''"
     others = extend(
@@ -51,18 +64,30 @@ def filing_revisions(registry: Registry) -> DataFrame:
         origin=f"IF({is_repaired}, 'repaired', 'stored')",
         document=f"IF({is_repaired}, tech_correction_json, filing_json)",
     )
-    return union(*(part.selectExpr("id AS filing_id", "business_id", "filing_type", "status", "origin", "document") for part in (rebuilt, others)))
+    return union(
+        *(
+            part.selectExpr("id AS filing_id", "business_id", "filing_type", "status", "origin", "document")
+            for part in (rebuilt, others)
+        )
+    )
 
 
 def _written(address: str) -> Column:
     """A struct of stored address columns as documents write it."""
-    return F.when(F.expr(f"{address} IS NOT NULL"), record(**{key: f"{address}.{name}" for name, key in ADDRESS_FIELDS.items()}))
+    return F.when(
+        F.expr(f"{address} IS NOT NULL"), record(**{key: f"{address}.{name}" for name, key in ADDRESS_FIELDS.items()})
+    )
 
 
 def _offices(probes: DataFrame, registry: Registry) -> DataFrame:
     """Per filing ``id``, its business's ``offices`` as JSON."""
     addresses = offices_as_of(probes, registry, list(ADDRESS_FIELDS)).withColumn("address", F.struct(*ADDRESS_FIELDS))
-    both = record(**{key: F.max_by(_written("address"), F.expr(f"IF(address_type = '{kind}', id, NULL)")) for kind, key in ADDRESS_KEYS.items()})
+    both = record(
+        **{
+            key: F.max_by(_written("address"), F.expr(f"IF(address_type = '{kind}', id, NULL)"))
+            for kind, key in ADDRESS_KEYS.items()
+        }
+    )
     return (
         addresses.groupBy("filing_id", "office_type")
         .agg(both.alias("office"))
@@ -89,7 +114,9 @@ def _parties(probes: DataFrame, registry: Registry) -> DataFrame:
         email=filled("email"),
     )
     shown = extend(roles.where("filing_type = 'incorporationApplication' OR role = 'director'"), officer=officer)
-    parties = with_party_addresses(merge_roles(shown, ["filing_id", "transaction_id"], ["officer", *details]), addresses)
+    parties = with_party_addresses(
+        merge_roles(shown, ["filing_id", "transaction_id"], ["officer", *details]), addresses
+    )
     party = record(
         officer="officer",
         deliveryAddress=_written("delivery"),
@@ -97,7 +124,9 @@ def _parties(probes: DataFrame, registry: Registry) -> DataFrame:
         appointmentDate="date(appointment_date)",
         roles=F.transform("roles", lambda role: record(roleType=role_label(role))),
     )
-    return parties.groupBy(F.col("filing_id").alias("id")).agg(F.to_json(F.sort_array(F.collect_list(party))).alias("parties"))
+    return parties.groupBy(F.col("filing_id").alias("id")).agg(
+        F.to_json(F.sort_array(F.collect_list(party))).alias("parties")
+    )
 
 
 def _rebuilt_document() -> Column:
@@ -113,7 +142,9 @@ def _rebuilt_document() -> Column:
     reported = as_json(f"coalesce({filed_date}, string(date(version.last_ar_date)))")
     filing = json_object(
         "filed",
-        header=envelope("header", name="filing_type", filingId="id", status="status", effectiveDate=iso_time("effective_date")),
+        header=envelope(
+            "header", name="filing_type", filingId="id", status="status", effectiveDate=iso_time("effective_date")
+        ),
         business=envelope(
             "business",
             identifier="version.identifier",

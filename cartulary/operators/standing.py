@@ -110,5 +110,7 @@ def standing_by_month(registry: Registry, first_month: date, last_month: date) -
     )
     in_good_standing = F.expr("dissolution_date IS NULL") & (dates.standing_lapses_at() > F.col("month_start"))
     return months.groupBy("month_start", *named(legal_type="coalesce(legal_type, 'unknown')")).agg(
-        *named(businesses="count(*)", dissolved="count(dissolution_date)", in_good_standing=F.count_if(in_good_standing))
+        *named(
+            businesses="count(*)", dissolved="count(dissolution_date)", in_good_standing=F.count_if(in_good_standing)
+        )
     )

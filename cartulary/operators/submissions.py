@@ -81,7 +81,15 @@ def forbidden_submissions(submissions: DataFrame, businesses: DataFrame) -> Data
         asked="coalesce(doc.restoration.type, filing_type)",
     ).join(businesses.selectExpr("id AS business_id", "state", "legal_type", "admin_freeze"), "business_id")
     reasons = {"frozen": "admin_freeze", "not_allowed": ~holds(F.array_contains(permitted_filings(), F.col("asked")))}
-    found = judged.select(*named(filing_id="id", business_id="business_id", actor="actor", filing_type="asked", reason=first_that_holds(reasons)))
+    found = judged.select(
+        *named(
+            filing_id="id",
+            business_id="business_id",
+            actor="actor",
+            filing_type="asked",
+            reason=first_that_holds(reasons),
+        )
+    )
     return found.dropna(subset="reason")
 
 

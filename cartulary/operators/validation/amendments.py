@@ -33,7 +33,9 @@ def check_alterations(submissions: DataFrame, name_requests: DataFrame) -> DataF
         "nameRequest": NAME_REQUEST,
         "shareStructure": {"resolutionDates": [TEXT], "shareClasses": [{**rights, "series": [rights]}]},
     }
-    alterations = legal_filings(submissions, body, ["alteration"], {"business": {"legalType": TEXT, "legalName": FILLED}})
+    alterations = legal_filings(
+        submissions, body, ["alteration"], {"business": {"legalType": TEXT, "legalName": FILLED}}
+    )
     rules = {
         "request_unknown": "body.nameRequest.nrNumber IS NOT NULL AND request IS NULL",
         "request_type": F.expr("request IS NOT NULL") & none_of("request.type", ALTERATION_REQUEST_TYPES),
@@ -52,7 +54,9 @@ def check_alterations(submissions: DataFrame, name_requests: DataFrame) -> DataF
 def check_dissolutions(submissions: DataFrame) -> DataFrame:
     """Problems with the kind of dissolution, a cooperative's statements, and who keeps the records."""
     body = {
-        **dict.fromkeys(("dissolutionType", "dissolutionStatementType", "affidavitFileKey", "affidavitFileName"), FILLED),
+        **dict.fromkeys(
+            ("dissolutionType", "dissolutionStatementType", "affidavitFileKey", "affidavitFileName"), FILLED
+        ),
         "parties": [{"roles": ROLE_TYPES, **BOTH_ADDRESSES}],
     }
     dissolutions = extend(

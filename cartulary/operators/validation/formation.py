@@ -59,7 +59,9 @@ def check_incorporations(submissions: DataFrame, now: datetime) -> DataFrame:
 
 def check_share_structures(submissions: DataFrame) -> DataFrame:
     """Share classes and series with a name used before, or with missing or excessive amounts."""
-    bodies = legal_filings(submissions, {"shareStructure": {"shareClasses": [SHARE_CLASS]}}, ["incorporationApplication", "alteration"])
+    bodies = legal_filings(
+        submissions, {"shareStructure": {"shareClasses": [SHARE_CLASS]}}, ["incorporationApplication", "alteration"]
+    )
     in_reading_order = """flatten(transform(body.shareStructure.shareClasses, (class, class_position) ->
         transform(sequence(-1, coalesce(array_size(class.series), 0) - 1), series_position ->
             named_struct('class_position', class_position, 'series_position', series_position,

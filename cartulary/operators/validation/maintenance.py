@@ -52,7 +52,8 @@ def check_offices(submissions: DataFrame) -> DataFrame:
     offices = legal_filings(submissions, {"offices": Keyed(_LOCATED)}, types)
     addresses = offices.selectExpr("id", "legal_filing", "explode(body.offices) AS (office_type, office)")
     checked = addresses.select("*", each_address("office")).where(
-        ~one_of("legal_filing", FIRM_OFFICE_FILINGS) | F.expr("office_type = 'businessOffice' AND address_type = 'delivery'")
+        ~one_of("legal_filing", FIRM_OFFICE_FILINGS)
+        | F.expr("office_type = 'businessOffice' AND address_type = 'delivery'")
     )
     rules = {
         "region": differs("address.addressRegion", F.lit(HOME_REGION)),
@@ -63,7 +64,9 @@ def check_offices(submissions: DataFrame) -> DataFrame:
 
 def check_director_changes(submissions: DataFrame, registry: Registry, now: datetime) -> DataFrame:
     """Unknown countries, and effective dates in the future or before the founding or the last change."""
-    changes = legal_filings(submissions, {"directors": [_LOCATED]}, ["changeOfDirectors"], {"header": {"effectiveDate": TIME}})
+    changes = legal_filings(
+        submissions, {"directors": [_LOCATED]}, ["changeOfDirectors"], {"header": {"effectiveDate": TIME}}
+    )
     founded = registry.businesses.selectExpr("id AS business_id", "founding_date")
     changes = changes.selectExpr("id", "business_id", "body.directors", "doc.header.effectiveDate AS effective")
     changes = materialize(changes.join(founded, "business_id"))
@@ -114,7 +117,9 @@ def check_resolutions(submissions: DataFrame, businesses: DataFrame, today: date
         "signing_future": f"body.signingDate > DATE '{today}'",
         "signed_before_resolution": "body.signingDate < body.resolutionDate",
     }
-    return violations(resolutions.join(businesses.selectExpr("id AS business_id", "founding_date"), "business_id"), rules)
+    return violations(
+        resolutions.join(businesses.selectExpr("id AS business_id", "founding_date"), "business_id"), rules
+    )
 
 
 def check_orders(submissions: DataFrame, now: datetime) -> DataFrame:
@@ -131,4 +136,6 @@ def check_orders(submissions: DataFrame, now: datetime) -> DataFrame:
         "date_future": F.col("attached") & (F.col("ruling.orderDate.time") > F.lit(now)),
         "details": "legal_filing = 'courtOrder' AND ruling.orderDetails IS NULL",
     }
-    return violations(extend(bodies, attached=attached, ruling=ruling).where("ruling IS NOT NULL"), rules, "legal_filing")
+    return violations(
+        extend(bodies, attached=attached, ruling=ruling).where("ruling IS NOT NULL"), rules, "legal_filing"
+    )

@@ -67,7 +67,9 @@ def validate_filings(
     envelope = {"header": {"name": FILLED}, "business": {"legalType": TEXT}}
     known = registry.businesses.selectExpr("id AS business_id", "true AS has_business")
     read = with_bodies(submissions, {"dissolutionType": TEXT}, envelope)
-    as_submitted = F.array_intersect(F.json_object_keys(F.get_json_object("filing_json", "$.filing")), legal_filing_keys())
+    as_submitted = F.array_intersect(
+        F.json_object_keys(F.get_json_object("filing_json", "$.filing")), legal_filing_keys()
+    )
     read = extend(read, as_submitted=as_submitted).drop("filing_json").join(known, "business_id", "left")
     faults = {
         "unreadable": "bodies IS NULL",

@@ -35,7 +35,9 @@ def read_by_header(spark: SparkSession, paths: str | list[str], schema: str, enc
     options = {**READ_OPTIONS, "encoding": encoding}
     header = spark.read.options(**options).csv(paths).columns
     as_text = StructType([StructField(name, StringType()) for name in (*header, _UNPARSED)])
-    records = spark.read.options(**options).csv(paths, as_text, enforceSchema=False, columnNameOfCorruptRecord=_UNPARSED)
+    records = spark.read.options(**options).csv(
+        paths, as_text, enforceSchema=False, columnNameOfCorruptRecord=_UNPARSED
+    )
 
     values, problems = [], {"malformed_record": F.col(_UNPARSED).isNotNull()}
     for field in StructType.fromDDL(schema):

@@ -44,8 +44,12 @@ def _read_database(spark: SparkSession, url: str, name: str) -> DataFrame:
     if key.dataType == LongType():
         bounds = f"SELECT min({key.name}) AS low, max({key.name}) AS high FROM {name}"
         low, high = spark.read.load(format="jdbc", query=bounds, **options).first()
-        options.update(partitionColumn=key.name, lowerBound=low or 0, upperBound=high or 0, numPartitions=DATABASE_CONNECTIONS)
+        options.update(
+            partitionColumn=key.name, lowerBound=low or 0, upperBound=high or 0, numPartitions=DATABASE_CONNECTIONS
+        )
     rows = spark.read.load(format="jdbc", dbtable=name, **options)
     rows = rows.toDF(*map(str.lower, rows.columns))
     nested = (field for field in declared if isinstance(field.dataType, (ArrayType, StructType)))
-    return rows.withColumns({field.name: F.from_json(field.name, field.dataType) for field in nested if field.name in rows.columns})
+    return rows.withColumns(
+        {field.name: F.from_json(field.name, field.dataType) for field in nested if field.name in rows.columns}
+    )

@@ -25,12 +25,20 @@ class Section:
 
 def sectioned_report(rows: DataFrame, sections: Sequence[Section], order: str) -> DataFrame:
     """CSV lines with a title, a header and sorted rows per section, or a no-data line for an empty one."""
-    counts = rows.agg(*(F.count_if(F.expr(section.condition)).alias(f"rows_{number}") for number, section in enumerate(sections)))
+    counts = rows.agg(
+        *(F.count_if(F.expr(section.condition)).alias(f"rows_{number}") for number, section in enumerate(sections))
+    )
     headings, tables = [], []
     for number, section in enumerate(sections):
         header = F.when(F.col(f"rows_{number}") > 0, ",".join(section.columns)).otherwise(NO_DATA)
         framing = {0: F.lit(section.title), 1: header, 3: F.lit("")}
-        headings += [F.struct(*named(number=F.lit(number), part=F.lit(part), value=line)) for part, line in framing.items()]
+        headings += [
+            F.struct(*named(number=F.lit(number), part=F.lit(part), value=line)) for part, line in framing.items()
+        ]
         line = F.to_csv(F.struct(*section.columns), _CSV)
-        tables.append(rows.where(section.condition).select(*named(number=F.lit(number), part="2", place=order, value=line)))
-    return union(counts.select(F.inline(F.array(*headings))), *tables).orderBy("number", "part", "place").select("value")
+        tables.append(
+            rows.where(section.condition).select(*named(number=F.lit(number), part="2", place=order, value=line))
+        )
+    return (
+        union(counts.select(F.inline(F.array(*headings))), *tables).orderBy("number", "part", "place").select("value")
+    )

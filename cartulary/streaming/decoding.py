@@ -16,11 +16,16 @@ def decode_messages(store: Store, feed: Feed = Feed()) -> DataFrame:
     def handle(deliveries: DataFrame) -> dict[str, Change]:
         decoded = deliveries.where("verdict = 'ok'")
         tables = {
-            f"{subject}_messages": Append(decoded.where(F.col("subject") == subject).select(*DELIVERY, "reference", *named(**columns)))
+            f"{subject}_messages": Append(
+                decoded.where(F.col("subject") == subject).select(*DELIVERY, "reference", *named(**columns))
+            )
             for subject, columns in SUBJECT_COLUMNS.items()
         }
         return {**tables, "undecodable_messages": quarantine(deliveries)}
 
     consume(store, feed, "decoder", (), handle)
-    decoded = (store.read(f"{subject}_messages").selectExpr(*DELIVERY, "'ok' AS verdict", "reference") for subject in SUBJECT_COLUMNS)
+    decoded = (
+        store.read(f"{subject}_messages").selectExpr(*DELIVERY, "'ok' AS verdict", "reference")
+        for subject in SUBJECT_COLUMNS
+    )
     return union(*decoded, store.read("undecodable_messages").selectExpr(*DELIVERY, "reason AS verdict"))

@@ -37,7 +37,9 @@ def track_emails(store: Store, feed: Feed = Feed()) -> DataFrame:
     """
 
     def handle(deliveries: DataFrame) -> dict[str, Change]:
-        keyed = deliveries.select("received_at", "seq", *named(message_key=_message_key(), error=F.left("reply", F.lit(ERROR_LENGTH))))
+        keyed = deliveries.select(
+            "received_at", "seq", *named(message_key=_message_key(), error=F.left("reply", F.lit(ERROR_LENGTH)))
+        )
         keyed = keyed.dropna(subset="message_key")
         tracked = _tracked(with_stored(store, "email_attempts", keyed, ["message_key"]))
         return {"email_attempts": Append(keyed), "email_tracker": Upsert(tracked, ["message_key"])}
@@ -51,7 +53,15 @@ def build_notices(store: Store, feed: Feed = Feed()) -> DataFrame:
 
     def handle(deliveries: DataFrame) -> dict[str, Change]:
         registry = store.registry()
-        about_filings = extend(deliveries, filing_id="message.email.filingId", notice_type="message.email.type", stage="message.email.option").dropna(subset="filing_id")
+        about_filings = (
+            extend(
+                deliveries,
+                filing_id="message.email.filingId",
+                notice_type="message.email.type",
+                stage="message.email.option",
+            )
+            .dropna(subset="filing_id")
+        )
         requests = (
             about_filings.where(one_of("notice_type", NOTIFIED_FILINGS))
             .where("stage = 'PAID' OR (stage = 'COMPLETED' AND notice_type != 'annualReport')")
@@ -76,7 +86,9 @@ def build_notices(store: Store, feed: Feed = Feed()) -> DataFrame:
 def with_recipients(notices: DataFrame, registry: Registry) -> DataFrame:
     """The notices of known filings, with the addresses in the document that each goes to."""
     submitters = registry.registry_users.where("email != ''").selectExpr("id AS submitter_id", "email")
-    filings = among(registry.filings, notices.selectExpr("filing_id AS id")).selectExpr("id AS filing_id", "submitter_id", "submitter_roles", "filing_json")
+    filings = among(registry.filings, notices.selectExpr("filing_id AS id")).selectExpr(
+        "id AS filing_id", "submitter_id", "submitter_roles", "filing_json"
+    )
     shape = {"contactPoint": {"email": FILLED}, "parties": [{"officer": {"email": FILLED}, "roles": ROLE_TYPES}]}
     addressed = extend(
         with_bodies(notices.join(filings, "filing_id"), shape),
@@ -93,7 +105,9 @@ def with_recipients(notices: DataFrame, registry: Registry) -> DataFrame:
     recipients = """concat(
         array(IF(to_contact, body.contactPoint.email, NULL), IF(to_submitter, email, NULL)),
         coalesce(filter(body.parties, party -> arrays_overlap(party.roles.roleType, to_roles)).officer.email, array()))"""
-    return addressed.join(submitters, "submitter_id", "left").select(*notices.columns, sorted_set(recipients).alias("recipients"))
+    return addressed.join(submitters, "submitter_id", "left").select(
+        *notices.columns, sorted_set(recipients).alias("recipients")
+    )
 
 
 def _message_key() -> Column:
@@ -118,8 +132,13 @@ def _message_key() -> Column:
 
 def _tracked(deliveries: DataFrame) -> DataFrame:
     """Per key: the deliveries up to and including its first success are attempts, the later ones skipped."""
-    successes = deliveries.where("error IS NULL").groupBy("message_key").agg(*named(success="min(struct(received_at, seq))"))
-    judged = extend(deliveries.join(successes, "message_key", "left"), is_attempt="success IS NULL OR struct(received_at, seq) <= success")
+    successes = (
+        deliveries.where("error IS NULL").groupBy("message_key").agg(*named(success="min(struct(received_at, seq))"))
+    )
+    judged = extend(
+        deliveries.join(successes, "message_key", "left"),
+        is_attempt="success IS NULL OR struct(received_at, seq) <= success",
+    )
     return judged.groupBy("message_key").agg(
         *named(
             status="IF(count(success) > 0, 'COMPLETE', 'FAILED')",

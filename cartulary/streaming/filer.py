@@ -41,20 +41,44 @@ def apply_announced_filings(store: Store, now: datetime, all_tables: bool = Fals
         outcome = apply(store, effects.where("size(legal_filings) > 0"), now)
         applied = materialize(outcome.filings.drop("filing_json", "tech_correction_json", "meta_data", "comments"))
 
-        outcomes = {"unknown": "stored IS NULL", "already_applied": "stored.transaction_id IS NOT NULL", "empty": "transaction_id IS NULL"}
+        outcomes = {
+            "unknown": "stored IS NULL",
+            "already_applied": "stored.transaction_id IS NOT NULL",
+            "empty": "transaction_id IS NULL",
+        }
         judged = (
-            counts.join(named_filings.selectExpr("id AS filing_id", "struct(business_id, transaction_id) AS stored"), "filing_id", "left")
+            counts.join(
+                named_filings.selectExpr("id AS filing_id", "struct(business_id, transaction_id) AS stored"),
+                "filing_id",
+                "left",
+            )
             .join(applied.selectExpr("id AS filing_id", "business_id", "transaction_id"), "filing_id", "left")
-            .select("filing_id", "deliveries", *named(outcome=first_that_holds(outcomes, "applied"), business_id="coalesce(business_id, stored.business_id)"), "transaction_id")
+            .select(
+                "filing_id",
+                "deliveries",
+                *named(
+                    outcome=first_that_holds(outcomes, "applied"),
+                    business_id="coalesce(business_id, stored.business_id)",
+                ),
+                "transaction_id",
+            )
         )
         judged = materialize(judged)
-        businesses = upserted(registry.businesses, outcome.changes["businesses"].rows, ["id"]) if all_tables else registry.businesses
+        businesses = (
+            upserted(registry.businesses, outcome.changes["businesses"].rows, ["id"])
+            if all_tables
+            else registry.businesses
+        )
         events = _events(applied.join(effects.selectExpr("filing_id AS id", "legal_filings"), "id"), businesses, "left")
         return {
             **outcome.changes,
             **_announcements(events),
-            "announced_filings": Upsert(_tracked(with_stored(store, "announced_filings", judged, ["filing_id"])), ["filing_id"]),
-            "filer_quarantine": quarantine(deliveries, announcements.join(judged.where("outcome IN ('unknown', 'empty')"), "filing_id")),
+            "announced_filings": Upsert(
+                _tracked(with_stored(store, "announced_filings", judged, ["filing_id"])), ["filing_id"]
+            ),
+            "filer_quarantine": quarantine(
+                deliveries, announcements.join(judged.where("outcome IN ('unknown', 'empty')"), "filing_id")
+            ),
         }
 
     consume(store, feed, "filer", ["filer"], handle)
@@ -71,7 +95,9 @@ def publish_business_events(store: Store, now: datetime, feed: Feed = Feed()) ->
 
     def with_legal_filings(filings: DataFrame) -> DataFrame:
         listed = with_bodies(due(filings, now), {}).withColumn("legal_filings", legal_filing_keys())
-        return listed.where("size(legal_filings) > 0").select("id", "business_id", "filing_type", "effective_date", "temp_reg", "legal_filings")
+        return listed.where("size(legal_filings) > 0").select(
+            "id", "business_id", "filing_type", "effective_date", "temp_reg", "legal_filings"
+        )
 
     def on_batch(filings: DataFrame) -> None:
         store.refresh()
@@ -95,9 +121,20 @@ def _tracked(judged: DataFrame) -> DataFrame:
 def _events(filings: DataFrame, businesses: DataFrame, how: str) -> DataFrame:
     identified = filings.join(businesses.selectExpr("id AS business_id", "identifier"), "business_id", how)
     return with_event(identified.withColumnsRenamed({"id": "filing_id", "temp_reg": "temp_identifier"})).select(
-        "filing_id", "filing_type", "event_id", "event_type", "event_source", "identifier", "effective_date", "temp_identifier", "legal_filings"
+        "filing_id",
+        "filing_type",
+        "event_id",
+        "event_type",
+        "event_source",
+        "identifier",
+        "effective_date",
+        "temp_identifier",
+        "legal_filings",
     )
 
 
 def _announcements(events: DataFrame) -> dict[str, Change]:
-    return {EVENT_QUEUE: Append(event_messages(events), "text"), EMAIL_QUEUE: Append(filing_emails(events, "COMPLETED"), "text")}
+    return {
+        EVENT_QUEUE: Append(event_messages(events), "text"),
+        EMAIL_QUEUE: Append(filing_emails(events, "COMPLETED"), "text"),
+    }

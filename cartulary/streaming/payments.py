@@ -16,9 +16,13 @@ HANDOVER_WINDOW = "BETWEEN paid_at - INTERVAL 1 SECOND AND paid_at + INTERVAL 1
 
 def match_payments(deliveries: DataFrame, filings: DataFrame) -> DataFrame:
     """Each decoded payment delivery with its filing, the lowest id holding its token, and an ``outcome``."""
-    payments = extend(deliveries.where("subject = 'payment' AND verdict = 'ok'"), **SUBJECT_COLUMNS["payment"]).drop("message")
+    payments = extend(deliveries.where("subject = 'payment' AND verdict = 'ok'"), **SUBJECT_COLUMNS["payment"]).drop(
+        "message"
+    )
     invoiced = filings.join(payments.select("payment_id").distinct(), "payment_id")
-    first = last_row(invoiced, ["payment_id"], ["-id"]).selectExpr("payment_id", "id AS filing_id", "filing_type", "status", "effective_date")
+    first = last_row(invoiced, ["payment_id"], ["-id"]).selectExpr(
+        "payment_id", "id AS filing_id", "filing_type", "status", "effective_date"
+    )
     outcomes = {
         "unmatched": "filing_id IS NULL",
         "already_completed": "status = 'COMPLETED'",
@@ -26,7 +30,9 @@ def match_payments(deliveries: DataFrame, filings: DataFrame) -> DataFrame:
         "released": "status_code = 'COMPLETED' AND (effective_date IS NULL OR effective_date <= received_at)",
         "deferred": "status_code = 'COMPLETED'",
     }
-    return payments.join(first, "payment_id", "left").withColumn("outcome", first_that_holds(outcomes, "unknown_status"))
+    return payments.join(first, "payment_id", "left").withColumn(
+        "outcome", first_that_holds(outcomes, "unknown_status")
+    )
 
 
 def process_payments(store: Store, feed: Feed = Feed()) -> DataFrame:
@@ -56,7 +62,12 @@ def process_payments(store: Store, feed: Feed = Feed()) -> DataFrame:
         return {
             "payment_outcomes": Append(payments.select("seq", "received_at", "payment_id", "filing_id", "outcome")),
             "paid_filings": Upsert(paid.drop("was_released"), ["filing_id"]),
-            "filings": Upsert(updated(filings, paid.selectExpr("filing_id AS id", "'PAID' AS status", "paid_at AS payment_completion_date"))),
+            "filings": Upsert(
+                updated(
+                    filings,
+                    paid.selectExpr("filing_id AS id", "'PAID' AS status", "paid_at AS payment_completion_date"),
+                )
+            ),
             FILER_QUEUE: Append(filer_messages(paid.where("released AND was_released IS NOT TRUE")), "text"),
             EMAIL_QUEUE: Append(filing_emails(paid.where("was_released IS NULL"), "PAID"), "text"),
             "payment_quarantine": quarantine(deliveries, payments.where("outcome IN ('unmatched', 'unknown_status')")),
@@ -74,7 +85,9 @@ def watch_handovers(store: Store, feed: Feed = Feed()) -> DataFrame:
     """
 
     def handle(deliveries: DataFrame) -> dict[str, Change]:
-        paid = match_payments(deliveries, store.read("filings")).where("status_code = 'COMPLETED' AND filing_id IS NOT NULL")
+        paid = match_payments(deliveries, store.read("filings")).where(
+            "status_code = 'COMPLETED' AND filing_id IS NOT NULL"
+        )
         announced = extend(deliveries.where("subject = 'filer' AND verdict = 'ok'"), **SUBJECT_COLUMNS["filer"])
         sightings = materialize(union(paid, announced).select("filing_id", "subject", "received_at", "effective_date"))
         handovers = materialize(_handovers(with_stored(store, "handover_sightings", sightings, ["filing_id"])))
@@ -98,7 +111,9 @@ def _handovers(sightings: DataFrame) -> DataFrame:
         .agg(*named(paid_at="min(received_at)", effective_date="max(effective_date)"))
     )
     announcements = sightings.where("subject = 'filer'").select("filing_id", "received_at")
-    outcome = first_that_holds({"handed_over": "announced_at IS NOT NULL", "deferred": "effective_date > paid_at"}, "stuck")
+    outcome = first_that_holds(
+        {"handed_over": "announced_at IS NOT NULL", "deferred": "effective_date > paid_at"}, "stuck"
+    )
     return (
         payments.join(announcements, "filing_id", "left")
         .groupBy("filing_id", "paid_at", "effective_date")

@@ -59,8 +59,12 @@ def consume(
         deliveries = materialize(batch.dropDuplicates(DELIVERY))
         if store.has(log):
             # Only the part of the log that overlaps the batch in time is read.
-            first, last = deliveries.selectExpr("min(unix_micros(received_at))", "max(unix_micros(received_at))").first()
-            overlaps = F.col("received_at").between(F.timestamp_micros(F.lit(first or 0)), F.timestamp_micros(F.lit(last or 0)))
+            first, last = (
+                deliveries.selectExpr("min(unix_micros(received_at))", "max(unix_micros(received_at))").first()
+            )
+            overlaps = F.col("received_at").between(
+                F.timestamp_micros(F.lit(first or 0)), F.timestamp_micros(F.lit(last or 0))
+            )
             deliveries = materialize(deliveries.join(store.read(log).where(overlaps), list(DELIVERY), "left_anti"))
         store.commit({**handle(deliveries), log: Append(deliveries.select(*DELIVERY))})
 

@@ -44,7 +44,10 @@ def request_tax_changes(store: Store, feed: Feed = Feed()) -> DataFrame:
         if store.has("waiting_tax_requests"):
             wanted = union(wanted, store.read("waiting_tax_requests").select(*wanted.columns)).distinct()
         requests = materialize(_with_account(wanted, registry.businesses))
-        return {"tax_requests": Append(requests.where("ready")), "waiting_tax_requests": Replace(requests.where("NOT ready"))}
+        return {
+            "tax_requests": Append(requests.where("ready")),
+            "waiting_tax_requests": Replace(requests.where("NOT ready")),
+        }
 
     consume(store, feed, "tax_changes", ["event"], handle)
     return union(store.read("tax_requests"), store.read("waiting_tax_requests"))
@@ -57,13 +60,21 @@ def track_tax_requests(store: Store, feed: Feed = Feed()) -> DataFrame:
     """
 
     def handle(deliveries: DataFrame) -> dict[str, Change]:
-        events = _events(deliveries, SINGLE_REQUESTS).join(_firm_filings(store.registry()).select("filing_id", "business_id"), "filing_id")
+        events = _events(deliveries, SINGLE_REQUESTS).join(
+            _firm_filings(store.registry()).select("filing_id", "business_id"), "filing_id"
+        )
         request_types = {BUSINESS_EVENT + filing_type: request for filing_type, request in SINGLE_REQUESTS.items()}
         attempts = events.select(
-            "filing_id", "business_id", "received_at", "seq", *named(request_type=lookup(request_types, "event_type"), receipt=_receipt("reply"))
+            "filing_id",
+            "business_id",
+            "received_at",
+            "seq",
+            *named(request_type=lookup(request_types, "event_type"), receipt=_receipt("reply")),
         )
         place = "row_number() OVER (PARTITION BY filing_id, request_type ORDER BY received_at, seq)"
-        earliest = extend(with_stored(store, "tax_attempts", attempts, REQUEST_KEY), attempt=place).where(f"attempt <= {MAX_ATTEMPTS}")
+        earliest = extend(with_stored(store, "tax_attempts", attempts, REQUEST_KEY), attempt=place).where(
+            f"attempt <= {MAX_ATTEMPTS}"
+        )
         earliest = materialize(earliest)
         return {"tax_attempts": Upsert(earliest, REQUEST_KEY), "tax_tracker": Upsert(_tracked(earliest), REQUEST_KEY)}
 
@@ -73,14 +84,19 @@ def track_tax_requests(store: Store, feed: Feed = Feed()) -> DataFrame:
 
 def tax_requests(announced: DataFrame, registry: Registry) -> DataFrame:
     """The requests that each announced ``filing_id`` of a firm calls for."""
-    filings = with_metadata(announced.join(_firm_filings(registry), "filing_id"), {"changeOfRegistration": {"toLegalName": FILLED}})
-    renames = {"CHANGE_NAME": "filing_type = 'changeOfRegistration' AND meta.changeOfRegistration.toLegalName IS NOT NULL"}
+    filings = with_metadata(
+        announced.join(_firm_filings(registry), "filing_id"), {"changeOfRegistration": {"toLegalName": FILLED}}
+    )
+    renames = {
+        "CHANGE_NAME": "filing_type = 'changeOfRegistration' AND meta.changeOfRegistration.toLegalName IS NOT NULL"
+    }
     own_request = F.coalesce(lookup(SINGLE_REQUESTS, "filing_type"), first_that_holds(renames))
     filings = materialize(filings.select("filing_id", "filing_type", *MOMENT, own_request.alias("request_type")))
 
     changes = filings.where("filing_type = 'changeOfRegistration'").drop("request_type")
     moves = registry.addresses_version.where(f"office_type = 'businessOffice' AND operation_type != {DELETE}").select(
-        "business_id", *named(transaction_id="end_transaction_id", request_type=lookup(ADDRESS_REQUESTS, "address_type"))
+        "business_id",
+        *named(transaction_id="end_transaction_id", request_type=lookup(ADDRESS_REQUESTS, "address_type")),
     )
     from_history = changes.join(union(moves, _owner_changes(registry.party_roles_version, changes)).distinct(), MOMENT)
     return union(filings, from_history).dropna(subset="request_type").select(*REQUEST_KEY, "business_id")

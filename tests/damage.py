@@ -9,7 +9,18 @@ from cartulary.sources.schemas import SCHEMAS
 from tests.support import table_rows, write_extract
 
 # Columns that the tables promise to fill.
-INTACT = {"id", "seq", "subject", "received_at", "nr_number", "event_id", "record_id", "kind", "gazette_queued", "operation_type"}
+INTACT = {
+    "id",
+    "seq",
+    "subject",
+    "received_at",
+    "nr_number",
+    "event_id",
+    "record_id",
+    "kind",
+    "gazette_queued",
+    "operation_type",
+}
 JSON_COLUMNS = ("filing_json", "meta_data", "payload")
 WRONG_VALUES = (None, "", " ", "text", "7", 7, 0, 1.5, True, False, [], {}, [None], "2021-02-29")
 
@@ -23,7 +34,9 @@ def write_damaged(source: str, folder: Path, seed: int = 7) -> str:
             for row in table:
                 _damage_row(name, row, chance.choice(table), chance)
     deliveries = {(row["seq"], row["received_at"]): row for row in tables["queue_messages"]}
-    redelivered = [{**row, "received_at": row["received_at"] + timedelta(microseconds=1)} for row in list(deliveries.values())[::9]]
+    redelivered = [
+        {**row, "received_at": row["received_at"] + timedelta(microseconds=1)} for row in list(deliveries.values())[::9]
+    ]
     tables["queue_messages"] = [*deliveries.values(), *redelivered, *redelivered]
     return write_extract(folder, **tables)
 

@@ -45,7 +45,14 @@ def test_report_years_are_added_without_disturbing_the_metadata(store_of):
 
     has_key = {"annualReport": {"annualReportDate": "2019-04-01", "annualReportFilingYear": None}}
     store = store_of(
-        filings=[report(1, "LEGACY"), report(2, "NATIVE"), report(3, "NATIVE"), report(4, None), report(5, "LEGACY", has_key), report(6, "LEGACY", {"annualReport": []})],
+        filings=[
+            report(1, "LEGACY"),
+            report(2, "NATIVE"),
+            report(3, "NATIVE"),
+            report(4, None),
+            report(5, "LEGACY", has_key),
+            report(6, "LEGACY", {"annualReport": []}),
+        ],
         businesses_version=[version(1, 2, last_ar_year=2020)],
     )
     patched = values(backfills.backfill_report_years(store), "filing_id", "report_year", "meta_data")
@@ -61,4 +68,7 @@ def test_alteration_metadata_keeps_its_other_keys(store_of):
     store = store_of(filings=[completed(1, 1, parts, meta_data=stale), completed(2, 1, parts)])
     backfills.backfill_alteration_metadata(store)
     types = {"fromLegalType": "BC", "toLegalType": "BEN"}
-    assert [json.loads(text) for _, text in values(store.read("filings"), "id", "meta_data")] == [{"kept": 1, "alteration": {"kept": 2, **types}}, {"alteration": types}]
+    assert [json.loads(text) for _, text in values(store.read("filings"), "id", "meta_data")] == [
+        {"kept": 1, "alteration": {"kept": 2, **types}},
+        {"alteration": types},
+    ]

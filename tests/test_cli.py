@@ -8,7 +8,10 @@ from tests.support import at, filing, values, write_extract
 
 def test_commands_build_on_each_other_in_one_store(spark, new_folder):
     businesses = [{"id": number, "state": "ACTIVE"} for number in (1, 2)]
-    source, output = write_extract(new_folder(), businesses=businesses, filings=[filing(1, 1, {"dissolution": {}})]), str(new_folder())
+    source, output = (
+        write_extract(new_folder(), businesses=businesses, filings=[filing(1, 1, {"dissolution": {}})]),
+        str(new_folder()),
+    )
     cli.main(["apply-filings", "--input", source, "--output", output, "--now", "2022-06-01T05:00-07:00"])
     assert values(Store(spark, output).read("filings"), "completion_date") == [at("2022-06-01T12:00")]
 
@@ -19,7 +22,9 @@ def test_commands_build_on_each_other_in_one_store(spark, new_folder):
     assert values(store.read("business_standing"), "business_id") == [2]
 
 
-@pytest.mark.parametrize("arguments", [["apply-filings", "--output", "x"], ["publish-gazette", "--output", "x", "--today", "soon"], []])
+@pytest.mark.parametrize(
+    "arguments", [["apply-filings", "--output", "x"], ["publish-gazette", "--output", "x", "--today", "soon"], []]
+)
 def test_missing_and_malformed_options_are_refused(arguments):
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(arguments)

@@ -74,7 +74,14 @@ def test_differences_match_a_recursive_comparison(spark, folder):
         for path, change, old, new in compare("/filing", *documents)
     )
     found = Counter(
-        (row.filing_id, row.path, row.change, *(canonical(json.loads(text or "null")) for text in (row.old_json, row.new_json)), row.old_text, row.new_text)
+        (
+            row.filing_id,
+            row.path,
+            row.change,
+            *(canonical(json.loads(text or "null")) for text in (row.old_json, row.new_json)),
+            row.old_text,
+            row.new_text,
+        )
         for row in correction_diff(Registry.open(spark, folder).filings).collect()
     )
     assert expected and found == expected
@@ -98,15 +105,25 @@ def by_id(elements):
 
 
 def markable(body):
-    pairs = {json.dumps([usable_id(entry), dig(entry, "name", kind=str)]) for entry in dig(body, "nameTranslations", kind=list) or [] if dig(entry) is not None}
+    pairs = {
+        json.dumps([usable_id(entry), dig(entry, "name", kind=str)])
+        for entry in dig(body, "nameTranslations", kind=list) or []
+        if dig(entry) is not None
+    }
     items = {("translations", "all"): sorted(pairs)}
     for name, addresses in (dig(body, "offices") or {}).items():
-        items |= {("address", f"{name}/{key}"): addresses[key] for key in ("mailingAddress", "deliveryAddress") if dig(addresses, key) is not None}
+        items |= {
+            ("address", f"{name}/{key}"): addresses[key]
+            for key in ("mailingAddress", "deliveryAddress")
+            if dig(addresses, key) is not None
+        }
     items |= {("party", key): {**entry, "roles": None} for key, entry in by_id(dig(body, "parties", kind=list)).items()}
     for key, entry in by_id(dig(body, "shareStructure", "shareClasses", kind=list)).items():
         items["share_class", key] = {**entry, "series": None}
         for series_key, series in by_id(dig(entry, "series", kind=list)).items():
-            items["series", f"{key}/{series_key}"] = {field: series.get(field) for field in ("name", "maxNumberOfShares", "hasRightsOrRestrictions")}
+            items["series", f"{key}/{series_key}"] = {
+                field: series.get(field) for field in ("name", "maxNumberOfShares", "hasRightsOrRestrictions")
+            }
     return items
 
 
@@ -119,25 +136,46 @@ def test_marks_match_a_direct_comparison(spark, folder):
             for (kind, item), value in old.items():
                 if (kind, item) in new and filled_leaves(value) != filled_leaves(new[kind, item]):
                     expected.append((number, kind, item, "corrected"))
-                elif (kind, item) not in new and kind != "address" and (kind != "series" or ("share_class", item.split("/")[0]) in new):
+                elif (kind, item) not in new and kind != "address" and (
+                    kind != "series" or ("share_class", item.split("/")[0]) in new
+                ):
                     expected.append((number, kind, item, "removed"))
-    assert expected and values(correction_marks(Registry.open(spark, folder).filings), "filing_id", "kind", "item", "mark") == sorted(expected)
+    assert (
+        expected
+        and values(correction_marks(Registry.open(spark, folder).filings), "filing_id", "kind", "item", "mark")
+        == sorted(expected)
+    )
 
 
 def corrected(registry_of, old, new):
-    return registry_of(filings=[filing(1, 1, old), filing(2, 1, {"correction": {"correctedFilingId": 1}, **new})]).filings
+    return (
+        registry_of(filings=[filing(1, 1, old), filing(2, 1, {"correction": {"correctedFilingId": 1}, **new})]).filings
+    )
 
 
 def test_differences_are_found_at_any_depth_and_numbers_compare_by_value(registry_of):
     old, new = {"same": 1, "huge": 1e16, "flag": 1}, {"flag": True, "huge": 10**16, "same": 1.0}
     for _ in range(20):
         old, new = {"x": old}, {"x": new}
-    assert values(correction_diff(corrected(registry_of, old, new)), "path", "change") == [("/filing" + "/x" * 20 + "/flag", "changed")]
+    assert values(correction_diff(corrected(registry_of, old, new)), "path", "change") == [
+        ("/filing" + "/x" * 20 + "/flag", "changed")
+    ]
 
 
 def test_blank_values_and_list_order_are_not_marked(registry_of):
-    first, second = {"id": "1", "officer": {"middleName": "", "extra": None}}, {"id": "2", "officer": {"lastName": "Elm"}}
-    old = {"offices": {"registeredOffice": office(streetAddressAdditional="")}, "parties": [first, second, {"id": "3"}, {}]}
-    new = {"offices": {"registeredOffice": office()}, "parties": [{**second, "count": 0}, {"id": "1", "flag": False, "roles": [1]}]}
-    marks = correction_marks(corrected(registry_of, {"incorporationApplication": old}, {"incorporationApplication": new}))
+    first, second = (
+        {"id": "1", "officer": {"middleName": "", "extra": None}},
+        {"id": "2", "officer": {"lastName": "Elm"}},
+    )
+    old = {
+        "offices": {"registeredOffice": office(streetAddressAdditional="")},
+        "parties": [first, second, {"id": "3"}, {}],
+    }
+    new = {
+        "offices": {"registeredOffice": office()},
+        "parties": [{**second, "count": 0}, {"id": "1", "flag": False, "roles": [1]}],
+    }
+    marks = correction_marks(
+        corrected(registry_of, {"incorporationApplication": old}, {"incorporationApplication": new})
+    )
     assert values(marks, "kind", "item", "mark") == [("party", "2", "corrected"), ("party", "3", "removed")]

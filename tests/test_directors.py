@@ -10,12 +10,27 @@ from cartulary.operators.replay.directors import final_directors
 from cartulary.plans.defaults import TODAY
 from tests.support import at, bag, filing, version, write_extract
 
-ACTIONS = ([], ["appointed"], ["appointed"], ["ceased"], ["nameChanged"], ["addressChanged"], ["appointed", "nameChanged"], ["appointed", "ceased"])
+ACTIONS = (
+    [],
+    ["appointed"],
+    ["appointed"],
+    ["ceased"],
+    ["nameChanged"],
+    ["addressChanged"],
+    ["appointed", "nameChanged"],
+    ["appointed", "ceased"],
+)
 
 
 def loop_over_boards(roles: list[dict], changes: list[tuple[dict, list[dict]]]) -> list[dict]:
     seats = [
-        {"origin": f"role:{role['id']}", "business_id": role["business_id"], "name": role["last_name"].upper(), "city": None, "cessation_date": None}
+        {
+            "origin": f"role:{role['id']}",
+            "business_id": role["business_id"],
+            "name": role["last_name"].upper(),
+            "city": None,
+            "cessation_date": None,
+        }
         for role in roles
     ]
     for row, entries in sorted(changes, key=lambda change: (change[0]["effective_date"], change[0]["id"])):
@@ -23,7 +38,11 @@ def loop_over_boards(roles: list[dict], changes: list[tuple[dict, list[dict]]])
         for position, entry in enumerate(entries):
             officer, actions = entry["officer"], [] if is_roster else entry["actions"]
             ceases = entry["cessationDate"] and date.fromisoformat(entry["cessationDate"])
-            filed = {"name": officer["lastName"].strip().upper(), "city": entry["deliveryAddress"]["addressCity"], "cessation_date": ceases}
+            filed = {
+                "name": officer["lastName"].strip().upper(),
+                "city": entry["deliveryAddress"]["addressCity"],
+                "cessation_date": ceases,
+            }
             newcomer = {"origin": f"filing:{row['id']}:{position}", "business_id": business, **filed}
             if "appointed" in actions:
                 seats.append(newcomer)
@@ -61,7 +80,12 @@ def test_boards_match_the_loop(either_spark, tmp_path, families, roster_share):
         }
 
     boards = [1] * 8 + list(range(2, 12))
-    roles = [version(number, 1, business_id=chance.choice(boards), role="director", last_name=name(chance.randrange(families))) for number in range(80)]
+    roles = [
+        version(
+            number, 1, business_id=chance.choice(boards), role="director", last_name=name(chance.randrange(families))
+        )
+        for number in range(80)
+    ]
     changes = []
     for number in range(250):
         entries = [entry() for _ in range(chance.randrange(7))]
@@ -73,5 +97,7 @@ def test_boards_match_the_loop(either_spark, tmp_path, families, roster_share):
             legacy_event_id=number if chance.random() < roster_share else None,
         )
         changes.append((row, entries))
-    registry = Registry.open(either_spark, write_extract(tmp_path, party_roles_version=roles, filings=[row for row, _ in changes]))
+    registry = Registry.open(
+        either_spark, write_extract(tmp_path, party_roles_version=roles, filings=[row for row, _ in changes])
+    )
     assert bag(final_directors(registry.filings, registry, TODAY)) == bag(loop_over_boards(roles, changes))

@@ -26,7 +26,9 @@ def test_percentiles_are_observed_waits_of_nearly_the_right_rank(registry):
     for row in rows(registry.filings.where("status = 'COMPLETED'").drop("filing_json")):
         paid, done = row["payment_completion_date"], row["completion_date"]
         if paid and done:
-            waits[row["filing_type"], done.year].append((done - max(paid, row["effective_date"] or paid)).total_seconds())
+            waits[row["filing_type"], done.year].append(
+                (done - max(paid, row["effective_date"] or paid)).total_seconds()
+            )
     found = rows(reports.processing_time_percentiles(registry.filings))
     assert len(found) == len(waits)
     for row in found:
@@ -39,7 +41,9 @@ def test_percentiles_are_observed_waits_of_nearly_the_right_rank(registry):
 
 def test_distinct_filers_are_within_five_percent(registry):
     periods = defaultdict(list)
-    for row in rows(registry.filings.where("status IN ('COMPLETED', 'PAID') AND filing_date IS NOT NULL").drop("filing_json")):
+    for row in rows(
+        registry.filings.where("status IN ('COMPLETED', 'PAID') AND filing_date IS NOT NULL").drop("filing_json")
+    ):
         month = f"{row['filing_date'].astimezone(ZoneInfo(LOCAL_ZONE)):%Y-%m}"
         for period in (month, month[:4], "all"):
             periods[period].append(row)
@@ -61,12 +65,18 @@ def test_suggested_codes_are_mostly_right_and_blind_to_case_and_held_out_labels(
     relabelled = f"IF(record_id % {predictions.HOLDOUT_EVERY} = 0, '{held_out[0]['true_code']}', naics_code)"
     tampered = extend(registry.legacy_records, naics_code=relabelled, text_value="upper(text_value)")
     again = predictions.industry_code_suggestions(registry.replacing(legacy_records=tampered))
-    assert dict(values(again, "record_id", "suggested_code")) == {row["record_id"]: row["suggested_code"] for row in found}
+    assert dict(values(again, "record_id", "suggested_code")) == {
+        row["record_id"]: row["suggested_code"] for row in found
+    }
 
 
 def test_a_description_of_unknown_words_still_gets_a_code(registry, registry_of):
     texts = ["qqq zzz", "[NAICS-123456]", " "]
-    odd = registry_of(legacy_records=[{"record_id": number, "kind": "description", "text_value": text} for number, text in enumerate(texts)])
+    odd = registry_of(
+        legacy_records=[
+            {"record_id": number, "kind": "description", "text_value": text} for number, text in enumerate(texts)
+        ]
+    )
     found = rows(predictions.industry_code_suggestions(odd.replacing(industry_codes=registry.industry_codes)))
     assert len(found) == len(texts)
     assert all(row["suggested_code"] and row["confidence"] < 0.1 for row in found)
@@ -87,6 +97,11 @@ def test_risk_ranks_as_well_as_silence_and_ignores_the_future(registry):
 
 
 def test_risk_without_anything_to_learn_from(registry_of):
-    young = registry_of(businesses=[{"id": 1, "legal_type": "CP", "founding_date": at("2021-07-01T23:00")}, {"id": 2, "legal_type": "CP"}])
+    young = registry_of(
+        businesses=[
+            {"id": 1, "legal_type": "CP", "founding_date": at("2021-07-01T23:00")},
+            {"id": 2, "legal_type": "CP"},
+        ]
+    )
     [row] = rows(predictions.missed_report_risk(young, *CUTS))
     assert (row["silent_days"], row["missed"]) == (1, True) and 0 < row["risk"] < 1

@@ -7,7 +7,21 @@ import pytest
 
 from cartulary.functions import dates, names
 from cartulary.functions.documents import legal_filings
-from cartulary.functions.strict_json import ANY, DATE, FILLED, FLAG, INTEGER, NUMBER, TEXT, TIME, TOKEN, Keyed, as_json, json_object, read_json
+from cartulary.functions.strict_json import (
+    ANY,
+    DATE,
+    FILLED,
+    FLAG,
+    INTEGER,
+    NUMBER,
+    TEXT,
+    TIME,
+    TOKEN,
+    Keyed,
+    as_json,
+    json_object,
+    read_json,
+)
 from tests.support import at, filing, rows, values
 
 
@@ -17,7 +31,9 @@ def read_all(spark, texts, shape):
 
 
 def evaluate(spark, expression, schema, *table):
-    return [row["result"] for row in rows(spark.createDataFrame(list(table), schema).select(expression.alias("result")))]
+    return [
+        row["result"] for row in rows(spark.createDataFrame(list(table), schema).select(expression.alias("result")))
+    ]
 
 
 @pytest.mark.parametrize(
@@ -40,12 +56,38 @@ def test_a_value_of_another_json_type_is_null(spark, shape, accepted):
 def test_dates_and_times_must_be_written_in_full(spark):
     days = ['"2020-02-29"', '"2021-02-29"', '"2021-2-3"', '"2021-02-03\\n"', '"2021-02-03T00:00:00Z"', "20210203"]
     assert read_all(spark, days, DATE) == [date(2020, 2, 29), *[None] * 5]
-    times = ['"2021-02-03T04:05:06-08:00"', '"2021-02-03T04:05:06.5Z"', '"2021-02-03T04:05Z"', '"2021-02-03T04:05:06"', '"2021-02-03"', '"noon"']
-    assert read_all(spark, times, TIME) == [at("2021-02-03T12:05:06"), at("2021-02-03T04:05:06.5"), at("2021-02-03T04:05"), None, None, None]
+    times = [
+        '"2021-02-03T04:05:06-08:00"',
+        '"2021-02-03T04:05:06.5Z"',
+        '"2021-02-03T04:05Z"',
+        '"2021-02-03T04:05:06"',
+        '"2021-02-03"',
+        '"noon"',
+    ]
+    assert read_all(spark, times, TIME) == [
+        at("2021-02-03T12:05:06"),
+        at("2021-02-03T04:05:06.5"),
+        at("2021-02-03T04:05"),
+        None,
+        None,
+        None,
+    ]
 
 
 def test_only_exactly_one_json_value_is_readable(spark):
-    broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 1}', '{"a": 1}, {"a": 1}', '{"a": 1}]', '{"a": 1}]}', "{'a': 1}", '{"a": 1, "b": NaN}', '[{"a": 1}]', "", None]
+    broken = [
+        '{"a": 1',
+        '{"a": 1} x',
+        '{"a": 1}{"a": 1}',
+        '{"a": 1}, {"a": 1}',
+        '{"a": 1}]',
+        '{"a": 1}]}',
+        "{'a': 1}",
+        '{"a": 1, "b": NaN}',
+        '[{"a": 1}]',
+        "",
+        None,
+    ]
     assert read_all(spark, [' {"a": 1}\n', *broken], {"a": INTEGER}) == [{"a": 1}, *[None] * len(broken)]
 
 
@@ -63,12 +105,16 @@ def test_the_last_of_a_repeated_key_counts(spark):
 def test_a_rebuilt_object_keeps_unknown_members(spark):
     stored = {'odd "key"': [1, {"deep": None}], "null": None, "replaced": 1, "removed": 2}
     frame = read_json(spark.createDataFrame([(json.dumps(stored),)], "text string"), "text", whole=Keyed(ANY))
-    [text] = values(frame.select(json_object("whole", replaced=as_json("'é\"'"), removed="string(NULL)").alias("text")), "text")
+    [text] = values(
+        frame.select(json_object("whole", replaced=as_json("'é\"'"), removed="string(NULL)").alias("text")), "text"
+    )
     assert json.loads(text) == {'odd "key"': [1, {"deep": None}], "null": None, "replaced": 'é"'}
 
 
 def test_a_key_spelled_with_escapes_is_not_skipped(registry_of):
-    filings = registry_of(filings=[filing(1, filing_json='{"filing": {"\\u0061lteration" : {"legalName": "A"}}}')]).filings
+    filings = (
+        registry_of(filings=[filing(1, filing_json='{"filing": {"\\u0061lteration" : {"legalName": "A"}}}')]).filings
+    )
     assert values(legal_filings(filings, {"legalName": TEXT}, ["alteration"]), "body.legalName") == ["A"]
 
 
@@ -81,13 +127,27 @@ def test_skipped_and_repeated_hours_are_standard_time(spark):
         "2021-11-07T01:00": "2021-11-07T09:00",
         "2021-11-07T02:00": "2021-11-07T10:00",
     }
-    found = evaluate(spark, dates.from_local_time("clock"), "clock timestamp_ntz", *((datetime.fromisoformat(clock),) for clock in cases))
+    found = evaluate(
+        spark,
+        dates.from_local_time("clock"),
+        "clock timestamp_ntz",
+        *((datetime.fromisoformat(clock),) for clock in cases),
+    )
     assert found == [at(instant) for instant in cases.values()]
 
 
 def test_a_day_that_does_not_exist_rolls_forward(spark):
-    cases = {"2020-02-29T05:00": "2021-05-02T05:00", "2020-12-31T23:00": "2022-03-02T23:00", "2021-01-15T00:00": "2022-03-16T00:00"}
-    found = evaluate(spark, dates.standing_lapses_at(), "last_ar_date timestamp, founding_date timestamp", *((None, at(day)) for day in cases))
+    cases = {
+        "2020-02-29T05:00": "2021-05-02T05:00",
+        "2020-12-31T23:00": "2022-03-02T23:00",
+        "2021-01-15T00:00": "2022-03-16T00:00",
+    }
+    found = evaluate(
+        spark,
+        dates.standing_lapses_at(),
+        "last_ar_date timestamp, founding_date timestamp",
+        *((None, at(day)) for day in cases),
+    )
     assert found == [at(instant) for instant in cases.values()]
 
 

@@ -15,15 +15,33 @@ ABROAD = {"offices": {"registeredOffice": office(addressCountry="FR")}}
 
 
 def test_intake_accounts_for_every_submission_and_stores_none_twice(store_of):
-    store = store_of(businesses=BUSINESSES, filings=[filing(1, 1, {"annualReport": {}}), filing(2, 2, {"annualReport": {}}), filing(3, filing_json="{"), completed(4)])
+    store = store_of(
+        businesses=BUSINESSES,
+        filings=[
+            filing(1, 1, {"annualReport": {}}),
+            filing(2, 2, {"annualReport": {}}),
+            filing(3, filing_json="{"),
+            completed(4),
+        ],
+    )
     for _ in range(2):
         intake.take_in_filings(store)
         assert values(store.read("intake_ledger"), "id", "outcome") == [(1, "to_validate")]
-        assert values(store.read("intake_quarantine"), "id", "outcome", "left(filing_json, 2)") == [(2, "inactive", '{"'), (3, "unreadable", "{")]
+        assert values(store.read("intake_quarantine"), "id", "outcome", "left(filing_json, 2)") == [
+            (2, "inactive", '{"'),
+            (3, "unreadable", "{"),
+        ]
 
 
 def test_a_filing_is_released_when_effective_and_only_once(store_of):
-    store = store_of(filings=[filing(1), filing(2, effective_date=at("2022-07-02T19:00:01")), filing(3, effective_date=None), filing(4, status="DRAFT")])
+    store = store_of(
+        filings=[
+            filing(1),
+            filing(2, effective_date=at("2022-07-02T19:00:01")),
+            filing(3, effective_date=None),
+            filing(4, status="DRAFT"),
+        ]
+    )
     for now, released in ((NOW, [1]), (NOW, [1]), (at("2022-07-02T20:00"), [1, 2])):
         intake.release_due_filings(store, now)
         assert [message["filing"]["id"] for message in messages(store, FILER_QUEUE)] == released
@@ -43,8 +61,16 @@ def test_the_first_failing_part_decides(store_of):
         (filing(2, 1, {"changeOfAddress": ABROAD, "annualReport": {}}), "changeOfAddress", ["country"]),
         (filing(3, 1, {"annualReport": {}, "changeOfAddress": ABROAD}), "annualReport", ["date_missing"]),
         (filing(4, 1, {"correction": {"correctedFilingId": 99}, "annualReport": {}}), None, []),
-        (filing(5, 1, {"correction": {"correctedFilingId": 99}, "changeOfAddress": ABROAD}), "changeOfAddress", ["country"]),
-        (filing(6, 1, {"correction": {"correctedFilingId": 98}, "changeOfAddress": ABROAD}), "correction", ["target_invalid"]),
+        (
+            filing(5, 1, {"correction": {"correctedFilingId": 99}, "changeOfAddress": ABROAD}),
+            "changeOfAddress",
+            ["country"],
+        ),
+        (
+            filing(6, 1, {"correction": {"correctedFilingId": 98}, "changeOfAddress": ABROAD}),
+            "correction",
+            ["target_invalid"],
+        ),
         (filing(7, 1, {**cooperative, "dissolution": dissolution}), "dissolution", ["resolution"]),
         (filing(8, 1, {"dissolution": dissolution, "specialResolution": {}}), None, []),
         (filing(9, 1, {"changeOfName": {}}), "changeOfName", ["name_missing"]),
@@ -54,7 +80,9 @@ def test_the_first_failing_part_decides(store_of):
         (filing(13, 7, {"changeOfName": {"legalName": "A"}}), "document", ["business_unknown"]),
     ]
     store = store_of(businesses=BUSINESSES, filings=[completed(99), *(row for row, _, _ in cases)])
-    assert values(intake.validate_submissions(store, NOW), "filing_id", "failed_part", "rules") == [(row["id"], part, rules) for row, part, rules in cases]
+    assert values(intake.validate_submissions(store, NOW), "filing_id", "failed_part", "rules") == [
+        (row["id"], part, rules) for row, part, rules in cases
+    ]
     assert values(store.read("accepted_filings"), "filing_id") == [1, 4, 8]
     assert store.read("invalid_filings").count() == len(cases) - 3
 

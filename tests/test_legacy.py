@@ -13,21 +13,45 @@ from cartulary.plans.defaults import NOW, TODAY
 from cartulary.sources.store import Upsert
 from tests.support import bag, completed, office, party, rows, stopped_at_commit, values
 
-PLACE = {"addr_line_1": "1 Test Way", "addr_line_2": " Unit 2 ", "addr_line_3": "Rear", "country_typ_cd": "Canada", "address_format_type": "OR"}
+PLACE = {
+    "addr_line_1": "1 Test Way",
+    "addr_line_2": " Unit 2 ",
+    "addr_line_3": "Rear",
+    "country_typ_cd": "Canada",
+    "address_format_type": "OR",
+}
 
 
 def event(number, code, corp="0000001", **columns):
-    return {"event_id": number, "corp_num": corp, "event_type_cd": "FILE", "filing_type_cd": code, "event_timestmp": datetime(2020, 1, number), **columns}
+    return {
+        "event_id": number,
+        "corp_num": corp,
+        "event_type_cd": "FILE",
+        "filing_type_cd": code,
+        "event_timestmp": datetime(2020, 1, number),
+        **columns,
+    }
 
 
 def record(number, kind, code, start=1, end=None, corp="0000001", **columns):
-    return {"record_id": number, "corp_num": corp, "kind": kind, "type_cd": code, "start_event_id": start, "end_event_id": end, **columns}
+    return {
+        "record_id": number,
+        "corp_num": corp,
+        "kind": kind,
+        "type_cd": code,
+        "start_event_id": start,
+        "end_event_id": end,
+        **columns,
+    }
 
 
 @pytest.fixture
 def firms(store_of):
     return store_of(
-        legacy_corporations=[{"corp_num": f"FM{number}", "corp_type_cd": "SP", "bn_15": "B", "recognition_dts": datetime(2020, 1, 1, 23)} for number in (1, 2)],
+        legacy_corporations=[
+            {"corp_num": f"FM{number}", "corp_type_cd": "SP", "bn_15": "B", "recognition_dts": datetime(2020, 1, 1, 23)}
+            for number in (1, 2)
+        ],
         legacy_events=[event(1, "FRREG", "FM1"), event(2, "FRREG", "FM2")],
         legacy_records=[
             record(1, "name", "CO", corp="FM1", text_value="ASH WORKS"),
@@ -47,7 +71,13 @@ def company():
     return {
         "businesses": [{"id": 1, "identifier": "BC0000001", "legal_type": "BEN"}],
         "legacy_corporations": [{"corp_num": "0000001", "corp_type_cd": "BC"}],
-        "legacy_events": [event(1, "ICORU"), event(2, "NOCDR"), event(3, "NOALA"), event(4, "OTXYZ"), event(5, "ANNBC", period_end_dt=date(2020, 1, 1))],
+        "legacy_events": [
+            event(1, "ICORU"),
+            event(2, "NOCDR"),
+            event(3, "NOALA"),
+            event(4, "OTXYZ"),
+            event(5, "ANNBC", period_end_dt=date(2020, 1, 1)),
+        ],
         "legacy_records": [
             record(1, "name", "CO", end=3, text_value="FIRST LTD."),
             record(2, "name", "CO", 3, text_value="SECOND LTD."),
@@ -69,7 +99,11 @@ def test_migration_documents_are_cleaned_and_agree_with_their_columns(firms):
         ("Completing Party", "organization", "AGENTS"),
         (None, "person", "FIR"),
     ]
-    assert (first["start_date"], first["street_additional"], first["address_format"]) == (date(2020, 1, 1), "Unit 2 Rear", "FOR")
+    assert (first["start_date"], first["street_additional"], first["address_format"]) == (
+        date(2020, 1, 1),
+        "Unit 2 Rear",
+        "FOR",
+    )
     assert (bare["parties"], bare["street"], bare["street_additional"]) == ([], None, None)
     body = json.loads(first["document"])["filing"]["registration"]
     assert body["startDate"] == "2020-01-01"
@@ -83,7 +117,9 @@ def test_migration_loads_clean_firms_once_and_retries_the_others(firms):
         legacy.migrate_firms(firms, NOW)
     assert values(legacy.migrate_firms(firms, NOW), "corp_num", "reason") == [("FM1", None), ("FM2", "no_office")]
     assert values(legacy.migrate_firms(firms, NOW), "corp_num") == ["FM2"]
-    assert values(firms.read("businesses"), "identifier", "legal_name", "tax_id", "naics_description") == [("FM1", "ASH WORKS", "B", "joinery (NAICS - 12)")]
+    assert values(firms.read("businesses"), "identifier", "legal_name", "tax_id", "naics_description") == [
+        ("FM1", "ASH WORKS", "B", "joinery (NAICS - 12)")
+    ]
     assert values(firms.read("filings"), "business_id", "status", "legacy_event_id") == [(1, "COMPLETED", 1)]
     assert values(firms.read("party_roles_version"), "role") == ["completing_party", "proprietor", "proprietor"]
     assert values(firms.read("addresses_version"), "office_type", "country") == [("businessOffice", "CA")]
@@ -99,14 +135,27 @@ def test_the_audit_gives_every_firm_a_status(firms):
 def test_documents_show_the_corporation_at_each_event(registry_of, company):
     registry = registry_of(**company)
     found = legacy_filing_documents(registry.legacy_events, registry)
-    founding, change, alteration, unknown, report = (json.loads(text)["filing"] for _, text in values(found, "event_id", "document"))
+    founding, change, alteration, unknown, report = (
+        json.loads(text)["filing"] for _, text in values(found, "event_id", "document")
+    )
     assert founding["business"] == {"identifier": "BC0000001", "legalType": "ULC", "legalName": "FIRST LTD."}
     assert founding["header"]["effectiveDate"] == "2020-01-01T08:00:00+00:00"
     body = founding["incorporationApplication"]
     assert [[role["roleType"] for role in entry["roles"]] for entry in body["parties"]] == [["Director", "Officer"]]
-    assert body["offices"] == {"registeredOffice": {"deliveryAddress": {"streetAddress": "1 Test Way", "streetAddressAdditional": "Unit 2", "addressCountry": "CA"}}}
+    assert body["offices"] == {
+        "registeredOffice": {
+            "deliveryAddress": {
+                "streetAddress": "1 Test Way",
+                "streetAddressAdditional": "Unit 2",
+                "addressCountry": "CA",
+            }
+        }
+    }
     assert body["shareStructure"]["shareClasses"][0]["hasMaximumShares"] is True
-    assert [(entry["officer"]["lastName"], entry["actions"]) for entry in change["changeOfDirectors"]["directors"]] == [("Ash", ["ceased"]), ("Elm", ["appointed"])]
+    assert [(entry["officer"]["lastName"], entry["actions"]) for entry in change["changeOfDirectors"]["directors"]] == [
+        ("Ash", ["ceased"]),
+        ("Elm", ["appointed"]),
+    ]
     assert alteration["alteration"]["nameRequest"] == {"legalName": "SECOND LTD.", "legalType": "ULC"}
     assert unknown["legacyFiling"] == {"legacyCode": "OTXYZ"}
     assert [entry["officer"]["lastName"] for entry in report["annualReport"]["directors"]] == ["Elm"]
@@ -123,20 +172,36 @@ def test_every_filing_event_of_a_damaged_extract_gets_a_document(spark, damaged_
 
 def test_pulling_resumes_at_a_repaired_failure(store_of, company):
     store = store_of(**company)
-    assert values(legacy.pull_legacy_filings(store), "event_id", "outcome")[2:] == [(3, "loaded"), (4, "failed"), (5, "skipped")]
+    assert values(legacy.pull_legacy_filings(store), "event_id", "outcome")[2:] == [
+        (3, "loaded"),
+        (4, "failed"),
+        (5, "skipped"),
+    ]
     assert store.mark(legacy.INBOUND_MARK) == 3
     assert values(store.read("inbound_rejects"), "event_id") == [4, 5]
 
-    store.commit({"legacy_events": Upsert(store.read("legacy_events").where("event_id = 4").replace("OTXYZ", "NOCAD"), ["event_id"])})
+    store.commit(
+        {
+            "legacy_events": Upsert(
+                store.read("legacy_events").where("event_id = 4").replace("OTXYZ", "NOCAD"), ["event_id"]
+            )
+        }
+    )
     assert values(legacy.pull_legacy_filings(store), "event_id") == [4, 5]
     assert legacy.pull_legacy_filings(store).isEmpty()
     assert store.mark(legacy.INBOUND_MARK) == 5
-    assert values(store.read("filings"), "id", "legacy_event_id", "source") == [(number, number, "LEGACY") for number in range(1, 6)]
+    assert values(store.read("filings"), "id", "legacy_event_id", "source") == [
+        (number, number, "LEGACY") for number in range(1, 6)
+    ]
 
 
 def test_pushing_sends_nothing_twice(sample_store):
     stored = sample_store.read("legacy_events").count()
-    sent = [key for _ in range(2) for key in values(legacy.push_filings(sample_store).where("outcome = 'sent'"), "filing_id", "legal_filing")]
+    sent = [
+        key
+        for _ in range(2)
+        for key in values(legacy.push_filings(sample_store).where("outcome = 'sent'"), "filing_id", "legal_filing")
+    ]
     events = values(sample_store.read("legacy_events"), "event_id")
     assert 0 < len(sent) == len(set(sent)) == len(set(events)) - stored
 
@@ -147,10 +212,16 @@ def test_write_back_chains_records_and_a_rollback_undoes_it(store_of, company):
     filings = [
         completed(1, 1, {"changeOfDirectors": {"directors": [renamed, {**party("Yew"), "actions": ["appointed"]}]}}),
         completed(2, 1, {"changeOfDirectors": {"directors": [ceased, party("Yew")]}}),
-        completed(3, 1, {"alteration": {"nameRequest": {}, "business": {"legalType": "BEN"}, "nameTranslations": [{"name": "un"}]}}),
+        completed(
+            3,
+            1,
+            {"alteration": {"nameRequest": {}, "business": {"legalType": "BEN"}, "nameTranslations": [{"name": "un"}]}},
+        ),
         completed(4, 1, {"alteration": {"nameTranslations": []}}),
         completed(5, 1, {"dissolution": {"dissolutionType": "voluntary"}}),
-        completed(6, 1, {"annualReport": {"annualReportDate": "2021-01-01", "offices": {"registeredOffice": office()}}}),
+        completed(
+            6, 1, {"annualReport": {"annualReportDate": "2021-01-01", "offices": {"registeredOffice": office()}}}
+        ),
     ]
     store = store_of(**company, filings=filings)
     before = {table: bag(store.read(table)) for table in ("legacy_events", "legacy_records")}
@@ -170,17 +241,31 @@ def test_write_back_chains_records_and_a_rollback_undoes_it(store_of, company):
     assert values(store.read("legacy_corporations"), "corp_type_cd", "corp_frozen_type_cd") == [("BEN", "C")]
 
     assert legacy.roll_back_events(store, date(2022, 1, 1), TODAY, ["another"]).isEmpty()
-    assert values(legacy.roll_back_events(store, date(2022, 1, 1), TODAY), "events_deleted", "records_reopened") == [(6, 3)]
+    assert values(legacy.roll_back_events(store, date(2022, 1, 1), TODAY), "events_deleted", "records_reopened") == [
+        (6, 3)
+    ]
     assert {table: bag(store.read(table)) for table in before} == before
 
 
 def test_a_correction_of_an_ended_record_is_set_aside(store_of, company):
-    original = {"nameRequest": {"legalName": "FIRST LTD."}, "offices": {"registeredOffice": office()}, "parties": [party("Ash", "Director")]}
-    fixed = {**original, "nameRequest": {"legalName": "FIXED LTD."}, "offices": {"registeredOffice": office("2 Test Way")}}
+    original = {
+        "nameRequest": {"legalName": "FIRST LTD."},
+        "offices": {"registeredOffice": office()},
+        "parties": [party("Ash", "Director")],
+    }
+    fixed = {
+        **original,
+        "nameRequest": {"legalName": "FIXED LTD."},
+        "offices": {"registeredOffice": office("2 Test Way")},
+    }
     filings = [
         completed(1, 1, {"incorporationApplication": original}, legacy_event_id=1),
         completed(2, 1, {"correction": {"correctedFilingId": 1}, "incorporationApplication": fixed}),
     ]
     store = store_of(**company, filings=filings)
-    assert values(legacy.push_filings_with_records(store, TODAY), "slot", "action") == [("name", "set_aside"), ("office/RG", "closed"), ("office/RG", "opened")]
+    assert values(legacy.push_filings_with_records(store, TODAY), "slot", "action") == [
+        ("name", "set_aside"),
+        ("office/RG", "closed"),
+        ("office/RG", "opened"),
+    ]
     assert values(store.read("manual_corrections"), "filing_id", "slot") == [(2, "name")]

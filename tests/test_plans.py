@@ -25,17 +25,33 @@ def plan_of(spark, capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", ["industry_search", "previous_completed_filing", "company_snapshot", "party_roster", "standing_by_month", "registrar_at_filing", "allowed_filings"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "industry_search",
+        "previous_completed_filing",
+        "company_snapshot",
+        "party_roster",
+        "standing_by_month",
+        "registrar_at_filing",
+        "allowed_filings",
+    ],
+)
 def test_range_and_search_joins_are_equi_joins(plan_of, name):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan_of(catalogue()[name]))
 
 
-@pytest.mark.parametrize("name", ["todo_list", "filing_ledger", "filing_headers", "business_profile", "business_as_of_filing", "filing_outputs"])
+@pytest.mark.parametrize(
+    "name",
+    ["todo_list", "filing_ledger", "filing_headers", "business_profile", "business_as_of_filing", "filing_outputs"],
+)
 def test_documents_are_not_read_where_they_are_not_needed(plan_of, name):
     assert "filing_json" not in plan_of(catalogue()[name])
 
 
-@pytest.mark.parametrize("name", ["check_offices", "check_incorporations", "check_share_structures", "check_dissolutions", "check_orders"])
+@pytest.mark.parametrize(
+    "name", ["check_offices", "check_incorporations", "check_share_structures", "check_dissolutions", "check_orders"]
+)
 def test_a_rule_set_parses_each_submission_once_and_does_not_shuffle(plan_of, name):
     plan = plan_of(catalogue()[name])
     assert plan.count("from_json(") == 1

@@ -14,7 +14,12 @@ from tests.support import bag, values
 def test_running_values_match_a_loop(either_spark):
     chance = random.Random(1)
     table = [
-        (chance.choice(["hot", "hot", None, f"k{row % 40}"]), chance.choice([None, *range(5)]), row, chance.choice([None] * 30 + [row]))
+        (
+            chance.choice(["hot", "hot", None, f"k{row % 40}"]),
+            chance.choice([None, *range(5)]),
+            row,
+            chance.choice([None] * 30 + [row]),
+        )
         for row in range(900)
     ]
     found = ordered.scan(
@@ -31,7 +36,10 @@ def test_running_values_match_a_loop(either_spark):
     for key in {row[0] for row in table}:
         group = sorted((row for row in table if row[0] == key), key=lambda row: (row[1] is not None, row[1], row[2]))
         for index, row in enumerate(group):
-            before, so_far, after = ([r[3] for r in part if r[3] is not None] or [None] for part in (group[:index], group[: index + 1], group[index + 1 :]))
+            before, so_far, after = (
+                [r[3] for r in part if r[3] is not None] or [None]
+                for part in (group[:index], group[: index + 1], group[index + 1 :])
+            )
             expected.append((row[2], index + 1, min(so_far), so_far[-1], before[-1], after[0]))
     assert values(found, "id", "number", "least", "last", "before", "after") == sorted(expected)
 
@@ -48,7 +56,9 @@ def test_cut_points_stay_bounded_and_results_whole(splitting_spark, monkeypatch)
     monkeypatch.setattr(ordered, "MAX_CUTS", 4)
     table = splitting_spark.range(5000)
     assert table.select(Ordering(table, [], ["id"]).slice_number()).distinct().count() <= 5
-    assert values(ordered.numbered(table, "number", ["-id"], above=10), "id", "number") == [(i, 5010 - i) for i in range(5000)]
+    assert values(ordered.numbered(table, "number", ["-id"], above=10), "id", "number") == [
+        (i, 5010 - i) for i in range(5000)
+    ]
 
 
 def test_points_meet_exactly_the_spans_that_hold_them(either_spark, monkeypatch):
@@ -56,7 +66,10 @@ def test_points_meet_exactly_the_spans_that_hold_them(either_spark, monkeypatch)
     chance = random.Random(2)
     keys = [0] * 20 + [None, *range(1, 30)]
     points = [(point, chance.choice(keys), chance.choice([None, *range(60)])) for point in range(400)]
-    spans = [(span, chance.choice(keys), start := chance.randrange(60), start + chance.choice([-1, 0, 1, 3, 40])) for span in range(150)]
+    spans = [
+        (span, chance.choice(keys), start := chance.randrange(60), start + chance.choice([-1, 0, 1, 3, 40]))
+        for span in range(150)
+    ]
     found = intervals.join_within(
         either_spark.createDataFrame(points, "point int, key int, moment int"),
         either_spark.createDataFrame(spans, "span int, key int, valid_from int, valid_to int"),
@@ -75,12 +88,21 @@ def test_points_meet_exactly_the_spans_that_hold_them(either_spark, monkeypatch)
 def test_nearest_below_is_exact_when_times_and_ids_are_unrelated(either_spark, monkeypatch):
     monkeypatch.setattr(intervals, "BLOCK_SIZE", 5)
     chance = random.Random(3)
-    table = [(chance.choice([0, 0, 0, row % 9]), chance.choice([None, *range(90)]), row, chance.random() < 0.7) for row in range(600)]
+    table = [
+        (chance.choice([0, 0, 0, row % 9]), chance.choice([None, *range(90)]), row, chance.random() < 0.7)
+        for row in range(600)
+    ]
     frame = either_spark.createDataFrame(table, "key int, day int, id int, counts boolean")
     found = intervals.nearest_below(frame, frame.where("counts"), "key", "day", "id")
     candidates = [row for row in table if row[3] and row[1] is not None]
     expected = [
-        (number, *max(((d, i) for k, d, i, _ in candidates if k == key and day is not None and d < day and i < number), default=(None, None)))
+        (
+            number,
+            *max(
+                ((d, i) for k, d, i, _ in candidates if k == key and day is not None and d < day and i < number),
+                default=(None, None),
+            ),
+        )
         for key, day, number, _ in table
     ]
     assert values(found, "id", "found.time", "found.value") == expected
@@ -89,21 +111,36 @@ def test_nearest_below_is_exact_when_times_and_ids_are_unrelated(either_spark, m
 def test_as_of_follows_the_definition_on_tangled_histories(either_spark):
     chance = random.Random(4)
     history = [
-        (number, start, chance.choice([None, start - 1, start, *(start + span for span in (1, 1, 2, 3, 9, 30))]), chance.choice([1, 1, 1, 2]))
+        (
+            number,
+            start,
+            chance.choice([None, start - 1, start, *(start + span for span in (1, 1, 2, 3, 9, 30))]),
+            chance.choice([1, 1, 1, 2]),
+        )
         for number in range(12)
         for start in chance.sample(range(80), 35 if number < 3 else 5)
     ]
-    stored = either_spark.createDataFrame(history, "id long, transaction_id long, end_transaction_id long, operation_type int")
+    stored = either_spark.createDataFrame(
+        history, "id long, transaction_id long, end_transaction_id long, operation_type int"
+    )
     probes = [(number, moment) for number in (*range(13), None) for moment in (None, *range(-1, 115))]
     held = versions.spans(stored.withColumn("begun", F.col("transaction_id")), ["begun"])
-    found = versions.as_of(either_spark.createDataFrame(probes, "owner long, transaction_id long"), held, "owner", "version")
+    found = versions.as_of(
+        either_spark.createDataFrame(probes, "owner long, transaction_id long"), held, "owner", "version"
+    )
 
     def begun(number, moment):
-        covering = [v for v in history if v[0] == number and moment is not None and v[1] <= moment and (v[2] is None or v[2] > moment)]
+        covering = [
+            v
+            for v in history
+            if v[0] == number and moment is not None and v[1] <= moment and (v[2] is None or v[2] > moment)
+        ]
         newest = max(covering, key=lambda v: v[1], default=None)
         return newest[1] if newest and newest[3] != 2 else None
 
-    expected = [{"owner": number, "transaction_id": moment, "begun": begun(number, moment)} for number, moment in probes]
+    expected = [
+        {"owner": number, "transaction_id": moment, "begun": begun(number, moment)} for number, moment in probes
+    ]
     assert bag(found.select("owner", "transaction_id", "version.begun")) == bag(expected)
 
 
@@ -111,14 +148,22 @@ def test_new_versions_close_every_open_row_and_chain_the_changes(spark):
     schema = "id long, transaction_id long, end_transaction_id long"
     stored = spark.createDataFrame([(1, 1, 2), (1, 2, None), (1, 3, None), (2, 1, None)], schema)
     changes = spark.createDataFrame([(1, 11), (1, 10), (3, 12)], "id long, transaction_id long")
-    assert values(versions.new_versions(stored, changes), *stored.columns) == [(1, 2, 10), (1, 3, 10), (1, 10, 11), (1, 11, None), (3, 12, None)]
+    assert values(versions.new_versions(stored, changes), *stored.columns) == [
+        (1, 2, 10),
+        (1, 3, 10),
+        (1, 10, 11),
+        (1, 11, None),
+        (3, 12, None),
+    ]
 
 
 def test_chains_of_any_length_end_and_cycles_do_not(spark):
     chain = [(node, node + 1) for node in range(70)]
     endless = [(100, 100), (101, 102), (102, 103), (103, 101), (104, 101)]
     found = graph.follow_to_end(spark.createDataFrame(chain + endless, "node long, target long"))
-    assert values(found, "node", "target", "depth") == [(n, 70, 70 - n) for n, _ in chain] + [(n, None, None) for n, _ in endless]
+    assert values(found, "node", "target", "depth") == [(n, 70, 70 - n) for n, _ in chain] + [
+        (n, None, None) for n, _ in endless
+    ]
 
 
 def distances(links: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
@@ -137,7 +182,9 @@ def distances(links: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
 
 def test_shortest_paths_match_breadth_first_search(spark):
     chance = random.Random(5)
-    links = [(node, node + 1) for node in range(21)] + [(chance.randrange(15, 60), chance.randrange(15, 60)) for _ in range(55)]
+    links = [(node, node + 1) for node in range(21)] + [
+        (chance.randrange(15, 60), chance.randrange(15, 60)) for _ in range(55)
+    ]
     found = graph.shortest_paths(spark.createDataFrame(links, "source long, target long"))
     assert values(found, "source", "target", "distance") == distances(links)
 
@@ -145,7 +192,11 @@ def test_shortest_paths_match_breadth_first_search(spark):
 def test_components_of_a_long_path_a_hub_and_scattered_links(spark):
     chance = random.Random(6)
     path = chance.sample(range(150), 150)
-    links = [*zip(path, path[1:]), *((399, spoke) for spoke in range(300, 399)), *((chance.randrange(500, 600), chance.randrange(500, 600)) for _ in range(60))]
+    links = [
+        *zip(path, path[1:]),
+        *((399, spoke) for spoke in range(300, 399)),
+        *((chance.randrange(500, 600), chance.randrange(500, 600)) for _ in range(60)),
+    ]
     least = {}
     for node, reached, _ in distances(links + [(b, a) for a, b in links]):
         least[node] = min(least.get(node, node), reached)

@@ -29,7 +29,10 @@ def test_the_gazette_survives_a_stop_and_prints_each_notice_once(store_on):
 
 
 def test_an_incomplete_notice_stays_queued_and_empty_feeds_are_written(store_of):
-    store = store_of(businesses=[{"id": 1, "legal_type": "CP", "identifier": "CP0000001"}], filings=[filing(1, 1, {"dissolution": {}}, source="NATIVE")])
+    store = store_of(
+        businesses=[{"id": 1, "legal_type": "CP", "identifier": "CP0000001"}],
+        filings=[filing(1, 1, {"dissolution": {}}, source="NATIVE")],
+    )
     assert publishing.publish_gazette(store, TODAY).isEmpty()
     assert values(store.read("gazette_outbox"), "filing_id", "sent_to_gazette_date") == [(1, None)]
     assert all(store.read(publishing.feed_name(kind, TODAY)).inputFiles() for kind in FEED_WIDTHS)
@@ -40,7 +43,10 @@ def test_the_daily_report_has_its_sections_in_order_and_is_replaced(store_of):
     store = store_of(
         businesses=[{"id": 1, "legal_type": "BEN", "identifier": "BC0000001", "legal_name": 'A, "B"'}],
         registry_users=[{"id": 1, "username": "clerk"}],
-        filings=[filing(number, 1, {"alteration": {}}, submitter_id=1, filing_date=at(time), effective_date=None) for number, time in enumerate(times)],
+        filings=[
+            filing(number, 1, {"alteration": {}}, submitter_id=1, filing_date=at(time), effective_date=None)
+            for number, time in enumerate(times)
+        ],
     )
     for _ in range(2):
         publishing.write_daily_report(store, TODAY)
@@ -66,7 +72,10 @@ def test_the_daily_report_has_its_sections_in_order_and_is_replaced(store_of):
 def test_the_cooperative_report_ends_with_its_total(store_of):
     store = store_of(
         businesses=[{"id": 1, "legal_type": "CP", "identifier": "ZZ1", "legal_name": "A"}],
-        filings=[completed(number, 1, {kind: {}}, completion_date=at(f"2022-06-{20 - number}")) for number, kind in enumerate(["annualReport", "changeOfName"])],
+        filings=[
+            completed(number, 1, {kind: {}}, completion_date=at(f"2022-06-{20 - number}"))
+            for number, kind in enumerate(["annualReport", "changeOfName"])
+        ],
     )
     publishing.write_cooperative_report(store, TODAY)
     assert list(csv.reader(lines(store, "cooperative_filings_2022-06"))) == [
@@ -74,12 +83,18 @@ def test_the_cooperative_report_ends_with_its_total(store_of):
         ["ZZ1", "A", "2", "changeOfName, annualReport"],
         ["SUM", "", "2", ""],
     ]
-    assert values(publishing.write_cooperative_report(store, date(2021, 1, 1)), "identifier", "filings") == [("SUM", None)]
+    assert values(publishing.write_cooperative_report(store, date(2021, 1, 1)), "identifier", "filings") == [
+        ("SUM", None)
+    ]
 
 
 def test_the_statistics_put_the_newest_year_first(store_of):
     founded = [("CP", "2020-06-01"), ("CP", "2022-01-01T07:59"), ("BEN", "2019-06-01")]
-    store = store_of(businesses=[{"id": number, "legal_type": kind, "founding_date": at(day)} for number, (kind, day) in enumerate(founded)])
+    store = store_of(
+        businesses=[
+            {"id": number, "legal_type": kind, "founding_date": at(day)} for number, (kind, day) in enumerate(founded)
+        ]
+    )
     publishing.write_statistics_report(store, TODAY, ["CP"])
     assert "|".join(lines(store, "registry_statistics_2022-06")) == (
         "Businesses formed|year,total|2021,1|2020,1||Businesses dissolved|No data||"
@@ -89,7 +104,18 @@ def test_the_statistics_put_the_newest_year_first(store_of):
 
 def test_a_reminder_is_queued_once_a_day(store_of):
     store = store_of(businesses=[{"id": 1, "legal_type": "BEN", "founding_date": at("2021-07-02")}])
-    for day, kind, total in ((TODAY, "due", 1), (TODAY, "due", 1), (TODAY, "overdue", 2), (date(2022, 7, 3), "overdue", 3)):
+    for day, kind, total in (
+        (TODAY, "due", 1),
+        (TODAY, "due", 1),
+        (TODAY, "overdue", 2),
+        (date(2022, 7, 3), "overdue", 3),
+    ):
         publishing.queue_reminders(store, day, "10.00", [kind])
         assert len(messages(store, EMAIL_QUEUE)) == total
-    assert messages(store, EMAIL_QUEUE)[0]["email"] == {"businessId": 1, "type": "annualReport", "option": "reminder", "arFee": "10.00", "arYear": 2022}
+    assert messages(store, EMAIL_QUEUE)[0]["email"] == {
+        "businessId": 1,
+        "type": "annualReport",
+        "option": "reminder",
+        "arFee": "10.00",
+        "arYear": 2022,
+    }

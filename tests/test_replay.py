@@ -13,13 +13,27 @@ from cartulary.operators.primitives.versions import current
 from cartulary.plans.defaults import NOW
 from tests.support import at, bag, completed, data_folder, filing, office, party, stopped_at_commit, values, version
 
-COMPANY = {"id": 1, "identifier": "BC0000001", "legal_name": "OLD LTD.", "legal_type": "BC", "state": "ACTIVE", "founding_date": at("2019-05-01")}
+COMPANY = {
+    "id": 1,
+    "identifier": "BC0000001",
+    "legal_name": "OLD LTD.",
+    "legal_type": "BC",
+    "state": "ACTIVE",
+    "founding_date": at("2019-05-01"),
+}
 SHARES = {"shareClasses": [{"name": "Class A", "series": [{"name": "Series 1"}]}]}
 
 
 def incorporation(legal_type: str, **more) -> dict:
     parties = [party("Ash", "Director", "Completing Party"), party("Elm", "Director")]
-    return {"incorporationApplication": {"nameRequest": {"legalType": legal_type}, "offices": {"registeredOffice": office()}, "parties": parties, **more}}
+    return {
+        "incorporationApplication": {
+            "nameRequest": {"legalType": legal_type},
+            "offices": {"registeredOffice": office()},
+            "parties": parties,
+            **more,
+        }
+    }
 
 
 def test_applying_filings_writes_versions_statuses_and_metadata(store_of):
@@ -37,11 +51,27 @@ def test_applying_filings_writes_versions_statuses_and_metadata(store_of):
         replay.apply_filings(store, NOW)
     assert values(store.read("filings"), "status") == ["PAID"] * 4
 
-    assert values(replay.apply_filings(store, NOW), "legal_name", "legal_type", "applied") == [("0000001 B.C. LTD.", "BEN", 2)]
-    assert values(store.read("businesses_version"), "transaction_id", "end_transaction_id", "legal_name") == [(5, 6, "OLD LTD."), (6, 7, "NEW LTD."), (7, None, "0000001 B.C. LTD.")]
-    assert values(store.read("filings"), "id", "status", "transaction_id", "completion_date") == [(2, "COMPLETED", 7, NOW), (3, "COMPLETED", 6, NOW), (4, "PAID", None, None), (5, "PAID", None, None)]
+    assert values(replay.apply_filings(store, NOW), "legal_name", "legal_type", "applied") == [
+        ("0000001 B.C. LTD.", "BEN", 2)
+    ]
+    assert values(store.read("businesses_version"), "transaction_id", "end_transaction_id", "legal_name") == [
+        (5, 6, "OLD LTD."),
+        (6, 7, "NEW LTD."),
+        (7, None, "0000001 B.C. LTD."),
+    ]
+    assert values(store.read("filings"), "id", "status", "transaction_id", "completion_date") == [
+        (2, "COMPLETED", 7, NOW),
+        (3, "COMPLETED", 6, NOW),
+        (4, "PAID", None, None),
+        (5, "PAID", None, None),
+    ]
     [noted] = values(store.read("filings").where("id = 2"), "meta_data")
-    assert json.loads(noted)["alteration"] == {"fromLegalName": "NEW LTD.", "toLegalName": "0000001 B.C. LTD.", "fromLegalType": "BC", "toLegalType": "BEN"}
+    assert json.loads(noted)["alteration"] == {
+        "fromLegalName": "NEW LTD.",
+        "toLegalName": "0000001 B.C. LTD.",
+        "fromLegalType": "BC",
+        "toLegalType": "BEN",
+    }
     assert values(store.read("set_aside_filings"), "filing_id", "reason") == [(4, "no_legal_filing")]
 
 
@@ -67,9 +97,16 @@ def test_new_businesses_get_their_records_and_numbers_are_never_reused(store_of)
     assert values(replay.create_businesses(store, NOW), "identifier") == ["BC0000002", "CP1002395"]
     assert values(store.read("filings"), "id", "business_id") == [(1, 2), (2, 3), (3, None)]
     roles = store.read("party_roles_version").where("transaction_id = 1")
-    assert values(roles, "last_name", "role", "business_id", "filing_id") == [("ASH", "completing_party", None, 1), ("ASH", "director", 2, None), ("ELM", "director", 2, None)]
+    assert values(roles, "last_name", "role", "business_id", "filing_id") == [
+        ("ASH", "completing_party", None, 1),
+        ("ASH", "director", 2, None),
+        ("ELM", "director", 2, None),
+    ]
     assert len(set(values(roles, "party_id"))) == 2
-    assert values(store.read("addresses_version").where("business_id = 2"), "office_type", "address_type") == [("registeredOffice", "delivery"), ("registeredOffice", "mailing")]
+    assert values(store.read("addresses_version").where("business_id = 2"), "office_type", "address_type") == [
+        ("registeredOffice", "delivery"),
+        ("registeredOffice", "mailing"),
+    ]
     assert values(store.read("share_series_version"), "business_id", "name") == [(2, "Series 1")]
     assert values(store.read("filing_documents"), "business_id", "type", "content_type") == [(3, "coop_rules", "pdf")]
 
@@ -98,7 +135,10 @@ def test_a_rerun_changes_nothing(sample_store, job, table):
 
 
 def test_corrections_link_and_comment_on_both_filings(store_of):
-    corrections = [filing(number, 1, {"correction": {"correctedFilingId": target, "comment": "typo"}}) for number, target in ((2, 1), (3, 1), (4, 99))]
+    corrections = [
+        filing(number, 1, {"correction": {"correctedFilingId": target, "comment": "typo"}})
+        for number, target in ((2, 1), (3, 1), (4, 99))
+    ]
     store = store_of(filings=[completed(1, comments=[{"comment": "earlier"}]), *corrections])
     replay.apply_corrections(store, NOW)
     assert values(store.read("filings"), "id", "status", "parent_filing_id", "comments.comment") == [
@@ -111,16 +151,47 @@ def test_corrections_link_and_comment_on_both_filings(store_of):
 
 def test_a_full_replay_leaves_a_history_that_shows_each_step(store_of):
     renamed = {**party("Oak", prevLastName="Ash"), "actions": ["nameChanged"]}
-    converted = {"business": {"identifier": "BC0000777"}, "conversion": {"nameRequest": {"legalType": "BEN"}, "parties": [party("Yew", "Director")]}}
+    converted = {
+        "business": {"identifier": "BC0000777"},
+        "conversion": {"nameRequest": {"legalType": "BEN"}, "parties": [party("Yew", "Director")]},
+    }
     store = store_of(
         businesses=[COMPANY],
         businesses_version=[version(1, 1, legal_name="OLD LTD.")],
         party_roles_version=[version(1, 1, business_id=1, party_id=1, role="director", last_name="ASH")],
-        addresses_version=[version(number, 1, business_id=1, office_type="recordsOffice", address_type="mailing", street="old") for number in (1, 2)],
+        addresses_version=[
+            version(number, 1, business_id=1, office_type="recordsOffice", address_type="mailing", street="old")
+            for number in (1, 2)
+        ],
         filings=[
-            filing(1, 1, {"changeOfDirectors": {"directors": [renamed]}, "changeOfAddress": {"offices": {"recordsOffice": office("moved")}}}),
-            filing(2, 1, {"transition": {"offices": {"registeredOffice": office("new")}, "parties": [party("Elm", "Director")], "shareStructure": SHARES, "nameTranslations": [{"name": "vieux"}]}}),
-            filing(3, 1, {"dissolution": {"parties": [party("Fir", "Custodian")], "courtOrder": {"fileNumber": "12345"}}, "specialResolution": {}}),
+            filing(
+                1,
+                1,
+                {
+                    "changeOfDirectors": {"directors": [renamed]},
+                    "changeOfAddress": {"offices": {"recordsOffice": office("moved")}},
+                },
+            ),
+            filing(
+                2,
+                1,
+                {
+                    "transition": {
+                        "offices": {"registeredOffice": office("new")},
+                        "parties": [party("Elm", "Director")],
+                        "shareStructure": SHARES,
+                        "nameTranslations": [{"name": "vieux"}],
+                    }
+                },
+            ),
+            filing(
+                3,
+                1,
+                {
+                    "dissolution": {"parties": [party("Fir", "Custodian")], "courtOrder": {"fileNumber": "12345"}},
+                    "specialResolution": {},
+                },
+            ),
             filing(4, 1, {"correction": {"correctedFilingId": 1}}),
             filing(5, 1, {"correction": {"correctedFilingId": 99}}),
             filing(6, 99, {"annualReport": {}}),
@@ -129,7 +200,11 @@ def test_a_full_replay_leaves_a_history_that_shows_each_step(store_of):
         ],
     )
     outcomes = dict(values(replay.replay_ledger(store, NOW), "filing_id", "outcome"))
-    assert outcomes == {**dict.fromkeys((1, 2, 3, 7), "COMPLETED"), 4: "PENDING_CORRECTION", **dict.fromkeys((5, 6, 8), "nothing_to_apply_to")}
+    assert outcomes == {
+        **dict.fromkeys((1, 2, 3, 7), "COMPLETED"),
+        4: "PENDING_CORRECTION",
+        **dict.fromkeys((5, 6, 8), "nothing_to_apply_to"),
+    }
     snapshots = history.company_snapshot(store.registry()).where("filing_id != 4")
     assert values(snapshots, "filing_id", "state", "sort_array(offices.street)", "parties.name", "share_classes", "translations") == [
         (1, "ACTIVE", ["moved", "moved", "old"], ["OAK"], [], []),
@@ -138,20 +213,28 @@ def test_a_full_replay_leaves_a_history_that_shows_each_step(store_of):
         (7, "ACTIVE", [], ["YEW"], [], []),
     ]
     assert values(store.read("businesses"), "identifier") == ["BC0000001", "BC0000777"]
-    assert values(store.read("filings").where("id IN (1, 3, 5)"), "id", "status", "parent_filing_id", "file_number") == [(1, "COMPLETED", 4, None), (3, "COMPLETED", None, "12345"), (5, "ERROR", None, None)]
+    assert (
+        values(store.read("filings").where("id IN (1, 3, 5)"), "id", "status", "parent_filing_id", "file_number")
+        == [(1, "COMPLETED", 4, None), (3, "COMPLETED", None, "12345"), (5, "ERROR", None, None)]
+    )
     assert history.version_integrity_audit(store.registry()).isEmpty()
 
 
 @pytest.fixture(scope="module")
 def stores(splitting_spark, tmp_path_factory):
     """A store after the full replay, and an untouched one on the same extract."""
-    replayed, untouched = (Store(splitting_spark, str(tmp_path_factory.mktemp("store")), data_folder("sf0.01")) for _ in range(2))
+    replayed, untouched = (
+        Store(splitting_spark, str(tmp_path_factory.mktemp("store")), data_folder("sf0.01")) for _ in range(2)
+    )
     replay.replay_ledger(replayed, NOW)
     return replayed, untouched
 
 
 def test_a_full_replay_adds_no_flaw_to_the_histories(stores):
-    after, before = (bag(history.version_integrity_audit(store.registry()).select("table_name", "id", "transaction_id")) for store in stores)
+    after, before = (
+        bag(history.version_integrity_audit(store.registry()).select("table_name", "id", "transaction_id"))
+        for store in stores
+    )
     assert after <= before
 
 
@@ -167,7 +250,9 @@ def test_a_full_replay_keeps_keys_unique_and_gives_roles_their_addresses(stores)
 def test_a_full_replay_agrees_with_the_single_table_jobs(stores):
     replayed, untouched = stores
     restating = untouched.read("filings").where("status = 'PAID' AND filing_type IN ('transition', 'correction')")
-    comparable = untouched.read("businesses").selectExpr("id AS business_id").join(restating, "business_id", "left_anti")
+    comparable = (
+        untouched.read("businesses").selectExpr("id AS business_id").join(restating, "business_id", "left_anti")
+    )
 
     def some(rows, *columns):
         return bag(rows.join(comparable, "business_id").select("business_id", *columns))
@@ -175,10 +260,16 @@ def test_a_full_replay_agrees_with_the_single_table_jobs(stores):
     def holders(*roles):
         return some(serving(replayed.registry(), *roles).withColumn("name", role_name_key()), "name")
 
-    assert holders("director") == some(replay.apply_director_changes(untouched, NOW).where("cessation_date IS NULL"), "name")
-    assert holders("proprietor", "partner") == some(replay.apply_firm_party_changes(untouched, NOW).where("ceased_by IS NULL"), "name")
+    assert holders("director") == some(
+        replay.apply_director_changes(untouched, NOW).where("cessation_date IS NULL"), "name"
+    )
+    assert holders("proprietor", "partner") == some(
+        replay.apply_firm_party_changes(untouched, NOW).where("ceased_by IS NULL"), "name"
+    )
     fields = ("office_type", "address_type", "street", "country")
-    assert some(replay.apply_office_changes(untouched, NOW), *fields) <= some(current(replayed.read("addresses_version")), *fields)
+    assert some(replay.apply_office_changes(untouched, NOW), *fields) <= some(
+        current(replayed.read("addresses_version")), *fields
+    )
 
 
 def test_a_second_full_replay_changes_nothing(stores):

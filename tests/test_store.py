@@ -36,7 +36,9 @@ def test_upserts_and_appends_survive_merging_reopening_and_compaction(spark, sto
 def test_an_upsert_writes_only_its_own_rows_and_may_add_columns(spark, store_of):
     store = store_of(registry_users=[{"id": number, "username": "old"} for number in range(5)])
     before = store.registry()
-    store.commit({"registry_users": Upsert(spark.createDataFrame([(1, "new", 7)], "id long, username string, extra int"))})
+    store.commit(
+        {"registry_users": Upsert(spark.createDataFrame([(1, "new", 7)], "id long, username string, extra int"))}
+    )
     assert spark.read.parquet(store.folders("registry_users")[-1]).count() == 1
     assert values(store.read("registry_users").where("id < 2"), "username", "extra") == [("new", 7), ("old", None)]
     assert values(before.registry_users, "username") == ["old"] * 5
@@ -82,4 +84,7 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+    assert (
+        shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"}))
+        == "hdfs:///shared"
+    )

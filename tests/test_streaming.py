@@ -55,17 +55,31 @@ def queue_on(store_on, new_folder):
         arrivals.mkdir(parents=True)
         for name in SCHEMAS.keys() - {table}:
             shutil.copyfile(f"{source}/{name}.parquet", folder / f"{name}.parquet")
-        return store_on(str(folder)), lambda *rows: write_table(arrivals / f"{new_folder().name}.parquet", table, list(rows))
+        return (
+            store_on(str(folder)),
+            lambda *rows: write_table(arrivals / f"{new_folder().name}.parquet", table, list(rows)),
+        )
 
     return open_queue
 
 
 def delivery(subject, minute, payload, reply=None):
-    return {"seq": minute, "subject": subject, "received_at": at("2022-06-02") + timedelta(minutes=minute), "payload": json.dumps(payload), "reply": reply}
+    return {
+        "seq": minute,
+        "subject": subject,
+        "received_at": at("2022-06-02") + timedelta(minutes=minute),
+        "payload": json.dumps(payload),
+        "reply": reply,
+    }
 
 
 def firm_event(minute, filing_type, number, reply=None):
-    return delivery("event", minute, {"type": f"registry.business.{filing_type}", "data": {"filing": {"header": {"filingId": number}}}}, reply)
+    return delivery(
+        "event",
+        minute,
+        {"type": f"registry.business.{filing_type}", "data": {"filing": {"header": {"filingId": number}}}},
+        reply,
+    )
 
 
 @pytest.mark.parametrize("name", WORKERS)
@@ -94,12 +108,16 @@ def test_shuffled_repeated_and_interrupted_arrivals_change_nothing(spark, queue_
 
 
 def test_a_payment_marks_notifies_and_releases_once(queue_on, new_folder):
-    invoiced = [filing(1, 1, {"annualReport": {}}, status="PENDING", payment_id="7", effective_date=at("2022-06-02T00:05"))]
+    invoiced = [
+        filing(1, 1, {"annualReport": {}}, status="PENDING", payment_id="7", effective_date=at("2022-06-02T00:05"))
+    ]
     store, arrive = queue_on(write_extract(new_folder(), filings=invoiced))
     assert payments.process_payments(store).isEmpty()
 
     paid = {"paymentToken": {"id": 7, "statusCode": "COMPLETED"}}
-    arrive(delivery("payment", 1, paid), delivery("payment", 2, {"paymentToken": {"id": 8}}), delivery("payment", 3, []))
+    arrive(
+        delivery("payment", 1, paid), delivery("payment", 2, {"paymentToken": {"id": 8}}), delivery("payment", 3, [])
+    )
     payments.process_payments(store)
     assert messages(store, FILER_QUEUE) == []
     arrive(delivery("payment", 9, paid), delivery("payment", 10, paid))
@@ -112,7 +130,10 @@ def test_a_payment_marks_notifies_and_releases_once(queue_on, new_folder):
 
 def test_a_late_announcement_closes_the_alert(queue_on, new_folder):
     store, arrive = queue_on(write_extract(new_folder(), filings=[filing(1, payment_id="7")]))
-    arrive(delivery("payment", 0, {"paymentToken": {"id": "7", "statusCode": "COMPLETED"}}), delivery("filer", 61, {"filing": {"id": 1}}))
+    arrive(
+        delivery("payment", 0, {"paymentToken": {"id": "7", "statusCode": "COMPLETED"}}),
+        delivery("filer", 61, {"filing": {"id": 1}}),
+    )
     assert values(payments.watch_handovers(store), "outcome") == ["stuck"]
     assert values(store.read("handover_alerts"), "is_open") == [True]
     arrive(delivery("filer", 60, {"filing": {"id": 1}}))
@@ -121,10 +142,15 @@ def test_a_late_announcement_closes_the_alert(queue_on, new_folder):
 
 
 def test_the_filer_can_update_all_tables(queue_on, new_folder):
-    founding = {"incorporationApplication": {"nameRequest": {"legalType": "BEN"}, "parties": [party("Ash", "Director")]}}
+    founding = {
+        "incorporationApplication": {"nameRequest": {"legalType": "BEN"}, "parties": [party("Ash", "Director")]}
+    }
     store, arrive = queue_on(write_extract(new_folder(), filings=[filing(1, None, founding)]))
     arrive(delivery("filer", 1, {"filing": {"id": 1}}), delivery("filer", 2, {"filing": {"id": 2}}))
-    assert values(filer.apply_announced_filings(store, NOW, all_tables=True), "filing_id", "outcome", "state") == [(1, "applied", "ACTIVE"), (2, "unknown", None)]
+    assert values(filer.apply_announced_filings(store, NOW, all_tables=True), "filing_id", "outcome", "state") == [
+        (1, "applied", "ACTIVE"),
+        (2, "unknown", None),
+    ]
     assert values(store.read("party_roles_version"), "last_name") == ["ASH"]
     assert [event["identifier"] for event in messages(store, EVENT_QUEUE)] == ["BC0000001"]
     assert values(store.read("filer_quarantine"), "seq", "reason") == [(2, "unknown")]
@@ -146,13 +172,22 @@ def test_a_tax_request_waits_until_the_firm_has_its_number(queue_on, new_folder)
 
 
 def test_only_a_well_formed_acknowledgement_within_ten_attempts_counts(queue_on, new_folder):
-    source = write_extract(new_folder(), businesses=[{"id": 1, "legal_type": "GP"}], filings=[completed(1), completed(2)])
+    source = write_extract(
+        new_folder(), businesses=[{"id": 1, "legal_type": "GP"}], filings=[completed(1), completed(2)]
+    )
     store, arrive = queue_on(source)
     # The replies, broken ones included, are made up for the test.
     good = "<?xml version='1.0' encoding='UTF-8'?><SBNAcknowledgement><header><transactionID>a&amp;b</transactionID></header></SBNAcknowledgement>"
-    bad = ["<SBNAcknowledgement><a></SBNAcknowledgement>", "<SBNAcknowledgement/>more", "<Error><SBNAcknowledgement/></Error>"]
+    bad = [
+        "<SBNAcknowledgement><a></SBNAcknowledgement>",
+        "<SBNAcknowledgement/>more",
+        "<Error><SBNAcknowledgement/></Error>",
+    ]
     arrive(
         *(firm_event(minute, "registration", 1, reply) for minute, reply in enumerate([*bad, good, None])),
         *(firm_event(minute, "registration", 2, reply) for minute, reply in enumerate([None] * 10 + [good], 20)),
     )
-    assert values(tax.track_tax_requests(store), "filing_id", "status", "retry_number", "hub_transaction") == [(1, "acknowledged", 3, "a&b"), (2, "exhausted", 9, None)]
+    assert values(tax.track_tax_requests(store), "filing_id", "status", "retry_number", "hub_transaction") == [
+        (1, "acknowledged", 3, "a&b"),
+        (2, "exhausted", 9, None),
+    ]

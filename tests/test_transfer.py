@@ -12,14 +12,39 @@ from cartulary.sources.csv_files import flattened
 from cartulary.sources.extracts import SchemaError, read_extract
 from tests.support import at, bag, filing, stopped_at_commit, values, version, write_extract
 
-AWKWARD_TEXTS = [None, "", " ", " padded ", 'say "hi", twice', '"', '""', "a\nb", "a\r\nb", "a\rb", "end\n", "\r", "back\\slash\\", '\\"', "#note", "null", "星河 é 😀", "\ttab"]
+AWKWARD_TEXTS = [
+    None,
+    "",
+    " ",
+    " padded ",
+    'say "hi", twice',
+    '"',
+    '""',
+    "a\nb",
+    "a\r\nb",
+    "a\rb",
+    "end\n",
+    "\r",
+    "back\\slash\\",
+    '\\"',
+    "#note",
+    "null",
+    "星河 é 😀",
+    "\ttab",
+]
 BUNDLED = ("businesses", "businesses_version", "filings", "party_roles_version", "addresses_version", "registry_users")
 
 
 def test_a_bundle_round_trips_every_value(store_of, new_folder):
     moment = at("2020-02-29T01:02:03.000004")
     businesses = [
-        {"id": number, "legal_name": text, "founding_date": moment, "admin_freeze": number % 2 == 0, "comments": [{"comment": text, "created_at": moment}, None]}
+        {
+            "id": number,
+            "legal_name": text,
+            "founding_date": moment,
+            "admin_freeze": number % 2 == 0,
+            "comments": [{"comment": text, "created_at": moment}, None],
+        }
         for number, text in enumerate(AWKWARD_TEXTS)
     ]
     source = store_of(
@@ -42,13 +67,25 @@ def test_a_bundle_round_trips_every_value(store_of, new_folder):
 
 
 def test_an_import_replaces_whole_ids_and_quarantines_bad_records(store_of, new_folder):
-    store = store_of(businesses_version=[version(1, 1, 2, tax_id="1"), version(1, 2, tax_id="1"), version(2, 1, legal_name="kept")])
+    store = store_of(
+        businesses_version=[version(1, 1, 2, tax_id="1"), version(1, 2, tax_id="1"), version(2, 1, legal_name="kept")]
+    )
     folder = new_folder()
     folder.mkdir()
-    (folder / "businesses_version.csv").write_text("legal_name,unknown,transaction_id,id\nNEW,?,5,1\nBAD,?,five,2\nSHORT,?\nLONG,?,5,2,extra\nKEYLESS,?,5,\n")
+    (folder / "businesses_version.csv").write_text(
+        "legal_name,unknown,transaction_id,id\nNEW,?,5,1\nBAD,?,five,2\nSHORT,?\nLONG,?,5,2,extra\nKEYLESS,?,5,\n"
+    )
     transfer.import_bundle(store, str(folder))
-    assert values(store.read("businesses_version"), "id", "transaction_id", "legal_name", "tax_id") == [(1, 5, "NEW", None), (2, 1, "kept", None)]
-    assert values(store.read("import_quarantine"), "problem") == ["invalid_transaction_id", "malformed_record", "malformed_record", "missing_id"]
+    assert values(store.read("businesses_version"), "id", "transaction_id", "legal_name", "tax_id") == [
+        (1, 5, "NEW", None),
+        (2, 1, "kept", None),
+    ]
+    assert values(store.read("import_quarantine"), "problem") == [
+        "invalid_transaction_id",
+        "malformed_record",
+        "malformed_record",
+        "missing_id",
+    ]
 
 
 def test_a_purge_is_all_or_nothing_and_final(sample_store):
@@ -59,7 +96,16 @@ def test_a_purge_is_all_or_nothing_and_final(sample_store):
         transfer.purge_businesses(sample_store, chosen)
     assert {name: bag(sample_store.read(name)) for name in tables} == before
 
-    deleted = dict(values(transfer.purge_businesses(sample_store, chosen).groupBy("table_name").sum("rows_deleted").toDF("name", "rows"), "name", "rows"))
+    deleted = dict(
+        values(
+            transfer.purge_businesses(sample_store, chosen)
+            .groupBy("table_name")
+            .sum("rows_deleted")
+            .toDF("name", "rows"),
+            "name",
+            "rows",
+        )
+    )
     for name in tables:
         after = bag(sample_store.read(name))
         assert after <= before[name]
@@ -68,12 +114,23 @@ def test_a_purge_is_all_or_nothing_and_final(sample_store):
 
 
 def test_loading_twice_leaves_the_same_monthly_store(store_on, new_folder):
-    filings = [filing(1, filing_date=at("2021-01-31T23:59")), filing(2, filing_date=at("2021-02-01")), filing(3, filing_date=None)]
-    source = write_extract(new_folder(), filings=filings, legacy_events=[{"event_id": 1, "event_timestmp": at("2021-01-31T20:00").replace(tzinfo=None)}])
+    filings = [
+        filing(1, filing_date=at("2021-01-31T23:59")),
+        filing(2, filing_date=at("2021-02-01")),
+        filing(3, filing_date=None),
+    ]
+    source = write_extract(
+        new_folder(),
+        filings=filings,
+        legacy_events=[{"event_id": 1, "event_timestmp": at("2021-01-31T20:00").replace(tzinfo=None)}],
+    )
     store = store_on()
     for _ in range(2):
         assert values(transfer.load_registry(store, source), "table_name", "period", "row_count") == [
-            ("filings", "2021-01", 1), ("filings", "2021-02", 1), ("filings", "none", 1), ("legacy_events", "2021-02", 1),
+            ("filings", "2021-01", 1),
+            ("filings", "2021-02", 1),
+            ("filings", "none", 1),
+            ("legacy_events", "2021-02", 1),
         ]
     assert all("/period=" in path for path in store.read("filings").inputFiles())
 
@@ -97,23 +154,37 @@ def test_a_database_is_read_in_key_ranges_with_nested_columns_as_json(spark, sam
     answers = [spark.createDataFrame([(1, 99)]), flattened(businesses).toDF(*map(str.upper, businesses.columns))]
     with patch.object(DataFrameReader, "load", side_effect=answers) as load:
         found = read_extract(spark, "jdbc:example", "businesses", "jdbc")
-    assert load.call_args.kwargs.items() >= {"dbtable": "businesses", "partitionColumn": "id", "lowerBound": 1, "upperBound": 99}.items()
+    assert (
+        load.call_args.kwargs.items()
+        >= {"dbtable": "businesses", "partitionColumn": "id", "lowerBound": 1, "upperBound": 99}.items()
+    )
     assert bag(found) == bag(businesses)
 
 
 def test_loading_an_edition_again_replaces_only_that_edition(store_on, tmp_path):
     store, structure, elements = store_on(), tmp_path / "structure.csv", tmp_path / "elements.csv"
-    elements.write_text('code,position,label,description\n01,0,All examples,"two\nlines"\n01,1,Footnote,café\n', "latin-1")
+    elements.write_text(
+        'code,position,label,description\n01,0,All examples,"two\nlines"\n01,1,Footnote,café\n', "latin-1"
+    )
 
     def load(year, title):
-        structure.write_text(f"code_level,code,class_title,class_definition\n5,01,{title},d\n5,02,bare,d\nfive,03,bad,d\n", "latin-1")
+        structure.write_text(
+            f"code_level,code,class_title,class_definition\n5,01,{title},d\n5,02,bare,d\nfive,03,bad,d\n", "latin-1"
+        )
         return transfer.load_industry_codes(store, str(structure), str(elements), year, 1, "ISO-8859-1")
 
     load(2017, "old")
     first_keys = values(load(2022, "draft"), "naics_key")
     reloaded = load(2022, "final")
-    assert values(reloaded, "code", "position", "element_type", "description") == [("01", 0, "ALL_EXAMPLES", "two\nlines"), ("01", 1, None, "café"), ("02", -1, None, None)]
+    assert values(reloaded, "code", "position", "element_type", "description") == [
+        ("01", 0, "ALL_EXAMPLES", "two\nlines"),
+        ("01", 1, None, "café"),
+        ("02", -1, None, None),
+    ]
     assert values(reloaded, "naics_key") == first_keys
-    assert values(store.read("industry_structures").where("code = '01'"), "edition_year", "class_title") == [(2017, "old"), (2022, "final")]
+    assert values(store.read("industry_structures").where("code = '01'"), "edition_year", "class_title") == [
+        (2017, "old"),
+        (2022, "final"),
+    ]
     assert len(set(values(store.read("industry_structures"), "naics_key"))) == 4
     assert values(store.read("industry_quarantine"), "problem") == ["invalid_code_level"]

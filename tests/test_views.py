@@ -17,13 +17,20 @@ def test_reports_are_owed_once_their_window_opens(registry_of):
         ("CP", "2021-12-31", None, [2022]),
         ("CP", "1950-03-01", 2019, [2020, 2021, 2022]),
     ]
-    stored = [{"id": number, "legal_type": kind, "founding_date": at(day), "last_ar_year": year} for number, (kind, day, year, _) in enumerate(cases)]
+    stored = [
+        {"id": number, "legal_type": kind, "founding_date": at(day), "last_ar_year": year}
+        for number, (kind, day, year, _) in enumerate(cases)
+    ]
     owed = standing.reports_owed(registry_of(businesses=stored), TODAY)
-    assert values(owed, "business_id", "ar_year", "enabled") == [(number, year, year == case[3][0]) for number, case in enumerate(cases) for year in case[3]]
+    assert values(owed, "business_id", "ar_year", "enabled") == [
+        (number, year, year == case[3][0]) for number, case in enumerate(cases) for year in case[3]
+    ]
 
 
 def test_years_outside_the_calendar_do_not_fail_the_job(registry_of):
-    registry = registry_of(businesses=[{"id": 1, "legal_type": "BEN", "founding_date": at("2020-01-01"), "last_ar_year": 2**31 - 1}])
+    registry = registry_of(
+        businesses=[{"id": 1, "legal_type": "BEN", "founding_date": at("2020-01-01"), "last_ar_year": 2**31 - 1}]
+    )
     assert values(standing.business_standing(registry.businesses, NOW), "window_start") == [None]
     assert values(standing.report_reminders(registry.businesses, TODAY), "kind") == ["overdue"]
     assert standing.todo_list(registry, TODAY).isEmpty()
@@ -31,28 +38,60 @@ def test_years_outside_the_calendar_do_not_fail_the_job(registry_of):
 
 def test_finding_businesses_and_filings(spark, registry_of):
     registry = registry_of(
-        businesses=[{"id": 1, "identifier": "A", "legal_name": "SAME"}, {"id": 2, "identifier": "B", "legal_name": "SAME", "dissolution_date": NOW}],
-        filings=[filing(1, 1, {"alteration": {}}, payment_id="7"), completed(2, 1, {"alteration": {}}, filing_date=NOW), completed(3)],
+        businesses=[
+            {"id": 1, "identifier": "A", "legal_name": "SAME"},
+            {"id": 2, "identifier": "B", "legal_name": "SAME", "dissolution_date": NOW},
+        ],
+        filings=[
+            filing(1, 1, {"alteration": {}}, payment_id="7"),
+            completed(2, 1, {"alteration": {}}, filing_date=NOW),
+            completed(3),
+        ],
     )
     assert values(businesses.find_businesses(registry.businesses, spark.sql("SELECT 'B' AS identifier")), "id") == [2]
-    assert values(businesses.find_businesses(registry.businesses, spark.sql("SELECT 'SAME' AS legal_name")), "id") == [1]
+    assert (
+        values(businesses.find_businesses(registry.businesses, spark.sql("SELECT 'SAME' AS legal_name")), "id") == [1]
+    )
     assert values(ledger.find_filings(registry.filings, spark.sql("SELECT '7' AS payment_id")), "id") == [1]
-    assert values(ledger.find_filings(registry.filings, statuses=["COMPLETED"], types=["alteration"], since=NOW), "id") == [2]
+    assert (
+        values(ledger.find_filings(registry.filings, statuses=["COMPLETED"], types=["alteration"], since=NOW), "id")
+        == [2]
+    )
 
 
 def test_only_staff_see_which_staff_filed(registry_of):
-    registry = registry_of(registry_users=[{"id": 1, "username": "idir/clerk"}], filings=[filing(number, submitter_id=1, submitter_roles="staff") for number in range(3)])
-    assert values(ledger.filing_ledger(registry, for_staff=True, page_size=2), "filing_id", "page", "submitter") == [(0, 2, "clerk"), (1, 1, "clerk"), (2, 1, "clerk")]
+    registry = registry_of(
+        registry_users=[{"id": 1, "username": "idir/clerk"}],
+        filings=[filing(number, submitter_id=1, submitter_roles="staff") for number in range(3)],
+    )
+    assert values(ledger.filing_ledger(registry, for_staff=True, page_size=2), "filing_id", "page", "submitter") == [
+        (0, 2, "clerk"),
+        (1, 1, "clerk"),
+        (2, 1, "clerk"),
+    ]
     assert set(values(ledger.filing_ledger(registry), "submitter")) == {ledger.STAFF_LABEL}
 
 
 def test_search_terms_have_two_wildcards_and_no_other_special_characters(spark, registry_of):
     def industry(number, title, *examples):
         elements = [{"label": "All examples", "description": example} for example in examples]
-        return {"id": number, "code": str(number), "code_level": 5, "edition_year": 2022, "edition_version": 1, "class_title": title, "elements": elements}
-
-    codes = registry_of(industry_codes=[industry(1, "Rope Making"), industry(2, "Nets", "rope nets", "a\\b (c)", "", None)]).industry_codes
-    terms = spark.createDataFrame([(term,) for term in (" ROPE", "r_p%ing", "a\\b", "r.pe", "(c) zzz", "x  y", "ro", None)], "term string")
+        return {
+            "id": number,
+            "code": str(number),
+            "code_level": 5,
+            "edition_year": 2022,
+            "edition_version": 1,
+            "class_title": title,
+            "elements": elements,
+        }
+
+    codes = (
+        registry_of(industry_codes=[industry(1, "Rope Making"), industry(2, "Nets", "rope nets", "a\\b (c)", "", None)])
+        .industry_codes
+    )
+    terms = spark.createDataFrame(
+        [(term,) for term in (" ROPE", "r_p%ing", "a\\b", "r.pe", "(c) zzz", "x  y", "ro", None)], "term string"
+    )
     assert values(industries.search_industries(terms, codes), "term", "code", "match_kind", "examples") == [
         ("(c) zzz", "2", "word", 1),
         ("a\\b", "2", "word", 1),
@@ -68,7 +107,10 @@ def test_document_titles_and_their_variants(registry_of):
         return {"incorporationApplication": {"nameRequest": {"legalName": name}}}
 
     registry = registry_of(
-        businesses=[{"id": 1, "identifier": "BC1", "legal_type": "BEN"}, {"id": 2, "identifier": "CP2", "legal_type": "CP"}],
+        businesses=[
+            {"id": 1, "identifier": "BC1", "legal_type": "BEN"},
+            {"id": 2, "identifier": "CP2", "legal_type": "CP"},
+        ],
         filings=[
             completed(1, 1, founding("A"), parent_filing_id=2),
             completed(2, 1, {"correction": {"correctedFilingId": 1}, **founding("B")}),
@@ -100,7 +142,9 @@ def test_document_titles_and_their_variants(registry_of):
         9: ["Address Change"],
         10: ["Transition Application - Pending"],
     }
-    assert values(found.where("filing_id = 5"), "file_name") == ["T5 - Incorporation Application (Pending) - 2022-05-31.pdf"]
+    assert values(found.where("filing_id = 5"), "file_name") == [
+        "T5 - Incorporation Application (Pending) - 2022-05-31.pdf"
+    ]
 
 
 def test_revisions_come_from_history_a_repair_or_the_ledger(registry_of):
@@ -117,7 +161,11 @@ def test_revisions_come_from_history_a_repair_or_the_ledger(registry_of):
             version(1, 1, business_id=1, party_id=8, role="director", last_name="ASH", delivery_address_id=2),
             version(2, 3, business_id=1, party_id=9, role="director", last_name="LATER"),
         ],
-        addresses_version=[version(1, 1, 3, street="then", **moved), version(1, 3, street="now", **moved), version(2, 1, postal_code="W0W 0W0")],
+        addresses_version=[
+            version(1, 1, 3, street="then", **moved),
+            version(1, 3, street="now", **moved),
+            version(2, 1, postal_code="W0W 0W0"),
+        ],
     )
     found = values(revisions.filing_revisions(registry), "filing_id", "origin", "document")
     assert [row[1] for row in found] == ["history", "repaired", "stored", "stored"]
@@ -127,7 +175,14 @@ def test_revisions_come_from_history_a_repair_or_the_ledger(registry_of):
         "kept": True,
         "annualReportDate": "2020-01-01",
         "offices": {"registeredOffice": {"mailingAddress": {"streetAddress": "then"}}},
-        "directors": [{"officer": {"id": 8, "lastName": "ASH"}, "deliveryAddress": home, "mailingAddress": home, "roles": [{"roleType": "Director"}]}],
+        "directors": [
+            {
+                "officer": {"id": 8, "lastName": "ASH"},
+                "deliveryAddress": home,
+                "mailingAddress": home,
+                "roles": [{"roleType": "Director"}],
+            }
+        ],
     }
 
 
@@ -135,14 +190,27 @@ def test_every_filing_of_a_damaged_extract_has_one_revision(spark, damaged_folde
     registry = Registry.open(spark, damaged_folder)
     found = values(revisions.filing_revisions(registry), "filing_id", "origin", "document")
     assert [row[0] for row in found] == values(registry.filings, "id")
-    assert all(json.loads(text)["filing"]["header"]["filingId"] == number for number, origin, text in found if origin == "history")
+    assert all(
+        json.loads(text)["filing"]["header"]["filingId"] == number
+        for number, origin, text in found
+        if origin == "history"
+    )
 
 
 def test_names_and_resolutions_at_each_transaction(registry_of):
     filings = registry_of(
         filings=[
             completed(1, 1, {"alteration": {"nameTranslations": [{"name": "un"}]}}),
-            completed(2, 1, {"alteration": {"nameTranslations": [{"name": "deux"}], "shareStructure": {"resolutionDates": ["2020-01-01"]}}}),
+            completed(
+                2,
+                1,
+                {
+                    "alteration": {
+                        "nameTranslations": [{"name": "deux"}],
+                        "shareStructure": {"resolutionDates": ["2020-01-01"]},
+                    }
+                },
+            ),
         ]
     ).filings
     assert values(history.names_and_resolutions_as_of(history.filing_moments(filings), filings), "filing_id", "kind", "value") == [
@@ -155,8 +223,18 @@ def test_names_and_resolutions_at_each_transaction(registry_of):
 
 
 def test_obligations_combine_act_warnings_and_permissions(registry_of):
-    registry = registry_of(businesses=[{"id": 1, "legal_type": "SP", "state": "ACTIVE"}, {"id": 2, "legal_type": "BEN", "state": "ACTIVE", "admin_freeze": True}])
+    registry = registry_of(
+        businesses=[
+            {"id": 1, "legal_type": "SP", "state": "ACTIVE"},
+            {"id": 2, "legal_type": "BEN", "state": "ACTIVE", "admin_freeze": True},
+        ]
+    )
     assert values(businesses.business_obligations(registry, NOW), "business_id", "governing_act", "warnings", "may_file") == [
-        (1, "Partnership Act", ["no_completing_party", "no_office", "too_few_owners"], ["changeOfRegistration", "dissolution", "registration"]),
+        (
+            1,
+            "Partnership Act",
+            ["no_completing_party", "no_office", "too_few_owners"],
+            ["changeOfRegistration", "dissolution", "registration"],
+        ),
         (2, "Business Corporations Act", [], []),
     ]
