@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from cartulary.codes import COUNTRY_SPELLINGS, NUMBERED_NAME_SUFFIX, ROLES
 from cartulary.functions.columns import Expr, column, filled, holds, lookup, one_of
 
+NAME_COLUMNS = ("organization_name", "first_name", "middle_initial", "last_name")
+
 
 def tidy(text: Expr) -> Column:
     """Trimmed and upper-cased."""
@@ -24,7 +26,7 @@ def name_key(organization: Expr, *personal_names: Expr) -> Column:
 
 def role_name_key() -> Column:
     """The name key of a stored party role."""
-    return name_key("organization_name", "first_name", "middle_initial", "last_name")
+    return name_key(*NAME_COLUMNS)
 
 
 def legacy_name_key() -> Column:

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartulary.functions.columns import named
-from cartulary.jobs.replay import load_founded
+from cartulary.jobs.applying import load_founded
 from cartulary.operators.legacy import migration, sync, write_back
+from cartulary.operators.legacy.documents import with_ledger_columns
 from cartulary.operators.primitives.frames import extend, highest, shaped_like, updated
 from cartulary.operators.primitives.ordered import numbered
 from cartulary.operators.replay.founding import last_business_id
-from cartulary.session import materialize
+from cartulary.session import concurrently, materialize
 from cartulary.sources.registry import Registry
 from cartulary.sources.store import Append, Change, Mark, Replace, Store, Upsert
 
@@ -44,34 +45,29 @@ def migrate_firms(store: Store, now: datetime) -> DataFrame:
     failures. A firm whose identifier the registry already has is not loaded a second time.
     """
     registry = store.registry()
-    firms = materialize(migration.extract_firms(registry).drop("parties", "office"))
+    firms, last_business, last_filing = concurrently(
+        store.spark,
+        lambda: materialize(migration.extract_firms(registry).drop("parties", "office")),
+        lambda: last_business_id(registry),
+        lambda: highest(registry.filings.select("id")),
+    )
     outcomes = migration.migration_outcomes(firms)
     registered = registry.businesses.selectExpr("identifier AS corp_num").distinct()
     unregistered = firms.where("reason IS NULL").join(registered, "corp_num", "left_anti")
     founded = extend(
-        numbered(unregistered, "number", ["event_id"]),
-        business_id=f"number + {last_business_id(registry)}",
-        filing_id=f"number + {highest(registry.filings.select('id'))}",
+        with_ledger_columns(numbered(unregistered, "number", ["event_id"])),
+        business_id=f"number + {last_business}",
+        filing_id=f"number + {last_filing}",
         identifier="corp_num",
         legal_type="corp_type_cd",
         state="'ACTIVE'",
         founding_date="timestamp(start_date)",
     )
     founded = materialize(founded)
-    registrations = extend(
-        founded,
-        id="filing_id",
-        filing_type="'registration'",
-        source="'LEGACY'",
-        submitter_roles="'system'",
-        filing_json="document",
-        legacy_event_id="event_id",
-        gazette_queued="false",
-    )
-    loaded = load_founded(store, founded, shaped_like(registry.filings, registrations), now)
-    statuses = updated(
-        registry.legacy_corporations, outcomes.selectExpr("corp_num", "status AS processed_status"), "corp_num"
-    )
+    registrations = shaped_like(registry.filings, extend(founded, id="filing_id", filing_type="'registration'"))
+    loaded = load_founded(store, founded, registrations, now)
+    processed = outcomes.selectExpr("corp_num", "status AS processed_status")
+    statuses = updated(registry.legacy_corporations, processed, "corp_num")
     store.commit(
         {
             **loaded.changes,

@@ -4,42 +4,56 @@
 kind of due filing and change fewer tables. The remaining jobs each work out a single table.
 """
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartulary.codes import FILING_ROLES, FOUNDING_FILINGS, INSERT, OWNER_ROLES
-from cartulary.functions.columns import named, one_of
-from cartulary.operators.history import MOMENT, VERSION_TABLES
-from cartulary.operators.industries import lookup_industries
+from cartulary.jobs import applying
 from cartulary.operators.ledger import due
-from cartulary.operators.primitives.frames import among, extend, highest, last_row, shaped_like, union, updated
-from cartulary.operators.primitives.versions import VERSION_KEY, new_versions
-from cartulary.operators.replay import annotations, directors, offices, parties, records, structures
+from cartulary.operators.primitives.frames import union, updated
+from cartulary.operators.primitives.versions import VERSION_COLUMNS, VERSION_KEY, new_versions
+from cartulary.operators.replay import annotations, directors, offices, parties, structures
 from cartulary.operators.replay.businesses import (
     as_versions,
     business_states,
-    completions,
     last_transaction,
     read_effects,
     with_transactions,
 )
-from cartulary.operators.replay.founding import FIRST_NUMBERS, converted_businesses, last_business_id, new_businesses
-from cartulary.session import concurrently, materialize
-from cartulary.sources.registry import Registry
-from cartulary.sources.store import Append, Change, Mark, Replace, Store, Upsert, upserted
+from cartulary.operators.replay.founding import new_businesses
+from cartulary.session import materialize
+from cartulary.sources.store import Append, Replace, Store, Upsert
+
+# The tables whose rows name the transaction that wrote them.
+TRANSACTION_TABLES = (
+    "businesses_version",
+    "party_roles_version",
+    "addresses_version",
+    "share_classes_version",
+    "share_series_version",
+    "translations_version",
+    "resolutions",
+    "filing_documents",
+)
 
-ORDER_COLUMNS = ("file_number", "effect_of_order", "order_details", "order_date")
 
+def replay_ledger(store: Store, now: datetime) -> DataFrame:
+    """Apply all due filings to all tables in one commit.
 
-@dataclass(frozen=True)
-class Applied:
-    """The outcome of applying a batch: its ledger rows as they now are, and what to commit."""
+    Returns one row per due filing: its outcome, and how many rows it wrote to each table.
+    """
+    effects = materialize(read_effects(due(store.read("filings"), now)))
+    applied = applying.apply_to_registry(store, effects.where("size(legal_filings) > 0"), now)
+    done = applied.filings.selectExpr("id AS filing_id", "business_id", "transaction_id", "status AS outcome")
+    set_aside = _set_aside(effects.join(done, "filing_id", "left_anti"))
+    store.commit({**applied.changes, "set_aside_filings": Replace(set_aside)})
 
-    filings: DataFrame
-    changes: dict[str, Change]
+    written = (store.read(name).select("transaction_id", F.lit(name).alias("table")) for name in TRANSACTION_TABLES)
+    by_this_run = union(*written).join(done, "transaction_id", "left_semi")
+    counts = by_this_run.groupBy("transaction_id").pivot("table", list(TRANSACTION_TABLES)).count()
+    everything = union(done.join(counts, "transaction_id", "left"), set_aside.withColumnRenamed("reason", "outcome"))
+    return everything.select(*done.columns, *TRANSACTION_TABLES).fillna(0, TRANSACTION_TABLES)
 
 
 def apply_filings(store: Store, now: datetime) -> DataFrame:
@@ -50,14 +64,13 @@ def apply_filings(store: Store, now: datetime) -> DataFrame:
     registry = store.registry()
     effects = materialize(read_effects(due(registry.filings, now)))
     of_stored = effects.join(registry.businesses.selectExpr("id AS business_id"), "business_id")
-    applicable = of_stored.where("size(legal_filings) > 0")
-    outcome = apply_to_businesses(store, applicable, now)
-    store.commit(
-        {**outcome.changes, "set_aside_filings": Replace(_set_aside(effects.where("size(legal_filings) = 0")))}
-    )
-    counts = applicable.groupBy("business_id").count()
-    return store.read("businesses").join(counts, F.expr("id = business_id"), "left").selectExpr(
-        "id AS business_id",
+    applicable, empty = of_stored.where("size(legal_filings) > 0"), effects.where("size(legal_filings) = 0")
+    applied = applying.apply_to_businesses(store, applicable, now)
+    store.commit({**applied.changes, "set_aside_filings": Replace(_set_aside(empty))})
+
+    businesses = store.read("businesses").withColumnRenamed("id", "business_id")
+    return businesses.join(applicable.groupBy("business_id").count(), "business_id", "left").selectExpr(
+        "business_id",
         "legal_name",
         "legal_type",
         "state",
@@ -74,15 +87,16 @@ def apply_filings(store: Store, now: datetime) -> DataFrame:
 def create_businesses(store: Store, now: datetime) -> DataFrame:
     """Create a business, with its offices, parties, shares and files, for each due founding filing."""
     registry = store.registry()
-    founded = materialize(new_businesses(due(registry.filings, now), registry, _issued_numbers(store)))
-    linked = updated(due(registry.filings, now), founded.selectExpr("filing_id AS id", "business_id"))
-    outcome = load_founded(store, founded, linked, now)
+    batch = due(registry.filings, now)
+    founded = materialize(new_businesses(batch, registry, applying.issued_numbers(store)))
+    linked = updated(batch, founded.selectExpr("filing_id AS id", "business_id"))
+    loaded = applying.load_founded(store, founded, linked, now)
     store.commit(
         {
-            **outcome.changes,
-            "filings": Upsert(outcome.filings),
-            **_structure_tables(outcome.filings),
-            **_number_marks(founded),
+            **loaded.changes,
+            "filings": Upsert(loaded.filings),
+            **applying.structure_tables(loaded.filings),
+            **applying.number_marks(founded),
         }
     )
     return founded.select(
@@ -90,32 +104,6 @@ def create_businesses(store: Store, now: datetime) -> DataFrame:
     )
 
 
-def replay_ledger(store: Store, now: datetime) -> DataFrame:
-    """Apply all due filings to all tables in one commit.
-
-    Returns one row per due filing: its outcome, and how many rows it wrote to each table.
-    """
-    effects = materialize(read_effects(due(store.read("filings"), now)))
-    outcome = apply_to_registry(store, effects.where("size(legal_filings) > 0"), now)
-    done = outcome.filings.selectExpr("id AS filing_id", "business_id", "transaction_id", "status AS outcome")
-    set_aside = _set_aside(effects.join(done, "filing_id", "left_anti"))
-    store.commit({**outcome.changes, "set_aside_filings": Replace(set_aside)})
-
-    tables = [
-        name
-        for name, change in outcome.changes.items()
-        if isinstance(change, Upsert) and name not in ("businesses", "filings")
-    ]
-    written = union(*(store.read(name).select("transaction_id", F.lit(name).alias("table")) for name in tables))
-    counts = (
-        written.join(done, "transaction_id", "left_semi")
-        .groupBy("transaction_id")
-        .agg(*named(**{name: f"count_if(table = '{name}')" for name in tables}))
-    )
-    everything = union(done.join(counts, "transaction_id", "left"), set_aside.withColumnRenamed("reason", "outcome"))
-    return everything.select(*done.columns, *tables).fillna(0, tables)
-
-
 def extend_business_history(store: Store, now: datetime) -> DataFrame:
     """Add a business version for each due filing that changes a name, legal type or state.
 
@@ -123,35 +111,24 @@ def extend_business_history(store: Store, now: datetime) -> DataFrame:
     """
     registry = store.registry()
     versions = registry.businesses_version
-    batch = due(registry.filings, now).join(registry.businesses.selectExpr("id AS business_id"), "business_id")
-    effects = materialize(read_effects(batch))
+    stored_ids = registry.businesses.selectExpr("id AS business_id")
+    effects = materialize(read_effects(due(registry.filings, now)).join(stored_ids, "business_id"))
+
     earlier = [store.read("versioned_filings")] if store.has("versioned_filings") else []
     fresh = store.unseen("versioned_filings", effects.select("filing_id", "effective_date"), ["filing_id"])
-    transactions = with_transactions(fresh, last_transaction(registry.filings, versions, *earlier)).drop(
-        "effective_date"
-    )
+    fresh = with_transactions(fresh, last_transaction(registry.filings, versions, *earlier)).drop("effective_date")
     changed = business_states(effects, registry.businesses).where("before != struct(legal_name, legal_type, state)")
-    changes = materialize(as_versions(changed.join(transactions, "filing_id"), versions.columns))
-    store.commit(
-        {
-            "businesses_version": Upsert(new_versions(versions, changes), VERSION_KEY),
-            "versioned_filings": Append(transactions),
-        }
-    )
-    return store.read("businesses_version").select(
-        *VERSION_KEY, "end_transaction_id", "operation_type", "legal_name", "legal_type", "state"
-    )
+    added = new_versions(versions, materialize(as_versions(changed.join(fresh, "filing_id"), versions.columns)))
+    store.commit({"businesses_version": Upsert(added, VERSION_KEY), "versioned_filings": Append(fresh)})
+    return store.read("businesses_version").select(*VERSION_COLUMNS, "legal_name", "legal_type", "state")
 
 
 def apply_office_changes(store: Store, now: datetime) -> DataFrame:
     """Write ``office_addresses``: the stored office addresses with the due filings merged in."""
-    registry = store.registry()
-    merged = offices.final_offices(
-        offices.stored_offices(registry.addresses_version),
-        materialize(offices.filed_offices(due(registry.filings, now))),
-    )
-    written = _replace(store, "office_addresses", merged)
-    return written.select(*offices.SLOT, "street", "city", "region", "postal_code", "country", "filing_id")
+    stored = offices.stored_offices(store.read("addresses_version"))
+    filed = offices.filed_offices(due(store.read("filings"), now))
+    merged = _replace(store, "office_addresses", offices.final_offices(stored, filed))
+    return merged.select(*offices.SLOT, "street", "city", "region", "postal_code", "country", "filing_id")
 
 
 def apply_director_changes(store: Store, now: datetime) -> DataFrame:
@@ -167,10 +144,11 @@ def apply_firm_party_changes(store: Store, now: datetime) -> DataFrame:
 
 
 def apply_corrections(store: Store, now: datetime) -> DataFrame:
-    """Link due corrections to their originals and comment on both. Their new status ends their being due."""
+    """Link due corrections to their originals and comment on both. With its new status, none is due again."""
     filings = store.read("filings")
     links = materialize(annotations.correction_links(due(filings, now), filings))
-    store.commit({"filings": Upsert(annotations.corrected_filings(filings, links, now))})
+    corrected = annotations.corrected_filings(annotations.linked_filings(filings, links), links, now)
+    store.commit({"filings": Upsert(corrected)})
     return links.drop("submitter_id")
 
 
@@ -178,14 +156,14 @@ def apply_court_orders(store: Store, now: datetime) -> DataFrame:
     """Copy the orders in due filings into order columns of the ledger."""
     batch = due(store.read("filings"), now)
     orders = materialize(annotations.court_orders(batch))
-    store.commit({"filings": Upsert(updated(batch, orders.selectExpr("filing_id AS id", *ORDER_COLUMNS)))})
+    store.commit({"filings": Upsert(updated(batch, annotations.order_columns(orders)))})
     return orders
 
 
 def rebuild_share_structures(store: Store) -> DataFrame:
     """Write ``share_classes_version`` and ``share_series_version`` from the applied ledger."""
     history = materialize(structures.share_structure_history(store.read("filings")))
-    store.commit({name: Replace(rows) for name, rows in _share_tables(history).items()})
+    store.commit({name: Replace(rows) for name, rows in applying.share_tables(history).items()})
     return history
 
 
@@ -199,186 +177,11 @@ def rebuild_resolutions(store: Store) -> DataFrame:
     return _replace(store, "resolutions", structures.resolution_register(store.read("filings")))
 
 
-def apply_to_businesses(store: Store, effects: DataFrame, now: datetime) -> Applied:
-    """Give each filing a transaction, fold it into its business row and complete it."""
-    registry = store.registry()
-    effects = materialize(with_transactions(effects, last_transaction(registry.filings, registry.businesses_version)))
-    states = materialize(business_states(effects, registry.businesses))
-    filings = updated(registry.filings, completions(effects, states, now))
-    return Applied(filings, {"filings": Upsert(filings), **_business_tables(registry, states)})
-
-
-def load_founded(store: Store, founded: DataFrame, filings: DataFrame, now: datetime) -> Applied:
-    """Add new businesses with the offices and parties in their founding ``filings``, and complete those."""
-    registry = store.registry()
-    filings = materialize(filings)
-    effects = materialize(with_transactions(read_effects(filings), _last_transaction_anywhere(registry)))
-    states = extend(
-        founded.join(effects.select("filing_id", "transaction_id"), "filing_id"),
-        before="struct(legal_name, legal_type, state)",
-        last_ar_year="int(NULL)",
-    )
-    filings = materialize(updated(filings, completions(effects, states, now)))
-    drafts = records.draft_roles(
-        parties.listed_roles(filings).join(effects.select("filing_id", "transaction_id"), "filing_id"), registry
-    )
-    opened = extend(
-        offices.filed_offices(filings, FOUNDING_FILINGS),
-        transaction_id="step.transaction_id",
-        address_id="bigint(NULL)",
-    )
-    inserts = extend(states, id="business_id", operation_type=F.lit(INSERT))
-    rows = {
-        "businesses": inserts,
-        "businesses_version": inserts,
-        "party_roles_version": drafts,
-        "addresses_version": records.address_rows(drafts, last_row(opened, offices.SLOT, ["step"]), registry),
-    }
-    return Applied(filings, {name: Append(shaped_like(registry.table(name), added)) for name, added in rows.items()})
-
-
-def apply_to_registry(store: Store, effects: DataFrame, now: datetime) -> Applied:
-    """Apply filings to every table. Those without a business, and corrections of nothing, are left out."""
-    registry = store.registry()
-    batch = materialize(among(registry.filings, effects.selectExpr("filing_id AS id")))
-    founded, links, after = concurrently(
-        store.spark,
-        lambda: _founded_or_converted(store, batch),
-        lambda: materialize(annotations.correction_links(batch, registry.filings)),
-        lambda: _last_transaction_anywhere(registry),
-    )
-    new_rows = shaped_like(registry.businesses, extend(founded, id="business_id"))
-    businesses = union(registry.businesses, new_rows)
-
-    placed = effects.join(founded.selectExpr("filing_id", "business_id AS new_id"), "filing_id", "left")
-    placed = extend(placed, business_id="coalesce(business_id, new_id)").join(
-        businesses.selectExpr("id AS business_id"), "business_id"
-    )
-    effects = materialize(
-        with_transactions(
-            materialize(placed.join(links.where("new_status = 'ERROR'"), "filing_id", "left_anti")), after
-        )
-    )
-    states = materialize(business_states(effects, businesses))
-    ledger_columns = completions(effects, states, now).join(
-        effects.selectExpr("filing_id AS id", "business_id", "new_id"), "id"
-    )
-    orders = annotations.court_orders(batch).selectExpr("filing_id AS id", *ORDER_COLUMNS)
-    applied = materialize(updated(batch, ledger_columns.join(orders, "id", "left")))
-
-    filings = applied.drop("new_id")
-    # Both views of the ledger are narrowed before the applied rows are merged in, so it is never shuffled.
-    of_businesses = among(registry.filings, filings.select("business_id"))
-    documents = ["id", *MOMENT, "filing_type", "filing_json"]
-    histories = union(of_businesses.dropna(subset="transaction_id").select(documents), filings.select(documents))
-    linked = among(registry.filings, links.selectExpr("explode(array(filing_id, original_id)) AS id"))
-    corrected = annotations.corrected_filings(upserted(linked, filings, ["id"]), links, now)
-    parts = concurrently(
-        store.spark,
-        lambda: {"filings": Upsert(upserted(filings, materialize(corrected), ["id"])), **_number_marks(founded)},
-        lambda: _business_tables(registry, states, "new_id IS NOT NULL"),
-        lambda: _party_and_address_tables(registry, applied, now),
-        lambda: _structure_tables(materialize(structures.with_bearing(histories))),
-    )
-    return Applied(filings, {name: change for part in parts for name, change in part.items()})
-
-
-def _founded_or_converted(store: Store, batch: DataFrame) -> DataFrame:
-    """The new businesses of a batch. One that does not describe its industry gets the taxonomy's title."""
-    registry = store.registry()
-    founded = materialize(new_businesses(batch, registry, _issued_numbers(store)))
-    converted = converted_businesses(
-        batch, registry.businesses, highest(founded.select("business_id")) or last_business_id(registry)
-    )
-    titled = lookup_industries(founded, registry.industry_codes)
-    return materialize(union(extend(titled, naics_description="coalesce(naics_description, class_title)"), converted))
-
-
-def _business_tables(registry: Registry, states: DataFrame, is_new: str = "false") -> dict[str, Change]:
-    versions = as_versions(states, registry.businesses_version.columns, is_new)
-    final = last_row(versions, ["id"], ["transaction_id"]).join(
-        registry.businesses.select("id", "comments"), "id", "left"
-    )
-    return {
-        "businesses": Upsert(final.select(*registry.businesses.columns)),
-        "businesses_version": Upsert(new_versions(registry.businesses_version, versions), VERSION_KEY),
-    }
-
-
-def _party_and_address_tables(registry: Registry, applied: DataFrame, now: datetime) -> dict[str, Change]:
-    amending = applied.where("new_id IS NULL")
-    entries = union(directors.director_entries(amending), directors.restated_boards(amending))
-    boards = parties.starting_roles(registry, "director").select("id", "origin", "business_id", "name")
-    board_changes, owner_changes, filed = concurrently(
-        registry.spark,
-        lambda: directors.director_changes(entries, boards, now.date()).withColumn("position", F.col("step")),
-        lambda: parties.owner_changes(amending, parties.starting_roles(registry, *OWNER_ROLES)),
-        lambda: materialize(
-            offices.filed_offices(applied, (*offices.AMENDING_FILINGS, *offices.REPLACING_FILINGS, *FOUNDING_FILINGS))
-        ),
-    )
-    appended = parties.listed_roles(amending).where(one_of("role", (*FILING_ROLES, "custodian", "liquidator")))
-    changes = union(board_changes, owner_changes, appended, parties.listed_roles(applied.where("new_id IS NOT NULL")))
-    drafts = records.draft_roles(
-        changes.join(applied.selectExpr("id AS filing_id", "transaction_id"), "filing_id"), registry
-    )
-    office_changes = offices.office_changes(offices.stored_offices(registry.addresses_version), filed)
-    roles, addresses = concurrently(
-        registry.spark,
-        lambda: new_versions(
-            registry.party_roles_version, materialize(records.role_rows(drafts, registry.party_roles_version))
-        ),
-        lambda: new_versions(
-            registry.addresses_version, materialize(records.address_rows(drafts, office_changes, registry))
-        ),
-    )
-    return {"party_roles_version": Upsert(roles, VERSION_KEY), "addresses_version": Upsert(addresses, VERSION_KEY)}
-
-
-def _structure_tables(filings: DataFrame) -> dict[str, Change]:
-    """The tables that follow from the ledger alone, for the businesses whose whole ledger is given."""
-    shares, translations, resolutions = concurrently(
-        filings.sparkSession,
-        lambda: materialize(structures.share_structure_history(filings)),
-        lambda: structures.translation_history(filings),
-        lambda: structures.resolution_register(filings),
-    )
-    tables = {
-        **_share_tables(shares),
-        "translations_version": translations,
-        "resolutions": resolutions,
-        "filing_documents": structures.attached_files(filings),
-    }
-    return {name: Upsert(rows, ["business_id"]) for name, rows in tables.items()}
-
-
-def _share_tables(history: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "share_classes_version": history.where("series_position < 0").drop("series_position"),
-        "share_series_version": history.where("series_position >= 0").drop("par_value", "currency"),
-    }
-
-
 def _set_aside(effects: DataFrame) -> DataFrame:
     reason = "IF(size(legal_filings) = 0, 'no_legal_filing', 'nothing_to_apply_to')"
     return effects.selectExpr("filing_id", "business_id", f"{reason} AS reason")
 
 
-def _last_transaction_anywhere(registry: Registry) -> int:
-    return last_transaction(registry.filings, *map(registry.table, VERSION_TABLES))
-
-
-def _issued_numbers(store: Store) -> dict[str, int]:
-    return {prefix: store.mark(f"last_{prefix}_number") or 0 for prefix in FIRST_NUMBERS}
-
-
-def _number_marks(founded: DataFrame) -> dict[str, Change]:
-    return {
-        f"last_{prefix}_number": Mark(number)
-        for prefix, number in founded.dropna(subset="prefix").groupBy("prefix").max("number").collect()
-    }
-
-
 def _replace(store: Store, name: str, rows: DataFrame) -> DataFrame:
     store.commit({name: Replace(rows)})
     return store.read(name)

@@ -10,7 +10,7 @@ from cartulary.codes import DELETE
 from cartulary.functions.columns import first_that_holds, named, sorted_set
 from cartulary.functions.dates import LARGEST_LONG
 from cartulary.functions.documents import mentioning
-from cartulary.functions.names import role_name_key
+from cartulary.functions.names import NAME_COLUMNS, role_name_key
 from cartulary.functions.strict_json import TEXT
 from cartulary.operators.ledger import applied
 from cartulary.operators.parties import merge_roles
@@ -28,7 +28,6 @@ from cartulary.session import concurrently, materialize
 from cartulary.sources.registry import Registry
 
 VERSION_TABLES = ("businesses_version", "party_roles_version", "addresses_version")
-NAME_COLUMNS = ("organization_name", "first_name", "middle_initial", "last_name")
 MOMENT = ["business_id", "transaction_id"]
 
 

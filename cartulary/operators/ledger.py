@@ -176,7 +176,8 @@ def stuck_filings(registry: Registry, now: datetime) -> DataFrame:
     """Filings that were paid over an hour ago and are still not applied."""
     paid_at = F.col("payment_completion_date")
     waiting = registry.filings.where(F.expr("status = 'PAID'") & (paid_at < F.lit(now - STUCK_AFTER)))
-    return waiting.join(registry.businesses.selectExpr("id AS business_id", "identifier"), "business_id", "left").select(
+    identifiers = registry.businesses.selectExpr("id AS business_id", "identifier")
+    return waiting.join(identifiers, "business_id", "left").select(
         *named(
             filing_id="id",
             identifier="coalesce(identifier, temp_reg)",

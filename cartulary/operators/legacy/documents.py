@@ -1,12 +1,14 @@
 """Registry filing documents rebuilt from legacy events and the records that held at them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartulary.codes import COMPANIES, ORDERS
-from cartulary.functions.columns import filled, first_that_holds, lookup, named, one_of, or_empty, record
+from cartulary.functions.columns import all_that_hold, filled, lookup, named, one_of, or_empty, record
 from cartulary.functions.dates import from_local_time, iso_time
-from cartulary.functions.documents import ADDRESS_FIELDS
+from cartulary.functions.documents import ADDRESS_FIELDS, ADDRESS_KEYS
 from cartulary.functions.names import legacy_name_key
 from cartulary.operators.legacy.codes import (
     FILING_TYPES,
@@ -40,6 +42,41 @@ SECTIONS = {
     "voluntaryDissolution": ["keepers"],
 }
 
+# The kind of record that each collection is made of.
+SECTION_KINDS = {
+    "name": "name",
+    "translations": "name",
+    "offices": "office",
+    "shares": "share_class",
+    "industry": "description",
+    **dict.fromkeys(("parties", "directors", "keepers"), "party"),
+}
+
+
+def document_header(filing_type: Column) -> Column:
+    """Of an event row: the header of its document."""
+    return record(
+        name=filing_type,
+        date="date(event_timestmp)",
+        effectiveDate=iso_time(from_local_time("coalesce(effective_dt, event_timestmp)")),
+        source="'LEGACY'",
+        legacyIds="array(event_id)",
+    )
+
+
+def with_ledger_columns(events: DataFrame) -> DataFrame:
+    """Add the columns that every ledger row made from a legacy event and its ``document`` has."""
+    return extend(
+        events,
+        source="'LEGACY'",
+        submitter_roles="'system'",
+        filing_date=from_local_time("event_timestmp"),
+        effective_date=from_local_time("coalesce(effective_dt, event_timestmp)"),
+        filing_json="document",
+        legacy_event_id="event_id",
+        gazette_queued="false",
+    )
+
 
 def document_address(address: str) -> Column:
     """A legacy address as documents write it; null if there is none."""
@@ -77,46 +114,40 @@ def party_role_label() -> Column:
 def legacy_filing_documents(events: DataFrame, registry: Registry) -> DataFrame:
     """A complete ``document`` for each filing event. An unknown code keeps a body that names the code."""
     typed = extend(events, filing_type=lookup({**FILING_TYPES, **FIRM_FILING_TYPES}, "filing_type_cd"))
-    corporations = registry.legacy_corporations.select("corp_num", "corp_type_cd", "recognition_dts")
-    rows = typed.join(corporations, "corp_num", "left").join(_contents(typed, registry), "event_id", "left")
-    rows = extend(
-        rows.join(_legal_types(registry.legacy_events), "event_id", "left"),
-        corp_type_cd="coalesce(type_then, corp_type_cd)",
+    rows = (
+        typed.join(registry.legacy_corporations, "corp_num", "left")
+        .join(_contents(typed, registry), "event_id", "left")
+        .join(_legal_types(registry.legacy_events), "event_id", "left")
+        .withColumn("corp_type_cd", F.coalesce("type_then", "corp_type_cd"))
     )
+    key = F.coalesce("filing_type", F.lit(UNKNOWN_TYPE))
+    identifier = F.when(one_of("corp_type_cd", COMPANIES), F.expr("'BC' || corp_num")).otherwise(F.col("corp_num"))
+    business = record(identifier=identifier, legalType="corp_type_cd", legalName="name.text_value")
+    parts = F.to_json(document_header(key)), F.to_json(business), key, F.to_json(_body())
+    document = F.format_string('{"filing":{"header":%s,"business":%s,"%s":%s}}', *parts)
+    return rows.select("event_id", "corp_num", "filing_type", document.alias("document"))
+
 
-    def only_for(types: tuple[str, ...], value: str) -> Column:
+def _body() -> Column:
+    def only_for(types: Iterable[str], value: str) -> Column:
         return F.when(one_of("filing_type", types), F.expr(value))
 
-    key = F.coalesce("filing_type", F.lit(UNKNOWN_TYPE))
-    header = record(
-        name=key,
-        date="date(event_timestmp)",
-        effectiveDate=iso_time(from_local_time("coalesce(effective_dt, event_timestmp)")),
-        source="'LEGACY'",
-        legacyIds="array(event_id)",
-    )
-    identifier = F.when(one_of("corp_type_cd", COMPANIES), F.expr("'BC' || corp_num")).otherwise(F.col("corp_num"))
-    body = record(
+    return record(
         legacyCode="filing_type_cd",
         nameRequest=F.when(F.col("name.is_new"), record(legalName="name.text_value", legalType="corp_type_cd")),
-        annualReportDate=only_for(("annualReport",), "period_end_dt"),
-        annualGeneralMeetingDate=only_for(("annualReport",), "agm_date"),
-        startDate=only_for(("registration",), "date(recognition_dts)"),
-        business=only_for(("alteration", *FIRM_FILING_TYPES.values()), "struct(corp_type_cd AS legalType, naics)"),
-        dissolutionType=only_for(("dissolution", "voluntaryDissolution"), "'voluntary'"),
-        resolution=only_for(("specialResolution",), "notation"),
+        annualReportDate=only_for(["annualReport"], "period_end_dt"),
+        annualGeneralMeetingDate=only_for(["annualReport"], "agm_date"),
+        startDate=only_for(["registration"], "date(recognition_dts)"),
+        business=only_for(["alteration", *FIRM_FILING_TYPES.values()], "struct(corp_type_cd AS legalType, naics)"),
+        dissolutionType=only_for(["dissolution", "voluntaryDissolution"], "'voluntary'"),
+        resolution=only_for(["specialResolution"], "notation"),
         orderDetails=only_for(ORDERS, "notation"),
         offices="IF(size(offices) > 0, offices, NULL)",
         directors="IF(size(directors) > 0, directors, NULL)",
         parties="IF(size(parties) > 0, parties, NULL)",
         shareStructure="IF(size(classes) > 0, struct(classes AS shareClasses), NULL)",
-        nameTranslations=only_for(tuple(name for name in SECTIONS if "translations" in SECTIONS[name]), "translations"),
+        nameTranslations=only_for([name for name in SECTIONS if "translations" in SECTIONS[name]], "translations"),
     )
-    business = record(identifier=identifier, legalType="corp_type_cd", legalName="name.text_value")
-    document = F.format_string(
-        '{"filing":{"header":%s,"business":%s,"%s":%s}}', F.to_json(header), F.to_json(business), key, F.to_json(body)
-    )
-    return rows.select("event_id", "corp_num", "filing_type", document.alias("document"))
 
 
 def _legal_types(legacy_events: DataFrame) -> DataFrame:
@@ -126,32 +157,22 @@ def _legal_types(legacy_events: DataFrame) -> DataFrame:
     return scan(events, ["corp_num"], ["event_id"], type_then=type_then).select("event_id", "type_then")
 
 
-def _held_records(events: DataFrame, registry: Registry) -> DataFrame:
-    """One row per event and record that its document shows, with the ``section`` it belongs to."""
-    kinds = {
-        "name": "name",
-        "translations": "name",
-        "offices": "office",
-        "shares": "share_class",
-        "industry": "description",
-    }
-    sources = report_sources(registry.legacy_events).select("event_id", "office_event_id", "director_event_id")
-    probes = extend(
-        events.join(sources, "event_id", "left"),
-        section=F.explode(F.array_prepend(or_empty(lookup(SECTIONS, "filing_type")), "name")),
-    ).select(
-        "event_id",
-        "filing_type",
-        "section",
-        *named(
-            holder=F.concat(F.coalesce(lookup(kinds, "section"), F.lit("party")), F.lit("/"), "corp_num"),
-            shown_at="coalesce(CASE section WHEN 'offices' THEN office_event_id WHEN 'directors' THEN director_event_id END, event_id)",
-        ),
-    )
-    records = registry.legacy_records
-    parties = party_spans(records.where("kind = 'party'")).join(
-        registry.legacy_corporations.select("corp_num", "corp_type_cd"), "corp_num", "left"
+def _sections(events: DataFrame, legacy_events: DataFrame) -> DataFrame:
+    """One row per event and ``section`` of its document: whose records it shows, and as of which event."""
+    sources = report_sources(legacy_events).select("event_id", "office_event_id", "director_event_id")
+    wanted = F.array_prepend(or_empty(lookup(SECTIONS, "filing_type")), "name")
+    sections = events.join(sources, "event_id", "left").withColumn("section", F.explode(wanted))
+    source = "CASE section WHEN 'offices' THEN office_event_id WHEN 'directors' THEN director_event_id END"
+    holder = F.concat(lookup(SECTION_KINDS, "section"), F.lit("/"), "corp_num")
+    return sections.select(
+        "event_id", "filing_type", "section", *named(holder=holder, shown_at=f"coalesce({source}, event_id)")
     )
+
+
+def _held_records(events: DataFrame, registry: Registry) -> DataFrame:
+    """One row per event and record that its document shows. Only a director change shows who ceased."""
+    records, legal_types = registry.legacy_records, registry.legacy_corporations.select("corp_num", "corp_type_cd")
+    parties = party_spans(records.where("kind = 'party'")).join(legal_types, "corp_num", "left")
     parties = extend(parties, party_name=legacy_name_key(), officer=document_officer(), role=party_role_label())
     spans = extend(
         union(record_spans(records.where("kind NOT IN ('party', 'state')")), parties),
@@ -159,7 +180,8 @@ def _held_records(events: DataFrame, registry: Registry) -> DataFrame:
         mailingAddress=document_address("mailing_addr"),
         deliveryAddress=document_address("delivery_addr"),
     )
-    return join_within(probes, spans.drop("mailing_addr", "delivery_addr"), "holder", "shown_at").where("""
+    sections = _sections(events, registry.legacy_events)
+    return join_within(sections, spans.drop("mailing_addr", "delivery_addr"), "holder", "shown_at").where("""
         CASE section WHEN 'name' THEN type_cd IN ('CO', 'NB')
                      WHEN 'translations' THEN type_cd = 'TR'
                      WHEN 'keepers' THEN type_cd IN ('RCC', 'LIQ')
@@ -169,44 +191,47 @@ def _held_records(events: DataFrame, registry: Registry) -> DataFrame:
 
 
 def _contents(events: DataFrame, registry: Registry) -> DataFrame:
-    """Per event: its ``name``, ``naics``, ``offices``, ``directors``, ``parties``, ``classes`` and ``translations``."""
-
-    def listed(item: str, section: str) -> str:
-        return f"sort_array(collect_list(struct(record_id, {item} AS item)) FILTER (WHERE section IN ({section}))).item"
-
-    def newest(item: str, condition: str) -> str:
-        return f"max_by({item}, record_id) FILTER (WHERE {condition})"
-
-    addresses = "mailingAddress, deliveryAddress"
-    actions = "array_compact(array(IF(start_event_id = event_id, 'appointed', NULL), IF(end_event_id = event_id, 'ceased', NULL)))"
-    director = f"""struct(officer, {addresses}, appointment_dt AS appointmentDate,
-                          IF(end_event_id = event_id, cessation_dt, NULL) AS cessationDate, {actions} AS actions)"""
-    share_class = """struct(string(record_id) AS id, text_value AS name,
-        shares.max_share_ind <=> 'N' AS hasMaximumShares, shares.share_quantity AS maxNumberOfShares,
-        shares.par_value_ind <=> 'Y' AS hasParValue, shares.par_value_amt AS parValue)"""
-    offices = ", ".join(
-        f"'{office}', " + newest(f"struct({addresses})", f"section = 'offices' AND type_cd = '{code}'")
-        for code, office in OFFICE_TYPES.items()
+    """Per event, its name, industry and collections in the form that documents have them."""
+
+    def listed(item: Column, *sections: str) -> Column:
+        entry = F.when(one_of("section", sections), F.struct("record_id", item.alias("item")))
+        return F.sort_array(F.collect_list(entry)).getField("item")
+
+    def newest(item: Column, condition: str) -> Column:
+        return F.max_by(item, F.expr(f"IF({condition}, record_id, NULL)"))
+
+    addresses = {key: key for key in ADDRESS_KEYS.values()}
+    director = record(
+        officer="officer",
+        **addresses,
+        appointmentDate="appointment_dt",
+        cessationDate="IF(end_event_id = event_id, cessation_dt, NULL)",
+        actions=all_that_hold({"appointed": "start_event_id = event_id", "ceased": "end_event_id = event_id"}),
     )
-    contents = _held_records(events, registry).groupBy("event_id").agg(
-        *named(
-            name=newest("struct(text_value, start_event_id = event_id AS is_new)", "section = 'name'"),
-            naics=newest("struct(naics_code AS naicsCode, text_value AS naicsDescription)", "section = 'industry'"),
-            offices=f"map({offices})",
-            directors=listed(director, "'directors'"),
-            roles=listed(
-                f"struct(party_name, officer, {addresses}, (role AS roleType, appointment_dt AS appointmentDate) AS role)",
-                "'parties', 'keepers'",
-            ),
-            classes=listed(share_class, "'shares'"),
-            translations=listed("struct(string(record_id) AS id, text_value AS name)", "'translations'"),
-        )
+    held_role = record(roleType="role", appointmentDate="appointment_dt")
+    share_class = record(
+        id="string(record_id)",
+        name="text_value",
+        hasMaximumShares="shares.max_share_ind <=> 'N'",
+        maxNumberOfShares="shares.share_quantity",
+        hasParValue="shares.par_value_ind <=> 'Y'",
+        parValue="shares.par_value_amt",
     )
-    first_of_each_name = (
-        "filter(roles, (entry, place) -> array_position(roles.party_name, entry.party_name) = place + 1)"
+    offices = [newest(record(**addresses), f"section = 'offices' AND type_cd = '{code}'") for code in OFFICE_TYPES]
+    collections = named(
+        name=newest(record(text_value="text_value", is_new="start_event_id = event_id"), "section = 'name'"),
+        naics=newest(record(naicsCode="naics_code", naicsDescription="text_value"), "section = 'industry'"),
+        offices=F.map_from_arrays(F.lit(list(OFFICE_TYPES.values())), F.array(*offices)),
+        directors=listed(director, "directors"),
+        roles=listed(record(name="party_name", officer="officer", **addresses, role=held_role), "parties", "keepers"),
+        classes=listed(share_class, "shares"),
+        translations=listed(record(id="string(record_id)", name="text_value"), "translations"),
     )
-    parties = f"""transform({first_of_each_name}, entry -> struct(entry.officer, entry.mailingAddress, entry.deliveryAddress,
-                      filter(roles, other -> other.party_name = entry.party_name).role AS roles))"""
     return extend(
-        contents, offices="map_filter(offices, (office, addresses) -> addresses IS NOT NULL)", parties=parties
+        _held_records(events, registry).groupBy("event_id").agg(*collections),
+        offices="map_filter(offices, (office, addresses) -> addresses IS NOT NULL)",
+        parties="""transform(
+            filter(roles, (entry, place) -> array_position(roles.name, entry.name) = place + 1),
+            entry -> struct(entry.officer, entry.mailingAddress, entry.deliveryAddress,
+                            filter(roles, other -> other.name = entry.name).role AS roles))""",
     )

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from cartulary.codes import FIRMS
 from cartulary.functions.columns import first_that_holds, holds, is_missing, named, one_of, record
-from cartulary.functions.dates import from_local_time, iso_time, wall_clock
+from cartulary.functions.dates import wall_clock
 from cartulary.functions.names import country_code, joined_words, legacy_name_key
 from cartulary.operators.industries import is_full_code, without_tags
-from cartulary.operators.legacy.documents import document_officer, party_role_label
+from cartulary.operators.legacy.documents import document_header, document_officer, party_role_label
 from cartulary.operators.primitives.frames import extend, last_row
 from cartulary.operators.primitives.ordered import numbered
 from cartulary.sources.registry import Registry
@@ -39,6 +39,7 @@ def extract_firms(registry: Registry) -> DataFrame:
     def first(value: str, condition: str) -> str:
         return f"min_by({value}, record_id) FILTER (WHERE {condition})"
 
+    party = "struct(record_id, role, name, officer, mailingAddress, deliveryAddress, appointment_dt)"
     contents = (
         _cleaned(started)
         .groupBy(F.col("start_event_id").alias("event_id"))
@@ -47,8 +48,7 @@ def extract_firms(registry: Registry) -> DataFrame:
                 legal_name=first("text_value", "kind = 'name' AND type_cd = 'CO'"),
                 trade=first("struct(text_value, naics_code)", "kind = 'description'"),
                 office=first("struct(mailingAddress, deliveryAddress)", "kind = 'office'"),
-                parties="""sort_array(collect_list(struct(record_id, role, name, officer, mailingAddress, deliveryAddress,
-                                                          appointment_dt)) FILTER (WHERE kind = 'party'))""",
+                parties=f"sort_array(collect_list({party}) FILTER (WHERE kind = 'party'))",
                 faults="collect_set(fault)",
             )
         )
@@ -66,8 +66,6 @@ def extract_firms(registry: Registry) -> DataFrame:
         reason=first_that_holds(reasons),
         parties="coalesce(parties, array())",
         start_date="date(recognition_dts)",
-        filing_date=from_local_time("event_timestmp"),
-        effective_date=from_local_time("coalesce(effective_dt, event_timestmp)"),
         tax_id="bn_15",
         naics_code=code,
         naics_description=F.substring(F.concat(F.trim(without_tags("trade.text_value")), note), 1, DESCRIPTION_LENGTH),
@@ -187,15 +185,10 @@ def _address(address: str) -> Column:
 
 def _registration_document() -> Column:
     parties = """transform(parties, party -> struct(party.officer, party.mailingAddress, party.deliveryAddress,
-        array(struct(party.role AS roleType, coalesce(party.appointment_dt, start_date) AS appointmentDate)) AS roles))"""
+        array(struct(party.role AS roleType,
+                     coalesce(party.appointment_dt, start_date) AS appointmentDate)) AS roles))"""
     filing = record(
-        header=record(
-            name="'registration'",
-            date="date(event_timestmp)",
-            effectiveDate=iso_time("effective_date"),
-            source="'LEGACY'",
-            legacyIds="array(event_id)",
-        ),
+        header=document_header(F.lit("registration")),
         business=record(identifier="corp_num", legalType="corp_type_cd", legalName="legal_name", taxId="tax_id"),
         registration=record(
             nameRequest=record(legalName="legal_name", legalType="corp_type_cd"),

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from cartulary.codes import TAKEOVER_DATE
 from cartulary.functions.columns import lookup, named, one_of
-from cartulary.functions.dates import from_local_time, local_time, wall_clock
+from cartulary.functions.dates import local_time, wall_clock
 from cartulary.functions.documents import CORRECTION, legal_filings
 from cartulary.functions.names import corporation_number
 from cartulary.functions.strict_json import DATE, FILLED
 from cartulary.operators.legacy import codes
-from cartulary.operators.legacy.documents import legacy_filing_documents
+from cartulary.operators.legacy.documents import legacy_filing_documents, with_ledger_columns
 from cartulary.operators.legacy.records import filing_events
 from cartulary.operators.primitives.frames import among, extend, highest, shaped_like, union
 from cartulary.operators.primitives.ordered import numbered
@@ -52,20 +52,12 @@ def inbound_filings(loaded: DataFrame, registry: Registry) -> DataFrame:
     """Ledger rows for loaded events. Legacy filings need no payment, so they arrive as paid."""
     corporations = loaded.select("corp_num")
     theirs = registry.replacing(
-        **{name: among(registry.table(name), corporations) for name in ("legacy_events", "legacy_records")}
+        legacy_events=among(registry.legacy_events, corporations),
+        legacy_records=among(registry.legacy_records, corporations),
     )
-    documents = legacy_filing_documents(loaded, theirs).selectExpr("event_id", "document AS filing_json")
-    rows = extend(
-        numbered(loaded, "id", ["event_id"], highest(registry.filings.select("id"))).join(documents, "event_id"),
-        status="'PAID'",
-        source="'LEGACY'",
-        submitter_roles="'system'",
-        filing_date=from_local_time("event_timestmp"),
-        effective_date=from_local_time("coalesce(effective_dt, event_timestmp)"),
-        legacy_event_id="event_id",
-        gazette_queued="false",
-    )
-    return shaped_like(registry.filings, rows)
+    documents = legacy_filing_documents(loaded, theirs).select("event_id", "document")
+    rows = numbered(loaded, "id", ["event_id"], highest(registry.filings.select("id"))).join(documents, "event_id")
+    return shaped_like(registry.filings, extend(with_ledger_columns(rows), status="'PAID'"))
 
 
 def outbound_filings(registry: Registry) -> DataFrame:
@@ -75,9 +67,8 @@ def outbound_filings(registry: Registry) -> DataFrame:
     correction waits until its original has been sent; those of cooperatives are never sent.
     """
     filings = registry.filings
-    unsent = filings.where(
-        "status = 'COMPLETED' AND effective_date IS NOT NULL AND legacy_event_id IS NULL AND NOT filing_type <=> 'epoch'"
-    )
+    unlinked = filings.where("status = 'COMPLETED' AND effective_date IS NOT NULL AND legacy_event_id IS NULL")
+    unsent = unlinked.where("NOT filing_type <=> 'epoch'")
     body = {"annualReportDate": DATE, "annualGeneralMeetingDate": DATE, "orderDetails": FILLED, "resolution": FILLED}
     rows = legal_filings(unsent, body, doc={"correction": CORRECTION}).selectExpr(
         "id AS filing_id",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartulary.codes import NUMBERED_NAME_SUFFIX
-from cartulary.functions.columns import lookup, named, record
+from cartulary.functions.columns import Expr, lookup, named, record
 from cartulary.functions.dates import local_time
 from cartulary.functions.documents import (
     DIRECTOR,
@@ -35,7 +35,6 @@ from cartulary.operators.legacy.records import open_standing
 from cartulary.operators.primitives.frames import among, extend, highest, shaped_like, union
 from cartulary.operators.primitives.ordered import Ordering, following, numbered, preceding, scan
 from cartulary.session import materialize
-from cartulary.sources.registry import Registry
 
 # An alteration freezes the company on the legacy side, so that it is only changed in the registry.
 FROZEN = "C"
@@ -72,51 +71,22 @@ def written_records(bodies: DataFrame, stored: DataFrame, today: date) -> tuple[
     A correction writes only the slots in which it differs from its original. If a later event has
     already ended what the original put there, staff have to decide what should stand.
     """
-    openings = materialize(
-        _with_slot(
-            union(
-                _names(bodies),
-                _translations(bodies),
-                _offices(bodies),
-                _share_classes(bodies),
-                _parties(bodies),
-                _states(bodies, stored, today),
-            )
-        )
-    )
+    filed = (part(bodies) for part in (_names, _translations, _offices, _share_classes, _parties))
+    openings = materialize(_with_slot(union(*filed, _states(bodies, stored, today))))
     untouched, set_aside = _correction_limits(openings, stored)
     openings = openings.where("NOT is_original").join(union(untouched, set_aside), ["event_id", "slot"], "left_anti")
-
     appointments, departures = _director_changes(bodies.where("NOT is_original"))
-    replacements = (
-        openings.where("type_cd NOT IN ('RCC', 'LIQ') OR kind != 'party'")
-        .select("corp_num", "event_id", "slot")
-        .distinct()
-    )
-    closings = extend(union(replacements, departures), closing="struct(event_id, cessation_dt)")
+
+    # Custodians and liquidators join those already there. Everything else replaces its slot.
+    replacements = openings.where("slot NOT IN ('party/RCC', 'party/LIQ')").select("corp_num", "event_id", "slot")
     opened = extend(union(openings.where("position IS NOT NULL"), _with_slot(appointments)), start_event_id="event_id")
-    open_now = _with_slot(stored.where("end_event_id IS NULL")).join(bodies.select("corp_num").distinct(), "corp_num")
-    marks = materialize(union(extend(union(open_now, opened), member=legacy_name_key()), closings))
+    open_now = _with_slot(among(stored.where("end_event_id IS NULL"), bodies.select("corp_num")))
+    records = _ended(union(open_now, opened), union(replacements.distinct(), departures))
+    changed = materialize(records.where("record_id IS NULL OR end_event_id IS NOT NULL"))
 
-    # Within an event, closings sort before the records that it starts. Stored records precede all events.
-    order = ["event_id", "closing IS NULL"]
-    ended = Ordering(marks, ["corp_num", "slot"], order).scan(
-        marks, replaced=following("IF(member IS NULL, closing, NULL)")
-    )
-    ended = Ordering(marks, ["corp_num", "slot", "member"], order).scan(ended, departed=following("closing"))
-    records = extend(
-        extend(ended.where("closing IS NULL"), ending="least(replaced, departed)"),
-        end_event_id="ending.event_id",
-        cessation_dt="coalesce(ending.cessation_dt, cessation_dt)",
-    )
-    records = materialize(records.where("record_id IS NULL OR end_event_id IS NOT NULL"))
-    new = numbered(
-        records.where("record_id IS NULL"),
-        "record_id",
-        ["event_id", "slot", "position"],
-        highest(stored.select("record_id")),
-    )
-    return shaped_like(stored, union(records.where("record_id IS NOT NULL"), new)), set_aside
+    last_record = highest(stored.select("record_id"))
+    new = numbered(changed.where("record_id IS NULL"), "record_id", ["event_id", "slot", "position"], last_record)
+    return shaped_like(stored, union(changed.where("record_id IS NOT NULL"), new)), set_aside
 
 
 def written_corporations(bodies: DataFrame, corporations: DataFrame) -> DataFrame:
@@ -168,6 +138,22 @@ def _with_slot(records: DataFrame) -> DataFrame:
     return extend(records, slot=f"IF({shares_slot}, kind, concat_ws('/', kind, type_cd))")
 
 
+def _ended(records: DataFrame, closings: DataFrame) -> DataFrame:
+    """End each record at the first later closing of its whole slot, or of its own name (``member``) there."""
+    closings = extend(closings, closing="struct(event_id, cessation_dt)")
+    marks = materialize(union(extend(records, member=legacy_name_key()), closings))
+    # Within an event, closings sort before the records that it starts. Stored records precede all events.
+    by_slot = Ordering(marks, ["corp_num", "slot"], ["event_id", "closing IS NULL"])
+    by_member = Ordering(marks, ["corp_num", "slot", "member"], ["event_id", "closing IS NULL"])
+    marks = by_slot.scan(marks, replaced=following("IF(member IS NULL, closing, NULL)"))
+    marks = by_member.scan(marks, departed=following("closing"))
+    return extend(
+        marks.where("closing IS NULL"),
+        end_event_id="least(replaced, departed).event_id",
+        cessation_dt="coalesce(least(replaced, departed).cessation_dt, cessation_dt)",
+    )
+
+
 def _correction_limits(openings: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The slots that corrections leave as their originals had them, and those that they may not rewrite."""
     content = F.to_json(F.struct(*openings.drop(*_EVENT, "position").columns))
@@ -178,6 +164,7 @@ def _correction_limits(openings: DataFrame, stored: DataFrame) -> tuple[DataFram
         .groupBy("corp_num", "event_id", "filing_id", "original_event_id", "slot")
         .agg(F.bool_and("in_both").alias("unchanged"))
     )
+    slots = materialize(slots)
     ended = _with_slot(stored.where("end_event_id IS NOT NULL")).selectExpr(
         "start_event_id AS original_event_id", "slot"
     )
@@ -187,7 +174,7 @@ def _correction_limits(openings: DataFrame, stored: DataFrame) -> tuple[DataFram
     )
 
 
-def _records(rows: DataFrame, kind: str, **columns) -> DataFrame:
+def _records(rows: DataFrame, kind: str, **columns: Expr) -> DataFrame:
     """Records for rows with a ``position``. A null position only says that the slot is emptied."""
     return rows.select(*_EVENT, *named(kind=F.lit(kind), **{"position": "position", **columns}))
 
@@ -248,7 +235,8 @@ def _states(bodies: DataFrame, stored: DataFrame, today: date) -> DataFrame:
     """Incorporation and a recent annual report make a corporation active; voluntary dissolution ends it."""
     state = f"""CASE WHEN legal_filing = 'dissolution' AND body.dissolutionType = 'voluntary' THEN 'HDV'
                      WHEN legal_filing = 'incorporationApplication' AND filing_type = legal_filing THEN 'ACT'
-                     WHEN legal_filing = 'annualReport' AND year(body.annualReportDate) >= {today.year - 1} THEN 'ACT' END"""
+                     WHEN legal_filing = 'annualReport' AND year(body.annualReportDate) >= {today.year - 1}
+                         THEN 'ACT' END"""
     wanted = extend(bodies.where("NOT is_original"), wanted=state).dropna(subset="wanted")
     changes = (
         scan(wanted, ["corp_num"], ["event_id"], before=preceding("wanted"))

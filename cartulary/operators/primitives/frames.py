@@ -60,9 +60,5 @@ def updated(stored: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame
 def shaped_like(table: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows with exactly the table's columns; those that they lack are null."""
     present = set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in table.schema
-        )
-    )
+    typed = (f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in table.dtypes)
+    return rows.selectExpr(*typed)

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartulary.codes import ORDERS
@@ -10,7 +10,7 @@ from cartulary.functions.columns import named, none_of, record
 from cartulary.functions.dates import local_date
 from cartulary.functions.documents import CORRECTION, legal_filings, mentioning, with_main_body
 from cartulary.functions.strict_json import TEXT, TIME
-from cartulary.operators.primitives.frames import extend, union
+from cartulary.operators.primitives.frames import among, extend, union
 from cartulary.session import materialize
 
 
@@ -41,7 +41,7 @@ def correction_links(batch: DataFrame, filings: DataFrame) -> DataFrame:
     return corrections.join(per_original, "original_id", "left").selectExpr(
         "filing_id",
         "original_id",
-        "CASE WHEN added IS NULL THEN 'ERROR' WHEN incorporates THEN 'COMPLETED' ELSE 'PENDING_CORRECTION' END AS new_status",
+        "IF(added IS NULL, 'ERROR', IF(incorporates, 'COMPLETED', 'PENDING_CORRECTION')) AS new_status",
         "corrected_on",
         "comment",
         "filing_id <=> parent_id AS is_parent",
@@ -50,37 +50,38 @@ def correction_links(batch: DataFrame, filings: DataFrame) -> DataFrame:
     )
 
 
+def linked_filings(filings: DataFrame, links: DataFrame) -> DataFrame:
+    """The ledger rows of the corrections and of their originals."""
+    return among(filings, links.selectExpr("explode(array(filing_id, original_id)) AS id"))
+
+
 def corrected_filings(filings: DataFrame, links: DataFrame, now: datetime) -> DataFrame:
     """The ledger rows that the links change: statuses, parents, and a comment on both filings."""
 
-    def remark(text: str):
-        return F.when(
-            F.expr("new_status != 'ERROR'"), record(staff_id="submitter_id", comment=text, created_at=F.lit(now))
-        )
+    def remark(text: str) -> Column:
+        comment = record(staff_id="submitter_id", comment=text, created_at=F.lit(now))
+        return F.when(F.expr("new_status != 'ERROR'"), comment)
 
+    notice = remark("concat_ws(' ', 'Corrected by filing', filing_id, 'on ' || corrected_on)")
     on_corrections = links.select("new_status", *named(id="filing_id", remark=remark("comment")))
-    on_originals = links.where("new_status != 'ERROR'").select(
-        *named(
-            id="original_id",
-            new_parent="IF(is_parent, filing_id, NULL)",
-            remark=remark("concat_ws(' ', 'Corrected by filing', filing_id, 'on ' || corrected_on)"),
-        )
-    )
+    on_originals = links.select(*named(id="original_id", new_parent="IF(is_parent, filing_id, NULL)", remark=notice))
     edits = (
         union(on_corrections, on_originals)
         .groupBy("id")
-        .agg(
-            *named(
-                new_status="max(new_status)", new_parent="max(new_parent)", remarks="sort_array(collect_list(remark))"
-            )
-        )
+        .agg(*named(new_status="max(new_status)", new_parent="max(new_parent)", remarks="collect_list(remark)"))
     )
-    return extend(
+    edited = extend(
         filings.join(edits, "id"),
         status="coalesce(new_status, status)",
         parent_filing_id="coalesce(new_parent, parent_filing_id)",
-        comments="concat(coalesce(comments, array()), remarks)",
-    ).select(*filings.columns)
+        comments="concat(coalesce(comments, array()), sort_array(remarks))",
+    )
+    return edited.select(*filings.columns)
+
+
+def order_columns(orders: DataFrame) -> DataFrame:
+    """Orders as the columns that they add to the ledger, by ``id``."""
+    return orders.selectExpr("filing_id AS id", "file_number", "effect_of_order", "order_details", "order_date")
 
 
 def court_orders(batch: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartulary.codes import INSERT, UPDATE
-from cartulary.functions.columns import Expr, column, named, record
+from cartulary.functions.columns import Expr, named, record
 from cartulary.functions.dates import iso_time
 from cartulary.functions.documents import INDUSTRY, legal_filing_keys, with_bodies
 from cartulary.functions.names import numbered_name
@@ -70,7 +70,7 @@ def business_states(effects: DataFrame, businesses: DataFrame) -> DataFrame:
     )
     rows = extend(
         rows,
-        last_ar_year="IF(reports = 0, last_ar_year, try_add(coalesce(last_ar_year, year(founding_date)), int(reports)))",
+        last_ar_year="IF(reports = 0, last_ar_year, try_add(nvl(last_ar_year, year(founding_date)), int(reports)))",
         **{name: f"IF(set_{name} IS NULL, {name}, set_{name}.value)" for name in settings},
     )
     rows = ordering.scan(rows, before=preceding("struct(legal_name, legal_type, state)"))
@@ -131,7 +131,7 @@ def completions(effects: DataFrame, states: DataFrame, now: datetime) -> DataFra
 
 
 def _setting(condition: str, value: Expr) -> Column:
-    return F.when(F.expr(condition), record(value=column(value)))
+    return F.when(F.expr(condition), record(value=value))
 
 
 def _settings() -> dict[str, Column]:

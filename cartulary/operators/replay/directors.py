@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartulary.functions.columns import holds, named
+from cartulary.functions.columns import Expr, holds, named
 from cartulary.functions.documents import DIRECTOR, PARTY, legal_filings
 from cartulary.functions.names import officer_name_key, previous_name_key
-from cartulary.operators.primitives.frames import extend, last_row, union
+from cartulary.operators.primitives.frames import extend, union
 from cartulary.operators.primitives.graph import connected_components
 from cartulary.operators.primitives.ordered import Ordering, running_count
 from cartulary.operators.primitives.versions import current
@@ -102,7 +102,7 @@ def final_directors(batch: DataFrame, registry: Registry, today: date) -> DataFr
     )
 
 
-def _entries(listed: DataFrame, **columns) -> DataFrame:
+def _entries(listed: DataFrame, **columns: Expr) -> DataFrame:
     return listed.select(
         "business_id",
         "effective_date",

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartulary.codes import FOUNDING_FILINGS
 from cartulary.functions.columns import named, one_of
 from cartulary.functions.documents import (
     ADDRESS_FIELDS,
@@ -17,10 +18,12 @@ from cartulary.functions.documents import (
 from cartulary.operators.primitives.frames import extend, last_row, union
 from cartulary.operators.primitives.ordered import Ordering, following
 from cartulary.operators.primitives.versions import current
+from cartulary.session import materialize
 
 SLOT = ["business_id", "office_type", "address_type"]
 AMENDING_FILINGS = ("changeOfAddress", "changeOfRegistration", "dissolution")
 REPLACING_FILINGS = ("transition", "conversion")
+ALL_OFFICE_FILINGS = (*AMENDING_FILINGS, *REPLACING_FILINGS, *FOUNDING_FILINGS)
 
 
 def stored_offices(addresses_version: DataFrame) -> DataFrame:
@@ -42,13 +45,12 @@ def filed_offices(batch: DataFrame, types: Sequence[str] = (*AMENDING_FILINGS, *
         "business_id",
         F.expr(f"explode({written}) AS (office_type, office)"),
         *named(
-            step="struct(effective_date, id AS filing_id, length(legal_filing) AS key_length, legal_filing, transaction_id)",
+            step="struct(effective_date, id AS filing_id, length(legal_filing) AS size, legal_filing, transaction_id)",
             replaces=~one_of("legal_filing", AMENDING_FILINGS),
         ),
     )
-    return offices.select("*", each_address("office")).select(
-        *SLOT, "step", "replaces", stored_address("address").alias("address")
-    )
+    addresses = offices.select("*", each_address("office")).withColumn("address", stored_address("address"))
+    return materialize(addresses.select(*SLOT, "step", "replaces", "address"))
 
 
 def final_offices(stored: DataFrame, filed: DataFrame) -> DataFrame:

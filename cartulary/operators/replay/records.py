@@ -1,70 +1,72 @@
 """Turning role and office changes into rows of the version tables, with ids for what is new."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartulary.codes import DELETE, FILING_ROLES, INSERT, UPDATE
 from cartulary.functions.columns import named, one_of
-from cartulary.operators.primitives.frames import extend, highest, last_row, shaped_like, union
+from cartulary.functions.names import NAME_COLUMNS
+from cartulary.operators.primitives.frames import extend, highest, last_row, union
 from cartulary.operators.primitives.ordered import Ordering, latest, numbered, running_min
 from cartulary.operators.primitives.versions import current
 from cartulary.operators.replay.offices import SLOT
 from cartulary.session import materialize
 from cartulary.sources.registry import Registry
 
-OFFICER_COLUMNS = (
-    "party_type",
-    "first_name",
-    "middle_initial",
-    "last_name",
-    "organization_name",
-    "identifier",
-    "email",
-)
-_DETAILS = (*OFFICER_COLUMNS, "delivery_address_id", "mailing_address_id")
+# What a role keeps for life, and what a filing can restate.
 _IDENTITY = ("id", "business_id", "filing_id", "party_id", "role", "appointment_date")
+_DETAILS = (*NAME_COLUMNS, "party_type", "identifier", "email", "delivery_address_id", "mailing_address_id")
+
+
+class LastIds(NamedTuple):
+    """The highest ids that are stored or referred to. New ones continue from them."""
+
+    role: int
+    party: int
+    address: int
+
+    @classmethod
+    def of(cls, registry: Registry) -> "LastIds":
+        """Read them from the version tables."""
+        referred = "greatest(delivery_address_id, mailing_address_id) AS address"
+        ids = union(
+            registry.party_roles_version.selectExpr("id AS role", "party_id AS party", referred),
+            registry.addresses_version.selectExpr("id AS address"),
+        )
+        return cls(*(last or 0 for last in ids.groupBy().max(*cls._fields).first()))
 
 
-def draft_roles(changes: DataFrame, registry: Registry) -> DataFrame:
+def draft_roles(changes: DataFrame, last: LastIds) -> DataFrame:
     """Role changes, which must have a ``transaction_id``, as if each inserted a new role.
 
     The roles of one listed party share a party id and addresses. A restated party gets new address
     rows too, because its stored mailing and delivery addresses are often one and the same row.
     """
-    roles = registry.party_roles_version
-    last_role, last_party, last_reference = roles.selectExpr(
-        "coalesce(max(id), 0)",
-        "coalesce(max(party_id), 0)",
-        "coalesce(max(greatest(delivery_address_id, mailing_address_id)), 0)",
-    ).first()
-    last_address = max(last_reference, highest(registry.addresses_version.select("id")))
-
-    counted = numbered(materialize(changes), "serial", ["transaction_id", "position", "origin", "party IS NULL"])
+    own = ["transaction_id", "origin", "role", "appointment_date", "cessation_date"]
+    changes = materialize(changes.select(*own, "business_id", "filing_id", "position", "party"))
+    counted = numbered(changes, "serial", ["transaction_id", "position", "origin", "party IS NULL"])
     # The partition is one entry of one filing, so it holds a handful of rows.
     entry = "IF(party IS NULL, origin, to_json(party))"
     counted = extend(counted, party_no=f"min(serial) OVER (PARTITION BY transaction_id, position, {entry})")
     of_filing = one_of("role", FILING_ROLES)
-    return materialize(
-        counted.select(
-            "transaction_id",
-            "role",
-            "appointment_date",
-            "cessation_date",
-            "origin",
-            "party.officer.*",
-            *named(
-                id=f"{last_role} + serial",
-                operation_type=F.lit(INSERT),
-                business_id=F.when(~of_filing, F.col("business_id")),
-                filing_id=F.when(of_filing, F.col("filing_id")),
-                party_id=f"{last_party} + party_no",
-                delivery_address_id=f"IF(party.delivery IS NULL, NULL, {last_address} + 2 * party_no - 1)",
-                mailing_address_id=f"IF(party.mailing IS NULL, NULL, {last_address} + 2 * party_no)",
-                delivery="IF(serial = party_no, party.delivery, NULL)",
-                mailing="IF(serial = party_no, party.mailing, NULL)",
-            ),
-        )
+    drafts = counted.select(
+        *own,
+        "party.officer.*",
+        *named(
+            id=f"{last.role} + serial",
+            operation_type=F.lit(INSERT),
+            business_id=F.when(~of_filing, F.col("business_id")),
+            filing_id=F.when(of_filing, F.col("filing_id")),
+            party_id=f"{last.party} + party_no",
+            delivery_address_id=f"IF(party.delivery IS NULL, NULL, {last.address} + 2 * party_no - 1)",
+            mailing_address_id=f"IF(party.mailing IS NULL, NULL, {last.address} + 2 * party_no)",
+            delivery="IF(serial = party_no, party.delivery, NULL)",
+            mailing="IF(serial = party_no, party.mailing, NULL)",
+        ),
     )
+    return materialize(drafts)
 
 
 def role_rows(drafts: DataFrame, stored: DataFrame) -> DataFrame:
@@ -85,22 +87,17 @@ def role_rows(drafts: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def address_rows(drafts: DataFrame, offices: DataFrame, registry: Registry) -> DataFrame:
+def address_rows(drafts: DataFrame, offices: DataFrame, last: LastIds) -> DataFrame:
     """One row per address and transaction: the drafted roles' addresses, and the office changes."""
     both = "stack(2, delivery_address_id, 'delivery', delivery, mailing_address_id, 'mailing', mailing)"
     homes = drafts.selectExpr("transaction_id", "operation_type", f"{both} AS (id, address_type, address)")
-    references = (
-        roles.selectExpr("greatest(delivery_address_id, mailing_address_id)")
-        for roles in (drafts, registry.party_roles_version)
-    )
-    last_address = highest(registry.addresses_version.select("id"), *references)
 
     offices = materialize(offices)
     new_slots = offices.where("address_id IS NULL").groupBy(SLOT).agg(F.min("transaction_id").alias("inserted_at"))
+    new_ids = numbered(new_slots, "new_id", SLOT, max(last.address, highest(homes.select("id"))))
     slots = extend(
-        offices.join(numbered(new_slots, "new_id", SLOT, last_address), SLOT, "left"),
+        offices.join(new_ids, SLOT, "left"),
         id="coalesce(address_id, new_id)",
-        operation_type=f"CASE WHEN address IS NULL THEN {DELETE} WHEN transaction_id = inserted_at THEN {INSERT} ELSE {UPDATE} END",
+        operation_type=f"IF(address IS NULL, {DELETE}, IF(transaction_id = inserted_at, {INSERT}, {UPDATE}))",
     )
-    rows = union(homes.where("address IS NOT NULL"), slots).select("*", "address.*")
-    return shaped_like(registry.addresses_version, rows)
+    return union(homes.where("address IS NOT NULL"), slots).select("*", "address.*")

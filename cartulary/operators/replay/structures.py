@@ -73,7 +73,8 @@ def share_structure_history(filings: DataFrame) -> DataFrame:
 def translation_history(filings: DataFrame) -> DataFrame:
     """Each translated name per unbroken run of lists that hold it, and whether it was renamed or deleted."""
     read = with_structure(mentioning(applied(filings), ["nameTranslations"]), {}).where("translations IS NOT NULL")
-    entries = "transform(filter(translations, entry -> entry.name IS NOT NULL), entry -> (entry.id, upper(entry.name) AS name))"
+    with_names = "filter(translations, entry -> entry.name IS NOT NULL)"
+    entries = f"transform({with_names}, entry -> (entry.id, upper(entry.name) AS name))"
     lists = _in_ledger_order(filings).scan(
         extend(read, entries=entries),
         before=preceding("entries.name"),

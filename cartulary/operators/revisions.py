@@ -43,7 +43,7 @@ def filing_revisions(registry: Registry) -> DataFrame:
     """
     filings = registry.filings
     rebuildable = applied(filings).where(
-        F.expr("status = 'COMPLETED'") & one_of("filing_type", {*WITH_OFFICES, *WITH_PARTIES})
+        F.expr("status = 'COMPLETED'") & one_of("filing_type", WITH_OFFICES + WITH_PARTIES)
     )
     probes = rebuildable.selectExpr("id AS filing_id", "filing_type", *MOMENT)
     businesses, offices, parties = concurrently(
@@ -92,7 +92,7 @@ def _offices(probes: DataFrame, registry: Registry) -> DataFrame:
         addresses.groupBy("filing_id", "office_type")
         .agg(both.alias("office"))
         .groupBy(F.col("filing_id").alias("id"))
-        .agg(*named(offices="to_json(map_from_entries(collect_list(struct(office_type, office))))"))
+        .agg(*named(offices="to_json(map_from_entries(sort_array(collect_list(struct(office_type, office)))))"))
     )
 
 

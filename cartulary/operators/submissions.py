@@ -46,7 +46,7 @@ def route_submissions(submissions: DataFrame, registry: Registry) -> DataFrame:
     markers = (
         registry.filings.where("status = 'EPOCH'")
         .groupBy("business_id")
-        .agg(*named(markers="count(*)", taken_over_at="max(filing_date)", marker_transaction_id="max(transaction_id)"))
+        .agg(*named(markers="count(*)", taken_over_at="max(filing_date)", marker="max(transaction_id)"))
         .where("markers = 1")
     )
     businesses = registry.businesses.selectExpr("id AS business_id", "struct(state, admin_freeze) AS business")
@@ -68,12 +68,12 @@ def route_submissions(submissions: DataFrame, registry: Registry) -> DataFrame:
         *submissions.columns,
         "submitted_type",
         "outcome",
-        "IF(outcome = 'pre_epoch' AND doc.header.source = 'LEGACY', marker_transaction_id, NULL) AS marker_transaction_id",
+        "IF(outcome = 'pre_epoch' AND doc.header.source = 'LEGACY', marker, NULL) AS marker_transaction_id",
     )
 
 
 def forbidden_submissions(submissions: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Submissions that their submitter may not make for that business: it is ``frozen``, or the type ``not_allowed``."""
+    """Submissions that may not be made: the business is ``frozen``, or the type is ``not_allowed``."""
     restorations = extend(submissions, filing_json="IF(filing_type = 'restoration', filing_json, NULL)")
     judged = extend(
         with_document(restorations, {"restoration": {"type": FILLED}}),

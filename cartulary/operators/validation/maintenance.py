@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartulary.codes import HOME_COUNTRY, HOME_REGION, ORDERS
 from cartulary.functions import dates
-from cartulary.functions.columns import all_that_hold, differs, first_that_holds, named, one_of
+from cartulary.functions.columns import differs, first_that_holds, named, one_of
 from cartulary.functions.documents import ADDRESS_KEYS, NAME_REQUEST, each_address, legal_filings
 from cartulary.functions.names import country_code
 from cartulary.functions.strict_json import DATE, FILLED, TEXT, TIME, WRITTEN_TIME, Keyed
@@ -130,7 +130,8 @@ def check_orders(submissions: DataFrame, now: datetime) -> DataFrame:
     ruling = F.when(attached, F.col("body.courtOrder")).otherwise(F.col("body").dropFields("courtOrder"))
     rules = {
         "file_number": """IF(attached, (length(ruling.fileNumber) BETWEEN 5 AND 20) IS NOT TRUE,
-            legal_filing != 'courtOrder' AND ruling.effectOfOrder = 'planOfArrangement' AND ruling.fileNumber IS NULL)""",
+            legal_filing != 'courtOrder' AND ruling.effectOfOrder = 'planOfArrangement'
+            AND ruling.fileNumber IS NULL)""",
         "effect": "ruling.effectOfOrder != 'planOfArrangement'",
         "date_format": "attached AND ruling.orderDate.text IS NOT NULL AND ruling.orderDate.time IS NULL",
         "date_future": F.col("attached") & (F.col("ruling.orderDate.time") > F.lit(now)),

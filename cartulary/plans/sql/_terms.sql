@@ -1,5 +1,4 @@
--- The terms that the statements share.
-SET TimeZone = 'UTC';
+-- The terms that the statements share. They expect the session's time zone to be UTC.
 CREATE OR REPLACE TEMP MACRO clock() AS TIMESTAMPTZ '2022-07-02 19:00:00+00';
 CREATE OR REPLACE TEMP MACRO yes(test) AS coalesce(test, false);
 CREATE OR REPLACE TEMP MACRO missing(t) AS coalesce(t, '') = '';
@@ -36,7 +35,8 @@ CREATE OR REPLACE TEMP MACRO items(j, p) AS
 CREATE OR REPLACE TEMP MACRO entries(j, p) AS list_transform(items(j, p), lambda e, i: {'pos': (i - 1)::INT, 'e': e});
 CREATE OR REPLACE TEMP MACRO texts(j, p, field) AS list_transform(items(j, p), lambda item: txt(item, field));
 CREATE OR REPLACE TEMP MACRO role_types(party) AS texts(party, '.roles', '.roleType');
-CREATE OR REPLACE TEMP MACRO all_roles(body) AS flatten(list_transform(items(body, '.parties'), lambda q: role_types(q)));
+CREATE OR REPLACE TEMP MACRO all_roles(body)
+    AS flatten(list_transform(items(body, '.parties'), lambda q: role_types(q)));
 CREATE OR REPLACE TEMP MACRO times(l, wanted) AS len(list_filter(l, lambda x: x = wanted));
 
 CREATE OR REPLACE TEMP MACRO word(t) AS nullif(trim(t, ' '), '');
@@ -46,7 +46,8 @@ CREATE OR REPLACE TEMP MACRO officer_key(e) AS name_key(
     txt(e, '.officer.organizationName'), txt(e, '.officer.firstName'),
     coalesce(word(txt(e, '.officer.middleInitial')), txt(e, '.officer.middleName')), txt(e, '.officer.lastName'));
 CREATE OR REPLACE TEMP MACRO numbered_name(identifier) AS substr(identifier, 3) || ' B.C. LTD.';
-CREATE OR REPLACE TEMP MACRO corp_of(identifier) AS if(starts_with(identifier, 'BC'), substr(identifier, 3), identifier);
+CREATE OR REPLACE TEMP MACRO corp_of(identifier) AS if(starts_with(identifier, 'BC'), substr(identifier, 3),
+    identifier);
 CREATE OR REPLACE TEMP MACRO is_order(t) AS yes(t IN ('courtOrder', 'registrarsNotation', 'registrarsOrder'));
 CREATE OR REPLACE TEMP MACRO resolved(t) AS CASE
     WHEN upper(word(t)) IN ('CA', 'CAN', 'CANADA') THEN 'CA'
@@ -60,7 +61,8 @@ CREATE OR REPLACE TEMP MACRO type_of_code(c) AS CASE
     WHEN c = 'OTNCN' THEN 'changeOfName' WHEN c = 'OTSPE' THEN 'specialResolution' WHEN c = 'OTDIS' THEN 'dissolved'
     WHEN c = 'OTRES' THEN 'restorationApplication' WHEN c = 'OTVDS' THEN 'voluntaryDissolution'
     WHEN c = 'ADVD2' THEN 'dissolution' WHEN c = 'CRBIN' THEN 'correction' WHEN c = 'TRANS' THEN 'transition'
-    WHEN c = 'COURT' THEN 'courtOrder' WHEN c = 'REGSN' THEN 'registrarsNotation' WHEN c = 'REGSO' THEN 'registrarsOrder' END;
+    WHEN c = 'COURT' THEN 'courtOrder' WHEN c = 'REGSN' THEN 'registrarsNotation'
+    WHEN c = 'REGSO' THEN 'registrarsOrder' END;
 
 CREATE OR REPLACE TEMP VIEW filed AS
     SELECT *, obj(parsed(filing_json), '.filing') AS d, obj(parsed(meta_data), '') AS meta,
@@ -81,7 +83,8 @@ CREATE OR REPLACE TEMP VIEW class_lists AS
     WHERE len(items(body, '.shareStructure.shareClasses')) > 0 QUALIFY priority = min(priority) OVER (PARTITION BY id);
 CREATE OR REPLACE TEMP VIEW translation_lists AS
     SELECT id, business_id, transaction_id, body,
-           sorted_set(list_transform(texts(body, '.nameTranslations', '.name'), lambda n: capitals(nullif(n, '')))) AS names
+           sorted_set(list_transform(texts(body, '.nameTranslations', '.name'), lambda n: capitals(nullif(n, ''))))
+               AS names
     FROM structure_bodies
     WHERE kind_at(body, '.nameTranslations') = 'ARRAY' QUALIFY priority = min(priority) OVER (PARTITION BY id);
 CREATE OR REPLACE TEMP VIEW role_versions AS
@@ -91,9 +94,11 @@ CREATE OR REPLACE TEMP MACRO current_rows(versions) AS TABLE
     QUALIFY transaction_id = max(transaction_id) OVER (PARTITION BY id) AND operation_type != 2;
 CREATE OR REPLACE TEMP VIEW roles_now AS FROM current_rows('role_versions');
 CREATE OR REPLACE TEMP VIEW addresses_now AS FROM current_rows('addresses_version');
-CREATE OR REPLACE TEMP MACRO covers(v, t) AS v.transaction_id <= t AND (v.end_transaction_id IS NULL OR v.end_transaction_id > t);
+CREATE OR REPLACE TEMP MACRO covers(v, t) AS v.transaction_id <= t
+    AND (v.end_transaction_id IS NULL OR v.end_transaction_id > t);
 CREATE OR REPLACE TEMP VIEW business_at AS
-    SELECT f.id AS at_filing, v.* FROM filings f JOIN businesses_version v ON v.id = f.business_id AND covers(v, f.transaction_id)
+    SELECT f.id AS at_filing, v.* FROM filings f
+    JOIN businesses_version v ON v.id = f.business_id AND covers(v, f.transaction_id)
     QUALIFY v.transaction_id = max(v.transaction_id) OVER (PARTITION BY f.id) AND operation_type != 2;
 CREATE OR REPLACE TEMP MACRO children_at(versions) AS TABLE
     SELECT f.id AS at_filing, f.transaction_id AS t, v.*
@@ -104,18 +109,23 @@ CREATE OR REPLACE TEMP MACRO children_at(versions) AS TABLE
 CREATE OR REPLACE TEMP VIEW previous_filings AS
     SELECT f.id AS filing_id, f.business_id, p.id AS previous_filing_id, p.effective_date AS previous_effective_date
     FROM filings f LEFT JOIN filings p
-        ON p.business_id = f.business_id AND p.status = 'COMPLETED' AND p.id < f.id AND p.effective_date < f.effective_date
+        ON p.business_id = f.business_id AND p.status = 'COMPLETED' AND p.id < f.id
+            AND p.effective_date < f.effective_date
     WHERE f.business_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY f.id ORDER BY p.effective_date DESC, p.id DESC) = 1;
 CREATE OR REPLACE TEMP VIEW requests AS
-    SELECT *, yes(state = 'APPROVED' OR (state = 'CONDITIONAL' AND (missing(consent_flag) OR consent_flag IN ('R', 'N')))) AS consumable,
-           list_filter(names, lambda n: (state, n.state) IN (('APPROVED', 'APPROVED'), ('CONDITIONAL', 'CONDITION')))[1].name AS approved_name
+    SELECT *, yes(state = 'APPROVED'
+        OR (state = 'CONDITIONAL' AND (missing(consent_flag) OR consent_flag IN ('R', 'N')))) AS consumable,
+           list_filter(names, lambda n: (state, n.state) IN (('APPROVED', 'APPROVED'),
+               ('CONDITIONAL', 'CONDITION')))[1].name AS approved_name
     FROM name_requests;
 CREATE OR REPLACE TEMP VIEW industries AS
-    SELECT code, class_title, coalesce([e.description FOR e IN elements IF e.label IN ('All examples', 'Illustrative example(s)')], []) AS examples
+    SELECT code, class_title, coalesce([e.description FOR e IN elements
+        IF e.label IN ('All examples', 'Illustrative example(s)')], []) AS examples
     FROM industry_codes WHERE code_level = 5 AND edition_year = 2022 AND edition_version = 1
     QUALIFY id = min(id) OVER (PARTITION BY code);
-CREATE OR REPLACE TEMP VIEW deliveries AS SELECT *, obj(parsed(payload), '') AS m FROM (SELECT DISTINCT * FROM queue_messages);
+CREATE OR REPLACE TEMP VIEW deliveries AS SELECT *, obj(parsed(payload), '') AS m
+FROM (SELECT DISTINCT * FROM queue_messages);
 CREATE OR REPLACE TEMP VIEW awaiting AS
     SELECT c.*, e.event_id FROM legacy_corporations c JOIN legacy_events e USING (corp_num)
     QUALIFY event_id = min(event_id) OVER (PARTITION BY corp_num)

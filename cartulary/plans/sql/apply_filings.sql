@@ -1,7 +1,8 @@
 WITH steps AS (
     SELECT l.id, business_id, k, body, effective_date, identifier,
         row_number() OVER w AS n,
-        coalesce(last_value(if(k = 'alteration', val(body, '.business.legalType'), NULL) IGNORE NULLS) OVER w, b.legal_type) AS kind,
+        coalesce(last_value(if(k = 'alteration', val(body, '.business.legalType'), NULL) IGNORE NULLS) OVER w,
+            b.legal_type) AS kind,
         if(k = 'annualReport', dated(body, '.annualReportDate'), NULL) AS report_date,
         CASE WHEN k = 'alteration' AND obj(body, '.nameRequest') IS NOT NULL
                  THEN [coalesce(val(body, '.nameRequest.legalName'), numbered_name(identifier))]
@@ -21,7 +22,8 @@ WITH steps AS (
         arg_max(flag(body, '.hasProvisions'), n) FILTER (k = 'transition') AS restricted
     FROM steps GROUP BY business_id
 )
-SELECT id AS business_id, if(new_name IS NULL, legal_name, new_name[1]) AS legal_name, coalesce(kind, legal_type) AS legal_type,
+SELECT id AS business_id, if(new_name IS NULL, legal_name, new_name[1]) AS legal_name,
+    coalesce(kind, legal_type) AS legal_type,
     if(dissolved IS NULL, state, 'HISTORICAL') AS state, coalesce(dissolved, dissolution_date) AS dissolution_date,
     if(reports > 0, coalesce(last_ar_year, year(founding_date)) + reports, last_ar_year)::INT AS last_ar_year,
     coalesce(reported::TIMESTAMPTZ, last_ar_date) AS last_ar_date, coalesce(moved, last_coa_date) AS last_coa_date,

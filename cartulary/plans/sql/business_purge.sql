@@ -1,7 +1,8 @@
 WITH chosen AS (FROM businesses WHERE state = 'HISTORICAL'),
 ledger AS (FROM filings WHERE business_id IN (SELECT id FROM chosen)),
 roles AS (FROM party_roles_version WHERE id IN (
-    SELECT id FROM party_roles_version WHERE business_id IN (SELECT id FROM chosen) OR filing_id IN (SELECT id FROM ledger))),
+    SELECT id FROM party_roles_version
+    WHERE business_id IN (SELECT id FROM chosen) OR filing_id IN (SELECT id FROM ledger))),
 deleted AS (
     SELECT 'businesses' AS table_name, id FROM chosen
     UNION ALL SELECT 'businesses_version', id FROM businesses_version SEMI JOIN chosen USING (id)

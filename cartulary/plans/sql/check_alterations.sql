@@ -6,11 +6,13 @@ WITH alterations AS (
         WHEN nr IS NULL THEN [if(yes(txt(d, '.business.legalType') IN ('ULC', 'BC', 'BEN')), NULL, 'legal_type'),
                               if(val(d, '.business.legalName') IS NULL, 'name_missing', NULL)]
         WHEN nr_number IS NULL THEN ['request_unknown']
-        ELSE [if(request_type_cd IN ('CCR', 'CCP', 'BEC', 'BECV'), NULL, 'request_type'), if(consumable, NULL, 'request_not_consumable'),
+        ELSE [if(request_type_cd IN ('CCR', 'CCP', 'BEC', 'BECV'), NULL, 'request_type'),
+            if(consumable, NULL, 'request_not_consumable'),
               if(val(body, '.nameRequest.legalName') = approved_name, NULL, 'name_mismatch')] END
         || [if(txt(body, '.business.legalType') = 'BEN', NULL, 'target_type'),
             if(len(items(body, '.shareStructure.resolutionDates')) = 0
-               AND len([x FOR x IN classes || flatten([items(c, '.series') FOR c IN classes]) IF flag(x, '.hasRightsOrRestrictions')]) > 0,
+               AND len([x FOR x IN classes || flatten([items(c, '.series') FOR c IN classes])
+                   IF flag(x, '.hasRightsOrRestrictions')]) > 0,
                'resolution_date', NULL)]) AS rule
     FROM alterations LEFT JOIN requests ON nr_number = nr
 )

@@ -9,6 +9,7 @@ SELECT id AS filing_id,
          WHEN on_day > window_closes(legal_type, y, founding_date) THEN 'after_window'
          WHEN NOT yes(legal_type IN ('CP', 'XP')) THEN NULL
          WHEN dated(d, '.header.date') IS NULL THEN 'submission_date_missing'
-         WHEN year(on_day) = year(dated(d, '.header.date')) AND dated(body, '.annualGeneralMeetingDate') IS NULL THEN 'agm_missing'
+         WHEN year(on_day) = year(dated(d, '.header.date'))
+             AND dated(body, '.annualGeneralMeetingDate') IS NULL THEN 'agm_missing'
     END AS rule
 FROM reports WHERE rule IS NOT NULL

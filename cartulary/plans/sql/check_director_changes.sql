@@ -12,7 +12,8 @@ WITH changes AS (
     FROM changes LEFT JOIN last_changes USING (business_id)
     UNION ALL
     SELECT id, 'country', 'directors/' || pos || '/' || a
-    FROM (SELECT id, unnest(entries(body, '.directors'), max_depth := 2) FROM changes), (VALUES ('mailingAddress'), ('deliveryAddress')) t(a)
+    FROM (SELECT id, unnest(entries(body, '.directors'), max_depth := 2) FROM changes),
+    (VALUES ('mailingAddress'), ('deliveryAddress')) t(a)
     WHERE obj(e, '.' || a) IS NOT NULL AND resolved(txt(e, '.' || a || '.addressCountry')) IS NULL
 )
 FROM broken WHERE rule IS NOT NULL

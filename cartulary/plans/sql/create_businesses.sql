@@ -12,7 +12,8 @@ SELECT id AS filing_id,
         (SELECT max(id) FROM businesses_version), (SELECT max(business_id) FROM filings)) AS business_id,
     prefix || printf('%07d', greatest(top, MAP {'CP': 1002394, 'FM': 999999, 'BC': 0}[prefix])
                              + row_number() OVER (PARTITION BY prefix ORDER BY effective_date, id)) AS identifier,
-    coalesce(val(main, '.nameRequest.legalName'), numbered_name(identifier)) AS legal_name, legal_type, 'ACTIVE' AS state,
+    coalesce(val(main, '.nameRequest.legalName'), numbered_name(identifier)) AS legal_name, legal_type,
+    'ACTIVE' AS state,
     if(filing_type = 'registration', dated(main, '.startDate')::TIMESTAMPTZ, effective_date) AS founding_date,
     val(main, '.business.naics.naicsCode') AS naics_code
 FROM founding LEFT JOIN issued USING (prefix)

@@ -6,7 +6,8 @@ WITH listed AS (
     FROM filings f JOIN businesses b ON b.id = business_id JOIN registry_users u ON u.id = submitter_id
     WHERE to_local(filing_date)::DATE = DATE '2022-07-01' AND section IS NOT NULL
 )
-SELECT section, row_number() OVER (PARTITION BY section ORDER BY filing_date, id) AS line_no, id AS filing_id, identifier,
+SELECT section, row_number() OVER (PARTITION BY section ORDER BY filing_date, id) AS line_no, id AS filing_id,
+    identifier,
     legal_name, username, status, to_local(filing_date) AS filed_local, to_local(effective_date) AS effective_local
 FROM listed
 UNION ALL BY NAME

@@ -1,5 +1,6 @@
 SELECT f.id AS filing_id,
-    CASE WHEN filing_type IN ('incorporationApplication', 'registration') AND timed(d, '.header.futureEffectiveDate') IS NOT NULL
+    CASE WHEN filing_type IN ('incorporationApplication', 'registration')
+        AND timed(d, '.header.futureEffectiveDate') IS NOT NULL
              THEN timed(d, '.header.futureEffectiveDate')
          WHEN filing_type = 'changeOfAddress' AND b.id IS NOT NULL AND legal_type IS DISTINCT FROM 'CP'
              THEN from_local(to_local(filing_date)::DATE + 1)

@@ -6,9 +6,11 @@ WITH keyed AS (
              WHEN inner_type = 'businessNumber' THEN inner_type || '_' || val(m, '.email.identifier')
              WHEN inner_type = 'annualReport' AND val(m, '.email.option') = 'reminder'
                  THEN 'annualReport_reminder_' || token(m, '.email.arYear') || '_' || whole(m, '.email.businessId')
-             WHEN inner_type IN ('alteration', 'annualReport', 'changeOfAddress', 'changeOfDirectors', 'changeOfRegistration',
+             WHEN inner_type IN ('alteration', 'annualReport', 'changeOfAddress', 'changeOfDirectors',
+                 'changeOfRegistration',
                                  'correction', 'dissolution', 'incorporationApplication', 'registration')
-                 THEN inner_type || '_' || val(m, '.email.option') || '_' || whole(m, '.email.filingId') END AS message_key
+                 THEN inner_type || '_' || val(m, '.email.option') || '_' || whole(m,
+                     '.email.filingId') END AS message_key
     FROM deliveries WHERE subject = 'email'
 ), judged AS (
     SELECT *, yes(bool_or(reply IS NULL) OVER (PARTITION BY message_key ORDER BY received_at, seq

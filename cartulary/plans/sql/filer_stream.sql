@@ -14,6 +14,8 @@ WITH announced AS (
 SELECT filing_id, deliveries, outcome, business_id,
     if(reports > 0, coalesce(last_ar_year, year(founding_date)) + reports, last_ar_year)::INT AS last_ar_year,
     if(dissolved, 'HISTORICAL', state) AS state,
-    if(outcome = 'applied', row_number() OVER (PARTITION BY outcome ORDER BY effective_date NULLS FIRST, filing_id), NULL)
-        + greatest(0, (SELECT max(transaction_id) FROM filings), (SELECT max(transaction_id) FROM businesses_version)) AS transaction_id
+    if(outcome = 'applied', row_number() OVER (PARTITION BY outcome ORDER BY effective_date NULLS FIRST, filing_id),
+        NULL)
+        + greatest(0, (SELECT max(transaction_id) FROM filings),
+            (SELECT max(transaction_id) FROM businesses_version)) AS transaction_id
 FROM judged LEFT JOIN (businesses JOIN effects USING (id)) ON id = business_id AND outcome = 'applied'

@@ -4,7 +4,8 @@ SELECT f.id AS filing_id, f.business_id,
     CASE WHEN missing(username) OR regexp_matches(f.submitter_roles, 'staff|system') THEN 'Registry Staff'
          ELSE coalesce(nullif(CASE
              WHEN NOT (missing(firstname) AND missing(lastname)) THEN trim(concat_ws(' ', firstname, lastname), ' ')
-             WHEN username LIKE 'idir%' THEN username[6:] WHEN username LIKE '%idir' THEN username[:-6] END, ''), username)
+             WHEN username LIKE 'idir%' THEN username[6:] WHEN username LIKE '%idir' THEN username[:-6] END, ''),
+                 username)
     END AS submitter,
     coalesce(len(f.comments), 0) AS comment_count, p.id AS correction_id, p.status AS correction_status,
     yes(f.effective_date > f.payment_completion_date) AS future_effective

@@ -3,7 +3,8 @@ WITH owing AS (
     FROM filed f LEFT JOIN business_at v ON at_filing = f.id LEFT JOIN businesses b ON b.id = f.business_id
     WHERE NOT yes(status IN ('DRAFT', 'PENDING') OR paper_only OR filing_type = 'conversion')
 ), listed AS (
-    FROM (SELECT id, filing_type, kind, meta, unnest(texts(meta, '.legalFilings', '')) AS k FROM owing WHERE status = 'COMPLETED')
+    FROM (SELECT id, filing_type, kind, meta, unnest(texts(meta, '.legalFilings', '')) AS k FROM owing
+        WHERE status = 'COMPLETED')
     WHERE NOT missing(k)
 ), owed AS (
     SELECT id, 'receipt' AS document FROM owing WHERE payment_completion_date IS NOT NULL
@@ -14,10 +15,12 @@ WITH owing AS (
            OR (k IN ('changeOfAddress', 'changeOfDirectors', 'changeOfName') AND kind = 'BEN')
            OR (k = 'correction' AND kind IN ('CP', 'BEN')), 'noticeOfArticles', NULL),
         if(k = 'incorporationApplication' AND kind IN ('CP', 'BC', 'BEN')
-           AND (filing_type IS DISTINCT FROM 'correction' OR val(meta, '.correction.toLegalName') IS NOT NULL), 'certificate', NULL),
+           AND (filing_type IS DISTINCT FROM 'correction' OR val(meta, '.correction.toLegalName') IS NOT NULL),
+           'certificate', NULL),
         if(k = 'incorporationApplication' AND kind = 'CP', 'certifiedRules', NULL),
         if(k = 'incorporationApplication' AND kind = 'CP', 'certifiedMemorandum', NULL),
-        if(k = 'dissolution' AND kind IN ('CP', 'BC', 'BEN', 'CC', 'ULC', 'LLC', 'SP', 'GP'), 'certificateOfDissolution', NULL),
+        if(k = 'dissolution' AND kind IN ('CP', 'BC', 'BEN', 'CC', 'ULC', 'LLC', 'SP', 'GP'),
+            'certificateOfDissolution', NULL),
         if(k = 'dissolution' AND kind = 'CP', 'affidavit', NULL),
         if(k = 'changeOfRegistration' AND kind IN ('SP', 'GP'), 'amendedRegistrationStatement', NULL),
         if((filing_type = 'alteration' AND val(meta, '.alteration.toLegalName') IS NOT NULL)

@@ -7,7 +7,8 @@ WITH notices AS (
         if(kind = 'INCORPORATION', b.founding_date, effective_date) AS t,
         (SELECT arg_max_null(v.legal_name, v.transaction_id) FROM businesses_version v
          WHERE v.id = b.id AND v.end_transaction_id = f.transaction_id) AS was,
-        (SELECT v.legal_name FROM businesses_version v WHERE v.id = b.id AND v.transaction_id = f.transaction_id) AS became
+        (SELECT v.legal_name FROM businesses_version v
+            WHERE v.id = b.id AND v.transaction_id = f.transaction_id) AS became
     FROM filings f JOIN businesses b ON b.id = business_id
     WHERE legal_type IN ('CP', 'XCP') AND sent_to_gazette_date IS NULL AND (source = 'NATIVE' OR gazette_queued)
 ), lines AS (

@@ -9,7 +9,8 @@ WITH terms AS (
     FROM terms, industries
 ), counted AS (
     SELECT term, code, class_title, match_kind,
-        len([e FOR e IN examples IF match_kind = 'title' OR len([p FOR p IN pieces IF lower(e) LIKE '%' || p || '%']) > 0]) AS examples
+        len([e FOR e IN examples IF match_kind = 'title'
+            OR len([p FOR p IN pieces IF lower(e) LIKE '%' || p || '%']) > 0]) AS examples
     FROM pairs
 )
 FROM counted WHERE match_kind = 'title' OR examples > 0

@@ -1,10 +1,13 @@
 WITH reports AS (
     SELECT event_id, corp_num, year(period_end_dt)::INT AS report_year,
-        row_number() OVER (PARTITION BY corp_num, report_year ORDER BY event_timestmp DESC NULLS LAST, event_id DESC) = 1 AS is_latest,
+        row_number() OVER (PARTITION BY corp_num, report_year ORDER BY event_timestmp DESC NULLS LAST,
+            event_id DESC) = 1 AS is_latest,
         coalesce((SELECT last(event_id ORDER BY event_timestmp, event_id) FROM legacy_events
-                  WHERE corp_num = r.corp_num AND filing_type_cd = 'OTADD' AND event_timestmp <= r.event_timestmp), event_id) AS office_event_id,
+                  WHERE corp_num = r.corp_num AND filing_type_cd = 'OTADD' AND event_timestmp <= r.event_timestmp),
+                      event_id) AS office_event_id,
         coalesce((SELECT last(event_id ORDER BY event_timestmp, event_id) FROM legacy_events
-                  WHERE corp_num = r.corp_num AND filing_type_cd = 'OTCDR' AND event_timestmp <= r.event_timestmp), event_id) AS director_event_id
+                  WHERE corp_num = r.corp_num AND filing_type_cd = 'OTCDR' AND event_timestmp <= r.event_timestmp),
+                      event_id) AS director_event_id
     FROM legacy_events r WHERE filing_type_cd IN ('OTANN', 'ANNBC') AND corp_num IS NOT NULL
 )
 SELECT *,

@@ -1,9 +1,12 @@
 WITH changes AS (
-    SELECT *, 'started' AS change, start_event_id AS event_id FROM legacy_records WHERE kind IN ('office', 'name', 'share_class')
-    UNION ALL SELECT *, 'ceased', end_event_id FROM legacy_records WHERE kind = 'name' AND type_cd = 'TR' AND end_event_id IS NOT NULL
+    SELECT *, 'started' AS change, start_event_id AS event_id FROM legacy_records
+    WHERE kind IN ('office', 'name', 'share_class')
+    UNION ALL SELECT *, 'ceased', end_event_id FROM legacy_records
+    WHERE kind = 'name' AND type_cd = 'TR' AND end_event_id IS NOT NULL
 ), offices AS (
     SELECT record_id, coalesce(word(if(missing(a.addr_line_1), a.addr_line_2, a.addr_line_1)), '') AS street,
-        coalesce(word(if(missing(a.addr_line_1) OR missing(a.addr_line_2), a.addr_line_3, a.addr_line_2)), '') AS street_additional,
+        coalesce(word(if(missing(a.addr_line_1) OR missing(a.addr_line_2), a.addr_line_3, a.addr_line_2)),
+            '') AS street_additional,
         coalesce(word(a.city), '') AS city, resolved(a.country_typ_cd) AS country
     FROM (SELECT record_id, coalesce(delivery_addr, mailing_addr) AS a FROM legacy_records WHERE kind = 'office')
 ), classes AS (

@@ -7,6 +7,7 @@ WITH pending AS (
 ), judged AS (
     SELECT *, CASE WHEN bool_or(filing_type IS NULL) OVER earlier THEN 'skipped'
                    WHEN filing_type IS NULL THEN 'failed' ELSE 'loaded' END AS outcome
-    FROM pending WINDOW earlier AS (PARTITION BY corp_num ORDER BY event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    FROM pending WINDOW earlier AS (PARTITION BY corp_num ORDER BY event_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
 SELECT *, coalesce(min(event_id) FILTER (outcome = 'failed') OVER () - 1, max(event_id) OVER ()) AS new_mark FROM judged

@@ -5,7 +5,8 @@ WITH undone AS (
     SELECT corp_num, bool_or(filing_type_cd IN ('OTINC', 'BEINC', 'ICORP', 'ICORU', 'ICORC')) AS dropped
     FROM undone WHERE corp_num IS NOT NULL GROUP BY corp_num
 ), their_events AS (
-    SELECT *, dropped OR event_id IN (SELECT event_id FROM undone) AS gone FROM legacy_events JOIN affected USING (corp_num)
+    SELECT *, dropped OR event_id IN (SELECT event_id FROM undone) AS gone FROM legacy_events
+    JOIN affected USING (corp_num)
 ), their_records AS (
     SELECT *, yes(dropped OR start_event_id IN (SELECT event_id FROM undone)) AS gone,
         end_event_id IN (SELECT event_id FROM undone) AS ended

@@ -5,6 +5,8 @@ paid AS (
     WHERE subject = 'payment' AND txt(m, '.paymentToken.statusCode') = 'COMPLETED' GROUP BY ALL
 ), announced AS (SELECT whole(m, '.filing.id') AS id, received_at FROM deliveries WHERE subject = 'filer')
 SELECT filing_id, paid_at, min(received_at) AS announced_at,
-    CASE WHEN announced_at IS NOT NULL THEN 'handed_over' WHEN effective_date > paid_at THEN 'deferred' ELSE 'stuck' END AS outcome
-FROM paid LEFT JOIN announced ON id = filing_id AND received_at BETWEEN paid_at - INTERVAL 1 SECOND AND paid_at + INTERVAL 1 HOUR
+    CASE WHEN announced_at IS NOT NULL THEN 'handed_over' WHEN effective_date > paid_at THEN 'deferred'
+    ELSE 'stuck' END AS outcome
+FROM paid LEFT JOIN announced ON id = filing_id AND received_at BETWEEN paid_at - INTERVAL 1 SECOND
+    AND paid_at + INTERVAL 1 HOUR
 GROUP BY filing_id, paid_at, effective_date

@@ -5,5 +5,6 @@ WITH payments AS (
 SELECT seq, received_at, payment_id, id AS filing_id,
     CASE WHEN id IS NULL THEN 'unmatched' WHEN status = 'COMPLETED' THEN 'already_completed'
          WHEN code = 'TRANSACTION_FAILED' THEN 'failed'
-         WHEN code = 'COMPLETED' THEN if(effective_date > received_at, 'deferred', 'released') ELSE 'unknown_status' END AS outcome
+         WHEN code = 'COMPLETED' THEN if(effective_date > received_at, 'deferred', 'released')
+         ELSE 'unknown_status' END AS outcome
 FROM payments LEFT JOIN invoiced USING (payment_id)

@@ -1,5 +1,6 @@
 WITH traced AS (
-    SELECT id, filing_type, sorted_set([legacy_event_id] || [whole(e, '') FOR e IN items(d, '.header.legacyIds')]) AS event_ids
+    SELECT id, filing_type, sorted_set([legacy_event_id] || [whole(e, '') FOR e IN items(d, '.header.legacyIds')])
+        AS event_ids
     FROM filed WHERE source IS NULL
 )
 SELECT id AS filing_id, event_ids, if(len(event_ids) > 0 OR filing_type = 'epoch', 'LEGACY', 'NATIVE') AS new_source,

@@ -9,6 +9,7 @@ WITH keys AS (
     UNION ALL SELECT 'legacy_corporations', corp_num, NULL FROM legacy_corporations
     UNION ALL SELECT 'legacy_records', record_id, NULL FROM legacy_records
 )
-SELECT table_name, if(table_name IN ('filings', 'legacy_events'), coalesce(strftime(t, '%Y-%m'), 'none'), 'all') AS period,
+SELECT table_name, if(table_name IN ('filings', 'legacy_events'), coalesce(strftime(t, '%Y-%m'), 'none'),
+    'all') AS period,
     count(*) AS row_count, count(DISTINCT key) AS key_count, min(t) AS first_time, max(t) AS last_time
 FROM keys GROUP BY ALL

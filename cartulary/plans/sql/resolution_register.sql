@@ -4,11 +4,13 @@ listed AS (
     FROM bodies WHERE k = 'specialResolution'
     UNION ALL
     SELECT id, business_id, transaction_id, pos, dated(e, ''), NULL
-    FROM (SELECT *, unnest(entries(body, '.shareStructure.resolutionDates'), max_depth := 2) FROM bodies WHERE k = 'alteration')
+    FROM (SELECT *, unnest(entries(body, '.shareStructure.resolutionDates'), max_depth := 2) FROM bodies
+        WHERE k = 'alteration')
 )
 SELECT id AS filing_id, pos AS position, business_id, transaction_id,
     row_number() OVER (PARTITION BY business_id ORDER BY transaction_id, id, pos) AS resolution_no, resolution_date,
     dated(body, '.signingDate') AS signing_date,
-    nullif(name_key(NULL, txt(body, '.signatory.givenName'), NULL, txt(body, '.signatory.familyName')), '') AS signatory,
+    nullif(name_key(NULL, txt(body, '.signatory.givenName'), NULL, txt(body, '.signatory.familyName')),
+        '') AS signatory,
     length(txt(body, '.resolution'))::INT AS text_length
 FROM listed

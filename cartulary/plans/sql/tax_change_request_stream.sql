@@ -2,7 +2,8 @@ WITH named AS (
     SELECT f.*, if(length(tax_id) = 15, tax_id, NULL) AS account FROM filed f JOIN businesses b ON b.id = business_id
     WHERE legal_type IN ('SP', 'GP') AND f.id IN (
         SELECT whole(m, '.data.filing.header.filingId') FROM deliveries WHERE subject = 'event'
-            AND regexp_full_match(txt(m, '.type'), 'registry\.business\.(registration|changeOfRegistration|dissolution)'))
+            AND regexp_full_match(txt(m, '.type'),
+                'registry\.business\.(registration|changeOfRegistration|dissolution)'))
 ), history AS (SELECT *, lag(name) OVER (PARTITION BY id ORDER BY transaction_id) AS was FROM role_versions),
 effects AS (
     SELECT business_id, transaction_id, 'CHANGE_PARTY' AS request_type FROM history
@@ -16,7 +17,8 @@ effects AS (
     UNION SELECT id, 'CHANGE_STATUS' FROM named WHERE filing_type = 'dissolution'
     UNION SELECT id, 'CHANGE_NAME' FROM named
     WHERE filing_type = 'changeOfRegistration' AND val(meta, '.changeOfRegistration.toLegalName') IS NOT NULL
-    UNION SELECT id, request_type FROM named JOIN effects USING (business_id, transaction_id) WHERE filing_type = 'changeOfRegistration'
+    UNION SELECT id, request_type FROM named JOIN effects USING (business_id, transaction_id)
+    WHERE filing_type = 'changeOfRegistration'
 )
 SELECT id AS filing_id, request_type, business_id, request_type = 'INFORM_CRA' OR account IS NOT NULL AS ready,
     account[1:9] AS business_no, account[10:11] AS program_id, account[12:15] AS reference_no

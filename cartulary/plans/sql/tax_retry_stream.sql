@@ -4,7 +4,8 @@ WITH attempts AS (
         if(txt(m, '.type') = 'registry.business.registration', 'INFORM_CRA', 'CHANGE_STATUS') AS request_type,
         yes(regexp_full_match(reply, '(<\?xml[^>]*>)?<SBNAcknowledgement>.*</SBNAcknowledgement>')) AS acknowledged,
         row_number() OVER (PARTITION BY f.id, request_type ORDER BY received_at, seq) AS n
-    FROM deliveries JOIN filings f ON f.id = whole(m, '.data.filing.header.filingId') JOIN businesses b ON b.id = business_id
+    FROM deliveries JOIN filings f ON f.id = whole(m, '.data.filing.header.filingId')
+    JOIN businesses b ON b.id = business_id
     WHERE subject = 'event' AND legal_type IN ('SP', 'GP')
         AND txt(m, '.type') IN ('registry.business.registration', 'registry.business.dissolution')
 )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartulary.functions.columns import named, one_of, sorted_set
+from cartulary.functions.columns import named, one_of, or_empty, sorted_set
 from cartulary.functions.documents import ROLE_TYPES, with_bodies
 from cartulary.functions.messages import AFFILIATION_EVENT, NAME_REQUEST_EVENT
 from cartulary.functions.strict_json import FILLED
@@ -102,9 +102,10 @@ def with_recipients(notices: DataFrame, registry: Registry) -> DataFrame:
                              THEN array('Completing Party', 'Proprietor', 'Partner') END""",
         to_submitter="notice_type = 'dissolution' AND contains(submitter_roles, 'staff') IS NOT TRUE",
     )
-    recipients = """concat(
-        array(IF(to_contact, body.contactPoint.email, NULL), IF(to_submitter, email, NULL)),
-        coalesce(filter(body.parties, party -> arrays_overlap(party.roles.roleType, to_roles)).officer.email, array()))"""
+    recipients = F.concat(
+        F.expr("array(IF(to_contact, body.contactPoint.email, NULL), IF(to_submitter, email, NULL))"),
+        or_empty("filter(body.parties, party -> arrays_overlap(party.roles.roleType, to_roles)).officer.email"),
+    )
     return addressed.join(submitters, "submitter_id", "left").select(
         *notices.columns, sorted_set(recipients).alias("recipients")
     )

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cartulary.functions.columns import first_that_holds, named
 from cartulary.functions.documents import legal_filing_keys, with_bodies
@@ -15,14 +14,16 @@ from cartulary.functions.messages import (
     filing_emails,
     with_event,
 )
-from cartulary.jobs.replay import apply_to_businesses, apply_to_registry
-from cartulary.operators.ledger import due
+from cartulary.jobs.applying import apply_to_businesses, apply_to_registry
+from cartulary.operators.ledger import due, unapplied
 from cartulary.operators.primitives.frames import among, extend
 from cartulary.operators.replay.businesses import read_effects
 from cartulary.session import materialize
-from cartulary.sources.store import Append, Change, Store, Upsert, upserted
+from cartulary.sources.store import Append, Change, Store, Upsert
 from cartulary.streaming.runner import Feed, consume, quarantine, with_stored
 
+_EVENT_COLUMNS = ("id", "business_id", "filing_type", "effective_date", "temp_reg", "legal_filings")
+
 
 def apply_announced_filings(store: Store, now: datetime, all_tables: bool = False, feed: Feed = Feed()) -> DataFrame:
     """Apply each filing that the filer queue announces, once, and publish an event and an email for it.
@@ -33,52 +34,21 @@ def apply_announced_filings(store: Store, now: datetime, all_tables: bool = Fals
     apply = apply_to_registry if all_tables else apply_to_businesses
 
     def handle(deliveries: DataFrame) -> dict[str, Change]:
-        registry = store.registry()
         announcements = extend(deliveries.where("verdict = 'ok'"), **SUBJECT_COLUMNS["filer"])
-        counts = announcements.groupBy("filing_id").agg(*named(deliveries="count(*)"))
-        named_filings = among(registry.filings, announcements.selectExpr("filing_id AS id"))
-        effects = materialize(read_effects(named_filings.where("transaction_id IS NULL")))
-        outcome = apply(store, effects.where("size(legal_filings) > 0"), now)
-        applied = materialize(outcome.filings.drop("filing_json", "tech_correction_json", "meta_data", "comments"))
-
-        outcomes = {
-            "unknown": "stored IS NULL",
-            "already_applied": "stored.transaction_id IS NOT NULL",
-            "empty": "transaction_id IS NULL",
-        }
-        judged = (
-            counts.join(
-                named_filings.selectExpr("id AS filing_id", "struct(business_id, transaction_id) AS stored"),
-                "filing_id",
-                "left",
-            )
-            .join(applied.selectExpr("id AS filing_id", "business_id", "transaction_id"), "filing_id", "left")
-            .select(
-                "filing_id",
-                "deliveries",
-                *named(
-                    outcome=first_that_holds(outcomes, "applied"),
-                    business_id="coalesce(business_id, stored.business_id)",
-                ),
-                "transaction_id",
-            )
-        )
-        judged = materialize(judged)
-        businesses = (
-            upserted(registry.businesses, outcome.changes["businesses"].rows, ["id"])
-            if all_tables
-            else registry.businesses
-        )
-        events = _events(applied.join(effects.selectExpr("filing_id AS id", "legal_filings"), "id"), businesses, "left")
+        announced = among(store.read("filings"), announcements.selectExpr("filing_id AS id"))
+        effects = materialize(read_effects(unapplied(announced)))
+        applied = apply(store, effects.where("size(legal_filings) > 0"), now)
+
+        listed = applied.filings.join(effects.selectExpr("filing_id AS id", "legal_filings"), "id")
+        completed = materialize(listed.select(*_EVENT_COLUMNS, "transaction_id"))
+        judged = materialize(_outcomes(announcements, announced, completed))
+        tracked = _tracked(with_stored(store, "announced_filings", judged, ["filing_id"]))
+        refused = announcements.join(judged.where("outcome IN ('unknown', 'empty')"), "filing_id")
         return {
-            **outcome.changes,
-            **_announcements(events),
-            "announced_filings": Upsert(
-                _tracked(with_stored(store, "announced_filings", judged, ["filing_id"])), ["filing_id"]
-            ),
-            "filer_quarantine": quarantine(
-                deliveries, announcements.join(judged.where("outcome IN ('unknown', 'empty')"), "filing_id")
-            ),
+            **applied.changes,
+            **_messages(_events(completed, applied.businesses, "left")),
+            "announced_filings": Upsert(tracked, ["filing_id"]),
+            "filer_quarantine": quarantine(deliveries, refused),
         }
 
     consume(store, feed, "filer", ["filer"], handle)
@@ -95,15 +65,13 @@ def publish_business_events(store: Store, now: datetime, feed: Feed = Feed()) ->
 
     def with_legal_filings(filings: DataFrame) -> DataFrame:
         listed = with_bodies(due(filings, now), {}).withColumn("legal_filings", legal_filing_keys())
-        return listed.where("size(legal_filings) > 0").select(
-            "id", "business_id", "filing_type", "effective_date", "temp_reg", "legal_filings"
-        )
+        return listed.where("size(legal_filings) > 0").select(*_EVENT_COLUMNS)
 
     def on_batch(filings: DataFrame) -> None:
         store.refresh()
         events = _events(filings.dropDuplicates(["id"]), store.read("businesses"), "inner")
         fresh = materialize(store.unseen("business_events", events, ["filing_id"]))
-        store.commit({"business_events": Append(fresh.drop("filing_type")), **_announcements(fresh)})
+        store.commit({"business_events": Append(fresh.drop("filing_type")), **_messages(fresh)})
 
     feed.run(with_legal_filings(feed.open(store, "filings")), store, "business_events", on_batch)
     if not store.has("business_events"):
@@ -111,6 +79,24 @@ def publish_business_events(store: Store, now: datetime, feed: Feed = Feed()) ->
     return store.read("business_events")
 
 
+def _outcomes(announcements: DataFrame, announced: DataFrame, completed: DataFrame) -> DataFrame:
+    """Per announced filing: how often this batch delivered it, and what the batch did with it."""
+    outcomes = {
+        "unknown": "stored IS NULL",
+        "already_applied": "stored.transaction_id IS NOT NULL",
+        "empty": "transaction_id IS NULL",
+    }
+    before = announced.selectExpr("id AS filing_id", "struct(business_id, transaction_id) AS stored")
+    after = completed.selectExpr("id AS filing_id", "business_id", "transaction_id")
+    counts = announcements.groupBy("filing_id").agg(*named(deliveries="count(*)"))
+    judged = extend(
+        counts.join(before, "filing_id", "left").join(after, "filing_id", "left"),
+        outcome=first_that_holds(outcomes, "applied"),
+        business_id="coalesce(business_id, stored.business_id)",
+    )
+    return judged.drop("stored")
+
+
 def _tracked(judged: DataFrame) -> DataFrame:
     """One row per filing. Once this worker has applied a filing, repeats do not change its outcome."""
     latest = "max(struct(transaction_id, outcome != 'unknown', outcome = 'already_applied', outcome, business_id))"
@@ -133,7 +119,7 @@ def _events(filings: DataFrame, businesses: DataFrame, how: str) -> DataFrame:
     )
 
 
-def _announcements(events: DataFrame) -> dict[str, Change]:
+def _messages(events: DataFrame) -> dict[str, Change]:
     return {
         EVENT_QUEUE: Append(event_messages(events), "text"),
         EMAIL_QUEUE: Append(filing_emails(events, "COMPLETED"), "text"),

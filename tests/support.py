@@ -112,6 +112,7 @@ def bag(result: DataFrame | pa.Table | list[dict]) -> Counter:
 def sql_rows(folder: str, statement: str) -> pa.Table:
     """The result of DuckDB SQL over an extract."""
     with duckdb.connect() as database:
+        database.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return database.sql(statement).to_arrow_table()

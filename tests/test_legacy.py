@@ -227,7 +227,10 @@ def test_write_back_chains_records_and_a_rollback_undoes_it(store_of, company):
     before = {table: bag(store.read(table)) for table in ("legacy_events", "legacy_records")}
     legacy.push_filings_with_records(store, TODAY)
     touched = store.read("legacy_records").where("start_event_id > 5 OR end_event_id > 5")
-    assert values(touched, "start_event_id", "coalesce(text_value, last_name, type_cd)", "end_event_id", "cessation_dt") == [
+    found = values(
+        touched, "start_event_id", "coalesce(text_value, last_name, type_cd)", "end_event_id", "cessation_dt"
+    )
+    assert found == [
         (1, "ACT", 10, None),
         (2, "Elm", 6, None),
         (3, "SECOND LTD.", 8, None),

@@ -206,7 +206,10 @@ def test_a_full_replay_leaves_a_history_that_shows_each_step(store_of):
         **dict.fromkeys((5, 6, 8), "nothing_to_apply_to"),
     }
     snapshots = history.company_snapshot(store.registry()).where("filing_id != 4")
-    assert values(snapshots, "filing_id", "state", "sort_array(offices.street)", "parties.name", "share_classes", "translations") == [
+    found = values(
+        snapshots, "filing_id", "state", "sort_array(offices.street)", "parties.name", "share_classes", "translations"
+    )
+    assert found == [
         (1, "ACTIVE", ["moved", "moved", "old"], ["OAK"], [], []),
         (2, "ACTIVE", ["new", "new"], ["ELM"], ["Class A"], ["VIEUX"]),
         (3, "HISTORICAL", ["new", "new"], ["ELM", "FIR"], ["Class A"], ["VIEUX"]),

@@ -177,7 +177,8 @@ def test_only_a_well_formed_acknowledgement_within_ten_attempts_counts(queue_on,
     )
     store, arrive = queue_on(source)
     # The replies, broken ones included, are made up for the test.
-    good = "<?xml version='1.0' encoding='UTF-8'?><SBNAcknowledgement><header><transactionID>a&amp;b</transactionID></header></SBNAcknowledgement>"
+    header = "<header><transactionID>a&amp;b</transactionID></header>"
+    good = f"<?xml version='1.0' encoding='UTF-8'?><SBNAcknowledgement>{header}</SBNAcknowledgement>"
     bad = [
         "<SBNAcknowledgement><a></SBNAcknowledgement>",
         "<SBNAcknowledgement/>more",

@@ -213,7 +213,10 @@ def test_names_and_resolutions_at_each_transaction(registry_of):
             ),
         ]
     ).filings
-    assert values(history.names_and_resolutions_as_of(history.filing_moments(filings), filings), "filing_id", "kind", "value") == [
+    found = values(
+        history.names_and_resolutions_as_of(history.filing_moments(filings), filings), "filing_id", "kind", "value"
+    )
+    assert found == [
         (1, "translation", "UN"),
         (2, "former_translation", "UN"),
         (2, "resolution", "2020-01-01"),
@@ -229,7 +232,10 @@ def test_obligations_combine_act_warnings_and_permissions(registry_of):
             {"id": 2, "legal_type": "BEN", "state": "ACTIVE", "admin_freeze": True},
         ]
     )
-    assert values(businesses.business_obligations(registry, NOW), "business_id", "governing_act", "warnings", "may_file") == [
+    found = values(
+        businesses.business_obligations(registry, NOW), "business_id", "governing_act", "warnings", "may_file"
+    )
+    assert found == [
         (
             1,
             "Partnership Act",
