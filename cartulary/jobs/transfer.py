@@ -182,8 +182,8 @@ def load_industry_codes(
 
 
 def compact_tables(store: Store, tables: Sequence[str]) -> None:
-    """Rewrite Parquet tables as one folder each, merging what appends and upserts have added."""
-    store.commit({name: Replace(store.read(name).hint("rebalance")) for name in tables})
+    """Rewrite tables as one folder each, merging what appends and upserts have added."""
+    store.commit({name: store.compacted(name) for name in tables})
 
 
 def _by_month(rows: DataFrame, time: str) -> Replace:

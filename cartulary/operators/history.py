@@ -196,7 +196,7 @@ def company_snapshot(registry: Registry) -> DataFrame:
     )
     # Probes sort after all changes of their transaction, since filings can share one.
     probes = ordering.scan(
-        union(changes, extend(filing_moments(registry.filings), is_probe="true")),
+        union(materialize(changes), extend(filing_moments(registry.filings), is_probe="true")),
         "is_probe",
         "filing_id",
         share_classes=latest("share_classes"),

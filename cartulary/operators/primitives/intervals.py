@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartulary.functions.columns import named
 from cartulary.operators.primitives.frames import among, extend, highest, union
-from cartulary.operators.primitives.ordered import Ordering, latest, running_count, running_min, scan
+from cartulary.operators.primitives.ordered import latest, running_count, running_min, scan
 from cartulary.session import materialize
 
 # Up to this many spans per key, testing each is cheaper than the shuffles that would avoid it.
@@ -69,8 +69,8 @@ def _join_by_block(points: DataFrame, spans: DataFrame, key: str, at: str) -> Da
         points.selectExpr(key, f"{at} AS _at", "true AS _is_point"),
         spans.selectExpr(key, "explode(array(valid_from, valid_to)) AS _at", "valid_from", "valid_to"),
     )
-    ordering = Ordering(marks, [key], ["_at", "_is_point", "valid_from", "valid_to"])
-    ranked = materialize(ordering.scan(marks.distinct(), _rank=running_count("_is_point")))
+    order = ["_at", "_is_point", "valid_from", "valid_to"]
+    ranked = materialize(scan(materialize(marks.distinct()), [key], order, _rank=running_count("_is_point")))
     point_blocks = ranked.where("_is_point").selectExpr(key, f"_at AS {at}", f"_rank DIV {BLOCK_SIZE} AS _block")
     span_blocks = (
         ranked.where("_is_point IS NULL")

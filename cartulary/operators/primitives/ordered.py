@@ -18,7 +18,7 @@ from cartulary.functions.columns import Expr, column
 from cartulary.session import materialize
 
 SLICE_ROWS_SETTING = "spark.cartulary.sliceRows"
-DEFAULT_SLICE_ROWS = 200_000
+DEFAULT_SLICE_ROWS = 50_000
 
 # Bounds the collected cut points and the broadcast table of slices. Beyond it slices grow instead.
 MAX_CUTS = 8192
@@ -112,7 +112,7 @@ class Ordering:
         sliced, cell = rows.withColumn("_slice", self.slice_number()), [*by, "_slice"]
         carried = {name: f"_carried_{name}" for name in outputs}
         totals = (
-            sliced.where("_slice IS NOT NULL")
+            sliced.where(self.in_large_group())
             .groupBy(*cell)
             .agg(
                 *(output.total(output.value, F.struct(*order)).alias(carried[name]) for name, output in outputs.items())

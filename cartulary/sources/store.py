@@ -9,7 +9,8 @@ rows that changed, so a small batch never rewrites the ledger.
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from copy import copy
+from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,18 @@ class Mark:
 Change = Replace | Append | Upsert | Mark
 
 
+@dataclass(frozen=True)
+class Table:
+    """A table's entry in the manifest. Its rows are those of its folders, overridden by key by its patches."""
+
+    schema: str
+    folders: Sequence[str]
+    format: str = "parquet"
+    partition_by: Sequence[str] = ()
+    patches: Sequence[str] = ()
+    key: Sequence[str] = ()
+
+
 def upserted(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows, and the stored rows whose key is not among them."""
     kept = stored.join(incoming, list(key), "left_anti").select(*stored.columns)
@@ -76,17 +89,15 @@ class Store:
         self.spark = configure(spark)
         self._files = Files(spark, root)
         self.root = self._files.absolute(root)
+        self.source: str | None = None
+        self._tables: dict[str, Table] = {}
+        self._marks: dict[str, int] = {}
         self._version = 0
-        self._manifest = {"source": None, "tables": {}, "marks": {}}
         self.refresh()
         if source and not self.has_commits:
             base = Store(spark, source)
-            self._manifest = base._manifest if base.has_commits else {**self._manifest, "source": base.root}
-
-    @property
-    def source(self) -> str | None:
-        """The extract that the store started from."""
-        return self._manifest["source"]
+            self.source = base.source if base.has_commits else base.root
+            self._tables, self._marks = base._tables, base._marks
 
     @property
     def has_commits(self) -> bool:
@@ -102,107 +113,102 @@ class Store:
             else:
                 stride //= 2
         if latest != self._version:
-            self._version, self._manifest = latest, json.loads(self._files.read(self._manifest_path(latest)))
+            manifest = json.loads(self._files.read(self._manifest_path(latest)))
+            self._tables = {name: Table(**entry) for name, entry in manifest["tables"].items()}
+            self._version, self.source, self._marks = latest, manifest["source"], manifest["marks"]
 
     def registry(self) -> Registry:
         """The registry's tables as they are now; later commits do not change what it reads."""
-        entries = {name: self._entry(name) for name in SCHEMAS}
-        return Registry(self.spark, lambda name: self._read(name, entries[name]))
+        return Registry(self.spark, copy(self).read)
 
     def has(self, name: str) -> bool:
         """Whether the table exists."""
-        return self._entry(name) is not None
+        return name in self._tables or (name in SCHEMAS and self.source is not None)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
-        return self._read(name, self._entry(name))
+        table = self._table(name)
+        rows = self._scan(table, table.folders)
+        return upserted(rows, self._patch_rows(table), table.key) if table.patches else rows
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table, report or feed, oldest first."""
-        entry = self._entry(name)
-        return entry["folders"] + entry["patches"] if entry else []
+        return [*self._table(name).folders, *self._table(name).patches] if self.has(name) else []
 
     def mark(self, name: str) -> int | None:
         """The value of a mark, if it has one."""
-        return self._manifest["marks"].get(name)
+        return self._marks.get(name)
 
     def unseen(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key the table does not hold yet."""
         return rows.join(self.read(name), list(key), "left_anti").select(*rows.columns) if self.has(name) else rows
 
+    def compacted(self, name: str) -> Replace:
+        """The change that rewrites a table as one folder, in its present format and layout."""
+        table = self._table(name)
+        return Replace(self.read(name).hint("rebalance", *table.partition_by), table.format, table.partition_by)
+
     def commit(self, changes: Mapping[str, Change]) -> None:
         """Write the changes, then make them all visible in one step."""
-        marks = {name: change.value for name, change in changes.items() if isinstance(change, Mark)}
-        tables = [name for name in changes if name not in marks]
-        entries = concurrently(self.spark, *(partial(self._write, name, changes[name]) for name in tables))
-        manifest = {
-            "source": self.source,
-            "tables": {**self._manifest["tables"], **dict(zip(tables, entries))},
-            "marks": {**self._manifest["marks"], **marks},
-        }
-        self._files.create(self._manifest_path(self._version + 1), json.dumps(manifest, indent=1))
-        self._version, self._manifest = self._version + 1, manifest
+        marks = self._marks | {name: change.value for name, change in changes.items() if isinstance(change, Mark)}
+        names = [name for name, change in changes.items() if not isinstance(change, Mark)]
+        written = concurrently(self.spark, *(partial(self._write, name, changes[name]) for name in names))
+        tables = self._tables | dict(zip(names, written))
+        manifest = {"source": self.source, "tables": tables, "marks": marks}
+        self._files.create(self._manifest_path(self._version + 1), json.dumps(manifest, indent=1, default=asdict))
+        self._version, self._tables, self._marks = self._version + 1, tables, marks
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_manifests/{version:010d}.json"
 
-    def _entry(self, name: str) -> dict | None:
-        if name in self._manifest["tables"]:
-            return self._manifest["tables"][name]
-        if self.source and name in SCHEMAS:
-            folders = [table_path(self.source, name)]
-            return {"format": "parquet", "schema": SCHEMAS[name], "folders": folders, "patches": []}
-        return None
-
-    def _read(self, name: str, entry: dict | None) -> DataFrame:
-        if entry is None:
+    def _table(self, name: str) -> Table:
+        if not self.has(name):
             raise KeyError(f"The store at {self.root} has no table {name!r}.")
-        rows = self._scan(entry, entry["folders"])
-        return upserted(rows, self._patch_rows(entry), entry["key"]) if entry["patches"] else rows
+        return self._tables.get(name) or Table(SCHEMAS[name], [table_path(self.source, name)])
 
-    def _scan(self, entry: dict, folders: list[str]) -> DataFrame:
-        options = csv_files.READ_OPTIONS if entry["format"] == "csv" else {}
-        reader = self.spark.read.format(entry["format"]).schema(entry["schema"]).options(**options)
-        if entry.get("partitioned") and len(folders) > 1:
-            return reader.load(folders[0]).unionByName(reader.load(folders[1:]))
-        return reader.load(folders)
+    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        options = csv_files.READ_OPTIONS if table.format == "csv" else {}
+        reader = self.spark.read.format(table.format).schema(table.schema).options(**options)
+        # Only a table's first folder is partitioned, and Spark cannot read both layouts in one scan.
+        if table.partition_by and len(folders) > 1:
+            return reader.load(folders[0]).unionByName(reader.load(list(folders[1:])))
+        return reader.load(list(folders))
 
-    def _patch_rows(self, entry: dict) -> DataFrame:
-        patches = (self._scan(entry, [folder]) for folder in entry["patches"])
-        return reduce(partial(upserted, key=entry["key"]), patches)
+    def _patch_rows(self, table: Table) -> DataFrame:
+        return reduce(partial(upserted, key=table.key), (self._scan(table, [folder]) for folder in table.patches))
 
-    def _write(self, name: str, change: Change) -> dict:
+    def _write(self, name: str, change: Change) -> Table:
         """Write one change to a new folder and return the table's next manifest entry."""
         folder = f"{self.root}/{name}/{self._version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        rows, stored = change.rows, self._entry(name)
-        partition_by = list(change.partition_by) if isinstance(change, Replace) else []
-        if stored is None or isinstance(change, Replace):
-            entry = {
-                "format": "parquet" if isinstance(change, Upsert) else change.format,
-                "schema": rows.schema.toNullable().toDDL(),
-                "folders": [folder],
-                "patches": [],
-                "partitioned": bool(partition_by),
-            }
-        else:
-            entry = {**stored, "schema": _widened(stored["schema"], rows.schema)}
-            if isinstance(change, Append):
-                entry["folders"] = [*stored["folders"], folder]
-            elif stored["patches"] and stored["key"] != list(change.key):
-                rows = upserted(self.read(name), rows, change.key)
-                entry.update(folders=[folder], patches=[], partitioned=False)
-            elif len(stored["patches"]) >= MAX_PATCHES:
-                rows = upserted(self._patch_rows(stored), rows, change.key)
-                entry["patches"] = [folder]
-            else:
-                entry.update(patches=[*stored["patches"], folder], key=list(change.key))
-        options = csv_files.WRITE_OPTIONS if entry["format"] == "csv" else {}
-        rows.write.save(folder, entry["format"], partitionBy=partition_by or None, **options)
-        return entry
-
-
-def _widened(schema: str, incoming: StructType) -> str:
-    """The stored schema plus any columns that only the incoming rows have."""
-    stored = StructType.fromDDL(schema)
-    added = [field for field in incoming.toNullable() if field.name not in stored.names]
-    return StructType(stored.fields + added).toDDL() if added else schema
+        rows, table = self._planned(name, change, folder)
+        options = csv_files.WRITE_OPTIONS if table.format == "csv" else {}
+        partition_by = list(table.partition_by) if folder == table.folders[0] else []
+        rows.write.save(folder, table.format, partitionBy=partition_by or None, **options)
+        return table
+
+    def _planned(self, name: str, change: Change, folder: str) -> tuple[DataFrame, Table]:
+        """The rows that a change puts in its folder, and the table once they are there."""
+        rows = change.rows
+        if isinstance(change, Replace):
+            return rows, Table(_schema(rows), [folder], change.format, change.partition_by)
+        if not self.has(name):
+            return rows, Table(_schema(rows), [folder], change.format if isinstance(change, Append) else "parquet")
+
+        stored = self._table(name)
+        table = replace(stored, schema=_schema(rows, stored.schema))
+        if isinstance(change, Append):
+            return rows, replace(table, folders=[*stored.folders, folder])
+        if stored.patches and list(stored.key) != list(change.key):
+            return upserted(self.read(name), rows, change.key), replace(table, folders=[folder], patches=[])
+        if len(stored.patches) >= MAX_PATCHES:
+            return upserted(self._patch_rows(stored), rows, change.key), replace(table, patches=[folder])
+        return rows, replace(table, patches=[*stored.patches, folder], key=change.key)
+
+
+def _schema(rows: DataFrame, stored: str = "") -> str:
+    """A stored schema, if any, followed by the columns that only the rows have."""
+    known = StructType.fromDDL(stored) if stored else StructType()
+    return (
+        StructType(known.fields + [field for field in rows.schema.toNullable() if field.name not in known.names])
+        .toDDL()
+    )

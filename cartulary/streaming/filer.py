@@ -1,6 +1,6 @@
 """Workers that apply announced filings and publish what was applied."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
@@ -25,11 +25,14 @@ from cartulary.streaming.runner import Feed, consume, quarantine, with_stored
 _EVENT_COLUMNS = ("id", "business_id", "filing_type", "effective_date", "temp_reg", "legal_filings")
 
 
-def apply_announced_filings(store: Store, now: datetime, all_tables: bool = False, feed: Feed = Feed()) -> DataFrame:
+def apply_announced_filings(
+    store: Store, now: datetime | None = None, all_tables: bool = False, feed: Feed = Feed()
+) -> DataFrame:
     """Apply each filing that the filer queue announces, once, and publish an event and an email for it.
 
-    It updates businesses and their versions or, with ``all_tables``, the whole registry. Returns
-    ``announced_filings``, with the report year and state of the businesses that were changed.
+    It updates businesses and their versions or, with ``all_tables``, the whole registry. Without
+    ``now``, filings complete at the time of their batch. Returns ``announced_filings``, with
+    the report year and state of the businesses that were changed.
     """
     apply = apply_to_registry if all_tables else apply_to_businesses
 
@@ -37,7 +40,7 @@ def apply_announced_filings(store: Store, now: datetime, all_tables: bool = Fals
         announcements = extend(deliveries.where("verdict = 'ok'"), **SUBJECT_COLUMNS["filer"])
         announced = among(store.read("filings"), announcements.selectExpr("filing_id AS id"))
         effects = materialize(read_effects(unapplied(announced)))
-        applied = apply(store, effects.where("size(legal_filings) > 0"), now)
+        applied = apply(store, effects.where("size(legal_filings) > 0"), now or datetime.now(UTC))
 
         listed = applied.filings.join(effects.selectExpr("filing_id AS id", "legal_filings"), "id")
         completed = materialize(listed.select(*_EVENT_COLUMNS, "transaction_id"))
