@@ -41,7 +41,7 @@ class Applied:
 def apply_to_businesses(store: Store, effects: DataFrame, now: datetime) -> Applied:
     """Give each filing a transaction, fold it into its business row and complete it."""
     registry = store.registry()
-    effects = materialize(with_transactions(effects, last_transaction(registry.filings, registry.businesses_version)))
+    effects = with_transactions(effects, last_transaction(registry.filings, registry.businesses_version))
     states = materialize(business_states(effects, registry.businesses))
     filings = updated(registry.filings, completions(effects, states, now))
     return Applied(filings, registry.businesses, {"filings": Upsert(filings), **_business_tables(registry, states)})
@@ -59,8 +59,8 @@ def apply_to_registry(store: Store, effects: DataFrame, now: datetime) -> Applie
     )
     businesses = union(registry.businesses, shaped_like(registry.businesses, extend(founded, id="business_id")))
     applicable = _with_business(effects, founded, businesses)
-    applicable = materialize(applicable.join(links.where("new_status = 'ERROR'"), "filing_id", "left_anti"))
-    applicable = materialize(with_transactions(applicable, last_stored))
+    applicable = applicable.join(links.where("new_status = 'ERROR'"), "filing_id", "left_anti")
+    applicable = with_transactions(applicable, last_stored)
     states = materialize(business_states(applicable, businesses))
 
     new_columns = (
@@ -93,7 +93,7 @@ def load_founded(store: Store, founded: DataFrame, filings: DataFrame, now: date
         lambda: _last_transaction_anywhere(registry),
         lambda: records.LastIds.of(registry),
     )
-    effects = materialize(with_transactions(read_effects(filings), last_stored))
+    effects = with_transactions(read_effects(filings), last_stored)
     transactions = effects.select("filing_id", "transaction_id")
     inserts = extend(
         founded.join(transactions, "filing_id"),

@@ -14,7 +14,13 @@ from cartulary.session import materialize
 from cartulary.sources.registry import Registry
 
 HOLDOUT_EVERY = 5
-SMOOTHING = 0.05
+
+# A description names its trade in about this many words. What follows counts for less and less.
+LEADING_WORDS = 3
+
+# Each code borrows this many words' worth of evidence from its sector, the first two digits.
+SECTOR_WEIGHT = 10
+SMOOTHING = 0.01
 
 
 def industry_code_suggestions(registry: Registry) -> DataFrame:
@@ -31,14 +37,12 @@ def industry_code_suggestions(registry: Registry) -> DataFrame:
     )
     split = f"CASE WHEN code IS NULL THEN 'uncoded' WHEN record_id % {HOLDOUT_EVERY} = 0 THEN 'holdout' END"
     descriptions = materialize(extend(descriptions, split=split))
-    definitions = taxonomy.select("code", _words(F.concat_ws(" ", "class_title", "examples")).alias("words"))
+    definitions = taxonomy.selectExpr("code", "explode(array_compact(array_prepend(examples, class_title))) AS text")
+    examples = union(descriptions.where("split IS NULL"), definitions.withColumn("words", _words(F.col("text"))))
+
     questions = descriptions.where("split IS NOT NULL")
-    answers = _naive_bayes(
-        union(descriptions.where("split IS NULL"), definitions), questions.select("words").distinct()
-    )
-    return questions.join(answers, "words").selectExpr(
-        "record_id", "split", "code AS true_code", "suggested_code", "confidence"
-    )
+    answered = questions.join(_naive_bayes(examples, questions.select("words").distinct()), "words")
+    return answered.selectExpr("record_id", "split", "code AS true_code", "suggested_code", "confidence")
 
 
 def missed_report_risk(registry: Registry, learn_at: date, predict_at: date) -> DataFrame:
@@ -59,38 +63,59 @@ def missed_report_risk(registry: Registry, learn_at: date, predict_at: date) ->
 
 
 def _words(text: Column) -> Column:
-    return F.sort_array(F.regexp_extract_all(F.lower(F.upper(text)), F.lit(r"[\p{L}\p{N}]+"), 0))
+    return F.array_distinct(F.regexp_extract_all(F.lower(F.upper(text)), F.lit(r"[\p{L}\p{N}]+"), 0))
+
+
+def _weighted_words(texts: DataFrame) -> DataFrame:
+    each = texts.selectExpr("*", "posexplode(words) AS (position, word)")
+    return extend(each, weight=f"pow(least({LEADING_WORDS} / (position + 1), 1), 2)")
+
+
+def _word_counts(examples: DataFrame, codes: DataFrame) -> DataFrame:
+    """The weighted ``count`` of each word per code, including the code's share of its sector's words."""
+    own = _weighted_words(examples).groupBy("code", "word").agg(*named(count="sum(weight)"))
+    own = materialize(extend(own, sector="left(code, 2)"))
+    borrowed = (
+        own.groupBy("sector", "word")
+        .agg(*named(in_sector="sum(count)"))
+        .join(own.groupBy("sector").agg(*named(total="sum(count)")), "sector")
+        .join(extend(codes, sector="left(code, 2)"), "sector")
+        .selectExpr("code", "word", f"{SECTOR_WEIGHT} * in_sector / total AS count")
+    )
+    return union(own, borrowed).groupBy("code", "word").agg(*named(count="sum(count)"))
 
 
 def _naive_bayes(examples: DataFrame, questions: DataFrame) -> DataFrame:
     """The likeliest ``suggested_code`` for each list of ``words``, and its share of the likelihood.
 
-    Only codes that have seen one of the words compete, which keeps this a join on the word. The
-    commonest code always takes part, so a text of unknown words gets it, at its base rate.
+    Only codes that know one of the words compete, which keeps this a join on the word. A text of
+    unknown words gets the commonest code, at its base rate.
     """
-    counts = materialize(examples.selectExpr("code", "explode(words) AS word").groupBy("code", "word").count())
-    codes = materialize(examples.groupBy("code").agg(*named(texts="count(*)", length="sum(size(words))")))
-    vocabulary = counts.select("word").distinct().count() + 1
-    commonest, all_texts = codes.agg(F.expr("max_by(code, struct(texts, code))"), F.sum("texts")).first()
-
-    evidence = questions.selectExpr("words", "explode(words) AS word").join(counts, "word")
-    candidates = union(
-        evidence.selectExpr("words", "code", f"ln(1 + count / {SMOOTHING}D) AS lift"),
-        questions.select("words", F.lit(commonest).alias("code"), F.lit(0.0).alias("lift")),
-    )
-    scored = extend(
-        candidates.groupBy("words", "code").agg(F.sum("lift").alias("lift")).join(codes, "code"),
-        # Rounded so that the order in which a sum was taken cannot break a tie.
-        score=f"round(ln(texts) + lift - size(words) * ln(length + {SMOOTHING * vocabulary}D), 8)",
+    codes = materialize(examples.groupBy("code").agg(*named(texts="count(*)")))
+    commonest, base_rate = codes.selectExpr("max_by(code, struct(texts, code))", "max(texts) / sum(texts)").first()
+    counts = materialize(_word_counts(examples, codes))
+    unseen_mass = SMOOTHING * (counts.select("word").distinct().count() + 1)
+    sizes = codes.join(counts.groupBy("code").agg(*named(mass=f"sum(count) + {unseen_mass}D")), "code")
+
+    lifts = (
+        _weighted_words(questions)
+        .join(counts, "word")
+        .groupBy("words", "code")
+        .agg(*named(lift=f"sum(weight * ln(1 + count / {SMOOTHING}D))"))
     )
-    ranked = scored.groupBy("words").agg(
-        *named(best="max(struct(lift > 0 AS informed, score, code, texts))", scores="collect_list(score)")
+    lengths = _weighted_words(questions).groupBy("words").agg(*named(length="sum(weight)"))
+    # Rounded so that the order in which a sum was taken cannot break a tie.
+    score = "round(ln(texts) + lift - length * ln(mass), 8)"
+    ranked = (
+        extend(lifts.join(sizes, "code").join(lengths, "words"), score=score)
+        .groupBy("words")
+        .agg(*named(best="max(struct(score, code))", scores="sort_array(collect_list(score))"))
     )
-    share = "1 / aggregate(sort_array(scores), 0D, (total, score) -> total + exp(score - best.score))"
-    return ranked.selectExpr(
+    share = F.expr("1 / aggregate(scores, 0D, (total, score) -> total + exp(score - best.score))")
+    return questions.join(ranked, "words", "left").select(
         "words",
-        "best.code AS suggested_code",
-        f"IF(best.informed, {share}, best.texts / {all_texts or 1}) AS confidence",
+        F.coalesce("best.code", F.lit(commonest)).alias("suggested_code"),
+        F.coalesce(share, F.lit(base_rate)).alias("confidence"),
     )
 
 

@@ -7,8 +7,10 @@ points are estimated from a sample; they decide only how work is spread, never a
 group is large, the plan is the plain window.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,7 +90,7 @@ class Ordering:
     def __init__(self, typical_rows: DataFrame, by: Sequence[str], order: Sequence[Expr]):
         self._by = list(by)
         self._order = [column(key) for key in order]
-        self._group = F.xxhash64(F.lit(0), *by)
+        self._group = F.xxhash64(*by)
         self._place = F.struct(*(key.alias(f"k{index}") for index, key in enumerate([self._group, *self._order])))
         places = typical_rows.select(self._place.alias("place"))
         self._place_type = places.schema["place"].dataType
@@ -152,8 +154,17 @@ def scan(rows: DataFrame, by: Sequence[str], order: Sequence[Expr], **outputs: R
 
 
 def numbered(rows: DataFrame, name: str, order: Sequence[Expr], above: int = 0) -> DataFrame:
-    """Number all rows without gaps in the given order, from one above ``above``."""
-    return scan(rows, [], order, **{name: running_count()}).withColumn(name, F.col(name) + above)
+    """Number all rows without gaps in the given order, from one above ``above``, and materialize them.
+
+    The rows are sorted by range. Each partition then counts on from the total of those before it.
+    """
+    # The low 33 bits of this id are a row's position within its partition.
+    position = f"monotonically_increasing_id() % {2**33} AS _position"
+    placed = materialize(rows.orderBy(*map(column, order)).selectExpr("*", "spark_partition_id() AS _part", position))
+    sizes = dict(placed.groupBy("_part").count().collect())
+    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=above + 1)
+    start = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), "_part")
+    return placed.withColumn(name, start + F.col("_position")).drop("_part", "_position")
 
 
 def _draw_cuts(places: DataFrame) -> list[tuple[int, str]]:

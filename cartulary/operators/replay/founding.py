@@ -10,10 +10,10 @@ from cartulary.functions.columns import first_that_holds, lookup, named, one_of
 from cartulary.functions.documents import INDUSTRY, NAME_REQUEST, with_main_body
 from cartulary.functions.names import numbered_name
 from cartulary.functions.strict_json import DATE, FILLED
-from cartulary.operators.primitives.frames import extend, highest, last_row
+from cartulary.operators.primitives.frames import highest, last_row
 from cartulary.operators.primitives.ordered import numbered, running_count, scan
 from cartulary.operators.replay.businesses import DUE_ORDER
-from cartulary.session import materialize
+from cartulary.session import concurrently, materialize
 from cartulary.sources.registry import Registry
 
 # Identifier prefixes with the first number that the registry issues for each.
@@ -63,15 +63,15 @@ def new_businesses(batch: DataFrame, registry: Registry, issued: Mapping[str, in
     prefix = first_that_holds({"CP": "legal_type = 'CP'", "FM": one_of("legal_type", FIRMS)}, "BC")
     requested = materialize(requested.dropna(subset="legal_type").withColumn("prefix", prefix))
 
-    counters = {f"count_{prefix}": running_count(f"prefix = '{prefix}'") for prefix in FIRST_NUMBERS}
-    own_count = "CASE prefix " + " ".join(f"WHEN '{prefix}' THEN count_{prefix}" for prefix in FIRST_NUMBERS) + " END"
-    counted = extend(
-        scan(requested, [], DUE_ORDER, **counters),
-        number=lookup(last_numbers(registry.businesses, issued or {}), "prefix") + F.expr(own_count),
-        business_id=" + ".join([*counters, str(last_business_id(registry))]),
+    last_id, last_issued = concurrently(
+        registry.spark, lambda: last_business_id(registry), lambda: last_numbers(registry.businesses, issued or {})
+    )
+    ranked = scan(numbered(requested, "business_id", DUE_ORDER, last_id), ["prefix"], DUE_ORDER, rank=running_count())
+    return (
+        ranked.withColumn("number", lookup(last_issued, "prefix") + F.col("rank"))
+        .withColumn("identifier", F.format_string(f"%s%0{DIGITS}d", "prefix", "number"))
+        .withColumn("legal_name", F.coalesce("legal_name", numbered_name("identifier")))
     )
-    identified = extend(counted.drop(*counters), identifier=F.format_string(f"%s%0{DIGITS}d", "prefix", "number"))
-    return extend(identified, legal_name=F.coalesce("legal_name", numbered_name("identifier")))
 
 
 def converted_businesses(batch: DataFrame, businesses: DataFrame, last_id: int) -> DataFrame:

@@ -54,11 +54,18 @@ def test_a_dominant_group_is_cut_into_even_slices_even_if_its_order_is_tied(spar
 
 def test_cut_points_stay_bounded_and_results_whole(splitting_spark, monkeypatch):
     monkeypatch.setattr(ordered, "MAX_CUTS", 4)
-    table = splitting_spark.range(5000)
-    assert table.select(Ordering(table, [], ["id"]).slice_number()).distinct().count() <= 5
-    assert values(ordered.numbered(table, "number", ["-id"], above=10), "id", "number") == [
-        (i, 5010 - i) for i in range(5000)
-    ]
+    table = splitting_spark.range(5000).selectExpr("id", "id < 0 AS key")
+    ordering = Ordering(table, ["key"], ["-id"])
+    assert 1 < table.select(ordering.slice_number()).distinct().count() <= 5
+    assert values(ordering.scan(table, number=running_count()), "id", "number") == [(i, 5000 - i) for i in range(5000)]
+
+
+def test_numbering_continues_across_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    found = ordered.numbered(session.range(5000), "number", ["-id"], above=2**40)
+    assert found.rdd.getNumPartitions() > 1
+    assert values(found, "id", "number") == [(i, 2**40 + 5000 - i) for i in range(5000)]
 
 
 def test_points_meet_exactly_the_spans_that_hold_them(either_spark, monkeypatch):
