@@ -13,6 +13,7 @@ from cartulary.codes import LEGAL_FILINGS
 from cartulary.functions.columns import one_of, record
 from cartulary.functions.names import country_code
 from cartulary.functions.strict_json import DATE, FILLED, FLAG, INTEGER, NUMBER, TEXT, Keyed, read_json
+from cartulary.session import spread
 
 # Stored address columns with their names in documents.
 ADDRESS_FIELDS = {
@@ -75,12 +76,14 @@ def mentioning(filings: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def with_document(filings: DataFrame, shape: dict) -> DataFrame:
     """Add ``doc``, the document in the given shape; null if it is unreadable."""
-    return read_json(filings, "filing_json", "filing", doc=shape)
+    return read_json(spread(filings, "filing_json"), "filing_json", "filing", doc=shape)
 
 
 def with_bodies(filings: DataFrame, body: dict, doc: dict | None = None) -> DataFrame:
     """Add ``bodies``, a map from each document key to its object, and ``doc`` if a shape is given."""
-    return read_json(filings, "filing_json", "filing", bodies=Keyed(body), **({"doc": doc} if doc else {}))
+    return read_json(
+        spread(filings, "filing_json"), "filing_json", "filing", bodies=Keyed(body), **({"doc": doc} if doc else {})
+    )
 
 
 def with_main_body(filings: DataFrame, body: dict, doc: dict | None = None) -> DataFrame:

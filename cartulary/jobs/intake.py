@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartulary.functions.columns import one_of
 from cartulary.functions.messages import FILER_QUEUE, filer_messages
 from cartulary.operators.ledger import unapplied
+from cartulary.operators.primitives.frames import among
 from cartulary.operators.submissions import REJECTIONS, route_submissions
 from cartulary.operators.validation.verdicts import validate_filings
 from cartulary.session import materialize
@@ -36,9 +37,9 @@ def validate_submissions(store: Store, now: datetime) -> DataFrame:
     registry = store.registry()
     submissions = unapplied(registry.filings)
     verdicts = materialize(validate_filings(submissions, registry, now))
-    invalid = verdicts.where("outcome = 'quarantined'").join(
-        submissions.selectExpr("id AS filing_id", "filing_json"), "filing_id"
-    )
+    refused = verdicts.where("outcome = 'quarantined'")
+    documents = among(submissions, refused.selectExpr("filing_id AS id")).selectExpr("id AS filing_id", "filing_json")
+    invalid = refused.join(documents, "filing_id")
     store.commit(
         {"accepted_filings": Replace(verdicts.where("outcome = 'accepted'")), "invalid_filings": Replace(invalid)}
     )

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from cartulary.functions.columns import named
 from cartulary.functions.dates import from_local_time
 from cartulary.operators.bundles import belonging_to
+from cartulary.operators.history import VERSION_TABLES
 from cartulary.operators.industries import keyed_edition
-from cartulary.operators.primitives.frames import extend, union
+from cartulary.operators.primitives.frames import among, extend, union
 from cartulary.session import concurrently, materialize
 from cartulary.sources.csv_files import flattened, read_by_header
 from cartulary.sources.extracts import read_extract
 from cartulary.sources.files import Files
+from cartulary.sources.registry import Registry
 from cartulary.sources.schemas import SCHEMAS
 from cartulary.sources.store import Replace, Store, Upsert
 
@@ -34,6 +36,16 @@ LOADED_TABLES = (
 MONTHLY_TABLES = {"filings": "filing_date", "legacy_events": "event_timestmp"}
 ROWS_PER_FILE = 250_000
 
+# The tables in a bundle, each with the text whose length is reported after an export.
+BUNDLED_TABLES = {
+    "businesses": "legal_name",
+    "businesses_version": "legal_name",
+    "filings": "filing_json",
+    "party_roles_version": "last_name",
+    "addresses_version": "delivery_instructions",
+    "registry_users": "username",
+}
+
 # The two files in which an edition of the industry taxonomy is published.
 STRUCTURE_SCHEMA = "code_level int, code string, class_title string, class_definition string"
 ELEMENT_SCHEMA = "code string, position int, label string, description string"
@@ -75,32 +87,19 @@ def export_bundle(store: Store, businesses: DataFrame, folder: str) -> DataFrame
 
     Returns the key of each row as read back, with the length of its main text as a check on it.
     """
-    registry = store.registry()
+    registry, bundle = store.registry(), Store(store.spark, folder)
     ids = belonging_to(registry, businesses)
     ids["registry_users"] = registry.filings.join(ids["filings"], "id").selectExpr("submitter_id AS id").distinct()
-    bundle = Store(store.spark, folder)
-    bundle.commit(
-        {name: Replace(flattened(registry.table(name).join(chosen, "id")), "csv") for name, chosen in ids.items()}
-    )
+    bundle.commit({name: Replace(flattened(rows), "csv") for name, rows in _picked(registry, ids).items()})
 
-    main_texts = {
-        "businesses": "legal_name",
-        "businesses_version": "legal_name",
-        "filings": "filing_json",
-        "party_roles_version": "last_name",
-        "addresses_version": "delivery_instructions",
-        "registry_users": "username",
-    }
-    read_back = (
-        extend(bundle.read(name), table_name=F.lit(name), text_length=F.length(text))
-        for name, text in main_texts.items()
-    )
-    return union(*read_back).selectExpr(
-        "table_name",
-        "id",
-        "coalesce(IF(endswith(table_name, '_version'), transaction_id, NULL), 0) AS transaction_id",
-        "text_length",
-    )
+    def read_back(name: str) -> DataFrame:
+        transaction = "transaction_id" if name in VERSION_TABLES else "0L"
+        length = F.length(BUNDLED_TABLES[name])
+        return bundle.read(name).select(
+            *named(table_name=F.lit(name), id="id", transaction_id=transaction, text_length=length)
+        )
+
+    return union(*map(read_back, BUNDLED_TABLES))
 
 
 def import_bundle(store: Store, folder: str) -> DataFrame:
@@ -109,30 +108,17 @@ def import_bundle(store: Store, folder: str) -> DataFrame:
     The folder is an exported bundle, or holds ``<table>.csv`` files or folders. Records that do
     not parse go to ``import_quarantine``. Returns the ``table_name`` and ``id`` of what came in.
     """
-    bundle, files = Store(store.spark, folder), Files(store.spark, folder)
-    paths = {
-        name: bundle.folders(name) or [path for path in (f"{folder}/{name}.csv",) if files.exists(path)]
-        for name in SCHEMAS
-        if SCHEMAS[name].split()[0] == "id"
-    }
-    names = [name for name in paths if paths[name]]
-    if not names:
-        raise FileNotFoundError(f"{folder} holds no CSV files of any registry table.")
 
-    def parse(name: str) -> DataFrame:
-        return materialize(
-            read_by_header(store.spark, paths[name], SCHEMAS[name]).withColumn("table_name", F.lit(name))
-        )
+    def parse(name: str, paths: list[str]) -> DataFrame:
+        return materialize(read_by_header(store.spark, paths, SCHEMAS[name]).withColumn("table_name", F.lit(name)))
 
-    parsed = dict(zip(names, concurrently(store.spark, *(partial(parse, name) for name in names))))
-    records = union(*(rows.select("table_name", "id", "problem", "raw_record") for rows in parsed.values()))
-    is_sound = "problem IS NULL AND id IS NOT NULL"
-    changes = {
-        name: Upsert(rows.where(is_sound).drop("table_name", "problem", "raw_record")) for name, rows in parsed.items()
-    }
-    store.commit(
-        {**changes, "import_quarantine": Replace(records.where(f"NOT ({is_sound})").fillna("missing_id", "problem"))}
-    )
+    found = _bundle_paths(Store(store.spark, folder))
+    parsed = concurrently(store.spark, *(partial(parse, name, paths) for name, paths in found.items()))
+    is_sound = F.expr("problem IS NULL AND id IS NOT NULL")
+    incoming = (rows.where(is_sound).drop("table_name", "problem", "raw_record") for rows in parsed)
+    records = union(*(rows.select("table_name", "id", "problem", "raw_record") for rows in parsed))
+    quarantine = records.where(~is_sound).fillna("missing_id", "problem")
+    store.commit({**dict(zip(found, map(Upsert, incoming))), "import_quarantine": Replace(quarantine)})
     return records.where(is_sound).select("table_name", "id").distinct()
 
 
@@ -140,11 +126,8 @@ def purge_businesses(store: Store, businesses: DataFrame) -> DataFrame:
     """Write a new snapshot without the businesses and their dependent rows. Returns what each id lost."""
     registry = store.registry()
     ids = belonging_to(registry, businesses)
-    store.commit({name: Replace(registry.table(name).join(purged, "id", "left_anti")) for name, purged in ids.items()})
-    deleted = (
-        registry.table(name).join(purged, "id").select(F.lit(name).alias("table_name"), "id")
-        for name, purged in ids.items()
-    )
+    store.commit({name: Replace(rows) for name, rows in _picked(registry, ids, "left_anti").items()})
+    deleted = (registry.table(name).join(ids[name], "id").select(F.lit(name).alias("table_name"), "id") for name in ids)
     return union(*deleted).groupBy("table_name", "id").agg(*named(rows_deleted="count(*)"))
 
 
@@ -186,6 +169,23 @@ def compact_tables(store: Store, tables: Sequence[str]) -> None:
     store.commit({name: store.compacted(name) for name in tables})
 
 
+def _picked(registry: Registry, ids: dict[str, DataFrame], how: str = "left_semi") -> dict[str, DataFrame]:
+    """Per table, the rows with those ids, or with ``left_anti`` all the others."""
+    picks = (partial(among, registry.table(name), chosen, how) for name, chosen in ids.items())
+    return dict(zip(ids, concurrently(registry.spark, *picks)))
+
+
+def _bundle_paths(bundle: Store) -> dict[str, list[str]]:
+    """Where a bundle keeps each table that it has."""
+    if bundle.has_commits:
+        return {name: bundle.folders(name) for name in BUNDLED_TABLES}
+    files = Files(bundle.spark, bundle.root)
+    found = {name: [path] for name in BUNDLED_TABLES if files.exists(path := f"{bundle.root}/{name}.csv")}
+    if not found:
+        raise FileNotFoundError(f"{bundle.root} holds no CSV files of any registry table.")
+    return found
+
+
 def _by_month(rows: DataFrame, time: str) -> Replace:
     """One folder per month, each written in as many files as its rows need, however busy the month."""
     monthly = extend(rows, period=f"coalesce(date_format({time}, 'yyyy-MM'), 'none')")

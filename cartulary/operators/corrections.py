@@ -1,9 +1,10 @@
 """What a correction changed, and which filing finally stands."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartulary.functions.columns import named
-from cartulary.functions.documents import ADDRESS_KEYS, CORRECTION, mentioning, with_document
+from cartulary.functions.documents import ADDRESS_KEYS, CORRECTION, each_address, mentioning, with_document
 from cartulary.functions.strict_json import ANY, TEXT, TOKEN, Keyed, Readings, Shape, members, read_json
 from cartulary.operators.primitives.frames import among, extend, union
 from cartulary.operators.primitives.graph import follow_to_end
@@ -13,15 +14,14 @@ from cartulary.session import materialize
 # Keys that describe the submission rather than what was filed.
 ENVELOPE_KEYS = ("header", "business", "correction")
 
-_SERIES = Readings(
-    {"known": {"id": TOKEN}, "value": {"name": ANY, "maxNumberOfShares": ANY, "hasRightsOrRestrictions": ANY}}
-)
+# Each list element is read twice: for its id, and whole, as the value to compare.
+_COMPARED_IN_SERIES = dict.fromkeys(("name", "maxNumberOfShares", "hasRightsOrRestrictions"), ANY)
+_SERIES = Readings({"known": {"id": TOKEN}, "value": _COMPARED_IN_SERIES})
+_SHARE_CLASS = Readings({"known": {"id": TOKEN, "series": [_SERIES]}, "value": Keyed(ANY)})
 _INCORPORATION = {
     "offices": Keyed(dict.fromkeys(ADDRESS_KEYS.values(), Keyed(ANY))),
     "parties": [Readings({"known": {"id": TOKEN}, "value": Keyed(ANY)})],
-    "shareStructure": {
-        "shareClasses": [Readings({"known": {"id": TOKEN, "series": [_SERIES]}, "value": Keyed(ANY)})],
-    },
+    "shareStructure": {"shareClasses": [_SHARE_CLASS]},
     "nameTranslations": [{"id": TOKEN, "name": TEXT}],
 }
 
@@ -44,21 +44,20 @@ def correction_marks(filings: DataFrame) -> DataFrame:
 
     Absent, null, empty and false all mean the same, and the order within lists is ignored.
     """
-    pairs = _document_pairs(
-        mentioning(filings, ["incorporationApplication"]), {"incorporationApplication": _INCORPORATION}
-    )
-    bodies = extend(pairs, old="old.incorporationApplication", new="new.incorporationApplication").dropna()
-    sides = extend(bodies, old=_items("old"), new=_items("new"))
-    items = sides.selectExpr("filing_id", "new AS others", "inline(old)")
-    items = extend(
-        items,
-        new="get(filter(others, other -> other.kind = kind AND other.item = item), 0).value",
-        comparable="within IS NULL OR exists(others, other -> other.kind = 'share_class' AND other.item = within)",
+    candidates = mentioning(filings, ["incorporationApplication"])
+    pairs = _document_pairs(candidates, {"incorporationApplication": _INCORPORATION})
+    pairs = extend(pairs, old="old.incorporationApplication", new="new.incorporationApplication").dropna()
+    items = _items(materialize(pairs.selectExpr("filing_id", "stack(2, true, old, false, new) AS (is_old, body)")))
+
+    # A series is compared only within a class that both sides have.
+    kept_classes = items.where("kind = 'share_class' AND NOT is_old").selectExpr("filing_id", "item AS within")
+    comparable = union(items.where("within IS NULL"), items.join(kept_classes, kept_classes.columns))
+    key = ["filing_id", "kind", "item"]
+    paired = comparable.groupBy(key).agg(
+        *named(old="any_value(value) FILTER (WHERE is_old)", new="any_value(value) FILTER (WHERE NOT is_old)")
     )
-    items = items.where("comparable AND NOT to_json(value) <=> to_json(new)")
-    items = materialize(items.selectExpr("filing_id", "kind", "item", "value AS old", "new"))
+    items = materialize(paired.where("old IS NOT NULL AND NOT to_json(old) <=> to_json(new)"))
 
-    key = ["filing_id", "kind", "item"]
     both_sides = items.where("new IS NOT NULL").selectExpr(*key, "stack(2, true, old, false, new) AS (is_old, value)")
     corrected = (
         leaves(both_sides)
@@ -98,30 +97,25 @@ def _document_pairs(filings: DataFrame, shape: Shape) -> DataFrame:
     return both_read.select("filing_id", "old", "new")
 
 
-def _items(body: str) -> str:
-    """SQL for everything in an incorporation that can be marked. A series is ``within`` its class."""
+def _items(bodies: DataFrame) -> DataFrame:
+    """One row per body and thing that can be marked, with its ``value``. A series is ``within`` its class."""
 
-    def item(kind: str, name: str, fields: str, within: str = "NULL") -> str:
-        value = f"to_variant_object({fields})"
-        return f"named_struct('kind', '{kind}', 'item', {name}, 'value', {value}, 'within', {within}::string)"
+    def items(rows: DataFrame, kind: str, item: str, fields: str, **more: str) -> DataFrame:
+        described = named(kind=F.lit(kind), item=item, value=f"to_variant_object({fields})", **more)
+        return rows.select("filing_id", "is_old", *described)
 
-    def first_per_id(entries: str) -> str:
+    def first_per_id(rows: DataFrame, name: str, entries: str) -> DataFrame:
         is_first = f"array_position({entries}.known.id, entry.known.id) = place + 1"
-        return f"coalesce(filter({entries}, (entry, place) -> {is_first}), array())"
-
-    def without(key: str, fields: str) -> str:
-        return f"map_filter({fields}, (name, field) -> name != '{key}')"
-
-    addresses = ", ".join(
-        item("address", f"concat(office.key, '/{key}')", f"office.value.{key}") for key in ADDRESS_KEYS.values()
+        return rows.withColumn(name, F.expr(f"explode(filter({entries}, (entry, place) -> {is_first}))"))
+
+    offices = bodies.selectExpr("*", "explode(body.offices) AS (office_type, office)")
+    parties = first_per_id(bodies, "party", "body.parties")
+    classes = first_per_id(bodies, "class", "body.shareStructure.shareClasses")
+    series = first_per_id(classes, "series", "class.known.series")
+    return union(
+        items(offices.select("*", each_address("office")), "address", "office_type || '/' || address_key", "address"),
+        items(parties, "party", "party.known.id", "map_filter(party.value, (key, value) -> key != 'roles')"),
+        items(classes, "share_class", "class.known.id", "map_filter(class.value, (key, value) -> key != 'series')"),
+        items(series, "series", "class.known.id || '/' || series.known.id", "series.value", within="class.known.id"),
+        items(bodies, "translations", "'all'", "struct(transform(body.nameTranslations, pair -> to_json(pair)))"),
     )
-    party = item("party", "party.known.id", without("roles", "party.value"))
-    share_class = item("share_class", "class.known.id", without("series", "class.value"))
-    series = item("series", "concat(class.known.id, '/', series.known.id)", "series.value", "class.known.id")
-    pairs = f"named_struct('pairs', transform({body}.nameTranslations, pair -> to_json(pair)))"
-    return f"""filter(concat(
-        flatten(transform(coalesce(map_entries({body}.offices), array()), office -> array({addresses}))),
-        transform({first_per_id(f"{body}.parties")}, party -> {party}),
-        flatten(transform({first_per_id(f"{body}.shareStructure.shareClasses")}, class ->
-            concat(array({share_class}), transform({first_per_id("class.known.series")}, series -> {series})))),
-        array({item("translations", "'all'", pairs)})), found -> found.value IS NOT NULL)"""

@@ -6,15 +6,12 @@ only which director each entry touches. Names affect each other only through ren
 board is split into groups of names that renames connect, and each group is folded on its own.
 """
 
-from collections.abc import Iterator
 from datetime import date
-from heapq import heappop, heappush
-from itertools import batched, groupby
-from operator import itemgetter
 
-import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cartulary.functions.columns import Expr, holds, named
 from cartulary.functions.documents import DIRECTOR, PARTY, legal_filings
@@ -23,12 +20,11 @@ from cartulary.operators.primitives.frames import extend, union
 from cartulary.operators.primitives.graph import connected_components
 from cartulary.operators.primitives.ordered import Ordering, running_count
 from cartulary.operators.primitives.versions import current
+from cartulary.operators.replay import board
 from cartulary.operators.replay.parties import starting_roles, stored_party
 from cartulary.session import materialize
 from cartulary.sources.registry import Registry
 
-ROWS_PER_BATCH = 10_000
-
 
 def director_entries(batch: DataFrame) -> DataFrame:
     """The entries of director changes. A legacy filing has no actions: it is a roster of the whole board."""
@@ -131,66 +127,15 @@ def _with_name_groups(events: DataFrame, ordering: Ordering) -> DataFrame:
 
 
 def _fold(events: DataFrame) -> DataFrame:
-    """Per director (``origin``): each ``step`` that touches them, and the roster they are ``omitted_from``.
-
-    A name stays on the board only while every roster lists it, and being listed is an event for
-    that name. So a name that has fallen behind the count of rosters was left out of the next one,
-    and a roster never has to visit the names that it omits.
-
-    The functions are nested so that they are sent to the workers by value.
-    """
-    schema = pa.schema(
-        {"business_id": pa.int64(), "origin": pa.string(), "step": pa.int64(), "omitted_from": pa.int64()}
+    """Per director (``origin``): each ``step`` that touches them, and the roster they are ``omitted_from``."""
+    entries = extend(
+        events, known_as="coalesce(known_as, name)", in_roster="in_roster IS TRUE", stays="cessation_date IS NULL"
     )
-
-    def fold_group(group: Iterator[dict]) -> Iterator[tuple]:
-        seats: dict[str, list] = {}
-        listed_through: dict[str, int] = {}
-
-        def vacate(name: str) -> list[tuple]:
-            return [(origin, None, listed_through[name] + 1) for _, origin in seats.pop(name, ())]
-
-        for event in group:
-            name, known_as, newcomer = event["name"], event["known_as"], (event["step"], event["origin"])
-            rosters_before = event["rosters"] - event["in_roster"]
-            for mentioned in (name, known_as):
-                if listed_through.get(mentioned, rosters_before) < rosters_before:
-                    yield from vacate(mentioned)
-                listed_through[mentioned] = event["rosters"]
-
-            is_new_in_roster = event["in_roster"] and not seats.get(name)
-            if event["appoints"] or is_new_in_roster:
-                yield event["origin"], event["step"], None
-                if event["stays"]:
-                    heappush(seats.setdefault(name, []), newcomer)
-            if event["amends"] and not is_new_in_roster and seats.get(known_as):
-                longest_serving = heappop(seats[known_as])
-                yield longest_serving[1], event["step"], None
-                if event["stays"]:
-                    heappush(seats.setdefault(name, []), longest_serving)
-        for name in list(seats):
-            yield from vacate(name)
-
-    def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = groupby(
-            (event for batch in batches for event in batch.to_pylist()), itemgetter("business_id", "name_group")
-        )
-        touches = ((business_id, *touch) for (business_id, _), group in groups for touch in fold_group(group))
-        for rows in batched(touches, ROWS_PER_BATCH):
-            yield pa.record_batch([list(values) for values in zip(*rows)], schema=schema)
-
-    narrow = events.selectExpr(
-        "business_id",
-        "name_group",
-        "step",
-        "rosters",
-        "origin",
-        "name",
-        "coalesce(known_as, name) AS known_as",
-        "in_roster IS TRUE AS in_roster",
-        "appoints",
-        "amends",
-        "cessation_date IS NULL AS stays",
+    # Sent by value, so that the executors' Python does not need this package.
+    cloudpickle.register_pickle_by_value(board)
+    return (
+        entries.select(*board.Entry._fields)
+        .repartition("business_id", "name_group")
+        .sortWithinPartitions("business_id", "name_group", "step")
+        .mapInArrow(board.fold_partition, from_arrow_schema(board.TOUCH_SCHEMA))
     )
-    grouped = narrow.repartition("business_id", "name_group").sortWithinPartitions("business_id", "name_group", "step")
-    return grouped.mapInArrow(fold_partition, "business_id bigint, origin string, step bigint, omitted_from bigint")

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartulary.functions.columns import Expr, filled, named, one_of, record
+from cartulary.functions.columns import Expr, filled, holds, named, one_of, record
 from cartulary.functions.dates import iso_time
 from cartulary.functions.documents import ADDRESS_FIELDS, ADDRESS_KEYS
 from cartulary.functions.names import role_label
@@ -42,34 +42,33 @@ def filing_revisions(registry: Registry) -> DataFrame:
     ``repaired`` document if staff made one. All others show the ``stored`` one.
     """
     filings = registry.filings
-    rebuildable = applied(filings).where(
-        F.expr("status = 'COMPLETED'") & one_of("filing_type", WITH_OFFICES + WITH_PARTIES)
-    )
-    probes = rebuildable.selectExpr("id AS filing_id", "filing_type", *MOMENT)
+    is_rebuildable = holds(F.expr("status = 'COMPLETED'") & one_of("filing_type", WITH_OFFICES + WITH_PARTIES))
+    probes = applied(filings.where(is_rebuildable)).selectExpr("id AS filing_id", "filing_type", *MOMENT)
     businesses, offices, parties = concurrently(
         registry.spark,
         partial(with_business_as_of, probes, filings, registry.businesses_version, _BUSINESS_COLUMNS),
         partial(_offices, probes.where(one_of("filing_type", WITH_OFFICES)), registry),
         partial(_parties, probes.where(one_of("filing_type", WITH_PARTIES)), registry),
     )
-    businesses = materialize(businesses.where("version IS NOT NULL").selectExpr("filing_id AS id", "version"))
-    known = rebuildable.join(businesses, "id").join(offices, "id", "left").join(parties, "id", "left")
+    with_history = (
+        filings.where(is_rebuildable)
+        .join(businesses.selectExpr("filing_id AS id", "version"), "id", "left")
+        .join(offices, "id", "left")
+        .join(parties, "id", "left")
+    )
     rebuilt = extend(
-        read_json(known, "filing_json", "filing", filed=Keyed(ANY)), origin="'history'", document=_rebuilt_document()
+        read_json(with_history, "filing_json", "filing", filed=Keyed(ANY)),
+        origin="IF(version IS NULL, 'stored', 'history')",
+        document=F.when(F.col("version").isNull(), F.col("filing_json")).otherwise(_rebuilt_document()),
     )
-
     is_repaired = "status IN ('PAID', 'PENDING') AND tech_correction_json != ''"
     others = extend(
-        filings.join(businesses, "id", "left_anti"),
+        filings.where(~is_rebuildable),
         origin=f"IF({is_repaired}, 'repaired', 'stored')",
         document=f"IF({is_repaired}, tech_correction_json, filing_json)",
     )
-    return union(
-        *(
-            part.selectExpr("id AS filing_id", "business_id", "filing_type", "status", "origin", "document")
-            for part in (rebuilt, others)
-        )
-    )
+    shown = ("id AS filing_id", "business_id", "filing_type", "status", "origin", "document")
+    return union(rebuilt.selectExpr(*shown), others.selectExpr(*shown))
 
 
 def _written(address: str) -> Column:

@@ -4,11 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cartulary.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SPREAD_FILE_BYTES = (4 * 2**20, 512 * 2**20)
 
 REQUIRED_SETTINGS = {
     # The date of a timestamp is its UTC date unless it is converted explicitly.
@@ -69,6 +73,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Spread the rows of one mid-sized file over all cores before costly work; leave other rows alone.
+
+    Such a file is often a single row group, which only one task can read.
+    """
+    files = [] if rows.isStreaming else [unquote(file) for file in rows.inputFiles()]
+    smallest, largest = SPREAD_FILE_BYTES
+    if len(files) != 1 or not smallest <= Files(rows.sparkSession, files[0]).size(files[0]) <= largest:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, by)
+
+
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     if len(actions) < 2:

@@ -8,7 +8,7 @@ from cartulary import Registry
 from cartulary.operators import reports
 from cartulary.plans import catalogue
 from cartulary.plans.defaults import TODAY
-from cartulary.session import configure
+from cartulary.session import configure, spread
 from tests.support import data_folder
 
 
@@ -61,3 +61,10 @@ def test_a_rule_set_parses_each_submission_once_and_does_not_shuffle(plan_of, na
 def test_local_days_are_pushed_down_as_a_time_range(plan_of):
     plan = plan_of(lambda spark, folder: reports.monthly_coop_filings(Registry.open(spark, folder), TODAY))
     assert "GreaterThanOrEqual(completion_date" in plan and "LessThan(completion_date" in plan
+
+
+def test_only_a_lone_mid_sized_file_is_spread_over_the_cores(spark):
+    small, mid_sized = (Registry.open(spark, data_folder(scale)).filings for scale in ("sf0.001", "sf0.1"))
+    several = small.union(mid_sized)
+    assert spread(small, "id") is small and spread(several, "id") is several
+    assert spread(mid_sized, "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
