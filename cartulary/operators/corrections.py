@@ -93,6 +93,8 @@ def _document_pairs(filings: DataFrame, shape: Shape) -> DataFrame:
         corrections.selectExpr("id AS filing_id", "doc.correction.correctedFilingId AS id", "filing_json AS new_json")
     )
     pairs = corrections.join(among(filings.select("id", "filing_json"), corrections.select("id")), "id")
+    # Comparing is costly, and many corrections can name one original, so the pairs are spread out again.
+    pairs = pairs.repartition("filing_id")
     both_read = read_json(read_json(pairs, "new_json", "filing", new=shape), "filing_json", "filing", old=shape)
     return both_read.select("filing_id", "old", "new")
 

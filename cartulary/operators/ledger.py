@@ -166,7 +166,8 @@ def latest_filings(filings: DataFrame, today: date) -> DataFrame:
 def previous_completed_filing(probes: DataFrame, filings: DataFrame) -> DataFrame:
     """For each probe filing, the latest completed filing that precedes it both in id and in effect."""
     completed = filings.where("status = 'COMPLETED' AND business_id IS NOT NULL")
-    nearest = nearest_below(probes.dropna(subset="business_id"), completed, "business_id", "effective_date", "id")
+    asking = probes.dropna(subset="business_id").select("id", "business_id", "effective_date")
+    nearest = nearest_below(asking, completed, "business_id", "effective_date", "id")
     return nearest.selectExpr(
         "id AS filing_id", "business_id", "found.value AS previous_filing_id", "found.time AS previous_effective_date"
     )

@@ -36,17 +36,17 @@ def join_within(points: DataFrame, spans: DataFrame, key: str, at: str) -> DataF
 
 
 def nearest_below(probes: DataFrame, candidates: DataFrame, key: str, time: str, value: str) -> DataFrame:
-    """For each probe, the last candidate of its key with both an earlier time and a smaller value.
+    """Add ``found``: the last candidate of each probe's key with both an earlier time and a smaller value.
 
-    Candidates are ordered by time, then value. The result has the probe's ``key`` and ``value``,
-    and ``found``: a struct of the candidate's ``time`` and ``value``, null if there is none.
+    Candidates are ordered by time, then value. ``found`` is a struct of the two, or null.
 
     One ordered pass settles each probe whose neighbour in time qualifies, and each that nothing
     earlier can satisfy. Only the others search the candidates, through a tree of minimum values.
     """
+    place = (key, f"{time} AS time", f"{value} AS value")
     marks = union(
-        probes.selectExpr(key, f"{time} AS time", f"{value} AS value", "false AS is_candidate"),
-        candidates.dropna(subset=time).selectExpr(key, f"{time} AS time", f"{value} AS value", "true AS is_candidate"),
+        probes.selectExpr(*place, "false AS is_candidate", "struct(*) AS probe"),
+        candidates.dropna(subset=time).selectExpr(*place, "true AS is_candidate"),
     )
     ranked = scan(
         marks,
@@ -56,11 +56,12 @@ def nearest_below(probes: DataFrame, candidates: DataFrame, key: str, time: str,
         neighbour=latest("IF(is_candidate, struct(time, value), NULL)"),
         lowest=running_min("IF(is_candidate, value, NULL)"),
     )
-    ranked = materialize(extend(ranked, searches="(lowest < value AND neighbour.value >= value) IS TRUE"))
-    settled = ranked.where("NOT is_candidate AND NOT searches")
-    settled = extend(settled, found="IF(neighbour.value < value, neighbour, NULL)")
-    searched = _search_tree(ranked.where("NOT is_candidate AND searches"), ranked.where("is_candidate"), key)
-    return union(*(part.selectExpr(key, f"value AS {value}", "found") for part in (settled, searched)))
+    searches = "NOT is_candidate AND (lowest < value AND neighbour.value >= value) IS TRUE"
+    ranked = materialize(extend(ranked, searches=searches, found="IF(neighbour.value < value, neighbour, NULL)"))
+    answers = ranked.where("NOT is_candidate AND NOT searches")
+    if furthest := highest(ranked.where("searches").select("position")):
+        answers = union(answers, _search_tree(ranked.where("searches"), ranked.where("is_candidate"), key, furthest))
+    return answers.select("probe.*", "found")
 
 
 def _join_by_block(points: DataFrame, spans: DataFrame, key: str, at: str) -> DataFrame:
@@ -85,13 +86,12 @@ def _join_by_block(points: DataFrame, spans: DataFrame, key: str, at: str) -> Da
     )
 
 
-def _search_tree(probes: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
+def _search_tree(probes: DataFrame, candidates: DataFrame, key: str, furthest: int) -> DataFrame:
     """Find the last candidate at or before each probe's position that has a smaller value.
 
     A node lists at most ``BLOCK_SIZE`` children with the least value below each. A probe climbs
     until a child to its left qualifies, and then descends into that child.
     """
-    furthest = highest(probes.select("position"))
     levels, children = [], candidates.select(key, "position", "time", "value")
     while not levels or BLOCK_SIZE ** len(levels) <= furthest:
         nodes = children.groupBy(key, *named(node=f"position DIV {BLOCK_SIZE}")).agg(
@@ -100,7 +100,7 @@ def _search_tree(probes: DataFrame, candidates: DataFrame, key: str) -> DataFram
         levels.append(nodes.select(key, "node", "children", F.lit(len(levels)).alias("level")))
         children = nodes.selectExpr(key, "node AS position", "time", "value")
 
-    walk = probes.selectExpr(key, "value", "position", "0 AS level", "neighbour AS found")
+    walk = probes.selectExpr(key, "value", "position", "0 AS level", "probe", "found")
     for nodes in [*levels, *reversed(levels[:-1])]:
         visit = extend(walk, node=f"position DIV {BLOCK_SIZE}").join(nodes, [key, "node", "level"], "left")
         visit = extend(visit, hit="array_max(filter(children, c -> c.position <= position AND c.value < value))")

@@ -56,6 +56,11 @@ def running_min(value: Expr) -> Running:
     return Running(column(value), F.min, lambda value, _: F.min(value), F.least)
 
 
+def running_max(value: Expr) -> Running:
+    """The greatest value up to and including this row."""
+    return Running(column(value), F.max, lambda value, _: F.max(value), F.greatest)
+
+
 def latest(value: Expr) -> Running:
     """The last non-null value up to and including this row."""
     return Running(

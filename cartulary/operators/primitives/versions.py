@@ -13,8 +13,8 @@ from cartulary.codes import DELETE
 from cartulary.functions.columns import named
 from cartulary.functions.dates import LARGEST_LONG
 from cartulary.operators.primitives.frames import extend, last_row, union
-from cartulary.operators.primitives.intervals import join_within
-from cartulary.operators.primitives.ordered import Ordering, following, latest, scan
+from cartulary.operators.primitives.intervals import nearest_below
+from cartulary.operators.primitives.ordered import Ordering, following, latest, running_max, scan
 from cartulary.session import materialize
 
 VERSION_KEY = ("id", "transaction_id")
@@ -35,15 +35,18 @@ def spans(versions: DataFrame, columns: Sequence[str]) -> DataFrame:
         live.where("valid_from < valid_to"),
         ["id"],
         ["valid_from"],
-        next_from=following("valid_from"),
-        next_to=following("valid_to"),
-        next_open=following("IF(end_transaction_id IS NULL, valid_from, NULL)"),
+        successor=following("struct(valid_from, valid_to)"),
+        furthest_end=running_max("valid_to"),
     )
-    linked = extend(linked, next_from=f"coalesce(next_from, {LARGEST_LONG})")
-    until_successor = extend(linked, valid_to="least(valid_to, next_from)")
-    resumed = _resumed(materialize(linked.where("valid_to < next_from OR valid_to > next_to")))
-    held = union(until_successor, resumed).where(f"operation_type != {DELETE}")
-    return held.select("id", "valid_from", "valid_to", *columns)
+    linked = extend(linked, next_from=f"coalesce(successor.valid_from, {LARGEST_LONG})")
+    flagged = extend(
+        linked, outlasts="valid_to > successor.valid_to", leaves_gap="valid_to < least(next_from, furthest_end)"
+    )
+    irregular = materialize(flagged.where("outlasts OR leaves_gap"))
+    held = extend(linked, valid_to="least(valid_to, next_from)")
+    if not irregular.where("leaves_gap").isEmpty():
+        held = union(held, _resumed(irregular))
+    return held.where(f"operation_type != {DELETE}").select("id", "valid_from", "valid_to", *columns)
 
 
 def as_of(probes: DataFrame, held: DataFrame, key: str, name: str, ordering: Ordering | None = None) -> DataFrame:
@@ -91,11 +94,22 @@ def new_versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _resumed(irregular: DataFrame) -> DataFrame:
-    """The parts of the gaps in a history that are covered by earlier versions which outlast them."""
-    gaps = irregular.where("valid_to < next_from").selectExpr("id", "valid_to AS gap_from", "next_from AS gap_to")
-    outlasting = extend(irregular.where("valid_to > next_to"), valid_to="least(valid_to, next_open)")
-    covers = join_within(gaps, extend(outlasting, reach="valid_to"), "id", "gap_from")
-    later_reach = """max(reach) OVER (PARTITION BY id, gap_from ORDER BY transaction_id DESC
-                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    parts = extend(covers, valid_from=f"greatest(gap_from, {later_reach})", valid_to="least(reach, gap_to)")
-    return parts.where("valid_from < valid_to")
+    """The parts of gaps in which an earlier version holds again, because it outlasts those after it.
+
+    Whenever a version ends inside a gap, the last one to have begun that reaches further takes
+    over. That is one search per end, however many versions overlap there.
+    """
+    gaps = irregular.where("leaves_gap").selectExpr(
+        "id", "valid_to AS valid_from", "next_from AS valid_to", "next_from"
+    )
+    ends = as_of(irregular.selectExpr("id", "valid_to AS transaction_id"), gaps, "id", "gap").where("gap IS NOT NULL")
+    vacancies = ends.selectExpr("id", "transaction_id AS valid_from", "-transaction_id AS shortness", "gap.next_from")
+    outlasting = extend(irregular.where("outlasts"), shortness="-valid_to").drop("next_from")
+    takeovers = (
+        nearest_below(vacancies, outlasting, "id", "valid_from", "shortness")
+        .where("found IS NOT NULL")
+        .groupBy("id", F.col("found.time").alias("transaction_id"), "next_from")
+        .agg(F.min("valid_from").alias("resumed_at"))
+    )
+    resumed = outlasting.join(takeovers, list(VERSION_KEY))
+    return materialize(extend(resumed, valid_from="resumed_at", valid_to="least(valid_to, next_from)"))
