@@ -19,8 +19,9 @@ CORPORATIONS = ("CP", *COMPANIES, "LLC")
 # Filing types that only a court or the registrar can make.
 ORDERS = ("courtOrder", "registrarsNotation", "registrarsOrder")
 
-# Filing types that bring a business into existence.
+# Filing types that bring a business into existence, and those that end it.
 FOUNDING_FILINGS = ("incorporationApplication", "registration")
+DISSOLVING_FILINGS = ("dissolution", "dissolved", "voluntaryDissolution")
 
 # Document keys with legal effect, in the order they apply: by length, then alphabetically.
 LEGAL_FILINGS = (

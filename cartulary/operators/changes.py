@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartulary.codes import FOUNDING_FILINGS, OWNER_ROLES
-from cartulary.functions.columns import all_that_hold, differs, holds, named, one_of, record
+from cartulary.codes import DISSOLVING_FILINGS, OWNER_ROLES
+from cartulary.functions.columns import all_that_hold, holds, named, one_of
 from cartulary.functions.dates import local_time, newest_first
 from cartulary.functions.documents import (
     ADDRESS_FIELDS,
@@ -15,15 +15,13 @@ from cartulary.functions.documents import (
     NAME_REQUEST,
     OFFICER,
     ROLE_TYPES,
-    legal_filing_keys,
-    with_bodies,
     with_main_body,
     with_metadata,
 )
-from cartulary.functions.names import numbered_name, officer_name_key, role_name_key
+from cartulary.functions.names import officer_name_key, role_name_key
 from cartulary.functions.strict_json import FILLED, TEXT, Keyed
 from cartulary.operators.history import offices_as_of, roles_as_of
-from cartulary.operators.ledger import applied, previous_completed_filing
+from cartulary.operators.ledger import previous_completed_filing
 from cartulary.operators.parties import merge_roles
 from cartulary.operators.primitives.frames import extend
 from cartulary.operators.primitives.ordered import Ordering, running_count
@@ -31,7 +29,6 @@ from cartulary.operators.primitives.versions import current, with_business_as_of
 from cartulary.session import concurrently, materialize
 from cartulary.sources.registry import Registry
 
-DISSOLVING_FILINGS = ("dissolution", "dissolved", "voluntaryDissolution")
 STATE_FILINGS = (*DISSOLVING_FILINGS, "voluntaryLiquidation", "restoration", "restorationApplication")
 RENAMING_FILINGS = ("alteration", "correction", "changeOfName", "specialResolution")
 
@@ -131,62 +128,6 @@ def registration_changes(registry: Registry) -> DataFrame:
     )
 
 
-def ledger_reconciliation(registry: Registry) -> DataFrame:
-    """Stored names, legal types and dissolutions that replaying the applied ledger does not produce."""
-    read = with_bodies(
-        applied(registry.filings), {"nameRequest": NAME_REQUEST, "legalName": FILLED, "business": {"legalType": FILLED}}
-    )
-    steps = extend(extend(read, legal_filing=F.explode_outer(legal_filing_keys())), body="bodies[legal_filing]")
-    founds = F.expr("legal_filing = filing_type") & one_of("filing_type", FOUNDING_FILINGS)
-    may_be_numbered = (
-        "legal_filing = 'alteration' OR (legal_filing = filing_type AND filing_type = 'incorporationApplication')"
-    )
-    steps = extend(
-        steps,
-        name="coalesce(body.nameRequest.legalName, body.legalName)",
-        type=F.when(F.expr("legal_filing = 'alteration'"), F.col("body.business.legalType")).when(
-            founds, F.col("body.nameRequest.legalType")
-        ),
-        dissolved=F.when(one_of("filing_type", DISSOLVING_FILINGS), "true").when(
-            F.expr("filing_type = 'restoration'"), "false"
-        ),
-    )
-
-    def last_setting(value: str, is_set: str) -> str:
-        setting = f"struct(transaction_id, id, length(legal_filing), legal_filing, {value} AS value)"
-        return f"max({setting}) FILTER (WHERE {is_set})"
-
-    sets_name = f"name IS NOT NULL OR (body.nameRequest IS NOT NULL AND ({may_be_numbered}))"
-    replayed = (
-        steps.where(f"{sets_name} OR type IS NOT NULL OR dissolved IS NOT NULL")
-        .groupBy("business_id")
-        .agg(
-            *named(
-                name=last_setting("name", sets_name),
-                type=last_setting("type", "type IS NOT NULL"),
-                dissolved=last_setting("dissolved", "dissolved IS NOT NULL"),
-            )
-        )
-    )
-    replayed_name = F.when(F.col("name").isNotNull(), F.coalesce("name.value", numbered_name("identifier")))
-    fields = F.array(
-        record(field="'legal_name'", ledger_value=replayed_name, stored_value="legal_name", filing_id="name.id"),
-        record(field="'legal_type'", ledger_value="type.value", stored_value="legal_type", filing_id="type.id"),
-        record(
-            field="'dissolved'",
-            ledger_value="coalesce(dissolved.value, 'false')",
-            stored_value="string(dissolution_date IS NOT NULL)",
-            filing_id="dissolved.id",
-        ),
-    )
-    return (
-        registry.businesses.withColumnRenamed("id", "business_id")
-        .join(replayed, "business_id", "left")
-        .select("business_id", F.inline(fields))
-        .where(F.col("ledger_value").isNotNull() & differs("ledger_value", "stored_value"))
-    )
-
-
 def _address_changed(kind: str) -> str:
     filed = f"body.offices.businessOffice.{kind}Address"
     any_field = " OR ".join(

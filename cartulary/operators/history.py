@@ -184,33 +184,12 @@ def company_snapshot(registry: Registry) -> DataFrame:
         partial(offices_as_of, moments, registry, ["street", "city"]),
         partial(roles_as_of, moments, registry),
     )
-    filed = mentioning(applied(registry.filings), ["shareClasses", "nameTranslations", "specialResolution"])
-    changes = with_structure(filed, {"name": TEXT}).select(
-        *MOMENT,
-        *named(
-            filing_id="id",
-            share_classes="share_classes.name",
-            translations="transform(translations.name, name -> upper(name))",
-            resolves="bodies['specialResolution'] IS NOT NULL",
-        ),
-    )
-    # Probes sort after all changes of their transaction, since filings can share one.
-    probes = ordering.scan(
-        union(materialize(changes), extend(filing_moments(registry.filings), is_probe="true")),
-        "is_probe",
-        "filing_id",
-        share_classes=latest("share_classes"),
-        translations=latest("translations"),
-        special_resolutions=running_count("resolves"),
-    ).where("is_probe")
+    offices = offices.groupBy(MOMENT).agg(_listed("office_type", "address_type", "street", "city").alias("offices"))
+    parties = roles.groupBy(MOMENT).agg(_listed("role", "name").alias("parties"))
     snapshots = (
-        as_of(probes, business, "business_id", "version", ordering)
-        .join(
-            offices.groupBy(MOMENT).agg(_listed("office_type", "address_type", "street", "city").alias("offices")),
-            MOMENT,
-            "left",
-        )
-        .join(roles.groupBy(MOMENT).agg(_listed("role", "name").alias("parties")), MOMENT, "left")
+        as_of(_filed_so_far(registry.filings, ordering), business, "business_id", "version", ordering)
+        .join(offices, MOMENT, "left")
+        .join(parties, MOMENT, "left")
     )
     return snapshots.select(
         "filing_id",
@@ -245,6 +224,30 @@ def version_integrity_audit(registry: Registry) -> DataFrame:
     return linked.withColumn("problem", first_that_holds(problems)).dropna(subset="problem")
 
 
+def _filed_so_far(filings: DataFrame, ordering: Ordering) -> DataFrame:
+    """Each applied filing with the share classes, translations and special resolutions up to its transaction."""
+    filed = mentioning(applied(filings), ["shareClasses", "nameTranslations", "specialResolution"])
+    changes = with_structure(filed, {"name": TEXT}).select(
+        *MOMENT,
+        *named(
+            filing_id="id",
+            share_classes="share_classes.name",
+            translations="transform(translations.name, name -> upper(name))",
+            resolves="bodies['specialResolution'] IS NOT NULL",
+        ),
+    )
+    # Probes sort after all changes of their transaction, since filings can share one.
+    merged = ordering.scan(
+        union(materialize(changes), extend(filing_moments(filings), is_probe="true")),
+        "is_probe",
+        "filing_id",
+        share_classes=latest("share_classes"),
+        translations=latest("translations"),
+        special_resolutions=running_count("resolves"),
+    )
+    return merged.where("is_probe")
+
+
 def _with_span(history: DataFrame) -> DataFrame:
     return extend(history, valid_from="transaction_id", valid_to=f"coalesce(end_transaction_id, {LARGEST_LONG})")
 

@@ -1,18 +1,16 @@
 """Legacy corporations as they are now and as they were at each event."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartulary.codes import COMPANIES, COOPERATIVES, HOME_REGION, TAKEOVER_DATE
-from cartulary.functions.columns import differs, filled, lookup, named, one_of, record
+from cartulary.codes import HOME_REGION, TAKEOVER_DATE
+from cartulary.functions.columns import differs, filled, lookup, named, one_of
 from cartulary.functions.dates import LARGEST_LONG, from_local_time, wall_clock
-from cartulary.functions.names import corporation_number, country_code, legacy_name_key, role_name_key, tidy
+from cartulary.functions.names import country_code, legacy_name_key
 from cartulary.operators.legacy.codes import FILING_TYPES, REPORT_CODES
-from cartulary.operators.parties import serving
-from cartulary.operators.primitives.frames import extend, last_row, union
+from cartulary.operators.primitives.frames import extend, last_row
 from cartulary.operators.primitives.intervals import join_within
 from cartulary.operators.primitives.ordered import Ordering, latest, running_count, scan
 from cartulary.session import concurrently, materialize
@@ -208,46 +206,3 @@ def legacy_history(registry: Registry) -> DataFrame:
         ),
         "agm_date",
     )
-
-
-def legacy_reconciliation(registry: Registry, legal_types: Sequence[str] = (*COOPERATIVES, *COMPANIES)) -> DataFrame:
-    """Every disagreement between the two systems in existence, type, name, dissolution or directors."""
-
-    def boards(directors: DataFrame, key: str, name: Column) -> DataFrame:
-        return directors.groupBy(key).agg(F.array_join(F.sort_array(F.collect_set(name)), "; ").alias("board"))
-
-    def facts(legal_type: str, name: str, dissolved: str) -> Column:
-        return record(
-            type=legal_type, name=tidy(name), dissolved=f"string({dissolved})", directors="coalesce(board, '')"
-        )
-
-    businesses = extend(registry.businesses, business_id="id", corp_num=corporation_number("identifier"))
-    ours = (
-        businesses.where(one_of("legal_type", legal_types))
-        .join(boards(serving(registry, "director"), "business_id", role_name_key()), "business_id", "left")
-        .select(
-            "business_id", "corp_num", facts("legal_type", "legal_name", "dissolution_date IS NOT NULL").alias("ours")
-        )
-    )
-    open_directors = registry.legacy_records.where("kind = 'party' AND type_cd = 'DIR' AND end_event_id IS NULL")
-    theirs = (
-        registry.legacy_corporations.join(open_standing(registry.legacy_records), "corp_num", "left")
-        .join(boards(open_directors, "corp_num", legacy_name_key()), "corp_num", "left")
-        .select("corp_num", facts("corp_type_cd", "corporate.text_value", "state.type_cd <=> 'HDV'").alias("theirs"))
-    )
-    compared = ", ".join(
-        f"('{issue}' AS issue, ours.{issue} AS registry_value, theirs.{issue} AS legacy_value)"
-        for issue in ("type", "name", "dissolved", "directors")
-    )
-    issues = f"""IF(theirs IS NULL,
-        array(('missing_in_legacy' AS issue, string(NULL) AS registry_value, string(NULL) AS legacy_value)),
-        filter(array({compared}), pair -> NOT pair.registry_value <=> pair.legacy_value))"""
-    unregistered = registry.legacy_corporations.where(one_of("corp_type_cd", legal_types)).join(
-        businesses.select("corp_num").distinct(), "corp_num", "left_anti"
-    )
-    return union(
-        ours.join(theirs, "corp_num", "left").selectExpr(
-            "business_id", "IF(theirs IS NULL, NULL, corp_num) AS corp_num", f"inline({issues})"
-        ),
-        unregistered.selectExpr("corp_num", "'missing_in_registry' AS issue"),
-    )

@@ -64,34 +64,13 @@ def validate_filings(
     submissions and returns rows like those of ``all_violations``.
     """
     submissions = materialize(submissions.select("id", "business_id", "filing_type", "filing_json").hint("rebalance"))
-    envelope = {"header": {"name": FILLED}, "business": {"legalType": TEXT}}
-    known = registry.businesses.selectExpr("id AS business_id", "true AS has_business")
-    read = with_bodies(submissions, {"dissolutionType": TEXT}, envelope)
-    as_submitted = F.array_intersect(
-        F.json_object_keys(F.get_json_object("filing_json", "$.filing")), legal_filing_keys()
-    )
-    read = extend(read, as_submitted=as_submitted).drop("filing_json").join(known, "business_id", "left")
-    faults = {
-        "unreadable": "bodies IS NULL",
-        "type_missing": "doc.header.name IS NULL",
-        "body_missing": "bodies[doc.header.name] IS NULL",
-        "business_unknown": F.expr("has_business IS NULL") & none_of("doc.header.name", FOUNDING_FILINGS),
-    }
-    checked_parts = """
-        CASE WHEN bodies['correction'] IS NOT NULL THEN array('correction', 'changeOfAddress')
-             WHEN bodies['dissolution'].dissolutionType = 'voluntary' THEN
-                 IF(doc.business.legalType = 'CP', array('dissolution', 'specialResolution'), array('dissolution'))
-             ELSE as_submitted END"""
-    planned = read.select(
-        "business_id", "filing_type", *named(filing_id="id", fault=first_that_holds(faults), parts=checked_parts)
-    )
     broken = (
         union(all_violations(submissions, registry, now), *(check(submissions) for check in extra_checks))
         .groupBy("filing_id")
         .agg(F.collect_set(F.struct("legal_filing", "rule")).alias("broken"))
     )
     judged = extend(
-        planned.join(broken, "filing_id", "left"),
+        _parts_to_check(submissions, registry.businesses).join(broken, "filing_id", "left"),
         failed_part="IF(fault IS NULL, get(array_intersect(parts, broken.legal_filing), 0), 'document')",
     )
     rules = "IF(fault IS NULL, filter(broken, found -> found.legal_filing = failed_part).rule, array(fault))"
@@ -103,3 +82,33 @@ def validate_filings(
         "failed_part",
         f"sort_array(coalesce({rules}, array())) AS rules",
     )
+
+
+def _parts_to_check(submissions: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Per submission: any ``fault`` of the document as a whole, and its ``parts`` in checking order."""
+    envelope = {"header": {"name": FILLED}, "business": {"legalType": TEXT}}
+    # Parsing loses the order of the keys, so it is read from the text, for the few filings where it matters.
+    submitted_keys = F.json_object_keys(F.get_json_object("filing_json", "$.filing"))
+    read = (
+        with_bodies(submissions, {"dissolutionType": TEXT}, envelope)
+        .withColumn("keys", legal_filing_keys())
+        .withColumn(
+            "keys", F.when(F.size("keys") > 1, F.array_intersect(submitted_keys, "keys")).otherwise(F.col("keys"))
+        )
+        .join(businesses.selectExpr("id AS business_id", "true AS has_business"), "business_id", "left")
+    )
+    faults = {
+        "unreadable": "bodies IS NULL",
+        "type_missing": "doc.header.name IS NULL",
+        "body_missing": "bodies[doc.header.name] IS NULL",
+        "type_mismatch": "NOT doc.header.name <=> filing_type",
+        "business_unknown": F.expr("has_business IS NULL") & none_of("doc.header.name", FOUNDING_FILINGS),
+    }
+    parts = """
+        CASE WHEN bodies['correction'] IS NOT NULL THEN array('correction', 'changeOfAddress')
+             WHEN bodies['dissolution'].dissolutionType = 'voluntary' THEN
+                 IF(doc.business.legalType = 'CP', array('dissolution', 'specialResolution'), array('dissolution'))
+             ELSE keys END"""
+    return read.select(
+        "business_id", "filing_type", *named(filing_id="id", fault=first_that_holds(faults), parts=parts)
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartulary.operators import changes, corrections, history, revisions
+from cartulary.operators import changes, corrections, history, reconciliation, revisions
 from cartulary.plans.defaults import registry_in
 
 
@@ -63,7 +63,7 @@ def business_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Stored values that the ledger does not explain."""
-    return changes.ledger_reconciliation(registry_in(spark, folder))
+    return reconciliation.ledger_reconciliation(registry_in(spark, folder))
 
 
 def shares_as_of_filing(spark: SparkSession, folder: str) -> DataFrame:

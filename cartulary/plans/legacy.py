@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cartulary.jobs import legacy
+from cartulary.operators import reconciliation
 from cartulary.operators.legacy import documents, records
 from cartulary.plans.defaults import NOW, TODAY, fresh_store, registry_in
 
@@ -39,7 +40,7 @@ def legacy_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def legacy_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Every disagreement between the registry and the legacy system."""
-    return records.legacy_reconciliation(registry_in(spark, folder))
+    return reconciliation.legacy_reconciliation(registry_in(spark, folder))
 
 
 def legacy_filing_documents(spark: SparkSession, folder: str) -> DataFrame:

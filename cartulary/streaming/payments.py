@@ -16,9 +16,8 @@ HANDOVER_WINDOW = "BETWEEN paid_at - INTERVAL 1 SECOND AND paid_at + INTERVAL 1
 
 def match_payments(deliveries: DataFrame, filings: DataFrame) -> DataFrame:
     """Each decoded payment delivery with its filing, the lowest id holding its token, and an ``outcome``."""
-    payments = extend(deliveries.where("subject = 'payment' AND verdict = 'ok'"), **SUBJECT_COLUMNS["payment"]).drop(
-        "message"
-    )
+    decoded = deliveries.where("subject = 'payment' AND verdict = 'ok'")
+    payments = extend(decoded, **SUBJECT_COLUMNS["payment"]).drop("message")
     invoiced = filings.join(payments.select("payment_id").distinct(), "payment_id")
     first = last_row(invoiced, ["payment_id"], ["-id"]).selectExpr(
         "payment_id", "id AS filing_id", "filing_type", "status", "effective_date"
@@ -30,9 +29,8 @@ def match_payments(deliveries: DataFrame, filings: DataFrame) -> DataFrame:
         "released": "status_code = 'COMPLETED' AND (effective_date IS NULL OR effective_date <= received_at)",
         "deferred": "status_code = 'COMPLETED'",
     }
-    return payments.join(first, "payment_id", "left").withColumn(
-        "outcome", first_that_holds(outcomes, "unknown_status")
-    )
+    matched = payments.join(first, "payment_id", "left")
+    return matched.withColumn("outcome", first_that_holds(outcomes, "unknown_status"))
 
 
 def process_payments(store: Store, feed: Feed = Feed()) -> DataFrame:
@@ -45,29 +43,12 @@ def process_payments(store: Store, feed: Feed = Feed()) -> DataFrame:
     def handle(deliveries: DataFrame) -> dict[str, Change]:
         filings = store.read("filings")
         payments = materialize(match_payments(deliveries, filings))
-        accepted = payments.where("outcome IN ('released', 'deferred')").selectExpr(
-            "filing_id", "filing_type", "received_at AS paid_at", "outcome = 'released' AS released", "true AS is_new"
-        )
-        paid = materialize(
-            with_stored(store, "paid_filings", accepted, ["filing_id"])
-            .groupBy("filing_id", "filing_type")
-            .agg(
-                *named(
-                    paid_at="min(paid_at)",
-                    released="bool_or(released)",
-                    was_released="bool_or(released) FILTER (WHERE is_new IS NULL)",
-                )
-            )
-        )
+        paid = materialize(_paid_filings(store, payments))
+        stamps = paid.selectExpr("filing_id AS id", "'PAID' AS status", "paid_at AS payment_completion_date")
         return {
             "payment_outcomes": Append(payments.select("seq", "received_at", "payment_id", "filing_id", "outcome")),
             "paid_filings": Upsert(paid.drop("was_released"), ["filing_id"]),
-            "filings": Upsert(
-                updated(
-                    filings,
-                    paid.selectExpr("filing_id AS id", "'PAID' AS status", "paid_at AS payment_completion_date"),
-                )
-            ),
+            "filings": Upsert(updated(filings, stamps)),
             FILER_QUEUE: Append(filer_messages(paid.where("released AND was_released IS NOT TRUE")), "text"),
             EMAIL_QUEUE: Append(filing_emails(paid.where("was_released IS NULL"), "PAID"), "text"),
             "payment_quarantine": quarantine(deliveries, payments.where("outcome IN ('unmatched', 'unknown_status')")),
@@ -103,6 +84,19 @@ def watch_handovers(store: Store, feed: Feed = Feed()) -> DataFrame:
     return store.read("handovers")
 
 
+def _paid_filings(store: Store, payments: DataFrame) -> DataFrame:
+    """The filings that a batch pays, merged with earlier batches. ``was_released`` is null for a first payment."""
+    accepted = payments.where("outcome IN ('released', 'deferred')").selectExpr(
+        "filing_id", "filing_type", "received_at AS paid_at", "outcome = 'released' AS released", "true AS is_new"
+    )
+    earlier = "bool_or(released) FILTER (WHERE is_new IS NULL)"
+    return (
+        with_stored(store, "paid_filings", accepted, ["filing_id"])
+        .groupBy("filing_id", "filing_type")
+        .agg(*named(paid_at="min(paid_at)", released="bool_or(released)", was_released=earlier))
+    )
+
+
 def _handovers(sightings: DataFrame) -> DataFrame:
     """Per paid filing: its first payment, the first announcement that answers it, and the outcome."""
     payments = (

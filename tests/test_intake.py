@@ -78,6 +78,7 @@ def test_the_first_failing_part_decides(store_of):
         (filing(11, 1), "document", ["type_missing"]),
         (filing(12, 1, {"header": {"name": "annualReport"}}), "document", ["body_missing"]),
         (filing(13, 7, {"changeOfName": {"legalName": "A"}}), "document", ["business_unknown"]),
+        (filing(14, 1, {"incorporationApplication": {}}, filing_type=None), "document", ["type_mismatch"]),
     ]
     store = store_of(businesses=BUSINESSES, filings=[completed(99), *(row for row, _, _ in cases)])
     assert values(intake.validate_submissions(store, NOW), "filing_id", "failed_part", "rules") == [
