@@ -21,13 +21,14 @@ from cartulary.functions.names import (
 )
 from cartulary.operators.parties import serving
 from cartulary.operators.primitives.frames import extend, last_row, union
-from cartulary.operators.primitives.ordered import Ordering, running_count
+from cartulary.operators.primitives.ordered import running_count, scan
 from cartulary.operators.primitives.versions import current
+from cartulary.operators.replay.businesses import DUE_ORDER
 from cartulary.session import materialize
 from cartulary.sources.registry import Registry
 
 OWNER_LIST_FILINGS = ("changeOfRegistration", "conversion")
-CHANGE_ORDER = ("effective_date", "filing_id", "position")
+CHANGE_ORDER = (*DUE_ORDER, "position")
 
 
 def stored_party(entry: str) -> Column:
@@ -119,8 +120,8 @@ def owner_changes(batch: DataFrame, owners: DataFrame, last_name_only: bool = Fa
     """
     listing = batch.where(one_of("filing_type", OWNER_LIST_FILINGS)).dropna(subset="business_id")
     read = with_main_body(listing, {"parties": [PARTY]}).where("array_size(body.parties) > 0")
-    lists = Ordering(listing, ["business_id"], ["effective_date", "id"]).scan(read, list_no=running_count())
-    lists = materialize(lists.selectExpr("business_id", "list_no", "id AS filing_id", "effective_date", "body.parties"))
+    lists = materialize(read.selectExpr("business_id", "id AS filing_id", "effective_date", "body.parties"))
+    lists = materialize(scan(lists, ["business_id"], DUE_ORDER, list_no=running_count()))
     entries = extend(
         lists.selectExpr("* EXCEPT (parties)", "posexplode(parties) AS (position, entry)"),
         party_id="entry.officer.id",

@@ -1,5 +1,7 @@
 """Share structures, translated names, resolutions and attached files, replayed from the applied ledger."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from cartulary.functions.names import joined_words
 from cartulary.functions.strict_json import DATE, FILLED, TEXT
 from cartulary.operators.ledger import applied
 from cartulary.operators.primitives.frames import extend
-from cartulary.operators.primitives.ordered import Ordering, following, preceding, running_count, scan
+from cartulary.operators.primitives.ordered import Running, following, preceding, running_count, scan
 from cartulary.session import materialize
 
 # Legal filings that can restate shares and translations. In a filing with several, the first counts.
@@ -48,7 +50,7 @@ def share_structure_history(filings: DataFrame) -> DataFrame:
     lists = with_structure(mentioning(applied(filings), ["shareClasses"]), SHARE_CLASS).where(
         "share_classes IS NOT NULL"
     )
-    lists = _in_ledger_order(filings).scan(lists, end_transaction_id=following("transaction_id"))
+    lists = _in_ledger_order(lists, ["share_classes"], end_transaction_id=following("transaction_id"))
     classes = lists.selectExpr("*", "posexplode(share_classes) AS (class_position, class)")
     rows = extend(classes, series_position="explode(sequence(-1, coalesce(array_size(class.series), 0) - 1))")
     own = F.when(
@@ -75,8 +77,9 @@ def translation_history(filings: DataFrame) -> DataFrame:
     read = with_structure(mentioning(applied(filings), ["nameTranslations"]), {}).where("translations IS NOT NULL")
     with_names = "filter(translations, entry -> entry.name IS NOT NULL)"
     entries = f"transform({with_names}, entry -> (entry.id, upper(entry.name) AS name))"
-    lists = _in_ledger_order(filings).scan(
+    lists = _in_ledger_order(
         extend(read, entries=entries),
+        ["entries"],
         before=preceding("entries.name"),
         after=following("struct(transaction_id, entries)"),
     )
@@ -112,16 +115,15 @@ def resolution_register(filings: DataFrame) -> DataFrame:
     read = with_document(mentioning(applied(filings), ["specialResolution", "resolutionDates"]), shape)
     read = extend(read, dates="doc.alteration.shareStructure.resolutionDates")
     rows = extend(read, position="explode(sequence(-1, coalesce(array_size(dates), 0) - 1))")
-    rows = extend(rows, special="IF(position < 0, doc.specialResolution, NULL)").where(
-        "position >= 0 OR special IS NOT NULL"
-    )
+    rows = extend(rows, special="IF(position < 0, doc.specialResolution, NULL)")
     details = {
         "resolution_date": "coalesce(special.resolutionDate, get(dates, position))",
         "signing_date": "special.signingDate",
         "signatory": filled(F.upper(joined_words("special.signatory.givenName", "special.signatory.familyName"))),
         "text_length": "length(special.resolution)",
     }
-    numbered = _in_ledger_order(filings).scan(extend(rows, **details), "position", resolution_no=running_count())
+    resolutions = extend(rows.where("position >= 0 OR special IS NOT NULL"), **details)
+    numbered = _in_ledger_order(resolutions, ["position", *details], "position", resolution_no=running_count())
     return numbered.selectExpr(
         "id AS filing_id", "position", "business_id", "transaction_id", "resolution_no", *details
     )
@@ -144,5 +146,7 @@ def attached_files(filings: DataFrame) -> DataFrame:
     return listed.dropna(subset="file_key").select("*", *named(content_type="substring_index(file_name, '.', -1)"))
 
 
-def _in_ledger_order(filings: DataFrame) -> Ordering:
-    return Ordering(applied(filings), ["business_id"], LEDGER_ORDER)
+def _in_ledger_order(parsed: DataFrame, kept: Sequence[str], *tie_breakers: str, **outputs: Running) -> DataFrame:
+    """Running values per business over some parsed columns, which are stored first so as not to parse twice."""
+    narrow = materialize(parsed.select("business_id", *LEDGER_ORDER, *kept))
+    return scan(narrow, ["business_id"], [*LEDGER_ORDER, *tie_breakers], **outputs)

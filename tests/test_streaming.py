@@ -3,6 +3,8 @@
 import json
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from functools import partial
 
@@ -128,6 +130,26 @@ def test_a_payment_marks_notifies_and_releases_once(queue_on, new_folder):
     assert values(store.read("payment_quarantine"), "seq", "reason") == [(2, "unmatched"), (3, "not_json")]
 
 
+def test_a_running_worker_follows_any_stream_until_it_is_stopped(spark, store_of, new_folder):
+    store, arrivals = store_of(), new_folder()
+    arrivals.mkdir()
+    feed = Feed(spark.readStream.schema(SCHEMAS["queue_messages"]).parquet(str(arrivals)), every="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        worker = pool.submit(decoding.decode_messages, store, feed)
+        while not spark.streams.active and not worker.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for number in (1, 2):
+                staged = new_folder()
+                write_table(staged, "queue_messages", [delivery("filer", number, {"filing": {"id": number}})])
+                staged.rename(arrivals / f"{number}.parquet")
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert values(worker.result(), "reference") == ["1", "2"]
+
+
 def test_a_late_announcement_closes_the_alert(queue_on, new_folder):
     store, arrive = queue_on(write_extract(new_folder(), filings=[filing(1, payment_id="7")]))
     arrive(
