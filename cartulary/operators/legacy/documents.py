@@ -42,14 +42,16 @@ SECTIONS = {
     "voluntaryDissolution": ["keepers"],
 }
 
-# The kind of record that each collection is made of.
-SECTION_KINDS = {
-    "name": "name",
-    "translations": "name",
-    "offices": "office",
-    "shares": "share_class",
-    "industry": "description",
-    **dict.fromkeys(("parties", "directors", "keepers"), "party"),
+# The records that each collection is made of.
+SECTION_RECORDS = {
+    "name": "kind = 'name' AND type_cd IN ('CO', 'NB')",
+    "translations": "kind = 'name' AND type_cd = 'TR'",
+    "offices": "kind = 'office'",
+    "shares": "kind = 'share_class'",
+    "industry": "kind = 'description'",
+    "parties": "kind = 'party'",
+    "directors": "kind = 'party' AND type_cd = 'DIR'",
+    "keepers": "kind = 'party' AND type_cd IN ('RCC', 'LIQ')",
 }
 
 
@@ -163,10 +165,8 @@ def _sections(events: DataFrame, legacy_events: DataFrame) -> DataFrame:
     wanted = F.array_prepend(or_empty(lookup(SECTIONS, "filing_type")), "name")
     sections = events.join(sources, "event_id", "left").withColumn("section", F.explode(wanted))
     source = "CASE section WHEN 'offices' THEN office_event_id WHEN 'directors' THEN director_event_id END"
-    holder = F.concat(lookup(SECTION_KINDS, "section"), F.lit("/"), "corp_num")
-    return sections.select(
-        "event_id", "filing_type", "section", *named(holder=holder, shown_at=f"coalesce({source}, event_id)")
-    )
+    where = named(holder="concat(section, '/', corp_num)", shown_at=f"coalesce({source}, event_id)")
+    return sections.select("event_id", "filing_type", "section", *where)
 
 
 def _held_records(events: DataFrame, registry: Registry) -> DataFrame:
@@ -175,19 +175,17 @@ def _held_records(events: DataFrame, registry: Registry) -> DataFrame:
     parties = party_spans(records.where("kind = 'party'")).join(legal_types, "corp_num", "left")
     parties = extend(parties, party_name=legacy_name_key(), officer=document_officer(), role=party_role_label())
     spans = extend(
-        union(record_spans(records.where("kind NOT IN ('party', 'state')")), parties),
-        holder="concat(kind, '/', corp_num)",
+        union(record_spans(records.where("kind != 'party'")), parties),
         mailingAddress=document_address("mailing_addr"),
         deliveryAddress=document_address("delivery_addr"),
     )
-    sections = _sections(events, registry.legacy_events)
-    return join_within(sections, spans.drop("mailing_addr", "delivery_addr"), "holder", "shown_at").where("""
-        CASE section WHEN 'name' THEN type_cd IN ('CO', 'NB')
-                     WHEN 'translations' THEN type_cd = 'TR'
-                     WHEN 'keepers' THEN type_cd IN ('RCC', 'LIQ')
-                     WHEN 'directors' THEN type_cd = 'DIR'
-                     ELSE true END
-        AND (filing_type = 'changeOfDirectors' OR NOT end_event_id <=> shown_at)""")
+    per_section = (
+        spans.withColumn("section", F.explode(all_that_hold(SECTION_RECORDS)))
+        .withColumn("holder", F.expr("concat(section, '/', corp_num)"))
+        .drop("section", "mailing_addr", "delivery_addr", "first_name", "middle_name", "last_name")
+    )
+    held = join_within(_sections(events, registry.legacy_events), per_section, "holder", "shown_at")
+    return held.where("filing_type = 'changeOfDirectors' OR NOT end_event_id <=> shown_at")
 
 
 def _contents(events: DataFrame, registry: Registry) -> DataFrame:

@@ -9,8 +9,8 @@ from cartulary.functions.strict_json import members
 from cartulary.operators.primitives.frames import extend, union
 from cartulary.session import materialize
 
-# Filing documents are about this deep, so most walks end in their first pass.
-LEVELS_PER_PASS = 8
+# How deep filing documents and their list elements usually are, so that most walks take one pass.
+DOCUMENT_LEVELS, ELEMENT_LEVELS = 8, 3
 
 
 def differences(pairs: DataFrame, skipped_keys: Sequence[str] = ()) -> DataFrame:
@@ -21,7 +21,7 @@ def differences(pairs: DataFrame, skipped_keys: Sequence[str] = ()) -> DataFrame
     id, and an empty old array, always count as added. Skipped keys are reported only when they are removed.
     """
     start = extend(pairs, change="CAST(NULL AS string)")
-    return _walk(start, partial(_compare_level, skipped_keys=skipped_keys), "change IS NOT NULL")
+    return _walk(start, partial(_compare_level, skipped_keys=skipped_keys), "change IS NOT NULL", DOCUMENT_LEVELS)
 
 
 def leaves(values: DataFrame) -> DataFrame:
@@ -30,14 +30,14 @@ def leaves(values: DataFrame) -> DataFrame:
     All elements of an array share a path, so their order does not show.
     """
     start = extend(values, path="''", leaf="CAST(NULL AS string)")
-    return _walk(start, _unfold_level, "leaf IS NOT NULL").drop("value")
+    return _walk(start, _unfold_level, "leaf IS NOT NULL", ELEMENT_LEVELS).drop("value")
 
 
-def _walk(rows: DataFrame, descend: Callable[[DataFrame], DataFrame], is_done: str) -> DataFrame:
-    """Descend until every row is done, however deep that is."""
+def _walk(rows: DataFrame, descend: Callable[[DataFrame], DataFrame], is_done: str, levels: int) -> DataFrame:
+    """Descend some levels per pass until every row is done, however deep that is."""
     done = []
     while not done or not rows.isEmpty():
-        for _ in range(LEVELS_PER_PASS):
+        for _ in range(levels):
             rows = descend(rows)
         rows = materialize(rows)
         done.append(rows.where(is_done))
@@ -46,6 +46,7 @@ def _walk(rows: DataFrame, descend: Callable[[DataFrame], DataFrame], is_done: s
 
 
 def _elements(variant: str) -> str:
+    """SQL for the elements of a variant; null unless it is an array."""
     return f"try_variant_get({variant}, '$', 'array<variant>')"
 
 

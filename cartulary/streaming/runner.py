@@ -37,6 +37,8 @@ class Feed:
         """The rows of a table as a stream."""
         if self.stream is not None:
             return self.stream
+        if store.source is None:
+            raise ValueError(f"The store at {store.root} has no source to read {table} from.")
         reader = store.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch)
         # Written as a pattern, the path may be a single file as well as a folder that files arrive in.
         return reader.parquet(f"{store.source}/{{{table}}}.parquet")
