@@ -7,15 +7,27 @@ and ``pages`` (page_id, url, html).
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartulary.llm.decontamination import mark_leaks
 from cartulary.llm.exact_dedup import exact_duplicates
+from cartulary.llm.extraction import extract_main_text, fit_extractor
 from cartulary.llm.jaccard import JaccardJoin
+from cartulary.llm.language import fit_languages, identify_languages
+from cartulary.llm.licenses import scan_licenses
 from cartulary.llm.packing import pack
 from cartulary.llm.sharding import write_shards
 from cartulary.llm.tokenizing import token_pieces, tokenizer_file
+from cartulary.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from cartulary.llm.url_filter import judge_urls
 from cartulary.session import configure, work_folder
 
 SEQUENCE_TOKENS = 2048
 TOKENIZER = "word_bpe_49k.json"
+# The third of the documents that no model learns from, so that its accuracy can be measured on them.
+HELD_OUT = "crc32(binary(string(doc_id))) % 3 <=> 1"
+# The notices that the licence report counts and locates.
+BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
+URL_RULES = """VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'), ('block', 'example.com', '/de/'),
+    ('allow', 'org', '/fr/') AS rules(action, host, path)"""
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,6 +35,12 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn the languages from the documents that are not held out, and label every text and its spans."""
+    docs = table(spark, folder, "documents").withColumn("held_out", F.expr(HELD_OUT))
+    return identify_languages(docs, fit_languages(docs.where("NOT held_out")), keep=["doc_id", "held_out"])
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that differ only in the case of A to Z; the largest id of a group stays."""
     return exact_duplicates(table(spark, folder, "documents"), keep="largest")
@@ -39,13 +57,58 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return packing_plan(table(spark, folder, "documents"))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, whether it holds benchmark items, which ones, and how closely and where."""
+    marked = mark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"), keep=["doc_id"])
+    digest = "size(leaks) AS n_items", "array_min(leaks.edits) AS edits"
+    return marked.selectExpr("doc_id", "contaminated", *digest, "leaks")
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model learned from the labels that are not held out."""
+    return fit_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels").where(f"NOT ({HELD_OUT})"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity."""
+    docs = table(spark, folder, "documents").withColumn("held_out", F.expr(HELD_OUT))
+    return score_toxicity(docs, toxicity_model(spark, folder), keep=["doc_id", "held_out"])
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that are connected by a Jaccard similarity of 0.8 or more on five-word shingles."""
     return JaccardJoin(table(spark, folder, "documents")).components()
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its licences and how restrictive they are, with the places of the base phrases."""
+    scanned = scan_licenses(table(spark, folder, "documents"), keep=["doc_id"])
+    return scanned.withColumn("base", F.filter("notices", lambda notice: notice.phrase.isin(*BASE_PHRASES))).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.word) AS first_word",
+        "array_max(base.word) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+        "expressions",
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL and its aliases."""
+    return judge_urls(table(spark, folder, "pages"), spark.sql(URL_RULES))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents as shards into the shared folder, and list where each one is found there."""
     shards = write_shards(table(spark, folder, "documents"), work_folder(spark))
     checksum = "crc32(binary(coalesce(text, ''))) AS text_crc32"
     return shards.selectExpr("doc_id", "shard", "length(shard) - 1 AS depth", "n_bytes", "shard_bytes", checksum)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, folder, "pages")
+    return extract_main_text(pages, fit_extractor(pages), keep=["page_id", "url"])

@@ -42,7 +42,7 @@ def text_of(points: np.ndarray) -> str:
 
 def members(character_class: str) -> np.ndarray:
     """All code points in a character class of a regular expression."""
-    return code_points("".join(regex.findall(f"{character_class}+", text_of(np.arange(sys.maxunicode + 1)))))
+    return code_points("".join(regex.findall(f"{character_class}+", _every_character())))
 
 
 @cache
@@ -110,15 +110,23 @@ class Words:
         """A 64-bit hash of each word."""
         return self.hash_of(self.starts, self.ends)
 
+    def code_points_at(self, places: np.ndarray) -> np.ndarray:
+        """The lower-cased code points of some symbols."""
+        return self.symbols[places] & (_ALONE - 1)
+
     def hash_of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each stretch of symbols, which does not depend on where it lies."""
-        _, inverses = _powers(len(self.symbols).bit_length())
+        _, inverses = self._powers
         polynomial = (self._sums.take(ends - 1) - self._sums.take(starts - 1)) * inverses.take(starts - 1)
         return mix(polynomial + (ends - starts).astype(np.uint64))
 
+    @property
+    def _powers(self) -> tuple[np.ndarray, np.ndarray]:
+        return _power_tables(max(len(self.symbols).bit_length(), 20))
+
     @cached_property
     def _sums(self) -> np.ndarray:
-        powers, _ = _powers(len(self.symbols).bit_length())
+        powers, _ = self._powers
         terms = self.symbols * powers[: len(self.symbols)]
         return np.cumsum(terms, out=terms)
 
@@ -144,7 +152,13 @@ class HashIndex:
         return np.repeat(likely, counts), ranges(first, counts)
 
 
-@lru_cache(maxsize=3)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=1)
+def _power_tables(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``2 ** bits`` powers of the hash base and of its inverse, modulo ``2 ** 64``."""
     return tuple(np.cumprod(np.full(1 << bits, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64)))
+
+
+@cache
+def _every_character() -> str:
+    """All code points in one text, without the surrogates, which no decoded text holds."""
+    return text_of(np.r_[:0xD800, 0xE000 : sys.maxunicode + 1])
