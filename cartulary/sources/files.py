@@ -16,10 +16,6 @@ class Files:
         """Whether a file or folder is there."""
         return self._system.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The length of a file in bytes."""
-        return self._system.getFileStatus(self._path(path)).getLen()
-
     def absolute(self, path: str) -> str:
         """The path with its scheme, independent of the working directory."""
         return self._system.makeQualified(self._path(path)).toString()
