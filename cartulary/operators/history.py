@@ -17,7 +17,7 @@ from cartulary.operators.parties import merge_roles
 from cartulary.operators.primitives.frames import extend, union
 from cartulary.operators.primitives.intervals import join_within
 from cartulary.operators.primitives.ordered import Ordering, following, latest, preceding, running_count, scan
-from cartulary.operators.primitives.versions import as_of, history_ordering, spans
+from cartulary.operators.primitives.versions import as_of, history_ordering, probe_ordering, spans
 from cartulary.operators.replay.structures import (
     resolution_register,
     share_structure_history,
@@ -49,11 +49,13 @@ def offices_as_of(probes: DataFrame, registry: Registry, columns: Sequence[str])
 
 def roles_as_of(probes: DataFrame, registry: Registry, columns: Sequence[str] = ()) -> DataFrame:
     """One row per probe and unceased role, with its ``name`` key, at the probe's transaction."""
-    held = spans(
-        registry.party_roles_version, ["business_id", "party_id", "role", "cessation_date", *NAME_COLUMNS, *columns]
-    )
-    unceased = held.where("cessation_date IS NULL").withColumn("name", role_name_key())
-    return join_within(probes, unceased, *MOMENT)
+    return join_within(probes, unceased_spans(registry.party_roles_version, ["business_id", *columns]), *MOMENT)
+
+
+def unceased_spans(roles: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The spans in which each role is unceased, with its party, its ``name`` key and further columns."""
+    held = spans(roles, ["party_id", "role", "cessation_date", *NAME_COLUMNS, *columns])
+    return held.where("cessation_date IS NULL").withColumn("name", role_name_key())
 
 
 def with_party_addresses(parties: DataFrame, address_spans: DataFrame) -> DataFrame:
@@ -61,14 +63,12 @@ def with_party_addresses(parties: DataFrame, address_spans: DataFrame) -> DataFr
 
     A delivery address without a postal code is unusable. It stands in for an absent mailing address.
     """
-    parties = materialize(parties)
+    parties = probes = materialize(parties)
     for kind in ("delivery", "mailing"):
         key = f"{kind}_address_id"
-        places = union(
-            parties.select(key, "transaction_id"),
-            address_spans.selectExpr(f"id AS {key}", "valid_from AS transaction_id"),
-        )
-        parties = as_of(parties, address_spans, key, kind, Ordering(places, [key], ["transaction_id"]))
+        changes = address_spans.selectExpr(f"id AS {key}", "valid_from AS transaction_id")
+        ordering = probe_ordering(probes, changes, key, "filing_id")
+        parties = as_of(parties, address_spans, key, kind, ordering, "filing_id")
     usable = extend(parties, delivery="IF(delivery.postal_code != '', delivery, NULL)")
     return extend(usable, mailing="coalesce(mailing, delivery)")
 
@@ -80,7 +80,7 @@ def business_as_of_filing(registry: Registry) -> DataFrame:
     held = spans(
         extend(versions, begun="transaction_id"), ["begun", "legal_name", "legal_type", "state", "last_ar_year"]
     )
-    probes = as_of(filing_moments(registry.filings), held, "business_id", "version", ordering)
+    probes = as_of(filing_moments(registry.filings), held, "business_id", "version", ordering, "filing_id")
 
     # Each version is placed on both sides of the filings at its own transaction, facing away from them.
     neighbours = versions.where(f"operation_type != {DELETE}").selectExpr(
@@ -90,8 +90,7 @@ def business_as_of_filing(registry: Registry) -> DataFrame:
         "explode(array(-1, 1)) AS side",
     )
     merged = ordering.scan(
-        union(extend(probes, side="0"), neighbours),
-        "side",
+        union(extend(probes, side="0", turn="filing_id"), extend(neighbours, turn=f"side * {LARGEST_LONG}")),
         before=preceding("IF(side = 1, neighbour, NULL)"),
         after=following("IF(side = -1, neighbour, NULL)"),
     )
@@ -187,7 +186,7 @@ def company_snapshot(registry: Registry) -> DataFrame:
     offices = offices.groupBy(MOMENT).agg(_listed("office_type", "address_type", "street", "city").alias("offices"))
     parties = roles.groupBy(MOMENT).agg(_listed("role", "name").alias("parties"))
     snapshots = (
-        as_of(_filed_so_far(registry.filings, ordering), business, "business_id", "version", ordering)
+        as_of(_filed_so_far(registry.filings, ordering), business, "business_id", "version", ordering, "filing_id")
         .join(offices, MOMENT, "left")
         .join(parties, MOMENT, "left")
     )
@@ -238,14 +237,13 @@ def _filed_so_far(filings: DataFrame, ordering: Ordering) -> DataFrame:
     )
     # Probes sort after all changes of their transaction, since filings can share one.
     merged = ordering.scan(
-        union(materialize(changes), extend(filing_moments(filings), is_probe="true")),
-        "is_probe",
+        union(materialize(changes), extend(filing_moments(filings), turn="filing_id")),
         "filing_id",
         share_classes=latest("share_classes"),
         translations=latest("translations"),
         special_resolutions=running_count("resolves"),
     )
-    return merged.where("is_probe")
+    return merged.where("turn IS NOT NULL")
 
 
 def _with_span(history: DataFrame) -> DataFrame:

@@ -205,7 +205,7 @@ def registrar_at_filing(filings: DataFrame, terms: Sequence[date] = REGISTRAR_TE
 
 def _with_type_at_filing(filings: DataFrame, registry: Registry) -> DataFrame:
     """Add ``legal_type``: the business's as of the filing's transaction, else its present one."""
-    then = with_business_as_of(filings, registry.filings, registry.businesses_version, ["legal_type"])
+    then = with_business_as_of(filings, registry.filings, registry.businesses_version, ["legal_type"], "id")
     both = then.join(registry.businesses.selectExpr("id AS business_id", "legal_type"), "business_id", "left")
     return extend(both, legal_type="coalesce(version.legal_type, legal_type)")
 

@@ -49,47 +49,53 @@ def spans(versions: DataFrame, columns: Sequence[str]) -> DataFrame:
     return held.where(f"operation_type != {DELETE}").select("id", "valid_from", "valid_to", *columns)
 
 
-def as_of(probes: DataFrame, held: DataFrame, key: str, name: str, ordering: Ordering | None = None) -> DataFrame:
+def as_of(
+    probes: DataFrame, held: DataFrame, key: str, name: str, ordering: Ordering | None = None, turn: str = "0L"
+) -> DataFrame:
     """Add struct ``name``: the columns of the span of id ``key`` at the probe's ``transaction_id``.
 
     Probes and spans are merged in transaction order, so a long history is read once rather than
-    once per probe. Pass an ``ordering`` by ``key`` and transaction where the probes are costly.
+    once per probe. ``turn`` numbers the probes, so that those with one transaction, or with a null
+    key or transaction, can be cut into slices too. Pass a ``probe_ordering`` where the probes are costly.
     """
     values = [column for column in held.columns if column not in ("id", "valid_from", "valid_to")]
     starts = held.select(
         F.col("id").alias(key),
         *named(transaction_id="valid_from", _span=F.struct("valid_to", F.struct(*values).alias("values"))),
     )
-    merged = union(extend(probes, _is_probe="true"), starts)
-    ordering = ordering or Ordering(merged, [key], ["transaction_id"])
-    merged = ordering.scan(merged, "_is_probe", _span=latest("_span")).where("_is_probe")
+    ordering = ordering or probe_ordering(probes, starts, key, turn)
+    merged = ordering.scan(union(extend(probes, turn=turn), starts), _span=latest("_span")).where("turn IS NOT NULL")
     return merged.select(*probes.columns, F.expr("IF(transaction_id < _span.valid_to, _span.values, NULL)").alias(name))
 
 
+def probe_ordering(probes: DataFrame, changes: DataFrame, key: str, turn: str) -> Ordering:
+    """Per key in transaction order: first the changes, whose ``turn`` is null, then the probes by theirs."""
+    places = union(probes.selectExpr(key, "transaction_id", f"{turn} AS turn"), changes.select(key, "transaction_id"))
+    return Ordering(places, [key], ["transaction_id", "turn"])
+
+
 def with_business_as_of(
-    filings: DataFrame, ledger: DataFrame, versions: DataFrame, columns: Sequence[str]
+    probes: DataFrame, ledger: DataFrame, versions: DataFrame, columns: Sequence[str], turn: str = "filing_id"
 ) -> DataFrame:
-    """Add struct ``version``: the business at the transaction of each filing, taken from ``ledger``."""
-    return as_of(filings, spans(versions, columns), "business_id", "version", history_ordering(ledger, versions))
+    """Add struct ``version``: the business at the transaction of each probe, which is a filing of ``ledger``."""
+    return as_of(probes, spans(versions, columns), "business_id", "version", history_ordering(ledger, versions), turn)
 
 
 def history_ordering(ledger: DataFrame, versions: DataFrame) -> Ordering:
-    """Filings and business versions together, per business in transaction order."""
-    places = union(
-        ledger.select("business_id", "transaction_id"), versions.selectExpr("id AS business_id", "transaction_id")
-    )
-    return Ordering(places, ["business_id"], ["transaction_id"])
+    """Business versions and filings together, per business in transaction order. A filing's turn is its id."""
+    return probe_ordering(ledger, versions.withColumnRenamed("id", "business_id"), "business_id", "id")
 
 
 def new_versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The rows to merge into a version table: the changes chained per id, and the rows they close.
 
     ``changes`` has the table's columns except the end, at most one row per id and transaction,
-    and transactions above all stored ones. It is read more than once.
+    and transactions above all stored ones, but for versions that it writes again. It is read more than once.
     """
     opened = scan(changes, ["id"], ["transaction_id"], end_transaction_id=following("transaction_id"))
-    first_changes = changes.groupBy("id").agg(F.min("transaction_id").alias("end_transaction_id"))
-    closed = stored.where("end_transaction_id IS NULL").drop("end_transaction_id").join(first_changes, "id")
+    first_changes = changes.groupBy("id").agg(F.min("transaction_id").alias("changed_at"))
+    closed = stored.where("end_transaction_id IS NULL").join(first_changes, "id").where("transaction_id < changed_at")
+    closed = extend(closed, end_transaction_id="changed_at")
     return union(closed, opened).select(*stored.columns)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cartulary.functions.columns import Expr, holds, named
 from cartulary.functions.documents import DIRECTOR, PARTY, legal_filings
 from cartulary.functions.names import officer_name_key, previous_name_key
-from cartulary.operators.primitives.frames import extend, union
+from cartulary.operators.primitives.frames import among, extend, union
 from cartulary.operators.primitives.graph import connected_components
 from cartulary.operators.primitives.ordered import Ordering, running_count
 from cartulary.operators.primitives.versions import current
@@ -63,10 +63,14 @@ def restated_boards(batch: DataFrame) -> DataFrame:
 def director_changes(entries: DataFrame, directors: DataFrame, today: date) -> DataFrame:
     """The role changes that the entries make to the starting ``directors``, ordered by ``step``.
 
-    Those whom a roster leaves out cease today. Each starting director's first row is itself.
+    Those whom a roster leaves out cease today. Only the directors whom some entry names are folded,
+    each starting with a row for itself; any other is simply left out by their business's first roster.
     """
-    seated = extend(directors, position="id", appoints="true")
-    events = materialize(union(entries, seated))
+    entries = materialize(entries)
+    names = entries.selectExpr("business_id", "explode(array(name, known_as)) AS name", "true AS is_named").distinct()
+    directors = among(directors, entries.select("business_id")).join(names, ["business_id", "name"], "left")
+    directors = materialize(directors)
+    events = union(entries, extend(directors.where("is_named"), position="id", appoints="true"))
     ordering = Ordering(events, ["business_id"], ["effective_date", "filing_id", "key_length", "position"])
     opens_roster = "in_roster AND position = 0"
     events = materialize(ordering.scan(events, step=running_count(), rosters=running_count(opens_roster)))
@@ -76,7 +80,8 @@ def director_changes(entries: DataFrame, directors: DataFrame, today: date) -> D
     rosters = events.where(opens_roster).selectExpr(
         "business_id", "rosters AS omitted_from", "step", "effective_date", "filing_id"
     )
-    omitted = touched.drop("step").join(rosters, ["business_id", "omitted_from"])
+    unnamed = directors.where("is_named IS NULL").selectExpr("business_id", "origin", "1L AS omitted_from")
+    omitted = union(touched.drop("step"), unnamed).join(rosters, ["business_id", "omitted_from"])
     return union(listed, extend(omitted, cessation_date=F.lit(today).cast("timestamp")))
 
 
@@ -84,10 +89,11 @@ def final_directors(batch: DataFrame, registry: Registry, today: date) -> DataFr
     """Every starting or appointed director after the filings, with their name key, city and cessation."""
     homes = current(registry.addresses_version).selectExpr("id AS delivery_address_id", "city")
     directors = starting_roles(registry, "director").join(homes, "delivery_address_id", "left")
+    directors = materialize(directors.select("id", "origin", "business_id", "name", "city"))
     entries = extend(director_entries(batch), city="party.delivery.city").drop("party")
-    changes = director_changes(entries, directors.select("id", "origin", "business_id", "name", "city"), today)
     return (
-        changes.groupBy("origin", "business_id")
+        union(extend(directors, step="0L"), director_changes(entries, directors, today))
+        .groupBy("origin", "business_id")
         .agg(
             *named(
                 last="max_by(struct(name, city), step) FILTER (WHERE name IS NOT NULL)",

@@ -10,10 +10,11 @@ from cartulary.functions.dates import iso_time
 from cartulary.functions.documents import ADDRESS_FIELDS, ADDRESS_KEYS
 from cartulary.functions.names import role_label
 from cartulary.functions.strict_json import ANY, Keyed, as_json, json_object, members, read_json
-from cartulary.operators.history import MOMENT, offices_as_of, roles_as_of, with_party_addresses
+from cartulary.operators.history import MOMENT, offices_as_of, unceased_spans, with_party_addresses
 from cartulary.operators.ledger import applied
 from cartulary.operators.parties import merge_roles
 from cartulary.operators.primitives.frames import extend, union
+from cartulary.operators.primitives.intervals import join_within
 from cartulary.operators.primitives.versions import spans, with_business_as_of
 from cartulary.session import concurrently, materialize
 from cartulary.sources.registry import Registry
@@ -98,11 +99,18 @@ def _offices(probes: DataFrame, registry: Registry) -> DataFrame:
 def _parties(probes: DataFrame, registry: Registry) -> DataFrame:
     """Per filing ``id``, its ``parties`` as JSON: all of them for an incorporation, else the directors."""
     details = ["appointment_date", "delivery_address_id", "mailing_address_id"]
-    roles, addresses = concurrently(
+    columns = ["business_id", "filing_id", "party_type", "email", *details]
+    held, addresses = concurrently(
         registry.spark,
-        partial(roles_as_of, probes, registry, ["party_type", "email", *details]),
+        lambda: materialize(unceased_spans(registry.party_roles_version, columns)),
         lambda: materialize(spans(registry.addresses_version, list(ADDRESS_FIELDS))),
     )
+    # The completing party and the incorporators are attached to the filing itself, not to its business.
+    attached = probes.where("filing_type = 'incorporationApplication'").join(held.drop("business_id"), "filing_id")
+    roles = union(
+        join_within(probes, held.drop("filing_id"), *MOMENT),
+        attached.where("valid_from <= transaction_id AND transaction_id < valid_to"),
+    )
     officer = record(
         id="party_id",
         partyType="party_type",

@@ -104,7 +104,7 @@ def standing_by_month(registry: Registry, first_month: date, last_month: date) -
     )
     tracked = ["legal_type", "founding_date", "dissolution_date", "last_ar_date"]
     months = (
-        with_business_as_of(steps, registry.filings, registry.businesses_version, tracked)
+        with_business_as_of(steps, registry.filings, registry.businesses_version, tracked, "0L")
         .where("version IS NOT NULL")
         .selectExpr("explode(sequence(first_month, last_month, INTERVAL 1 MONTH)) AS month_start", "version.*")
     )

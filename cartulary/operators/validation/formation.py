@@ -57,11 +57,15 @@ def check_incorporations(submissions: DataFrame, now: datetime) -> DataFrame:
     return violations(applications, rules)
 
 
-def check_share_structures(submissions: DataFrame) -> DataFrame:
-    """Share classes and series with a name used before, or with missing or excessive amounts."""
-    bodies = legal_filings(
-        submissions, {"shareStructure": {"shareClasses": [SHARE_CLASS]}}, ["incorporationApplication", "alteration"]
-    )
+def check_share_structures(submissions: DataFrame, incorporated_as: str | None = None) -> DataFrame:
+    """Share classes and series with a name used before, or with missing or excessive amounts.
+
+    With ``incorporated_as``, incorporations of any other legal type are not checked.
+    """
+    shape, envelope = {"shareStructure": {"shareClasses": [SHARE_CLASS]}}, {"business": {"legalType": TEXT}}
+    bodies = legal_filings(submissions, shape, ["incorporationApplication", "alteration"], envelope)
+    if incorporated_as:
+        bodies = bodies.where(f"legal_filing = 'alteration' OR doc.business.legalType = '{incorporated_as}'")
     in_reading_order = """flatten(transform(body.shareStructure.shareClasses, (class, class_position) ->
         transform(sequence(-1, coalesce(array_size(class.series), 0) - 1), series_position ->
             named_struct('class_position', class_position, 'series_position', series_position,
@@ -98,7 +102,7 @@ def check_registrations(submissions: DataFrame, registry: Registry, today: date)
         "parties": [{"roles": ROLE_TYPES}],
     }
     filed = submissions.where("filing_type IN ('registration', 'changeOfRegistration')")
-    read = with_main_body(filed, body, {"business": {"legalType": TEXT}}).where("body IS NOT NULL")
+    read = with_main_body(filed, body, {"business": {"legalType": TEXT}})
     titles = industries(registry.industry_codes).select("code", "class_title")
     firms = with_request(read, registry.name_requests, "body.nameRequest")
     firms = extend(

@@ -41,7 +41,7 @@ def all_violations(submissions: DataFrame, registry: Registry, now: datetime) ->
         about("specialResolution", maintenance.check_resolutions, submissions, businesses, today),
         firm_rules("registration"),
         firm_rules("changeOfRegistration"),
-        partial(formation.check_share_structures, submissions),
+        partial(formation.check_share_structures, submissions, incorporated_as="BEN"),
         partial(maintenance.check_offices, submissions),
         partial(maintenance.check_orders, submissions, now),
     )

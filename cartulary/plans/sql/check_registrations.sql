@@ -2,7 +2,6 @@ WITH firms AS (
     SELECT *, filing_type = 'registration' AS is_new, [lower(r) FOR r IN all_roles(main)] AS held,
         if(is_new, txt(main, '.nameRequest.legalType'), txt(d, '.business.legalType')) AS kind
     FROM filed WHERE transaction_id IS NULL AND filing_type IN ('registration', 'changeOfRegistration')
-        AND main IS NOT NULL
 ), broken AS (
     SELECT id AS filing_id, unnest(if(is_new AND NOT yes(kind IN ('SP', 'GP')), ['legal_type'], [
         if((is_new OR obj(main, '.nameRequest') IS NOT NULL) AND nr_number IS NULL, 'request_unknown', NULL),
