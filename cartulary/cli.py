@@ -11,7 +11,7 @@ from cartulary import plans
 from cartulary.jobs import backfills, intake, legacy, publishing, replay, transfer
 from cartulary.session import build_session
 from cartulary.sources.store import Replace, Store
-from cartulary.streaming import decoding, emails, filer, payments, tax
+from cartulary.streaming import chain, decoding, emails, filer, payments, tax, tax_numbers
 from cartulary.streaming.runner import Feed
 
 
@@ -25,6 +25,7 @@ def save_query(store: Store, name: str) -> None:
 COMMANDS = (
     intake.take_in_filings,
     intake.validate_submissions,
+    intake.settle_submissions,
     intake.release_due_filings,
     replay.replay_ledger,
     replay.apply_filings,
@@ -60,6 +61,7 @@ COMMANDS = (
     transfer.export_bundle,
     transfer.import_bundle,
     transfer.purge_businesses,
+    transfer.transfer_businesses,
     transfer.load_industry_codes,
     transfer.compact_tables,
     decoding.decode_messages,
@@ -69,8 +71,11 @@ COMMANDS = (
     filer.publish_business_events,
     emails.track_emails,
     emails.build_notices,
+    emails.build_service_notices,
+    chain.follow_payments,
     tax.request_tax_changes,
     tax.track_tax_requests,
+    tax_numbers.fetch_tax_numbers,
     save_query,
 )
 
@@ -109,11 +114,13 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
         date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
         datetime: {"type": _instant, "metavar": "ISO_TIME"},
         datetime | None: {"type": _instant, "metavar": "ISO_TIME"},
-        Sequence[str]: {"nargs": "+"},
+        Sequence[str]: {"nargs": "*"},
         DataFrame: {"metavar": "SQL_CONDITION"},
         Feed: {"type": lambda interval: Feed(every=interval), "metavar": "INTERVAL", "help": "keep running"},
     }
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
+        if parameter.kind is parameter.KEYWORD_ONLY:
+            continue
         flag = "--every" if parameter.annotation is Feed else "--" + name.replace("_", "-")
         presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
         command.add_argument(flag, dest=name, **presence, **readers.get(parameter.annotation, {}))

@@ -27,7 +27,7 @@ _PAYLOAD = {
         "businessId": INTEGER,
         "arYear": TOKEN,
     },
-    "data": {"filing": {"header": {"filingId": INTEGER}}},
+    "data": {"filing": {"header": {"filingId": INTEGER}}, "request": {"option": FILLED}},
     **dict.fromkeys(("type", "source", "id", "identifier"), FILLED),
 }
 

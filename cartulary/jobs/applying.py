@@ -1,139 +1,189 @@
-"""From a batch of filings to the store changes that apply it. Jobs and the filer worker commit them."""
+"""From a batch of filings to the store changes that apply it. Jobs and the filer worker commit them.
 
+``apply_batch`` is the only code that completes a submission, and it always brings all of its effects. It
+reads the stored rows of the batch's own businesses, and skips the tables that no filing in it bears on.
+"""
+
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartulary.codes import FILING_ROLES, FOUNDING_FILINGS, INSERT, OWNER_ROLES
 from cartulary.functions.columns import one_of
-from cartulary.operators.history import MOMENT, VERSION_TABLES
+from cartulary.functions.documents import may_hold
+from cartulary.jobs import counters
+from cartulary.operators.history import MOMENT
 from cartulary.operators.industries import lookup_industries
-from cartulary.operators.primitives.frames import among, extend, highest, last_row, shaped_like, union, updated
+from cartulary.operators.primitives.frames import extend, highest, last_row, shaped_like, union, updated, upserted
 from cartulary.operators.primitives.versions import VERSION_KEY, new_versions
 from cartulary.operators.replay import annotations, directors, founding, offices, parties, records, structures
-from cartulary.operators.replay.businesses import (
-    as_versions,
-    business_states,
-    completions,
-    last_transaction,
-    read_effects,
-    with_transactions,
-)
+from cartulary.operators.replay.businesses import as_versions, business_states, read_effects, with_transactions
+from cartulary.operators.replay.metadata import completions
+from cartulary.operators.replay.records import LastIds
 from cartulary.session import concurrently, materialize
-from cartulary.sources.registry import Registry
-from cartulary.sources.store import Append, Change, Mark, Store, Upsert, upserted
+from cartulary.sources.store import Append, Change, Store, Upsert
 
 # Roles that a filing simply adds. Directors and owners are merged with those already serving.
 ADDED_ROLES = (*FILING_ROLES, "custodian", "liquidator")
 
+# The parts of the work, each with the keys of which a document needs one to bear on it.
+PART_KEYS = {
+    "offices": ("offices", "custodialOffice"),
+    "directors": ("changeOfDirectors", "transition", "incorporationApplication"),
+    "owners": parties.OWNER_LIST_FILINGS,
+    "parties": ("parties",),
+    "structures": structures.BEARING_KEYS,
+    "corrections": ("correction",),
+}
+
 
 @dataclass(frozen=True)
 class Applied:
-    """The outcome of a batch: its ledger rows as they now are, all businesses, and what to commit."""
+    """The outcome of a batch: what to commit, the ``founded`` businesses, and a row per applied filing.
 
-    filings: DataFrame
-    businesses: DataFrame
-    changes: dict[str, Change]
+    Such a row has the filing's ledger columns, its ``legal_filings`` and its business's ``identifier``.
+    """
 
+    changes: dict[str, Change]
+    filings: DataFrame
+    founded: DataFrame
 
-def apply_to_businesses(store: Store, effects: DataFrame, now: datetime) -> Applied:
-    """Give each filing a transaction, fold it into its business row and complete it."""
-    registry = store.registry()
-    effects = with_transactions(effects, last_transaction(registry.filings, registry.businesses_version))
-    states = materialize(business_states(effects, registry.businesses))
-    filings = updated(registry.filings, completions(effects, states, now))
-    return Applied(filings, registry.businesses, {"filings": Upsert(filings), **_business_tables(registry, states)})
 
+def apply_batch(
+    store: Store,
+    submissions: DataFrame,
+    now: datetime,
+    keep_legacy_identifiers: bool = False,
+    reserved: DataFrame | None = None,
+    done: Collection[str] = (),
+) -> Applied:
+    """Apply ledger rows to every table. Those without a legal filing, or without a business, are left out.
 
-def apply_to_registry(store: Store, effects: DataFrame, now: datetime) -> Applied:
-    """Apply filings to every table. Those without a business, and corrections of nothing, are left out."""
-    registry = store.registry()
-    batch = materialize(among(registry.filings, effects.selectExpr("filing_id AS id")))
-    founded, links, last_stored = concurrently(
-        store.spark,
-        lambda: _founded_or_converted(store, batch),
-        lambda: materialize(annotations.correction_links(batch, registry.filings)),
-        lambda: _last_transaction_anywhere(registry),
-    )
-    businesses = union(registry.businesses, shaped_like(registry.businesses, extend(founded, id="business_id")))
-    applicable = _with_business(effects, founded, businesses)
-    applicable = applicable.join(links.where("new_status = 'ERROR'"), "filing_id", "left_anti")
-    applicable = with_transactions(applicable, last_stored)
-    states = materialize(business_states(applicable, businesses))
-
-    new_columns = (
-        completions(applicable, states, now)
-        .join(applicable.selectExpr("filing_id AS id", "business_id", "founds"), "id")
-        .join(annotations.order_columns(annotations.court_orders(batch)), "id", "left")
+    ``reserved`` gives filings transactions that were set aside for them, and ``done`` names the parts
+    that were already written under those.
+    """
+    batch, last = concurrently(
+        store.spark, lambda: materialize(submissions.hint("rebalance")), partial(counters.last_ids, store)
     )
-    applied = materialize(updated(batch, new_columns))
-    filings = applied.drop("founds")
-    parts = concurrently(
+    effects, parts, founded, stored = concurrently(
         store.spark,
-        lambda: _ledger_table(registry, filings, links, now),
-        lambda: number_marks(founded),
-        lambda: _business_tables(registry, states, is_new="founds"),
-        lambda: _party_and_address_tables(registry, applied, now),
-        lambda: structure_tables(_whole_ledgers(registry, filings)),
+        lambda: materialize(read_effects(batch).where("size(legal_filings) > 0")),
+        lambda: parts_touched(batch) - set(done),
+        partial(_founded_or_converted, store, batch, last.business, keep_legacy_identifiers),
+        lambda: materialize(store.lookup("businesses", batch.selectExpr("business_id AS id"))),
     )
-    return Applied(filings, businesses, {name: change for part in parts for name, change in part.items()})
-
-
-def load_founded(store: Store, founded: DataFrame, filings: DataFrame, now: datetime) -> Applied:
-    """Add new businesses with the offices and parties in their founding ``filings``, and complete those.
-
-    Nothing stored has to be merged or closed, so this is much cheaper than ``apply_to_registry``.
-    """
-    registry = store.registry()
-    filings, last_stored, last_ids = concurrently(
+    businesses = union(stored, shaped_like(stored, extend(founded, id="business_id")))
+    effects = _with_business(effects, founded, businesses)
+    effects = with_transactions(effects, last.transaction) if reserved is None else effects.join(reserved, "filing_id")
+    places = effects.selectExpr("filing_id AS id", *MOMENT, "founds", "legal_filings")
+    applied = materialize(batch.drop(*MOMENT).join(places, "id"))
+
+    def rows_and_ledger() -> dict[str, Change]:
+        states = materialize(business_states(effects, businesses))
+        completed = _completed(applied, states, founded, now).drop("founds", "legal_filings")
+        tables, ledger = concurrently(
+            store.spark,
+            partial(_business_tables, store, states, stored),
+            lambda: _with_corrections(store, batch, completed, now) if "corrections" in parts else completed,
+        )
+        return {**tables, "filings": Upsert(ledger)}
+
+    own, (versions, last), derived, numbers, (transaction, business) = concurrently(
         store.spark,
-        lambda: materialize(filings),
-        lambda: _last_transaction_anywhere(registry),
-        lambda: records.LastIds.of(registry),
+        rows_and_ledger,
+        partial(party_and_address_tables, store, applied, last, now, parts),
+        lambda: _structure_tables(store, applied) if "structures" in parts else {},
+        partial(counters.number_marks, founded),
+        applied.selectExpr("coalesce(max(transaction_id), 0)", "coalesce(max(business_id), 0)").first,
     )
-    effects = with_transactions(read_effects(filings), last_stored)
+    last = last._replace(transaction=max(transaction, last.transaction), business=max(business, last.business))
+    identified = applied.join(businesses.selectExpr("id AS business_id", "identifier"), "business_id")
+    return Applied({**own, **versions, **derived, **numbers, **counters.id_marks(last)}, identified, founded)
+
+
+def parts_touched(batch: DataFrame) -> set[str]:
+    """The parts of the work that some document may bear on, judged without parsing."""
+    found = batch.select(*(F.bool_or(may_hold(keys)) for keys in PART_KEYS.values())).first()
+    return {part for part, is_touched in zip(PART_KEYS, found) if is_touched}
+
+
+def party_and_address_tables(
+    store: Store, applied: DataFrame, last: LastIds, now: datetime, parts: Collection[str]
+) -> tuple[dict[str, Change], LastIds]:
+    """The role and address versions that some parts of filings with transactions write, and the ids then in use."""
+
+    def roles() -> tuple[DataFrame, DataFrame] | None:
+        if not {"directors", "owners", "parties"} & set(parts):
+            return None
+        stored = _open_versions(store, "party_roles_version", applied)
+        return stored, records.draft_roles(_role_changes(store, stored, applied, now, parts), last)
+
+    def office_addresses() -> tuple[DataFrame, DataFrame | None]:
+        if "offices" not in parts:
+            return store.read("addresses_version").limit(0), None
+        stored, filed = concurrently(
+            store.spark,
+            partial(_open_versions, store, "addresses_version", applied),
+            partial(offices.filed_offices, applied, offices.ALL_OFFICE_FILINGS),
+        )
+        return stored, materialize(offices.office_changes(offices.stored_offices(stored), filed))
+
+    def merged(stored: DataFrame, changes: DataFrame) -> tuple[Upsert, int]:
+        changes = materialize(shaped_like(stored, changes))
+        return Upsert(new_versions(stored, changes), VERSION_KEY), highest(changes.select("id"))
+
+    drafted, (stored_addresses, office_changes) = concurrently(store.spark, roles, office_addresses)
+    addresses, writers = [], {}
+    if drafted:
+        stored_roles, drafts = drafted
+        last, addresses = last.after(drafts), [partial(records.home_rows, drafts)]
+        writers["party_roles_version"] = lambda: merged(stored_roles, records.role_rows(drafts, stored_roles))
+    if office_changes is not None:
+        addresses.append(partial(records.office_rows, office_changes, last.address))
+    if not addresses:
+        return {}, last
+    writers["addresses_version"] = lambda: merged(stored_addresses, union(*(rows() for rows in addresses)))
+    changes, highest_ids = zip(*concurrently(store.spark, *writers.values()))
+    return dict(zip(writers, changes)), last._replace(address=max(last.address, highest_ids[-1]))
+
+
+def load_founded(store: Store, founded: DataFrame, filings: DataFrame, last: LastIds, now: datetime) -> dict[str, Change]:
+    """Add businesses from elsewhere, with their founding ``filings`` and the offices and parties in those.
+
+    Nothing stored has to be merged or closed, so this is much cheaper than ``apply_batch``.
+    """
+    filings = materialize(filings)
+    effects = with_transactions(read_effects(filings), last.transaction)
     transactions = effects.select("filing_id", "transaction_id")
     inserts = extend(
-        founded.join(transactions, "filing_id"),
+        effects.join(founded.drop("business_id", "effective_date"), "filing_id"),
         id="business_id",
         operation_type=F.lit(INSERT),
+        founds="true",
         before="struct(legal_name, legal_type, state)",
+        naics_before="naics_code",
         last_ar_year="int(NULL)",
     )
     completed, drafts = concurrently(
         store.spark,
-        lambda: materialize(updated(filings, completions(effects, inserts, now))),
-        lambda: records.draft_roles(parties.listed_roles(filings).join(transactions, "filing_id"), last_ids),
+        lambda: materialize(updated(filings, completions(inserts, now))),
+        lambda: records.draft_roles(parties.listed_roles(filings).join(transactions, "filing_id"), last),
     )
     opened = last_row(offices.filed_offices(completed, FOUNDING_FILINGS), offices.SLOT, ["step"])
-    opened = extend(opened, transaction_id="step.transaction_id", address_id="bigint(NULL)")
+    opened = materialize(extend(opened, transaction_id="step.transaction_id", address_id="bigint(NULL)"))
     added = {
         "businesses": inserts,
         "businesses_version": inserts,
+        "filings": completed,
         "party_roles_version": drafts,
-        "addresses_version": records.address_rows(drafts, opened, last_ids),
+        "addresses_version": union(records.home_rows(drafts), records.office_rows(opened, last.after(drafts).address)),
     }
-    changes = {name: Append(shaped_like(registry.table(name), rows)) for name, rows in added.items()}
-    return Applied(completed, union(registry.businesses, changes["businesses"].rows), changes)
-
-
-def structure_tables(filings: DataFrame) -> dict[str, Change]:
-    """The tables that follow from the ledger alone, for the businesses whose whole ledger is given."""
-    shares, translations, resolutions = concurrently(
-        filings.sparkSession,
-        lambda: materialize(structures.share_structure_history(filings)),
-        lambda: structures.translation_history(filings),
-        lambda: structures.resolution_register(filings),
-    )
-    tables = {
-        **share_tables(shares),
-        "translations_version": translations,
-        "resolutions": resolutions,
-        "filing_documents": structures.attached_files(filings),
-    }
-    return {name: Upsert(rows, ["business_id"]) for name, rows in tables.items()}
+    changes = {name: Append(shaped_like(store.read(name), rows)) for name, rows in added.items()}
+    return {**changes, **counters.cleared_id_marks()}
 
 
 def share_tables(history: DataFrame) -> dict[str, DataFrame]:
@@ -144,29 +194,23 @@ def share_tables(history: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def issued_numbers(store: Store) -> dict[str, int]:
-    """The last number that the store has given out per identifier prefix."""
-    return {prefix: store.mark(f"last_{prefix}_number") or 0 for prefix in founding.FIRST_NUMBERS}
-
-
-def number_marks(founded: DataFrame) -> dict[str, Change]:
-    """The marks that keep the numbers of new businesses from being issued again."""
-    per_prefix = founded.dropna(subset="prefix").groupBy("prefix").max("number").collect()
-    return {f"last_{prefix}_number": Mark(number) for prefix, number in per_prefix}
-
-
-def _last_transaction_anywhere(registry: Registry) -> int:
-    return last_transaction(registry.filings, *map(registry.table, VERSION_TABLES))
-
-
-def _founded_or_converted(store: Store, batch: DataFrame) -> DataFrame:
+def _founded_or_converted(store: Store, batch: DataFrame, last_id: int, keep_legacy_identifiers: bool) -> DataFrame:
     """The new businesses of a batch. One that does not describe its industry gets the taxonomy's title."""
-    registry = store.registry()
-    founded = materialize(founding.new_businesses(batch, registry, issued_numbers(store)))
-    last_id = highest(founded.select("business_id")) or founding.last_business_id(registry)
-    titled = lookup_industries(founded, registry.industry_codes)
-    described = extend(titled, naics_description="coalesce(naics_description, class_title)")
-    return materialize(union(described, founding.converted_businesses(batch, registry.businesses, last_id)))
+    registry, unplaced = store.registry(), batch.where("business_id IS NULL")
+    kinds = F.bool_or(one_of("filing_type", FOUNDING_FILINGS)), F.bool_or(F.col("filing_type") == "conversion")
+    founds, converts = unplaced.select(*kinds).first()
+    founded = store.spark.read.load([], "parquet", founding.FOUNDED_SCHEMA)
+    if founds:
+        issued = counters.issued_numbers(store)
+        new = founding.new_businesses(unplaced, registry.businesses, last_id, issued, keep_legacy_identifiers)
+        titled = lookup_industries(new, registry.industry_codes)
+        described = extend(titled, naics_description="coalesce(naics_description, class_title)")
+        founded = materialize(shaped_like(founded, described))
+    if converts:
+        last_id = max(last_id, highest(founded.select("business_id")))
+        registered = union(registry.businesses.select("identifier"), founded.select("identifier"))
+        founded = union(founded, founding.converted_businesses(unplaced, registered, last_id))
+    return founded
 
 
 def _with_business(effects: DataFrame, founded: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -176,64 +220,76 @@ def _with_business(effects: DataFrame, founded: DataFrame, businesses: DataFrame
     return placed.join(businesses.selectExpr("id AS business_id"), "business_id")
 
 
-def _ledger_table(registry: Registry, applied: DataFrame, links: DataFrame, now: datetime) -> dict[str, Change]:
-    linked = upserted(annotations.linked_filings(registry.filings, links), applied, ["id"])
-    corrected = materialize(annotations.corrected_filings(linked, links, now))
-    return {"filings": Upsert(upserted(applied, corrected, ["id"]))}
+def _completed(applied: DataFrame, states: DataFrame, founded: DataFrame, now: datetime) -> DataFrame:
+    """The ledger rows with their status, metadata and order columns, and with new identifiers in their documents."""
+    orders = annotations.order_columns(annotations.court_orders(applied))
+    noted = completions(states, now).join(orders, "id", "left")
+    rows = applied.drop(*noted.columns[1:]).join(noted, "id")
+    return founding.with_new_identifiers(rows, founded)
 
 
-def _whole_ledgers(registry: Registry, applied: DataFrame) -> DataFrame:
-    """What bears on the structure tables, among the applied filings and their businesses' earlier ones."""
-    earlier = among(registry.filings, applied.select("business_id")).dropna(subset="transaction_id")
-    documents = (filings.select("id", *MOMENT, "filing_type", "filing_json") for filings in (earlier, applied))
-    return materialize(structures.with_bearing(union(*documents)))
+def _with_corrections(store: Store, batch: DataFrame, completed: DataFrame, now: datetime) -> DataFrame:
+    """The completed rows and the originals of the batch's corrections, linked and commented on."""
+    completed, links = concurrently(
+        store.spark,
+        partial(materialize, completed),
+        lambda: materialize(annotations.correction_links(batch, partial(store.lookup, "filings"))),
+    )
+    linked = store.lookup("filings", links.selectExpr("explode(array(filing_id, original_id)) AS id"))
+    corrected = materialize(annotations.corrected_filings(upserted(linked, completed, ["id"]), links, now))
+    return upserted(completed, corrected, ["id"])
 
 
-def _business_tables(registry: Registry, states: DataFrame, is_new: str = "false") -> dict[str, Change]:
-    versions = as_versions(states, registry.businesses_version.columns, is_new)
-    comments = registry.businesses.select("id", "comments")
-    final = last_row(versions, ["id"], ["transaction_id"]).join(comments, "id", "left")
+def _business_tables(store: Store, states: DataFrame, stored: DataFrame) -> dict[str, Change]:
+    history = store.lookup("businesses_version", stored.select("id"))
+    versions = as_versions(states, history.columns, "founds")
+    final = last_row(versions, ["id"], ["transaction_id"]).join(stored.select("id", "comments"), "id", "left")
     return {
-        "businesses": Upsert(final.select(*registry.businesses.columns)),
-        "businesses_version": Upsert(new_versions(registry.businesses_version, versions), VERSION_KEY),
+        "businesses": Upsert(final.select(*stored.columns)),
+        "businesses_version": Upsert(new_versions(history, versions), VERSION_KEY),
     }
 
 
-def _party_and_address_tables(registry: Registry, applied: DataFrame, now: datetime) -> dict[str, Change]:
-    stored_offices = offices.stored_offices(registry.addresses_version)
-    role_changes, office_changes, last_ids = concurrently(
-        registry.spark,
-        lambda: _role_changes(registry, applied, now),
-        lambda: offices.office_changes(stored_offices, offices.filed_offices(applied, offices.ALL_OFFICE_FILINGS)),
-        lambda: records.LastIds.of(registry),
+def _structure_tables(store: Store, applied: DataFrame) -> dict[str, Change]:
+    """The tables that follow from the ledger alone, for the businesses whose new filings bear on them."""
+    bearing = materialize(structures.with_bearing(applied).select("id", *MOMENT, "filing_type", "filing_json"))
+    earlier = store.lookup("filings", bearing.select("business_id")).dropna(subset="transaction_id")
+    filings = materialize(union(structures.with_bearing(earlier).select(*bearing.columns), bearing).hint("rebalance"))
+    shares, translations, resolutions = concurrently(
+        store.spark,
+        lambda: materialize(structures.share_structure_history(filings)),
+        lambda: structures.translation_history(filings),
+        lambda: structures.resolution_register(filings),
     )
-    drafts = records.draft_roles(role_changes, last_ids)
+    tables = {
+        **share_tables(shares),
+        "translations_version": translations,
+        "resolutions": resolutions,
+        "filing_documents": structures.attached_files(filings),
+    }
+    return {name: Upsert(rows, ["business_id"]) for name, rows in tables.items()}
 
-    def merged(stored: DataFrame, changes: DataFrame) -> Upsert:
-        return Upsert(new_versions(stored, materialize(shaped_like(stored, changes))), VERSION_KEY)
 
-    roles, addresses = concurrently(
-        registry.spark,
-        lambda: merged(registry.party_roles_version, records.role_rows(drafts, registry.party_roles_version)),
-        lambda: merged(registry.addresses_version, records.address_rows(drafts, office_changes, last_ids)),
-    )
-    return {"party_roles_version": roles, "addresses_version": addresses}
-
-
-def _role_changes(registry: Registry, applied: DataFrame, now: datetime) -> DataFrame:
-    """Every change to a role, with the transaction that makes it."""
-    amending = applied.where("NOT founds")
-    entries = union(directors.director_entries(amending), directors.restated_boards(amending))
-    boards = parties.starting_roles(registry, "director").select("id", "origin", "business_id", "name")
-    to_boards, to_owners = concurrently(
-        registry.spark,
-        lambda: directors.director_changes(entries, boards, now.date()),
-        lambda: parties.owner_changes(amending, parties.starting_roles(registry, *OWNER_ROLES)),
-    )
-    changes = union(
-        extend(to_boards, position="step"),
-        to_owners,
-        parties.listed_roles(amending).where(one_of("role", ADDED_ROLES)),
-        parties.listed_roles(applied.where("founds")),
-    )
-    return changes.join(applied.selectExpr("id AS filing_id", "transaction_id"), "filing_id")
+def _open_versions(store: Store, table: str, applied: DataFrame) -> DataFrame:
+    """All open versions of each id of which one names a business of the filings."""
+    theirs = store.lookup(table, applied.select("business_id")).where("end_transaction_id IS NULL")
+    return materialize(store.lookup(table, materialize(theirs.select("id"))).where("end_transaction_id IS NULL"))
+
+
+def _role_changes(store: Store, stored: DataFrame, applied: DataFrame, now: datetime, parts: Collection[str]):
+    """Every change that the parts make to a role, with the transaction that makes it."""
+    registry, amending = store.registry().replacing(party_roles_version=stored), applied.where("NOT founds")
+
+    def to_boards() -> DataFrame:
+        entries = union(directors.director_entries(amending), directors.restated_boards(amending))
+        boards = parties.starting_roles(registry, "director").select("id", "origin", "business_id", "name")
+        return extend(directors.director_changes(entries, boards, now.date()), position="step")
+
+    changers = {
+        "directors": to_boards,
+        "owners": lambda: parties.owner_changes(amending, parties.starting_roles(registry, *OWNER_ROLES)),
+        "parties": lambda: extend(parties.listed_roles(applied), if_founding=~one_of("role", ADDED_ROLES)),
+    }
+    changes = union(*concurrently(store.spark, *(changers[part] for part in changers if part in parts)))
+    changes = changes.join(applied.selectExpr("id AS filing_id", "transaction_id", "founds"), "filing_id")
+    return changes.where("founds OR if_founding IS NOT TRUE") if "parties" in parts else changes

@@ -1,41 +1,61 @@
-"""From submission to the filer queue."""
+"""From submission to the filer queue. What these jobs quarantine, no other job applies or releases."""
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartulary.functions.columns import one_of
+from cartulary.functions.columns import first_that_holds, holds, one_of
 from cartulary.functions.messages import FILER_QUEUE, filer_messages
-from cartulary.operators.ledger import unapplied
-from cartulary.operators.primitives.frames import among
+from cartulary.jobs import counters
+from cartulary.jobs.applying import apply_batch
+from cartulary.jobs.backlog import admitted, finish_open_batch
+from cartulary.operators.ledger import is_due, unapplied
+from cartulary.operators.primitives.frames import among, extend, union, upserted
 from cartulary.operators.submissions import REJECTIONS, route_submissions
 from cartulary.operators.validation.verdicts import validate_filings
 from cartulary.session import materialize
-from cartulary.sources.store import Append, Replace, Store
+from cartulary.sources.extracts import read_extract
+from cartulary.sources.store import Append, Change, Replace, Store, Upsert
 
 RELEASE_INTERVAL = timedelta(hours=1)
+QUARANTINED = ("rejected", "invalid", "unlinked")
 
 
-def take_in_filings(store: Store) -> DataFrame:
+def take_in_filings(store: Store, arrivals: str | None = None) -> DataFrame:
     """Route new submissions into ``intake_ledger``, or into ``intake_quarantine`` if they may not be filed.
 
-    A stored submission is not taken in again. A rejected one is judged afresh on every run.
+    ``arrivals`` is a folder whose ``filings`` first join the ledger. A legacy filing from before its business's
+    take-over is completed under the marker's transaction. A stored submission is not taken in again, and a
+    rejected one is judged afresh on every run.
     """
+    if arrivals:
+        new = store.unseen("filings", read_extract(store.spark, arrivals, "filings"), ["id"])
+        store.commit({"filings": Append(new), **counters.cleared_id_marks()})
     registry = store.registry()
-    routed = materialize(
-        route_submissions(store.unseen("intake_ledger", unapplied(registry.filings), ["id"]), registry)
-    )
+    routed = materialize(route_submissions(store.unseen("intake_ledger", unapplied(registry.filings), ["id"]), registry))
     rejected = one_of("outcome", REJECTIONS)
     quarantine = routed.where(rejected).select("id", "business_id", "submitted_type", "outcome", "filing_json")
-    store.commit({"intake_ledger": Append(routed.where(~rejected)), "intake_quarantine": Replace(quarantine)})
+    store.commit(
+        {
+            "intake_ledger": Append(routed.where(~rejected), ranged_by="id"),
+            "intake_quarantine": Replace(quarantine),
+            "filings": Upsert(_taken_over(routed).select(*registry.filings.columns)),
+        }
+    )
     return routed.selectExpr("id AS filing_id", "business_id", "submitted_type", "outcome", "marker_transaction_id")
 
 
 def validate_submissions(store: Store, now: datetime) -> DataFrame:
-    """Split all submissions into ``accepted_filings`` and, with their documents, ``invalid_filings``."""
+    """Split the submissions into ``accepted_filings`` and, with their documents, ``invalid_filings``.
+
+    Those that intake has routed past validation are left out.
+    """
     registry = store.registry()
     submissions = unapplied(registry.filings)
+    if store.has("intake_ledger"):
+        exempt = store.read("intake_ledger").where("outcome IN ('pre_epoch', 'historical')")
+        submissions = among(submissions, exempt.select("id"), "left_anti")
     verdicts = materialize(validate_filings(submissions, registry, now))
     refused = verdicts.where("outcome = 'quarantined'")
     documents = among(submissions, refused.selectExpr("filing_id AS id")).selectExpr("id AS filing_id", "filing_json")
@@ -46,6 +66,46 @@ def validate_submissions(store: Store, now: datetime) -> DataFrame:
     return verdicts
 
 
+def settle_submissions(store: Store, now: datetime) -> DataFrame:
+    """Take every submission the whole way in one commit: route it, validate it, and apply it if it is due.
+
+    All checks judge the tables as they were before. Rejected and invalid filings, and legacy ones that name
+    no legacy event, go to ``settlement_quarantine`` and stay there. Returns each submission's ``outcome``
+    with its business as it now is.
+    """
+    finish_open_batch(store, now)
+    registry = store.registry()
+    judged, ledger_columns = materialize(_judged(store, now)), registry.filings.columns
+    applied = apply_batch(store, judged.where("outcome = 'due'").select(*ledger_columns), now, keep_legacy_identifiers=True)
+    changed = materialize(applied.changes["filings"].rows)
+    # A correction in the batch may have linked and commented on a filing that is taken over here.
+    markers = judged.where("outcome = 'pre_epoch'")
+    marked = upserted(markers.select(*ledger_columns), changed, ["id"])
+    marked = _taken_over(marked.join(markers.select("id", "marker_transaction_id", "is_unlinked"), "id"))
+    quarantine = judged.where(one_of("outcome", QUARANTINED)).withColumnRenamed("id", "filing_id")
+    store.commit(
+        {
+            **applied.changes,
+            "filings": Upsert(upserted(changed, marked.select(*changed.columns), ["id"])),
+            "settlement_quarantine": Upsert(
+                quarantine.select("filing_id", "business_id", "outcome", "reason", "filing_json"), ["filing_id"]
+            ),
+        }
+    )
+
+    after = store.lookup("filings", judged.select("id"))
+    after = after.selectExpr("id", "business_id", "transaction_id IS NOT NULL AS has_transaction")
+    businesses = store.read("businesses").selectExpr("id AS business_id", "legal_name", "state", "last_ar_year")
+    return judged.drop("business_id").join(after, "id").join(businesses, "business_id", "left").selectExpr(
+        "id AS filing_id",
+        "IF(outcome = 'due', IF(has_transaction, 'applied', 'set_aside'), outcome) AS outcome",
+        "reason",
+        "IF(outcome = 'pre_epoch', marker_transaction_id, NULL) AS marker_transaction_id",
+        "has_transaction",
+        *businesses.columns[1:],
+    )
+
+
 def release_due_filings(store: Store, now: datetime, first_run: datetime | None = None) -> DataFrame:
     """Send each paid filing to the filer queue once it is effective, and only once.
 
@@ -56,8 +116,45 @@ def release_due_filings(store: Store, now: datetime, first_run: datetime | None
     wait = F.unix_micros(F.greatest("effective_date", start)) - F.unix_micros(start)
     run = F.timestamp_micros(F.unix_micros(start) + wait + F.pmod(-wait, step))
 
-    paid = store.read("filings").where("status = 'PAID'").selectExpr("id AS filing_id", "business_id", "effective_date")
-    ready = paid.where(F.col("effective_date") <= F.lit(now)).select("filing_id", run.alias("released_at"))
-    released = store.unseen("released_filings", ready.where(F.col("released_at") <= F.lit(now)), ["filing_id"])
-    store.commit({"released_filings": Append(released), FILER_QUEUE: Append(filer_messages(released), "text")})
-    return paid.join(store.read("released_filings"), "filing_id", "left")
+    paid = store.read("filings").where("status = 'PAID'").select("id", "business_id", "effective_date")
+    effective = admitted(store, paid.where(F.col("effective_date") <= F.lit(now)))
+    ready = effective.select(F.col("id").alias("filing_id"), run.alias("released_at"))
+    store.commit(releases(store, ready.where(F.col("released_at") <= F.lit(now))))
+    return paid.withColumnRenamed("id", "filing_id").join(store.read("released_filings"), "filing_id", "left")
+
+
+def releases(store: Store, ready: DataFrame) -> dict[str, Change]:
+    """The changes that announce each ``filing_id`` to the filer at ``released_at``, unless any job already has."""
+    fresh = materialize(store.unseen("released_filings", ready.select("filing_id", "released_at"), ["filing_id"]))
+    return {"released_filings": Append(fresh, ranged_by="filing_id"), FILER_QUEUE: Append(filer_messages(fresh), "text")}
+
+
+def _taken_over(routed: DataFrame) -> DataFrame:
+    """The legacy filings whose effects the take-over already holds, completed under its transaction."""
+    marked = routed.where("marker_transaction_id IS NOT NULL AND NOT is_unlinked")
+    return extend(marked, status="'COMPLETED'", transaction_id="marker_transaction_id")
+
+
+def _judged(store: Store, now: datetime) -> DataFrame:
+    """The submissions with their ``outcome``, which is ``due`` for those to apply, and its ``reason``."""
+    registry = store.registry()
+    submissions, earlier = unapplied(registry.filings), []
+    if store.has("settlement_quarantine"):
+        held = store.read("settlement_quarantine").selectExpr("filing_id AS id", "outcome", "reason")
+        submissions, earlier = submissions.join(held, "id", "left_anti"), [submissions.join(held, "id")]
+    routed = materialize(route_submissions(submissions.hint("rebalance"), registry))
+    verdicts = validate_filings(routed.where("outcome = 'to_validate'"), registry, now)
+    outcomes = {
+        "rejected": one_of("outcome", REJECTIONS),
+        "draft": "outcome = 'draft'",
+        "invalid": "failed_part IS NOT NULL",
+        "unlinked": "is_unlinked",
+        "pre_epoch": "marker_transaction_id IS NOT NULL",
+        "waiting": ~holds(is_due(now)),
+    }
+    fresh = extend(
+        routed.join(verdicts.selectExpr("filing_id AS id", "failed_part"), "id", "left"),
+        outcome=first_that_holds(outcomes, "due"),
+        reason=F.when(outcomes["rejected"], F.col("outcome")).otherwise(F.col("failed_part")),
+    )
+    return union(fresh, *earlier)

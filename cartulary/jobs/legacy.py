@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from cartulary.functions.columns import named
 from cartulary.jobs.applying import load_founded
+from cartulary.jobs.counters import last_ids
 from cartulary.operators.legacy import migration, sync, write_back
 from cartulary.operators.legacy.documents import with_ledger_columns
 from cartulary.operators.primitives.frames import extend, highest, shaped_like, updated
 from cartulary.operators.primitives.ordered import numbered
-from cartulary.operators.replay.founding import last_business_id
 from cartulary.session import concurrently, materialize
 from cartulary.sources.registry import Registry
 from cartulary.sources.store import Append, Change, Mark, Replace, Store, Upsert
@@ -45,10 +45,10 @@ def migrate_firms(store: Store, now: datetime) -> DataFrame:
     failures. A firm whose identifier the registry already has is not loaded a second time.
     """
     registry = store.registry()
-    firms, last_business, last_filing = concurrently(
+    firms, last, last_filing = concurrently(
         store.spark,
         lambda: materialize(migration.extract_firms(registry).drop("parties", "office")),
-        lambda: last_business_id(registry),
+        lambda: last_ids(store),
         lambda: highest(registry.filings.select("id")),
     )
     outcomes = migration.migration_outcomes(firms)
@@ -56,7 +56,7 @@ def migrate_firms(store: Store, now: datetime) -> DataFrame:
     unregistered = firms.where("reason IS NULL").join(registered, "corp_num", "left_anti")
     founded = extend(
         with_ledger_columns(numbered(unregistered, "number", ["event_id"])),
-        business_id=f"number + {last_business}",
+        business_id=f"number + {last.business}",
         filing_id=f"number + {last_filing}",
         identifier="corp_num",
         legal_type="corp_type_cd",
@@ -65,13 +65,11 @@ def migrate_firms(store: Store, now: datetime) -> DataFrame:
     )
     founded = materialize(founded)
     registrations = shaped_like(registry.filings, extend(founded, id="filing_id", filing_type="'registration'"))
-    loaded = load_founded(store, founded, registrations, now)
     processed = outcomes.selectExpr("corp_num", "status AS processed_status")
     statuses = updated(registry.legacy_corporations, processed, "corp_num")
     store.commit(
         {
-            **loaded.changes,
-            "filings": Append(loaded.filings),
+            **load_founded(store, founded, registrations, last, now),
             "legacy_corporations": Upsert(statuses, ["corp_num"]),
             "migration_quarantine": Replace(firms.where("reason IS NOT NULL").select("corp_num", "reason", "document")),
         }
@@ -85,7 +83,8 @@ def pull_legacy_filings(store: Store) -> DataFrame:
     Failed and skipped events go to ``inbound_rejects``. The mark stays before them, so they are retried.
     """
     registry = store.registry()
-    events = materialize(sync.inbound_events(registry, store.mark(INBOUND_MARK)))
+    links = store.read("legacy_links") if store.has("legacy_links") else None
+    events = materialize(sync.inbound_events(registry, store.mark(INBOUND_MARK), links))
     mark = sync.next_mark(events)
     outcomes = events.select("event_id", "corp_num", "business_id", "filing_type", "outcome")
     changes = {
@@ -106,30 +105,36 @@ def push_filings(store: Store) -> DataFrame:
     )
 
 
+def ledger_texts(store: Store) -> DataFrame:
+    """The lines that pushed filings have in the legacy ledger."""
+    noted = store.read("legacy_links").join(store.read("legacy_events").dropna(subset="notation"), "event_id")
+    shown = "filing_id", "legal_filing", "corp_num", "user_id", "notation", "effective_dt AS noted_at"
+    return noted.dropna(subset="legal_filing").selectExpr(*shown)
+
+
 def push_filings_with_records(store: Store, today: date) -> DataFrame:
-    """Like ``push_filings``, but also end and start the legacy records that the filings change.
+    """Like ``push_filings``, but also end and start the legacy records and details that the filings change.
 
-    Parts of corrections that need staff go to ``manual_corrections``. Returns what was written.
+    ``correction_review`` lists what each correction changes. One that touches a record which has since ended
+    changes nothing, and goes to ``manual_corrections`` with those items. Returns what was written.
     """
     registry = store.registry()
     outbound = materialize(sync.outbound_filings(registry))
     sent = outbound.where("outcome = 'sent'")
-    bodies = materialize(write_back.sent_bodies(sent, registry.filings))
-    records, set_aside = write_back.written_records(bodies, registry.legacy_records, today)
-    log = materialize(write_back.write_back_log(sent, records, set_aside))
+    written = write_back.written_rows(sent, registry, today)
+    review = written.review.select("filing_id", "subject.*", "ended", "outcome")
+    for_staff = written.review.where("ended").select("filing_id", "event_id", "corp_num", "subject.*")
     store.commit(
         {
             **_event_changes(registry, outbound),
-            "legacy_records": Upsert(records, ["record_id"]),
-            "legacy_corporations": Upsert(
-                write_back.written_corporations(bodies, registry.legacy_corporations), ["corp_num"]
-            ),
-            "manual_corrections": Append(
-                log.where("action = 'set_aside'").select("filing_id", "event_id", "corp_num", "slot")
-            ),
+            "legacy_records": Upsert(written.records, ["record_id"]),
+            "legacy_details": Upsert(written.details, ["detail_id"]),
+            "legacy_corporations": Upsert(written.corporations, ["corp_num"]),
+            "correction_review": Append(review),
+            "manual_corrections": Append(for_staff),
         }
     )
-    return log
+    return write_back.write_back_log(sent, written)
 
 
 def roll_back_events(
@@ -150,7 +155,7 @@ def _event_changes(registry: Registry, outbound: DataFrame) -> dict[str, Change]
     first_events = sent.groupBy(F.col("filing_id").alias("id")).agg(*named(legacy_event_id="min(event_id)"))
     return {
         "legacy_events": Append(sync.outbound_events(sent, registry.legacy_events)),
-        "legacy_links": Append(sent.select("filing_id", "event_id")),
+        "legacy_links": Append(sent.select("filing_id", "event_id", "legal_filing")),
         "filings": Upsert(updated(registry.filings, first_events)),
         "outbound_rejects": Replace(
             outbound.where("outcome != 'sent'").select("filing_id", "legal_filing", "code", "outcome")

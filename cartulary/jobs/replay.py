@@ -1,29 +1,29 @@
 """Applying the backlog of paid filings.
 
-``replay_ledger`` changes every table. ``apply_filings`` and ``create_businesses`` each consume one
-kind of due filing and change fewer tables. The remaining jobs each work out a single table.
+Every job that completes a filing brings all of its effects. They differ in which due filings they take and in
+what they report. The jobs that write a single part leave their filings due. In any order, and after any
+number of runs, they end in the state that ``replay_ledger`` gives.
 """
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartulary.jobs import applying
-from cartulary.operators.ledger import due
-from cartulary.operators.primitives.frames import union, updated
+from cartulary.codes import FOUNDING_FILINGS
+from cartulary.functions.columns import one_of
+from cartulary.jobs import applying, counters
+from cartulary.jobs.backlog import backlog, finish_open_batch, lacking, of_stored_businesses, reserve
+from cartulary.operators.primitives.frames import among, union, updated
 from cartulary.operators.primitives.versions import VERSION_COLUMNS, VERSION_KEY, new_versions
 from cartulary.operators.replay import annotations, directors, offices, parties, structures
-from cartulary.operators.replay.businesses import (
-    as_versions,
-    business_states,
-    last_transaction,
-    read_effects,
-    with_transactions,
-)
-from cartulary.operators.replay.founding import new_businesses
-from cartulary.session import materialize
-from cartulary.sources.store import Append, Replace, Store, Upsert
+from cartulary.operators.replay.businesses import as_versions, business_states, last_transaction, read_effects
+from cartulary.operators.replay.metadata import recorded_effects
+from cartulary.session import concurrently, materialize
+from cartulary.sources.registry import Registry
+from cartulary.sources.store import Replace, Store, Upsert
 
 # The tables whose rows name the transaction that wrote them.
 TRANSACTION_TABLES = (
@@ -39,37 +39,35 @@ TRANSACTION_TABLES = (
 
 
 def replay_ledger(store: Store, now: datetime) -> DataFrame:
-    """Apply all due filings to all tables in one commit.
+    """Apply all due filings to all tables in one commit. Businesses from the legacy system keep their identifiers.
 
-    Returns one row per due filing: its outcome, and how many rows it wrote to each table.
+    Those that cannot be applied go to ``set_aside_filings``. Returns one row per due filing: its outcome,
+    and how many rows it wrote to each table.
     """
-    effects = materialize(read_effects(due(store.read("filings"), now)))
-    applied = applying.apply_to_registry(store, effects.where("size(legal_filings) > 0"), now)
-    done = applied.filings.selectExpr("id AS filing_id", "business_id", "transaction_id", "status AS outcome")
-    set_aside = _set_aside(effects.join(done, "filing_id", "left_anti"))
-    store.commit({**applied.changes, "set_aside_filings": Replace(set_aside)})
-
-    written = (store.read(name).select("transaction_id", F.lit(name).alias("table")) for name in TRANSACTION_TABLES)
+    taken = _apply_backlog(store, now)
+    done = taken.selectExpr("id AS filing_id", "business_id", "transaction_id", "status AS outcome")
+    set_aside = store.read("set_aside_filings")
+    present = filter(store.has, TRANSACTION_TABLES)
+    written = (store.read(name).select("transaction_id", F.lit(name).alias("table")) for name in present)
     by_this_run = union(*written).join(done, "transaction_id", "left_semi")
     counts = by_this_run.groupBy("transaction_id").pivot("table", list(TRANSACTION_TABLES)).count()
     everything = union(done.join(counts, "transaction_id", "left"), set_aside.withColumnRenamed("reason", "outcome"))
     return everything.select(*done.columns, *TRANSACTION_TABLES).fillna(0, TRANSACTION_TABLES)
 
 
+def record_effects(store: Store, now: datetime) -> DataFrame:
+    """Like ``replay_ledger``, but return what each applied filing's metadata and document now record."""
+    return recorded_effects(_apply_backlog(store, now))
+
+
 def apply_filings(store: Store, now: datetime) -> DataFrame:
-    """Fold the due filings of stored businesses into their rows and history, and complete those filings.
+    """Apply the due filings of stored businesses to all tables, and complete them.
 
     Filings without a legal filing go to ``set_aside_filings``. Returns every business as it now is.
     """
-    registry = store.registry()
-    effects = materialize(read_effects(due(registry.filings, now)))
-    of_stored = effects.join(registry.businesses.selectExpr("id AS business_id"), "business_id")
-    applicable, empty = of_stored.where("size(legal_filings) > 0"), effects.where("size(legal_filings) = 0")
-    applied = applying.apply_to_businesses(store, applicable, now)
-    store.commit({**applied.changes, "set_aside_filings": Replace(_set_aside(empty))})
-
+    counts = _apply_backlog(store, now, stored_only=True).groupBy("business_id").count()
     businesses = store.read("businesses").withColumnRenamed("id", "business_id")
-    return businesses.join(applicable.groupBy("business_id").count(), "business_id", "left").selectExpr(
+    return businesses.join(counts, "business_id", "left").selectExpr(
         "business_id",
         "legal_name",
         "legal_type",
@@ -86,75 +84,63 @@ def apply_filings(store: Store, now: datetime) -> DataFrame:
 
 def create_businesses(store: Store, now: datetime) -> DataFrame:
     """Create a business, with its offices, parties, shares and files, for each due founding filing."""
-    registry = store.registry()
-    batch = due(registry.filings, now)
-    founded = materialize(new_businesses(batch, registry, applying.issued_numbers(store)))
-    linked = updated(batch, founded.selectExpr("filing_id AS id", "business_id"))
-    loaded = applying.load_founded(store, founded, linked, now)
-    store.commit(
-        {
-            **loaded.changes,
-            "filings": Upsert(loaded.filings),
-            **applying.structure_tables(loaded.filings),
-            **applying.number_marks(founded),
-        }
-    )
-    return founded.select(
-        "filing_id", "business_id", "identifier", "legal_name", "legal_type", "state", "founding_date", "naics_code"
-    )
+    founding = backlog(store, now).where(F.col("business_id").isNull() & one_of("filing_type", FOUNDING_FILINGS))
+    applied = applying.apply_batch(store, founding, now)
+    store.commit(applied.changes)
+    return applied.founded.drop("naics_description", "prefix", "number")
 
 
 def extend_business_history(store: Store, now: datetime) -> DataFrame:
-    """Add a business version for each due filing that changes a name, legal type or state.
-
-    ``versioned_filings`` remembers each filing's transaction, so none is versioned twice.
-    """
-    registry = store.registry()
+    """Add a business version for each due filing that changes a name, legal type or state."""
+    filings, registry = lacking(store, "history", now), store.registry()
     versions = registry.businesses_version
-    stored_ids = registry.businesses.selectExpr("id AS business_id")
-    effects = materialize(read_effects(due(registry.filings, now)).join(stored_ids, "business_id"))
-
-    earlier = [store.read("versioned_filings")] if store.has("versioned_filings") else []
-    fresh = store.unseen("versioned_filings", effects.select("filing_id", "effective_date"), ["filing_id"])
-    fresh = with_transactions(fresh, last_transaction(registry.filings, versions, *earlier)).drop("effective_date")
-    changed = business_states(effects, registry.businesses).where("before != struct(legal_name, legal_type, state)")
-    added = new_versions(versions, materialize(as_versions(changed.join(fresh, "filing_id"), versions.columns)))
-    store.commit({"businesses_version": Upsert(added, VERSION_KEY), "versioned_filings": Append(fresh)})
+    placed, last, changes = reserve(store, "history", filings, last_transaction(registry.filings, versions))
+    states = business_states(materialize(read_effects(placed)), registry.businesses)
+    changed = states.where("before != struct(legal_name, legal_type, state)")
+    changed = changed.join(placed.selectExpr("id AS filing_id", "transaction_id"), "filing_id")
+    added = new_versions(versions, materialize(as_versions(changed, versions.columns)))
+    store.commit({**changes, **counters.id_marks(last), "businesses_version": Upsert(added, VERSION_KEY)})
     return store.read("businesses_version").select(*VERSION_COLUMNS, "legal_name", "legal_type", "state")
 
 
 def apply_office_changes(store: Store, now: datetime) -> DataFrame:
-    """Write ``office_addresses``: the stored office addresses with the due filings merged in."""
-    stored = offices.stored_offices(store.read("addresses_version"))
-    filed = offices.filed_offices(due(store.read("filings"), now))
-    merged = _replace(store, "office_addresses", offices.final_offices(stored, filed))
-    return merged.select(*offices.SLOT, "street", "city", "region", "postal_code", "country", "filing_id")
+    """Write the office addresses in due filings to ``addresses_version``. Returns all office addresses."""
+
+    def report(filings: DataFrame, registry: Registry) -> DataFrame:
+        stored = offices.stored_offices(registry.addresses_version)
+        merged = offices.final_offices(stored, offices.filed_offices(filings))
+        return merged.select(*offices.SLOT, "street", "city", "region", "postal_code", "country", "filing_id")
+
+    return _apply_part(store, "offices", now, report)
 
 
 def apply_director_changes(store: Store, now: datetime) -> DataFrame:
-    """Write ``directors``: the serving directors with the due director changes merged in."""
-    registry = store.registry()
-    return _replace(store, "directors", directors.final_directors(due(registry.filings, now), registry, now.date()))
+    """Write the changes that due filings make to boards to ``party_roles_version``. Returns all directors."""
+    return _apply_part(store, "directors", now, partial(directors.final_directors, today=now.date()))
 
 
 def apply_firm_party_changes(store: Store, now: datetime) -> DataFrame:
-    """Write ``firm_owners``: the serving proprietors and partners with the due party lists merged in."""
-    registry = store.registry()
-    return _replace(store, "firm_owners", parties.final_owners(due(registry.filings, now), registry))
+    """Write the party lists in due filings to ``party_roles_version``. Returns all proprietors and partners."""
+    return _apply_part(store, "owners", now, parties.final_owners)
 
 
 def apply_corrections(store: Store, now: datetime) -> DataFrame:
-    """Link due corrections to their originals and comment on both. With its new status, none is due again."""
-    filings = store.read("filings")
-    links = materialize(annotations.correction_links(due(filings, now), filings))
-    corrected = annotations.corrected_filings(annotations.linked_filings(filings, links), links, now)
-    store.commit({"filings": Upsert(corrected)})
+    """Apply due corrections: link each to its original, comment on both, and make what it corrects so.
+
+    The other due filings of a corrected business are applied with them, which keeps their order.
+    """
+    links = materialize(annotations.correction_links(backlog(store, now), partial(store.lookup, "filings")))
+    finish_open_batch(store, now)
+    filings = backlog(store, now)
+    corrections = among(filings, links.selectExpr("filing_id AS id"))
+    batch = union(corrections.where("business_id IS NULL"), among(filings, corrections.select("business_id")))
+    store.commit(applying.apply_batch(store, batch, now).changes)
     return links.drop("submitter_id")
 
 
 def apply_court_orders(store: Store, now: datetime) -> DataFrame:
     """Copy the orders in due filings into order columns of the ledger."""
-    batch = due(store.read("filings"), now)
+    batch = backlog(store, now)
     orders = materialize(annotations.court_orders(batch))
     store.commit({"filings": Upsert(updated(batch, annotations.order_columns(orders)))})
     return orders
@@ -177,9 +163,30 @@ def rebuild_resolutions(store: Store) -> DataFrame:
     return _replace(store, "resolutions", structures.resolution_register(store.read("filings")))
 
 
-def _set_aside(effects: DataFrame) -> DataFrame:
-    reason = "IF(size(legal_filings) = 0, 'no_legal_filing', 'nothing_to_apply_to')"
-    return effects.selectExpr("filing_id", "business_id", f"{reason} AS reason")
+def _apply_backlog(store: Store, now: datetime, stored_only: bool = False) -> DataFrame:
+    """Apply the due filings, or only those of stored businesses. Returns their ledger rows as they now are."""
+    waiting = backlog(store, now).select("id")
+    finish_open_batch(store, now)
+    filings = backlog(store, now)
+    batch = of_stored_businesses(store, filings) if stored_only else filings
+    applied = applying.apply_batch(store, batch, now, keep_legacy_identifiers=True)
+    reason = "IF(size(legal_filings) = 0, 'no_legal_filing', 'nothing_to_apply_to') AS reason"
+    left = read_effects(filings.join(applied.filings.select("id"), "id", "left_anti"))
+    left = left.where("size(legal_filings) = 0") if stored_only else left
+    store.commit({**applied.changes, "set_aside_filings": Replace(left.selectExpr("filing_id", "business_id", reason))})
+    return store.lookup("filings", waiting).where("transaction_id IS NOT NULL")
+
+
+def _apply_part(store: Store, part: str, now: datetime, report: Callable[[DataFrame, Registry], DataFrame]):
+    """Write one part of the due filings, and report on the filings that lacked it and the tables before."""
+    filings = lacking(store, part, now)
+
+    def write() -> None:
+        placed, last, reserved = reserve(store, part, filings)
+        versions, last = applying.party_and_address_tables(store, placed, last, now, [part])
+        store.commit({**reserved, **versions, **counters.id_marks(last)})
+
+    return concurrently(store.spark, partial(report, filings, store.registry()), write)[0]
 
 
 def _replace(store: Store, name: str, rows: DataFrame) -> DataFrame:

@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 
 from cartulary.functions.columns import named
 from cartulary.functions.dates import from_local_time
+from cartulary.functions.messages import EMAIL_QUEUE, EVENT_QUEUE, FILER_QUEUE
+from cartulary.jobs.backlog import parts_written
+from cartulary.jobs.counters import cleared_id_marks
 from cartulary.operators.bundles import belonging_to
 from cartulary.operators.history import VERSION_TABLES
 from cartulary.operators.industries import keyed_edition
-from cartulary.operators.primitives.frames import among, extend, union
+from cartulary.operators.primitives.frames import extend, union
 from cartulary.session import concurrently, materialize
 from cartulary.sources.csv_files import flattened, read_by_header
 from cartulary.sources.extracts import read_extract
 from cartulary.sources.files import Files
-from cartulary.sources.registry import Registry
-from cartulary.sources.schemas import SCHEMAS
+from cartulary.sources.schemas import DERIVED_SCHEMAS, ORDER_COLUMNS, SCHEMAS
 from cartulary.sources.store import Replace, Store, Upsert
 
 LOADED_TABLES = (
@@ -32,6 +34,9 @@ LOADED_TABLES = (
     "legacy_records",
 )
 
+# The other tables that jobs read. They are loaded too, but not accounted for.
+SUPPORTING_TABLES = ("name_requests", "industry_codes", "legacy_details", "registry_contacts")
+
 # Tables that are stored in a folder per month, with the time that decides the month.
 MONTHLY_TABLES = {"filings": "filing_date", "legacy_events": "event_timestmp"}
 ROWS_PER_FILE = 250_000
@@ -44,6 +49,11 @@ BUNDLED_TABLES = {
     "party_roles_version": "last_name",
     "addresses_version": "delivery_instructions",
     "registry_users": "username",
+    "share_classes_version": "name",
+    "share_series_version": "name",
+    "translations_version": "alias",
+    "resolutions": "signatory",
+    "filing_documents": "file_name",
 }
 
 # The two files in which an edition of the industry taxonomy is published.
@@ -51,26 +61,27 @@ STRUCTURE_SCHEMA = "code_level int, code string, class_title string, class_defin
 ELEMENT_SCHEMA = "code string, position int, label string, description string"
 
 
-def load_registry(store: Store, source: str, source_format: str = "parquet") -> DataFrame:
+def load_registry(
+    store: Store, source: str, source_format: str = "parquet", supporting: Sequence[str] = SUPPORTING_TABLES
+) -> DataFrame:
     """Copy an extract or a database into the store, and account for its rows as read back.
 
-    Every table is checked against its declared schema before anything is written. Tables with
-    wall-clock times are converted to UTC and stored as ``<table>_utc``, so that no job mistakes
-    them for the legacy system's own.
+    Every table is checked against its declared schema before anything is written. Tables with wall-clock
+    times are converted to UTC and stored as ``<table>_utc``. The jobs that exchange rows with the legacy
+    system need its own times, so those tables are also kept as they came.
     """
-    tables = concurrently(
-        store.spark, *(partial(read_extract, store.spark, source, name, source_format) for name in LOADED_TABLES)
-    )
-    stored_as, changes = {}, {}
-    for name, rows in zip(LOADED_TABLES, tables):
+    names = (*LOADED_TABLES, *supporting)
+    tables = concurrently(store.spark, *(partial(read_extract, store.spark, source, name, source_format) for name in names))
+    stored_as, changes = {}, cleared_id_marks()
+    for name, rows in zip(names, tables):
         in_utc = {column: from_local_time(column) for column, kind in rows.dtypes if kind == "timestamp_ntz"}
-        stored_as[name], rows = f"{name}_utc" if in_utc else name, rows.withColumns(in_utc)
+        changes[name], stored_as[name], rows = Replace(rows), f"{name}_utc" if in_utc else name, rows.withColumns(in_utc)
         changes[stored_as[name]] = _by_month(rows, MONTHLY_TABLES[name]) if name in MONTHLY_TABLES else Replace(rows)
     store.commit(changes)
 
     def keys(name: str) -> DataFrame:
-        rows = store.read(stored_as[name])
-        period, time = ("period", MONTHLY_TABLES[name]) if name in MONTHLY_TABLES else ("'all'", "timestamp(NULL)")
+        rows, time = store.read(stored_as[name]), MONTHLY_TABLES.get(name, "timestamp(NULL)")
+        period = _month_of(time) if name in MONTHLY_TABLES else "'all'"
         return rows.select(*named(table_name=F.lit(name), period=period, key=f"string({rows.columns[0]})", time=time))
 
     return (
@@ -83,54 +94,82 @@ def load_registry(store: Store, source: str, source_format: str = "parquet") ->
 
 
 def export_bundle(store: Store, businesses: DataFrame, folder: str) -> DataFrame:
-    """Write the businesses and all they refer to as one CSV set per table, replacing an earlier bundle.
+    """Write the businesses and all they own or refer to as one CSV set per table, replacing an earlier bundle.
 
+    Shares, translations, resolutions and attached files are included if the store holds those tables.
     Returns the key of each row as read back, with the length of its main text as a check on it.
     """
-    registry, bundle = store.registry(), Store(store.spark, folder)
-    ids = belonging_to(registry, businesses)
-    ids["registry_users"] = registry.filings.join(ids["filings"], "id").selectExpr("submitter_id AS id").distinct()
-    bundle.commit({name: Replace(flattened(rows), "csv") for name, rows in _picked(registry, ids).items()})
-
-    def read_back(name: str) -> DataFrame:
-        transaction = "transaction_id" if name in VERSION_TABLES else "0L"
-        length = F.length(BUNDLED_TABLES[name])
-        return bundle.read(name).select(
-            *named(table_name=F.lit(name), id="id", transaction_id=transaction, text_length=length)
-        )
-
-    return union(*map(read_back, BUNDLED_TABLES))
+    bundle = Store(store.spark, folder)
+    bundle.commit({name: Replace(flattened(rows), "csv") for name, rows in _bundled(store, businesses).items()})
+    return _contents(bundle)
 
 
 def import_bundle(store: Store, folder: str) -> DataFrame:
-    """Merge a CSV bundle into the store: its rows replace all stored rows with the same id.
+    """Merge a CSV bundle into the store: its rows replace all stored rows with the same id or business.
 
     The folder is an exported bundle, or holds ``<table>.csv`` files or folders. Records that do
     not parse go to ``import_quarantine``. Returns the ``table_name`` and ``id`` of what came in.
     """
 
     def parse(name: str, paths: list[str]) -> DataFrame:
-        return materialize(read_by_header(store.spark, paths, SCHEMAS[name]).withColumn("table_name", F.lit(name)))
+        rows = read_by_header(store.spark, paths, (SCHEMAS | DERIVED_SCHEMAS)[name], optional=ORDER_COLUMNS)
+        return materialize(extend(rows, table_name=F.lit(name), key=_key(name)))
 
     found = _bundle_paths(Store(store.spark, folder))
     parsed = concurrently(store.spark, *(partial(parse, name, paths) for name, paths in found.items()))
-    is_sound = F.expr("problem IS NULL AND id IS NOT NULL")
-    incoming = (rows.where(is_sound).drop("table_name", "problem", "raw_record") for rows in parsed)
-    records = union(*(rows.select("table_name", "id", "problem", "raw_record") for rows in parsed))
-    quarantine = records.where(~is_sound).fillna("missing_id", "problem")
-    store.commit({**dict(zip(found, map(Upsert, incoming))), "import_quarantine": Replace(quarantine)})
+    is_sound = F.expr("problem IS NULL AND key IS NOT NULL")
+    incoming = {
+        name: Upsert(rows.where(is_sound).drop("table_name", "key", "problem", "raw_record"), [_key(name)])
+        for name, rows in zip(found, parsed)
+    }
+    records = union(*(rows.selectExpr("table_name", "key", "key AS id", "problem", "raw_record") for rows in parsed))
+    quarantine = records.where(~is_sound).drop("key").fillna("missing_id", "problem")
+    store.commit({**incoming, "import_quarantine": Replace(quarantine), **cleared_id_marks()})
     return records.where(is_sound).select("table_name", "id").distinct()
 
 
 def purge_businesses(store: Store, businesses: DataFrame) -> DataFrame:
-    """Write a new snapshot without the businesses and their dependent rows. Returns what each id lost."""
+    """Write a new snapshot without the businesses and their dependent rows. Returns what each registry id lost.
+
+    Every table that jobs have derived loses its rows of those businesses or, if it names none, of their filings.
+    """
     registry = store.registry()
     ids = belonging_to(registry, businesses)
-    store.commit({name: Replace(rows) for name, rows in _picked(registry, ids, "left_anti").items()})
+    keys = dict(ids)
+    for name, table in store.written_tables().items():
+        columns = store.read(name).columns if table.format == "parquet" and name not in SCHEMAS else []
+        for column, owner in (("filing_id", "filings"), ("business_id", "businesses")):
+            if column in columns:
+                keys[name] = ids[owner].toDF(column)
+    store.commit({name: Upsert(store.read(name).limit(0), gone.columns, gone) for name, gone in keys.items()})
     deleted = (registry.table(name).join(ids[name], "id").select(F.lit(name).alias("table_name"), "id") for name in ids)
     return union(*deleted).groupBy("table_name", "id").agg(*named(rows_deleted="count(*)"))
 
 
+def transfer_businesses(store: Store, businesses: DataFrame, target: str, folder: str) -> DataFrame:
+    """Move businesses to the store at ``target`` through a bundle in ``folder``: export, import, verify, purge.
+
+    The source is purged only if the target then has as many rows under each key as were exported. Returns what
+    both stores hold per table and key, as read back.
+    """
+    if parts_written(store):
+        raise RuntimeError("Some due filings are applied only in part. Apply them before moving businesses.")
+    leaving, bundle, other = _bundled(store, businesses), Store(store.spark, folder), Store(store.spark, target)
+    bundle.commit({name: Replace(flattened(rows), "csv") for name, rows in leaving.items()})
+    import_bundle(other, folder)
+
+    def counted(contents: DataFrame) -> DataFrame:
+        return contents.groupBy("table_name", "id").agg(*named(row_count="count(*)", text_length="sum(text_length)"))
+
+    arrived = materialize(counted(_contents(other)))
+    if not counted(union(*(_described(name, rows) for name, rows in leaving.items()))).subtract(arrived).isEmpty():
+        raise RuntimeError(f"The store at {target} does not hold what was exported, so nothing was purged.")
+    purge_businesses(store, businesses)
+    both = union(extend(counted(_contents(store)), store="'source'"), extend(arrived, store="'target'"))
+    short_name = F.when(F.col("table_name").isin(*DERIVED_SCHEMAS), F.expr("replace(table_name, '_version')"))
+    return extend(both, table_name=short_name.otherwise(F.col("table_name"))).select("store", *arrived.columns)
+
+
 def load_industry_codes(
     store: Store, structure_csv: str, elements_csv: str, year: int, version: int, encoding: str = "UTF-8"
 ) -> DataFrame:
@@ -165,20 +204,41 @@ def load_industry_codes(
 
 
 def compact_tables(store: Store, tables: Sequence[str]) -> None:
-    """Rewrite tables as one folder each, merging what appends and upserts have added."""
-    store.commit({name: store.compacted(name) for name in tables})
+    """Rewrite tables as one folder each. Queues are refused, because workers count their folders."""
+    if queues := {EMAIL_QUEUE, EVENT_QUEUE, FILER_QUEUE} & set(tables):
+        raise ValueError(f"A queue cannot be compacted: {', '.join(sorted(queues))}.")
+    formats = {name: table.format for name, table in store.written_tables().items()}
+    store.commit({name: Replace(store.read(name).hint("rebalance"), formats.get(name, "parquet")) for name in tables})
+
+
+def _key(name: str) -> str:
+    """The column by which a table's rows travel together."""
+    return "business_id" if name in DERIVED_SCHEMAS else "id"
+
+
+def _bundled(store: Store, businesses: DataFrame) -> dict[str, DataFrame]:
+    """Per table, the rows that go into the businesses' bundle."""
+    registry = store.registry()
+    ids = belonging_to(registry, businesses)
+    ids["registry_users"] = registry.filings.join(ids["filings"], "id").selectExpr("submitter_id AS id").distinct()
+    ids |= {name: ids["businesses"].toDF("business_id") for name in DERIVED_SCHEMAS if store.has(name)}
+    return dict(zip(ids, concurrently(store.spark, *(partial(store.lookup, *wanted) for wanted in ids.items()))))
+
 
+def _contents(store: Store) -> DataFrame:
+    return union(*(_described(name, store.read(name)) for name in BUNDLED_TABLES if store.has(name)))
 
-def _picked(registry: Registry, ids: dict[str, DataFrame], how: str = "left_semi") -> dict[str, DataFrame]:
-    """Per table, the rows with those ids, or with ``left_anti`` all the others."""
-    picks = (partial(among, registry.table(name), chosen, how) for name, chosen in ids.items())
-    return dict(zip(ids, concurrently(registry.spark, *picks)))
+
+def _described(name: str, rows: DataFrame) -> DataFrame:
+    """The key of each row, and the length of its main text."""
+    transaction, length = "transaction_id" if name in VERSION_TABLES else "0L", F.length(BUNDLED_TABLES[name])
+    return rows.select(*named(table_name=F.lit(name), id=_key(name), transaction_id=transaction, text_length=length))
 
 
 def _bundle_paths(bundle: Store) -> dict[str, list[str]]:
     """Where a bundle keeps each table that it has."""
     if bundle.has_commits:
-        return {name: bundle.folders(name) for name in BUNDLED_TABLES}
+        return {name: bundle.folders(name) for name in BUNDLED_TABLES if bundle.has(name)}
     files = Files(bundle.spark, bundle.root)
     found = {name: [path] for name in BUNDLED_TABLES if files.exists(path := f"{bundle.root}/{name}.csv")}
     if not found:
@@ -186,9 +246,13 @@ def _bundle_paths(bundle: Store) -> dict[str, list[str]]:
     return found
 
 
+def _month_of(time: str) -> str:
+    return f"coalesce(date_format({time}, 'yyyy-MM'), 'none')"
+
+
 def _by_month(rows: DataFrame, time: str) -> Replace:
     """One folder per month, each written in as many files as its rows need, however busy the month."""
-    monthly = extend(rows, period=f"coalesce(date_format({time}, 'yyyy-MM'), 'none')")
+    monthly = extend(rows, period=_month_of(time))
     # The calendar bounds this table.
     files = F.broadcast(monthly.groupBy("period").agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("files")))
     writers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartulary.functions.columns import filled, first_that_holds, holds, is_missing, named, one_of
@@ -13,6 +13,7 @@ from cartulary.functions.names import submitted_by_staff, user_display_name
 from cartulary.operators.primitives.frames import extend, union
 from cartulary.operators.primitives.intervals import nearest_below
 from cartulary.operators.primitives.ordered import running_count, scan
+from cartulary.session import materialize
 from cartulary.sources.registry import Registry
 
 PAGE_SIZE = 25
@@ -32,23 +33,38 @@ def applied(filings: DataFrame) -> DataFrame:
 
 def due(filings: DataFrame, now: datetime) -> DataFrame:
     """The backlog: paid submissions whose effective date has come."""
-    return unapplied(filings).where(F.expr("status = 'PAID'") & (F.col("effective_date") <= F.lit(now)))
+    return unapplied(filings).where(is_due(now))
+
+
+def is_due(now: datetime) -> Column:
+    """Of a submission: whether it is paid and its effective date has come."""
+    return F.expr("status = 'PAID'") & (F.col("effective_date") <= F.lit(now))
 
 
 def find_filings(
     filings: DataFrame,
-    keys: DataFrame | None = None,
+    keys: DataFrame,
     statuses: Sequence[str] = (),
     types: Sequence[str] = (),
     since: datetime | None = None,
+    newest_by: Sequence[str] = ("filing_date", "effective_date"),
 ) -> DataFrame:
-    """The filings that match a row of ``keys`` on its columns and pass the filters that are given."""
-    found = filings if keys is None else filings.join(keys, keys.columns, "left_semi").select(*filings.columns)
+    """For each distinct row of ``keys``, the filings that match it on its columns and pass the given filters.
+
+    Returns struct ``lookup`` (the key), ``match_no`` from 1 for the newest, and the filing's columns. A key
+    that finds nothing has one row, with ``match_no`` 0.
+    """
     if statuses:
-        found = found.where(one_of("status", statuses))
+        filings = filings.where(one_of("status", statuses))
     if types:
-        found = found.where(one_of("filing_type", types))
-    return found.where(F.col("filing_date") >= F.lit(since)) if since else found
+        filings = filings.where(one_of("filing_type", types))
+    if since:
+        filings = filings.where(F.col("filing_date") >= F.lit(since))
+    asked = keys.dropna().distinct().withColumn("lookup", F.struct(*keys.columns))
+    found = materialize(filings.join(asked, keys.columns))
+    ranked = scan(found, keys.columns, [*map(newest_first, newest_by), "-id"], match_no=running_count())
+    unanswered = asked.join(found.select(*keys.columns).distinct(), keys.columns, "left_anti")
+    return union(ranked, unanswered.selectExpr("lookup", "0L AS match_no")).select("lookup", "match_no", *filings.columns)
 
 
 def with_parent(rows: DataFrame, filings: DataFrame) -> DataFrame:

@@ -54,5 +54,7 @@ FIRM_FILING_TYPES = {"FRREG": "registration", "FRCHG": "changeOfRegistration"}
 COOPERATIVE_USER, COMPANY_USER = "SVC_COOP", "SVC_CORP"
 
 OFFICE_TYPES = {"RG": "registeredOffice", "RC": "recordsOffice", "FO": "businessOffice"}
+# A custodial office is a detail, not a record.
+ALL_OFFICE_TYPES = {**OFFICE_TYPES, "DS": "custodialOffice"}
 PARTY_ROLES = {"DIR": "Director", "OFF": "Officer", "RCC": "Custodian", "LIQ": "Liquidator", "FCP": "Completing Party"}
 OWNER_LABELS = {"SP": "Proprietor", "GP": "Partner"}

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartulary.codes import COMPANIES, ORDERS
@@ -11,9 +11,9 @@ from cartulary.functions.dates import from_local_time, iso_time
 from cartulary.functions.documents import ADDRESS_FIELDS, ADDRESS_KEYS
 from cartulary.functions.names import legacy_name_key
 from cartulary.operators.legacy.codes import (
+    ALL_OFFICE_TYPES,
     FILING_TYPES,
     FIRM_FILING_TYPES,
-    OFFICE_TYPES,
     OWNER_LABELS,
     PARTY_ROLES,
     TYPE_SETTING_CODES,
@@ -27,26 +27,30 @@ from cartulary.sources.registry import Registry
 UNKNOWN_TYPE = "legacyFiling"
 
 # The collections that the body of each filing type holds. Every document also needs the name.
-_WHOLE_COMPANY = ["offices", "parties", "shares", "translations"]
+_WHOLE_COMPANY = ["offices", "parties", "shares", "series", "translations"]
 SECTIONS = {
-    "alteration": ["shares", "translations"],
+    "alteration": ["shares", "series", "resolutions", "translations"],
     "annualReport": ["offices", "directors"],
     "changeOfAddress": ["offices"],
     "changeOfDirectors": ["directors"],
     "changeOfRegistration": ["offices", "parties", "industry"],
     "correction": _WHOLE_COMPANY,
-    "dissolution": ["keepers"],
+    "dissolution": ["keepers", "custody"],
     "incorporationApplication": _WHOLE_COMPANY,
     "registration": ["offices", "parties", "industry"],
-    "transition": _WHOLE_COMPANY,
-    "voluntaryDissolution": ["keepers"],
+    "transition": [*_WHOLE_COMPANY, "restriction"],
+    "voluntaryDissolution": ["keepers", "custody"],
 }
 
-# The records that each collection is made of.
+# The records and details that each collection is made of.
 SECTION_RECORDS = {
     "name": "kind = 'name' AND type_cd IN ('CO', 'NB')",
     "translations": "kind = 'name' AND type_cd = 'TR'",
-    "offices": "kind = 'office'",
+    "offices": "kind = 'office' AND type_cd != 'DS'",
+    "custody": "kind = 'office' AND type_cd = 'DS'",
+    "series": "kind = 'share_series'",
+    "resolutions": "kind = 'resolution'",
+    "restriction": "kind = 'restriction'",
     "shares": "kind = 'share_class'",
     "industry": "kind = 'description'",
     "parties": "kind = 'party'",
@@ -113,8 +117,11 @@ def party_role_label() -> Column:
     )
 
 
-def legacy_filing_documents(events: DataFrame, registry: Registry) -> DataFrame:
-    """A complete ``document`` for each filing event. An unknown code keeps a body that names the code."""
+def legacy_filing_documents(events: DataFrame, registry: Registry, corrected_id: str = "bigint(NULL)") -> DataFrame:
+    """A complete ``document`` for each filing event. An unknown code keeps a body that names the code.
+
+    A correction has the corrected incorporation beside it, and names the filing ``corrected_id``.
+    """
     typed = extend(events, filing_type=lookup({**FILING_TYPES, **FIRM_FILING_TYPES}, "filing_type_cd"))
     rows = (
         typed.join(registry.legacy_corporations, "corp_num", "left")
@@ -125,8 +132,18 @@ def legacy_filing_documents(events: DataFrame, registry: Registry) -> DataFrame:
     key = F.coalesce("filing_type", F.lit(UNKNOWN_TYPE))
     identifier = F.when(one_of("corp_type_cd", COMPANIES), F.expr("'BC' || corp_num")).otherwise(F.col("corp_num"))
     business = record(identifier=identifier, legalType="corp_type_cd", legalName="name.text_value")
-    parts = F.to_json(document_header(key)), F.to_json(business), key, F.to_json(_body())
-    document = F.format_string('{"filing":{"header":%s,"business":%s,"%s":%s}}', *parts)
+    correction = F.to_json(
+        record(
+            legacyCode="filing_type_cd",
+            correctedFilingId=corrected_id,
+            correctedFilingType="'incorporationApplication'",
+            comment="notation",
+        )
+    )
+    beside = F.format_string('"correction":%s,"incorporationApplication"', correction)
+    opening = F.when(key == "correction", beside).otherwise(F.format_string('"%s"', key))
+    parts = F.to_json(document_header(key)), F.to_json(business), opening, F.to_json(_body())
+    document = F.format_string('{"filing":{"header":%s,"business":%s,%s:%s}}', *parts)
     return rows.select("event_id", "corp_num", "filing_type", document.alias("document"))
 
 
@@ -134,9 +151,11 @@ def _body() -> Column:
     def only_for(types: Iterable[str], value: str) -> Column:
         return F.when(one_of("filing_type", types), F.expr(value))
 
+    gives_name = F.expr("name.is_new OR (name IS NOT NULL AND filing_type = 'correction')")
+    dates = "IF(size(resolution_dates) > 0, resolution_dates, NULL) AS resolutionDates"
     return record(
         legacyCode="filing_type_cd",
-        nameRequest=F.when(F.col("name.is_new"), record(legalName="name.text_value", legalType="corp_type_cd")),
+        nameRequest=F.when(gives_name, record(legalName="name.text_value", legalType="corp_type_cd")),
         annualReportDate=only_for(["annualReport"], "period_end_dt"),
         annualGeneralMeetingDate=only_for(["annualReport"], "agm_date"),
         startDate=only_for(["registration"], "date(recognition_dts)"),
@@ -147,7 +166,9 @@ def _body() -> Column:
         offices="IF(size(offices) > 0, offices, NULL)",
         directors="IF(size(directors) > 0, directors, NULL)",
         parties="IF(size(parties) > 0, parties, NULL)",
-        shareStructure="IF(size(classes) > 0, struct(classes AS shareClasses), NULL)",
+        custodialOffice="custody",
+        hasProvisions="has_provisions",
+        shareStructure=f"IF(size(classes) + size(resolution_dates) > 0, struct(classes AS shareClasses, {dates}), NULL)",
         nameTranslations=only_for([name for name in SECTIONS if "translations" in SECTIONS[name]], "translations"),
     )
 
@@ -174,8 +195,9 @@ def _held_records(events: DataFrame, registry: Registry) -> DataFrame:
     records, legal_types = registry.legacy_records, registry.legacy_corporations.select("corp_num", "corp_type_cd")
     parties = party_spans(records.where("kind = 'party'")).join(legal_types, "corp_num", "left")
     parties = extend(parties, party_name=legacy_name_key(), officer=document_officer(), role=party_role_label())
+    details = registry.legacy_details.withColumnRenamed("detail_id", "record_id")
     spans = extend(
-        union(record_spans(records.where("kind != 'party'")), parties),
+        union(record_spans(union(records.where("kind != 'party'"), details)), parties),
         mailingAddress=document_address("mailing_addr"),
         deliveryAddress=document_address("delivery_addr"),
     )
@@ -215,21 +237,39 @@ def _contents(events: DataFrame, registry: Registry) -> DataFrame:
         hasParValue="shares.par_value_ind <=> 'Y'",
         parValue="shares.par_value_amt",
     )
-    offices = [newest(record(**addresses), f"section = 'offices' AND type_cd = '{code}'") for code in OFFICE_TYPES]
+    series = record(
+        id="string(record_id)",
+        name="text_value",
+        hasMaximumShares="max_share_ind <=> 'N'",
+        maxNumberOfShares="share_quantity",
+        hasRightsOrRestrictions="spec_right_ind <=> 'Y'",
+    )
+
+    # The records of one party become one entry, and so do a class and its series.
+    entry = """CASE WHEN section IN ('parties', 'keepers') THEN 'party/' || party_name
+                    WHEN section = 'series' THEN 'shares/' || class_record_id ELSE section || '/' || record_id END"""
+    held = extend(_held_records(events, registry), entry=entry).dropna(subset="entry")
+    together = Window.partitionBy("event_id", "entry").orderBy("record_id")
+    together = together.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    entries = extend(
+        held,
+        roles=F.collect_list(held_role).over(together),
+        series=F.collect_list(F.when(F.expr("section = 'series'"), series)).over(together),
+        leader=F.min(F.expr("IF(section = 'series', NULL, record_id)")).over(together),
+    ).where("section != 'series' AND record_id = leader")
+
+    offices = [newest(record(**addresses), f"section = 'offices' AND type_cd = '{code}'") for code in ALL_OFFICE_TYPES]
     collections = named(
         name=newest(record(text_value="text_value", is_new="start_event_id = event_id"), "section = 'name'"),
         naics=newest(record(naicsCode="naics_code", naicsDescription="text_value"), "section = 'industry'"),
-        offices=F.map_from_arrays(F.lit(list(OFFICE_TYPES.values())), F.array(*offices)),
+        offices=F.map_from_arrays(F.lit(list(ALL_OFFICE_TYPES.values())), F.array(*offices)),
+        custody=newest(record(**addresses), "section = 'custody'"),
+        has_provisions=newest(F.expr("type_cd <=> 'Y'"), "section = 'restriction'"),
         directors=listed(director, "directors"),
-        roles=listed(record(name="party_name", officer="officer", **addresses, role=held_role), "parties", "keepers"),
-        classes=listed(share_class, "shares"),
+        parties=listed(record(officer="officer", **addresses, roles="roles"), "parties", "keepers"),
+        classes=listed(share_class.withField("series", F.col("series")), "shares"),
+        resolution_dates="sort_array(collect_set(IF(section = 'resolutions', resolution_dt, NULL)))",
         translations=listed(record(id="string(record_id)", name="text_value"), "translations"),
     )
-    return extend(
-        _held_records(events, registry).groupBy("event_id").agg(*collections),
-        offices="map_filter(offices, (office, addresses) -> addresses IS NOT NULL)",
-        parties="""transform(
-            filter(roles, (entry, place) -> array_position(roles.name, entry.name) = place + 1),
-            entry -> struct(entry.officer, entry.mailingAddress, entry.deliveryAddress,
-                            filter(roles, other -> other.name = entry.name).role AS roles))""",
-    )
+    filled_offices = "map_filter(offices, (office, addresses) -> addresses IS NOT NULL)"
+    return extend(entries.groupBy("event_id").agg(*collections), offices=filled_offices)

@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartulary.codes import TAKEOVER_DATE
-from cartulary.functions.columns import lookup, named, one_of
+from cartulary.codes import ORDERS, TAKEOVER_DATE
+from cartulary.functions.columns import filled, lookup, named, one_of
 from cartulary.functions.dates import local_time, wall_clock
 from cartulary.functions.documents import CORRECTION, legal_filings
 from cartulary.functions.names import corporation_number
-from cartulary.functions.strict_json import DATE, FILLED
+from cartulary.functions.strict_json import DATE, FILLED, Keyed
 from cartulary.operators.legacy import codes
 from cartulary.operators.legacy.documents import legacy_filing_documents, with_ledger_columns
 from cartulary.operators.legacy.records import filing_events
@@ -24,10 +24,11 @@ from cartulary.sources.registry import Registry
 INBOUND_TYPES = ("CP", "BC", "ULC", "CC")
 
 
-def inbound_events(registry: Registry, mark: int | None = None) -> DataFrame:
+def inbound_events(registry: Registry, mark: int | None = None, links: DataFrame | None = None) -> DataFrame:
     """Legacy filing events after the mark that the ledger lacks, each ``loaded``, ``failed`` or ``skipped``.
 
     An unknown code fails, and holds back the corporation's later events so that they stay in order.
+    A filing names only its first event, so ``links`` lists the others that the ledger already has.
     """
     events = filing_events(registry.legacy_events).where(F.col("event_timestmp") > wall_clock(TAKEOVER_DATE))
     if mark is not None:
@@ -37,7 +38,9 @@ def inbound_events(registry: Registry, mark: int | None = None) -> DataFrame:
         .agg(F.min("id").alias("business_id"))
         .join(registry.legacy_corporations.where(one_of("corp_type_cd", INBOUND_TYPES)), "corp_num", "left_semi")
     )
-    linked = registry.filings.selectExpr("legacy_event_id AS event_id")
+    linked = registry.filings.selectExpr("legacy_event_id AS event_id").dropna()
+    if links is not None:
+        linked = linked.union(links.select("event_id"))
     pending = events.join(linked, "event_id", "left_anti").join(businesses, "corp_num")
     pending = materialize(extend(pending, filing_type=lookup(codes.FILING_TYPES, "filing_type_cd")))
     return _stopping_at_failure(pending, "corp_num", "event_id", "filing_type IS NULL", "loaded")
@@ -54,9 +57,16 @@ def inbound_filings(loaded: DataFrame, registry: Registry) -> DataFrame:
     theirs = registry.replacing(
         legacy_events=among(registry.legacy_events, corporations),
         legacy_records=among(registry.legacy_records, corporations),
+        legacy_details=among(registry.legacy_details, corporations),
     )
-    documents = legacy_filing_documents(loaded, theirs).select("event_id", "document")
-    rows = numbered(loaded, "id", ["event_id"], highest(registry.filings.select("id"))).join(documents, "event_id")
+    rows = numbered(loaded, "id", ["event_id"], highest(registry.filings.select("id")))
+    # The legacy system can only correct an incorporation, which may itself be among the new rows.
+    stored = among(registry.filings, rows.where("filing_type = 'correction'").select("business_id"))
+    founding = union(*(each.select("id", "business_id", "filing_type") for each in (stored, rows)))
+    founding = founding.where("filing_type = 'incorporationApplication'")
+    rows = rows.join(founding.groupBy("business_id").agg(F.min("id").alias("corrected_id")), "business_id", "left")
+    documents = legacy_filing_documents(rows, theirs, "corrected_id").select("event_id", "document")
+    rows = rows.join(documents, "event_id")
     return shaped_like(registry.filings, extend(with_ledger_columns(rows), status="'PAID'"))
 
 
@@ -69,7 +79,12 @@ def outbound_filings(registry: Registry) -> DataFrame:
     filings = registry.filings
     unlinked = filings.where("status = 'COMPLETED' AND effective_date IS NOT NULL AND legacy_event_id IS NULL")
     unsent = unlinked.where("NOT filing_type <=> 'epoch'")
-    body = {"annualReportDate": DATE, "annualGeneralMeetingDate": DATE, "orderDetails": FILLED, "resolution": FILLED}
+    body = {
+        **dict.fromkeys(("annualReportDate", "annualGeneralMeetingDate"), DATE),
+        **dict.fromkeys(("orderDetails", "resolution", "dissolutionType"), FILLED),
+        "directors": [{}],
+        "offices": Keyed({}),
+    }
     rows = legal_filings(unsent, body, doc={"correction": CORRECTION}).selectExpr(
         "id AS filing_id",
         "legal_filing",
@@ -78,6 +93,7 @@ def outbound_filings(registry: Registry) -> DataFrame:
         "filing_date",
         "effective_date",
         "body",
+        "doc.correction IS NOT NULL AS has_correction",
         "coalesce(doc.correction.correctedFilingId, id) AS original_id",
     )
     originals = filings.selectExpr("id AS original_id", "legacy_event_id AS original_event_id").dropna()
@@ -116,11 +132,29 @@ def outbound_events(sent: DataFrame, legacy_events: DataFrame) -> DataFrame:
         effective_dt=local_time("effective_date"),
         period_end_dt="body.annualReportDate",
         agm_date="body.annualGeneralMeetingDate",
-        notation="coalesce(body.orderDetails, body.resolution, 'Annual report for ' || year(body.annualReportDate))",
+        notation=ledger_text(),
     )
     return shaped_like(legacy_events, rows)
 
 
+def ledger_text() -> Column:
+    """Of a sent legal filing: its line in the legacy ledger, if it has one."""
+    office = r"initcap(regexp_replace(key, r'(?<=.)(?=\p{Lu})', ' '))"
+    moves = f"array_join(transform(sort_array(map_keys(body.offices)), key -> 'Change to the ' || {office} || '.'), ' ')"
+    meeting = "coalesce(string(body.annualGeneralMeetingDate), 'NO AGM HELD IN ' || year(body.annualReportDate))"
+    texts = {
+        "annualReport": f"'ANNUAL REPORT - ' || {meeting}",
+        "changeOfDirectors": "IF(array_size(body.directors) > 0, 'Director change.', NULL)",
+        "changeOfAddress": moves,
+        "transition": moves,
+        "dissolution": "IF(body.dissolutionType = 'voluntary', 'Change to the Custodial Office.', NULL)",
+        "specialResolution": "body.resolution",
+        **dict.fromkeys(ORDERS, "body.orderDetails"),
+    }
+    cases = " ".join(f"WHEN '{legal_filing}' THEN {text}" for legal_filing, text in texts.items())
+    return F.when(~F.col("has_correction"), filled(f"CASE legal_filing {cases} END"))
+
+
 def own_events(
     legacy_events: DataFrame, start: date, end: date, corporations: Sequence[str] = (), filing_codes: Sequence[str] = ()
 ) -> DataFrame:
@@ -150,16 +184,19 @@ class Rollback:
         self._registry = registry
         events = registry.legacy_events.join(undone.selectExpr("event_id", "true AS undone"), "event_id", "left")
         self._events = extend(events.join(self._affected, "corp_num", "left"), deleted="(undone OR dropped) IS TRUE")
-        # Open records have no end event, so they are matched by their own id to keep the nulls apart.
-        ended = registry.legacy_records.join(undone.selectExpr("event_id AS end_event_id"), "end_event_id")
-        records = (
-            registry.legacy_records.join(
-                undone.selectExpr("event_id AS start_event_id", "true AS undone"), "start_event_id", "left"
-            )
-            .join(ended.selectExpr("record_id", "true AS reopened"), "record_id", "left")
+        self._records = self._marked(registry.legacy_records, "record_id", undone)
+        self._details = self._marked(registry.legacy_details, "detail_id", undone)
+
+    def _marked(self, rows: DataFrame, key: str, undone: DataFrame) -> DataFrame:
+        """Add whether each record or detail is ``deleted`` or ``reopened``."""
+        # Open rows have no end event, so they are matched by their own id to keep the nulls apart.
+        ended = rows.join(undone.selectExpr("event_id AS end_event_id"), "end_event_id")
+        marked = (
+            rows.join(undone.selectExpr("event_id AS start_event_id", "true AS undone"), "start_event_id", "left")
+            .join(ended.selectExpr(key, "true AS reopened"), key, "left")
             .join(self._affected, "corp_num", "left")
         )
-        self._records = extend(records, deleted="(undone OR dropped) IS TRUE")
+        return extend(marked, deleted="(undone OR dropped) IS TRUE")
 
     def summary(self) -> DataFrame:
         """Per affected corporation: what it loses, and the dates of its last remaining annual report."""
@@ -181,15 +218,14 @@ class Rollback:
         return events.join(records, "corp_num", "left").fillna(0, ["records_deleted", "records_reopened"])
 
     def tables(self, summary: DataFrame) -> dict[str, DataFrame]:
-        """The three legacy tables afterwards."""
+        """The legacy tables afterwards."""
         corporations = self._registry.legacy_corporations.join(summary, "corp_num", "left").where("dropped IS NOT TRUE")
         remaining = {
             "legacy_corporations": extend(corporations, last_agm_date="IF(lost_report, last_meeting, last_agm_date)"),
             "legacy_events": self._events.where("NOT deleted"),
-            "legacy_records": extend(
-                self._records.where("NOT deleted"), end_event_id="IF(reopened, NULL, end_event_id)"
-            ),
         }
+        for name, rows in (("legacy_records", self._records), ("legacy_details", self._details)):
+            remaining[name] = extend(rows.where("NOT deleted"), end_event_id="IF(reopened, NULL, end_event_id)")
         return {name: rows.select(*self._registry.table(name).columns) for name, rows in remaining.items()}
 
 

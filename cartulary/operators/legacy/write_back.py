@@ -1,10 +1,12 @@
 """Writing sent filings into the legacy tables, where an event ends old records and starts new ones.
 
 Records compete for a *slot* of their corporation, such as its name, one of its offices or its board.
-Most filings replace a whole slot. A director change ends only the records of the names it lists.
+Most filings replace a whole slot. A director change ends only the records of the names it lists,
+and a correction those of its subjects. Details, such as share series, are handled like records.
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from cartulary.codes import NUMBERED_NAME_SUFFIX
 from cartulary.functions.columns import Expr, lookup, named, record
 from cartulary.functions.dates import local_time
 from cartulary.functions.documents import (
+    BOTH_ADDRESSES,
     DIRECTOR,
     NAME_REQUEST,
     OFFICES,
@@ -29,17 +32,20 @@ from cartulary.functions.names import (
     previous_name_key,
     tidy,
 )
-from cartulary.functions.strict_json import DATE, FILLED
-from cartulary.operators.legacy.codes import OFFICE_TYPES, PARTY_ROLES
+from cartulary.functions.strict_json import DATE, FILLED, FLAG
+from cartulary.operators.legacy.codes import ALL_OFFICE_TYPES, PARTY_ROLES
+from cartulary.operators.legacy.corrections import corrected_subjects, record_subject, reviewed, subject
 from cartulary.operators.legacy.records import open_standing
 from cartulary.operators.primitives.frames import among, extend, highest, shaped_like, union
 from cartulary.operators.primitives.ordered import Ordering, following, numbered, preceding, scan
-from cartulary.session import materialize
+from cartulary.session import concurrently, materialize
+from cartulary.sources.registry import Registry
 
 # An alteration freezes the company on the legacy side, so that it is only changed in the registry.
 FROZEN = "C"
 
-_EVENT = ["corp_num", "event_id", "filing_id", "original_event_id", "is_original"]
+_EVENT = ["corp_num", "event_id", "corrects"]
+_DETAIL = "kind IN ('share_series', 'resolution', 'restriction') OR (kind = 'office' AND type_cd <=> 'DS')"
 _BODY = {
     "nameRequest": NAME_REQUEST,
     "legalName": FILLED,
@@ -47,53 +53,63 @@ _BODY = {
     "annualReportDate": DATE,
     "annualGeneralMeetingDate": DATE,
     "dissolutionType": FILLED,
+    "hasProvisions": FLAG,
     "offices": OFFICES,
+    "custodialOffice": BOTH_ADDRESSES,
     "parties": [PARTY],
     "directors": [DIRECTOR],
-    "shareStructure": {"shareClasses": [SHARE_CLASS]},
+    "shareStructure": {"shareClasses": [SHARE_CLASS], "resolutionDates": [DATE]},
     "nameTranslations": TRANSLATIONS,
 }
 
 
-def sent_bodies(sent: DataFrame, filings: DataFrame) -> DataFrame:
-    """The ``body`` of each sent legal filing. A correction also gets a row with the original's."""
-    sides = extend(sent.drop("body"), is_original="explode(array_distinct(array(false, filing_type <=> 'correction')))")
-    sources = extend(sides, id="IF(is_original, original_id, filing_id)")
-    documents = sources.join(among(filings.select("id", "filing_json"), sources.select("id")), "id")
-    return with_bodies(documents, _BODY).selectExpr(
-        *_EVENT, "legal_filing", "filing_type", "legal_type", "effective_date", "bodies[legal_filing] AS body"
+class Written(NamedTuple):
+    """The legacy rows that sent filings add or change, and the review of the corrections among those."""
+
+    records: DataFrame
+    details: DataFrame
+    corporations: DataFrame
+    review: DataFrame
+
+
+def written_rows(sent: DataFrame, registry: Registry, today: date) -> Written:
+    """Replay sent legal filings over the legacy tables. A correction that needs staff changes nothing."""
+    sent = extend(sent.drop("body"), corrects="filing_type <=> 'correction'")
+    is_compared = "corrects AND legal_filing = 'incorporationApplication'"
+    sides = extend(sent, is_original=f"explode(array_distinct(array(false, {is_compared})))")
+    sides = extend(sides, id="IF(is_original, original_id, filing_id)")
+    documents = materialize(sides.join(among(registry.filings.select("id", "filing_json"), sides.select("id")), "id"))
+    details = registry.legacy_details.withColumnRenamed("detail_id", "record_id")
+    all_rows = union(extend(registry.legacy_records, is_detail="false"), extend(details, is_detail="true"))
+    own = "legal_filing", "filing_type", "legal_type", "effective_date", "bodies[legal_filing] AS body"
+    stored, bodies, subjects = concurrently(
+        registry.spark,
+        lambda: materialize(_with_slot(among(all_rows, sent.select("corp_num")))),
+        lambda: materialize(with_bodies(documents.where("NOT is_original"), _BODY).selectExpr(*_EVENT, *own)),
+        lambda: materialize(corrected_subjects(documents.where(is_compared))),
     )
 
-
-def written_records(bodies: DataFrame, stored: DataFrame, today: date) -> tuple[DataFrame, DataFrame]:
-    """The records that the events start or end, and the slots of corrections that are set aside.
-
-    A correction writes only the slots in which it differs from its original. If a later event has
-    already ended what the original put there, staff have to decide what should stand.
-    """
-    filed = (part(bodies) for part in (_names, _translations, _offices, _share_classes, _parties))
-    openings = materialize(_with_slot(union(*filed, _states(bodies, stored, today))))
-    untouched, set_aside = _correction_limits(openings, stored)
-    openings = openings.where("NOT is_original").join(union(untouched, set_aside), ["event_id", "slot"], "left_anti")
-    appointments, departures = _director_changes(bodies.where("NOT is_original"))
-
-    # Custodians and liquidators join those already there. Everything else replaces its slot.
-    replacements = openings.where("slot NOT IN ('party/RCC', 'party/LIQ')").select("corp_num", "event_id", "slot")
-    opened = extend(union(openings.where("position IS NOT NULL"), _with_slot(appointments)), start_event_id="event_id")
-    open_now = _with_slot(among(stored.where("end_event_id IS NULL"), bodies.select("corp_num")))
-    records = _ended(union(open_now, opened), union(replacements.distinct(), departures))
+    parts = _names, _translations, _offices, _share_classes, _share_series, _resolutions, _restrictions, _parties
+    filed = materialize(_with_slot(union(*(part(bodies) for part in parts), _states(bodies, stored, today))))
+    appointments, departures = _director_changes(bodies.where("NOT corrects"))
+    # Custodians, liquidators and resolutions join those already there. Everything else replaces its slot.
+    replacing = filed.where("NOT corrects AND slot NOT IN ('party/RCC', 'party/LIQ', 'resolution')")
+    closings = materialize(union(replacing.select("corp_num", "event_id", "slot").distinct(), departures))
+    opened = extend(union(filed.where("position IS NOT NULL"), _with_slot(appointments)), start_event_id="event_id")
+    records = materialize(_ended(union(stored.where("end_event_id IS NULL"), opened), closings))
+
+    closed_before = extend(stored.where("end_event_id IS NOT NULL"), closed_at="0L")
+    review = reviewed(subjects, union(closed_before, extend(records, closed_at="end_event_id")))
+    records = _corrected(records, review.where("outcome = 'written'"))
     changed = materialize(records.where("record_id IS NULL OR end_event_id IS NOT NULL"))
+    return Written(*_with_ids(changed, registry), _written_corporations(bodies, registry.legacy_corporations), review)
 
-    last_record = highest(stored.select("record_id"))
-    new = numbered(changed.where("record_id IS NULL"), "record_id", ["event_id", "slot", "position"], last_record)
-    return shaped_like(stored, union(changed.where("record_id IS NOT NULL"), new)), set_aside
 
-
-def written_corporations(bodies: DataFrame, corporations: DataFrame) -> DataFrame:
+def _written_corporations(bodies: DataFrame, corporations: DataFrame) -> DataFrame:
     """The corporations that the events create, retype and freeze, or give a new meeting date."""
     altered_type = "IF(legal_filing = 'alteration', body.business.legalType, NULL)"
     changes = (
-        bodies.where("NOT is_original AND corp_num IS NOT NULL")
+        bodies.where("NOT corrects AND corp_num IS NOT NULL")
         .where("legal_filing IN ('incorporationApplication', 'alteration', 'annualReport')")
         .groupBy("corp_num")
         .agg(
@@ -122,20 +138,25 @@ def written_corporations(bodies: DataFrame, corporations: DataFrame) -> DataFram
     ).select(*corporations.columns)
 
 
-def write_back_log(sent: DataFrame, records: DataFrame, set_aside: DataFrame) -> DataFrame:
-    """One row per record that a sent filing ``opened`` or ``closed``, and per slot ``set_aside``."""
-    actions = extend(_with_slot(records), name=legacy_name_key()).selectExpr(
+def write_back_log(sent: DataFrame, written: Written) -> DataFrame:
+    """One row per record or detail that a sent filing ``opened`` or ``closed``, and per subject ``set_aside``."""
+    rows = union(written.records, written.details.withColumnRenamed("detail_id", "record_id"))
+    actions = extend(_with_slot(rows), name=legacy_name_key()).selectExpr(
         "record_id", "slot", "name", "stack(2, 'opened', start_event_id, 'closed', end_event_id) AS (action, event_id)"
     )
-    logged = union(actions, set_aside.selectExpr("event_id", "slot", "'set_aside' AS action"))
+    manual = written.review.where("outcome = 'manual'")
+    set_aside = manual.selectExpr("event_id", "subject.part AS slot", "subject.item AS name", "'set_aside' AS action")
+    logged = union(actions, set_aside)
     return logged.join(sent, "event_id").select(
         "filing_id", "event_id", "corp_num", "action", "slot", "record_id", "name"
     )
 
 
 def _with_slot(records: DataFrame) -> DataFrame:
-    shares_slot = "kind IN ('state', 'share_class') OR (kind = 'name' AND type_cd IN ('CO', 'NB'))"
-    return extend(records, slot=f"IF({shares_slot}, kind, concat_ws('/', kind, type_cd))")
+    slot = """CASE WHEN kind = 'share_series' THEN 'share_class'
+                   WHEN kind IN ('state', 'share_class', 'resolution', 'restriction') THEN kind
+                   WHEN kind = 'name' AND type_cd IN ('CO', 'NB') THEN kind ELSE concat_ws('/', kind, type_cd) END"""
+    return extend(records, slot=slot, subject=record_subject())
 
 
 def _ended(records: DataFrame, closings: DataFrame) -> DataFrame:
@@ -151,27 +172,38 @@ def _ended(records: DataFrame, closings: DataFrame) -> DataFrame:
         marks.where("closing IS NULL"),
         end_event_id="least(replaced, departed).event_id",
         cessation_dt="coalesce(least(replaced, departed).cessation_dt, cessation_dt)",
-    )
+    ).drop("closing", "replaced", "departed")
 
 
-def _correction_limits(openings: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The slots that corrections leave as their originals had them, and those that they may not rewrite."""
-    content = F.to_json(F.struct(*openings.drop(*_EVENT, "position").columns))
-    slots = (
-        openings.where("original_event_id IS NOT NULL")
-        .groupBy("corp_num", "event_id", "filing_id", "original_event_id", "slot", content.alias("content"))
-        .agg(F.expr("min(is_original) != max(is_original)").alias("in_both"))
-        .groupBy("corp_num", "event_id", "filing_id", "original_event_id", "slot")
-        .agg(F.bool_and("in_both").alias("unchanged"))
-    )
-    slots = materialize(slots)
-    ended = _with_slot(stored.where("end_event_id IS NOT NULL")).selectExpr(
-        "start_event_id AS original_event_id", "slot"
-    )
-    return (
-        slots.where("unchanged"),
-        slots.where("NOT unchanged").join(ended, ended.columns, "left_semi").drop("unchanged"),
+def _corrected(records: DataFrame, written: DataFrame) -> DataFrame:
+    """Keep a correction's own records only for its written subjects, whose earlier records it ends."""
+    # Translations are stored in capitals by the registry, and as they were typed by the legacy system.
+    in_capitals = F.when(F.col("subject.part") == "translation", subject("translation", "upper(subject.item)"))
+    spellings = F.array_distinct(F.array_compact(F.array("subject", in_capitals)))
+    closings = written.select("corp_num", "event_id", F.explode(spellings).alias("subject")).distinct()
+    kept = union(records.where("corrects IS NOT TRUE"), records.where("corrects").join(closings, closings.columns))
+    marks = union(kept, extend(closings, closing="event_id"))
+    marks = scan(marks, ["corp_num", "subject"], ["event_id", "closing IS NULL"], corrected_at=following("closing"))
+    return extend(marks.where("closing IS NULL"), end_event_id="least(end_event_id, corrected_at)")
+
+
+def _with_ids(changed: DataFrame, registry: Registry) -> tuple[DataFrame, DataFrame]:
+    """The changed records and details, the new ones numbered after those stored and each series tied to its class."""
+
+    def identified(rows: DataFrame, stored: DataFrame) -> DataFrame:
+        order, last = ["event_id", "slot", "position", "series_position"], highest(stored.select(stored.columns[0]))
+        return union(rows.dropna(subset="record_id"), numbered(rows.where("record_id IS NULL"), "record_id", order, last))
+
+    is_detail = F.expr(f"coalesce(is_detail, {_DETAIL})")
+    records, details = concurrently(
+        registry.spark,
+        lambda: identified(changed.where(~is_detail), registry.legacy_records),
+        lambda: identified(changed.where(is_detail), registry.legacy_details),
     )
+    classes = records.where("kind = 'share_class'").selectExpr("event_id", "slot", "position", "record_id AS new_class")
+    details = details.join(classes, ["event_id", "slot", "position"], "left")
+    details = extend(details, detail_id="record_id", class_record_id="coalesce(new_class, class_record_id)")
+    return shaped_like(registry.legacy_records, records), shaped_like(registry.legacy_details, details)
 
 
 def _records(rows: DataFrame, kind: str, **columns: Expr) -> DataFrame:
@@ -200,11 +232,12 @@ def _translations(bodies: DataFrame) -> DataFrame:
 
 
 def _offices(bodies: DataFrame) -> DataFrame:
+    offices = "IF(body.custodialOffice IS NULL, body.offices, map('custodialOffice', body.custodialOffice))"
     # An annual report only repeats the offices.
     listed = bodies.where("legal_filing != 'annualReport'").selectExpr(
-        "*", "posexplode(body.offices) AS (position, office_type, entry)"
+        "*", f"posexplode({offices}) AS (position, office_type, entry)"
     )
-    office_codes = {office_type: code for code, office_type in OFFICE_TYPES.items()}
+    office_codes = {office_type: code for code, office_type in ALL_OFFICE_TYPES.items()}
     return _records(listed, "office", type_cd=lookup(office_codes, "office_type"), **_addresses()).dropna(
         subset="type_cd"
     )
@@ -221,6 +254,29 @@ def _share_classes(bodies: DataFrame) -> DataFrame:
     return _records(listed, "share_class", text_value="entry.name", shares=shares)
 
 
+def _share_series(bodies: DataFrame) -> DataFrame:
+    classes = bodies.selectExpr("*", "posexplode(body.shareStructure.shareClasses) AS (position, class)")
+    return _records(
+        classes.selectExpr("*", "posexplode(class.series) AS (series_position, entry)"),
+        "share_series",
+        series_position="series_position",
+        text_value="entry.name",
+        max_share_ind="IF(entry.hasMaximumShares, 'N', 'Y')",
+        share_quantity="IF(entry.hasMaximumShares, entry.maxNumberOfShares, NULL)",
+        spec_right_ind="IF(entry.hasRightsOrRestrictions, 'Y', 'N')",
+    )
+
+
+def _resolutions(bodies: DataFrame) -> DataFrame:
+    listed = bodies.selectExpr("*", "posexplode(array_compact(body.shareStructure.resolutionDates)) AS (position, day)")
+    return _records(listed, "resolution", resolution_dt="day")
+
+
+def _restrictions(bodies: DataFrame) -> DataFrame:
+    transitions = bodies.where("legal_filing = 'transition'")
+    return _records(transitions, "restriction", position="0", type_cd="IF(body.hasProvisions, 'Y', 'N')")
+
+
 def _parties(bodies: DataFrame) -> DataFrame:
     listed = bodies.selectExpr("*", "posexplode(body.parties) AS (position, entry)")
     roles = extend(listed, label="explode(array_distinct(entry.roles.roleType))")
@@ -237,7 +293,7 @@ def _states(bodies: DataFrame, stored: DataFrame, today: date) -> DataFrame:
                      WHEN legal_filing = 'incorporationApplication' AND filing_type = legal_filing THEN 'ACT'
                      WHEN legal_filing = 'annualReport' AND year(body.annualReportDate) >= {today.year - 1}
                          THEN 'ACT' END"""
-    wanted = extend(bodies.where("NOT is_original"), wanted=state).dropna(subset="wanted")
+    wanted = extend(bodies.where("NOT corrects"), wanted=state).dropna(subset="wanted")
     changes = (
         scan(wanted, ["corp_num"], ["event_id"], before=preceding("wanted"))
         .join(open_standing(stored), "corp_num", "left")

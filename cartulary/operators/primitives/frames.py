@@ -57,6 +57,11 @@ def updated(stored: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame
     return touched.join(changes, key).select(*dict.fromkeys([*stored.columns, *replaced]))
 
 
+def upserted(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The incoming rows, and the stored rows whose key is not among them."""
+    return union(stored.join(incoming.select(*key), list(key), "left_anti").select(*stored.columns), incoming)
+
+
 def shaped_like(table: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows with exactly the table's columns; those that they lack are null."""
     present = set(rows.columns)

@@ -24,13 +24,13 @@ def differences(pairs: DataFrame, skipped_keys: Sequence[str] = ()) -> DataFrame
     return _walk(start, partial(_compare_level, skipped_keys=skipped_keys), "change IS NOT NULL", DOCUMENT_LEVELS)
 
 
-def leaves(values: DataFrame) -> DataFrame:
+def leaves(values: DataFrame, ordered: bool = False) -> DataFrame:
     """One row per scalar in the variant ``value``: its ``path`` and its canonical JSON ``leaf``.
 
-    All elements of an array share a path, so their order does not show.
+    Unless ``ordered``, all elements of an array share a path, so their order does not show.
     """
     start = extend(values, path="''", leaf="CAST(NULL AS string)")
-    return _walk(start, _unfold_level, "leaf IS NOT NULL", ELEMENT_LEVELS).drop("value")
+    return _walk(start, partial(_unfold_level, ordered=ordered), "leaf IS NOT NULL", ELEMENT_LEVELS).drop("value")
 
 
 def _walk(rows: DataFrame, descend: Callable[[DataFrame], DataFrame], is_done: str, levels: int) -> DataFrame:
@@ -107,14 +107,15 @@ def _compare_level(pairs: DataFrame, skipped_keys: Sequence[str]) -> DataFrame:
     return opened.selectExpr(*others, f"inline({children})")
 
 
-def _unfold_level(nodes: DataFrame) -> DataFrame:
+def _unfold_level(nodes: DataFrame, ordered: bool) -> DataFrame:
     """Replace each object or array by its children, and turn each scalar into a leaf."""
     others = [name for name in nodes.columns if name not in ("path", "value", "leaf")]
+    step = "'[' || place || ']'" if ordered else "'[]'"
     children = f"""
         CASE WHEN fields IS NOT NULL THEN transform(map_entries(fields),
                  field -> named_struct('path', concat(path, '/', field.key), 'value', field.value, 'leaf', leaf))
              WHEN items IS NOT NULL THEN transform(items,
-                 item -> named_struct('path', concat(path, '[]'), 'value', item, 'leaf', leaf))
+                 (item, place) -> named_struct('path', concat(path, {step}), 'value', item, 'leaf', leaf))
              ELSE array(named_struct('path', path, 'value', value, 'leaf', coalesce(leaf, {_canonical("value")})))
         END"""
     return extend(nodes, fields=members("value"), items=_elements("value")).selectExpr(*others, f"inline({children})")

@@ -1,5 +1,6 @@
 """What filings add to the ledger itself: correction links with their comments, and orders."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,17 +11,17 @@ from cartulary.functions.columns import named, none_of, record
 from cartulary.functions.dates import local_date
 from cartulary.functions.documents import CORRECTION, legal_filings, mentioning, with_main_body
 from cartulary.functions.strict_json import TEXT, TIME
-from cartulary.operators.primitives.frames import among, extend, union
+from cartulary.operators.primitives.frames import extend, union
 from cartulary.session import materialize
 
 
-def correction_links(batch: DataFrame, filings: DataFrame) -> DataFrame:
+def correction_links(batch: DataFrame, find_filings: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Each correction with its original and new status. Of several for one original, the last is its parent.
 
     Only a corrected incorporation can be applied as it stands; the others wait for staff.
+    ``find_filings`` gives the ledger rows for a column of ids.
     """
     read = legal_filings(batch, {**CORRECTION, "comment": TEXT}, ["correction"], {"incorporationApplication": {}})
-    originals = filings.selectExpr("id AS original_id", "coalesce(array_size(comments), 0) AS stored_comments")
     corrections = read.select(
         "effective_date",
         "submitter_id",
@@ -32,6 +33,9 @@ def correction_links(batch: DataFrame, filings: DataFrame) -> DataFrame:
             comment="body.comment",
         ),
     )
+    corrections = materialize(corrections)
+    originals = find_filings(corrections.selectExpr("original_id AS id"))
+    originals = originals.selectExpr("id AS original_id", "coalesce(array_size(comments), 0) AS stored_comments")
     corrections = materialize(corrections.join(originals, "original_id", "left"))
     per_original = (
         corrections.where("stored_comments IS NOT NULL")
@@ -50,11 +54,6 @@ def correction_links(batch: DataFrame, filings: DataFrame) -> DataFrame:
     )
 
 
-def linked_filings(filings: DataFrame, links: DataFrame) -> DataFrame:
-    """The ledger rows of the corrections and of their originals."""
-    return among(filings, links.selectExpr("explode(array(filing_id, original_id)) AS id"))
-
-
 def corrected_filings(filings: DataFrame, links: DataFrame, now: datetime) -> DataFrame:
     """The ledger rows that the links change: statuses, parents, and a comment on both filings."""
 

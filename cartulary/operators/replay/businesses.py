@@ -5,14 +5,12 @@ setting so far. A setting is a struct, which tells "set to null" from "left alon
 """
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartulary.codes import INSERT, UPDATE
 from cartulary.functions.columns import Expr, named, record
-from cartulary.functions.dates import iso_time
 from cartulary.functions.documents import INDUSTRY, legal_filing_keys, with_bodies
 from cartulary.functions.names import numbered_name
 from cartulary.functions.strict_json import DATE, FILLED, FLAG
@@ -24,8 +22,9 @@ DUE_ORDER = ("effective_date", "filing_id")
 # Legal filings that rename a business only when they give a name, the last to apply first.
 RENAMING_FILINGS = ("incorporationApplication", "changeOfRegistration", "changeOfName", "conversion")
 
+_INDUSTRY = "bodies['changeOfRegistration'].business.naics"
 _EFFECTS = {
-    "nameRequest": {"legalName": FILLED},
+    "nameRequest": {"legalName": FILLED, "nrNumber": FILLED},
     "legalName": FILLED,
     "business": {"legalType": FILLED, **INDUSTRY},
     "annualReportDate": DATE,
@@ -54,14 +53,16 @@ def with_transactions(effects: DataFrame, after: int) -> DataFrame:
 
 
 def business_states(effects: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Per filing of a stored business: the business's columns after it, and struct ``before``."""
+    """Per filing of a stored business: the business's columns after it, struct ``before`` and ``naics_before``."""
     ordering = Ordering(effects, ["business_id"], DUE_ORDER)
     rows = effects.join(businesses.drop("comments").withColumnRenamed("id", "business_id"), "business_id")
     rows = extend(rows, stored="struct(legal_name, legal_type, state)", report="bodies['annualReport']")
 
-    # The legal type comes first because it decides which date an annual report records.
-    rows = ordering.scan(rows, altered_type=latest("bodies['alteration'].business.legalType"))
-    rows = extend(rows, legal_type="coalesce(altered_type, legal_type)")
+    # These come first: the legal type decides which date an annual report records, and the industry
+    # so far whether a filing changes it.
+    altered_type = latest("bodies['alteration'].business.legalType")
+    rows = ordering.scan(rows, altered_type=altered_type, naics_before=preceding(f"{_INDUSTRY}.naicsCode"))
+    rows = extend(rows, legal_type="nvl(altered_type, legal_type)", naics_before="nvl(naics_before, naics_code)")
     settings = _settings()
     rows = ordering.scan(
         rows,
@@ -75,7 +76,7 @@ def business_states(effects: DataFrame, businesses: DataFrame) -> DataFrame:
     )
     rows = ordering.scan(rows, before=preceding("struct(legal_name, legal_type, state)"))
     kept = [*effects.columns, *businesses.drop("id", "comments").columns]
-    return rows.selectExpr(*kept, "coalesce(before, stored) AS before")
+    return rows.selectExpr(*kept, "naics_before", "coalesce(before, stored) AS before")
 
 
 def as_versions(states: DataFrame, columns: Sequence[str], is_new: str = "false") -> DataFrame:
@@ -84,52 +85,6 @@ def as_versions(states: DataFrame, columns: Sequence[str], is_new: str = "false"
     return changes.select(*(name for name in columns if name != "end_transaction_id"))
 
 
-def completions(effects: DataFrame, states: DataFrame, now: datetime) -> DataFrame:
-    """The ledger columns of applied filings, by ``id``: transaction, status, time and from/to metadata.
-
-    A correction is held for staff unless it carries the corrected incorporation.
-    """
-    outcomes = effects.join(
-        states.select("filing_id", "before", "legal_name", "legal_type", "last_ar_year"), "filing_id", "left"
-    )
-    renamed, retyped = "NOT before.legal_name <=> legal_name", "bodies['alteration'].business.legalType IS NOT NULL"
-    names = {
-        "fromLegalName": f"IF({renamed}, before.legal_name, NULL)",
-        "toLegalName": f"IF({renamed}, legal_name, NULL)",
-    }
-    notes = {
-        "alteration": {
-            **names,
-            "fromLegalType": f"IF({retyped}, before.legal_type, NULL)",
-            "toLegalType": f"IF({retyped}, legal_type, NULL)",
-        },
-        "annualReport": {
-            "annualReportDate": "bodies['annualReport'].annualReportDate",
-            "annualGeneralMeetingDate": "bodies['annualReport'].annualGeneralMeetingDate",
-            "annualReportFilingYear": "last_ar_year",
-        },
-        "dissolution": {"dissolutionType": "bodies['dissolution'].dissolutionType"},
-        **dict.fromkeys(("changeOfName", "changeOfRegistration", "conversion", "correction"), names),
-    }
-    metadata = record(
-        applicationDate=iso_time("effective_date"),
-        legalFilings="legal_filings",
-        **{key: F.when(F.array_contains("legal_filings", key), record(**note)) for key, note in notes.items()},
-    )
-    held = (
-        "array_contains(legal_filings, 'correction') AND NOT array_contains(legal_filings, 'incorporationApplication')"
-    )
-    return outcomes.select(
-        *named(
-            id="filing_id",
-            transaction_id="transaction_id",
-            status=f"IF({held}, 'PENDING_CORRECTION', 'COMPLETED')",
-            completion_date=F.lit(now),
-            meta_data=F.to_json(metadata),
-        )
-    )
-
-
 def _setting(condition: str, value: Expr) -> Column:
     return F.when(F.expr(condition), record(value=value))
 
@@ -142,7 +97,7 @@ def _settings() -> dict[str, Column]:
     name = F.coalesce(
         F.expr(f"coalesce({requested}, bodies['alteration'].nameRequest.legalName)"), numbered_name("identifier")
     )
-    naics = "coalesce(bodies['changeOfRegistration'].business.naics, bodies['conversion'].business.naics)"
+    recodes = f"{_INDUSTRY}.naicsCode IS NOT NULL AND NOT {_INDUSTRY}.naicsCode <=> naics_before"
     report_date = "coalesce(IF(legal_type = 'CP', report.annualGeneralMeetingDate, NULL), report.annualReportDate)"
     return {
         "legal_name": _setting(
@@ -154,6 +109,6 @@ def _settings() -> dict[str, Column]:
         "last_coa_date": _setting("bodies['changeOfAddress'] IS NOT NULL", "effective_date"),
         "last_cod_date": _setting("array_size(bodies['changeOfDirectors'].directors) > 0", "effective_date"),
         "restriction_ind": _setting("bodies['transition'] IS NOT NULL", "bodies['transition'].hasProvisions IS TRUE"),
-        "naics_code": _setting(f"{naics}.naicsCode IS NOT NULL", f"{naics}.naicsCode"),
-        "naics_description": _setting(f"{naics}.naicsCode IS NOT NULL", f"{naics}.naicsDescription"),
+        "naics_code": _setting(recodes, f"{_INDUSTRY}.naicsCode"),
+        "naics_description": _setting(recodes, f"{_INDUSTRY}.naicsDescription"),
     }

@@ -7,32 +7,28 @@ from pyspark.sql import functions as F
 
 from cartulary.codes import CORPORATIONS, FIRMS, FOUNDING_FILINGS
 from cartulary.functions.columns import first_that_holds, lookup, named, one_of
+from cartulary.functions.dates import iso_time
 from cartulary.functions.documents import INDUSTRY, NAME_REQUEST, with_main_body
 from cartulary.functions.names import numbered_name
-from cartulary.functions.strict_json import DATE, FILLED
-from cartulary.operators.primitives.frames import highest, last_row
+from cartulary.functions.strict_json import ANY, DATE, FILLED, Keyed, as_json, json_object, members, read_json
+from cartulary.operators.primitives.frames import among, extend, last_row, union
 from cartulary.operators.primitives.ordered import numbered, running_count, scan
 from cartulary.operators.replay.businesses import DUE_ORDER
-from cartulary.session import concurrently, materialize
-from cartulary.sources.registry import Registry
+from cartulary.session import materialize
 
 # Identifier prefixes with the first number that the registry issues for each.
 FIRST_NUMBERS = {"BC": 1, "CP": 1002395, "FM": 1000000}
 DIGITS = 7
+WELLFORMED = rf"^({'|'.join(FIRST_NUMBERS)})[0-9]{{{DIGITS}}}\z"
 
-
-def last_business_id(registry: Registry) -> int:
-    """The highest business id that is stored or referred to."""
-    return highest(
-        registry.businesses.select("id"),
-        registry.businesses_version.select("id"),
-        registry.filings.select("business_id"),
-    )
+# A new business. It has a number only if the registry gave it its identifier.
+FOUNDED_SCHEMA = """filing_id bigint, business_id bigint, identifier string, legal_name string, legal_type string,
+    state string, founding_date timestamp, naics_code string, naics_description string, prefix string, number bigint"""
 
 
 def last_numbers(businesses: DataFrame, issued: Mapping[str, int]) -> dict[str, int]:
     """Per prefix, the number after which new identifiers continue."""
-    wellformed = businesses.where(F.col("identifier").rlike(rf"^({'|'.join(FIRST_NUMBERS)})[0-9]{{{DIGITS}}}\z"))
+    wellformed = businesses.where(F.col("identifier").rlike(WELLFORMED))
     stored = dict(
         wellformed.groupBy(F.substring("identifier", 1, 2)).agg(F.expr("max(bigint(substr(identifier, 3)))")).collect()
     )
@@ -41,17 +37,23 @@ def last_numbers(businesses: DataFrame, issued: Mapping[str, int]) -> dict[str,
     }
 
 
-def new_businesses(batch: DataFrame, registry: Registry, issued: Mapping[str, int] | None = None) -> DataFrame:
+def new_businesses(
+    batch: DataFrame, businesses: DataFrame, last_id: int, issued: Mapping[str, int], keep_legacy: bool = False
+) -> DataFrame:
     """A business for each founding filing that has none, numbered per prefix without gaps in due order.
 
     ``issued`` holds the last number given out per prefix, in case that business is no longer stored.
+    With ``keep_legacy``, a filing from the legacy system keeps the identifier of its corporation, unless a
+    stored business or an earlier filing has it.
     """
     founding = batch.where(F.col("business_id").isNull() & one_of("filing_type", FOUNDING_FILINGS))
-    read = with_main_body(founding, {"nameRequest": NAME_REQUEST, "startDate": DATE, "business": INDUSTRY})
+    body = {"nameRequest": NAME_REQUEST, "startDate": DATE, "business": INDUSTRY}
+    read = with_main_body(founding, body, {"business": {"identifier": FILLED}})
     requested = read.select(
         *named(
             filing_id="id",
             effective_date="effective_date",
+            identifier="IF(source = 'LEGACY' OR legacy_event_id IS NOT NULL, doc.business.identifier, NULL)",
             legal_name="body.nameRequest.legalName",
             legal_type="body.nameRequest.legalType",
             state="'ACTIVE'",
@@ -62,16 +64,33 @@ def new_businesses(batch: DataFrame, registry: Registry, issued: Mapping[str, in
     )
     prefix = first_that_holds({"CP": "legal_type = 'CP'", "FM": one_of("legal_type", FIRMS)}, "BC")
     requested = materialize(requested.dropna(subset="legal_type").withColumn("prefix", prefix))
+    requested = numbered(requested, "business_id", DUE_ORDER, last_id)
+
+    claims = requested.where(F.col("identifier").rlike(WELLFORMED) & F.lit(keep_legacy))
+    kept = materialize(last_row(_unregistered(claims, businesses), ["identifier"], ["-business_id"]))
+    last_issued = last_numbers(union(businesses.select("identifier"), kept.select("identifier")), issued)
+    others = requested.join(kept.select("filing_id"), "filing_id", "left_anti")
+    ranked = scan(others, ["prefix"], DUE_ORDER, rank=running_count())
+    ranked = ranked.withColumn("number", lookup(last_issued, "prefix") + F.col("rank"))
+    ranked = ranked.withColumn("identifier", F.format_string(f"%s%0{DIGITS}d", "prefix", "number"))
+    return union(ranked, kept).withColumn("legal_name", F.coalesce("legal_name", numbered_name("identifier")))
+
 
-    last_id, last_issued = concurrently(
-        registry.spark, lambda: last_business_id(registry), lambda: last_numbers(registry.businesses, issued or {})
+def with_new_identifiers(filings: DataFrame, founded: DataFrame) -> DataFrame:
+    """The ledger rows, with identifier, legal type and founding date in each document that got a new number."""
+    given = founded.dropna(subset="number").selectExpr(
+        "filing_id AS id", "struct(identifier, legal_type, founding_date) AS given"
     )
-    ranked = scan(numbered(requested, "business_id", DUE_ORDER, last_id), ["prefix"], DUE_ORDER, rank=running_count())
-    return (
-        ranked.withColumn("number", lookup(last_issued, "prefix") + F.col("rank"))
-        .withColumn("identifier", F.format_string(f"%s%0{DIGITS}d", "prefix", "number"))
-        .withColumn("legal_name", F.coalesce("legal_name", numbered_name("identifier")))
+    rows = extend(filings.join(given, "id", "left"), to_edit="IF(given IS NULL, NULL, filing_json)")
+    business = json_object(
+        members(F.try_variant_get("whole.filing", "$.business", "variant")),
+        identifier=as_json("given.identifier"),
+        legalType=as_json("given.legal_type"),
+        foundingDate=as_json(iso_time("given.founding_date")),
     )
+    edited = json_object("whole", filing=json_object(members("whole.filing"), business=business))
+    text = F.when(F.col("given").isNull(), F.col("filing_json")).otherwise(edited)
+    return read_json(rows, "to_edit", whole=Keyed(ANY)).withColumn("filing_json", text).select(*filings.columns)
 
 
 def converted_businesses(batch: DataFrame, businesses: DataFrame, last_id: int) -> DataFrame:
@@ -88,7 +107,10 @@ def converted_businesses(batch: DataFrame, businesses: DataFrame, last_id: int)
         )
     )
     corporations = described.dropna(subset="identifier").where(one_of("legal_type", CORPORATIONS))
-    unregistered = corporations.join(businesses.select("identifier").distinct(), "identifier", "left_anti")
-    return numbered(
-        materialize(last_row(unregistered, ["identifier"], ["-filing_id"])), "business_id", ["filing_id"], last_id
-    )
+    first = last_row(_unregistered(materialize(corporations), businesses), ["identifier"], ["-filing_id"])
+    return numbered(first, "business_id", ["filing_id"], last_id)
+
+
+def _unregistered(rows: DataFrame, businesses: DataFrame) -> DataFrame:
+    """The rows whose ``identifier`` no business has."""
+    return rows.join(among(businesses.select("identifier"), rows.select("identifier")), "identifier", "left_anti")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartulary.codes import DELETE, FILING_ROLES, INSERT, UPDATE
 from cartulary.functions.columns import named, one_of
 from cartulary.functions.names import NAME_COLUMNS
-from cartulary.operators.primitives.frames import extend, highest, last_row, union
+from cartulary.operators.primitives.frames import extend, last_row, union
 from cartulary.operators.primitives.ordered import Ordering, latest, numbered, running_min
 from cartulary.operators.primitives.versions import current
 from cartulary.operators.replay.offices import SLOT
@@ -18,25 +18,37 @@ from cartulary.sources.registry import Registry
 # What a role keeps for life, and what a filing can restate.
 _IDENTITY = ("id", "business_id", "filing_id", "party_id", "role", "appointment_date")
 _DETAILS = (*NAME_COLUMNS, "party_type", "identifier", "email", "delivery_address_id", "mailing_address_id")
+_ROLE_IDS = ("id AS role", "party_id AS party", "greatest(delivery_address_id, mailing_address_id) AS address")
 
 
 class LastIds(NamedTuple):
     """The highest ids that are stored or referred to. New ones continue from them."""
 
+    transaction: int
+    business: int
     role: int
     party: int
     address: int
 
     @classmethod
     def of(cls, registry: Registry) -> "LastIds":
-        """Read them from the version tables."""
-        referred = "greatest(delivery_address_id, mailing_address_id) AS address"
+        """Read them from the tables."""
+        transaction = "transaction_id AS transaction"
         ids = union(
-            registry.party_roles_version.selectExpr("id AS role", "party_id AS party", referred),
-            registry.addresses_version.selectExpr("id AS address"),
+            registry.filings.selectExpr(transaction, "business_id AS business"),
+            registry.businesses.selectExpr("id AS business"),
+            registry.businesses_version.selectExpr(transaction, "id AS business"),
+            registry.party_roles_version.selectExpr(transaction, *_ROLE_IDS),
+            registry.addresses_version.selectExpr(transaction, "id AS address"),
         )
         return cls(*(last or 0 for last in ids.groupBy().max(*cls._fields).first()))
 
+    def after(self, drafts: DataFrame) -> "LastIds":
+        """The highest ids once some drafted roles have taken theirs."""
+        taken = drafts.selectExpr(*_ROLE_IDS)
+        found = zip(taken.columns, taken.groupBy().max().first())
+        return self._replace(**{name: max(value or 0, getattr(self, name)) for name, value in found})
+
 
 def draft_roles(changes: DataFrame, last: LastIds) -> DataFrame:
     """Role changes, which must have a ``transaction_id``, as if each inserted a new role.
@@ -87,17 +99,18 @@ def role_rows(drafts: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def address_rows(drafts: DataFrame, offices: DataFrame, last: LastIds) -> DataFrame:
-    """One row per address and transaction: the drafted roles' addresses, and the office changes."""
+def home_rows(drafts: DataFrame) -> DataFrame:
+    """One row for each address of the drafted roles."""
     both = "stack(2, delivery_address_id, 'delivery', delivery, mailing_address_id, 'mailing', mailing)"
     homes = drafts.selectExpr("transaction_id", "operation_type", f"{both} AS (id, address_type, address)")
+    return homes.where("address IS NOT NULL").select("*", "address.*")
+
 
-    offices = materialize(offices)
-    new_slots = offices.where("address_id IS NULL").groupBy(SLOT).agg(F.min("transaction_id").alias("inserted_at"))
-    new_ids = numbered(new_slots, "new_id", SLOT, max(last.address, highest(homes.select("id"))))
-    slots = extend(
-        offices.join(new_ids, SLOT, "left"),
+def office_rows(changes: DataFrame, last_id: int) -> DataFrame:
+    """One row per office address and transaction. The changes are read more than once."""
+    new_slots = changes.where("address_id IS NULL").groupBy(SLOT).agg(F.min("transaction_id").alias("inserted_at"))
+    return extend(
+        changes.join(numbered(new_slots, "new_id", SLOT, last_id), SLOT, "left"),
         id="coalesce(address_id, new_id)",
         operation_type=f"IF(address IS NULL, {DELETE}, IF(transaction_id = inserted_at, {INSERT}, {UPDATE}))",
-    )
-    return union(homes.where("address IS NOT NULL"), slots).select("*", "address.*")
+    ).select("*", "address.*")

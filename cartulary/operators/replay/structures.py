@@ -25,10 +25,13 @@ from cartulary.session import materialize
 STRUCTURE_FILINGS = ("incorporationApplication", "transition", "conversion", "alteration")
 LEDGER_ORDER = ("transaction_id", "id")
 
+# A document without any of these keys adds nothing to the tables in this module.
+BEARING_KEYS = ("shareStructure", "nameTranslations", "specialResolution", "FileKey")
+
 
 def with_bearing(filings: DataFrame) -> DataFrame:
     """The filings that may matter to any of the tables in this module."""
-    return mentioning(filings, ["shareStructure", "nameTranslations", "specialResolution", "FileKey"])
+    return mentioning(filings, BEARING_KEYS)
 
 
 def with_structure(filings: DataFrame, share_class: dict) -> DataFrame:

@@ -8,7 +8,7 @@ from cartulary.functions.columns import first_that_holds, holds, lookup, named,
 from cartulary.functions.dates import from_local_time, local_date
 from cartulary.functions.documents import legal_filing_keys, with_bodies, with_document
 from cartulary.functions.names import submitted_by_staff
-from cartulary.functions.strict_json import DATE, FILLED, FLAG, TEXT, TIME
+from cartulary.functions.strict_json import DATE, FILLED, FLAG, INTEGER, TEXT, TIME
 from cartulary.operators.businesses import permitted_filings
 from cartulary.operators.primitives.frames import extend
 from cartulary.sources.registry import Registry
@@ -42,6 +42,7 @@ def route_submissions(submissions: DataFrame, registry: Registry) -> DataFrame:
 
     Drafts, and filings from before the registry took the business over, skip validation. A legacy
     filing of that kind is already part of the take-over, whose ``marker_transaction_id`` it gets.
+    ``is_unlinked`` marks a legacy filing that names no legacy event.
     """
     markers = (
         registry.filings.where("status = 'EPOCH'")
@@ -50,7 +51,8 @@ def route_submissions(submissions: DataFrame, registry: Registry) -> DataFrame:
         .where("markers = 1")
     )
     businesses = registry.businesses.selectExpr("id AS business_id", "struct(state, admin_freeze) AS business")
-    read = with_document(submissions, {"header": {"name": FILLED, "date": DATE, "source": TEXT}})
+    header = {"name": FILLED, "date": DATE, "source": TEXT, "legacyIds": [INTEGER]}
+    read = with_document(submissions, {"header": header})
     known = read.join(businesses, "business_id", "left").join(markers, "business_id", "left")
     outcomes = {
         "unreadable": "doc.header.name IS NULL",
@@ -64,11 +66,13 @@ def route_submissions(submissions: DataFrame, registry: Registry) -> DataFrame:
         "historical": f"doc.header.source = 'LEGACY' AND doc.header.date < DATE '{TAKEOVER_DATE}'",
     }
     routed = extend(known, submitted_type="doc.header.name", outcome=first_that_holds(outcomes, "to_validate"))
+    first_event = "coalesce(legacy_event_id, array_min(doc.header.legacyIds))"
     return routed.selectExpr(
         *submissions.columns,
         "submitted_type",
         "outcome",
         "IF(outcome = 'pre_epoch' AND doc.header.source = 'LEGACY', marker, NULL) AS marker_transaction_id",
+        f"doc.header.source <=> 'LEGACY' AND {first_event} IS NULL AS is_unlinked",
     )
 
 

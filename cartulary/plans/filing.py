@@ -1,12 +1,19 @@
 """Taking filings in and presenting them."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartulary.functions.messages import decode
 from cartulary.jobs import intake
 from cartulary.operators import ledger, name_requests, outputs, submissions
+from cartulary.operators.primitives.frames import union
 from cartulary.plans.defaults import NOW, TODAY, fresh_store, registry_in
+from cartulary.session import concurrently, materialize
+
+A_YEAR_AGO = datetime(TODAY.year - 1, TODAY.month, TODAY.day, tzinfo=UTC)
+RENAMING_TYPES = ("alteration", "correction", "changeOfName", "specialResolution")
 
 
 def filing_intake(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,6 +21,34 @@ def filing_intake(spark: SparkSession, folder: str) -> DataFrame:
     return intake.take_in_filings(fresh_store(spark, folder))
 
 
+def settle_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Take every submission through intake and validation, and apply those that pass and are due."""
+    return intake.settle_submissions(fresh_store(spark, folder), NOW)
+
+
+def filing_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The filings that the queues ask for, and each business's recent, unfinished and renaming ones, newest first."""
+    registry = registry_in(spark, folder)
+    shown = ("business_id", "filing_type", "status", "filing_date")
+    filings = registry.filings.select("id", "payment_id", "temp_reg", "effective_date", *shown)
+    asked = materialize(decode(registry.queue_messages.where("subject IN ('filer', 'payment')")).drop("payload"))
+    businesses = registry.businesses.selectExpr("id AS business_id")
+    lookups = {
+        "id": (filings, asked.where("subject = 'filer'").select("message.filing.id")),
+        "payment": (filings, asked.where("subject = 'payment'").selectExpr("message.paymentToken.id AS payment_id")),
+        "temporary": (filings, filings.select("temp_reg").where("temp_reg != ''")),
+        "status": (filings, businesses, ["PAID", "COMPLETED"], [], A_YEAR_AGO),
+        "incomplete": (filings.where("status != 'COMPLETED'"), businesses, [], ["annualReport"]),
+        "types": (filings, businesses, ["COMPLETED"], RENAMING_TYPES, None, ["effective_date"]),
+    }
+
+    def answer(name: str) -> DataFrame:
+        labels = f"'{name}' AS lookup_by", f"string(lookup.{lookups[name][1].columns[0]}) AS lookup_key"
+        return ledger.find_filings(*lookups[name]).selectExpr(*labels, "match_no", "id AS filing_id", *shown)
+
+    return union(*concurrently(spark, *(partial(answer, name) for name in lookups)))
+
+
 def release_due_filings(spark: SparkSession, folder: str) -> DataFrame:
     """When the hourly runs of the coming week release each paid filing."""
     return intake.release_due_filings(fresh_store(spark, folder), NOW + timedelta(days=7), first_run=NOW)

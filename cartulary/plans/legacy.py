@@ -79,6 +79,20 @@ def legacy_write_back(spark: SparkSession, folder: str) -> DataFrame:
     return legacy.push_filings_with_records(fresh_store(spark, folder), TODAY)
 
 
+def legacy_ledger_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The line of text that each sent filing gets in the legacy ledger."""
+    store = fresh_store(spark, folder)
+    legacy.push_filings(store)
+    return legacy.ledger_texts(store)
+
+
+def legacy_correction_review(spark: SparkSession, folder: str) -> DataFrame:
+    """What each sent correction changes on the legacy side, and whether staff have to do it."""
+    store = fresh_store(spark, folder)
+    legacy.push_filings_with_records(store, TODAY)
+    return store.read("correction_review")
+
+
 def legacy_rollback(spark: SparkSession, folder: str) -> DataFrame:
     """What each corporation loses when the registry's recent events are undone."""
     return legacy.roll_back_events(fresh_store(spark, folder), ROLLBACK_START, TODAY)

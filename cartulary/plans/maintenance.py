@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartulary.jobs import backfills, transfer
+from cartulary.jobs import backfills, replay, transfer
 from cartulary.plans.defaults import fresh_store
 from cartulary.session import work_folder
 
@@ -24,6 +24,15 @@ def business_purge(spark: SparkSession, folder: str) -> DataFrame:
     return transfer.purge_businesses(store, store.read("businesses").where("state = 'HISTORICAL'"))
 
 
+def business_transfer(spark: SparkSession, folder: str) -> DataFrame:
+    """Move all benefit companies, with their shares, translations and resolutions, to an empty store."""
+    store = fresh_store(spark, folder)
+    for rebuild in (replay.rebuild_share_structures, replay.rebuild_translations, replay.rebuild_resolutions):
+        rebuild(store)
+    companies = store.read("businesses").where("legal_type = 'BEN'")
+    return transfer.transfer_businesses(store, companies, work_folder(spark), work_folder(spark))
+
+
 def tax_id_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Fill in missing tax numbers."""
     return backfills.backfill_tax_ids(fresh_store(spark, folder))

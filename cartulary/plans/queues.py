@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartulary.plans.defaults import NOW, fresh_store
-from cartulary.streaming import decoding, emails, filer, payments, tax
+from cartulary.streaming import chain, decoding, emails, filer, payments, tax
 
 
 def message_decode_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +38,17 @@ def email_tracker_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def notification_outbox_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The notices to send, with their recipients."""
-    return emails.build_notices(fresh_store(spark, folder))
+    return emails.build_notices(fresh_store(spark, folder), NOW)
+
+
+def service_notice_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The reminders and other service notices to send, with their recipients."""
+    return emails.build_service_notices(fresh_store(spark, folder), NOW)
+
+
+def payment_to_notice_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paid filing, taken through the filer to its notices."""
+    return chain.follow_payments(fresh_store(spark, folder), NOW)
 
 
 def tax_change_request_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,11 @@ def full_ledger_replay(spark: SparkSession, folder: str) -> DataFrame:
     return replay.replay_ledger(fresh_store(spark, folder), NOW)
 
 
+def applied_filing_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """What applying the backlog recorded on each filing."""
+    return replay.record_effects(fresh_store(spark, folder), NOW)
+
+
 def create_businesses(spark: SparkSession, folder: str) -> DataFrame:
     """The businesses that due incorporations and registrations create."""
     return replay.create_businesses(fresh_store(spark, folder), NOW)

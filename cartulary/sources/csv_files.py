@@ -26,9 +26,12 @@ def flattened(rows: DataFrame) -> DataFrame:
     return rows.withColumns({field.name: F.to_json(field.name, _TIMES) for field in rows.schema if _is_nested(field)})
 
 
-def read_by_header(spark: SparkSession, paths: str | list[str], schema: str, encoding: str = "UTF-8") -> DataFrame:
+def read_by_header(
+    spark: SparkSession, paths: str | list[str], schema: str, encoding: str = "UTF-8", optional: str | None = None
+) -> DataFrame:
     """Read CSV files into a declared schema, matching columns by name; absent ones are null.
 
+    The columns of the schema ``optional`` are read only if the files have them.
     Two more columns describe records that do not parse, and are null for the others: ``problem``
     is ``malformed_record`` or ``invalid_<column>``, and ``raw_record`` is what the file held.
     """
@@ -40,7 +43,8 @@ def read_by_header(spark: SparkSession, paths: str | list[str], schema: str, enc
     )
 
     values, problems = [], {"malformed_record": F.col(_UNPARSED).isNotNull()}
-    for field in StructType.fromDDL(schema):
+    present = [field for field in StructType.fromDDL(optional) if field.name in header] if optional else []
+    for field in StructType.fromDDL(schema).fields + present:
         value = _typed(field) if field.name in header else F.lit(None).cast(field.dataType)
         values.append(value.alias(field.name))
         if field.name in header and field.dataType != StringType():

@@ -1,9 +1,13 @@
 """Small control files on whichever file system Spark writes to."""
 
 import uuid
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+# Unlike that of HDFS, a rename on a local disk replaces its target, so threads take turns.
+_renaming = Lock()
+
 
 class Files:
     """The few Hadoop file operations that DataFrame readers and writers do not offer."""
@@ -16,6 +20,15 @@ class Files:
         """Whether a file or folder is there."""
         return self._system.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def subfolders(self, folder: str) -> list[str]:
+        """The folders directly inside one, in name order."""
+        found = (status for status in self._system.listStatus(self._path(folder)) if status.isDirectory())
+        return sorted(status.getPath().toString() for status in found)
+
     def absolute(self, path: str) -> str:
         """The path with its scheme, independent of the working directory."""
         return self._system.makeQualified(self._path(path)).toString()
@@ -36,5 +49,6 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._system.rename(draft, self._path(path)):
-            raise FileExistsError(f"Another writer created {path} first.")
+        with _renaming:
+            if self.exists(path) or not self._system.rename(draft, self._path(path)):
+                raise FileExistsError(f"Another writer created {path} first.")

@@ -29,6 +29,8 @@ class Registry:
     legacy_corporations: DataFrame
     legacy_events: DataFrame
     legacy_records: DataFrame
+    legacy_details: DataFrame
+    registry_contacts: DataFrame
 
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
         self.spark = configure(spark)

@@ -59,4 +59,25 @@ SCHEMAS = {
         mailing_addr {LEGACY_ADDRESS}, delivery_addr {LEGACY_ADDRESS},
         shares struct<max_share_ind: string, share_quantity: bigint, par_value_ind: string,
                       par_value_amt: double>""",
+    "legacy_details": f"""
+        detail_id bigint, corp_num string, start_event_id bigint, end_event_id bigint, kind string,
+        type_cd string, text_value string, class_record_id bigint, max_share_ind string, share_quantity bigint,
+        spec_right_ind string, resolution_dt date, mailing_addr {LEGACY_ADDRESS}, delivery_addr {LEGACY_ADDRESS}""",
+    "registry_contacts": "id bigint, identifier string, email string",
+}
+
+# The columns that applying adds to the ledger.
+ORDER_COLUMNS = "file_number string, effect_of_order string, order_details string, order_date timestamp"
+
+_FILED = "filing_id bigint, business_id bigint, transaction_id bigint"
+_SHARES = f"{_FILED}, end_transaction_id bigint, class_position int, name string, max_shares bigint"
+
+# The tables that are replayed from the ledger. Each row belongs to one business.
+DERIVED_SCHEMAS = {
+    "share_classes_version": f"{_SHARES}, par_value double, currency string, special_rights boolean",
+    "share_series_version": f"{_SHARES}, series_position int, special_rights boolean",
+    "translations_version": f"{_FILED}, end_transaction_id bigint, alias string, ended_by string",
+    "resolutions": f"""{_FILED}, position int, resolution_no bigint, resolution_date date, signing_date date,
+        signatory string, text_length int""",
+    "filing_documents": f"{_FILED}, type string, file_key string, file_name string, content_type string",
 }

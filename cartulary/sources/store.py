@@ -2,33 +2,39 @@
 
 A commit writes new folders and then one new manifest, so all its tables become visible together
 and a job that stops midway leaves the previous state intact. Nothing is overwritten or deleted.
-A table that no job has touched is read from the source extract, and an upsert writes only the
-rows that changed, so a small batch never rewrites the ledger.
+Reading a table is always a plain scan. A table that is changed by key has one folder per range of
+keys, and a change or a lookup touches only the ranges of its keys.
 """
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from copy import copy
 from dataclasses import asdict, dataclass, replace
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartulary.session import concurrently, configure
+from cartulary.operators.primitives.frames import MAX_BROADCAST_BYTES, union
+from cartulary.session import concurrently, configure, materialize
 from cartulary.sources import csv_files
 from cartulary.sources.files import Files
 from cartulary.sources.registry import Registry, table_path
 from cartulary.sources.schemas import SCHEMAS
 
-# Each patch costs readers a join, so a table's patches are merged when it has this many.
-MAX_PATCHES = 4
+RANGE_BYTES_SETTING = "spark.cartulary.rangeBytes"
+DEFAULT_RANGE_BYTES = 128 * 2**20
+# Ranges wrap around after this many, which bounds a table's folders and what is collected about them.
+MAX_RANGES = 2**17
+_RANGE = "key_range"
 
 
 @dataclass(frozen=True)
 class Replace:
-    """The rows become the whole table."""
+    """The rows become the whole table. The columns ``partition_by`` only name its subfolders."""
 
     rows: DataFrame
     format: str = "parquet"
@@ -37,25 +43,27 @@ class Replace:
 
 @dataclass(frozen=True)
 class Append:
-    """The rows, whose keys must be new, are added to the table."""
+    """The rows are added to the table, which is kept in ranges of the column ``ranged_by`` if one is named."""
 
     rows: DataFrame
     format: str = "parquet"
+    ranged_by: str | None = None
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """The rows replace all stored rows that share their key."""
+    """The rows replace all stored rows that share their key, or the key of a row in ``scope``."""
 
     rows: DataFrame
     key: Sequence[str] = ("id",)
+    scope: DataFrame | None = None
 
 
 @dataclass(frozen=True)
 class Mark:
-    """A number that is kept with the tables, such as how far a job has got."""
+    """A number that is kept with the tables, such as how far a job has got. None clears it."""
 
-    value: int
+    value: int | None
 
 
 Change = Replace | Append | Upsert | Mark
@@ -63,24 +71,23 @@ Change = Replace | Append | Upsert | Mark
 
 @dataclass(frozen=True)
 class Table:
-    """A table's entry in the manifest. Its rows are those of its folders, overridden by key by its patches."""
+    """A table's entry in the manifest."""
 
     schema: str
-    folders: Sequence[str]
+    folders: list[str]
     format: str = "parquet"
-    partition_by: Sequence[str] = ()
-    patches: Sequence[str] = ()
-    key: Sequence[str] = ()
-
+    ranged_by: str | None = None
+    keys_per_range: int = 0
 
-def upserted(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The incoming rows, and the stored rows whose key is not among them."""
-    kept = stored.join(incoming, list(key), "left_anti").select(*stored.columns)
-    return kept.unionByName(incoming, allowMissingColumns=True)
+    def key_range(self) -> Column:
+        """A row's range. It follows the number that ends the key, so recent keys lie together."""
+        if not self.ranged_by:
+            return F.lit("0")
+        return F.expr(f"{_number_in(self.ranged_by)} DIV {self.keys_per_range} % {MAX_RANGES}")
 
 
 class Store:
-    """The tables under ``root``. One job writes at a time.
+    """The tables under ``root``.
 
     A new store starts out as its ``source``: an extract, or another store as it is at that moment.
     """
@@ -90,14 +97,13 @@ class Store:
         self._files = Files(spark, root)
         self.root = self._files.absolute(root)
         self.source: str | None = None
-        self._tables: dict[str, Table] = {}
-        self._marks: dict[str, int] = {}
+        self._entries: dict[str, Table | int | None] = {}
+        self._consulted: set[str] = set()
         self._version = 0
         self.refresh()
         if source and not self.has_commits:
             base = Store(spark, source)
-            self.source = base.source if base.has_commits else base.root
-            self._tables, self._marks = base._tables, base._marks
+            self.source, self._entries = base.source if base.has_commits else base.root, base._entries
 
     @property
     def has_commits(self) -> bool:
@@ -108,14 +114,19 @@ class Store:
         """Move on to the latest commit, in growing strides so that a long history is not listed."""
         latest, stride = self._version, 1
         while stride:
-            if self._files.exists(self._manifest_path(latest + stride)):
+            if self._files.exists(self.manifest_path(f"{latest + stride:010d}")):
                 latest, stride = latest + stride, stride * 2
             else:
                 stride //= 2
         if latest != self._version:
-            manifest = json.loads(self._files.read(self._manifest_path(latest)))
-            self._tables = {name: Table(**entry) for name, entry in manifest["tables"].items()}
-            self._version, self.source, self._marks = latest, manifest["source"], manifest["marks"]
+            manifest = json.loads(self._files.read(self.manifest_path(f"{latest:010d}")))
+            self._version, self.source = latest, manifest["source"]
+            entries = manifest["entries"].items()
+            self._entries = {name: Table(**entry) if isinstance(entry, dict) else entry for name, entry in entries}
+
+    def manifest_path(self, name: str) -> str:
+        """Where a manifest is; with ``*``, a pattern for all."""
+        return f"{self.root}/_manifests/{name}.json"
 
     def registry(self) -> Registry:
         """The registry's tables as they are now; later commits do not change what it reads."""
@@ -123,92 +134,143 @@ class Store:
 
     def has(self, name: str) -> bool:
         """Whether the table exists."""
-        return name in self._tables or (name in SCHEMAS and self.source is not None)
+        self._consulted.add(name)
+        return name in self._entries or (name in SCHEMAS and self.source is not None)
+
+    def written_tables(self) -> dict[str, Table]:
+        """The tables that jobs have written."""
+        return {name: entry for name, entry in self._entries.items() if isinstance(entry, Table)}
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
-        table = self._table(name)
-        rows = self._scan(table, table.folders)
-        return upserted(rows, self._patch_rows(table), table.key) if table.patches else rows
+        return self._scan(self._table(name))
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table, report or feed, oldest first."""
-        return [*self._table(name).folders, *self._table(name).patches] if self.has(name) else []
+        return self._table(name).folders if self.has(name) else []
 
     def mark(self, name: str) -> int | None:
         """The value of a mark, if it has one."""
-        return self._marks.get(name)
+        return self._entries[name] if self.has(name) else None
+
+    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a table that agree with a row of ``keys`` on all its columns. The keys are read twice."""
+        stored, keys, _ = self._near(self._table(name), keys)
+        return stored.join(keys, keys.columns, "left_semi").select(*stored.columns)
 
     def unseen(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key the table does not hold yet."""
-        return rows.join(self.read(name), list(key), "left_anti").select(*rows.columns) if self.has(name) else rows
-
-    def compacted(self, name: str) -> Replace:
-        """The change that rewrites a table as one folder, in its present format and layout."""
-        table = self._table(name)
-        return Replace(self.read(name).hint("rebalance", *table.partition_by), table.format, table.partition_by)
+        if not self.folders(name):
+            return rows
+        seen = self.lookup(name, rows.select(*key)).select(*key)
+        return rows.join(seen, list(key), "left_anti").select(*rows.columns)
 
     def commit(self, changes: Mapping[str, Change]) -> None:
-        """Write the changes, then make them all visible in one step."""
-        marks = self._marks | {name: change.value for name, change in changes.items() if isinstance(change, Mark)}
-        names = [name for name, change in changes.items() if not isinstance(change, Mark)]
-        written = concurrently(self.spark, *(partial(self._write, name, changes[name]) for name in names))
-        tables = self._tables | dict(zip(names, written))
-        manifest = {"source": self.source, "tables": tables, "marks": marks}
-        self._files.create(self._manifest_path(self._version + 1), json.dumps(manifest, indent=1, default=asdict))
-        self._version, self._tables, self._marks = self._version + 1, tables, marks
-
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.root}/_manifests/{version:010d}.json"
+        """Write the changes, then make them all visible in one step.
+
+        Raises ``FileExistsError`` if another writer has since changed anything that this one has used.
+        """
+        written = concurrently(self.spark, *(partial(self._write, *change) for change in changes.items()))
+        while changes:
+            before, entries = self._entries, self._entries | dict(zip(changes, written))
+            manifest = json.dumps({"source": self.source, "entries": entries}, indent=1, default=asdict)
+            try:
+                self._files.create(self.manifest_path(f"{self._version + 1:010d}"), manifest)
+            except FileExistsError:
+                self.refresh()
+                if any(self._entries.get(name) != before.get(name) for name in {*self._consulted, *changes}):
+                    raise
+            else:
+                self._version, self._entries = self._version + 1, entries
+                return
+
+    def transact(self, work: Callable[[], Mapping[str, Change]]) -> None:
+        """Commit what ``work`` makes of the latest state, starting over if another writer gets in its way."""
+        while True:
+            self.refresh()
+            self._consulted.clear()
+            with suppress(FileExistsError):
+                return self.commit(work())
 
     def _table(self, name: str) -> Table:
         if not self.has(name):
             raise KeyError(f"The store at {self.root} has no table {name!r}.")
-        return self._tables.get(name) or Table(SCHEMAS[name], [table_path(self.source, name)])
+        return self._entries.get(name) or Table(SCHEMAS[name], [table_path(self.source, name)])
 
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, table: Table) -> DataFrame:
         options = csv_files.READ_OPTIONS if table.format == "csv" else {}
-        reader = self.spark.read.format(table.format).schema(table.schema).options(**options)
-        # Only a table's first folder is partitioned, and Spark cannot read both layouts in one scan.
-        if table.partition_by and len(folders) > 1:
-            return reader.load(folders[0]).unionByName(reader.load(list(folders[1:])))
-        return reader.load(list(folders))
-
-    def _patch_rows(self, table: Table) -> DataFrame:
-        return reduce(partial(upserted, key=table.key), (self._scan(table, [folder]) for folder in table.patches))
-
-    def _write(self, name: str, change: Change) -> Table:
-        """Write one change to a new folder and return the table's next manifest entry."""
-        folder = f"{self.root}/{name}/{self._version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        rows, table = self._planned(name, change, folder)
-        options = csv_files.WRITE_OPTIONS if table.format == "csv" else {}
-        partition_by = list(table.partition_by) if folder == table.folders[0] else []
-        rows.write.save(folder, table.format, partitionBy=partition_by or None, **options)
-        return table
-
-    def _planned(self, name: str, change: Change, folder: str) -> tuple[DataFrame, Table]:
-        """The rows that a change puts in its folder, and the table once they are there."""
-        rows = change.rows
+        return self.spark.read.load(table.folders, table.format, table.schema, recursiveFileLookup=True, **options)
+
+    def _near(self, table: Table, keys: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+        """The rows of the folders that may hold the keys, the keys (broadcast if small), and the other folders."""
+        is_cut = table.ranged_by in keys.columns
+        size = F.sum(16 + F.octet_length(F.concat_ws("", *keys.columns)))
+        sizes = dict(keys.groupBy(table.key_range() if is_cut else F.lit("all")).agg(size).collect())
+        near = {path for path in table.folders if (int(path.rpartition("=")[2]) if is_cut else "all") in sizes}
+        measured = F.broadcast(keys) if sum(sizes.values()) <= MAX_BROADCAST_BYTES else keys.distinct()
+        far = [path for path in table.folders if path not in near]
+        return self._scan(replace(table, folders=sorted(near))), measured, far
+
+    def _write(self, name: str, change: Change) -> Table | int | None:
+        """Write one change to a new folder and return its next manifest entry."""
+        if isinstance(change, Mark):
+            return change.value
+        rows, folder = change.rows, f"{self.root}/{name}/{self._version + 1:010d}-{uuid.uuid4().hex[:8]}"
         if isinstance(change, Replace):
-            return rows, Table(_schema(rows), [folder], change.format, change.partition_by)
-        if not self.has(name):
-            return rows, Table(_schema(rows), [folder], change.format if isinstance(change, Append) else "parquet")
-
-        stored = self._table(name)
-        table = replace(stored, schema=_schema(rows, stored.schema))
-        if isinstance(change, Append):
-            return rows, replace(table, folders=[*stored.folders, folder])
-        if stored.patches and list(stored.key) != list(change.key):
-            return upserted(self.read(name), rows, change.key), replace(table, folders=[folder], patches=[])
-        if len(stored.patches) >= MAX_PATCHES:
-            return upserted(self._patch_rows(stored), rows, change.key), replace(table, patches=[folder])
-        return rows, replace(table, patches=[*stored.patches, folder], key=change.key)
+            options = csv_files.WRITE_OPTIONS if change.format == "csv" else {}
+            rows.write.save(folder, change.format, partitionBy=list(change.partition_by) or None, **options)
+            return Table(_schema(rows.drop(*change.partition_by)), [folder], change.format)
+        stored = self._table(name) if self.has(name) else Table("", [])
+        stored = replace(stored, schema=_schema(rows, stored.schema))
+        if isinstance(change, Append) and change.format == "text":
+            rows.write.text(folder)
+            written = [folder] if self._files.size(folder) else []
+            return replace(stored, folders=stored.folders + written, format="text")
+        table, rows = self._merged(stored, change)
+        if rows is None:
+            return table
+        rows.write.parquet(folder, partitionBy=_RANGE)
+        return replace(table, folders=table.folders + self._files.subfolders(folder))
+
+    def _merged(self, stored: Table, change: Append | Upsert) -> tuple[Table, DataFrame | None]:
+        """The table with the folders that a change leaves alone, and the rows of those that replace the others."""
+        key = list(change.key) if isinstance(change, Upsert) else []
+        columns = key or [change.ranged_by or stored.ranged_by]
+
+        def placed(rows: DataFrame, table: Table, gather: bool = True) -> DataFrame:
+            rows, by = rows.withColumn(_RANGE, table.key_range()), [_RANGE] if table.ranged_by else []
+            return rows.hint("rebalance", *by) if gather else rows
+
+        if not (stored.folders and columns[0]):
+            return stored, placed(change.rows, stored)
+        rows = keys = materialize(change.rows)
+        if key and change.scope is not None:
+            keys = union(rows.select(*key), change.scope.select(*key))
+        near, keys, far = self._near(stored, keys.select(*columns))
+        if far == stored.folders and not stored.ranged_by:
+            return stored, None
+        table = stored if far or stored.ranged_by in columns else self._cut(stored, columns[0])
+        kept = near.join(keys, key, "left_anti") if key else near
+        # Stored rows are shuffled only when their table is first cut into ranges.
+        return replace(table, folders=far), union(placed(kept, table, gather=table != stored), placed(rows, table))
+
+    def _cut(self, table: Table, column: str) -> Table:
+        """The table in ranges of a column, as wide as the density of its keys suggests; a small one is one range."""
+        range_bytes = int(self.spark.conf.get(RANGE_BYTES_SETTING, str(DEFAULT_RANGE_BYTES)))
+        ranges = sum(map(self._files.size, table.folders)) // range_bytes
+        if ranges < 2:
+            return replace(table, ranged_by=None, keys_per_range=0)
+        bulk = self._scan(table).selectExpr(f"approx_percentile({_number_in(column)}, array(0.01, 0.99))")
+        low, high = bulk.first()[0] or (0, 0)
+        return replace(table, ranged_by=column, keys_per_range=(high - low) // ranges + 1)
+
+
+def _number_in(key: str) -> str:
+    return f"coalesce(try_cast(regexp_extract(string({key}), '[0-9]{{1,18}}$', 0) AS bigint), 0)"
 
 
 def _schema(rows: DataFrame, stored: str = "") -> str:
     """A stored schema, if any, followed by the columns that only the rows have."""
     known = StructType.fromDDL(stored) if stored else StructType()
-    return (
-        StructType(known.fields + [field for field in rows.schema.toNullable() if field.name not in known.names])
-        .toDDL()
-    )
+    added = [field for field in rows.schema.toNullable() if field.name not in known.names]
+    return StructType(known.fields + added).toDDL()

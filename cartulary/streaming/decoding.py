@@ -17,7 +17,8 @@ def decode_messages(store: Store, feed: Feed = Feed()) -> DataFrame:
         decoded = deliveries.where("verdict = 'ok'")
         tables = {
             f"{subject}_messages": Append(
-                decoded.where(F.col("subject") == subject).select(*DELIVERY, "reference", *named(**columns))
+                decoded.where(F.col("subject") == subject).select(*DELIVERY, "reference", *named(**columns)),
+                ranged_by="seq",
             )
             for subject, columns in SUBJECT_COLUMNS.items()
         }

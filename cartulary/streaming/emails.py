@@ -1,14 +1,16 @@
 """Workers on the email queue. They keep records of what to send; nothing is sent from here."""
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartulary.functions.columns import named, one_of, or_empty, sorted_set
-from cartulary.functions.documents import ROLE_TYPES, with_bodies
-from cartulary.functions.messages import AFFILIATION_EVENT, NAME_REQUEST_EVENT
-from cartulary.functions.strict_json import FILLED
-from cartulary.operators.primitives.frames import among, extend
-from cartulary.sources.registry import Registry
+from cartulary.functions.columns import first_that_holds, named, one_of
+from cartulary.functions.messages import AFFILIATION_EVENT, EMAIL_QUEUE, NAME_REQUEST_EVENT
+from cartulary.operators import notices
+from cartulary.operators.primitives.frames import extend, last_row, union
+from cartulary.session import concurrently, materialize
 from cartulary.sources.store import Append, Change, Store, Upsert
 from cartulary.streaming.runner import Feed, consume, quarantine, with_stored
 
@@ -25,6 +27,9 @@ NOTIFIED_FILINGS = (
     "registration",
 )
 
+# What a notice about a name request can be for. Any other is a receipt.
+NAME_REQUEST_OPTIONS = ("before-expiry", "expired", "renewal", "upgrade", "refund")
+
 ERROR_LENGTH = 1000
 NOTICE_KEY = ["filing_id", "notice_type", "stage"]
 
@@ -42,17 +47,23 @@ def track_emails(store: Store, feed: Feed = Feed()) -> DataFrame:
         )
         keyed = keyed.dropna(subset="message_key")
         tracked = _tracked(with_stored(store, "email_attempts", keyed, ["message_key"]))
-        return {"email_attempts": Append(keyed), "email_tracker": Upsert(tracked, ["message_key"])}
+        attempts = Append(keyed, ranged_by="message_key")
+        return {"email_attempts": attempts, "email_tracker": Upsert(tracked, ["message_key"])}
 
     consume(store, feed, "email_tracker", ["email"], handle)
     return store.read("email_tracker")
 
 
-def build_notices(store: Store, feed: Feed = Feed()) -> DataFrame:
-    """Keep ``notification_outbox``: one notice per filing, type and stage, with its recipients."""
+def build_notices(
+    store: Store, now: datetime | None = None, to_listed_contacts: bool = False, feed: Feed = Feed()
+) -> DataFrame:
+    """Keep ``notification_outbox``: one notice per filing, type and stage, with its recipients.
+
+    Messages come from the feed and from the store's own email queue. With ``to_listed_contacts``, the
+    notices of filings that name nobody go to the business's listed contact.
+    """
 
     def handle(deliveries: DataFrame) -> dict[str, Change]:
-        registry = store.registry()
         about_filings = (
             extend(
                 deliveries,
@@ -68,46 +79,81 @@ def build_notices(store: Store, feed: Feed = Feed()) -> DataFrame:
             .groupBy(NOTICE_KEY)
             .agg(F.min("received_at").alias("first_received_at"))
         )
-        notices = (
-            with_stored(store, "notification_outbox", with_recipients(requests, registry), NOTICE_KEY)
+        filings = materialize(store.lookup("filings", about_filings.selectExpr("filing_id AS id")))
+        addressed = materialize(notices.filing_recipients(requests, filings, store.lookup, to_listed_contacts))
+        merged = (
+            with_stored(store, "notification_outbox", addressed, NOTICE_KEY)
             .groupBy(NOTICE_KEY)
             .agg(*named(recipients="min_by(recipients, first_received_at)", first_received_at="min(first_received_at)"))
         )
-        unknown = about_filings.join(registry.filings, F.expr("filing_id = id"), "left_anti")
+        unknown = about_filings.join(filings, F.expr("filing_id = id"), "left_anti")
         return {
-            "notification_outbox": Upsert(notices, NOTICE_KEY),
+            "notification_outbox": Upsert(merged, NOTICE_KEY),
             "notification_quarantine": quarantine(deliveries, unknown.where("verdict = 'ok'"), "'unknown_filing'"),
         }
 
-    consume(store, feed, "notices", ["email"], handle)
+    consume(store, feed, "notices", ["email"], handle, EMAIL_QUEUE, now)
     return store.read("notification_outbox")
 
 
-def with_recipients(notices: DataFrame, registry: Registry) -> DataFrame:
-    """The notices of known filings, with the addresses in the document that each goes to."""
-    submitters = registry.registry_users.where("email != ''").selectExpr("id AS submitter_id", "email")
-    filings = among(registry.filings, notices.selectExpr("filing_id AS id")).selectExpr(
-        "id AS filing_id", "submitter_id", "submitter_roles", "filing_json"
-    )
-    shape = {"contactPoint": {"email": FILLED}, "parties": [{"officer": {"email": FILLED}, "roles": ROLE_TYPES}]}
-    addressed = extend(
-        with_bodies(notices.join(filings, "filing_id"), shape),
-        body="bodies[IF(notice_type = 'correction', 'incorporationApplication', notice_type)]",
-        to_contact="""notice_type IN ('alteration', 'changeOfRegistration', 'correction', 'incorporationApplication')
-                      OR (notice_type = 'registration' AND stage = 'COMPLETED')""",
-        to_roles="""CASE WHEN notice_type = 'dissolution' THEN array('Custodian')
-                         WHEN notice_type IN ('incorporationApplication', 'registration') AND stage = 'PAID'
-                             THEN array('Completing Party')
-                         WHEN notice_type IN ('registration', 'changeOfRegistration')
-                             THEN array('Completing Party', 'Proprietor', 'Partner') END""",
-        to_submitter="notice_type = 'dissolution' AND contains(submitter_roles, 'staff') IS NOT TRUE",
-    )
-    recipients = F.concat(
-        F.expr("array(IF(to_contact, body.contactPoint.email, NULL), IF(to_submitter, email, NULL))"),
-        or_empty("filter(body.parties, party -> arrays_overlap(party.roles.roleType, to_roles)).officer.email"),
-    )
-    return addressed.join(submitters, "submitter_id", "left").select(
-        *notices.columns, sorted_set(recipients).alias("recipients")
+def build_service_notices(store: Store, now: datetime | None = None, feed: Feed = Feed()) -> DataFrame:
+    """Keep ``service_outbox``: reminders, business numbers, name requests, affiliations and partner information.
+
+    Messages come from the feed and from the store's own email queue. The earliest delivery of a message
+    decides, however late it arrives, and ``service_requests`` remembers it. One that names an unknown business,
+    filing or request has no notice and goes to ``service_quarantine``.
+    """
+    addressers = {
+        ("reminder",): notices.reminder_recipients,
+        ("business_number",): notices.founder_recipients,
+        ("mras", "affiliation"): notices.applicant_recipients,
+        ("name_request",): notices.name_request_recipients,
+    }
+
+    def handle(deliveries: DataFrame) -> dict[str, Change]:
+        keyed = deliveries.withColumn("message_key", _message_key())
+        requests = with_stored(store, "service_requests", _service_requests(keyed), ["message_key"])
+        requests = materialize(last_row(requests, ["message_key"], ["-unix_micros(first_received_at)", "-seq"]))
+
+        def addressed(kinds: tuple[str, ...]) -> DataFrame:
+            return materialize(addressers[kinds](requests.where(one_of("kind", kinds)), store.lookup))
+
+        known = union(*concurrently(store.spark, *(partial(addressed, kinds) for kinds in addressers)))
+        shown = "message_key", "kind", "identifier", "detail", "recipients", "first_received_at"
+        unknown = keyed.join(requests.select("message_key").join(known, "message_key", "left_anti"), "message_key")
+        return {
+            "service_requests": Upsert(requests, ["message_key"]),
+            "service_outbox": Upsert(requests.join(known, "message_key").select(*shown), ["message_key"], requests),
+            "service_quarantine": quarantine(deliveries, unknown, "'unknown_reference'"),
+        }
+
+    consume(store, feed, "service_notices", ["email"], handle, EMAIL_QUEUE, now)
+    return store.read("service_outbox")
+
+
+def _service_requests(keyed: DataFrame) -> DataFrame:
+    """The keyed deliveries that ask for a service notice: its ``kind`` and ``detail``, and what they name."""
+    kinds = {
+        "name_request": F.col("message.type") == NAME_REQUEST_EVENT,
+        "affiliation": F.col("message.type") == AFFILIATION_EVENT,
+        "business_number": "message.email.type = 'businessNumber'",
+        "reminder": "message.email.type = 'annualReport' AND message.email.option = 'reminder'",
+        "mras": "message.email.type = 'incorporationApplication' AND message.email.option = 'mras'",
+    }
+    option = F.col("message.data.request.option")
+    purpose = F.when(one_of(option, NAME_REQUEST_OPTIONS), option).otherwise("receipt")
+    detail = F.when(kinds["name_request"], purpose).when(F.col("kind") == "reminder", F.col("message.email.arYear"))
+    return extend(keyed, kind=first_that_holds(kinds)).dropna(subset=["message_key", "kind"]).select(
+        "message_key",
+        "kind",
+        "seq",
+        *named(
+            first_received_at="received_at",
+            detail=detail,
+            business_id="message.email.businessId",
+            filing_id="IF(kind = 'mras', message.email.filingId, message.data.filing.header.filingId)",
+            named="IF(kind = 'name_request', message.identifier, message.email.identifier)",
+        ),
     )
 
 

@@ -4,20 +4,23 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from cartulary.functions.columns import first_that_holds, named
+from cartulary.codes import FOUNDING_FILINGS
+from cartulary.functions.columns import first_that_holds, holds, named, one_of
 from cartulary.functions.documents import legal_filing_keys, with_bodies
 from cartulary.functions.messages import (
     EMAIL_QUEUE,
     EVENT_QUEUE,
+    FILER_QUEUE,
     SUBJECT_COLUMNS,
     event_messages,
     filing_emails,
     with_event,
 )
-from cartulary.jobs.applying import apply_to_businesses, apply_to_registry
-from cartulary.operators.ledger import due, unapplied
-from cartulary.operators.primitives.frames import among, extend
-from cartulary.operators.replay.businesses import read_effects
+from cartulary.functions.strict_json import FILLED
+from cartulary.jobs.applying import apply_batch
+from cartulary.jobs.backlog import admitted, finish_open_batch
+from cartulary.operators.ledger import due
+from cartulary.operators.primitives.frames import extend
 from cartulary.session import materialize
 from cartulary.sources.store import Append, Change, Store, Upsert
 from cartulary.streaming.runner import Feed, consume, quarantine, with_stored
@@ -25,91 +28,114 @@ from cartulary.streaming.runner import Feed, consume, quarantine, with_stored
 _EVENT_COLUMNS = ("id", "business_id", "filing_type", "effective_date", "temp_reg", "legal_filings")
 
 
-def apply_announced_filings(
-    store: Store, now: datetime | None = None, all_tables: bool = False, feed: Feed = Feed()
-) -> DataFrame:
-    """Apply each filing that the filer queue announces, once, and publish an event and an email for it.
+def apply_announced_filings(store: Store, now: datetime | None = None, feed: Feed = Feed()) -> DataFrame:
+    """Apply each announced filing once, with all its effects, and publish an event and an email for it.
 
-    It updates businesses and their versions or, with ``all_tables``, the whole registry. Without
-    ``now``, filings complete at the time of their batch. Returns ``announced_filings``, with
-    the report year and state of the businesses that were changed.
+    Announcements come from the feed and from the store's own filer queue. Without ``now``, filings complete at
+    the time of their batch. Returns ``announced_filings``, with the report year and state of the businesses
+    that were changed or created.
     """
-    apply = apply_to_registry if all_tables else apply_to_businesses
 
     def handle(deliveries: DataFrame) -> dict[str, Change]:
+        moment = now or datetime.now(UTC)
+        finish_open_batch(store, moment)
         announcements = extend(deliveries.where("verdict = 'ok'"), **SUBJECT_COLUMNS["filer"])
-        announced = among(store.read("filings"), announcements.selectExpr("filing_id AS id"))
-        effects = materialize(read_effects(unapplied(announced)))
-        applied = apply(store, effects.where("size(legal_filings) > 0"), now or datetime.now(UTC))
-
-        listed = applied.filings.join(effects.selectExpr("filing_id AS id", "legal_filings"), "id")
-        completed = materialize(listed.select(*_EVENT_COLUMNS, "transaction_id"))
-        judged = materialize(_outcomes(announcements, announced, completed))
+        announced = materialize(store.lookup("filings", announcements.selectExpr("filing_id AS id")))
+        verdicts = materialize(_verdicts(store, announced))
+        batch = announced.join(verdicts.where("outcome = 'applied'").selectExpr("filing_id AS id"), "id")
+        applied = apply_batch(store, batch, moment)
+
+        results = "id AS filing_id", "transaction_id", "IF(founds, business_id, NULL) AS created_business_id"
+        counts = announcements.groupBy("filing_id").agg(*named(deliveries="count(*)"))
+        judged = counts.join(verdicts, "filing_id", "left").fillna("unknown", "outcome")
+        judged = materialize(judged.join(applied.filings.selectExpr(*results), "filing_id", "left"))
         tracked = _tracked(with_stored(store, "announced_filings", judged, ["filing_id"]))
-        refused = announcements.join(judged.where("outcome IN ('unknown', 'empty')"), "filing_id")
+        refused = announcements.join(judged.where("outcome NOT IN ('applied', 'already_applied')"), "filing_id")
         return {
             **applied.changes,
-            **_messages(_events(completed, applied.businesses, "left")),
+            **_published(store, applied.filings),
             "announced_filings": Upsert(tracked, ["filing_id"]),
             "filer_quarantine": quarantine(deliveries, refused),
         }
 
-    consume(store, feed, "filer", ["filer"], handle)
-    changed = store.read("businesses").selectExpr("id AS business_id", "'applied' AS outcome", "last_ar_year", "state")
-    return (
-        store.read("announced_filings")
-        .join(changed, ["business_id", "outcome"], "left")
-        .select("filing_id", "deliveries", "outcome", "business_id", "last_ar_year", "state", "transaction_id")
-    )
+    consume(store, feed, "filer", ["filer"], handle, FILER_QUEUE, now)
+    changed = store.read("businesses").select("id", "last_ar_year", "state")
+    is_its_business = F.expr("outcome = 'applied' AND coalesce(created_business_id, business_id) = id")
+    shown = "filing_id deliveries outcome business_id last_ar_year state transaction_id created_business_id"
+    return store.read("announced_filings").join(changed, is_its_business, "left").select(*shown.split())
 
 
 def publish_business_events(store: Store, now: datetime, feed: Feed = Feed()) -> DataFrame:
-    """Follow the ledger and publish one event and one email per due filing. Returns ``business_events``."""
+    """Follow the ledger and publish one event and one email per due filing. Returns ``business_events``.
+
+    It follows the feed and what jobs change in the store. Nothing that the filer has published is repeated.
+    """
+    followed = set()
 
-    def with_legal_filings(filings: DataFrame) -> DataFrame:
+    def prepare(filings: DataFrame) -> DataFrame:
         listed = with_bodies(due(filings, now), {}).withColumn("legal_filings", legal_filing_keys())
-        return listed.where("size(legal_filings) > 0").select(*_EVENT_COLUMNS)
+        return listed.where("size(legal_filings) > 0").select(*_EVENT_COLUMNS).dropDuplicates(["id"])
 
-    def on_batch(filings: DataFrame) -> None:
+    def publish(filings: DataFrame) -> dict[str, Change]:
+        businesses = store.lookup("businesses", filings.selectExpr("business_id AS id"))
+        identifiers = businesses.selectExpr("id AS business_id", "identifier")
+        changes = _published(store, admitted(store, filings).join(identifiers, "business_id"))
+        return {} if store.has("business_events") and changes["business_events"].rows.isEmpty() else changes
+
+    def on_rows(filings: DataFrame) -> None:
+        store.transact(lambda: publish(filings))
+
+    def catch_up() -> None:
         store.refresh()
-        events = _events(filings.dropDuplicates(["id"]), store.read("businesses"), "inner")
-        fresh = materialize(store.unseen("business_events", events, ["filing_id"]))
-        store.commit({"business_events": Append(fresh.drop("filing_type")), **_messages(fresh)})
+        rewritten = set(store.folders("filings")) - followed if "filings" in store.written_tables() else set()
+        if rewritten or not store.has("business_events"):
+            reader = store.spark.read.schema(store.read("filings").schema).option("recursiveFileLookup", True)
+            on_rows(materialize(prepare(reader.parquet(*rewritten))))
+            followed.update(rewritten)
 
-    feed.run(with_legal_filings(feed.open(store, "filings")), store, "business_events", on_batch)
-    if not store.has("business_events"):
-        on_batch(with_legal_filings(store.read("filings").where("false")))
+    feed.run(store, "filings", "business_events", prepare, on_rows, catch_up)
     return store.read("business_events")
 
 
-def _outcomes(announcements: DataFrame, announced: DataFrame, completed: DataFrame) -> DataFrame:
-    """Per announced filing: how often this batch delivered it, and what the batch did with it."""
+def _verdicts(store: Store, announced: DataFrame) -> DataFrame:
+    """Per announced ledger row: its stored ``business_id`` and its ``outcome``."""
+    businesses = store.lookup("businesses", announced.selectExpr("business_id AS id"))
+    unapplied = extend(announced, filing_json="IF(transaction_id IS NULL, filing_json, NULL)")
+    known = (
+        with_bodies(unapplied, {"nameRequest": {"legalType": FILLED}})
+        .join(businesses.selectExpr("id AS business_id", "true AS has_business"), "business_id", "left")
+        .join(admitted(store, announced.selectExpr("id", "true AS is_admitted")), "id", "left")
+    )
+    names_type = F.expr("business_id IS NULL AND bodies[filing_type].nameRequest.legalType IS NOT NULL")
     outcomes = {
-        "unknown": "stored IS NULL",
-        "already_applied": "stored.transaction_id IS NOT NULL",
-        "empty": "transaction_id IS NULL",
+        "already_applied": "transaction_id IS NOT NULL",
+        "empty": F.size(legal_filing_keys()) == 0,
+        "no_business": ~holds(F.col("has_business") | (one_of("filing_type", FOUNDING_FILINGS) & names_type)),
+        "quarantined": "is_admitted IS NULL",
     }
-    before = announced.selectExpr("id AS filing_id", "struct(business_id, transaction_id) AS stored")
-    after = completed.selectExpr("id AS filing_id", "business_id", "transaction_id")
-    counts = announcements.groupBy("filing_id").agg(*named(deliveries="count(*)"))
-    judged = extend(
-        counts.join(before, "filing_id", "left").join(after, "filing_id", "left"),
-        outcome=first_that_holds(outcomes, "applied"),
-        business_id="coalesce(business_id, stored.business_id)",
-    )
-    return judged.drop("stored")
+    return known.select(*named(filing_id="id", business_id="business_id", outcome=first_that_holds(outcomes, "applied")))
 
 
 def _tracked(judged: DataFrame) -> DataFrame:
     """One row per filing. Once this worker has applied a filing, repeats do not change its outcome."""
-    latest = "max(struct(transaction_id, outcome != 'unknown', outcome = 'already_applied', outcome, business_id))"
+    kept = "outcome", "business_id", "created_business_id"
+    latest = f"max(struct(transaction_id, outcome != 'unknown', outcome = 'already_applied', {', '.join(kept)}))"
     merged = judged.groupBy("filing_id").agg(*named(deliveries="sum(deliveries)", latest=latest))
-    return merged.select("filing_id", "deliveries", "latest.outcome", "latest.business_id", "latest.transaction_id")
+    return merged.select("filing_id", "deliveries", "latest.transaction_id", *(f"latest.{name}" for name in kept))
 
 
-def _events(filings: DataFrame, businesses: DataFrame, how: str) -> DataFrame:
-    identified = filings.join(businesses.selectExpr("id AS business_id", "identifier"), "business_id", how)
-    return with_event(identified.withColumnsRenamed({"id": "filing_id", "temp_reg": "temp_identifier"})).select(
+def _published(store: Store, filings: DataFrame) -> dict[str, Change]:
+    """The event and the email of each filing, with its business's ``identifier``, that has none yet."""
+    fresh = materialize(store.unseen("business_events", _events(filings), ["filing_id"]))
+    return {
+        "business_events": Append(fresh.drop("filing_type"), ranged_by="filing_id"),
+        EVENT_QUEUE: Append(event_messages(fresh), "text"),
+        EMAIL_QUEUE: Append(filing_emails(fresh, "COMPLETED"), "text"),
+    }
+
+
+def _events(filings: DataFrame) -> DataFrame:
+    return with_event(filings.withColumnsRenamed({"id": "filing_id", "temp_reg": "temp_identifier"})).select(
         "filing_id",
         "filing_type",
         "event_id",
@@ -120,10 +146,3 @@ def _events(filings: DataFrame, businesses: DataFrame, how: str) -> DataFrame:
         "temp_identifier",
         "legal_filings",
     )
-
-
-def _messages(events: DataFrame) -> dict[str, Change]:
-    return {
-        EVENT_QUEUE: Append(event_messages(events), "text"),
-        EMAIL_QUEUE: Append(filing_emails(events, "COMPLETED"), "text"),
-    }

@@ -1,11 +1,14 @@
 """Workers on the payment queue."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartulary.functions.columns import first_that_holds, named
-from cartulary.functions.messages import EMAIL_QUEUE, FILER_QUEUE, SUBJECT_COLUMNS, filer_messages, filing_emails
-from cartulary.operators.primitives.frames import extend, last_row, union, updated
+from cartulary.functions.messages import EMAIL_QUEUE, SUBJECT_COLUMNS, filing_emails
+from cartulary.jobs.intake import releases
+from cartulary.operators.primitives.frames import extend, last_row, union
 from cartulary.session import materialize
 from cartulary.sources.store import Append, Change, Store, Upsert
 from cartulary.streaming.runner import Feed, consume, quarantine, with_stored
@@ -14,14 +17,21 @@ from cartulary.streaming.runner import Feed, consume, quarantine, with_stored
 HANDOVER_WINDOW = "BETWEEN paid_at - INTERVAL 1 SECOND AND paid_at + INTERVAL 1 HOUR"
 
 
-def match_payments(deliveries: DataFrame, filings: DataFrame) -> DataFrame:
-    """Each decoded payment delivery with its filing, the lowest id holding its token, and an ``outcome``."""
+def match_payments(deliveries: DataFrame, store: Store) -> DataFrame:
+    """Each decoded payment delivery with its filing, the lowest id holding its token, and an ``outcome``.
+
+    A filing that was paid here counts as paid, however far the filer has got with it since.
+    """
     decoded = deliveries.where("subject = 'payment' AND verdict = 'ok'")
     payments = extend(decoded, **SUBJECT_COLUMNS["payment"]).drop("message")
-    invoiced = filings.join(payments.select("payment_id").distinct(), "payment_id")
+    invoiced = store.lookup("filings", payments.select("payment_id"))
     first = last_row(invoiced, ["payment_id"], ["-id"]).selectExpr(
         "payment_id", "id AS filing_id", "filing_type", "status", "effective_date"
     )
+    if store.folders("paid_filings"):
+        first = materialize(first)
+        paid = store.lookup("paid_filings", first.select("filing_id")).select("filing_id", "paid_at")
+        first = extend(first.join(paid, "filing_id", "left"), status="IF(paid_at IS NULL, status, 'PAID')")
     outcomes = {
         "unmatched": "filing_id IS NULL",
         "already_completed": "status = 'COMPLETED'",
@@ -33,7 +43,7 @@ def match_payments(deliveries: DataFrame, filings: DataFrame) -> DataFrame:
     return matched.withColumn("outcome", first_that_holds(outcomes, "unknown_status"))
 
 
-def process_payments(store: Store, feed: Feed = Feed()) -> DataFrame:
+def process_payments(store: Store, feed: Feed = Feed(), *, then: Callable[[], None] = lambda: None) -> DataFrame:
     """Mark filings paid, notify their submitters, and release those that are already effective.
 
     ``paid_filings`` makes sure that a repeated payment message notifies and releases only once.
@@ -41,20 +51,23 @@ def process_payments(store: Store, feed: Feed = Feed()) -> DataFrame:
     """
 
     def handle(deliveries: DataFrame) -> dict[str, Change]:
-        filings = store.read("filings")
-        payments = materialize(match_payments(deliveries, filings))
+        payments = materialize(match_payments(deliveries, store))
         paid = materialize(_paid_filings(store, payments))
-        stamps = paid.selectExpr("filing_id AS id", "'PAID' AS status", "paid_at AS payment_completion_date")
+        filings = store.lookup("filings", paid.selectExpr("filing_id AS id"))
+        stamped = filings.join(paid.selectExpr("filing_id AS id", "paid_at", "is_first"), "id")
+        stamped = extend(stamped, status="IF(is_first, 'PAID', status)", payment_completion_date="paid_at")
+        outcomes = payments.select("seq", "received_at", "payment_id", "filing_id", "outcome")
+        ready = payments.where("outcome = 'released'").groupBy("filing_id").agg(*named(released_at="min(received_at)"))
         return {
-            "payment_outcomes": Append(payments.select("seq", "received_at", "payment_id", "filing_id", "outcome")),
-            "paid_filings": Upsert(paid.drop("was_released"), ["filing_id"]),
-            "filings": Upsert(updated(filings, stamps)),
-            FILER_QUEUE: Append(filer_messages(paid.where("released AND was_released IS NOT TRUE")), "text"),
-            EMAIL_QUEUE: Append(filing_emails(paid.where("was_released IS NULL"), "PAID"), "text"),
+            **releases(store, ready),
+            "payment_outcomes": Append(outcomes, ranged_by="seq"),
+            "paid_filings": Upsert(paid.drop("is_first"), ["filing_id"]),
+            "filings": Upsert(stamped.select(*filings.columns)),
+            EMAIL_QUEUE: Append(filing_emails(paid.where("is_first"), "PAID"), "text"),
             "payment_quarantine": quarantine(deliveries, payments.where("outcome IN ('unmatched', 'unknown_status')")),
         }
 
-    consume(store, feed, "payments", ["payment"], handle)
+    consume(store, feed, "payments", ["payment"], handle, then=then)
     return store.read("payment_outcomes")
 
 
@@ -66,16 +79,14 @@ def watch_handovers(store: Store, feed: Feed = Feed()) -> DataFrame:
     """
 
     def handle(deliveries: DataFrame) -> dict[str, Change]:
-        paid = match_payments(deliveries, store.read("filings")).where(
-            "status_code = 'COMPLETED' AND filing_id IS NOT NULL"
-        )
+        paid = match_payments(deliveries, store).where("status_code = 'COMPLETED' AND filing_id IS NOT NULL")
         announced = extend(deliveries.where("subject = 'filer' AND verdict = 'ok'"), **SUBJECT_COLUMNS["filer"])
         sightings = materialize(union(paid, announced).select("filing_id", "subject", "received_at", "effective_date"))
         handovers = materialize(_handovers(with_stored(store, "handover_sightings", sightings, ["filing_id"])))
         alerts = handovers.selectExpr("filing_id", "paid_at", "outcome = 'stuck' AS is_open")
         never_raised = store.unseen("handover_alerts", alerts.where("NOT is_open"), ["filing_id"])
         return {
-            "handover_sightings": Append(sightings),
+            "handover_sightings": Append(sightings, ranged_by="filing_id"),
             "handovers": Upsert(handovers, ["filing_id"]),
             "handover_alerts": Upsert(alerts.join(never_raised, "filing_id", "left_anti"), ["filing_id"]),
         }
@@ -85,15 +96,14 @@ def watch_handovers(store: Store, feed: Feed = Feed()) -> DataFrame:
 
 
 def _paid_filings(store: Store, payments: DataFrame) -> DataFrame:
-    """The filings that a batch pays, merged with earlier batches. ``was_released`` is null for a first payment."""
+    """The filings that a batch pays, merged with earlier batches. ``is_first`` marks a first payment."""
     accepted = payments.where("outcome IN ('released', 'deferred')").selectExpr(
-        "filing_id", "filing_type", "received_at AS paid_at", "outcome = 'released' AS released", "true AS is_new"
+        "filing_id", "filing_type", "effective_date", "received_at AS paid_at", "outcome = 'released' AS released"
     )
-    earlier = "bool_or(released) FILTER (WHERE is_new IS NULL)"
     return (
-        with_stored(store, "paid_filings", accepted, ["filing_id"])
-        .groupBy("filing_id", "filing_type")
-        .agg(*named(paid_at="min(paid_at)", released="bool_or(released)", was_released=earlier))
+        with_stored(store, "paid_filings", extend(accepted, is_new="true"), ["filing_id"])
+        .groupBy("filing_id", "filing_type", "effective_date")
+        .agg(*named(paid_at="min(paid_at)", released="bool_or(released)", is_first="bool_and(is_new IS TRUE)"))
     )
 
 

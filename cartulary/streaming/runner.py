@@ -1,23 +1,26 @@
 """How a worker consumes its queue.
 
 Deliveries may be logged twice and arbitrarily late, so no watermark could ever retire their state.
-A worker therefore keeps its state in store tables instead of executor memory. Each micro-batch
-commits its output together with the keys of the deliveries it handled. A batch that is replayed
-after a failure finds its deliveries already handled, which makes every effect happen exactly once.
+A worker therefore keeps its state in store tables instead of executor memory, and reads only the key
+ranges that a batch touches. Each micro-batch commits its output together with the keys of the deliveries
+it handled. A batch that is replayed after a failure finds its deliveries already handled, which makes
+every effect happen exactly once. Workers can share a store, and each can follow what others queue there.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cartulary.functions.columns import Expr, column
+from cartulary.functions.columns import Expr, column, named
 from cartulary.functions.messages import DELIVERY, decode
 from cartulary.operators.primitives.frames import union
 from cartulary.session import materialize
 from cartulary.sources.schemas import SCHEMAS
-from cartulary.sources.store import Append, Change, Store
+from cartulary.sources.store import Append, Change, Mark, Store
 
 
 @dataclass(frozen=True)
@@ -25,55 +28,99 @@ class Feed:
     """Where a worker's rows come from, and for how long.
 
     By default it reads the Parquet files in the store's source and stops when they are used up.
-    ``stream`` replaces them with any streaming DataFrame that has the table's columns, and
-    ``every`` (such as "30 seconds") keeps the worker running.
+    ``stream`` replaces them with any streaming DataFrame that has the table's columns, ``store_only``
+    with nothing, and ``every`` (such as "30 seconds") keeps the worker running.
     """
 
     stream: DataFrame | None = None
     every: str | None = None
     files_per_batch: int = 1000
-
-    def open(self, store: Store, table: str) -> DataFrame:
-        """The rows of a table as a stream."""
+    store_only: bool = False
+
+    def run(
+        self,
+        store: Store,
+        table: str,
+        worker: str,
+        prepare: Callable[[DataFrame], DataFrame],
+        on_rows: Callable[[DataFrame], None],
+        catch_up: Callable[[], None],
+    ) -> None:
+        """Pass each prepared micro-batch of a table to ``on_rows``, resuming from the worker's checkpoint.
+
+        ``catch_up`` runs after every micro-batch and at the end. In a worker that keeps running, each
+        commit to the store brings about a micro-batch.
+        """
+
+        def on_batch(batch: DataFrame, _: int) -> None:
+            rows = materialize(prepare(batch))
+            if not (self.every and rows.isEmpty()):
+                on_rows(rows)
+            catch_up()
+
+        streams, trigger = self._streams(store, table), {"availableNow": True}
+        if self.every:
+            catch_up()
+            streams.append(store.spark.readStream.text(store.manifest_path("*")).where("value IS NULL"))
+            worker, trigger = f"{worker}_running", {"processingTime": self.every}
+        if streams:
+            writer = union(*streams).to(StructType.fromDDL(SCHEMAS[table])).writeStream
+            checkpoint = f"{store.root}/_checkpoints/{worker}"
+            writer.foreachBatch(on_batch).trigger(**trigger).start(checkpointLocation=checkpoint).awaitTermination()
+        catch_up()
+
+    def _streams(self, store: Store, table: str) -> list[DataFrame]:
         if self.stream is not None:
-            return self.stream
-        if store.source is None:
-            raise ValueError(f"The store at {store.root} has no source to read {table} from.")
+            return [self.stream]
+        if self.store_only or store.source is None:
+            return []
         reader = store.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch)
         # Written as a pattern, the path may be a single file as well as a folder that files arrive in.
-        return reader.parquet(f"{store.source}/{{{table}}}.parquet")
-
-    def run(self, rows: DataFrame, store: Store, worker: str, on_batch: Callable[[DataFrame], None]) -> None:
-        """Pass each micro-batch to ``on_batch``, resuming from the worker's checkpoint in the store."""
-        writer = rows.writeStream.foreachBatch(lambda batch, _: on_batch(batch))
-        timed = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        timed.start(checkpointLocation=f"{store.root}/_checkpoints/{worker}").awaitTermination()
+        return [reader.parquet(f"{store.source}/{{{table}}}.parquet")]
 
 
 def consume(
-    store: Store, feed: Feed, worker: str, subjects: Sequence[str], handle: Callable[[DataFrame], dict[str, Change]]
+    store: Store,
+    feed: Feed,
+    worker: str,
+    subjects: Sequence[str],
+    handle: Callable[[DataFrame], dict[str, Change]],
+    queue: str | None = None,
+    now: datetime | None = None,
+    then: Callable[[], None] = lambda: None,
 ) -> None:
-    """Commit what ``handle`` makes of each batch of new, decoded deliveries on the subjects (or on all)."""
-    log = f"{worker}_handled"
-
-    def on_batch(batch: DataFrame) -> None:
-        store.refresh()
-        deliveries = materialize(batch.dropDuplicates(DELIVERY))
-        if store.has(log):
-            # Only the part of the log that overlaps the batch in time is read.
-            first, last = (
-                deliveries.selectExpr("min(unix_micros(received_at))", "max(unix_micros(received_at))").first()
-            )
-            overlaps = F.col("received_at").between(
-                F.timestamp_micros(F.lit(first or 0)), F.timestamp_micros(F.lit(last or 0))
-            )
-            deliveries = materialize(deliveries.join(store.read(log).where(overlaps), list(DELIVERY), "left_anti"))
-        store.commit({**handle(deliveries), log: Append(deliveries.select(*DELIVERY))})
-
-    stream = feed.open(store, "queue_messages")
-    feed.run(decode(stream.where(F.col("subject").isin(*subjects)) if subjects else stream), store, worker, on_batch)
-    if not store.has(log):
-        on_batch(decode(store.spark.createDataFrame([], SCHEMAS["queue_messages"])))
+    """Commit what ``handle`` makes of each batch of new, decoded deliveries on the subjects (or on all).
+
+    Messages that jobs put on the store's ``queue`` are delivered too, at ``now`` and with a negative ``seq``.
+    ``then`` runs whenever the worker has caught up.
+    """
+    log, position = f"{worker}_handled", f"{worker}_position"
+
+    def logged(deliveries: DataFrame) -> dict[str, Change]:
+        if store.folders(log):
+            deliveries = materialize(store.unseen(log, deliveries, DELIVERY))
+        return {**handle(deliveries), log: Append(deliveries.select(*DELIVERY), ranged_by="seq")}
+
+    def queued() -> dict[str, Change]:
+        folders = store.folders(queue) if queue else []
+        unread = folders[store.mark(position) or 0 :]
+        if store.has(log) and not unread:
+            return {}
+        arrival = {"subject": next(iter(subjects), ""), "received_at": now or datetime.now(UTC)}
+        messages = store.spark.read.load(unread, "text", "payload string").distinct()
+        messages = messages.withColumns({name: F.lit(value) for name, value in arrival.items()})
+        deliveries = materialize(decode(messages.select("*", *named(seq=f"{-len(folders)}L", reply="string(NULL)"))))
+        started = Append(deliveries.select(*DELIVERY).limit(0), ranged_by="seq")
+        return {**handle(deliveries), position: Mark(len(folders)), **({} if store.has(log) else {log: started})}
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        return decode((batch.where(F.col("subject").isin(*subjects)) if subjects else batch).dropDuplicates(DELIVERY))
+
+    def catch_up() -> None:
+        store.transact(queued)
+        then()
+
+    feed.run(store, "queue_messages", worker, prepare, lambda rows: store.transact(lambda: logged(rows)), catch_up)
 
 
 def quarantine(deliveries: DataFrame, refused: DataFrame | None = None, reason: Expr = "outcome") -> Append:
@@ -81,11 +128,9 @@ def quarantine(deliveries: DataFrame, refused: DataFrame | None = None, reason:
     parts = [deliveries.where("verdict != 'ok'").withColumn("reason", F.col("verdict"))]
     if refused is not None:
         parts.append(refused.withColumn("reason", column(reason)))
-    return Append(union(*(part.select(*DELIVERY, "reason", "payload") for part in parts)))
+    return Append(union(*(part.select(*DELIVERY, "reason", "payload") for part in parts)), ranged_by="seq")
 
 
 def with_stored(store: Store, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows together with the table's rows that share a key with them."""
-    if not store.has(table):
-        return rows
-    return union(store.read(table).join(rows.select(*key).distinct(), list(key)), rows)
+    """The rows together with the table's rows that share a key with them. They are read more than once."""
+    return union(store.lookup(table, rows.select(*key)), rows) if store.has(table) else rows

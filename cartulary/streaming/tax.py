@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from cartulary.codes import DELETE, FIRMS, INSERT, OWNER_ROLES
 from cartulary.functions.columns import first_that_holds, lookup, named, one_of
 from cartulary.functions.documents import with_metadata
-from cartulary.functions.messages import BUSINESS_EVENT, SUBJECT_COLUMNS
+from cartulary.functions.messages import BUSINESS_EVENT, EVENT_QUEUE, SUBJECT_COLUMNS
 from cartulary.functions.names import role_name_key
 from cartulary.functions.strict_json import FILLED
 from cartulary.operators.history import MOMENT
-from cartulary.operators.primitives.frames import extend, union
-from cartulary.operators.primitives.ordered import Ordering, preceding
+from cartulary.operators.primitives.frames import extend, union, upserted
+from cartulary.operators.primitives.ordered import preceding, scan
 from cartulary.session import materialize
-from cartulary.sources.registry import Registry
-from cartulary.sources.store import Append, Change, Replace, Store, Upsert
+from cartulary.sources.store import Append, Change, Store, Upsert
 from cartulary.streaming.runner import Feed, consume, with_stored
 
 # The one request that each of these filing types leads to. A change of registration leads to several.
@@ -33,60 +32,81 @@ REQUEST_KEY = ["filing_id", "request_type"]
 def request_tax_changes(store: Store, feed: Feed = Feed()) -> DataFrame:
     """Turn firms' events into ``tax_requests``. Returns those and the ``waiting_tax_requests``.
 
-    A change can only be reported under a full 15-character tax number. It waits until there is
-    one, and is released by the first batch after that.
+    Events come from the feed and from the store's own event queue. A change can only be reported under a full
+    15-character tax number. It waits for the firm's next event, or the worker's next start, after it has one.
     """
+    if store.folders("waiting_tax_requests"):
 
-    def handle(deliveries: DataFrame) -> dict[str, Change]:
-        registry = store.registry()
-        announced = _events(deliveries, (*SINGLE_REQUESTS, "changeOfRegistration")).select("filing_id").distinct()
-        wanted = store.unseen("tax_requests", tax_requests(announced, registry), REQUEST_KEY)
-        if store.has("waiting_tax_requests"):
-            wanted = union(wanted, store.read("waiting_tax_requests").select(*wanted.columns)).distinct()
-        requests = materialize(_with_account(wanted, registry.businesses))
-        return {
-            "tax_requests": Append(requests.where("ready")),
-            "waiting_tax_requests": Replace(requests.where("NOT ready")),
-        }
-
-    consume(store, feed, "tax_changes", ["event"], handle)
-    return union(store.read("tax_requests"), store.read("waiting_tax_requests"))
+        def release() -> dict[str, Change]:
+            firms = store.lookup("businesses", store.read("waiting_tax_requests").selectExpr("business_id AS id"))
+            return _sorted_out(store, store.read("waiting_tax_requests").select(*REQUEST_KEY, "business_id"), firms)
 
+        store.transact(release)
+    consume(store, feed, "tax_changes", ["event"], lambda deliveries: request_changes(store, deliveries), EVENT_QUEUE)
+    return all_requests(store)
 
-def track_tax_requests(store: Store, feed: Feed = Feed()) -> DataFrame:
-    """Count the attempts of each request until it is acknowledged or exhausted. Returns ``tax_tracker``.
 
-    Only the ten earliest deliveries of a request can ever count, so they are all the state it keeps.
-    """
+def track_tax_requests(store: Store, feed: Feed = Feed()) -> DataFrame:
+    """Count the attempts of each request until it is acknowledged or exhausted. Returns ``tax_tracker``."""
 
     def handle(deliveries: DataFrame) -> dict[str, Change]:
-        events = _events(deliveries, SINGLE_REQUESTS).join(
-            _firm_filings(store.registry()).select("filing_id", "business_id"), "filing_id"
-        )
-        request_types = {BUSINESS_EVENT + filing_type: request for filing_type, request in SINGLE_REQUESTS.items()}
-        attempts = events.select(
-            "filing_id",
-            "business_id",
-            "received_at",
-            "seq",
-            *named(request_type=lookup(request_types, "event_type"), receipt=_receipt("reply")),
-        )
-        place = "row_number() OVER (PARTITION BY filing_id, request_type ORDER BY received_at, seq)"
-        earliest = extend(with_stored(store, "tax_attempts", attempts, REQUEST_KEY), attempt=place).where(
-            f"attempt <= {MAX_ATTEMPTS}"
-        )
-        earliest = materialize(earliest)
-        return {"tax_attempts": Upsert(earliest, REQUEST_KEY), "tax_tracker": Upsert(_tracked(earliest), REQUEST_KEY)}
+        attempts = earliest_attempts(store, deliveries)
+        tracker = Upsert(tracked(attempts), ["business_id", *REQUEST_KEY])
+        return {"tax_attempts": Upsert(attempts, ["business_id"]), "tax_tracker": tracker}
 
     consume(store, feed, "tax_retries", ["event"], handle)
     return store.read("tax_tracker")
 
 
-def tax_requests(announced: DataFrame, registry: Registry) -> DataFrame:
-    """The requests that each announced ``filing_id`` of a firm calls for."""
-    filings = with_metadata(
-        announced.join(_firm_filings(registry), "filing_id"), {"changeOfRegistration": {"toLegalName": FILLED}}
+def all_requests(store: Store) -> DataFrame:
+    """The ready and the waiting requests."""
+    return union(store.read("tax_requests"), store.read("waiting_tax_requests"))
+
+
+def request_changes(store: Store, deliveries: DataFrame, renumbered: DataFrame | None = None) -> dict[str, Change]:
+    """Add the requests that the deliveries call for, and release those of their firms and of ``renumbered`` ones."""
+    filings = _firm_filings(store, _events(deliveries, (*SINGLE_REQUESTS, "changeOfRegistration")))
+    wanted = store.unseen("tax_requests", materialize(_tax_requests(store, filings)), REQUEST_KEY)
+    firms = store.lookup("businesses", filings.selectExpr("business_id AS id"))
+    firms = firms if renumbered is None else upserted(firms, renumbered, ["id"])
+    if store.has("waiting_tax_requests"):
+        waiting = store.lookup("waiting_tax_requests", firms.selectExpr("id AS business_id"))
+        wanted = union(wanted, waiting.select(*wanted.columns)).distinct()
+    return _sorted_out(store, wanted, firms)
+
+
+def earliest_attempts(store: Store, deliveries: DataFrame) -> DataFrame:
+    """The numbered attempts of all requests of the firms that the deliveries are about.
+
+    A request has ten attempts, and so has the one that follows it, so later deliveries are not kept.
+    """
+    events = _events(deliveries, SINGLE_REQUESTS)
+    events = events.join(_firm_filings(store, events).select("filing_id", "business_id"), "filing_id")
+    request_types = {BUSINESS_EVENT + filing_type: request for filing_type, request in SINGLE_REQUESTS.items()}
+    events = extend(events, request_type=lookup(request_types, "event_type"))
+    columns = *REQUEST_KEY, "business_id", "received_at", "seq"
+    may_acknowledge = f"contains(reply, '{ACKNOWLEDGEMENT}')"
+    attempts = union(
+        events.where(may_acknowledge).select(*columns, _receipt("reply").alias("receipt")),
+        events.where(f"{may_acknowledge} IS NOT TRUE").select(*columns),
     )
+    merged = with_stored(store, "tax_attempts", attempts, ["business_id"]).drop("attempt").distinct()
+    place = "row_number() OVER (PARTITION BY filing_id, request_type ORDER BY received_at, seq)"
+    return materialize(extend(merged, attempt=place).where(f"attempt < {2 * MAX_ATTEMPTS}"))
+
+
+def _sorted_out(store: Store, requests: DataFrame, firms: DataFrame) -> dict[str, Change]:
+    """Put each request with the ready or the waiting ones, given its firm's row."""
+    requests = materialize(_with_account(requests, firms))
+    return {
+        "tax_requests": Append(requests.where("ready"), ranged_by="filing_id"),
+        "waiting_tax_requests": Upsert(requests.where("NOT ready"), ["business_id"], requests),
+    }
+
+
+def _tax_requests(store: Store, filings: DataFrame) -> DataFrame:
+    """The requests that each of some firms' filings calls for."""
+    filings = with_metadata(filings, {"changeOfRegistration": {"toLegalName": FILLED}})
     renames = {
         "CHANGE_NAME": "filing_type = 'changeOfRegistration' AND meta.changeOfRegistration.toLegalName IS NOT NULL"
     }
@@ -94,11 +114,12 @@ def tax_requests(announced: DataFrame, registry: Registry) -> DataFrame:
     filings = materialize(filings.select("filing_id", "filing_type", *MOMENT, own_request.alias("request_type")))
 
     changes = filings.where("filing_type = 'changeOfRegistration'").drop("request_type")
-    moves = registry.addresses_version.where(f"office_type = 'businessOffice' AND operation_type != {DELETE}").select(
+    ended = store.lookup("addresses_version", changes.selectExpr("business_id", "transaction_id AS end_transaction_id"))
+    moves = ended.where(f"office_type = 'businessOffice' AND operation_type != {DELETE}").select(
         "business_id",
         *named(transaction_id="end_transaction_id", request_type=lookup(ADDRESS_REQUESTS, "address_type")),
     )
-    from_history = changes.join(union(moves, _owner_changes(registry.party_roles_version, changes)).distinct(), MOMENT)
+    from_history = changes.join(union(moves, _owner_changes(store, changes)).distinct(), MOMENT)
     return union(filings, from_history).dropna(subset="request_type").select(*REQUEST_KEY, "business_id")
 
 
@@ -119,17 +140,19 @@ def _events(deliveries: DataFrame, filing_types: Iterable[str]) -> DataFrame:
     return events.where(one_of("event_type", (BUSINESS_EVENT + filing_type for filing_type in filing_types)))
 
 
-def _firm_filings(registry: Registry) -> DataFrame:
-    firms = registry.businesses.where(one_of("legal_type", FIRMS)).selectExpr("id AS business_id")
-    return registry.filings.withColumnRenamed("id", "filing_id").join(firms, "business_id")
+def _firm_filings(store: Store, events: DataFrame) -> DataFrame:
+    """The filings of stored firms that the events name."""
+    filings = store.lookup("filings", events.selectExpr("filing_id AS id"))
+    filings = materialize(filings.selectExpr("id AS filing_id", *MOMENT, "filing_type", "meta_data"))
+    firms = store.lookup("businesses", filings.selectExpr("business_id AS id")).where(one_of("legal_type", FIRMS))
+    return materialize(filings.join(firms.selectExpr("id AS business_id"), "business_id"))
 
 
-def _owner_changes(roles: DataFrame, changes: DataFrame) -> DataFrame:
+def _owner_changes(store: Store, changes: DataFrame) -> DataFrame:
     """The transactions among the changes that added, ceased or renamed a proprietor or partner."""
-    touched = roles.join(changes, MOMENT, "left_semi").select("id").distinct()
-    histories = Ordering(roles, ["id"], ["transaction_id"]).scan(
-        roles.join(touched, "id").withColumn("name", role_name_key()), name_before=preceding("name")
-    )
+    touched = materialize(store.lookup("party_roles_version", changes.select(*MOMENT)).select("id"))
+    roles = materialize(store.lookup("party_roles_version", touched).withColumn("name", role_name_key()))
+    histories = scan(roles, ["id"], ["transaction_id"], name_before=preceding("name"))
     return (
         histories.where(one_of("role", OWNER_ROLES) & F.expr(f"operation_type != {DELETE}"))
         .where(f"operation_type = {INSERT} OR cessation_date IS NOT NULL OR NOT name <=> name_before")
@@ -143,9 +166,7 @@ def _receipt(reply: str) -> Column:
     Spark's own XPath functions fail the job on malformed XML, which is a normal reply here.
     """
 
-    def read(text: str | None) -> str | None:
-        if not text or ACKNOWLEDGEMENT not in text:
-            return None
+    def read(text: str) -> str | None:
         try:
             root = ElementTree.fromstring(text)
         except (ElementTree.ParseError, ValueError):
@@ -159,10 +180,10 @@ def _receipt(reply: str) -> Column:
     return read_all(reply)
 
 
-def _tracked(attempts: DataFrame) -> DataFrame:
+def tracked(attempts: DataFrame) -> DataFrame:
     """Per request: its first acknowledged attempt or, failing that, its last one."""
     attempt = "struct(attempt, received_at, receipt)"
-    decisive = attempts.groupBy(*REQUEST_KEY, "business_id").agg(
+    decisive = attempts.where(f"attempt <= {MAX_ATTEMPTS}").groupBy(*REQUEST_KEY, "business_id").agg(
         *named(last=f"coalesce(min({attempt}) FILTER (WHERE receipt IS NOT NULL), max({attempt}))")
     )
     statuses = {"acknowledged": "last.receipt IS NOT NULL", "exhausted": f"last.attempt = {MAX_ATTEMPTS}"}

@@ -8,6 +8,7 @@ from cartulary import Registry, Store, build_session
 from cartulary.operators.primitives.intervals import SPANS_PER_KEY_SETTING
 from cartulary.operators.primitives.ordered import SLICE_ROWS_SETTING
 from cartulary.session import configure
+from cartulary.sources.store import RANGE_BYTES_SETTING
 from tests.damage import write_damaged
 from tests.support import data_folder, write_extract
 
@@ -21,10 +22,11 @@ def spark():
 
 @pytest.fixture(scope="session")
 def splitting_spark(spark):
-    """A session in which even small groups count as large, so that the code for large ones runs."""
+    """A session in which even small groups and tables count as large, so that the code for large ones runs."""
     session = configure(spark.newSession())
     session.conf.set(SLICE_ROWS_SETTING, "20")
     session.conf.set(SPANS_PER_KEY_SETTING, "3")
+    session.conf.set(RANGE_BYTES_SETTING, "20000")
     return session
 
 

@@ -25,6 +25,8 @@ from cartulary.sources.schemas import SCHEMAS
 
 def data_folder(scale: str) -> str:
     """The folder of one of the shared extracts."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the extracts sf0.001, sf0.01 and sf0.1.")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

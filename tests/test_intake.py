@@ -2,13 +2,25 @@
 
 from cartulary import Registry
 from cartulary.functions.messages import FILER_QUEUE
-from cartulary.jobs import intake
+from cartulary.jobs import intake, replay
 from cartulary.operators.ledger import unapplied
 from cartulary.operators.submissions import forbidden_submissions
 from cartulary.operators.validation.verdicts import validate_filings
 from cartulary.plans import sql
 from cartulary.plans.defaults import NOW
-from tests.support import at, completed, filing, messages, office, party, rows, sql_rows, values
+from tests.support import (
+    at,
+    completed,
+    filing,
+    messages,
+    office,
+    party,
+    rows,
+    sql_rows,
+    stopped_at_commit,
+    values,
+    write_extract,
+)
 
 BUSINESSES = [{"id": 1, "legal_type": "CP", "state": "ACTIVE"}, {"id": 2, "legal_type": "BEN", "state": "HISTORICAL"}]
 ABROAD = {"offices": {"registeredOffice": office(addressCountry="FR")}}
@@ -126,3 +138,61 @@ def test_permissions_depend_on_actor_state_and_type(registry_of):
     )
     found = forbidden_submissions(registry.filings, registry.businesses)
     assert dict(values(found, "filing_id", "reason")) == {**dict.fromkeys((2, 3, 6, 8), "not_allowed"), 7: "frozen"}
+
+
+def renaming(number, business=1, name="NEW", source=None, **columns):
+    header = {"name": "changeOfName", "date": "2019-01-01" if source else "2022-06-01", "source": source}
+    return filing(number, business, {"header": header, "changeOfName": {"legalName": name}}, **columns)
+
+
+MARKER = completed(50, status="EPOCH", filing_date=at("2019-04-01"))
+
+
+def test_what_intake_refuses_or_takes_over_is_never_applied(store_of, new_folder):
+    store = store_of(businesses=BUSINESSES, filings=[MARKER, renaming(1), renaming(2, 2)])
+    arrivals = [renaming(3, name="EARLY", source="LEGACY", legacy_event_id=1), renaming(4, name=""), renaming(1)]
+    intake.take_in_filings(store, write_extract(new_folder(), filings=arrivals))
+    intake.validate_submissions(store, NOW)
+    intake.release_due_filings(store, NOW)
+    assert messages(store, FILER_QUEUE) == [{"filing": {"id": 1}}]
+    assert values(replay.replay_ledger(store, NOW), "filing_id") == [1]
+    assert values(store.read("filings").where("id < 50"), "id", "status", "transaction_id") == [
+        (1, "COMPLETED", 51),
+        (2, "PAID", None),
+        (3, "COMPLETED", 50),
+        (4, "PAID", None),
+    ]
+    assert values(store.read("businesses_version"), "legal_name") == ["NEW"]
+
+
+def test_settling_gives_every_submission_one_outcome_and_does_nothing_twice(store_of):
+    nameless = {"incorporationApplication": {"parties": [party("Ash", "Completing Party", "Incorporator", "Director")]}}
+    cases = [
+        (renaming(1), ("applied", None, None, True, "NEW")),
+        (renaming(2, 2), ("rejected", "inactive", None, False, None)),
+        (renaming(3, name="", status="DRAFT"), ("draft", None, None, False, "NEW")),
+        (renaming(4, name=""), ("invalid", "changeOfName", None, False, "NEW")),
+        (renaming(5, name="LOST", source="LEGACY"), ("unlinked", None, None, False, "NEW")),
+        (renaming(6, name="EARLY", source="LEGACY", legacy_event_id=1), ("pre_epoch", None, 50, True, "NEW")),
+        (renaming(7, name="LATER", effective_date=at("2023-01-01")), ("waiting", None, None, False, "NEW")),
+        (filing(8, None, nameless), ("set_aside", None, None, False, None)),
+    ]
+    store = store_of(businesses=BUSINESSES, filings=[MARKER, *(row for row, _ in cases)])
+    with stopped_at_commit():
+        intake.settle_submissions(store, NOW)
+    settled = intake.settle_submissions(store, NOW)
+    assert values(settled, *settled.columns[:6]) == [(row["id"], *expected) for row, expected in cases]
+    assert values(intake.settle_submissions(store, NOW).where("has_transaction"), "filing_id") == []
+    assert values(store.read("settlement_quarantine"), "filing_id") == [2, 4, 5]
+    assert values(replay.replay_ledger(store, NOW), "filing_id", "outcome") == [(8, "nothing_to_apply_to")]
+
+
+def test_share_rules_apply_only_to_the_incorporation_of_a_benefit_company(registry_of):
+    body = {
+        "parties": [party("Ash", "Completing Party", "Incorporator", "Director")],
+        "shareStructure": {"shareClasses": [{"name": "A", "hasMaximumShares": True}]},
+    }
+    documents = [{"business": {"legalType": kind}, "incorporationApplication": body} for kind in ("BC", "BEN")]
+    registry = registry_of(filings=[filing(number, None, parts) for number, parts in enumerate(documents)])
+    verdicts = validate_filings(registry.filings, registry, NOW)
+    assert values(verdicts, "filing_id", "rules") == [(0, []), (1, ["maximum_missing"])]

@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from cartulary import Registry
-from cartulary.jobs import legacy
+from cartulary.jobs import legacy, replay
 from cartulary.operators.legacy.documents import legacy_filing_documents
 from cartulary.operators.legacy.records import filing_events
 from cartulary.plans.defaults import NOW, TODAY
@@ -88,6 +88,7 @@ def company():
             record(7, "party", "DIR", 2, last_name="Elm"),
             record(8, "share_class", None, text_value="A", shares={"max_share_ind": "N", "share_quantity": 5}),
         ],
+        "legacy_details": [record(None, "share_series", None, detail_id=1, class_record_id=8, text_value="A1")],
     }
 
 
@@ -152,6 +153,7 @@ def test_documents_show_the_corporation_at_each_event(registry_of, company):
         }
     }
     assert body["shareStructure"]["shareClasses"][0]["hasMaximumShares"] is True
+    assert [series["name"] for series in body["shareStructure"]["shareClasses"][0]["series"]] == ["A1"]
     assert [(entry["officer"]["lastName"], entry["actions"]) for entry in change["changeOfDirectors"]["directors"]] == [
         ("Ash", ["ceased"]),
         ("Elm", ["appointed"]),
@@ -250,25 +252,83 @@ def test_write_back_chains_records_and_a_rollback_undoes_it(store_of, company):
     assert {table: bag(store.read(table)) for table in before} == before
 
 
-def test_a_correction_of_an_ended_record_is_set_aside(store_of, company):
+def test_a_correction_is_written_item_by_item_unless_one_has_ended(store_of, company):
     original = {
         "nameRequest": {"legalName": "FIRST LTD."},
         "offices": {"registeredOffice": office()},
-        "parties": [party("Ash", "Director")],
+        "parties": [{**party("Ash", "Director"), "id": "1"}],
+        "shareStructure": {"shareClasses": [{"name": "A", "parValue": 1, "currency": ""}]},
     }
-    fixed = {
-        **original,
-        "nameRequest": {"legalName": "FIXED LTD."},
-        "offices": {"registeredOffice": office("2 Test Way")},
-    }
-    filings = [
-        completed(1, 1, {"incorporationApplication": original}, legacy_event_id=1),
-        completed(2, 1, {"correction": {"correctedFilingId": 1}, "incorporationApplication": fixed}),
+    changes = [
+        {"nameRequest": {"legalName": "FIXED LTD."}, "offices": {"registeredOffice": office("2 Test Way")}},
+        {"offices": {"registeredOffice": office("3 Test Way")}, "nameTranslations": [{"name": "un"}]},
+        {"offices": {"registeredOffice": office("4 Test Way")}},
+        {"shareStructure": {"shareClasses": [{"name": "A", "parValue": 1.0}]}, "parties": [party("Ash", "Director")]},
+        {"shareStructure": {"shareClasses": [{"name": "B", "series": [{"name": "B1"}]}]}},
+        {"parties": [*original["parties"], party("Oak", "Director")]},
+    ]
+    filings = [completed(1, 1, {"incorporationApplication": original}, legacy_event_id=1)] + [
+        completed(number, 1, {"correction": {"correctedFilingId": 1}, "incorporationApplication": original | change})
+        for number, change in enumerate(changes, 2)
     ]
     store = store_of(**company, filings=filings)
-    assert values(legacy.push_filings_with_records(store, TODAY), "slot", "action") == [
-        ("name", "set_aside"),
-        ("office/RG", "closed"),
-        ("office/RG", "opened"),
+    for _ in range(2):
+        legacy.push_filings_with_records(store, TODAY)
+    assert values(store.read("correction_review"), "filing_id", "part", "item", "ended", "outcome") == [
+        (2, "name", "all", True, "manual"),
+        (2, "office", "registeredOffice", False, "manual"),
+        (3, "office", "registeredOffice", False, "written"),
+        (3, "translation", "un", False, "written"),
+        (4, "office", "registeredOffice", True, "manual"),
+        (6, "shares", "all", False, "written"),
+        (7, "party", "OAK", False, "written"),
+    ]
+    assert values(store.read("manual_corrections"), "filing_id", "part") == [(2, "name"), (4, "office")]
+    touched = store.read("legacy_records").where("start_event_id > 5 OR end_event_id > 5")
+    shown = "coalesce(text_value, last_name, delivery_addr.addr_line_1)"
+    assert values(touched, "start_event_id", shown, "end_event_id") == [
+        (1, "1 Test Way", 9),
+        (1, "A", 15),
+        (9, "3 Test Way", None),
+        (9, "UN", None),
+        (15, "B", None),
+        (17, "OAK", None),
+    ]
+    [new_class] = values(touched.where("text_value = 'B'"), "record_id")
+    assert values(store.read("legacy_details"), "text_value", "class_record_id", "end_event_id") == [
+        ("A1", 8, 15),
+        ("B1", new_class, None),
+    ]
+
+
+def test_pushed_events_get_their_ledger_text_and_are_not_pulled_back(store_of):
+    offices = {"offices": {"registeredOffice": office(), "recordsOffice": office()}}
+    documents = [
+        {"annualReport": {"annualReportDate": "2021-12-31"}, "changeOfAddress": offices},
+        {"annualReport": {"annualGeneralMeetingDate": "2021-03-01"}, "changeOfDirectors": {"directors": [{}]}},
+        {"annualReport": {}, "changeOfDirectors": {"directors": []}},
+        {"dissolution": {"dissolutionType": "voluntary"}, "specialResolution": {"resolution": " So be it. "}},
+    ]
+    store = store_of(
+        businesses=[{"id": 1, "identifier": "CP1", "legal_type": "CP"}],
+        legacy_corporations=[{"corp_num": "CP1", "corp_type_cd": "CP"}],
+        filings=[completed(number, 1, parts) for number, parts in enumerate(documents, 1)],
+    )
+    legacy.push_filings(store)
+    assert values(legacy.ledger_texts(store), "filing_id", "notation") == [
+        (1, "ANNUAL REPORT - NO AGM HELD IN 2021"),
+        (1, "Change to the Records Office. Change to the Registered Office."),
+        (2, "ANNUAL REPORT - 2021-03-01"),
+        (2, "Director change."),
+        (4, " So be it. "),
+        (4, "Change to the Custodial Office."),
     ]
-    assert values(store.read("manual_corrections"), "filing_id", "slot") == [(2, "name")]
+    assert legacy.pull_legacy_filings(store).isEmpty()
+
+
+def test_a_pulled_correction_names_its_original_and_applies(store_of, company):
+    store = store_of(**{**company, "legacy_events": [event(1, "BEINC"), event(3, "CRBIN")]})
+    legacy.pull_legacy_filings(store)
+    assert values(replay.replay_ledger(store, NOW), "outcome") == ["COMPLETED", "COMPLETED"]
+    assert values(store.read("filings"), "id", "parent_filing_id") == [(1, 2), (2, None)]
+    assert values(store.read("businesses"), "legal_name") == ["SECOND LTD."]

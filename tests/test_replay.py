@@ -1,6 +1,7 @@
 """Applying the backlog: what is written, and that splitting or repeating a run changes nothing."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,7 +12,19 @@ from cartulary.operators import history
 from cartulary.operators.parties import serving
 from cartulary.operators.primitives.versions import current
 from cartulary.plans.defaults import NOW
-from tests.support import at, bag, completed, data_folder, filing, office, party, stopped_at_commit, values, version
+from tests.support import (
+    at,
+    bag,
+    completed,
+    data_folder,
+    filing,
+    office,
+    party,
+    rows,
+    stopped_at_commit,
+    values,
+    version,
+)
 
 COMPANY = {
     "id": 1,
@@ -120,9 +133,9 @@ def test_new_businesses_get_their_records_and_numbers_are_never_reused(store_of)
     "job, table",
     [
         (replay.extend_business_history, "businesses_version"),
-        (replay.apply_office_changes, "office_addresses"),
-        (replay.apply_director_changes, "directors"),
-        (replay.apply_firm_party_changes, "firm_owners"),
+        (replay.apply_office_changes, "addresses_version"),
+        (replay.apply_director_changes, "party_roles_version"),
+        (replay.apply_firm_party_changes, "party_roles_version"),
         (replay.apply_corrections, "filings"),
         (replay.apply_court_orders, "filings"),
     ],
@@ -203,9 +216,10 @@ def test_a_full_replay_leaves_a_history_that_shows_each_step(store_of):
     assert outcomes == {
         **dict.fromkeys((1, 2, 3, 7), "COMPLETED"),
         4: "PENDING_CORRECTION",
-        **dict.fromkeys((5, 6, 8), "nothing_to_apply_to"),
+        5: "ERROR",
+        **dict.fromkeys((6, 8), "nothing_to_apply_to"),
     }
-    snapshots = history.company_snapshot(store.registry()).where("filing_id != 4")
+    snapshots = history.company_snapshot(store.registry()).where("filing_id NOT IN (4, 5)")
     found = values(
         snapshots, "filing_id", "state", "sort_array(offices.street)", "parties.name", "share_classes", "translations"
     )
@@ -223,6 +237,99 @@ def test_a_full_replay_leaves_a_history_that_shows_each_step(store_of):
     assert history.version_integrity_audit(store.registry()).isEmpty()
 
 
+def state_of(store: Store) -> dict:
+    """All that a store says, with each transaction named by its filing and without generated ids."""
+    filing_of = dict(values(store.read("filings").dropna(subset="transaction_id"), "transaction_id", "id"))
+    generated = {"party_roles_version": ["id", "party_id", "delivery_address_id", "mailing_address_id"]}
+    generated["addresses_version"] = ["id"]
+    return {
+        table: bag(
+            [
+                {name: filing_of.get(value, value) if name.endswith("transaction_id") else value for name, value in cells}
+                for cells in map(sorted, map(dict.items, rows(store.read(table).drop(*generated.get(table, [])))))
+            ]
+        )
+        for table in ("businesses", "filings", *replay.TRANSACTION_TABLES)
+    }
+
+
+def test_the_applying_jobs_in_any_order_end_where_the_full_replay_does(store_of):
+    restated = incorporation("BC", nameRequest={"legalName": "FIXED LTD."}, shareStructure=SHARES)
+    appointment = {"directors": [{**party("Oak"), "actions": ["appointed"]}]}
+    tables = {
+        "businesses": [COMPANY, {**COMPANY, "id": 2, "identifier": "FM0000001", "legal_type": "GP"}],
+        "businesses_version": [version(number, 1, legal_name="OLD LTD.") for number in (1, 2)],
+        "party_roles_version": [
+            version(1, 1, business_id=1, party_id=1, role="director", last_name="ASH"),
+            version(2, 1, business_id=2, party_id=2, role="partner", last_name="YEW"),
+        ],
+        "filings": [
+            completed(1, 1, incorporation("BC")),
+            filing(2, None, incorporation("BEN")),
+            filing(3, 1, {"correction": {"correctedFilingId": 1}, **restated}),
+            filing(4, 1, {"changeOfDirectors": appointment, "changeOfAddress": {"offices": {"recordsOffice": office()}}}),
+            filing(5, 2, {"changeOfRegistration": {"parties": [party("Fir", "Partner")], "courtOrder": {}}}),
+        ],
+    }
+    parts = [replay.apply_director_changes, replay.apply_office_changes, replay.apply_firm_party_changes]
+    orders = [
+        [replay.replay_ledger],
+        [replay.apply_filings, *parts, replay.apply_corrections, replay.create_businesses],
+        [replay.apply_corrections, replay.create_businesses, replay.apply_firm_party_changes, replay.apply_filings],
+        [replay.extend_business_history, *parts, replay.create_businesses, replay.apply_corrections],
+    ]
+
+    def outcome(store: Store, jobs: list) -> dict:
+        for job in jobs:
+            job(store, NOW)
+        return state_of(store)
+
+    stores = [store_of(**tables) for _ in orders]
+    with ThreadPoolExecutor(len(orders)) as pool:
+        expected, *others = pool.map(outcome, stores, orders)
+    assert values(serving(stores[0].registry(), "director").where("business_id = 1"), "last_name") == ["ASH", "ELM", "OAK"]
+    assert values(stores[0].read("businesses"), "legal_name") == ["0000002 B.C. LTD.", "FIXED LTD.", "OLD LTD."]
+    for state in others:
+        for table in expected:
+            assert state[table] == expected[table], table
+
+
+def test_applying_records_what_each_filing_did(store_of):
+    def recoding(code: str) -> dict:
+        return {"changeOfRegistration": {"business": {"naics": {"naicsCode": code, "naicsDescription": f"Trade {code}"}}}}
+
+    requested = {"legalType": "BEN", "nrNumber": "NR 1", "legalName": "CHOSEN LTD."}
+    store = store_of(
+        businesses=[{**COMPANY, "naics_code": "1"}],
+        filings=[
+            filing(1, None, {"business": {"identifier": "T1", "kept": 1}, **incorporation("BEN", nameRequest=requested)}),
+            filing(2, None, {"business": {"identifier": "BC0777777"}, **incorporation("BC")}, source="LEGACY"),
+            filing(3, 1, {"changeOfName": {"legalName": "NEW"}, "annualReport": {"annualReportDate": "2020-06-01"}}),
+            filing(4, 1, {"alteration": {}, "annualReport": {}}),
+            *(filing(number, 1, recoding(code)) for number, code in ((5, "2"), (6, "2"))),
+            filing(7, 1, {"dissolution": {"dissolutionType": "voluntary"}}),
+        ],
+    )
+    recorded = rows(replay.record_effects(store, NOW).orderBy("filing_id").drop("filing_id", "legal_filings"))
+    assert [{name: value for name, value in row.items() if value} for row in recorded] == [
+        {"identifier": "BC0777778", "nr_number": "NR 1", "requested_name": "CHOSEN LTD."},
+        {"identifier": "BC0777777"},
+        {"from_name": "OLD LTD.", "to_name": "NEW", "report_year": 2020},
+        {"from_type": "BC", "to_type": "BC"},
+        {"from_naics_code": "1", "to_naics_code": "2"},
+        {},
+        {"dissolution_type": "voluntary"},
+    ]
+    assert values(store.read("businesses"), "identifier", "naics_description") == [
+        ("BC0000001", "Trade 2"),
+        ("BC0777777", None),
+        ("BC0777778", None),
+    ]
+    [text] = values(store.read("filings").where("id = 1"), "filing_json")
+    given = {"identifier": "BC0777778", "legalType": "BEN", "foundingDate": "2022-06-01T12:00:00+00:00"}
+    assert json.loads(text)["filing"]["business"] == {"kept": 1, **given}
+
+
 @pytest.fixture(scope="module")
 def stores(splitting_spark, tmp_path_factory):
     """A store after the full replay, and an untouched one on the same extract."""
@@ -250,8 +357,8 @@ def test_a_full_replay_keeps_keys_unique_and_gives_roles_their_addresses(stores)
     assert set() < after - before <= set(values(current(replayed.read("addresses_version")), "id"))
 
 
-def test_a_full_replay_agrees_with_the_single_table_jobs(stores):
-    replayed, untouched = stores
+def test_a_full_replay_agrees_with_the_single_table_jobs(stores, store_on):
+    replayed, untouched = stores[0], store_on(data_folder("sf0.01"))
     restating = untouched.read("filings").where("status = 'PAID' AND filing_type IN ('transition', 'correction')")
     comparable = (
         untouched.read("businesses").selectExpr("id AS business_id").join(restating, "business_id", "left_anti")

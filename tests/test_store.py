@@ -1,5 +1,6 @@
 """The store's commits, and the shared folder."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,8 +9,8 @@ import pytest
 
 from cartulary import Store
 from cartulary.jobs.transfer import compact_tables
-from cartulary.session import shared_folder
-from cartulary.sources.store import MAX_PATCHES, Append, Mark, Replace, Upsert
+from cartulary.session import configure, shared_folder
+from cartulary.sources.store import RANGE_BYTES_SETTING, Append, Mark, Replace, Upsert
 from tests.support import stopped_at_commit, values
 
 
@@ -20,26 +21,54 @@ def table(spark, *pairs):
 def test_upserts_and_appends_survive_merging_reopening_and_compaction(spark, store_on):
     store, expected = store_on(), {0: "first"}
     store.commit({"notes": Replace(table(spark, (0, "first")))})
-    for step in range(1, 2 * MAX_PATCHES):
+    for step in range(1, 8):
         store.commit({"notes": Upsert(table(spark, (step // 2, f"changed {step}"))), "step": Mark(step)})
         store.commit({"notes": Append(table(spark, (step + 1, "added")))})
         expected.update({step // 2: f"changed {step}", step + 1: "added"})
     reopened = Store(spark, store.root)
     assert dict(values(reopened.read("notes"), "id", "text")) == expected
-    assert reopened.mark("step") == 2 * MAX_PATCHES - 1
+    assert reopened.mark("step") == 7
 
     compact_tables(reopened, ["notes"])
     assert len(reopened.folders("notes")) == 1
     assert values(reopened.read("notes"), "id", "text") == sorted(expected.items())
 
 
-def test_an_upsert_writes_only_its_own_rows_and_may_add_columns(spark, store_of):
+def test_a_change_rewrites_only_its_range_and_reading_stays_a_plain_scan(spark, new_folder, capsys):
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(RANGE_BYTES_SETTING, "8000")
+    store, apart = Store(session, str(new_folder())), 10**9
+    store.commit({"notes": Replace(session.range(0, 1000 * apart, apart, 1).selectExpr("id", "md5(string(id)) text"))})
+    for step in range(10):
+        before = set(store.folders("notes"))
+        store.commit({"notes": Upsert(table(session, (100 * step * apart, "changed")))})
+    assert 3 < len(before) == len(store.folders("notes")) < 10 and len(before - set(store.folders("notes"))) == 1
+    assert store.read("notes").selectExpr("count(*)", "count_if(text = 'changed')").first() == (1000, 10)
+
+    store.read("notes").explain()
+    assert not re.search("Join|Exchange", capsys.readouterr().out)
+    found = store.lookup("notes", session.range(1))
+    found.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert values(found, "text") == ["changed"] and len({Path(file).parent for file in found.inputFiles()}) == 1
+
+
+def test_an_upsert_removes_the_keys_in_its_scope_and_empty_appends_add_no_folder(spark, store_on):
+    store, lines = store_on(), table(spark, (1, "a")).select("text")
+    store.commit({"notes": Replace(table(spark, (1, "a"), (2, "b"), (3, "c"))), "queue": Append(lines, "text")})
+    store.commit({"notes": Upsert(table(spark, (1, "z")), ["id"], spark.range(3))})
+    store.commit({"notes": Append(table(spark)), "queue": Append(lines.limit(0), "text")})
+    assert values(store.read("notes"), "id", "text") == [(1, "z"), (3, "c")]
+    assert len(store.folders("notes")) == len(store.folders("queue")) == 1
+
+
+def test_an_upsert_may_add_columns(spark, store_of):
     store = store_of(registry_users=[{"id": number, "username": "old"} for number in range(5)])
     before = store.registry()
     store.commit(
         {"registry_users": Upsert(spark.createDataFrame([(1, "new", 7)], "id long, username string, extra int"))}
     )
-    assert spark.read.parquet(store.folders("registry_users")[-1]).count() == 1
     assert values(store.read("registry_users").where("id < 2"), "username", "extra") == [("new", 7), ("old", None)]
     assert values(before.registry_users, "username") == ["old"] * 5
 
@@ -71,6 +100,22 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, store_on):
     assert Store(spark, store.root).mark("position") == 1
 
 
+def test_writers_pass_each_other_unless_one_used_what_the_other_changed(spark, store_on):
+    store = store_on()
+    other, seen = Store(spark, store.root), []
+    other.commit({"theirs": Mark(1)})
+    store.commit({"ours": Mark(1)})
+
+    def copy_theirs():
+        seen.append(store.mark("theirs"))
+        if len(seen) == 1:
+            other.commit({"theirs": Mark(2)})
+        return {"ours": Mark(seen[-1])}
+
+    store.transact(copy_theirs)
+    assert seen == [1, 2] and Store(spark, store.root).mark("ours") == 2
+
+
 def test_replacing_a_table_deletes_nothing(spark, store_on):
     store = store_on()
     store.commit({"notes": Replace(table(spark, (1, "a")))})

@@ -13,10 +13,11 @@ import pytest
 from cartulary import Store
 from cartulary.functions.messages import EMAIL_QUEUE, EVENT_QUEUE, FILER_QUEUE
 from cartulary.jobs.backfills import backfill_tax_ids
+from cartulary.jobs.intake import release_due_filings
 from cartulary.plans import sql
 from cartulary.plans.defaults import NOW
 from cartulary.sources.schemas import SCHEMAS
-from cartulary.streaming import decoding, emails, filer, payments, tax
+from cartulary.streaming import chain, decoding, emails, filer, payments, tax, tax_numbers
 from cartulary.streaming.runner import Feed
 from tests.support import (
     at,
@@ -26,6 +27,7 @@ from tests.support import (
     filing,
     messages,
     party,
+    rows,
     sql_rows,
     stopped_at_commit,
     table_rows,
@@ -59,7 +61,7 @@ def queue_on(store_on, new_folder):
             shutil.copyfile(f"{source}/{name}.parquet", folder / f"{name}.parquet")
         return (
             store_on(str(folder)),
-            lambda *rows: write_table(arrivals / f"{new_folder().name}.parquet", table, list(rows)),
+            lambda *added: write_table(arrivals / f"{new_folder().name}.parquet", table, list(added)),
         )
 
     return open_queue
@@ -103,7 +105,8 @@ def test_shuffled_repeated_and_interrupted_arrivals_change_nothing(spark, queue_
     if name == "filer_stream":
         transactions = values(found.where("outcome = 'applied'"), "transaction_id")
         assert len(set(transactions)) == len(transactions) == len(messages(store, EVENT_QUEUE))
-        found, expected = found.drop("transaction_id"), expected.drop_columns("transaction_id")
+        given_out = ["transaction_id", "created_business_id"]
+        found, expected = found.drop(*given_out), expected.drop_columns(given_out)
     assert bag(found) == bag(expected)
     for queue in (EMAIL_QUEUE, EVENT_QUEUE, FILER_QUEUE):
         assert set(bag(messages(store, queue)).values()) <= {1}
@@ -163,13 +166,13 @@ def test_a_late_announcement_closes_the_alert(queue_on, new_folder):
     assert values(store.read("handover_alerts"), "is_open") == [False]
 
 
-def test_the_filer_can_update_all_tables(queue_on, new_folder):
+def test_the_filer_creates_the_business_of_a_founding_filing(queue_on, new_folder):
     founding = {
         "incorporationApplication": {"nameRequest": {"legalType": "BEN"}, "parties": [party("Ash", "Director")]}
     }
     store, arrive = queue_on(write_extract(new_folder(), filings=[filing(1, None, founding)]))
     arrive(delivery("filer", 1, {"filing": {"id": 1}}), delivery("filer", 2, {"filing": {"id": 2}}))
-    assert values(filer.apply_announced_filings(store, NOW, all_tables=True), "filing_id", "outcome", "state") == [
+    assert values(filer.apply_announced_filings(store, NOW), "filing_id", "outcome", "state") == [
         (1, "applied", "ACTIVE"),
         (2, "unknown", None),
     ]
@@ -214,3 +217,118 @@ def test_only_a_well_formed_acknowledgement_within_ten_attempts_counts(queue_on,
         (1, "acknowledged", 3, "a&b"),
         (2, "exhausted", 9, None),
     ]
+
+
+def payment(minute, token):
+    return delivery("payment", minute, {"paymentToken": {"id": token, "statusCode": "COMPLETED"}})
+
+
+def invoiced_extract(folder):
+    report = {"business": {"identifier": "BC1"}, "annualReport": {"annualReportDate": "2022-05-01"}}
+    application = {"nameRequest": {"legalType": "BEN"}, "contactPoint": {"email": "new@x.test"}}
+    return write_extract(
+        folder,
+        businesses=[{"id": 1, "identifier": "BC1", "last_ar_year": 2021}],
+        registry_contacts=[{"id": number, "identifier": "BC1", "email": f"{number}@x.test"} for number in (1, 2)],
+        filings=[
+            filing(1, 1, report, status="PENDING", payment_id="1"),
+            filing(2, None, {"incorporationApplication": application}, payment_id="2", effective_date=at("2022-06-09")),
+            filing(3, 1, {"dissolution": {}}, status="PENDING", payment_id="3", effective_date=at("2023-01-01")),
+            filing(4, 9, {"alteration": {}}, status="PENDING", payment_id="4"),
+        ],
+    )
+
+
+def test_a_payment_ends_in_an_applied_filing_and_its_notices_despite_a_stop(spark, queue_on, new_folder):
+    store, arrive = queue_on(invoiced_extract(new_folder()))
+    arrive(*(payment(10 + token, token) for token in (1, 2, 3, 4)))
+    with stopped_at_commit(4):
+        chain.follow_payments(store, NOW)
+    arrive(payment(5, 1))
+    store = Store(spark, store.root)
+    found = chain.follow_payments(store, NOW)
+    assert values(found, "filing_id", "minute(paid_at)", "outcome", "paid_recipients", "completed_recipients") == [
+        (1, 5, "applied", ["1@x.test"], None),
+        (2, 12, "applied", ["new@x.test"], ["new@x.test"]),
+        (3, 13, "held", [], None),
+        (4, 14, "no_business", [], None),
+    ]
+    assert values(store.read("filings"), "status") == ["COMPLETED", "COMPLETED", "PAID", "PAID"]
+    assert values(store.read("businesses"), "identifier", "last_ar_year") == [("BC0000001", None), ("BC1", 2022)]
+    assert sorted(event["identifier"] for event in messages(store, EVENT_QUEUE)) == ["BC0000001", "BC1"]
+
+
+def test_separate_workers_see_each_others_work_and_repeat_none_of_it(queue_on, new_folder):
+    store, arrive = queue_on(invoiced_extract(new_folder()))
+    arrive(payment(1, 1))
+    payments.process_payments(store)
+    release_due_filings(store, at("2022-06-03"))
+    assert values(filer.publish_business_events(store, NOW), "filing_id") == [1]
+    assert values(filer.apply_announced_filings(store, NOW), "filing_id", "outcome") == [(1, "applied")]
+    assert [len(messages(store, queue)) for queue in (FILER_QUEUE, EVENT_QUEUE, EMAIL_QUEUE)] == [1, 1, 2]
+
+
+def test_service_notices(queue_on, new_folder):
+    founders = {"contactPoint": {"email": "b@x.test"}, "parties": [party("Ash", "Completing Party", email="A@x.test")]}
+    contacts = [("BC1", "listed@x.test"), ("CP1", "coop@x.test"), ("NR 1", "asker@x.test"), ("NR 2", "")]
+    source = write_extract(
+        new_folder(),
+        businesses=[{"id": 1, "identifier": "BC1", "legal_type": "BEN"}],
+        legacy_corporations=[{"corp_num": "1", "bn_15": "000000000BC0001"}],
+        name_requests=[{"nr_number": "NR 1"}, {"nr_number": "NR 2"}],
+        registry_contacts=[{"id": n, "identifier": key, "email": email} for n, (key, email) in enumerate(contacts)],
+        filings=[
+            completed(1, 1, {"business": {"identifier": "BC1"}, "incorporationApplication": founders}),
+            *(completed(n, 1, {"business": {"identifier": key}, "alteration": {}}) for n, key in ((2, "BC1"), (3, "CP1"))),
+        ],
+    )
+
+    def about_request(key, number, option):
+        details = {"id": key, "identifier": number, "data": {"request": {"option": option}}}
+        return {"type": "registry.names.request", "source": "names", **details}
+
+    payloads = [
+        *({"email": {"type": "annualReport", "option": "reminder", "arYear": 2022, "businessId": n}} for n in (1, 9)),
+        {"email": {"type": "incorporationApplication", "option": "mras", "filingId": 1}},
+        *({"type": "registry.affiliation", "data": {"filing": {"header": {"filingId": n}}}} for n in (2, 3)),
+        *(about_request(*case) for case in (("a", "NR 1", "expired"), ("b", "NR 2", "PAID"), ("c", "NR 1", "refund"))),
+    ]
+    store, arrive = queue_on(source)
+    arrive(*(delivery("email", minute, payload) for minute, payload in enumerate(payloads, 10)))
+    emails.build_service_notices(store, NOW)
+    backfill_tax_ids(store)
+    arrive(delivery("email", 1, about_request("c", "NR 9", "refund")), delivery("email", 30, about_request("a", "?", "")))
+    assert values(emails.build_service_notices(store, NOW), "kind", "identifier", "detail", "recipients") == [
+        ("affiliation", "BC1", None, ["listed@x.test"]),
+        ("affiliation", "CP1", None, []),
+        ("business_number", "BC1", None, ["A@x.test", "b@x.test"]),
+        ("mras", "BC1", None, ["b@x.test"]),
+        ("name_request", "NR 1", "expired", ["asker@x.test"]),
+        ("name_request", "NR 2", "receipt", []),
+        ("reminder", "BC1", "2022", ["listed@x.test"]),
+    ]
+    assert values(store.read("service_quarantine"), "seq") == [1, 11]
+
+
+def test_a_fetched_number_is_stored_and_releases_the_waiting_requests(queue_on, new_folder):
+    account = {"corp_num": "FM1", "bn_9": "000000001", "business_program_id": "BC", "program_account_ref_no": 7}
+    source = write_extract(
+        new_folder(),
+        businesses=[{"id": number, "identifier": f"FM{number}", "legal_type": "SP"} for number in (1, 2, 3)],
+        filings=[*(completed(n, n, {"registration": {}}) for n in (1, 2, 3)), completed(4, 1, {"dissolution": {}})],
+        legacy_corporations=[account],
+    )
+    # The reply is made up for the test.
+    store, arrive, reply = *queue_on(source), "<SBNAcknowledgement/>"
+    arrive(firm_event(0, "dissolution", 4), *(firm_event(minute, "registration", 2) for minute in range(20, 32)))
+    assert tax_numbers.fetch_tax_numbers(store).isEmpty()
+    assert values(store.read("waiting_tax_requests"), "request_type") == ["CHANGE_STATUS"]
+    arrive(*(firm_event(n, "registration", n, reply) for n in (1, 2, 3)), firm_event(4, "registration", 3))
+    found = tax_numbers.fetch_tax_numbers(store)
+    assert values(found, "business_id", "status", "retry_number", "minute(last_attempt_at)", "tax_id", "released") == [
+        (1, "fetched", 0, 1, "000000001BC0007", 1),
+        (2, "exhausted", 9, 28, None, 0),
+        (3, "retrying", 1, 4, None, 0),
+    ]
+    assert rows(store.read("waiting_tax_requests")) == []
+    assert values(store.read("tax_tracker").where("business_id = 1"), "request_type") == ["GET_BN", "INFORM_CRA"]

@@ -1,5 +1,6 @@
 """Loading extracts, CSV bundles, purges and the industry taxonomy. The awkward texts are made up for the tests."""
 
+from concurrent.futures import ThreadPoolExecutor
 from unittest.mock import patch
 
 import pyarrow as pa
@@ -7,10 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader
 
-from cartulary.jobs import transfer
+from cartulary import Store
+from cartulary.jobs import replay, transfer
+from cartulary.plans import catalogue
 from cartulary.sources.csv_files import flattened
 from cartulary.sources.extracts import SchemaError, read_extract
-from tests.support import at, bag, filing, stopped_at_commit, values, version, write_extract
+from cartulary.sources.schemas import DERIVED_SCHEMAS
+from tests.support import at, bag, completed, data_folder, filing, stopped_at_commit, values, version, write_extract
 
 AWKWARD_TEXTS = [
     None,
@@ -113,6 +117,39 @@ def test_a_purge_is_all_or_nothing_and_final(sample_store):
     assert transfer.purge_businesses(sample_store, chosen).isEmpty()
 
 
+def test_a_transfer_moves_all_that_a_business_owns_and_purges_only_what_arrived(spark, store_of, new_folder):
+    shares = {"shareClasses": [{"name": ' "A",\n', "series": [{"name": ""}]}], "resolutionDates": ["2020-01-01"]}
+    parts = {"alteration": {"shareStructure": shares, "nameTranslations": [{"name": "é"}]}}
+    store = store_of(businesses=[{"id": 1}, {"id": 2}], filings=[completed(number, number, parts) for number in (1, 2)])
+    for rebuild in (replay.rebuild_share_structures, replay.rebuild_translations, replay.rebuild_resolutions):
+        rebuild(store)
+
+    def owned(holder: Store, condition: str = "true") -> dict:
+        tables = {name: holder.read(name) for name in ("filings", *DERIVED_SCHEMAS) if holder.has(name)}
+        return {name: bag(rows.where(condition).select(*sorted(rows.columns))) for name, rows in tables.items()}
+
+    leaving, staying = owned(store, "business_id = 1"), owned(store, "business_id = 2")
+    chosen, target, folder = store.read("businesses").where("id = 1"), str(new_folder()), str(new_folder())
+    with patch.object(transfer, "flattened", lambda rows: flattened(rows.limit(0))):
+        with pytest.raises(RuntimeError, match="nothing was purged"):
+            transfer.transfer_businesses(store, chosen, target, folder)
+    held = transfer.transfer_businesses(store, chosen, target, folder)
+    assert all(leaving.values()) and (owned(Store(spark, target)), owned(store)) == (leaving, staying)
+    assert values(held.where("table_name = 'share_classes'"), "store", "id", "row_count", "text_length") == [
+        ("source", 2, 1, 6),
+        ("target", 1, 1, 6),
+    ]
+
+
+def test_a_loaded_store_serves_jobs_as_its_extract_does(spark, store_on):
+    store, extract = store_on(), data_folder("sf0.001")
+    transfer.load_registry(store, extract)
+    names = ("full_ledger_replay", "legacy_businesses", "tax_id_backfill", "legacy_outbound_sync", "business_profile")
+    with ThreadPoolExecutor(2) as pool:
+        loaded, direct = pool.map(lambda at: [bag(catalogue()[name](spark, at)) for name in names], (store.root, extract))
+    assert loaded == direct
+
+
 def test_loading_twice_leaves_the_same_monthly_store(store_on, new_folder):
     filings = [
         filing(1, filing_date=at("2021-01-31T23:59")),

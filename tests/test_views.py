@@ -52,11 +52,14 @@ def test_finding_businesses_and_filings(spark, registry_of):
     assert (
         values(businesses.find_businesses(registry.businesses, spark.sql("SELECT 'SAME' AS legal_name")), "id") == [1]
     )
-    assert values(ledger.find_filings(registry.filings, spark.sql("SELECT '7' AS payment_id")), "id") == [1]
-    assert (
-        values(ledger.find_filings(registry.filings, statuses=["COMPLETED"], types=["alteration"], since=NOW), "id")
-        == [2]
-    )
+    tokens = spark.sql("VALUES ('7'), ('7'), ('8'), (NULL) AS keys(payment_id)")
+    assert values(ledger.find_filings(registry.filings, tokens), "lookup.payment_id", "match_no", "id") == [
+        ("7", 1, 1),
+        ("8", 0, None),
+    ]
+    business = spark.sql("SELECT 1L AS business_id")
+    assert values(ledger.find_filings(registry.filings, business), "match_no", "id") == [(1, 2), (2, 3), (3, 1)]
+    assert values(ledger.find_filings(registry.filings, business, ["COMPLETED"], ["alteration"], NOW), "id") == [2]
 
 
 def test_only_staff_see_which_staff_filed(registry_of):
