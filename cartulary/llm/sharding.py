@@ -75,7 +75,7 @@ def _directory(rows: DataFrame, shallowest: int, deepest: int, max_bytes: int) -
     """
     totals = F.sum("n_bytes").alias("n_bytes"), F.min("low").alias("low"), F.max("high").alias("high")
     slots = rows.selectExpr(f"shiftright(hash, {_HASH_BITS - deepest}) AS slot", "n_bytes", "hash low", "hash high")
-    levels = slots.groupBy("slot").agg(*totals).withColumn("depth", F.expr(f"explode(sequence({shallowest}, {deepest}))"))
+    levels = slots.groupBy("slot").agg(*totals).selectExpr("*", f"explode(sequence({shallowest}, {deepest})) AS depth")
     levels = stored(levels.withColumn("prefix", F.expr(f"shiftright(slot, {deepest} - depth)")))
     final = levels.groupBy("depth", "prefix").agg(*totals).where(f"n_bytes <= {max_bytes} OR low = high")
     choices = levels.select("slot", "depth", "prefix").join(final, ["depth", "prefix"])

@@ -50,8 +50,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     aliases = _with_rule(aliases.withColumn("url", F.concat(F.lit("://"), "node")), rules)
     aliases = stored(aliases.select("node", "component", "fit.allows"))
     groups = aliases.where("allows IS NOT NULL").groupBy("component")
-    blocked = groups.agg(F.bool_or("allows").alias("allowed"), F.min("node").alias("blocked_alias")).where("NOT allowed")
-    inherited = stored(aliases.join(stored(blocked), "component").select("node", "blocked_alias"))
+    blocked = groups.agg(F.bool_or("allows").alias("allowed"), F.min("node").alias("blocked_alias"))
+    inherited = stored(aliases.join(stored(blocked.where("NOT allowed")), "component").select("node", "blocked_alias"))
 
     judged = _with_rule(pages.select("page_id", "url"), rules)
     return judged.join(inherited, _address("url") == F.col("node"), "left").selectExpr(
