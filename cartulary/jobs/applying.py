@@ -151,7 +151,9 @@ def party_and_address_tables(
     return dict(zip(writers, changes)), last._replace(address=max(last.address, highest_ids[-1]))
 
 
-def load_founded(store: Store, founded: DataFrame, filings: DataFrame, last: LastIds, now: datetime) -> dict[str, Change]:
+def load_founded(
+    store: Store, founded: DataFrame, filings: DataFrame, last: LastIds, now: datetime
+) -> dict[str, Change]:
     """Add businesses from elsewhere, with their founding ``filings`` and the offices and parties in those.
 
     Nothing stored has to be merged or closed, so this is much cheaper than ``apply_batch``.

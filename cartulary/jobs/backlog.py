@@ -38,7 +38,8 @@ def backlog(store: Store, now: datetime) -> DataFrame:
 
 def of_stored_businesses(store: Store, filings: DataFrame) -> DataFrame:
     """The filings whose business is stored."""
-    return filings.join(store.read("businesses").selectExpr("id AS business_id"), "business_id").select(*filings.columns)
+    stored = store.read("businesses").selectExpr("id AS business_id")
+    return filings.join(stored, "business_id").select(*filings.columns)
 
 
 def parts_written(store: Store) -> list[str]:

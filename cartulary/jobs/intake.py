@@ -33,7 +33,8 @@ def take_in_filings(store: Store, arrivals: str | None = None) -> DataFrame:
         new = store.unseen("filings", read_extract(store.spark, arrivals, "filings"), ["id"])
         store.commit({"filings": Append(new), **counters.cleared_id_marks()})
     registry = store.registry()
-    routed = materialize(route_submissions(store.unseen("intake_ledger", unapplied(registry.filings), ["id"]), registry))
+    fresh = store.unseen("intake_ledger", unapplied(registry.filings), ["id"])
+    routed = materialize(route_submissions(fresh, registry))
     rejected = one_of("outcome", REJECTIONS)
     quarantine = routed.where(rejected).select("id", "business_id", "submitted_type", "outcome", "filing_json")
     store.commit(
@@ -76,7 +77,8 @@ def settle_submissions(store: Store, now: datetime) -> DataFrame:
     finish_open_batch(store, now)
     registry = store.registry()
     judged, ledger_columns = materialize(_judged(store, now)), registry.filings.columns
-    applied = apply_batch(store, judged.where("outcome = 'due'").select(*ledger_columns), now, keep_legacy_identifiers=True)
+    batch = judged.where("outcome = 'due'").select(*ledger_columns)
+    applied = apply_batch(store, batch, now, keep_legacy_identifiers=True)
     changed = materialize(applied.changes["filings"].rows)
     # A correction in the batch may have linked and commented on a filing that is taken over here.
     markers = judged.where("outcome = 'pre_epoch'")
@@ -126,7 +128,8 @@ def release_due_filings(store: Store, now: datetime, first_run: datetime | None
 def releases(store: Store, ready: DataFrame) -> dict[str, Change]:
     """The changes that announce each ``filing_id`` to the filer at ``released_at``, unless any job already has."""
     fresh = materialize(store.unseen("released_filings", ready.select("filing_id", "released_at"), ["filing_id"]))
-    return {"released_filings": Append(fresh, ranged_by="filing_id"), FILER_QUEUE: Append(filer_messages(fresh), "text")}
+    announcements = Append(filer_messages(fresh), "text")
+    return {"released_filings": Append(fresh, ranged_by="filing_id"), FILER_QUEUE: announcements}
 
 
 def _taken_over(routed: DataFrame) -> DataFrame:

@@ -71,11 +71,13 @@ def load_registry(
     system need its own times, so those tables are also kept as they came.
     """
     names = (*LOADED_TABLES, *supporting)
-    tables = concurrently(store.spark, *(partial(read_extract, store.spark, source, name, source_format) for name in names))
+    readers = (partial(read_extract, store.spark, source, name, source_format) for name in names)
+    tables = concurrently(store.spark, *readers)
     stored_as, changes = {}, cleared_id_marks()
     for name, rows in zip(names, tables):
         in_utc = {column: from_local_time(column) for column, kind in rows.dtypes if kind == "timestamp_ntz"}
-        changes[name], stored_as[name], rows = Replace(rows), f"{name}_utc" if in_utc else name, rows.withColumns(in_utc)
+        changes[name] = Replace(rows)
+        stored_as[name], rows = f"{name}_utc" if in_utc else name, rows.withColumns(in_utc)
         changes[stored_as[name]] = _by_month(rows, MONTHLY_TABLES[name]) if name in MONTHLY_TABLES else Replace(rows)
     store.commit(changes)
 

@@ -64,7 +64,8 @@ def find_filings(
     found = materialize(filings.join(asked, keys.columns))
     ranked = scan(found, keys.columns, [*map(newest_first, newest_by), "-id"], match_no=running_count())
     unanswered = asked.join(found.select(*keys.columns).distinct(), keys.columns, "left_anti")
-    return union(ranked, unanswered.selectExpr("lookup", "0L AS match_no")).select("lookup", "match_no", *filings.columns)
+    answers = union(ranked, unanswered.selectExpr("lookup", "0L AS match_no"))
+    return answers.select("lookup", "match_no", *filings.columns)
 
 
 def with_parent(rows: DataFrame, filings: DataFrame) -> DataFrame:

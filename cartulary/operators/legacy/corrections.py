@@ -60,10 +60,11 @@ def corrected_subjects(documents: DataFrame) -> DataFrame:
     parties = extend(parties, name=officer_name_key("entry.known.officer"))
     namesake = "string(row_number() OVER (PARTITION BY event_id, is_original, name ORDER BY position))"
     translations = bodies.withColumn("name", F.explode(F.array_compact(or_empty("body.nameTranslations.name"))))
+    office = subject("office", "office_type")
     compared = union(
         values(bodies, subject("name"), "body.nameRequest.legalName"),
         values(bodies, subject("shares"), "body.shareStructure.shareClasses"),
-        *(values(offices, subject("office", "office_type"), f"office.{key}", f"'{key}'") for key in ADDRESS_KEYS.values()),
+        *(values(offices, office, f"office.{key}", f"'{key}'") for key in ADDRESS_KEYS.values()),
         values(parties, subject("party", "name"), "entry.value", namesake),
         values(translations, subject("translation", "name"), "true::variant"),
     )

@@ -152,7 +152,7 @@ def _body() -> Column:
         return F.when(one_of("filing_type", types), F.expr(value))
 
     gives_name = F.expr("name.is_new OR (name IS NOT NULL AND filing_type = 'correction')")
-    dates = "IF(size(resolution_dates) > 0, resolution_dates, NULL) AS resolutionDates"
+    shares = "struct(classes AS shareClasses, IF(size(resolved) > 0, resolved, NULL) AS resolutionDates)"
     return record(
         legacyCode="filing_type_cd",
         nameRequest=F.when(gives_name, record(legalName="name.text_value", legalType="corp_type_cd")),
@@ -168,7 +168,7 @@ def _body() -> Column:
         parties="IF(size(parties) > 0, parties, NULL)",
         custodialOffice="custody",
         hasProvisions="has_provisions",
-        shareStructure=f"IF(size(classes) + size(resolution_dates) > 0, struct(classes AS shareClasses, {dates}), NULL)",
+        shareStructure=f"IF(size(classes) + size(resolved) > 0, {shares}, NULL)",
         nameTranslations=only_for([name for name in SECTIONS if "translations" in SECTIONS[name]], "translations"),
     )
 
@@ -268,7 +268,7 @@ def _contents(events: DataFrame, registry: Registry) -> DataFrame:
         directors=listed(director, "directors"),
         parties=listed(record(officer="officer", **addresses, roles="roles"), "parties", "keepers"),
         classes=listed(share_class.withField("series", F.col("series")), "shares"),
-        resolution_dates="sort_array(collect_set(IF(section = 'resolutions', resolution_dt, NULL)))",
+        resolved="sort_array(collect_set(IF(section = 'resolutions', resolution_dt, NULL)))",
         translations=listed(record(id="string(record_id)", name="text_value"), "translations"),
     )
     filled_offices = "map_filter(offices, (office, addresses) -> addresses IS NOT NULL)"

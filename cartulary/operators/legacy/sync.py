@@ -140,7 +140,8 @@ def outbound_events(sent: DataFrame, legacy_events: DataFrame) -> DataFrame:
 def ledger_text() -> Column:
     """Of a sent legal filing: its line in the legacy ledger, if it has one."""
     office = r"initcap(regexp_replace(key, r'(?<=.)(?=\p{Lu})', ' '))"
-    moves = f"array_join(transform(sort_array(map_keys(body.offices)), key -> 'Change to the ' || {office} || '.'), ' ')"
+    sentence = f"'Change to the ' || {office} || '.'"
+    moves = f"array_join(transform(sort_array(map_keys(body.offices)), key -> {sentence}), ' ')"
     meeting = "coalesce(string(body.annualGeneralMeetingDate), 'NO AGM HELD IN ' || year(body.annualReportDate))"
     texts = {
         "annualReport": f"'ANNUAL REPORT - ' || {meeting}",

@@ -192,7 +192,8 @@ def _with_ids(changed: DataFrame, registry: Registry) -> tuple[DataFrame, DataFr
 
     def identified(rows: DataFrame, stored: DataFrame) -> DataFrame:
         order, last = ["event_id", "slot", "position", "series_position"], highest(stored.select(stored.columns[0]))
-        return union(rows.dropna(subset="record_id"), numbered(rows.where("record_id IS NULL"), "record_id", order, last))
+        new = numbered(rows.where("record_id IS NULL"), "record_id", order, last)
+        return union(rows.dropna(subset="record_id"), new)
 
     is_detail = F.expr(f"coalesce(is_detail, {_DETAIL})")
     records, details = concurrently(

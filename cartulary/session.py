@@ -9,8 +9,6 @@ from urllib.parse import urlparse
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from cartulary.sources.files import Files
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 REQUIRED_SETTINGS = {

@@ -35,7 +35,8 @@ def follow_payments(store: Store, now: datetime | None = None, feed: Feed = Feed
     followed = store.read("paid_filings").join(store.read("announced_filings"), "filing_id", "left")
     for stage in ("PAID", "COMPLETED"):
         notices = store.read("notification_outbox").where(F.col("stage") == stage)
-        notices = notices.selectExpr("filing_id", "notice_type AS filing_type", f"recipients {stage.lower()}_recipients")
+        recipients = f"recipients AS {stage.lower()}_recipients"
+        notices = notices.selectExpr("filing_id", "notice_type AS filing_type", recipients)
         followed = followed.join(notices, ["filing_id", "filing_type"], "left")
-    outcome = "coalesce(outcome, 'held') AS outcome"
-    return followed.selectExpr("filing_id", "paid_at", outcome, "paid_recipients", "completed_recipients", "transaction_id")
+    shown = "filing_id", "paid_at", "outcome", "paid_recipients", "completed_recipients", "transaction_id"
+    return followed.select(*shown).fillna("held", "outcome")

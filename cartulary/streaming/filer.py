@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartulary.codes import FOUNDING_FILINGS
 from cartulary.functions.columns import first_that_holds, holds, named, one_of
@@ -113,7 +114,7 @@ def _verdicts(store: Store, announced: DataFrame) -> DataFrame:
         "no_business": ~holds(F.col("has_business") | (one_of("filing_type", FOUNDING_FILINGS) & names_type)),
         "quarantined": "is_admitted IS NULL",
     }
-    return known.select(*named(filing_id="id", business_id="business_id", outcome=first_that_holds(outcomes, "applied")))
+    return known.select("business_id", *named(filing_id="id", outcome=first_that_holds(outcomes, "applied")))
 
 
 def _tracked(judged: DataFrame) -> DataFrame:

@@ -40,12 +40,12 @@ def fetch_tax_numbers(store: Store, feed: Feed = Feed(), *, accounts: DataFrame
         decided = numbers.selectExpr("business_id AS id", "coalesce(fetched, first_tax_id) AS decided")
         changed = firms.join(decided, "id").where("NOT decided <=> tax_id")
         changed = materialize(extend(changed, tax_id="decided").select(*firms.columns))
-        tracked = tax.tracked(attempts)
-        fetches = extend(numbers.dropna(subset="status"), request_type=F.lit(GET_NUMBER)).drop("first_tax_id", "fetched")
+        fetches = numbers.dropna(subset="status").drop("first_tax_id", "fetched")
+        tracked = union(tax.tracked(attempts), extend(fetches, request_type=F.lit(GET_NUMBER)))
         return {
             **tax.request_changes(store, deliveries, changed),
             "tax_attempts": Upsert(attempts, ["business_id"]),
-            "tax_tracker": Upsert(union(tracked, fetches), ["business_id"]),
+            "tax_tracker": Upsert(tracked, ["business_id"]),
             "tax_numbers": Upsert(numbers, ["business_id"]),
             "businesses": Upsert(changed),
         }

@@ -7,10 +7,11 @@ import pytest
 from cartulary import Registry, Store, build_session
 from cartulary.operators.primitives.intervals import SPANS_PER_KEY_SETTING
 from cartulary.operators.primitives.ordered import SLICE_ROWS_SETTING
+from cartulary.plans import catalogue
 from cartulary.session import configure
 from cartulary.sources.store import RANGE_BYTES_SETTING
 from tests.damage import write_damaged
-from tests.support import data_folder, write_extract
+from tests.support import data_folder, values, write_extract
 
 
 @pytest.fixture(scope="session")
@@ -67,3 +68,14 @@ def store_of(store_on, new_folder):
 @pytest.fixture
 def sample_store(store_on):
     return store_on(data_folder("sf0.001"))
+
+
+@pytest.fixture
+def answer(spark, new_folder):
+    """Run a ready-to-run query on tables built from rows; give some columns, or all, as sorted tuples."""
+
+    def run(name: str, *columns: str, **tables) -> list:
+        result = catalogue()[name](spark, write_extract(new_folder(), **tables))
+        return values(result, *(columns or result.columns))
+
+    return run

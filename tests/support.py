@@ -40,6 +40,11 @@ def document(**parts) -> str:
     return json.dumps({"filing": parts})
 
 
+def noted(**notes) -> str:
+    """The text of a filing's metadata."""
+    return json.dumps(notes)
+
+
 def filing(number: int, business: int | None = 1, parts: dict | None = None, **columns) -> dict:
     """A ledger row that is due unless the columns say otherwise. Its type is its first body's."""
     parts = parts or {}

@@ -6,9 +6,10 @@ from datetime import date, timedelta
 import pytest
 
 from cartulary import Registry
+from cartulary.operators.replay import directors
 from cartulary.operators.replay.directors import final_directors
 from cartulary.plans.defaults import TODAY
-from tests.support import at, bag, filing, version, write_extract
+from tests.support import at, bag, filing, party, values, version, write_extract
 
 ACTIONS = (
     [],
@@ -101,3 +102,19 @@ def test_boards_match_the_loop(either_spark, tmp_path, families, roster_share):
         either_spark, write_extract(tmp_path, party_roles_version=roles, filings=[row for row, _ in changes])
     )
     assert bag(final_directors(registry.filings, registry, TODAY)) == bag(loop_over_boards(roles, changes))
+
+
+def test_only_directors_whom_an_entry_names_reach_the_fold(registry_of, monkeypatch):
+    folded, fold = [], directors._fold
+    monkeypatch.setattr(directors, "_fold", lambda events: folded.extend(values(events, "origin")) or fold(events))
+    seats = [(1, "Ash"), (1, "Elm"), (2, "Ash")]
+    registry = registry_of(
+        party_roles_version=[
+            version(number, 1, business_id=business, role="director", last_name=name)
+            for number, (business, name) in enumerate(seats)
+        ],
+        filings=[filing(7, 1, {"changeOfDirectors": {"directors": [party("Ash")]}}, legacy_event_id=1)],
+    )
+    found = values(final_directors(registry.filings, registry, TODAY), "origin", "cessation_date")
+    assert found == [("role:0", None), ("role:1", TODAY), ("role:2", None)]
+    assert folded == ["filing:7:0", "role:0"]

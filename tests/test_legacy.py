@@ -11,7 +11,7 @@ from cartulary.operators.legacy.documents import legacy_filing_documents
 from cartulary.operators.legacy.records import filing_events
 from cartulary.plans.defaults import NOW, TODAY
 from cartulary.sources.store import Upsert
-from tests.support import bag, completed, office, party, rows, stopped_at_commit, values
+from tests.support import at, bag, completed, office, party, rows, stopped_at_commit, values, version
 
 PLACE = {
     "addr_line_1": "1 Test Way",
@@ -332,3 +332,94 @@ def test_a_pulled_correction_names_its_original_and_applies(store_of, company):
     assert values(replay.replay_ledger(store, NOW), "outcome") == ["COMPLETED", "COMPLETED"]
     assert values(store.read("filings"), "id", "parent_filing_id") == [(1, 2), (2, None)]
     assert values(store.read("businesses"), "legal_name") == ["SECOND LTD."]
+
+
+def test_present_records_of_corporations(answer, company):
+    foreign = {"corp_num": "X", "corp_type_cd": "XCP", "jurisdiction": "AB", "last_agm_date": date(2001, 1, 1)}
+    company["legacy_corporations"] += [{**foreign, "recognition_dts": datetime(2021, 11, 7, 1, 30)}, {"corp_num": "Y"}]
+    company["legacy_records"] += [
+        record(9, "state", "HDV", corp="X"),
+        record(10, "name", "AS", corp="X", text_value="ASSUMED"),
+        record(11, "name", "CO", corp="X", text_value="CORPORATE"),
+        record(12, "state", "ACT", end=2, corp="Y"),
+    ]
+    assert answer("legacy_businesses", **company) == [
+        ("0000001", "BC", "SECOND LTD.", "ACT", None, date(2020, 1, 1), at("2020-01-05T08:00"), "BC"),
+        ("X", "XCP", "ASSUMED", "HDV", at("2021-11-07T09:30"), date(2001, 1, 1), None, "AB"),
+    ]
+
+
+def test_parties_at_each_event(answer, company):
+    company["legacy_events"] = company["legacy_events"][:3]
+    company["legacy_records"] += [
+        record(9, "party", "DIR", end=2, last_name="Fir", cessation_dt=date(2020, 1, 2)),
+        record(10, "party", "DIR", end=2, last_name="Oak"),
+    ]
+    assert answer("legacy_parties_at_event", "event_id", "name", "roles", "ceased", **company) == [
+        (1, "ASH", ["DIR", "OFF"], False),
+        (1, "FIR", ["DIR"], False),
+        (1, "OAK", ["DIR"], False),
+        (2, "ASH", ["DIR", "OFF"], False),
+        (2, "ELM", ["DIR"], False),
+        (2, "FIR", ["DIR"], True),
+        (3, "ASH", ["OFF"], False),
+        (3, "ELM", ["DIR"], False),
+    ]
+
+
+def test_components(answer):
+    records = [
+        record(1, "office", "RG", mailing_addr={**PLACE, "addr_line_1": ""}),
+        record(2, "name", "TR", end=4, text_value="NOM"),
+        record(3, "name", "CO", end=4),
+        record(4, "share_class", None, shares={"max_share_ind": "N", "share_quantity": 5, "par_value_ind": "N"}),
+        record(5, "party", "DIR"),
+    ]
+    shown = "concat_ws('|', name, street, street_additional, city, country, has_maximum, max_shares, has_par_value)"
+    assert answer("legacy_components", "record_id", "change", "event_id", "is_open", shown, legacy_records=records) == [
+        (1, "started", 1, True, "Unit 2|Rear||CA"),
+        (2, "ceased", 4, False, "NOM"),
+        (2, "started", 1, False, "NOM"),
+        (3, "started", 1, False, ""),
+        (4, "started", 1, True, "true|5|false"),
+    ]
+
+
+def test_history_of_a_cooperative_ends_at_the_takeover(answer):
+    events = [
+        event(1, "OTANN", "CP1", event_timestmp=datetime(2019, 3, 8)),
+        event(2, "OTVDS", "CP1", event_timestmp=datetime(2019, 3, 7, 23)),
+        event(3, "OTXYZ"),
+        event(4, "NOALA", event_timestmp=None),
+        event(5, None),
+        event(6, "ANNBC", "unknown"),
+    ]
+    corporations = [{"corp_num": "CP1", "corp_type_cd": "CP"}, {"corp_num": "0000001", "corp_type_cd": "BC"}]
+    shown = "event_id", "entry_no", "filing_type", "filed_on"
+    assert answer("legacy_history", *shown, legacy_events=events, legacy_corporations=corporations) == [
+        (2, 1, "voluntaryDissolution", date(2019, 3, 7)),
+        (3, 2, None, date(2020, 1, 3)),
+        (4, 1, "alteration", None),
+    ]
+
+
+def test_reconciliation(answer, company):
+    company["businesses"] = [
+        {"id": 1, "identifier": "BC0000001", "legal_type": "BC", "legal_name": " second ltd."},
+        {"id": 2, "identifier": "0000001", "legal_type": "BEN", "dissolution_date": at("2020-01-01")},
+        {"id": 3, "identifier": "CP1", "legal_type": "CP"},
+        {"id": 4, "identifier": "FM1", "legal_type": "SP"},
+    ]
+    company["legacy_corporations"] += [
+        {"corp_num": "2", "corp_type_cd": "ULC"},
+        {"corp_num": "FM2", "corp_type_cd": "SP"},
+    ]
+    board = [version(1, 1, business_id=1, role="director", last_name="elm")]
+    assert answer("legacy_reconciliation", party_roles_version=board, **company) == [
+        (None, "2", "missing_in_registry", None, None),
+        (2, "0000001", "directors", "", "ELM"),
+        (2, "0000001", "dissolved", "true", "false"),
+        (2, "0000001", "name", None, "SECOND LTD."),
+        (2, "0000001", "type", "BEN", "BC"),
+        (3, None, "missing_in_legacy", None, None),
+    ]

@@ -218,3 +218,12 @@ def test_keys_are_broadcast_only_below_the_size_limit(spark, monkeypatch, capsys
     found.explain(extended=True)
     assert ("strategy=broadcast" in capsys.readouterr().out) == is_broadcast
     assert values(found, "id") == [3, 7]
+
+
+def test_null_and_tied_transactions_are_sliced_evenly(splitting_spark):
+    ledger = splitting_spark.range(3000).selectExpr(
+        "id", "IF(id % 3 = 0, NULL, 1L) AS business_id", "IF(id % 3 = 1, 7L, NULL) AS transaction_id"
+    )
+    ordering = versions.history_ordering(ledger, splitting_spark.sql("SELECT 1L AS id, 7L AS transaction_id"))
+    slices = ledger.withColumn("turn", F.col("id")).groupBy("business_id", ordering.slice_number()).count()
+    assert max(values(slices, "count")) < 60

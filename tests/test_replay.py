@@ -242,13 +242,13 @@ def state_of(store: Store) -> dict:
     filing_of = dict(values(store.read("filings").dropna(subset="transaction_id"), "transaction_id", "id"))
     generated = {"party_roles_version": ["id", "party_id", "delivery_address_id", "mailing_address_id"]}
     generated["addresses_version"] = ["id"]
+
+    def comparable(row: dict) -> dict:
+        named = {name: filing_of.get(value, value) for name, value in row.items() if name.endswith("transaction_id")}
+        return dict(sorted((row | named).items()))
+
     return {
-        table: bag(
-            [
-                {name: filing_of.get(value, value) if name.endswith("transaction_id") else value for name, value in cells}
-                for cells in map(sorted, map(dict.items, rows(store.read(table).drop(*generated.get(table, [])))))
-            ]
-        )
+        table: bag([comparable(row) for row in rows(store.read(table).drop(*generated.get(table, [])))])
         for table in ("businesses", "filings", *replay.TRANSACTION_TABLES)
     }
 
@@ -267,7 +267,9 @@ def test_the_applying_jobs_in_any_order_end_where_the_full_replay_does(store_of)
             completed(1, 1, incorporation("BC")),
             filing(2, None, incorporation("BEN")),
             filing(3, 1, {"correction": {"correctedFilingId": 1}, **restated}),
-            filing(4, 1, {"changeOfDirectors": appointment, "changeOfAddress": {"offices": {"recordsOffice": office()}}}),
+            filing(
+                4, 1, {"changeOfDirectors": appointment, "changeOfAddress": {"offices": {"recordsOffice": office()}}}
+            ),
             filing(5, 2, {"changeOfRegistration": {"parties": [party("Fir", "Partner")], "courtOrder": {}}}),
         ],
     }
@@ -287,7 +289,9 @@ def test_the_applying_jobs_in_any_order_end_where_the_full_replay_does(store_of)
     stores = [store_of(**tables) for _ in orders]
     with ThreadPoolExecutor(len(orders)) as pool:
         expected, *others = pool.map(outcome, stores, orders)
-    assert values(serving(stores[0].registry(), "director").where("business_id = 1"), "last_name") == ["ASH", "ELM", "OAK"]
+    assert values(
+        serving(stores[0].registry(), "director").where("business_id = 1"), "last_name"
+    ) == ["ASH", "ELM", "OAK"]
     assert values(stores[0].read("businesses"), "legal_name") == ["0000002 B.C. LTD.", "FIXED LTD.", "OLD LTD."]
     for state in others:
         for table in expected:
@@ -296,13 +300,17 @@ def test_the_applying_jobs_in_any_order_end_where_the_full_replay_does(store_of)
 
 def test_applying_records_what_each_filing_did(store_of):
     def recoding(code: str) -> dict:
-        return {"changeOfRegistration": {"business": {"naics": {"naicsCode": code, "naicsDescription": f"Trade {code}"}}}}
+        return {
+            "changeOfRegistration": {"business": {"naics": {"naicsCode": code, "naicsDescription": f"Trade {code}"}}}
+        }
 
     requested = {"legalType": "BEN", "nrNumber": "NR 1", "legalName": "CHOSEN LTD."}
     store = store_of(
         businesses=[{**COMPANY, "naics_code": "1"}],
         filings=[
-            filing(1, None, {"business": {"identifier": "T1", "kept": 1}, **incorporation("BEN", nameRequest=requested)}),
+            filing(
+                1, None, {"business": {"identifier": "T1", "kept": 1}, **incorporation("BEN", nameRequest=requested)}
+            ),
             filing(2, None, {"business": {"identifier": "BC0777777"}, **incorporation("BC")}, source="LEGACY"),
             filing(3, 1, {"changeOfName": {"legalName": "NEW"}, "annualReport": {"annualReportDate": "2020-06-01"}}),
             filing(4, 1, {"alteration": {}, "annualReport": {}}),

@@ -279,7 +279,8 @@ def test_service_notices(queue_on, new_folder):
         registry_contacts=[{"id": n, "identifier": key, "email": email} for n, (key, email) in enumerate(contacts)],
         filings=[
             completed(1, 1, {"business": {"identifier": "BC1"}, "incorporationApplication": founders}),
-            *(completed(n, 1, {"business": {"identifier": key}, "alteration": {}}) for n, key in ((2, "BC1"), (3, "CP1"))),
+            completed(2, 1, {"business": {"identifier": "BC1"}, "alteration": {}}),
+            completed(3, 1, {"business": {"identifier": "CP1"}, "alteration": {}}),
         ],
     )
 
@@ -297,7 +298,9 @@ def test_service_notices(queue_on, new_folder):
     arrive(*(delivery("email", minute, payload) for minute, payload in enumerate(payloads, 10)))
     emails.build_service_notices(store, NOW)
     backfill_tax_ids(store)
-    arrive(delivery("email", 1, about_request("c", "NR 9", "refund")), delivery("email", 30, about_request("a", "?", "")))
+    arrive(
+        delivery("email", 1, about_request("c", "NR 9", "refund")), delivery("email", 30, about_request("a", "?", ""))
+    )
     assert values(emails.build_service_notices(store, NOW), "kind", "identifier", "detail", "recipients") == [
         ("affiliation", "BC1", None, ["listed@x.test"]),
         ("affiliation", "CP1", None, []),

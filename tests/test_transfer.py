@@ -146,7 +146,9 @@ def test_a_loaded_store_serves_jobs_as_its_extract_does(spark, store_on):
     transfer.load_registry(store, extract)
     names = ("full_ledger_replay", "legacy_businesses", "tax_id_backfill", "legacy_outbound_sync", "business_profile")
     with ThreadPoolExecutor(2) as pool:
-        loaded, direct = pool.map(lambda at: [bag(catalogue()[name](spark, at)) for name in names], (store.root, extract))
+        loaded, direct = pool.map(
+            lambda at: [bag(catalogue()[name](spark, at)) for name in names], (store.root, extract)
+        )
     assert loaded == direct
 
 

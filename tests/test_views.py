@@ -247,3 +247,20 @@ def test_obligations_combine_act_warnings_and_permissions(registry_of):
         ),
         (2, "Business Corporations Act", [], []),
     ]
+
+
+def test_a_rebuilt_incorporation_keeps_the_parties_attached_to_the_filing(registry_of):
+    registry = registry_of(
+        businesses_version=[version(1, 1)],
+        party_roles_version=[
+            version(1, 1, business_id=1, party_id=1, role="director"),
+            version(2, 1, filing_id=1, party_id=1, role="incorporator"),
+            version(3, 1, filing_id=1, party_id=2, role="completing_party"),
+            version(4, 2, filing_id=1, party_id=3, role="incorporator"),
+        ],
+        filings=[completed(1, 1, {"incorporationApplication": {}})],
+    )
+    [text] = values(revisions.filing_revisions(registry), "document")
+    parties = json.loads(text)["filing"]["incorporationApplication"]["parties"]
+    held = [[role["roleType"] for role in entry["roles"]] for entry in parties]
+    assert held == [["Director", "Incorporator"], ["Completing Party"]]
