@@ -21,6 +21,8 @@ from cartulary.operators.primitives.graph import connected_components
 # Verifying this many shingles costs about as much as shuffling and counting one match.
 SHINGLES_PER_MATCH = 50
 
+_PREFIX_FIELDS = "matches long, centrality double, prefix array<struct<part long, position long, covered long>>"
+
 
 class JaccardJoin:
     """Links the documents whose shingle sets have ``intersection / union >= threshold``.
@@ -38,14 +40,17 @@ class JaccardJoin:
             raise ValueError("The threshold must be above 0 and at most 1.")
         self._threshold = fraction = Fraction(threshold).limit_denominator(10_000)
         self._members = set_members(docs, width)
-        self._sets = shared_parts(docs, self._members, width, fraction)
-        self._prefixes = stored(
+        described = shared_parts(docs, self._members, width, fraction).select("set_id", "size", "parts")
+        self._sets = stored(
             map_batches(
-                self._sets.select("set_id", "size", "parts"),
-                lambda batches: (_adaptive_prefixes(batch, fraction, max_matches) for batch in batches),
-                "part long, weight long, position long, set_id long, size long, matches long, centrality double",
+                described,
+                lambda batches: (_with_prefixes(batch, fraction, max_matches) for batch in batches),
+                f"{described.schema.toNullable().toDDL()}, {_PREFIX_FIELDS}",
             )
         )
+        # A pair's first match lies within both unlengthened prefixes, so only those are indexed.
+        entries = self._sets.selectExpr("set_id", "size", "centrality", "inline(prefix)").drop("covered")
+        self._index = entries.where(f"(size - position) * {fraction.denominator} >= size * {fraction.numerator}")
 
     def members(self) -> DataFrame:
         """One row per document: ``doc_id``, ``n_shingles`` and the ``set_id`` that it shares with its copies."""
@@ -56,8 +61,8 @@ class JaccardJoin:
 
         A group of n near copies has up to n * n / 2 of them; ``components`` does not list them.
         """
-        candidates = self._candidates(self._prefixes, self._prefixes, "x.set_id < y.set_id")
-        return self._verified(candidates.select("a", "b"))
+        linked = self._verified(self._candidates(self._index, self._index, "x.set_id < y.set_id"))
+        return linked.drop("centrality")
 
     def components(self) -> DataFrame:
         """One row per document: ``doc_id``, ``n_shingles`` and the smallest id it reaches as ``component_id``."""
@@ -77,59 +82,49 @@ class JaccardJoin:
         under the most central one that it links with. The full join then skips the pairs within a gathering,
         and those within the gathering of a part's own centre are not even enumerated.
         """
-        centres = self._prefixes.groupBy("part").agg(F.max(F.struct("centrality", "set_id")).alias("centre"))
-        centres = stored(centres.select("part", "centre.*"))
-        central = stored(self._prefixes.join(centres, ["part", "set_id"], "left_semi"))
-        spokes = stored(self._verified(self._candidates(self._prefixes, central, "x.set_id != y.set_id")))
-        choices = spokes.selectExpr("a AS set_id", "struct(centrality, b) AS choice")
-        hubs = stored(choices.groupBy("set_id").agg(F.max("choice")["b"].alias("hub")))
-
-        def gathered(prefixes: DataFrame) -> DataFrame:
-            return prefixes.join(hubs, "set_id", "left").withColumn("hub", F.coalesce("hub", "set_id"))
-
-        main = gathered(centres).selectExpr("part", "hub AS main_hub")
-        everyone = stored(gathered(self._prefixes).join(main, "part"))
-        strays = everyone.where("hub != main_hub")
-        others = self._verified(self._candidates(strays, everyone, "y.hub = y.main_hub OR x.hub < y.hub"))
+        centre = F.max(F.struct("centrality", "set_id", "size", "position")).alias("centre")
+        centres = stored(self._index.groupBy("part").agg(centre).select("part", "centre.*"))
+        spokes = stored(self._verified(self._candidates(self._index, centres, "x.set_id != y.set_id")))
+        hubs = spokes.groupBy(F.col("a").alias("set_id")).agg(F.max(F.struct("centrality", "b"))["b"].alias("hub"))
+        gathered = stored(self._index.join(hubs, "set_id", "left").withColumn("hub", F.coalesce("hub", "set_id")))
+
+        main_hub = F.max(F.struct("centrality", "set_id", "hub"))["hub"].alias("main_hub")
+        strays = gathered.join(stored(gathered.groupBy("part").agg(main_hub)), "part").where("hub != main_hub")
+        others = self._verified(self._candidates(stored(strays), gathered, "y.hub = x.main_hub OR x.hub < y.hub"))
         return spokes.unionByName(others).select("a", "b")
 
     def _candidates(self, left: DataFrame, right: DataFrame, wanted: str) -> DataFrame:
-        """The pairs of sets whose prefixes share as many shingles as the less demanding of the two asks for."""
+        """The pairs of sets that meet on a part with enough of both sets left, from there on, to be similar."""
         above, below = self._threshold.as_integer_ratio()
-        overlap = f"(((x.size + y.size) * {above} + {above + below - 1}) DIV {above + below})"
-        demanded = "least(x.matches, y.matches)"
-        # How far both prefixes reach beyond the start of the part, now that the partner's size is known.
-        reach = f"least(x.size - x.position, y.size - y.position) - {overlap} + {demanded}"
-        meet = f"x.part = y.part AND ({wanted}) AND least(x.size, y.size) >= {overlap} AND {reach} > 0"
-        matches = left.alias("x").join(right.alias("y"), F.expr(meet))
-        matches = matches.selectExpr(
-            "x.set_id AS a", "y.set_id AS b", "y.centrality", f"{demanded} AS demanded", f"least(x.weight, {reach}) AS n"
-        )
-        counted = matches.groupBy("a", "b", "centrality", "demanded").agg(F.sum("n").alias("found"))
-        return counted.where("found >= demanded").select("a", "b", "centrality")
+        in_time = f"least(x.size - x.position, y.size - y.position) * {above + below} >= (x.size + y.size) * {above}"
+        met = left.alias("x").join(right.alias("y"), F.expr(f"x.part = y.part AND ({wanted}) AND {in_time}"))
+        return met.selectExpr("x.set_id AS a", "y.set_id AS b").distinct()
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        """The candidates whose whole sets are similar enough."""
+        """The candidates that are similar enough, with the ``centrality`` of ``b``.
+
+        Whole sets are compared only if the lengthened prefixes share as many shingles as the less
+        demanding of the two asks for.
+        """
 
-        def side(name: str) -> DataFrame:
-            weights = f"map_from_arrays(parts.part, parts.weight) AS {name}_parts"
-            return self._sets.selectExpr(f"set_id AS {name}", f"size AS {name}_size", weights)
+        def in_common(parts: str, weight: str) -> str:
+            left, right = (f"map_from_arrays({side}.{parts}.part, {side}.{parts}.{weight})" for side in "xy")
+            smaller = f"map_zip_with({left}, {right}, (part, own, other) -> least(nvl(own, 0), nvl(other, 0)))"
+            return f"aggregate(map_values({smaller}), 0L, (so_far, count) -> so_far + count)"
 
-        common = "map_values(map_zip_with(a_parts, b_parts, (part, left, right) -> IF(left = right, left, 0)))"
-        measured = candidates.join(side("a"), "a").join(side("b"), "b")
+        matched = f"{in_common('prefix', 'covered')} >= least(x.matches, y.matches)"
+        both = candidates.join(self._sets.selectExpr("set_id AS a", "struct(*) AS x"), "a")
+        both = both.join(self._sets.selectExpr("set_id AS b", "struct(*) AS y"), "b")
         # As a generator the sum is computed once, instead of being copied into the filter.
-        measured = measured.selectExpr(
-            *candidates.columns,
-            "a_size + b_size AS total",
-            f"explode(array(aggregate({common}, 0L, (so_far, weight) -> so_far + weight))) AS shared",
-        )
+        shared = f"explode(array(IF({matched}, {in_common('parts', 'weight')}, 0))) AS shared"
+        measured = both.selectExpr("a", "b", "y.centrality", "x.size + y.size AS total", shared)
         above, below = self._threshold.as_integer_ratio()
         similar = measured.where(f"shared * {below} >= (total - shared) * {above}")
-        return similar.selectExpr(*candidates.columns, "shared", "shared / (total - shared) AS jaccard")
+        return similar.selectExpr("a", "b", "centrality", "shared", "shared / (total - shared) AS jaccard")
 
 
-def _adaptive_prefixes(sets: pa.RecordBatch, threshold: Fraction, max_matches: int) -> list[np.ndarray]:
-    """One row for each part in each set's prefix, with its ``position`` there and the ``matches`` demanded.
+def _with_prefixes(sets: pa.RecordBatch, threshold: Fraction, max_matches: int) -> list:
+    """Add the ``matches`` that each set demands, and its ``prefix``: how much it covers of which parts, and where.
 
     A prefix meets as many entries of other sets as its shingles' frequencies add up to. Each entry costs
     a match, and at most one in ``m`` leads to a verification. ``centrality`` is the mean frequency of a set's
@@ -142,13 +137,18 @@ def _adaptive_prefixes(sets: pa.RecordBatch, threshold: Fraction, max_matches: i
     position = (size - before[offsets(counts)[1:]])[owner] + before[:-1]
     slack = size - -(-size * threshold.numerator // threshold.denominator)
 
+    def covered(matches: np.ndarray | int) -> np.ndarray:
+        return np.clip((slack + matches)[owner] - position, 0, weight)
+
     def cost(matches: int) -> np.ndarray:
-        covered = np.clip(slack[owner] + matches - position, 0, weight)
-        entries = np.bincount(owner, covered * (frequency - 1), len(size))
+        entries = np.bincount(owner, covered(matches) * (frequency - 1), len(size))
         return entries + entries / matches * size / SHINGLES_PER_MATCH
 
-    matches = np.argmin([cost(matches) for matches in range(1, max_matches + 1)], axis=0) + 1
+    cheapest = np.argmin([cost(matches) for matches in range(1, max_matches + 1)], axis=0) + 1
+    matches = np.minimum(cheapest, size - slack)
     centrality = np.bincount(owner, weight * frequency, len(size)) / size
-    inside = position < (slack + matches)[owner]
-    of_sets = (column[owner[inside]] for column in (set_id, size, matches, centrality))
-    return [part[inside], weight[inside], position[inside], *of_sets]
+    inside = covered(matches) > 0
+    entries = [column[inside] for column in (part, position, covered(matches))]
+    bounds = offsets(np.bincount(owner[inside], minlength=len(size)))
+    prefix = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(entries, ["part", "position", "covered"]))
+    return [*sets.columns, matches, centrality, prefix]

@@ -73,9 +73,10 @@ def shared_parts(docs: DataFrame, members: DataFrame, width: int, threshold: Fra
     spelled = stored(annotate(texts, "text", spell_out, "set_id long, shingles array<long>", []))
     held = spelled.selectExpr("set_id", "explode(shingles) AS shingle")
     counted = held.groupBy("shingle").agg(F.count("*").alias("frequency"), F.bit_xor("set_id").alias("part"))
-    weighed = held.join(stored(counted.where("frequency > 1")), "shingle").groupBy("set_id", "frequency", "part").count()
+    shared = held.join(stored(counted.where("frequency > 1")), "shingle")
+    weighed = shared.groupBy("set_id", "frequency", "part").count()
     parts = F.sort_array(F.collect_list(F.struct("frequency", "part", F.col("count").alias("weight"))))
-    return stored(weighed.groupBy("set_id").agg(parts.alias("parts")).join(sets.drop("row_key"), "set_id"))
+    return weighed.groupBy("set_id").agg(parts.alias("parts")).join(sets.drop("row_key"), "set_id")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

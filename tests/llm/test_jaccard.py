@@ -25,6 +25,7 @@ def corpus() -> list[str | None]:
     for _ in range(12):
         texts.append(chain := edited(chain, 3, chance))
     texts += [passage + prose(number, number) for number in range(1, 30)]
+    texts += [prose("short", count) for count in range(4, 11)]
     return [*map(" ".join, texts), *ODD_TEXTS, *ODD_TEXTS, "A b", "a\tB", "a b c", "x " * 50, "X x x x x"]
 
 
