@@ -334,4 +334,5 @@ def test_a_fetched_number_is_stored_and_releases_the_waiting_requests(queue_on,
         (3, "retrying", 1, 4, None, 0),
     ]
     assert rows(store.read("waiting_tax_requests")) == []
-    assert values(store.read("tax_tracker").where("business_id = 1"), "request_type") == ["GET_BN", "INFORM_CRA"]
+    tracked = values(store.read("tax_tracker").where("business_id = 1"), "request_type")
+    assert tracked == ["CHANGE_STATUS", "GET_BN", "INFORM_CRA"]
