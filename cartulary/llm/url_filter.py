@@ -126,4 +126,6 @@ def _with_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
     rows = rows.withColumns({"host": _host("url"), "path": F.regexp_extract(F.coalesce("url", F.lit("")), _PARTS, 2)})
     suffixes = "explode(transform(split(host, '[.]'), (label, n) -> substring_index(host, '.', -n - 1))) AS suffix"
     fitting = rows.selectExpr("host", "path", suffixes).join(rules, "suffix").where("startswith(path, prefix)")
-    return rows.join(fitting.groupBy("host", "path").agg(F.max("fit").alias("fit")), ["host", "path"], "left")
+    # As a table of its own, this side lets Spark split the join partition of a URL that very many pages have.
+    best = stored(fitting.groupBy("host", "path").agg(F.max("fit").alias("fit")))
+    return rows.join(best, ["host", "path"], "left")
