@@ -25,11 +25,11 @@ def differences(pairs: DataFrame, skipped_keys: Sequence[str] = ()) -> DataFrame
 
 
 def leaves(values: DataFrame, ordered: bool = False) -> DataFrame:
-    """One row per scalar in the variant ``value``: its ``path`` and its canonical JSON ``leaf``.
+    """One row per scalar in the variant ``value``: its ``path`` and its canonical JSON ``leaf``; none for null.
 
     Unless ``ordered``, all elements of an array share a path, so their order does not show.
     """
-    start = extend(values, path="''", leaf="CAST(NULL AS string)")
+    start = extend(values.where("value IS NOT NULL"), path="''", leaf="CAST(NULL AS string)")
     return _walk(start, partial(_unfold_level, ordered=ordered), "leaf IS NOT NULL", ELEMENT_LEVELS).drop("value")
 
 

@@ -266,6 +266,7 @@ def test_a_correction_is_written_item_by_item_unless_one_has_ended(store_of, com
         {"shareStructure": {"shareClasses": [{"name": "A", "parValue": 1.0}]}, "parties": [party("Ash", "Director")]},
         {"shareStructure": {"shareClasses": [{"name": "B", "series": [{"name": "B1"}]}]}},
         {"parties": [*original["parties"], party("Oak", "Director")]},
+        {"offices": {**original["offices"], "recordsOffice": {}}},
     ]
     filings = [completed(1, 1, {"incorporationApplication": original}, legacy_event_id=1)] + [
         completed(number, 1, {"correction": {"correctedFilingId": 1}, "incorporationApplication": original | change})
