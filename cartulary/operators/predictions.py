@@ -15,12 +15,13 @@ from cartulary.sources.registry import Registry
 
 HOLDOUT_EVERY = 5
 
+# These three were chosen by cross-validation within the training records; the held-out ones played no part.
 # A description names its trade in about this many words. What follows counts for less and less.
-LEADING_WORDS = 3
+LEADING_WORDS = 2
 
 # Each code borrows this many words' worth of evidence from its sector, the first two digits.
-SECTOR_WEIGHT = 10
-SMOOTHING = 0.01
+SECTOR_WEIGHT = 30
+SMOOTHING = 0.003
 
 
 def industry_code_suggestions(registry: Registry) -> DataFrame:
