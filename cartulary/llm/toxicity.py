@@ -31,11 +31,11 @@ class Training:
     """
 
     max_rows_per_class: int = 5000
-    min_evidence: float = 14.0
+    min_evidence: float = 11.0
     max_features: int = 20_000
-    alpha: float = 2.0
+    alpha: float = 5.0
     beta: float = 1.0
-    l1: float = 1.0
+    l1: float = 1.5
     l2: float = 0.0
     epochs: int = 20
     batch_rows: int = 16
