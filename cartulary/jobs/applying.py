@@ -25,6 +25,7 @@ from cartulary.operators.replay.businesses import as_versions, business_states,
 from cartulary.operators.replay.metadata import completions
 from cartulary.operators.replay.records import LastIds
 from cartulary.session import concurrently, materialize
+from cartulary.sources.registry import Registry
 from cartulary.sources.store import Append, Change, Store, Upsert
 
 # Roles that a filing simply adds. Directors and owners are merged with those already serving.
@@ -39,6 +40,8 @@ PART_KEYS = {
     "structures": structures.BEARING_KEYS,
     "corrections": ("correction",),
 }
+ROLES, ADDRESSES = "party_roles_version", "addresses_version"
+PART_TABLES = {ROLES: {"directors", "owners", "parties"}, ADDRESSES: {"offices"}}
 
 
 @dataclass(frozen=True)
@@ -69,10 +72,11 @@ def apply_batch(
     batch, last = concurrently(
         store.spark, lambda: materialize(submissions.hint("rebalance")), partial(counters.last_ids, store)
     )
-    effects, parts, founded, stored = concurrently(
+    parts = parts_touched(batch) - set(done)
+    effects, open_rows, founded, stored = concurrently(
         store.spark,
         lambda: materialize(read_effects(batch).where("size(legal_filings) > 0")),
-        lambda: parts_touched(batch) - set(done),
+        partial(open_versions, store, batch, parts),
         partial(_founded_or_converted, store, batch, last.business, keep_legacy_identifiers),
         lambda: materialize(store.lookup("businesses", batch.selectExpr("business_id AS id"))),
     )
@@ -95,7 +99,7 @@ def apply_batch(
     own, (versions, last), derived, numbers, (transaction, business) = concurrently(
         store.spark,
         rows_and_ledger,
-        partial(party_and_address_tables, store, applied, last, now, parts),
+        partial(party_and_address_tables, store, applied, open_rows, last, now, parts),
         lambda: _structure_tables(store, applied) if "structures" in parts else {},
         partial(counters.number_marks, founded),
         applied.selectExpr("coalesce(max(transaction_id), 0)", "coalesce(max(business_id), 0)").first,
@@ -111,44 +115,54 @@ def parts_touched(batch: DataFrame) -> set[str]:
     return {part for part, is_touched in zip(PART_KEYS, found) if is_touched}
 
 
+def open_versions(store: Store, batch: DataFrame, parts: Collection[str]) -> dict[str, DataFrame]:
+    """For each version table that the parts change, the open versions that concern the batch's businesses."""
+
+    def of_table(table: str) -> DataFrame:
+        theirs = store.lookup(table, batch.select("business_id")).where("end_transaction_id IS NULL")
+        # A later open version of the same id may name another business, and then decides.
+        return materialize(store.lookup(table, theirs.select("id")).where("end_transaction_id IS NULL"))
+
+    tables = [table for table, changers in PART_TABLES.items() if changers & set(parts)]
+    return dict(zip(tables, concurrently(store.spark, *(partial(of_table, table) for table in tables))))
+
+
 def party_and_address_tables(
-    store: Store, applied: DataFrame, last: LastIds, now: datetime, parts: Collection[str]
+    store: Store, applied: DataFrame, stored: dict[str, DataFrame], last: LastIds, now: datetime, parts: Collection[str]
 ) -> tuple[dict[str, Change], LastIds]:
-    """The role and address versions that some parts of filings with transactions write, and the ids then in use."""
-
-    def roles() -> tuple[DataFrame, DataFrame] | None:
-        if not {"directors", "owners", "parties"} & set(parts):
-            return None
-        stored = _open_versions(store, "party_roles_version", applied)
-        return stored, records.draft_roles(_role_changes(store, stored, applied, now, parts), last)
-
-    def office_addresses() -> tuple[DataFrame, DataFrame | None]:
-        if "offices" not in parts:
-            return store.read("addresses_version").limit(0), None
-        stored, filed = concurrently(
-            store.spark,
-            partial(_open_versions, store, "addresses_version", applied),
-            partial(offices.filed_offices, applied, offices.ALL_OFFICE_FILINGS),
-        )
-        return stored, materialize(offices.office_changes(offices.stored_offices(stored), filed))
-
-    def merged(stored: DataFrame, changes: DataFrame) -> tuple[Upsert, int]:
-        changes = materialize(shaped_like(stored, changes))
-        return Upsert(new_versions(stored, changes), VERSION_KEY), highest(changes.select("id"))
-
-    drafted, (stored_addresses, office_changes) = concurrently(store.spark, roles, office_addresses)
-    addresses, writers = [], {}
-    if drafted:
-        stored_roles, drafts = drafted
-        last, addresses = last.after(drafts), [partial(records.home_rows, drafts)]
-        writers["party_roles_version"] = lambda: merged(stored_roles, records.role_rows(drafts, stored_roles))
-    if office_changes is not None:
-        addresses.append(partial(records.office_rows, office_changes, last.address))
-    if not addresses:
-        return {}, last
-    writers["addresses_version"] = lambda: merged(stored_addresses, union(*(rows() for rows in addresses)))
-    changes, highest_ids = zip(*concurrently(store.spark, *writers.values()))
-    return dict(zip(writers, changes)), last._replace(address=max(last.address, highest_ids[-1]))
+    """The role and address versions that some parts of filings write over the ``stored`` open ones.
+
+    The filings must have their transactions. Also returns the ids that are then in use.
+    """
+    registry = store.registry().replacing(**{ADDRESSES: store.read(ADDRESSES).limit(0), **stored})
+
+    def office_changes() -> DataFrame:
+        filed = offices.filed_offices(applied, offices.ALL_OFFICE_FILINGS)
+        return materialize(offices.office_changes(offices.stored_offices(stored[ADDRESSES]), filed))
+
+    def merged(table: str, rows: DataFrame) -> Upsert:
+        changes = materialize(shaped_like(registry.table(table), rows))
+        return Upsert(new_versions(registry.table(table), changes), VERSION_KEY)
+
+    drafts, at_offices = concurrently(
+        store.spark,
+        lambda: records.draft_roles(_role_changes(registry, applied, now, parts), last) if ROLES in stored else None,
+        lambda: office_changes() if ADDRESSES in stored else None,
+    )
+
+    def addresses() -> tuple[dict[str, Change], LastIds]:
+        taken, rows = (last.after(drafts), [records.home_rows(drafts)]) if drafts else (last, [])
+        if at_offices:
+            rows.append(records.office_rows(at_offices, taken.address))
+            taken = taken._replace(address=max(taken.address, highest(rows[-1].select("id"))))
+        return {ADDRESSES: merged(ADDRESSES, union(*rows))} if rows else {}, taken
+
+    roles, (homes_and_offices, taken) = concurrently(
+        store.spark, lambda: {
+            ROLES: merged(ROLES, records.role_rows(drafts, stored[ROLES]))
+        } if drafts else {}, addresses
+    )
+    return roles | homes_and_offices, taken
 
 
 def load_founded(
@@ -272,15 +286,9 @@ def _structure_tables(store: Store, applied: DataFrame) -> dict[str, Change]:
     return {name: Upsert(rows, ["business_id"]) for name, rows in tables.items()}
 
 
-def _open_versions(store: Store, table: str, applied: DataFrame) -> DataFrame:
-    """All open versions of each id of which one names a business of the filings."""
-    theirs = store.lookup(table, applied.select("business_id")).where("end_transaction_id IS NULL")
-    return materialize(store.lookup(table, materialize(theirs.select("id"))).where("end_transaction_id IS NULL"))
-
-
-def _role_changes(store: Store, stored: DataFrame, applied: DataFrame, now: datetime, parts: Collection[str]):
+def _role_changes(registry: Registry, applied: DataFrame, now: datetime, parts: Collection[str]) -> DataFrame:
     """Every change that the parts make to a role, with the transaction that makes it."""
-    registry, amending = store.registry().replacing(party_roles_version=stored), applied.where("NOT founds")
+    amending = applied.where("NOT founds")
 
     def to_boards() -> DataFrame:
         entries = union(directors.director_entries(amending), directors.restated_boards(amending))
@@ -292,6 +300,6 @@ def _role_changes(store: Store, stored: DataFrame, applied: DataFrame, now: date
         "owners": lambda: parties.owner_changes(amending, parties.starting_roles(registry, *OWNER_ROLES)),
         "parties": lambda: extend(parties.listed_roles(applied), if_founding=~one_of("role", ADDED_ROLES)),
     }
-    changes = union(*concurrently(store.spark, *(changers[part] for part in changers if part in parts)))
+    changes = union(*concurrently(registry.spark, *(changers[part] for part in changers if part in parts)))
     changes = changes.join(applied.selectExpr("id AS filing_id", "transaction_id", "founds"), "filing_id")
     return changes.where("founds OR if_founding IS NOT TRUE") if "parties" in parts else changes

@@ -182,8 +182,10 @@ def _apply_part(store: Store, part: str, now: datetime, report: Callable[[DataFr
     filings = lacking(store, part, now)
 
     def write() -> None:
-        placed, last, reserved = reserve(store, part, filings)
-        versions, last = applying.party_and_address_tables(store, placed, last, now, [part])
+        (placed, last, reserved), stored = concurrently(
+            store.spark, partial(reserve, store, part, filings), partial(applying.open_versions, store, filings, [part])
+        )
+        versions, last = applying.party_and_address_tables(store, placed, stored, last, now, [part])
         store.commit({**reserved, **versions, **counters.id_marks(last)})
 
     return concurrently(store.spark, partial(report, filings, store.registry()), write)[0]

@@ -16,7 +16,7 @@ from cartulary.operators.ledger import applied
 from cartulary.operators.parties import merge_roles
 from cartulary.operators.primitives.frames import extend, union
 from cartulary.operators.primitives.intervals import join_within
-from cartulary.operators.primitives.ordered import Ordering, following, latest, preceding, running_count, scan
+from cartulary.operators.primitives.ordered import following, latest, preceding, running_count, scan
 from cartulary.operators.primitives.versions import as_of, history_ordering, probe_ordering, spans
 from cartulary.operators.replay.structures import (
     resolution_register,
@@ -173,27 +173,42 @@ def names_and_resolutions_as_of(probes: DataFrame, filings: DataFrame) -> DataFr
 def company_snapshot(registry: Registry) -> DataFrame:
     """The whole company at each applied filing as one nested row.
 
-    Every collection is reduced to one row per business and transaction before it is joined.
+    Each list of offices or parties is built once per transaction that changes it, and carried on from there.
     """
-    moments = applied(registry.filings).select(*MOMENT).distinct()
-    ordering, business, offices, roles = concurrently(
+
+    def offices() -> DataFrame:
+        shown = ["office_type", "address_type", "street", "city"]
+        held = spans(registry.addresses_version, ["business_id", *shown]).dropna(subset="office_type")
+        return _lists_at_changes(held, "offices", shown)
+
+    def parties() -> DataFrame:
+        return _lists_at_changes(
+            unceased_spans(registry.party_roles_version, ["business_id"]), "parties", ["role", "name"]
+        )
+
+    ordering, business, *changes = concurrently(
         registry.spark,
         partial(history_ordering, registry.filings, registry.businesses_version),
         partial(spans, registry.businesses_version, ["legal_name", "legal_type", "state"]),
-        partial(offices_as_of, moments, registry, ["street", "city"]),
-        partial(roles_as_of, moments, registry),
+        partial(_filed_changes, registry.filings),
+        offices,
+        parties,
+    )
+    versions = business.selectExpr("id AS business_id", "valid_from AS transaction_id", "struct(*) AS version")
+    # Probes sort after all changes of their transaction, since filings can share one.
+    snapshots = ordering.scan(
+        union(versions, *changes, extend(filing_moments(registry.filings), turn="filing_id")),
+        "filing_id",
+        special_resolutions=running_count("resolves"),
+        **{name: latest(name) for name in ("version", "offices", "parties", "share_classes", "translations")},
     )
-    offices = offices.groupBy(MOMENT).agg(_listed("office_type", "address_type", "street", "city").alias("offices"))
-    parties = roles.groupBy(MOMENT).agg(_listed("role", "name").alias("parties"))
-    snapshots = (
-        as_of(_filed_so_far(registry.filings, ordering), business, "business_id", "version", ordering, "filing_id")
-        .join(offices, MOMENT, "left")
-        .join(parties, MOMENT, "left")
+    snapshots = extend(
+        snapshots.where("turn IS NOT NULL"), version="IF(transaction_id < version.valid_to, version, NULL)"
     )
     return snapshots.select(
         "filing_id",
         "business_id",
-        "version.*",
+        *(f"version.{name}" for name in ("legal_name", "legal_type", "state")),
         *named(
             offices="coalesce(offices, array())",
             parties="coalesce(parties, array())",
@@ -223,8 +238,16 @@ def version_integrity_audit(registry: Registry) -> DataFrame:
     return linked.withColumn("problem", first_that_holds(problems)).dropna(subset="problem")
 
 
-def _filed_so_far(filings: DataFrame, ordering: Ordering) -> DataFrame:
-    """Each applied filing with the share classes, translations and special resolutions up to its transaction."""
+def _lists_at_changes(held: DataFrame, name: str, fields: Sequence[str]) -> DataFrame:
+    """Per business and transaction at which a span starts or ends, the list of the spans that then hold."""
+    held = materialize(held.dropna(subset="business_id").select("id", "business_id", "valid_from", "valid_to", *fields))
+    moments = held.selectExpr("business_id", "explode(array(valid_from, valid_to)) AS transaction_id")
+    moments = moments.where(f"transaction_id < {LARGEST_LONG}").distinct()
+    return union(join_within(moments, held, *MOMENT), moments).groupBy(MOMENT).agg(_listed(*fields).alias(name))
+
+
+def _filed_changes(filings: DataFrame) -> DataFrame:
+    """The share classes, translations and special resolution that each applied filing brings, if any."""
     filed = mentioning(applied(filings), ["shareClasses", "nameTranslations", "specialResolution"])
     changes = with_structure(filed, {"name": TEXT}).select(
         *MOMENT,
@@ -235,15 +258,7 @@ def _filed_so_far(filings: DataFrame, ordering: Ordering) -> DataFrame:
             resolves="bodies['specialResolution'] IS NOT NULL",
         ),
     )
-    # Probes sort after all changes of their transaction, since filings can share one.
-    merged = ordering.scan(
-        union(materialize(changes), extend(filing_moments(filings), turn="filing_id")),
-        "filing_id",
-        share_classes=latest("share_classes"),
-        translations=latest("translations"),
-        special_resolutions=running_count("resolves"),
-    )
-    return merged.where("turn IS NOT NULL")
+    return materialize(changes)
 
 
 def _with_span(history: DataFrame) -> DataFrame:
@@ -251,5 +266,6 @@ def _with_span(history: DataFrame) -> DataFrame:
 
 
 def _listed(*fields: str) -> Column:
-    """The rows of a group as a list of structs, in id order."""
-    return F.sort_array(F.collect_list(F.struct("id", F.struct(*fields).alias("item")))).getField("item")
+    """The rows of a group that have an id as a list of structs, in id order."""
+    entry = F.when(F.col("id").isNotNull(), F.struct("id", F.struct(*fields).alias("item")))
+    return F.sort_array(F.collect_list(entry)).getField("item")
