@@ -17,6 +17,7 @@ INTACT = {
     "nr_number",
     "event_id",
     "record_id",
+    "detail_id",
     "kind",
     "gazette_queued",
     "operation_type",

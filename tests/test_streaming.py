@@ -44,6 +44,7 @@ WORKERS = {
     "business_event_stream": partial(filer.publish_business_events, now=NOW),
     "email_tracker_stream": emails.track_emails,
     "notification_outbox_stream": emails.build_notices,
+    "service_notice_stream": emails.build_service_notices,
     "tax_change_request_stream": tax.request_tax_changes,
     "tax_retry_stream": tax.track_tax_requests,
 }
