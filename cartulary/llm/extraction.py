@@ -15,15 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartulary.llm.batches import annotate
-from cartulary.llm.html_blocks import ARTICLE, BOILERPLATE, CONTENT, HEADER, Block, leaf_blocks
+from cartulary.llm.html_blocks import ARTICLE, BOILERPLATE, CONTENT, HEADER, HEADINGS, Block, leaf_blocks
 from cartulary.llm.lstm import SequenceLabeller
 from cartulary.llm.words import Words, offsets, unicode_alphabet
 
 PATH_CELLS, WORD_CELLS = 64, 32
 _LANDMARKS = (ARTICLE, CONTENT, BOILERPLATE, HEADER)
-_HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
-# The columns of a block's vector: its landmarks, five measures, the tag path and the words.
-_ARTICLE, _CONTENT, _BOILERPLATE, _HEADER, _OUTSIDE, _LINK_SHARE, _HEADING, _PARAGRAPH, _SENTENCE, _LENGTH = range(10)
+# The columns of a block's vector: its landmarks, some measures, the tag path and the words.
+_ARTICLE, _CONTENT, _BOILERPLATE, _HEADER, _OUTSIDE = range(5)
+_LINK_SHARE, _HEADING, _PARAGRAPH, _SENTENCE, _COPYRIGHT, _LENGTH = range(5, 11)
 _PATH = slice(_LENGTH + 1, _LENGTH + 1 + PATH_CELLS)
 _INPUTS = _PATH.stop + WORD_CELLS
 _PAGES_PER_STEP = 32
@@ -77,7 +77,7 @@ def block_vectors(pages: list[list[Block]]) -> np.ndarray:
     vectors = np.zeros((len(blocks), _INPUTS), np.float32)
     if not blocks:
         return vectors
-    texts, paths, landmarks, link_shares = zip(*blocks)
+    texts, paths, landmarks, link_shares, *_ = zip(*blocks)
     words = Words(list(texts), unicode_alphabet())
     counts, lengths = np.diff(words.bounds), [len(page) for page in pages]
     vectors[:, : _PATH.stop] = [_path_vector(path) for path in paths]
@@ -86,6 +86,7 @@ def block_vectors(pages: list[list[Block]]) -> np.ndarray:
         _mark_outside(page)
     vectors[:, _LINK_SHARE] = link_shares
     vectors[:, _SENTENCE] = [text[-1] in ".!?。" for text in texts]
+    vectors[:, _COPYRIGHT] = ["©" in text[:20] for text in texts]
     vectors[:, _LENGTH] = np.tanh(np.log1p(counts) / 4)
     cells = words.owners * WORD_CELLS + (words.hashes & WORD_CELLS - 1).view(np.int64)
     bags = np.bincount(cells, minlength=len(blocks) * WORD_CELLS).reshape(-1, WORD_CELLS)
@@ -97,14 +98,19 @@ def block_vectors(pages: list[list[Block]]) -> np.ndarray:
 def _path_vector(path: tuple[tuple[str, ...], ...]) -> np.ndarray:
     vector, tag = np.zeros(_PATH.stop, np.float32), path[-1][0] if path else ""
     vector[[_PATH.start + zlib.crc32(token.encode()) % PATH_CELLS for element in path for token in element]] = 0.25
-    vector[_HEADING], vector[_PARAGRAPH] = tag in _HEADINGS, tag == "p"
+    vector[_HEADING], vector[_PARAGRAPH] = tag in HEADINGS, tag == "p"
     return vector
 
 
 def _mark_outside(page: np.ndarray) -> None:
-    """Mark the blocks that lie outside the narrowest kind of content landmark that the page uses."""
+    """Mark the blocks that lie outside the narrowest kind of content landmark that the page uses.
+
+    A heading just before content that does not start with one is its title.
+    """
     for landmark in (_ARTICLE, _CONTENT):
-        if (page[:, landmark] > page[:, _BOILERPLATE]).any():
+        if (inside := page[:, landmark] > page[:, _BOILERPLATE]).any():
+            if (first := inside.argmax()) and page[first - 1, _HEADING] > page[first, _HEADING]:
+                page[first - 1, [_ARTICLE, _CONTENT]] = page[first, [_ARTICLE, _CONTENT]]
             page[:, _OUTSIDE] = 1 - page[:, landmark]
             return
     page[:, _OUTSIDE] = 0
@@ -131,7 +137,7 @@ def _training_batches(examples: list[np.ndarray]) -> Iterator[tuple]:
 
 def _varied(page: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """The page as another site might have laid it out, with the labels of its blocks."""
-    hide_content, hide_all, bare, plain_tags, add_prose, add_lists = random.random(6) < (0.4, 0.2, 0.15, 0.3, 0.6, 0.3)
+    hide_content, hide_all, bare, other_tags, add_prose, add_lists = random.random(6) < (0.4, 0.3, 0.15, 0.4, 0.6, 0.3)
     shown = (random.random(len(page)) < min(random.uniform(0.3, 1.5), 24 / len(page))) & (labels | ~bare)
     shown[labels.argmax()] = True
     page, labels = page[shown], labels[shown]
@@ -141,16 +147,19 @@ def _varied(page: np.ndarray, labels: np.ndarray, random: np.random.Generator) -
         # Comments, notices and teasers read like the article; only their place in the markup differs.
         prose = page[random.integers(len(page), size=random.integers(1, 8))]
         page, labels = _with_boilerplate(page, labels, prose, random.choice([_BOILERPLATE] * 3 + [_HEADER]), random)
-    if plain_tags:
-        page[random.random(len(page)) < random.random(), _PARAGRAPH] = 0
+    if other_tags:
+        is_prose = (page[:, _HEADING] == 0) & ~_mostly_links(page)
+        page[is_prose, _PARAGRAPH] = random.random(is_prose.sum()) < random.choice([0, 0.5, 1])
     page[:, _PATH] *= random.random(PATH_CELLS) < (0.5 if not hide_all else 0)
     page[:, _PATH] += np.float32(0.25) * (random.random((len(page), PATH_CELLS)) < random.uniform(0, 0.1))
     page[:, _ARTICLE] *= random.random() < 0.6
     if hide_all or hide_content:
         page[:, [_ARTICLE, _CONTENT, _OUTSIDE]] = 0
     else:
-        page[page[:, _OUTSIDE] > random.random(len(page)) * 3, _BOILERPLATE] = 0
+        page[page[:, _OUTSIDE] > random.random(len(page)) * 3, _BOILERPLATE : _HEADER + 1] = 0
         page[labels & (random.random(len(page)) < 0.1), _HEADER] = 1
+        # A main element may hold more than the article.
+        page[random.random(len(page)) < 0.3, _CONTENT] = 1
     if hide_all:
         page[:, [_BOILERPLATE, _HEADER]] = 0
     return page, labels

@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from functools import lru_cache
+from itertools import count
 from typing import NamedTuple
 
 BLOCK_TAGS = frozenset(
@@ -26,6 +27,11 @@ BOILERPLATE_WORDS = frozenset(
     modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply search share
     sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# A subheading of this kind marks the rest of its section in the same way.
+BOILERPLATE_HEADING = re.compile(
+    r"(?i)(\d+ )?((reader |user )?comments?|replies|leave a (comment|reply)|related (articles|posts|stories))\W*\d*\W*"
+)
+HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 
 # Landmarks, as bits. A header is boilerplate unless it is a header of the article itself.
 ARTICLE, CONTENT, BOILERPLATE, HEADER, LINK, HIDDEN = 1, 2, 4, 8, 16, 32
@@ -51,6 +57,13 @@ class Block(NamedTuple):
     path: tuple[tuple[str, ...], ...]
     landmarks: int
     link_share: float
+    boilerplate_depth: int
+    article: int
+
+    @property
+    def tag(self) -> str:
+        """The name of the element that holds it."""
+        return self.path[-1][0] if self.path else ""
 
 
 class _Element(NamedTuple):
@@ -58,6 +71,8 @@ class _Element(NamedTuple):
     breaks: bool
     path: tuple[tuple[str, ...], ...]
     landmarks: int
+    boilerplate_depth: int
+    article: int
 
 
 def leaf_blocks(page: str) -> list[Block]:
@@ -72,7 +87,28 @@ def leaf_blocks(page: str) -> list[Block]:
         if text:
             reader.read(text)
     reader.end_block()
-    return reader.blocks
+    return _without_teasers(_unwrapped(reader.blocks))
+
+
+def _without_teasers(blocks: list[Block]) -> list[Block]:
+    """Where some of a page's articles have a top-level title, the others only point to further pages."""
+    titled = {block.article for block in blocks if block.article and block.tag == "h1"}
+    teasers = {block.article for block in blocks if block.article} - titled if titled else ()
+    return [
+        block._replace(landmarks=block.landmarks | BOILERPLATE) if block.article in teasers else block
+        for block in blocks
+    ]
+
+
+def _unwrapped(blocks: list[Block]) -> list[Block]:
+    """Disregard boilerplate marks, such as a form or a class "sidebar-layout", around the title and all the prose."""
+    titles = [block.boilerplate_depth for block in blocks if block.tag == "h1"]
+    prose = [block.boilerplate_depth for block in blocks if block.tag == "p"]
+    wrappers = min(titles + prose) if titles and prose else 0
+    return [
+        block._replace(landmarks=block.landmarks & ~BOILERPLATE) if 0 < block.boilerplate_depth <= wrappers else block
+        for block in blocks
+    ]
 
 
 class _Reader:
@@ -80,7 +116,8 @@ class _Reader:
 
     def __init__(self):
         self.blocks, self._texts, self._linked = [], [], 0
-        self._stack, self._open = [_Element("", True, (), 0)], Counter()
+        self._stack, self._open = [_Element("", True, (), 0, 0, 0)], Counter()
+        self._articles = count(1)
 
     def read(self, text: str) -> None:
         landmarks = self._stack[-1].landmarks
@@ -102,7 +139,9 @@ class _Reader:
             if breaks:
                 self.end_block()
             path = (*parent.path[1 - PATH_DEPTH :], tokens) if breaks else parent.path
-            self._stack.append(_Element(name, breaks, path, parent.landmarks | landmarks))
+            depth = parent.boilerplate_depth + bool(landmarks & BOILERPLATE)
+            article = parent.article or (next(self._articles) if landmarks & ARTICLE else 0)
+            self._stack.append(_Element(name, breaks, path, parent.landmarks | landmarks, depth, article))
             self._open[name] += 1
 
     def close(self, name: str) -> None:
@@ -116,9 +155,11 @@ class _Reader:
 
     def end_block(self) -> None:
         if self._texts:
-            text, element = " ".join("".join(self._texts).split()), self._stack[-1]
-            if text:
-                self.blocks.append(Block(text, element.path, element.landmarks, min(self._linked / len(text), 1.0)))
+            if text := " ".join("".join(self._texts).split()):
+                if self._stack[-1].name in HEADINGS - {"h1"} and BOILERPLATE_HEADING.fullmatch(text):
+                    self._stack[-2:] = map(_as_boilerplate, self._stack[-2:])
+                _, _, path, landmarks, depth, article = self._stack[-1]
+                self.blocks.append(Block(text, path, landmarks, min(self._linked / len(text), 1.0), depth, article))
             self._texts, self._linked = [], 0
 
     def _end_optional(self, name: str) -> None:
@@ -126,6 +167,10 @@ class _Reader:
             self.close(path[-1][0])
 
 
+def _as_boilerplate(element: _Element) -> _Element:
+    return element._replace(landmarks=element.landmarks | BOILERPLATE, boilerplate_depth=element.boilerplate_depth + 1)
+
+
 @lru_cache(maxsize=4096)
 def _describe(name: str, attributes: str) -> tuple[tuple[str, ...], int]:
     """An element's tokens, which are its tag and the words of its class, id and role, and its landmarks."""

@@ -85,6 +85,9 @@ def test_layouts_that_training_never_showed(spark, labeller):
         f'<div class="cookieNotice"><p>{sentence(6)}</div><div id=content>{body.format("")}</div><div>{sentence(7)}',
         f"<div>{menu}</div><div>{body.format('')}</div><aside><p>{sentence(8)}</aside><div>{menu}</div>",
         body.format(""),
+        f"<article>{body.format('')}</article><article><h3>Next</h3><p>{sentence(10)}</article>",
+        f"{menu}<div>{body.format('')}</div><div><h3>3 Comments</h3><p>{sentence(11)}</div><p>&copy; Some Site",
+        f"<form><div class=sidebar-layout><div class=post>{body.format('')}</div><aside><p>{sentence(9)}</aside>",
     ]
     assert values(extract_main_text(pages(spark, layouts), labeller), "text") == ["\n\n".join(blocks)] * len(layouts)
 
