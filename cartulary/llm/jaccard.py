@@ -64,6 +64,17 @@ class JaccardJoin:
         linked = self._verified(self._candidates(self._index, self._index, "x.set_id < y.set_id"))
         return linked.drop("centrality")
 
+    def link_counts(self) -> DataFrame:
+        """One row per document: ``doc_id`` and ``n_links``, the other documents that it links with, copies included.
+
+        This goes through all ``pairs``.
+        """
+        copies = stored(self._members.where("size > 0").groupBy("set_id").count())
+        ends = self.pairs().selectExpr("stack(2, a, b, b, a) AS (linked, set_id)").join(copies, "set_id")
+        totals = ends.select("linked", "count").union(copies.selectExpr("set_id", "count - 1")).toDF("set_id", "n")
+        counted = self._members.join(stored(totals.groupBy("set_id").agg(F.sum("n").alias("n"))), "set_id", "left")
+        return counted.selectExpr("doc_id", "coalesce(n, 0) AS n_links")
+
     def components(self) -> DataFrame:
         """One row per document: ``doc_id``, ``n_shingles`` and the smallest id it reaches as ``component_id``."""
         linked = connected_components(self._spanning_links()).toDF("set_id", "component")

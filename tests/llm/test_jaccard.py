@@ -47,6 +47,8 @@ def test_links_and_components_are_those_of_brute_force(spark, monkeypatch, perce
     set_of = dict(values(join.members(), "doc_id", "set_id"))
     pairs = {(*sorted((set_of[a], set_of[b])), shared[a, b]) for a, b in links if sets[a] != sets[b]}
     assert values(join.pairs(), "a", "b", "shared") == sorted(pairs)
+    degrees = [(number, sum(number in link for link in links)) for number in range(len(sets))]
+    assert values(join.link_counts(), "doc_id", "n_links") == degrees
 
 
 def test_null_and_repeated_ids(spark):
