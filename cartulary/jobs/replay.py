@@ -135,7 +135,7 @@ def apply_corrections(store: Store, now: datetime) -> DataFrame:
     corrections = among(filings, links.selectExpr("filing_id AS id"))
     batch = union(corrections.where("business_id IS NULL"), among(filings, corrections.select("business_id")))
     store.commit(applying.apply_batch(store, batch, now).changes)
-    return links.drop("submitter_id")
+    return links.drop("submitter_id", "effective_date")
 
 
 def apply_court_orders(store: Store, now: datetime) -> DataFrame:

@@ -51,14 +51,18 @@ def correction_links(batch: DataFrame, find_filings: Callable[[DataFrame], DataF
         "filing_id <=> parent_id AS is_parent",
         "stored_comments + added AS original_comments",
         "submitter_id",
+        "effective_date",
     )
 
 
 def corrected_filings(filings: DataFrame, links: DataFrame, now: datetime) -> DataFrame:
-    """The ledger rows that the links change: statuses, parents, and a comment on both filings."""
+    """The ledger rows that the links change: statuses, parents, and a comment on both filings.
+
+    A comment is dated when its correction takes effect, so it does not matter which run applies that.
+    """
 
     def remark(text: str) -> Column:
-        comment = record(staff_id="submitter_id", comment=text, created_at=F.lit(now))
+        comment = record(staff_id="submitter_id", comment=text, created_at=F.coalesce("effective_date", F.lit(now)))
         return F.when(F.expr("new_status != 'ERROR'"), comment)
 
     notice = remark("concat_ws(' ', 'Corrected by filing', filing_id, 'on ' || corrected_on)")

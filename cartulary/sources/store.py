@@ -224,7 +224,7 @@ class Store:
         stored = replace(stored, schema=_schema(rows, stored.schema))
         if isinstance(change, Append) and change.format == "text":
             rows.write.text(folder)
-            written = [folder] if self._files.size(folder) else []
+            written = [folder] if self._files.size(folder) or not stored.folders else []
             return replace(stored, folders=stored.folders + written, format="text")
         table, rows = self._merged(stored, change)
         if rows is None:
