@@ -155,7 +155,7 @@ def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[DataFra
     known = stored(known.agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic")))
     clean, toxic = (known.where(kind).orderBy(F.xxhash64("doc_id")).limit(per_class) for kind in ("NOT toxic", "toxic"))
     texts = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id").select("text", "toxic")
-    texts = texts.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text").distinct()
+    texts = texts.distinct().repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
     return stored(texts.withColumn("draw", F.xxhash64("text", "toxic"))), _class_sizes(known)
 
 
