@@ -19,6 +19,11 @@ from cartulary.session import configure, work_folder
 # The arrays made from this much text fit a processor's cache. A longer text is a chunk of its own.
 CHUNK_BYTES = 750_000
 MAX_BROADCAST_BYTES = 32 * 2**20
+# A batch is held on both sides of the exchange with Python, and Spark's default size suits rows, not documents.
+BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 _PACKAGE = Path(__file__).resolve().parent.parent
 _prepared = WeakSet()
@@ -27,6 +32,8 @@ _prepared = WeakSet()
 def prepare(spark: SparkSession) -> None:
     """Apply the library's settings, and send its code to the executors unless it came as an archive."""
     context = configure(spark).sparkContext
+    for name, value in BATCH_SETTINGS.items():
+        spark.conf.set(name, value)
     if context in _prepared or not _PACKAGE.is_dir():
         return
     content = io.BytesIO()
@@ -66,6 +73,8 @@ def map_batches(rows: DataFrame, function: Callable[[Iterator], Iterable[Sequenc
     def typed(batches):
         for columns in function(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker process lives on and serves other stages.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, schema)
 

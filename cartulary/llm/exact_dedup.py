@@ -15,7 +15,6 @@ from cartulary.llm.batches import map_batches, stored, utf8
 # A splitter holds this much of a text, so the sample that the driver sees does not grow with their lengths.
 SPLITTER_BYTES = 32
 _RUNS_PER_PARTITION = 2**36
-_SLICE_ROWS = 1000
 
 
 def exact_duplicates(
@@ -68,11 +67,9 @@ def exact_duplicates(
 
 def _normalised(normalise: Callable[[bytes], bytes], batches: Iterator[pa.RecordBatch]):
     for batch in batches:
-        for first in range(0, batch.num_rows, _SLICE_ROWS):
-            ids, texts = batch.slice(first, _SLICE_ROWS).columns
-            contents = [normalise(text) for text in texts.to_pylist()]
-            heads = [content[:SPLITTER_BYTES] for content in contents]
-            yield ids, heads, [hashlib.sha256(content).digest() for content in contents], contents
+        contents = [normalise(text) for text in batch.column(1).to_pylist()]
+        heads = [content[:SPLITTER_BYTES] for content in contents]
+        yield batch.column(0), heads, [hashlib.sha256(content).digest() for content in contents], contents
 
 
 def _runs_of_equals(batches: Iterator[pa.RecordBatch]):

@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartulary.llm.batches import annotate, map_batches, stored, text_chunks, utf8
-from cartulary.llm.words import Words, ascii_alphabet, combine, offsets, run_starts
+from cartulary.llm.words import WHITE_SPACE, Words, ascii_alphabet, combine, offsets, run_starts
 from cartulary.operators.primitives.frames import among
 
-WHITE_SPACE = r"[\x20\x09-\x0D]"
 # The shingles that a task pre-aggregates at a time, and that one counting bucket receives on average.
 BLOCK_SHINGLES = 1_000_000
 # Stands for the owner of a shingle that is already known to be in several sets.

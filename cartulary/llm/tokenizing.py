@@ -5,22 +5,22 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import batched, chain, repeat
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartulary.llm.batches import map_batches, text_chunks, utf8
-from cartulary.llm.words import offsets, ranges
+from cartulary.llm.words import WHITE_SPACE, Words, ascii_alphabet, offsets, ranges, text_of
 
-# A worker forgets its encoded words when it has this many, which take about 80 MB.
-MAX_REMEMBERED_WORDS = 600_000
+# A worker forgets its encoded words when it has this many, which take about 30 MB.
+MAX_REMEMBERED_WORDS = 1_200_000
 _WORDS_PER_CALL = 2000
 
 # A tokenizer that normalises and splits like this never looks across white space, nor from a letter to a stop.
@@ -96,42 +96,46 @@ class WordEncoder(TextEncoder):
         self._forget()
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(_stops_detached(texts))
-        words = split.flatten().dictionary_encode()
-        numbers = self._numbers_of(words.dictionary.to_numpy(zero_copy_only=False))
-        starts, places = self._bounds[numbers], words.indices.to_numpy()
-        lengths = (self._bounds[numbers + 1] - starts).take(places)
-        return self._ids.take(ranges(starts.take(places), lengths)), offsets(lengths)[split.offsets.to_numpy()]
-
-    def _numbers_of(self, words: np.ndarray) -> np.ndarray:
-        """The places of distinct words among the remembered ones, after encoding those that are new."""
-        if len(self._numbers) > MAX_REMEMBERED_WORDS:
+        words = _words_and_stops(texts)
+        numbers, distinct = pd.factorize(words.hashes, sort=True)
+        examples = np.empty(len(distinct), np.int64)
+        examples[numbers] = np.arange(len(numbers))
+        if len(self._hashes) > MAX_REMEMBERED_WORDS:
             self._forget()
-        numbers = np.fromiter(map(self._numbers.get, words, repeat(-1)), np.int64, len(words))
-        new = words[numbers < 0].tolist()
-        fresh = range(len(self._numbers), len(self._numbers) + len(new))
-        numbers[numbers < 0] = fresh
-        ids, _ = super().encode(["\n".join([*some, ""]) for some in batched(new, _WORDS_PER_CALL)])
-        ends = np.flatnonzero(ids == self._parting) - np.arange(len(new))
-        self._bounds = np.concatenate([self._bounds, len(self._ids) + ends])
-        self._ids = np.concatenate([self._ids, ids[ids != self._parting]])
-        self._numbers.update(zip(new, fresh))
-        return numbers
+        self._remember(words, examples[self._hashes[np.searchsorted(self._hashes, distinct)] != distinct])
+        entries = self._entries[np.searchsorted(self._hashes, distinct)]
+        starts = self._bounds[entries]
+        lengths = (self._bounds[entries + 1] - starts).take(numbers)
+        return self._ids.take(ranges(starts.take(numbers), lengths)).astype(np.uint32), offsets(lengths)[words.bounds]
+
+    def _remember(self, words: Words, new: np.ndarray) -> None:
+        """Encode some words, given in the order of their hashes, and enter them among the remembered ones."""
+        sizes = words.ends[new] - words.starts[new] + 1
+        spelled, bounds = words.symbols[ranges(words.starts[new], sizes)], offsets(sizes)
+        spelled[bounds[1:] - 1] = ord("\n")
+        ids, _ = super().encode([text_of(some) for some in np.split(spelled, bounds[::_WORDS_PER_CALL])])
+        places = np.searchsorted(self._hashes, words.hashes[new])
+        self._hashes = np.insert(self._hashes, places, words.hashes[new])
+        self._entries = np.insert(self._entries, places, len(self._bounds) - 1 + np.arange(len(new)))
+        ends = len(self._ids) + np.flatnonzero(ids == self._parting) - np.arange(len(new))
+        self._bounds = np.concatenate([self._bounds, ends.astype(np.int32)])
+        self._ids = np.concatenate([self._ids, ids[ids != self._parting].astype(self._ids.dtype)])
 
     def _forget(self) -> None:
-        self._numbers, self._ids, self._bounds = {}, np.empty(0, np.uint32), np.zeros(1, np.int64)
-
-
-def _stops_detached(texts: list[str]) -> pa.Array:
-    """The texts with a space between an ASCII letter and a following full stop or comma."""
-    array = pa.array(texts, pa.large_string())
-    bounds = np.frombuffer(array.buffers()[1], np.int64, len(texts) + 1)
-    data = np.frombuffer(array.buffers()[2], np.uint8, bounds[-1])
-    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-    before = data[stops - 1] | 0x20
-    stops = stops[(before >= ord("a")) & (before <= ord("z"))]
-    buffers = bounds + np.searchsorted(stops, bounds), np.insert(data, stops, ord(" "))
-    return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
+        # The hashes are sorted, and end with one above all others so that every search finds a place.
+        self._hashes, self._entries = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._ids, self._bounds = np.empty(0, np.min_scalar_type(self._parting)), np.zeros(1, np.int32)
+
+
+def _words_and_stops(texts: list[str]) -> Words:
+    """Split at white space, and between an ASCII letter and a full stop or comma that ends its word."""
+    words = Words(texts, ascii_alphabet(WHITE_SPACE, lower_case=False))
+    last, before = words.symbols[words.ends - 1], words.symbols[words.ends - 2] | 0x20
+    stopped = np.flatnonzero(((last == ord(".")) | (last == ord(","))) & (before >= ord("a")) & (before <= ord("z")))
+    stops = words.ends[stopped] - 1
+    words.starts, words.ends = np.insert(words.starts, stopped + 1, stops), np.insert(words.ends, stopped, stops)
+    words.bounds = np.searchsorted(words.starts, words.origins)
+    return words
 
 
 @lru_cache(maxsize=1)

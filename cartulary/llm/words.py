@@ -8,11 +8,15 @@ from functools import cache, cached_property, lru_cache
 
 import numpy as np
 import regex
+import xxhash
 
 SPACE = ord(" ")
+WHITE_SPACE = r"[\x20\x09-\x0D]"
 # Added to the symbols of scripts that are written without spaces; each such symbol is a word.
 _ALONE = 1 << 24
 _BASE = 0x9E3779B97F4A7C15
+# A polynomial modulo a power of two collides on some long, regular strings, so longer words are hashed otherwise.
+_LONGEST_POLYNOMIAL = 64
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -46,10 +50,11 @@ def members(character_class: str) -> np.ndarray:
 
 
 @cache
-def ascii_alphabet(separators: str) -> np.ndarray:
-    """Lower-case A to Z only, and end words at the character class ``separators``."""
+def ascii_alphabet(separators: str, lower_case: bool = True) -> np.ndarray:
+    """End words at the character class ``separators``, and lower-case A to Z at most."""
     alphabet = np.arange(sys.maxunicode + 1, dtype=np.uint32)
-    alphabet[ord("A") : ord("Z") + 1] += ord("a") - ord("A")
+    if lower_case:
+        alphabet[ord("A") : ord("Z") + 1] += ord("a") - ord("A")
     alphabet[members(separators)] = SPACE
     return alphabet
 
@@ -108,7 +113,10 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        return self.hash_of(self.starts, self.ends)
+        hashes = self.hash_of(self.starts, self.ends)
+        for word in np.flatnonzero(self.ends - self.starts > _LONGEST_POLYNOMIAL):
+            hashes[word] = xxhash.xxh3_64_intdigest(self.symbols[self.starts[word] : self.ends[word]])
+        return hashes
 
     def code_points_at(self, places: np.ndarray) -> np.ndarray:
         """The lower-cased code points of some symbols."""
