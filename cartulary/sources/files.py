@@ -51,4 +51,5 @@ class Files:
             stream.close()
         with _renaming:
             if self.exists(path) or not self._system.rename(draft, self._path(path)):
-                raise FileExistsError(f"Another writer created {path} first.")
+                failure = FileExistsError if self.exists(path) else OSError
+                raise failure(f"{path} could not be created; another writer may have been first.")
