@@ -1,4 +1,4 @@
-"""Running array code over the partitions of a table, and keeping what passes through the driver bounded."""
+"""Running array code over the partitions of a table, and storing or broadcasting intermediate results."""
 
 import io
 import zipfile

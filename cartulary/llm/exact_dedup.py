@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartulary.llm.batches import map_batches, stored, utf8
 
-# A splitter holds this much of a text, so the sample that the driver sees does not grow with their lengths.
+# A splitter holds this much of a text, so the collected sample does not grow with their lengths.
 SPLITTER_BYTES = 32
 _RUNS_PER_PARTITION = 2**36
 

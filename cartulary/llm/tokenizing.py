@@ -45,7 +45,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Encode each whole text without special tokens, append ``end_id``, and cut it every ``capacity`` ids.
 
-    The tokenizer's file is read on the driver and broadcast. Returns ``doc_id``, ``piece`` (from 0),
+    The tokenizer's file is read once and broadcast. Returns ``doc_id``, ``piece`` (from 0),
     ``start`` (the document's ids before it), ``length`` and ``ids`` (little-endian unsigned 32-bit values).
 
     A null or empty text is one piece that holds the end id. Every row is encoded, whether its id is null
