@@ -68,6 +68,13 @@ def may_hold(keys: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"contains(filing_json, r'{needle}')" for needle in needles))
 
 
+def may_hold_others() -> Column:
+    """Of a filing row: false only if its document certainly has no legal filing but its own type."""
+    spelled = F.regexp_extract_all("filing_json", F.lit(f'"({"|".join(LEGAL_FILINGS)})"'))
+    is_escaped = F.col("filing_json").rlike(r"\\u00[4-7]")
+    return is_escaped | (F.size(F.array_except(spelled, F.array("filing_type"))) > 0)
+
+
 def mentioning(filings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The filings whose documents are worth parsing for any of the keys."""
     return filings.where(may_hold(keys))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartulary.functions.columns import filled, first_that_holds, holds, is_missing, named, one_of
 from cartulary.functions.dates import newest_first
-from cartulary.functions.documents import legal_filing_keys, with_bodies
+from cartulary.functions.documents import legal_filing_keys, may_hold_others, with_bodies
 from cartulary.functions.names import submitted_by_staff, user_display_name
 from cartulary.operators.primitives.frames import extend, union
 from cartulary.operators.primitives.intervals import nearest_below
@@ -157,8 +157,9 @@ def latest_filings(filings: DataFrame, today: date) -> DataFrame:
     """
     dated = extend(filings.dropna(subset=["business_id", "filing_date"]), completed="status <=> 'COMPLETED'")
     types = F.array_compact(F.array_union(F.array("filing_type"), legal_filing_keys()))
+    worth_parsing = extend(dated, filing_json=F.when(may_hold_others(), F.col("filing_json")))
     summary = (
-        extend(with_bodies(dated, {}), type=F.explode(types))
+        extend(with_bodies(worth_parsing, {}), type=F.explode(types))
         .groupBy("business_id", "type")
         .agg(
             *named(

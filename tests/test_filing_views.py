@@ -187,8 +187,10 @@ def test_latest_filings(answer):
         completed(3, 1, {"annualReport": {}, "changeOfAddress": {}}, filing_date=at("2022-01-01")),
         completed(4, 1, {"annualReport": {}}, filing_date=at("2022-01-01")),
         completed(5, 1, {"dissolution": {}}, filing_date=None),
+        completed(6, 0, filing_json='{"filing": {"\\u0061lteration": {}}}'),
     ]
     assert answer("latest_filings", filings=filings) == [
+        (0, "alteration", None, 6, 0, 0),
         (1, "alteration", None, 1, 1, 0),
         (1, "annualReport", 4, 4, 0, 2),
         (1, "changeOfAddress", None, 4, 0, 0),
