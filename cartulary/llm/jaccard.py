@@ -10,7 +10,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartulary.llm.batches import map_batches, stored
@@ -50,7 +50,11 @@ class JaccardJoin:
         )
         # A pair's first match lies within both unlengthened prefixes, so only those are indexed.
         entries = self._sets.selectExpr("set_id", "size", "centrality", "inline(prefix)").drop("covered")
-        self._index = entries.where(f"(size - position) * {fraction.denominator} >= size * {fraction.numerator}")
+        above, below = fraction.as_integer_ratio()
+        # The size of the largest partner that the rest of a set, from this part on, is enough for.
+        reach = F.expr(f"(size - position) * {above + below} DIV {above} - size")
+        indexed = entries.where(f"(size - position) * {below} >= size * {above}")
+        self._index = indexed.withColumn("reach", reach).drop("position")
 
     def members(self) -> DataFrame:
         """One row per document: ``doc_id``, ``n_shingles`` and the ``set_id`` that it shares with its copies."""
@@ -61,7 +65,7 @@ class JaccardJoin:
 
         A group of n near copies has up to n * n / 2 of them; ``components`` does not list them.
         """
-        linked = self._verified(self._candidates(self._index, self._index, "x.set_id < y.set_id"))
+        linked = self._verified(_candidates(_within_reach(self._index), self._index, "x.set_id < y.set_id"))
         return linked.drop("centrality")
 
     def link_counts(self) -> DataFrame:
@@ -93,24 +97,17 @@ class JaccardJoin:
         under the most central one that it links with. The full join then skips the pairs within a gathering,
         and those within the gathering of a part's own centre are not even enumerated.
         """
-        centre = F.max(F.struct("centrality", "set_id", "size", "position")).alias("centre")
+        centre = F.max(F.struct("centrality", "set_id", "size", "reach")).alias("centre")
         centres = stored(self._index.groupBy("part").agg(centre).select("part", "centre.*"))
-        spokes = stored(self._verified(self._candidates(self._index, centres, "x.set_id != y.set_id")))
+        spokes = stored(self._verified(_candidates(self._index, centres, "x.set_id != y.set_id")))
         hubs = spokes.groupBy(F.col("a").alias("set_id")).agg(F.max(F.struct("centrality", "b"))["b"].alias("hub"))
         gathered = stored(self._index.join(hubs, "set_id", "left").withColumn("hub", F.coalesce("hub", "set_id")))
 
         main_hub = F.max(F.struct("centrality", "set_id", "hub"))["hub"].alias("main_hub")
-        strays = gathered.join(stored(gathered.groupBy("part").agg(main_hub)), "part").where("hub != main_hub")
-        others = self._verified(self._candidates(stored(strays), gathered, "y.hub = x.main_hub OR x.hub < y.hub"))
+        strays = stored(_within_reach(gathered, main_hub).where("hub != main_hub"))
+        others = self._verified(_candidates(strays, gathered, "y.hub = x.main_hub OR x.hub < y.hub"))
         return spokes.unionByName(others).select("a", "b")
 
-    def _candidates(self, left: DataFrame, right: DataFrame, wanted: str) -> DataFrame:
-        """The pairs of sets that meet on a part with enough of both sets left, from there on, to be similar."""
-        above, below = self._threshold.as_integer_ratio()
-        in_time = f"least(x.size - x.position, y.size - y.position) * {above + below} >= (x.size + y.size) * {above}"
-        met = left.alias("x").join(right.alias("y"), F.expr(f"x.part = y.part AND ({wanted}) AND {in_time}"))
-        return met.selectExpr("x.set_id AS a", "y.set_id AS b").distinct()
-
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The candidates that are similar enough, with the ``centrality`` of ``b``.
 
@@ -134,6 +131,23 @@ class JaccardJoin:
         return similar.selectExpr("a", "b", "centrality", "shared", "shared / (total - shared) AS jaccard")
 
 
+def _within_reach(entries: DataFrame, *per_part: Column) -> DataFrame:
+    """The index entries whose part has a holder of a size that suits them, with further aggregates of the part.
+
+    Texts from one template all hold its part, yet most have too much of their own to link by it. They
+    leave here, by two figures per part, instead of each meeting all the others.
+    """
+    limits = F.min("size").alias("smallest"), F.max("reach").alias("furthest")
+    described = entries.join(stored(entries.groupBy("part").agg(*limits, *per_part)), "part")
+    return described.where("reach >= smallest AND size <= furthest").drop("smallest", "furthest")
+
+
+def _candidates(left: DataFrame, right: DataFrame, wanted: str) -> DataFrame:
+    """The pairs of sets that meet on a part with enough of both sets left, from there on, to be similar."""
+    meeting = F.expr(f"x.part = y.part AND ({wanted}) AND x.size <= y.reach AND y.size <= x.reach")
+    return left.alias("x").join(right.alias("y"), meeting).selectExpr("x.set_id AS a", "y.set_id AS b").distinct()
+
+
 def _with_prefixes(sets: pa.RecordBatch, threshold: Fraction, max_matches: int) -> list:
     """Add the ``matches`` that each set demands, and its ``prefix``: how much it covers of which parts, and where.
 

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from cartulary.llm import queries, shingles, sql
+from cartulary.llm import jaccard, queries, shingles, sql
 from cartulary.llm.jaccard import JaccardJoin
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, sql_rows
 from tests.support import bag, data_folder, values
@@ -51,6 +51,21 @@ def test_links_and_components_are_those_of_brute_force(spark, monkeypatch, perce
     assert values(join.link_counts(), "doc_id", "n_links") == degrees
 
 
+def test_texts_from_one_template_do_not_all_meet(spark, monkeypatch):
+    meetings, candidates = [], jaccard._candidates
+
+    def counted(left, right, wanted):
+        meetings.append(left.select("part").join(right.select("part"), "part").count())
+        return candidates(left, right, wanted)
+
+    monkeypatch.setattr(jaccard, "_candidates", counted)
+    template, own_words = prose("template", 104), [10, 12, 15, *(16 + number % 9 for number in range(600))]
+    texts = [" ".join(template + prose(number, count)) for number, count in enumerate(own_words)]
+    found = values(JaccardJoin(documents(spark, texts)).components(), "doc_id", "component_id")
+    assert found == [(number, number if number > 2 else 0) for number in range(len(texts))]
+    assert sum(meetings) <= 2 * len(texts)
+
+
 def test_null_and_repeated_ids(spark):
     docs = documents(spark, ["a b c", "a b c", "a b c", "other", ""], [None, 4, 4, None, 7])
     found = values(JaccardJoin(docs).components(), "doc_id", "component_id")
