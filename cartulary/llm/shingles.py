@@ -124,14 +124,11 @@ def _dealt_block(block: dict[int, np.ndarray], buckets: int) -> list:
     repeats = np.flatnonzero(np.diff(shingles[order]) == 0)
     owners[order[repeats]] = _SEVERAL
     shingles, owners = np.delete(shingles, order[repeats + 1]), np.delete(owners, order[repeats + 1])
-    columns = [[], [], [], []]
-    for bucket, places in _grouped((shingles >> 32) % np.uint64(buckets)):
-        firsts = run_starts(owners[places])
-        counts = np.diff(firsts, append=len(places)).astype(np.uint32)
-        row = bucket, shingles[places].astype(np.uint32).tobytes(), owners[places[firsts]].tobytes(), counts.tobytes()
-        for column, value in zip(columns, row):
-            column.append(value)
-    return columns
+    numbers, order, bounds = _grouped((shingles >> 32) % np.uint64(buckets))
+    keys, owners = shingles[order].astype(np.uint32), owners[order]
+    firsts = np.union1d(run_starts(owners), bounds[:-1])
+    counts, runs = np.diff(firsts, append=len(keys)).astype(np.uint32), np.searchsorted(firsts, bounds)
+    return [numbers, _packed(keys, bounds), _packed(owners[firsts], runs), _packed(counts, runs)]
 
 
 def _tally_private(rows: pa.Table, buckets: int) -> pa.Table:
@@ -142,11 +139,9 @@ def _tally_private(rows: pa.Table, buckets: int) -> pa.Table:
     firsts = run_starts(keys[order])
     least, greatest = np.minimum.reduceat(owners, firsts), np.maximum.reduceat(owners, firsts)
     owners, counts = np.unique(least[(least == greatest) & (least != _SEVERAL)], return_counts=True)
-    dealt = [
-        {"bucket": bucket, "owners": owners[places].tobytes(), "counts": counts[places].astype(np.uint32).tobytes()}
-        for bucket, places in _grouped(owners % buckets)
-    ]
-    return pa.Table.from_pylist(dealt, pa.schema({"bucket": pa.int64(), "owners": pa.binary(), "counts": pa.binary()}))
+    numbers, order, bounds = _grouped(owners % buckets)
+    owners, counts = _packed(owners[order], bounds), _packed(counts[order].astype(np.uint32), bounds)
+    return pa.table({"bucket": numbers, "owners": owners, "counts": counts})
 
 
 def _sum_tallies(rows: pa.Table) -> pa.Table:
@@ -156,12 +151,18 @@ def _sum_tallies(rows: pa.Table) -> pa.Table:
     return summed.rename_columns({"count_sum": "private"})
 
 
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each stretch of values."""
+    ends = pa.py_buffer((bounds * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, ends, pa.py_buffer(values)])
+
+
 def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def _grouped(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct non-negative value with its places, in rising order."""
+def _grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values, none negative, the stable order that sorts them all, and the bounds of each in it."""
     order = np.argsort(values.astype(np.min_scalar_type(values.max(initial=0))), kind="stable")
     firsts = run_starts(values[order])
-    return zip(values[order[firsts]].tolist(), np.split(order, firsts[1:]))
+    return values[order[firsts]].astype(np.int64), order, np.append(firsts, len(values))
