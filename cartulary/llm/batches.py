@@ -54,6 +54,11 @@ def utf8(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).cast("binary")
 
 
+def row_key() -> Column:
+    """A hash of ``doc_id`` and ``text``, by which a document is found again even if its id is null or not unique."""
+    return F.xxhash64("doc_id", "text").alias("row_key")
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Regroup batches whose last column is ``utf8`` into chunks of whole rows, each with its decoded texts."""
     for batch in batches:

@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartulary.llm.batches import map_batches, stored, utf8
+from cartulary.llm.batches import map_batches, row_key, stored, utf8
 
 # A splitter holds this much of a text, so the collected sample does not grow with their lengths.
 SPLITTER_BYTES = 32
@@ -28,7 +28,7 @@ def exact_duplicates(
     of a partition can continue in another, and those are then compared in full too.
 
     Returns one row per input row: ``doc_id``, ``keep_id`` (the group's ``smallest`` or ``largest`` id),
-    ``group_size``, ``kept`` and ``text_sha256`` (of the normalised bytes).
+    ``group_size``, ``kept``, ``text_sha256`` (of the normalised bytes) and the input's ``row_key``.
 
     A null text counts as empty. Exactly one row of a group is kept, even if rows repeat; a null id is
     kept only where the group has no other. Other columns are ignored, and no rows give no rows.
@@ -37,13 +37,13 @@ def exact_duplicates(
         raise ValueError("keep must be 'smallest' or 'largest'")
     preferred = F.asc_nulls_last("doc_id") if keep == "smallest" else F.desc_nulls_last("doc_id")
     contents = map_batches(
-        docs.select(F.col("doc_id").cast("long"), utf8("text")),
+        docs.select(F.col("doc_id").cast("long"), row_key(), utf8("text")),
         partial(_normalised, normalise),
-        "doc_id long, head binary, digest binary, content binary",
+        "doc_id long, row_key long, head binary, digest binary, content binary",
     )
     ranged = contents.repartitionByRange("head", "digest", preferred)
     ordered = ranged.sortWithinPartitions("head", "digest", "content", preferred).drop("head")
-    fields = "run long, doc_id long, digest binary, leads boolean, size long, edge_content binary"
+    fields = "run long, doc_id long, row_key long, digest binary, leads boolean, size long, edge_content binary"
     swept = stored(map_batches(ordered, _runs_of_equals, fields))
 
     runs = swept.where("size IS NOT NULL")
@@ -55,21 +55,22 @@ def exact_duplicates(
         F.sum("size").over(Window.partitionBy("edge_content")).alias("size"),
         (F.row_number().over(continued) == 1).alias("wins"),
     )
-    members = swept.where("size IS NULL").select("run", "doc_id", "digest", "leads")
+    members = swept.where("size IS NULL").select("run", "doc_id", "row_key", "digest", "leads")
     return members.join(whole.unionByName(joined), "run", "left").selectExpr(
         "doc_id",
         "IF(size IS NULL, doc_id, keep_id) AS keep_id",
         "coalesce(size, 1) AS group_size",
         "leads AND coalesce(wins, true) AS kept",
         "lower(hex(digest)) AS text_sha256",
+        "row_key",
     )
 
 
 def _normalised(normalise: Callable[[bytes], bytes], batches: Iterator[pa.RecordBatch]):
     for batch in batches:
-        contents = [normalise(text) for text in batch.column(1).to_pylist()]
+        contents = [normalise(text) for text in batch.column(2).to_pylist()]
         heads = [content[:SPLITTER_BYTES] for content in contents]
-        yield batch.column(0), heads, [hashlib.sha256(content).digest() for content in contents], contents
+        yield *batch.columns[:2], heads, [hashlib.sha256(content).digest() for content in contents], contents
 
 
 def _runs_of_equals(batches: Iterator[pa.RecordBatch]):
@@ -81,17 +82,17 @@ def _runs_of_equals(batches: Iterator[pa.RecordBatch]):
     first_run = TaskContext.get().partitionId() * _RUNS_PER_PARTITION
     run, leader, size, previous = first_run - 1, None, 0, None
     for batch in batches:
-        ids, digests, contents = batch.columns
+        ids, keys, digests, contents = batch.columns
         leads, closed, run_before = np.zeros(batch.num_rows, bool), [], run
         for position, (doc_id, content) in enumerate(zip(ids.to_pylist(), contents)):
             if (current := content.as_py()) != previous:
                 if size > 1 or run == first_run:
-                    closed.append((run, leader, None, None, size, previous if run == first_run else None))
+                    closed.append((run, leader, None, None, None, size, previous if run == first_run else None))
                 run, leader, size, previous, leads[position] = run + 1, doc_id, 0, current, True
             size += 1
         nothing = [None] * batch.num_rows
-        yield run_before + np.cumsum(leads), ids, digests, leads, nothing, nothing
+        yield run_before + np.cumsum(leads), ids, keys, digests, leads, nothing, nothing
         if closed:
             yield map(list, zip(*closed))
     if size:
-        yield [run], [leader], [None], [None], [size], [previous]
+        yield [run], [leader], [None], [None], [None], [size], [previous]

@@ -7,6 +7,7 @@ Feng, "Can we beat the prefix filtering?", 2012).
 """
 
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -81,14 +82,25 @@ class JaccardJoin:
 
     def components(self) -> DataFrame:
         """One row per document: ``doc_id``, ``n_shingles`` and the smallest id it reaches as ``component_id``."""
+        names = stored(self._grouped.groupBy("component").agg(F.min("doc_id").alias("component_id")))
+        return self._grouped.join(names, "component").selectExpr("doc_id", "size AS n_shingles", "component_id")
+
+    def duplicates(self) -> DataFrame:
+        """The documents that link with another: ``doc_id``, ``row_key`` and whether that key is the one ``kept``.
+
+        A component keeps its smallest id, a null one only if it has no other; the smaller key breaks a tie.
+        """
+        worded = self._grouped.where("size > 0")
+        first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key"))["row_key"].alias("kept_key")
+        groups = stored(worded.groupBy("component").agg(first, F.count("*").alias("members")).where("members > 1"))
+        return worded.join(groups, "component").selectExpr("doc_id", "row_key", "row_key = kept_key AS kept")
+
+    @cached_property
+    def _grouped(self) -> DataFrame:
+        """The documents, each with a ``component`` that it shares with all those that it reaches."""
         linked = connected_components(self._spanning_links()).toDF("set_id", "component")
-        grouped = stored(
-            self._members.join(linked, "set_id", "left").selectExpr(
-                "doc_id", "size", "IF(size = 0, xxhash64(doc_id), coalesce(component, set_id)) AS component"
-            )
-        )
-        names = stored(grouped.groupBy("component").agg(F.min("doc_id").alias("component_id")))
-        return grouped.join(names, "component").selectExpr("doc_id", "size AS n_shingles", "component_id")
+        component = "IF(size = 0, row_key, coalesce(component, set_id)) AS component"
+        return stored(self._members.join(linked, "set_id", "left").selectExpr("doc_id", "row_key", "size", component))
 
     def _spanning_links(self) -> DataFrame:
         """Links that connect what all links connect, without pairing up the members of a group.

@@ -43,7 +43,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that differ only in the case of A to Z; the largest id of a group stays."""
-    return exact_duplicates(table(spark, folder, "documents"), keep="largest")
+    return exact_duplicates(table(spark, folder, "documents"), keep="largest").drop("row_key")
 
 
 def packing_plan(docs: DataFrame) -> DataFrame:

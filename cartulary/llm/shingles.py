@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartulary.llm.batches import annotate, map_batches, stored, text_chunks, utf8
+from cartulary.llm.batches import annotate, map_batches, row_key, stored, text_chunks, utf8
 from cartulary.llm.words import WHITE_SPACE, Words, ascii_alphabet, combine, offsets, run_starts
 from cartulary.operators.primitives.frames import among
 
@@ -79,7 +79,7 @@ def shared_parts(docs: DataFrame, members: DataFrame, width: int, threshold: Fra
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(doc_id, text) AS row_key", "text")
+    return docs.select(F.col("doc_id").cast("long"), row_key(), "text")
 
 
 def _set_id(shingles: np.ndarray) -> int:

@@ -2,12 +2,13 @@
 
 Each stage takes a session, the documents that its predecessor kept and the folder of the corpus tables. All
 but the last return those documents' own columns, whatever they are, and no rows for no rows. A null text counts
-as empty. The two deduplicating stages decide by ``doc_id``, so they leave rows without one alone.
+as empty. A row is known by its id and text together, so a null or shared ``doc_id`` neither saves a copy nor
+costs another text its place. Of repeated rows, the deduplicating stages keep one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartulary.llm.batches import stored
+from cartulary.llm.batches import row_key, stored
 from cartulary.llm.decontamination import mark_leaks
 from cartulary.llm.exact_dedup import exact_duplicates
 from cartulary.llm.jaccard import JaccardJoin
@@ -24,15 +25,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in the case of A to Z, keep the one with the largest id, once."""
-    copies = stored(exact_duplicates(docs, keep="largest").where("group_size > 1").select("doc_id", "kept"))
-    keepers = among(docs, copies.where("kept").select("doc_id")).dropDuplicates(["doc_id"])
-    return among(docs, copies.select("doc_id"), "left_anti").unionByName(keepers)
+    return _one_of_each_group(docs, exact_duplicates(docs, keep="largest").where("group_size > 1"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the one with the smallest id."""
-    followers = JaccardJoin(docs).components().where("doc_id != component_id").select("doc_id")
-    return among(docs, stored(followers), "left_anti")
+    """Of each group of near copies, keep the one with the smallest id. Texts without words are in no group."""
+    return _one_of_each_group(docs, JaccardJoin(docs).duplicates())
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,6 +61,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _one_of_each_group(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """The documents whose ``row_key`` is not among the copies, and one for each key that is ``kept``."""
+    copies = stored(copies.select("row_key", "kept"))
+    keyed = docs.select("*", row_key()).toDF(*_set_apart(docs).columns, "row_key")
+    keepers = among(keyed, copies.where("kept").select("row_key")).dropDuplicates(["row_key"])
+    return _restored(among(keyed, copies.select("row_key"), "left_anti").unionByName(keepers), docs)
+
+
 def _set_apart(docs: DataFrame) -> DataFrame:
     """Rename all columns but the text, so that none is replaced by one that an operator adds."""
     return docs.toDF(*(name if name == "text" else f"own{position}" for position, name in enumerate(docs.columns)))

@@ -1,5 +1,7 @@
 """The corpus pipeline on planted cases. The "insult" is a nonsense word made up for the test."""
 
+import pytest
+
 import corpus_pipeline
 from cartulary.llm.batches import stored
 from tests.llm.corpus import documents, prose
@@ -31,5 +33,17 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
     assert values(pieces.where("piece = 0 AND sequence_id IS NOT NULL"), "doc_id") == values(docs, "doc_id")
 
 
+@pytest.mark.parametrize("stage, kept_id", [("exact_dedup", 2), ("jaccard_join", 1)])
+def test_null_and_shared_ids_neither_save_copies_nor_lose_other_texts(spark, stage, kept_id):
+    unique = [(1, "first alone"), (2, "second alone"), (None, "nameless alone")]
+    copies = [(1, "a copy"), (2, "a copy"), (None, "a copy"), *[(None, "nameless copy"), (3, "repeated row")] * 2]
+    ids, texts = zip(*unique, *copies)
+    docs = documents(spark, texts, ids, row_key=texts, kept=texts)
+    kept = dict(corpus_pipeline.STAGES)[stage](spark, docs, "")
+    expected = [*unique, (kept_id, "a copy"), (None, "nameless copy"), (3, "repeated row")]
+    assert kept.columns == docs.columns
+    assert sorted(values(kept, "doc_id", "row_key"), key=str) == sorted(expected, key=str)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, documents(spark, []), [], [])).isEmpty()
