@@ -4,7 +4,7 @@ An *alphabet* maps every code point to the symbol that stands for it in a word,
 """
 
 import sys
-from functools import cache, cached_property, lru_cache
+from functools import cache, cached_property
 
 import numpy as np
 import regex
@@ -124,18 +124,14 @@ class Words:
 
     def hash_of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each stretch of symbols, which does not depend on where it lies."""
-        _, inverses = self._powers
-        polynomial = (self._sums.take(ends - 1) - self._sums.take(starts - 1)) * inverses.take(starts - 1)
+        polynomial = (self._sums.take(ends - 1) - self._sums.take(starts - 1)) * _inverse_powers(starts)
         return mix(polynomial + (ends - starts).astype(np.uint64))
 
-    @property
-    def _powers(self) -> tuple[np.ndarray, np.ndarray]:
-        return _power_tables(max(len(self.symbols).bit_length(), 20))
-
     @cached_property
     def _sums(self) -> np.ndarray:
-        powers, _ = self._powers
-        terms = self.symbols * powers[: len(self.symbols)]
+        terms = np.full(len(self.symbols), _BASE, np.uint64)
+        np.cumprod(terms, out=terms)
+        terms *= self.symbols
         return np.cumsum(terms, out=terms)
 
 
@@ -160,10 +156,15 @@ class HashIndex:
         return np.repeat(likely, counts), ranges(first, counts)
 
 
-@lru_cache(maxsize=1)
-def _power_tables(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``2 ** bits`` powers of the hash base and of its inverse, modulo ``2 ** 64``."""
-    return tuple(np.cumprod(np.full(1 << bits, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64)))
+def _inverse_powers(exponents: np.ndarray) -> np.ndarray:
+    """Powers of the inverse of the hash base, from two small tables that serve texts of any length."""
+    return _power_table(-1).take(exponents & 0xFFFF) * _power_table(-(2**16)).take(exponents >> 16)
+
+
+@cache
+def _power_table(step: int) -> np.ndarray:
+    """The hash base to the first ``2 ** 16`` multiples of ``step``, modulo ``2 ** 64``."""
+    return np.uint64(pow(_BASE, step, 2**64)) ** np.arange(2**16, dtype=np.uint64)
 
 
 @cache
