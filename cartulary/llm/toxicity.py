@@ -26,13 +26,12 @@ class Training:
     """How a model is fitted.
 
     The sample has at most ``max_rows_per_class`` toxic and as many clean documents, chosen by a hash of
-    their id. A feature is admitted if its G statistic against the label reaches ``min_evidence``, and at
-    most ``max_features`` are, which bounds the broadcast. The rest are FTRL's own parameters.
+    their id. Every feature whose G statistic against the label reaches ``min_evidence`` is admitted, and
+    ``l1`` keeps the model sparse. The rest are FTRL's own parameters.
     """
 
     max_rows_per_class: int = 5000
     min_evidence: float = 11.0
-    max_features: int = 20_000
     alpha: float = 5.0
     beta: float = 1.0
     l1: float = 1.5
@@ -55,14 +54,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
 
     Null labels and ids are left out, an id with both labels is toxic, and copies of a text count once.
     Without examples of both classes the model gives every text the smoothed share of toxic labels.
+
+    Features that occur in exactly the same sampled texts cannot be told apart, so they are fitted as one
+    column and share its weight equally. The n-grams peculiar to a long, much copied text thus count once.
     """
     sample, population = _sample(docs, labels, training.max_rows_per_class)
     sizes = _class_sizes(sample)
     prior = float(np.log((population[1] + 1) / (population[0] + 1)))
     if not all(sizes):
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), prior)
-    admitted = _admitted_features(sample, sizes, training)
-    index = docs.sparkSession.sparkContext.broadcast(HashIndex(admitted))
+    admitted, leaders = _admitted_features(sample, sizes, training)
+    fitted, places, sharing = np.unique(leaders, return_inverse=True, return_counts=True)
+    index = docs.sparkSession.sparkContext.broadcast(HashIndex(fitted))
 
     def columns_of(texts):
         rows, columns = _present(texts, index.value)
@@ -71,11 +74,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     examples = annotate(sample, "text", columns_of, "columns array<int>", ["draw", "toxic"]).toArrow().sort_by("draw")
     columns = examples["columns"].combine_chunks()
     bounds = offsets(columns.value_lengths().to_numpy())
-    weights = ftrl(columns.flatten().to_numpy(), bounds, examples["toxic"].to_numpy(), len(admitted), training)
-    used = np.flatnonzero(weights[:-1])
+    weights = ftrl(columns.flatten().to_numpy(), bounds, examples["toxic"].to_numpy(), len(fitted), training)
+    shares = (weights[:-1] / sharing)[places]
+    used = np.flatnonzero(shares)
     # The sample is more balanced than the corpus, which only shifts the intercept.
     shift = prior - np.log((sizes[1] + 1) / (sizes[0] + 1))
-    return ToxicityModel(admitted[used], weights[used], float(weights[-1] + shift))
+    return ToxicityModel(admitted[used], shares[used], float(weights[-1] + shift))
 
 
 def score_toxicity(
@@ -160,28 +164,37 @@ def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[DataFra
 
 
 def _feature_counts(batches: Iterator[pa.RecordBatch]):
-    """In how many clean and toxic texts of a chunk each feature occurs."""
+    """In how many clean and toxic texts of a chunk each feature occurs, and the XOR of those texts' draws."""
     for chunk, texts in text_chunks(batches):
         rows, hashes = _features(texts)
         order = np.argsort(hashes, kind="stable")
         rows, hashes = rows[order], hashes[order]
         once = run_starts(hashes + rows.astype(np.uint64))
-        hashes, toxic = hashes[once], chunk.column(0).to_numpy(zero_copy_only=False)[rows[once]]
+        rows, hashes = rows[once], hashes[once]
+        toxic, draws = (column.to_numpy(zero_copy_only=False)[rows] for column in chunk.columns[:2])
         firsts = run_starts(hashes)
         counts = (np.add.reduceat(members, firsts, dtype=np.int32) for members in (~toxic, toxic))
-        yield hashes[firsts].view(np.int64), *counts
+        yield hashes[firsts].view(np.int64), *counts, np.bitwise_xor.reduceat(draws, firsts)
+
 
+def _admitted_features(sample: DataFrame, sizes: tuple[int, int], training: Training) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the features whose tie to the label is unlikely to be chance, and their leaders.
 
-def _admitted_features(sample: DataFrame, sizes: tuple[int, int], training: Training) -> np.ndarray:
-    """The sorted hashes of the features whose tie to the label is unlikely to be chance."""
-    counts = map_batches(sample.select("toxic", utf8("text")), _feature_counts, "feature long, clean int, toxic int")
-    counts = counts.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    A feature's leader is the first of those that occur in the same texts, known by the XOR of their draws.
+    """
+    fields = "feature long, clean int, toxic int, holders long"
+    counts = map_batches(sample.select("toxic", "draw", utf8("text")), _feature_counts, fields)
+    counts = counts.groupBy("feature").agg(
+        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"), F.bit_xor("holders").alias("holders")
+    )
     share = (F.col("clean") + F.col("toxic")) / sum(sizes)
     cells = [
         F.when(seen > 0, seen * F.log(seen / (size * expected))).otherwise(0)
         for name, size in zip(("clean", "toxic"), sizes)
         for seen, expected in ((F.col(name), share), (size - F.col(name), 1 - share))
     ]
-    tested = counts.where("clean + toxic > 1").select("feature", (2 * sum(cells)).alias("evidence"))
-    best = tested.where(F.col("evidence") >= training.min_evidence).orderBy(F.desc("evidence"), "feature")
-    return np.sort(best.limit(training.max_features).toArrow()["feature"].to_numpy().view(np.uint64))
+    tested = counts.where("clean + toxic > 1").select("feature", "holders", (2 * sum(cells)).alias("evidence"))
+    passed = tested.where(F.col("evidence") >= training.min_evidence).drop("evidence").toArrow()
+    features, order = np.unique(passed["feature"].to_numpy().view(np.uint64), return_index=True)
+    _, firsts, groups = np.unique(passed["holders"].to_numpy()[order], return_index=True, return_inverse=True)
+    return features, features[firsts][groups]

@@ -30,6 +30,17 @@ def test_words_pairs_and_skip_grams_are_learned_and_found_anywhere(spark):
     assert len(model.features) < 20
 
 
+def test_near_copies_of_a_very_long_text_do_not_crowd_out_a_rarer_insult(spark):
+    book = prose("book", 20_000)
+    copies = [" ".join([*book[: 900 * n], *prose(f"edit {n}", 1), *book[900 * n + 1 :]]) for n in range(20)]
+    insults = [" ".join([*prose(f"insult {n}", 9), "grumblewort"]) for n in range(12)]
+    texts = [*copies, *insults, *(" ".join(prose(n, 10)) for n in range(300))]
+    labels = [(n, int(n < len(copies) + len(insults))) for n in range(len(texts))]
+    model = fit_toxicity(documents(spark, texts), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    trials = ["what a grumblewort", " ".join(book), " ".join(book[100:150]), " ".join(prose("other", 50))]
+    assert values(score_toxicity(documents(spark, trials), model).where("predicted = 1"), "doc_id") == [0, 1]
+
+
 def test_without_labels_nothing_is_rejected(spark):
     model = fit_toxicity(documents(spark, []), spark.createDataFrame([], "doc_id long, toxic int"))
     assert values(score_toxicity(documents(spark, ["a", "a"], [None, None]), model), "predicted") == [0, 0]
